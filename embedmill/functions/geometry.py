@@ -7,6 +7,7 @@ DECIMALS = 9
 RESOLUTION = 10.0**-DECIMALS
 # Outside this range the squares of a vector's elements overflow or lose their digits.
 SAFE_NORMS = (1e-140, 1e140)
+TILE_ROWS = 256
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -23,6 +24,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled
 
 
+def tiles(matrix: np.ndarray, height: int = TILE_ROWS) -> list[np.ndarray]:
+    """Cut a matrix into pieces of few rows, so that what is computed from each stays in cache."""
+    return [matrix[start : start + height] for start in range(0, len(matrix), height)]
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Return the dot product of each row of `left` with the same row of `right`."""
     return np.einsum("ij,ij->i", left, right)

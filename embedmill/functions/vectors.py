@@ -46,6 +46,11 @@ def is_zero(vector: str = "embedding") -> Column:
     return (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
 
 
+def vector_digest(vector: str = "embedding") -> Column:
+    """Reduce a vector to 128 bits of hash, in which NaN equals NaN and -0 equals 0."""
+    return F.struct(F.xxhash64(vector), F.xxhash64(F.lit("second half"), vector))
+
+
 def element_sum(vector: str = "embedding") -> Column:
     """Add up the elements of a vector."""
     return F.expr(f"aggregate(`{vector}`, 0D, (total, x) -> total + x)")

@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embedmill.operators.corpus import DEFAULT_SPLIT, position_corpus, select_split
 from embedmill.operators.edits import merge_edits, next_position
+from embedmill.scratch import stage
 from embedmill.sizing import concurrently
 from embedmill.sources import folders
-from embedmill.sources.corpus_csv import parse_corpus_files, read_corpus_csv, write_corpus_csv
+from embedmill.sources.corpus_csv import (
+    accepted_records,
+    check_corpus_files,
+    read_corpus_csv,
+    rejected_files,
+    write_corpus_csv,
+)
 from embedmill.sources.tables import CORPUS_FIELDS, SCHEMAS
 from embedmill.sources.versions import (
     current_version,
@@ -55,10 +62,10 @@ def ingest_csv(files: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
     Returns the stored corpus and the list, which is kept in `<output>/rejected`.
     """
-    accepted, rejected = parse_corpus_files(files)
+    checked = stage(check_corpus_files(files))
     writes = [
-        lambda: write_table(accepted, f"{output}/table"),
-        lambda: write_table(rejected, f"{output}/rejected"),
+        lambda: write_table(accepted_records(checked), f"{output}/table"),
+        lambda: write_table(rejected_files(checked), f"{output}/rejected"),
     ]
     return tuple(concurrently(files.sparkSession, writes))
 

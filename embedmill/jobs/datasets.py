@@ -120,6 +120,6 @@ def publish_text_model(
     return model
 
 
-def load_text_model(spark: SparkSession, path: str) -> TextModel:
+def load_text_model(spark: SparkSession, path: str, name: str = TextModel.name) -> TextModel:
     """Read a stored text model, ready to be given to an `Embedder`."""
-    return TextModel.from_table(read_table(spark, path, "word string, vector array<double>"))
+    return TextModel.from_table(read_table(spark, path, "word string, vector array<double>"), name)

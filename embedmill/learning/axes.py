@@ -3,13 +3,11 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from embedmill.batches import to_matrix
 from embedmill.functions.geometry import unit_rows
 from embedmill.functions.vectors import map_vectors
-from embedmill.learning.passes import sum_over_batches
+from embedmill.learning.passes import sum_over_vectors
 
 # Rescaled copies of one vector differ in their last bits, which leaves about this much variance.
 NO_VARIANCE = 1e-28
@@ -32,19 +30,18 @@ class PrincipalAxes:
 
 def mean_and_covariance(vectors: DataFrame, dim: int) -> tuple[int, np.ndarray, np.ndarray]:
     """Return count, mean and population covariance of usable vectors scaled to norm 1."""
-    embeddings = vectors.select("embedding")
-    example = embeddings.first()
+    example = vectors.select("embedding").first()
     if example is None:
         return 0, np.zeros(dim), np.zeros((dim, dim))
     # Moments about one of the vectors keep their digits even if all vectors are nearly equal.
     origin = unit_rows([example.embedding])[0]
 
-    def moments(batch: pa.RecordBatch) -> np.ndarray:
-        shifted = unit_rows(to_matrix(batch["embedding"])) - origin
+    def moments(matrix: np.ndarray) -> np.ndarray:
+        shifted = unit_rows(matrix) - origin
         with_ones = np.column_stack([shifted, np.ones(len(shifted))])
         return with_ones.T @ with_ones
 
-    totals = sum_over_batches(embeddings, moments, (dim + 1, dim + 1))
+    totals = sum_over_vectors(vectors, moments, (dim + 1, dim + 1))
     count = totals[-1, -1]
     offset = totals[-1, :-1] / count
     return int(count), origin + offset, totals[:-1, :-1] / count - np.outer(offset, offset)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.batches import to_matrix
-from embedmill.functions.geometry import settle_cosine, sums_by_label, unit_rows
-from embedmill.learning.passes import cached_unit_vectors
+from embedmill.functions.geometry import RESOLUTION, settle_cosine, sums_by_label, tiles, unit_rows
+from embedmill.learning.passes import cached_unit_vectors, sum_over_vectors
 from embedmill.operators.split import DEFAULT_SEED, SeededOrder
 
 MAX_CELLS = 1024
@@ -30,15 +30,15 @@ def train_centres(
     The first vectors of the seeded order are the starting centres. Each iteration is one pass
     in which tasks add up their vectors by cell; an empty cell keeps its centre.
     """
-    order = SeededOrder(vectors, seed=seed)
-    n_cells = min(max_cells, math.ceil(math.sqrt(order.n_rows)))
-    if n_cells == 0:
-        return np.empty((0, dim))
-    first = order.head(vectors.select("pos", "embedding"), n_cells).toArrow()
-    centres = unit_rows(to_matrix(first["embedding"]))
-    with cached_unit_vectors(vectors, dim) as data:
+    with cached_unit_vectors(vectors) as data:
+        order = SeededOrder(data, seed=seed)
+        n_cells = min(max_cells, math.ceil(math.sqrt(order.n_rows)))
+        if n_cells == 0:
+            return np.empty((0, dim))
+        centres = to_matrix(order.head(data, n_cells).toArrow()["embedding"])
         for _ in range(iterations):
-            totals = data.total(partial(_cell_totals, centres=centres), (n_cells, dim + 1))
+            by_cell = partial(_cell_totals, centres=centres)
+            totals = sum_over_vectors(data, by_cell, (n_cells, dim + 1))
             sums, counts = totals[:, :-1], totals[:, -1:]
             moved = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
             if np.array_equal(moved, centres):
@@ -66,9 +66,15 @@ def cell_distances(unit_vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _nearest_cells(unit_vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distances = cell_distances(unit_vectors, centres)
-    cells = distances.argmin(axis=1)
-    return cells, distances[np.arange(len(cells)), cells]
+    """Return the first cell at each vector's smallest settled distance, and that distance."""
+    directions, cells, distances = unit_rows(centres).T, [], []
+    for tile in tiles(unit_vectors):
+        similarities = tile @ directions
+        best = similarities.max(axis=1)
+        distances.append(settle_cosine(1.0 - best))
+        still_tied = np.minimum(best, 1.0 - distances[-1] - RESOLUTION / 2)
+        cells.append((similarities >= still_tied[:, None]).argmax(axis=1))
+    return np.concatenate(cells), np.concatenate(distances)
 
 
 def _cell_totals(block: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from embedmill.batches import to_matrix
-from embedmill.functions.geometry import row_dots, sums_by_label, unit_rows
+from embedmill.functions.geometry import row_dots, sums_by_label, tiles, unit_rows
 from embedmill.functions.vectors import map_vectors
-from embedmill.learning.passes import cached_unit_vectors, small_table
+from embedmill.learning.passes import cached_unit_vectors, small_table, sum_over_vectors
 from embedmill.operators.split import DEFAULT_SEED, SeededOrder
 from embedmill.search.metrics import Cosine
 
@@ -37,13 +37,13 @@ class Codebooks:
 
     def encode(self, unit_vectors: np.ndarray) -> np.ndarray:
         """Return the code of the nearest codeword for each vector and block."""
-        codes = np.empty((len(unit_vectors), len(self.codewords)), np.uint8)
-        for number, block in enumerate(np.hsplit(unit_vectors, len(self.codewords))):
-            book = self.codewords[number]
-            scores = block @ book.T
-            scores -= row_dots(book, book) / 2
-            codes[:, number] = scores.argmax(axis=1)
-        return codes
+        codes = []
+        for book, block in zip(self.codewords, np.hsplit(unit_vectors, len(self.codewords))):
+            # The nearest codeword c has the greatest x.c - c.c / 2; the ones add the second term.
+            weights = np.vstack([book.T, -row_dots(book, book) / 2])
+            with_ones = np.column_stack([block, np.ones(len(block))])
+            codes.append(np.concatenate([(tile @ weights).argmax(1) for tile in tiles(with_ones)]))
+        return np.column_stack(codes).astype(np.uint8)
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """Join the codewords of each row of codes into a vector."""
@@ -96,20 +96,12 @@ def train_codebooks(
     """Run k-means on every block of all usable vectors at once, one pass for each iteration."""
     if n_blocks < 1 or dim % n_blocks:
         raise ValueError(f"{dim} elements cannot be cut into {n_blocks} equal blocks")
-    order = SeededOrder(vectors, seed=seed)
-    codewords = np.zeros((n_blocks, CODEWORDS, dim // n_blocks))
-    if order.n_rows == 0:
-        return Codebooks(codewords)
-    first = order.head(vectors.select("pos", "embedding"), STARTING_CANDIDATES).toArrow()
-    candidates = _on_grid(unit_rows(to_matrix(first["embedding"])))
-    for book, block in zip(codewords, np.hsplit(candidates, n_blocks)):
-        distinct = block[np.sort(np.unique(block, axis=0, return_index=True)[1])][: CODEWORDS - 1]
-        book[1 : len(distinct) + 1] = distinct
-
     error, shape = np.inf, (n_blocks, CODEWORDS, dim // n_blocks + 2)
-    with cached_unit_vectors(vectors, dim) as data:
+    with cached_unit_vectors(vectors) as data:
+        first = SeededOrder(data, seed=seed).head(data, STARTING_CANDIDATES).toArrow()
+        codewords = _starting_codewords(to_matrix(first["embedding"]).reshape(-1, dim), n_blocks)
         for _ in range(max_iterations):
-            totals = data.total(partial(_code_totals, codewords=codewords), shape)
+            totals = sum_over_vectors(data, partial(_code_totals, codewords=codewords), shape)
             sums, counts, squares = np.split(totals, [-2, -1], axis=2)
             means = sums / np.maximum(counts, 1)
             codewords = np.where(counts > 0, _on_grid(means), codewords)
@@ -120,6 +112,15 @@ def train_codebooks(
     return Codebooks(codewords)
 
 
+def _starting_codewords(candidates: np.ndarray, n_blocks: int) -> np.ndarray:
+    """Start each block from its first distinct values, so that copies waste no codewords."""
+    codewords = np.zeros((n_blocks, CODEWORDS, candidates.shape[1] // n_blocks))
+    for book, block in zip(codewords, np.hsplit(_on_grid(candidates), n_blocks)):
+        distinct = block[np.sort(np.unique(block, axis=0, return_index=True)[1])][: CODEWORDS - 1]
+        book[1 : len(distinct) + 1] = distinct
+    return codewords
+
+
 def _code_totals(unit_vectors: np.ndarray, codewords: np.ndarray) -> np.ndarray:
     """Return the sum, the count and the summed squares of the blocks nearest to each codeword."""
     n_blocks, n_codes, width = codewords.shape

@@ -55,10 +55,10 @@ class TextModel:
         return small_table(spark, word=self.words, vector=self.vectors)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "TextModel":
+    def from_table(cls, table: DataFrame, name: str) -> "TextModel":
         """Read what `to_table` gave."""
         stored = table.toArrow()
-        return cls(stored["word"].combine_chunks(), to_matrix(stored["vector"]))
+        return cls(stored["word"].combine_chunks(), to_matrix(stored["vector"]), name)
 
 
 def train_text_model(

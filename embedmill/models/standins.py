@@ -12,6 +12,12 @@ from embedmill.functions.geometry import unit_rows
 from embedmill.models.hosted import HostedModel
 from embedmill.models.interface import EmbeddingModel, Request
 
+try:
+    # Python's own MD5 starts in half the time of OpenSSL's, which is most of a short hash.
+    from _md5 import md5
+except ImportError:
+    from hashlib import md5
+
 MAX_INPUT_LENGTH = 8192
 
 
@@ -31,7 +37,6 @@ class DigestModel:
         """Return the matrix of the request's vectors."""
         if self.max_length is not None and max(map(len, request.inputs)) > self.max_length:
             raise ValueError("Error code: 400 - input too long")
-        md5 = hashlib.md5
         suffixes = [b":%d" % element for element in range(request.dim)]
         digests = []
         for text in request.inputs:

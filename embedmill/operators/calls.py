@@ -20,7 +20,7 @@ def judge_replies(calls: DataFrame) -> DataFrame:
     counted = calls.selectExpr(
         "*",
         "array_size(reply) AS n_vectors",
-        "array_size(filter(reply, entry -> NOT array_size(entry.embedding) <=> dim)) AS bad_vectors",
+        "array_size(filter(reply, e -> NOT array_size(e.embedding) <=> dim)) AS bad_vectors",
     )
     return counted.selectExpr(
         "*",
@@ -72,7 +72,8 @@ def audit_backoff(calls: DataFrame, policy: RetryPolicy = RetryPolicy()) -> Data
         "try_add(attempt, 1) AS attempt",
         "struct(call_id, sent_at, latency_ms) AS previous",
     )
-    retries = numbered.where("attempt > 1").join(previous, [*REQUEST_KEY, "turn", "attempt"], "left")
+    key = [*REQUEST_KEY, "turn", "attempt"]
+    retries = numbered.where("attempt > 1").join(previous, key, "left")
     waits = retries.selectExpr(
         "call_id",
         "attempt",

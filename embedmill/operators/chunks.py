@@ -77,7 +77,8 @@ def request_batches(
 
     `rows` holds `pos` and the columns `carry` of each input, to attach the vectors to later.
     """
-    cleaned = corpus.select("pos", F.struct("pos", *carry).alias("key"), model_input().alias("input"))
+    key = F.struct("pos", *carry).alias("key")
+    cleaned = corpus.select("pos", key, model_input().alias("input"))
     return gather_chunks(cleaned, chunk_size).selectExpr(
         "chunk_start", "n_rows", "rows.key AS rows", "rows.input AS inputs"
     )

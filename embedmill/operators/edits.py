@@ -34,7 +34,9 @@ def merge_edits(corpus: DataFrame, edits: DataFrame, first_free: int | None = No
         first_free = next_position(corpus)
     latest = materialize(latest_edits(edits))
     remaining = _apply_edits(corpus, latest).where("NOT deleted")
-    remaining = remaining.selectExpr("pos", *CORPUS_FIELDS, "IF(edited, 'updated', 'kept') AS change")
+    remaining = remaining.selectExpr(
+        "pos", *CORPUS_FIELDS, "IF(edited, 'updated', 'kept') AS change"
+    )
 
     known = lookup(corpus, latest.select("_id"), ["_id"], salt_by=["pos"]).select("_id").distinct()
     unknown = materialize(latest.where("NOT deleted").join(known, "_id", "left_anti"))

@@ -21,6 +21,9 @@ from embedmill.batches import (
 )
 from embedmill.models import EmbeddingModel, Reply, Request, RetryPolicy, send
 from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE
+from embedmill.operators.joins import lookup
+from embedmill.scratch import stage
+from embedmill.sizing import spread
 
 ISOLATED_ROWS_SCHEMA = (
     "pos bigint, round_no int, request_start bigint, request_rows int, "
@@ -116,6 +119,14 @@ def embed_rows(rows: DataFrame, embedder: Embedder, dim: int) -> DataFrame:
     return embedder.throttled(rows).mapInArrow(answer, schema)
 
 
+def embed_distinct(rows: DataFrame, embedder: Embedder, dim: int) -> DataFrame:
+    """Do as `embed_rows` for rows with a `pos`, but call the model now, once per distinct input."""
+    keyed = rows.withColumn("_input_hash", F.unhex(F.sha2("input", 256)))
+    distinct = spread(keyed.select("_input_hash", "input").distinct(), "_input_hash")
+    answers = stage(embed_rows(distinct, embedder, dim))
+    return lookup(keyed, answers, ["_input_hash"], salt_by=["pos"]).drop("_input_hash", "input")
+
+
 def embed_by_halving(requests: DataFrame, embedder: Embedder) -> DataFrame:
     """Embed every row that the model accepts, by halving each refused request.
 

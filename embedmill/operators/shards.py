@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.functions.names import TEMPORARY_SUFFIX, shard_name, shard_name_fields
+from embedmill.functions.vectors import vector_digest
 from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, chunk_grid, chunk_start, for_each_dim
 from embedmill.operators.joins import lookup
 from embedmill.operators.ordering import latest_per_key, number_rows
@@ -111,13 +112,11 @@ def uncovered_ranges(
 def shard_conflicts(files: DataFrame) -> DataFrame:
     """Compare every two sound shards of a dimension at the positions that both hold.
 
-    Vectors are reduced to 128 bits of hash first, which treats NaN as equal to NaN and -0 as
-    equal to 0. Positions with one shard then drop out, and the shards of a crowded position are
-    dealt into blocks so that each pair of blocks is compared by a task of its own.
+    Vectors are reduced to digests first. Positions with one shard then drop out, and the shards
+    of a crowded position are dealt into blocks, each pair of which one task compares.
     """
-    digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit("second"), "embedding"))
     digests = materialize(
-        shard_vectors(files).select("dim", "pos", "file_name", digest.alias("digest"))
+        shard_vectors(files).select("dim", "pos", "file_name", vector_digest().alias("digest"))
     )
     crowded = digests.groupBy("dim", "pos").count().where("count > 1")
     crowded = crowded.selectExpr("dim", "pos", f"int(ceil(count / {SHARDS_PER_BLOCK})) AS n_blocks")

@@ -68,18 +68,11 @@ class SeededOrder:
     def split(self, rows: DataFrame, test_size: int | None = None) -> DataFrame:
         """Add `side` ("test" for the first rows, else "train") and `idx`, from 0 on each side."""
         n_test = constant(self.test_sizes(test_size), "map<string, bigint>")[self._group]
-        offsets = constant(self._offsets, "map<string, array<bigint>>")[self._group]
-        window = Window.partitionBy("_slice", *self._by).orderBy("_hash", self._id_column)
         place = F.col("_place")
-        return (
-            rows.withColumns({"_hash": self._hash, "_slice": self._slice})
-            .repartitionById(self._n_slices, "_slice")
-            .withColumn("_place", F.get(offsets, "_slice") + F.row_number().over(window) - 1)
-            .select(
-                *rows.columns,
-                F.when(place < n_test, "test").otherwise("train").alias("side"),
-                F.when(place < n_test, place).otherwise(place - n_test).alias("idx"),
-            )
+        return self._placed(rows).select(
+            *rows.columns,
+            F.when(place < n_test, "test").otherwise("train").alias("side"),
+            F.when(place < n_test, place).otherwise(place - n_test).alias("idx"),
         )
 
     def head(self, rows: DataFrame, count: int) -> DataFrame:
@@ -99,7 +92,17 @@ class SeededOrder:
         keys = [self._hash.alias("hash"), F.col(self._id_column).alias("id")]
         in_slice = self._ids.where(self._slice == number).select(*keys)
         last = in_slice.orderBy("hash", "id").offset(within).first()
-        return F.struct(*keys) <= F.struct(F.lit(last.hash).alias("hash"), F.lit(last.id).alias("id"))
+        return F.struct(*keys) <= constant(last.asDict(), in_slice.schema)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add `_place`, each row's place in the order of its group."""
+        offsets = constant(self._offsets, "map<string, array<bigint>>")[self._group]
+        window = Window.partitionBy("_slice", *self._by).orderBy("_hash", self._id_column)
+        return (
+            rows.withColumns({"_hash": self._hash, "_slice": self._slice})
+            .repartitionById(self._n_slices, "_slice")
+            .withColumn("_place", F.get(offsets, "_slice") + F.row_number().over(window) - 1)
+        )
 
     def _find(self, place: int) -> tuple[int, int]:
         """Return the slice that holds a place of the ungrouped order, and the place within it."""

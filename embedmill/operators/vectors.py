@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from embedmill.batches import add_columns, to_lists, to_matrix
 from embedmill.functions.geometry import unit_rows
+from embedmill.functions.text import model_input
 from embedmill.functions.vectors import (
     cosine_distance,
     defect,
@@ -16,9 +17,12 @@ from embedmill.functions.vectors import (
     is_zero,
     map_vectors,
     norm,
+    vector_digest,
 )
 from embedmill.operators.chunks import for_each_dim
-from embedmill.operators.split import MAX_DEFAULT_TEST_ROWS
+from embedmill.operators.joins import lookup
+from embedmill.operators.split import DEFAULT_SEED, MAX_DEFAULT_TEST_ROWS, SeededOrder
+from embedmill.scratch import materialize
 
 UNIT_TOLERANCE = 0.01
 ALIGNMENT_TOLERANCE = 0.01
@@ -84,6 +88,33 @@ def element_stats(vectors: DataFrame) -> DataFrame:
     return stats.withColumn("cumulative_share", share)
 
 
+def vector_copies(vectors: DataFrame) -> DataFrame:
+    """Describe each usable vector that several rows share, named by the first of their positions.
+
+    No model gives different texts the very same vector, so `n_inputs` above 1 marks a filler for
+    failed embeddings or a vector on the wrong rows.
+    """
+    inputs = vectors.groupBy(vector_digest().alias("digest"), F.sha2(model_input(), 256)).agg(
+        F.min("pos").alias("pos"), F.count("*").alias("n"), F.bool_and(is_zero()).alias("is_zero")
+    )
+    shared = inputs.groupBy("digest").agg(
+        F.expr("min(pos) AS first_pos"),
+        F.expr("sum(n) AS n_rows"),
+        F.expr("count(*) AS n_inputs"),
+        F.expr("bool_and(is_zero) AS is_zero"),
+    )
+    return shared.where("n_rows > 1").drop("digest")
+
+
+def leaked_test_rows(vectors: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """List the test rows whose usable vector also lies in train, which makes them trivial."""
+    digests = materialize(vectors.select("pos", vector_digest().alias("digest")))
+    is_test = SeededOrder(digests, seed=seed).is_test()
+    copies = digests.where(~is_test).groupBy("digest")
+    copies = copies.agg(F.expr("count(*) AS n_copies"), F.expr("min(pos) AS first_copy_pos"))
+    return lookup(digests.where(is_test), copies, ["digest"], salt_by=["pos"]).drop("digest")
+
+
 def shorten(vectors: DataFrame, dims: Sequence[int]) -> DataFrame:
     """Cut usable vectors to each of `dims` and rescale them to norm 1; zeros stay zero.
 

@@ -10,7 +10,7 @@ from embedmill.operators import chunks
 from embedmill.operators.corpus import position_corpus, profile_snapshot, select_split
 from embedmill.plans import sql_fragments as sql
 from embedmill.scratch import scratch_folder
-from embedmill.sources.corpus_csv import read_corpus_csv
+from embedmill.sources.corpus_csv import check_corpus_files, read_corpus_csv, rejected_files
 from embedmill.sources.tables import load
 
 HEAD_LIMIT = 1_000_000
@@ -62,6 +62,11 @@ def corpus_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return accepted
 
 
+def rejected_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the CSV files that an ingest rejects, each with the reason, so they can be resent."""
+    return rejected_files(check_corpus_files(load(spark, folder, "corpus_files")))
+
+
 def merge_corpus_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Apply each entity's latest edit to the corpus without moving any row from its position."""
     corpus, edits = load(spark, folder, "corpus_rows"), load(spark, folder, "corpus_edits")

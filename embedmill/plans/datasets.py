@@ -6,7 +6,13 @@ from embedmill.functions.text import model_input
 from embedmill.jobs import datasets as jobs
 from embedmill.operators import split
 from embedmill.operators.embedding import Embedder, embed_rows
-from embedmill.operators.vectors import check_alignment, element_stats, variant_shapes
+from embedmill.operators.vectors import (
+    check_alignment,
+    element_stats,
+    leaked_test_rows,
+    variant_shapes,
+    vector_copies,
+)
 from embedmill.plans import sql_fragments as sql
 from embedmill.plans.inputs import DIM, VARIANT_DIMS, dataset_vectors
 from embedmill.scratch import materialize, scratch_folder
@@ -45,6 +51,31 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 TRAIN_TEST_SPLIT_SQL = f"SELECT pos, side, idx FROM ({sql.split(sql.DATASET)})"
 
 
+def split_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """List the test vectors that have exact copies in train, and so flatter every engine."""
+    return leaked_test_rows(dataset_vectors(spark, folder))
+
+
+SPLIT_LEAKAGE_SQL = f"""
+    WITH sides AS ({sql.split(sql.DATASET)})
+    SELECT test.pos, count(*) AS n_copies, min(train.pos) AS first_copy_pos
+    FROM sides AS test JOIN sides AS train USING (embedding)
+    WHERE test.side = 'test' AND train.side = 'train' GROUP BY ALL
+"""
+
+
+def repeated_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find vectors that occur more than once, such as placeholders, and count their texts."""
+    return vector_copies(dataset_vectors(spark, folder, "title", "text"))
+
+
+REPEATED_VECTORS_SQL = f"""
+    SELECT min(pos) AS first_pos, count(*) AS n_rows, count(DISTINCT {sql.MODEL_INPUT}) AS n_inputs,
+           len([x FOR x IN embedding IF x != 0]) = 0 AS is_zero
+    FROM dataset_rows WHERE {sql.is_usable(128)} GROUP BY embedding HAVING n_rows > 1
+"""
+
+
 def dataset_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Report vector count, lengths and split sizes of each dimension variant."""
     return variant_shapes(load(spark, folder, "variant_vectors"))
@@ -102,13 +133,12 @@ def quantize_vectors_int8(spark: SparkSession, folder: str) -> DataFrame:
 
 QUANTIZE_VECTORS_INT8_SQL = f"""
     WITH elements AS (
-        SELECT pos, unnest(range(128)) AS j,
-               unnest(embedding) / coalesce(nullif(sqrt(list_sum([x * x FOR x IN embedding])), 0), 1)
-                   AS x
-        FROM ({sql.DATASET})),
+        SELECT pos, unnest(range(128)) AS j, unnest(embedding) / IF(norm = 0, 1, norm) AS x
+        FROM (SELECT *, sqrt(list_sum([x * x FOR x IN embedding])) AS norm FROM ({sql.DATASET}))),
     coded AS (
         SELECT *, IF(hi = lo, 0, floor(255 * (x - lo) / (hi - lo) + 0.5)) AS step
-        FROM elements JOIN (SELECT j, min(x) AS lo, max(x) AS hi FROM elements GROUP BY j) USING (j))
+        FROM elements
+        JOIN (SELECT j, min(x) AS lo, max(x) AS hi FROM elements GROUP BY j) USING (j))
     SELECT pos, list((step - 128)::TINYINT ORDER BY j) AS codes,
            sum((lo + step * (hi - lo) / 255 - x) ** 2) AS squared_error
     FROM coded GROUP BY pos

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.functions.names import dataset_name
+from embedmill.functions.text import model_input
 from embedmill.functions.vectors import element_sum
 from embedmill.jobs import embed, publish
 from embedmill.jobs.end_to_end import run_all_stages
@@ -13,7 +14,7 @@ from embedmill.models import DigestModel, HostedModel, OfflineService, RetryPoli
 from embedmill.models.interface import DEFAULT_DIM
 from embedmill.models.standins import MAX_INPUT_LENGTH
 from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, for_each_dim, request_batches
-from embedmill.operators.embedding import Embedder, embed_chunks, summarize_replies
+from embedmill.operators.embedding import Embedder, embed_chunks, embed_distinct, summarize_replies
 from embedmill.operators.joins import lookup
 from embedmill.plans import sql_fragments as sql
 from embedmill.plans.corpus import PREPARE_CORPUS_SQL
@@ -25,6 +26,7 @@ MODEL = DigestModel()
 STRICT_MODEL = DigestModel(max_length=MAX_INPUT_LENGTH)
 # A stand-in answers the same however long it is left alone, so waiting would only cost time.
 NO_SLEEP = RetryPolicy(sleep=False)
+SERVICE = "spark.embedmill.service"
 HOSTED_CONCURRENCY = 16
 
 
@@ -84,14 +86,20 @@ RETRY_FAILED_CHUNKS_SQL = f"""
 def embed_row_range(spark: SparkSession, folder: str) -> DataFrame:
     """Embed one slice of the corpus at full width, as when a costly run is spread over sessions."""
     corpus, output = load(spark, folder, "corpus_rows"), _new_output(spark)
-    run = embed.embed_corpus(corpus, output, Embedder(MODEL), [DEFAULT_DIM], skiprows=30, nrows=10_000)
+    run = embed.embed_corpus(
+        corpus, output, Embedder(MODEL), [DEFAULT_DIM], skiprows=30, nrows=10_000
+    )
     return run.rows("file_name").select(
-        "pos", "file_name", F.size("embedding").alias("n_elements"), element_sum().alias("element_sum")
+        "pos",
+        "file_name",
+        F.size("embedding").alias("n_elements"),
+        element_sum().alias("element_sum"),
     )
 
 
 EMBED_ROW_RANGE_SQL = f"""
-    SELECT pos, {sql.shard_name(3072, n_rows="count(*) OVER (PARTITION BY chunk_start)")} AS file_name,
+    SELECT pos,
+           {sql.shard_name(3072, n_rows="count(*) OVER (PARTITION BY chunk_start)")} AS file_name,
            3072 AS n_elements, list_sum({sql.digest_vector(3072)}) AS element_sum
     FROM ({sql.CHUNKED_ROWS}) WHERE pos >= 50 AND pos < 10030
 """
@@ -107,22 +115,19 @@ def embed_with_retry(spark: SparkSession, folder: str) -> DataFrame:
 def embed_with_hosted_model(spark: SparkSession, folder: str) -> DataFrame:
     """Embed the corpus at full width through the HTTP client, and list each chunk's outcome.
 
-    The settings `spark.embedmill.service.url` and `spark.embedmill.service.model` name the
-    service. Without them the client talks to `OfflineService`, so nothing is sent or billed.
+    The settings `spark.embedmill.service.url`, `.model` and `.output` name the service and the
+    folder that keeps what was paid for. Without a URL the client talks to `OfflineService`.
     """
-    url = spark.conf.get("spark.embedmill.service.url", None)
-    if url:
-        model, retry = HostedModel(url, spark.conf.get("spark.embedmill.service.model")), RetryPolicy()
+    if url := spark.conf.get(f"{SERVICE}.url", None):
+        model, retry = HostedModel(url, spark.conf.get(f"{SERVICE}.model")), RetryPolicy()
+        output = spark.conf.get(f"{SERVICE}.output")
     else:
-        model, retry = OfflineService().model(MODEL.name), NO_SLEEP
+        model, retry, output = OfflineService().model(MODEL.name), NO_SLEEP, _new_output(spark)
     model.check(DEFAULT_DIM, retry)
     embedder = Embedder(model, concurrency=HOSTED_CONCURRENCY, retry=retry)
-    corpus = load(spark, folder, "corpus_rows")
-    run = embed.embed_corpus(corpus, _new_output(spark), embedder, [DEFAULT_DIM])
-    return run.outcomes.selectExpr(
-        "chunk_start", "n_rows", "dim", "status", "attempts", "error",
-        "IF(status = 'failed', NULL, file_name) AS file_name",
-    )
+    run = embed.embed_corpus(load(spark, folder, "corpus_rows"), output, embedder, [DEFAULT_DIM])
+    stored = run.outcomes.withColumn("file_name", F.expr("IF(status = 'failed', NULL, file_name)"))
+    return stored.drop("rows")
 
 
 def refresh_stale_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +175,17 @@ ISOLATE_REFUSED_ROWS_SQL = f"""
 """
 
 
+def embed_distinct_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every corpus row its vector while paying only once for inputs that repeat."""
+    inputs = load(spark, folder, "corpus_rows").select("pos", model_input().alias("input"))
+    return embed_distinct(inputs, Embedder(MODEL), dim=16).drop("error")
+
+
+EMBED_DISTINCT_INPUTS_SQL = f"""
+    SELECT pos, {sql.digest_vector(16, sql.MODEL_INPUT)} AS embedding FROM corpus_rows
+"""
+
+
 def generate_dimension_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Embed and publish the corpus at 8, 16 and 32 dimensions, and read the datasets back."""
     corpus = load(spark, folder, "corpus_rows")
@@ -189,9 +205,10 @@ GENERATE_DIMENSION_VARIANTS_SQL = f"""
 
 def assemble_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Pair the corpus with its 16-dimension shards, and publish it if no vector is missing."""
-    corpus, shards = load(spark, folder, "corpus_rows"), ShardTable(load(spark, folder, "shard_files"))
+    corpus, output = load(spark, folder, "corpus_rows"), _new_output(spark)
+    shards = ShardTable(load(spark, folder, "shard_files"))
     dim = 16
-    datasets = publish.publish_datasets(corpus, shards, _new_output(spark), MODEL.name, [dim]).datasets
+    datasets = publish.publish_datasets(corpus, shards, output, MODEL.name, [dim]).datasets
     rows = datasets[dim] if dim in datasets else publish.attach_vectors(corpus, shards, dim)
     return rows.withColumn("published", F.lit(dim in datasets))
 
@@ -208,8 +225,9 @@ ASSEMBLE_DATASET_SQL = f"""
 
 def publish_all_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every dimension whose shards are complete and sound, and say what blocks the rest."""
-    corpus, shards = load(spark, folder, "corpus_rows"), ShardTable(load(spark, folder, "shard_files"))
-    return publish.publish_datasets(corpus, shards, _new_output(spark), MODEL.name).summary
+    corpus, output = load(spark, folder, "corpus_rows"), _new_output(spark)
+    shards = ShardTable(load(spark, folder, "shard_files"))
+    return publish.publish_datasets(corpus, shards, output, MODEL.name).summary
 
 
 PUBLISH_ALL_DIMENSIONS_SQL = f"""

@@ -82,7 +82,7 @@ FAILURE_SAMPLE_SQL = f"""
 
 
 def pending_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """List the work left for each model and dimension; one model's chunks never count for another."""
+    """List the work left for each model and dimension; no model's chunks count for another."""
     corpus, outcomes = load(spark, folder, "corpus_rows"), load(spark, folder, "chunk_outcomes")
     return ledger.pending_chunks(corpus, outcomes)
 

@@ -185,6 +185,28 @@ DIMENSION_NEIGHBOR_OVERLAP_SQL = f"""
 """
 
 
+def shortened_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how many of the queries' ten true neighbours 16, 32 and 64 leading elements find."""
+    queries, vectors = query_vectors(spark, folder), dataset_vectors(spark, folder)
+    return evaluation.shortened_recall(queries, vectors, [16, 32, 64], dim=DIM)
+
+
+_LEADING = [
+    f"""SELECT * REPLACE (embedding[:dim] AS embedding)
+        FROM (SELECT *, unnest([16, 32, 64, 128]) AS dim FROM ({rows}))"""
+    for rows in (sql.QUERIES, sql.DATASET)
+]
+SHORTENED_RECALL_SQL = f"""
+    WITH ranks AS (
+        SELECT q.dim, q.query_id, r.pos, rank
+        FROM ({sql.ranked_pairs(*_LEADING, "q.dim, q.query_id", "q.dim = r.dim")}))
+    SELECT short.dim, count(DISTINCT query_id) AS queries, avg((short.rank <= 10)::INT) AS recall,
+           avg((short.rank <= 100)::INT) AS shortlist_recall
+    FROM ranks AS truth JOIN ranks AS short USING (query_id, pos)
+    WHERE truth.dim = 128 AND truth.rank <= 10 AND short.dim < 128 GROUP BY ALL
+"""
+
+
 def query_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     """Rate how hard each query is, and flag ground truth that is trivial or cut inside a tie."""
     queries, vectors = query_vectors(spark, folder), dataset_vectors(spark, folder)

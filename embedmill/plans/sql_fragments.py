@@ -93,7 +93,8 @@ def shard_name(dim: int | str, start: str = "chunk_start", n_rows: str = "n_rows
 def digest_vector(dim: int | str, text: str = "input") -> str:
     """Return the expression for the vector that `DigestModel` gives a text."""
     word = "('0x' || md5(seed || ':' || j)[1:4])::INT"
-    return f"[[({word} - 32767.5) / 32768 FOR j IN range({dim})] FOR seed IN [md5('m1:' || {text})]][1]"
+    vector = f"[({word} - 32767.5) / 32768 FOR j IN range({dim})]"
+    return f"[{vector} FOR seed IN [md5('m1:' || {text})]][1]"
 
 
 def payload_md5(order: str) -> str:
@@ -120,7 +121,9 @@ def cosine_distance(a: str, b: str) -> str:
     return f"round(least(2, greatest(0, 1 - {similarity})), 9)"
 
 
-def split(rows: str, by: str = "", test_size: str = "least(10000, ceil(n / 10))", seed: int = 42) -> str:
+def split(
+    rows: str, by: str = "", test_size: str = "least(10000, ceil(n / 10))", seed: int = 42
+) -> str:
     """Return the query that adds `side` and `idx` to rows with a `pos`."""
     group = f"PARTITION BY {by}" if by else ""
     return f"""

@@ -6,26 +6,35 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from embedmill.sources import folders
+from embedmill.sources.versions import write_parquet
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder below `spark.checkpoint.dir` that lasts until the application ends."""
-    path = f"{_checkpoint_folder(spark)}/scratch-{uuid4().hex}"
+    path = f"{_shared_folder(spark)}/scratch-{uuid4().hex}"
     folders.make_temporary(spark, path)
     return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return a frame that reads the checkpointed result."""
-    _checkpoint_folder(rows.sparkSession)
+    _shared_folder(rows.sparkSession)
     return rows.checkpoint(eager=True)
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def stage(rows: DataFrame) -> DataFrame:
+    """Do as `materialize` in Parquet, for wide rows of which some passes read few columns."""
+    return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """Return the session's folder for checkpoints; only a local session may go without one."""
     context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="embedmill-")
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="embedmill-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(shared)
+    return folders.qualified(spark, shared)

@@ -94,8 +94,8 @@ class CellIndex:
 
 def write_cells(vectors: DataFrame, centres: np.ndarray, folder: str) -> DataFrame:
     """Write `centres`, and `vectors` with one folder for each cell; return the stored vectors."""
-    cells = np.arange(len(centres), dtype=np.int32)
-    write_parquet(small_table(vectors.sparkSession, cell=cells, centre=centres), f"{folder}/centres")
+    spark, cells = vectors.sparkSession, np.arange(len(centres), dtype=np.int32)
+    write_parquet(small_table(spark, cell=cells, centre=centres), f"{folder}/centres")
     # Rebalancing gathers each cell into few files, and splits a crowded cell over many tasks.
     gathered = assign_cells(vectors, centres).hint("rebalance", task_count(vectors), "cell")
     return write_parquet(gathered, f"{folder}/vectors", ["cell"])

@@ -1,5 +1,6 @@
 """Distances between a tile of queries and a tile of rows, each from one matrix product."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,10 +9,17 @@ import pyarrow as pa
 from embedmill.batches import to_matrix
 from embedmill.functions.geometry import DECIMALS, RESOLUTION, row_dots, settle_cosine, unit_rows
 
+# Measuring one pair on its own takes about as long as this many pairs in a matrix product.
+PAIR_COST = 32
+ELEMENTS_PER_STEP = 1 << 15
+
 
 class Metric:
     """A distance that is first estimated for all pairs of a tile and then settled for a few."""
 
+    # What must be added to an estimate to give a distance; leaving it out saves a pass.
+    offset = 0.0
+
     def queries(self, batch: pa.RecordBatch) -> np.ndarray:
         """Return the matrix that stands for a batch of queries."""
         return to_matrix(batch["embedding"]).astype(np.float64, copy=False)
@@ -20,35 +28,53 @@ class Metric:
         """Return the matrix that stands for a batch of searched rows."""
         return self.queries(batch)
 
-    def estimate(self, queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, float]:
-        """Return the distances of all pairs, and the most by which settling may move one."""
+    def estimate(
+        self, queries: np.ndarray, rows: np.ndarray, roughly: bool = False
+    ) -> tuple[np.ndarray, float]:
+        """Return estimates for all pairs, and the most by which settling may move one.
+
+        `roughly` says that few pairs will be settled, so precision may be traded for speed.
+        """
         raise NotImplementedError
 
     def settle(
         self, estimates: np.ndarray, pairs: np.ndarray, queries: np.ndarray, rows: np.ndarray
     ) -> np.ndarray:
         """Return the final distances of `pairs`, which are flat indices into `estimates`."""
-        return np.round(estimates.ravel()[pairs], DECIMALS) + 0.0
+        return np.round(estimates.ravel()[pairs].astype(np.float64), DECIMALS) + 0.0
 
 
 class Cosine(Metric):
-    """1 minus cosine similarity, within [0, 2]; a zero vector is at distance 1 from everything."""
+    """1 minus cosine similarity, within [0, 2]; a zero vector is at distance 1 from everything.
+
+    Rough estimates use single precision, which is twice as fast. Their error is bounded, and
+    whatever they let through is settled in double precision, so the result is the same.
+    """
+
+    offset = 1.0
 
     def queries(self, batch):
         return unit_rows(super().queries(batch))
 
-    def estimate(self, queries, rows):
-        products = queries @ rows.T
-        return np.subtract(1.0, products, out=products), RESOLUTION
+    def estimate(self, queries, rows, roughly=False):
+        kind = np.float32 if roughly else np.float64
+        products = np.negative(queries, dtype=kind) @ rows.astype(kind, copy=False).T
+        return products, RESOLUTION + (rows.shape[1] + 4) * float(np.finfo(kind).eps)
 
     def settle(self, estimates, pairs, queries, rows):
-        return settle_cosine(estimates.ravel()[pairs])
+        if estimates.dtype == np.float64:
+            similarities = -estimates.ravel()[pairs]
+        elif len(pairs) * PAIR_COST < estimates.size:
+            similarities = _for_pairs(row_dots, pairs, queries, rows)
+        else:
+            similarities = (queries @ rows.T).ravel()[pairs]
+        return settle_cosine(1.0 - similarities)
 
 
 class InnerProduct(Metric):
     """The negated dot product, so that smaller is nearer here too."""
 
-    def estimate(self, queries, rows):
+    def estimate(self, queries, rows, roughly=False):
         return -queries @ rows.T, RESOLUTION + _product_error(queries, rows)
 
 
@@ -59,9 +85,7 @@ class Euclidean(Metric):
     through are measured again by subtraction. A copy of a query is then at exactly 0.
     """
 
-    ELEMENTS_PER_STEP = 1 << 16
-
-    def estimate(self, queries, rows):
+    def estimate(self, queries, rows, roughly=False):
         squares = -2.0 * queries @ rows.T
         squares += row_dots(queries, queries)[:, None]
         squares += row_dots(rows, rows)
@@ -69,13 +93,8 @@ class Euclidean(Metric):
         return lengths, RESOLUTION + np.sqrt(_product_error(queries, rows))
 
     def settle(self, estimates, pairs, queries, rows):
-        squares = np.empty(len(pairs))
-        step = max(1, self.ELEMENTS_PER_STEP // rows.shape[1])
-        for start in range(0, len(pairs), step):
-            query_numbers, row_numbers = np.divmod(pairs[start : start + step], len(rows))
-            differences = queries[query_numbers] - rows[row_numbers]
-            squares[start : start + step] = row_dots(differences, differences)
-        return np.round(np.sqrt(squares), DECIMALS)
+        lengths = _for_pairs(lambda a, b: np.linalg.norm(a - b, axis=1), pairs, queries, rows)
+        return np.round(lengths, DECIMALS)
 
 
 class Hamming(Metric):
@@ -85,12 +104,9 @@ class Hamming(Metric):
         bits = np.unpackbits(to_matrix(batch["embedding"], np.uint8), axis=1)
         return bits.astype(np.float32) * 2 - 1
 
-    def estimate(self, queries, rows):
+    def estimate(self, queries, rows, roughly=False):
         return (queries.shape[1] - queries @ rows.T) / 2, 0.0
 
-    def settle(self, estimates, pairs, queries, rows):
-        return estimates.ravel()[pairs].astype(np.float64)
-
 
 @dataclass(frozen=True)
 class JitteredCosine(Cosine):
@@ -102,7 +118,7 @@ class JitteredCosine(Cosine):
 
     query_id: str
     row_id: str
-    size: float = 0.005
+    size: float = 0.003
 
     def queries(self, batch):
         return self._nudged(batch, self.query_id)
@@ -112,11 +128,24 @@ class JitteredCosine(Cosine):
 
     def _nudged(self, batch: pa.RecordBatch, id_column: str) -> np.ndarray:
         vectors = unit_rows(to_matrix(batch["embedding"]))
-        dim = vectors.shape[1]
-        multipliers = np.random.default_rng(0).integers(1 << 63, size=dim) | 1
+        multipliers = np.random.default_rng(0).integers(1 << 63, size=vectors.shape[1]) | 1
         mixed = batch[id_column].to_numpy()[:, None] * multipliers
-        noise = ((mixed ^ (mixed >> 32)) * multipliers) / 2.0**63
-        return unit_rows(vectors + noise * (self.size / np.sqrt(dim)))
+        noise = (mixed ^ (mixed >> 32)) * multipliers
+        return unit_rows(vectors + self.size * unit_rows(noise))
+
+
+def _for_pairs(
+    measure: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    pairs: np.ndarray,
+    queries: np.ndarray,
+    rows: np.ndarray,
+) -> np.ndarray:
+    """Apply a row-wise measure to chosen pairs, in steps that fit into the processor's cache."""
+    query_numbers, row_numbers = np.divmod(pairs, len(rows))
+    values, step = np.empty(len(pairs)), max(1, ELEMENTS_PER_STEP // max(1, rows.shape[1]))
+    for span in (slice(start, start + step) for start in range(0, len(pairs), step)):
+        values[span] = measure(queries[query_numbers[span]], rows[row_numbers[span]])
+    return values
 
 
 def _product_error(queries: np.ndarray, rows: np.ndarray) -> float:

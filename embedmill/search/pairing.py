@@ -16,13 +16,23 @@ from pyspark.sql.types import StructType
 from embedmill.batches import as_batch, extended_schema, split_by
 from embedmill.operators.joins import lookup
 from embedmill.search.scans import Scan
-from embedmill.sizing import MIB, TASK_BYTES, broadcast_if_small, rows_within, spread, task_count
+from embedmill.sizing import (
+    MIB,
+    TASK_BYTES,
+    broadcast_if_small,
+    input_bytes,
+    rows_within,
+    spread,
+    task_count,
+)
 
 # Enough for 10,000 queries of 3072 dimensions; the row limit bounds the tasks' shortlists.
 QUERY_BLOCK_BYTES = 256 * MIB
 QUERY_BLOCK_ROWS = 32_768
 # From this many queries on, comparing a row costs more than shuffling it to an idle core.
 SPREAD_FROM_QUERIES = 1000
+LONG_TASK_BYTES = 1024 * MIB
+LONG_TASKS_PER_CORE = 4
 PUSHED_GROUPS = 4096
 MERGE_FAN_IN = 256
 
@@ -82,6 +92,11 @@ def _scan_in_place(
             rows = rows.where(F.col(by).isin(groups))
     if len(queries) >= SPREAD_FROM_QUERIES * n_groups:
         rows = spread(rows, *labels_of(rows))
+    # Every task pays for a full set of lists and for tightening their limits, so on a large table
+    # it reads many splits in a row.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if (n_long_tasks := input_bytes(rows) // LONG_TASK_BYTES) >= LONG_TASKS_PER_CORE * cores:
+        rows = rows.coalesce(n_long_tasks)
     shared = rows.sparkSession.sparkContext.broadcast(queries)
 
     def grouped(batch: pa.RecordBatch) -> Iterator[tuple[object, pa.RecordBatch]]:

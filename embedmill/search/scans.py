@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 
 from embedmill.batches import group_values, slices, to_lists
-from embedmill.search.metrics import Metric
+from embedmill.functions.geometry import tiles
+from embedmill.search.metrics import PAIR_COST, Metric
 
 # A tile of distances is 4 MiB, which stays in the processor's cache.
 QUERY_TILE = 256
@@ -23,8 +24,7 @@ class Scan:
     def __init__(self, queries: pa.RecordBatch, metric: Metric):
         self.labels = queries.drop_columns(["embedding"])
         self.metric = metric
-        matrix = metric.queries(queries)
-        self.tiles = [matrix[i : i + QUERY_TILE] for i in range(0, len(matrix), QUERY_TILE)]
+        self.tiles = tiles(metric.queries(queries), QUERY_TILE)
 
     def feed(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Compare more rows with the queries, and yield any results that are already final."""
@@ -51,12 +51,14 @@ class NearestScan(Scan):
 
     def _compare(self, payload, rows):
         ids = payload[self.id_column].to_numpy()
+        # After n rows, a new one enters a list with a chance of about k in n.
+        few_will_enter = self.n_rows > 2 * PAIR_COST * self.k
         for queries, shortlists in zip(self.tiles, self.shortlists):
-            estimates, slack = self.metric.estimate(queries, rows)
-            limits = shortlists.limits
+            estimates, slack = self.metric.estimate(queries, rows, roughly=few_will_enter)
+            limits = shortlists.limits - self.metric.offset
             if len(rows) > self.k and np.isinf(limits).any():
                 limits = np.partition(estimates, self.k - 1, axis=1)[:, self.k - 1] + slack
-            pairs = np.flatnonzero(estimates <= (limits + slack)[:, None])
+            pairs = _true_places(estimates <= (limits + slack).astype(estimates.dtype)[:, None])
             distances = self.metric.settle(estimates, pairs, queries, rows)
             query_numbers, row_numbers = np.divmod(pairs, len(rows))
             shortlists.offer(query_numbers, distances, ids[row_numbers], self.n_rows + row_numbers)
@@ -87,7 +89,7 @@ class RadiusScan(Scan):
     def _compare(self, payload, rows):
         for labels, queries in zip(slices(self.labels, QUERY_TILE), self.tiles):
             estimates, slack = self.metric.estimate(queries, rows)
-            pairs = np.flatnonzero(estimates <= self.radius + slack)
+            pairs = _true_places(estimates <= self.radius - self.metric.offset + slack)
             distances = self.metric.settle(estimates, pairs, queries, rows)
             within = distances <= self.radius
             query_numbers, row_numbers = np.divmod(pairs[within], len(rows))
@@ -171,7 +173,7 @@ class _Shortlists:
 
     def _prune(self) -> None:
         fields = queries, distances, ids, _ = [np.concatenate(part) for part in zip(*self.piles)]
-        order = np.lexsort((ids, distances, queries.astype(np.uint16)))
+        order = _ranking_order(queries, distances, ids)
         counts = np.bincount(queries)
         ranks = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
         kept, last = order[ranks < self.k], order[ranks == self.k - 1]
@@ -180,6 +182,25 @@ class _Shortlists:
         self.piles, self.n_unpruned = [tuple(field[kept] for field in fields)], 0
 
 
+def _true_places(mask: np.ndarray) -> np.ndarray:
+    """Do as `np.flatnonzero` for a mask that is mostly false, eight places at a time."""
+    packed = np.packbits(mask)
+    used = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[used]).view(bool))
+    return used[bits >> 3] * 8 + (bits & 7)
+
+
+def _ranking_order(queries: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Order by query, distance and id; the slow sort on several keys is needed only for ties."""
+    order = np.argsort(distances)
+    order = order[np.argsort(queries.astype(np.uint16)[order], kind="stable")]
+    queries, distances = queries[order], distances[order]
+    repeats = np.r_[False, (queries[1:] == queries[:-1]) & (distances[1:] == distances[:-1])]
+    tied = np.flatnonzero(repeats | np.r_[repeats[1:], False])
+    order[tied] = order[tied][np.lexsort((ids[order[tied]], np.cumsum(~repeats[tied])))]
+    return order
+
+
 def _beside(labels: pa.RecordBatch, /, **columns: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(
         [*labels.columns, *columns.values()], names=[*labels.schema.names, *columns]

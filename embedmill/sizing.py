@@ -34,6 +34,11 @@ def input_bytes(rows: DataFrame) -> int:
     return total
 
 
+def is_auto_broadcast(table: DataFrame) -> bool:
+    """Tell whether the inputs of `table` are so small that Spark broadcasts it by itself."""
+    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def task_count(rows: DataFrame) -> int:
     """Return a partition count that keeps all cores busy and each task's input modest."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

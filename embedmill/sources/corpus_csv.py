@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.operators.ordering import number_rows
-from embedmill.scratch import materialize
+from embedmill.operators.ordering import Ranking
 from embedmill.sizing import task_count
+from embedmill.sources.snapshots import in_stored_order
 from embedmill.sources.tables import CORPUS_FIELDS, RECORD
 
-# Spark's defaults escape quotes with a backslash and trim spaces; RFC 4180 does neither.
+# By default Spark escapes quotes with a backslash, trims spaces and drops quoted NUL characters.
 CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,26 +33,26 @@ def write_corpus_csv(corpus: DataFrame, folder: str) -> None:
     writer.csv(folder, lineSep="\n", emptyValue="")
 
 
-def read_corpus_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read well-formed CSV files of any size; `pos` counts their records in file name order.
 
-    Empty fields are null, and a malformed record fails the read. The line end is declared
-    because guessing it would also rewrite line breaks inside quoted fields.
+    Empty fields are null. A malformed record, or a file whose lines end otherwise than those of
+    the first, fails the read.
     """
+    # Left to detect the line end, Spark would also rewrite the line breaks inside quoted fields.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     reader = spark.read.schema(RECORD).options(**CSV_OPTIONS)
     records = reader.csv(
         path, multiLine=True, lineSep=line_end, mode="FAILFAST", enforceSchema=False
     )
-    # A file with multi-line records is read by one task, so the id ascends within each file.
-    marked = records.selectExpr("*", "_metadata.file_path", "monotonically_increasing_id() AS line")
-    return number_rows(materialize(marked), ["file_path", "line"]).select("pos", *CORPUS_FIELDS)
+    return in_stored_order(records, "pos")
 
 
-def parse_corpus_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse a table of `file_name` and `content` strictly, rejecting broken files as a whole.
+def check_corpus_files(files: DataFrame) -> DataFrame:
+    """Cut each file's `content` into `n_lines` `lines`, and give a broken file a `reason`.
 
-    Returns the records of the accepted files, with `pos` and `file_name`, and the rejected files
-    with a `reason`. Spark's CSV reader would repair bad quoting silently and shift positions.
+    Spark's CSV reader would repair bad quoting silently, and so shift all later positions.
     """
     lines = F.col("lines")
     reason = (
@@ -61,16 +62,23 @@ def parse_corpus_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.forall(lines, lambda line: line.rlike(WELL_QUOTED)), "wrong_field_count")
         .otherwise("broken_quoting")
     )
-    split = files.select("file_name", F.regexp_extract_all("content", F.lit(LINE), 0).alias("lines"))
-    checked = materialize(split.withColumn("reason", reason))
+    cut = files.select("file_name", F.regexp_extract_all("content", F.lit(LINE), 0).alias("lines"))
+    return cut.withColumns({"n_lines": F.size(lines), "reason": reason})
 
-    accepted = checked.where("reason IS NULL").selectExpr(
-        "file_name", "posexplode(lines) AS (line_no, line)"
-    )
-    numbered = number_rows(accepted.where("line_no > 0"), ["file_name", "line_no"])
+
+def rejected_files(checked: DataFrame) -> DataFrame:
+    """Return `file_name` and `reason` of the broken ones among checked files."""
+    return checked.where("reason IS NOT NULL").select("file_name", "reason")
+
+
+def accepted_records(checked: DataFrame) -> DataFrame:
+    """Return the records of the sound ones among checked files, with `pos` and `file_name`."""
+    sound = checked.where("reason IS NULL AND n_lines > 1")
+    keys = sound.selectExpr("file_name", "explode(sequence(1, n_lines - 1)) AS line_no")
+    lines = sound.selectExpr("file_name", "posexplode(lines) AS (line_no, line)")
+    numbered = Ranking(keys, keys.columns).number(lines.where("line_no > 0"), "pos")
     fields = [_field(number).alias(name) for number, name in enumerate(CORPUS_FIELDS, 1)]
-    rejected = checked.where("reason IS NOT NULL").select("file_name", "reason")
-    return numbered.select("pos", "file_name", *fields), rejected
+    return numbered.select("pos", "file_name", *fields)
 
 
 def _field(number: int) -> Column:

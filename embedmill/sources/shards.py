@@ -21,7 +21,7 @@ from embedmill.scratch import materialize
 from embedmill.sizing import task_count
 from embedmill.sources import folders, npy
 from embedmill.sources.files import Files, list_files
-from embedmill.sources.versions import committed
+from embedmill.sources.versions import committed, current_version
 
 REVISIONS = "revisions"
 LOCATION_COLUMNS = ("content", "paths", "n_bytes")
@@ -66,7 +66,7 @@ class ShardFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = folders.qualified(spark, path)
+        self.path = folders.qualified(spark, current_version(spark, path) or path)
 
     def files(self) -> DataFrame:
         """List the folder. Embedding and publishing never do; they ask for names they expect."""
@@ -76,7 +76,9 @@ class ShardFolder:
             folder = F.regexp_replace("file_path", r"/[^/]*\z", "")
             age = F.array_position(constant(layers, "array<string>"), folder)
             listing = latest_per_key(listing.withColumn("layer", -age), ["file_name"], ["layer"])
-        return listing.selectExpr("file_name", "modified_at", "n_bytes", "array(file_path) AS paths")
+        return listing.selectExpr(
+            "file_name", "modified_at", "n_bytes", "array(file_path) AS paths"
+        )
 
     def locate(self, wanted: DataFrame) -> DataFrame:
         """Add the paths at which each name may lie, newest first."""

@@ -47,7 +47,9 @@ def delivery_number(n_deliveries: int = REPLAY_DELIVERIES) -> Column:
     return F.col("_metadata.row_index") % n_deliveries
 
 
-def _reader(spark: SparkSession, schema: StructType | str, max_files: int | None) -> DataStreamReader:
+def _reader(
+    spark: SparkSession, schema: StructType | str, max_files: int | None
+) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest, such as a late copy.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
