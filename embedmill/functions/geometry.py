@@ -34,6 +34,18 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the matrix without repeated rows, and for each original row its place in that."""
+    sketches = np.einsum("ij,j->i", matrix, np.sin(np.arange(1, matrix.shape[1] + 1)))
+    _, firsts, groups = np.unique(sketches, return_index=True, return_inverse=True)
+    if len(firsts) == len(matrix):
+        return matrix, np.arange(len(matrix))
+    is_copy = (matrix == matrix[firsts[groups]]).all(axis=1)
+    originals = np.where(is_copy, firsts[groups], np.arange(len(matrix)))
+    kept, places = np.unique(originals, return_inverse=True)
+    return matrix[kept], places
+
+
 def settle_cosine(distances: np.ndarray) -> np.ndarray:
     """Clip raw cosine distances to [0, 2] and bring them to `DECIMALS` places, in place."""
     return np.round(np.clip(distances, 0.0, 2.0, out=distances), DECIMALS, out=distances)

@@ -24,7 +24,9 @@ def is_finite(vector: str = "embedding") -> Column:
 
 def has_length(dim: int | Column, vector: str = "embedding") -> Column:
     """Tell whether a vector exists and has exactly `dim` elements."""
-    return F.array_size(vector).eqNullSafe(dim)
+    # The higher-order function keeps checks that use this out of the scan's generated class.
+    # Their element loops then run in small methods, which the JVM optimizes seconds sooner.
+    return F.exists(F.array(F.array_size(vector)), lambda length: length.eqNullSafe(dim))
 
 
 def is_usable(dim: int | Column, vector: str = "embedding") -> Column:

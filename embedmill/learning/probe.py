@@ -48,7 +48,8 @@ def fit_probe(train: DataFrame, label: str, dim: int) -> DataFrame:
     within = covariance - sum_over_batches(classes, scatter, (dim, dim)) / max(n_rows, 1)
     trust = n_rows / (n_rows + PRIOR_ROWS_PER_ELEMENT * dim)
     sphere = np.eye(dim) * max(np.trace(within) / dim, SMALLEST_VARIANCE)
-    precision = np.linalg.inv(trust * within + (1 - trust) * sphere)
+    # `np.linalg.inv` deadlocks in OpenBLAS 0.3.30 after a fork, such as the one that starts Spark.
+    precision = np.linalg.pinv(trust * within + (1 - trust) * sphere, hermitian=True)
 
     def discriminant(batch: pa.RecordBatch) -> list:
         means, log_priors = to_matrix(batch["mean"]), np.log(batch["n_rows"].to_numpy() / n_rows)

@@ -58,7 +58,8 @@ class TextModel:
     def from_table(cls, table: DataFrame, name: str) -> "TextModel":
         """Read what `to_table` gave."""
         stored = table.toArrow()
-        return cls(stored["word"].combine_chunks(), to_matrix(stored["vector"]), name)
+        vectors = np.asfortranarray(to_matrix(stored["vector"]))
+        return cls(stored["word"].combine_chunks(), vectors, name)
 
 
 def train_text_model(
@@ -69,7 +70,7 @@ def train_text_model(
     counts = _texts_per_word(texts).orderBy(F.desc("n_texts"), "word")
     vocabulary = counts.limit(vocabulary_size).toArrow()
     words = vocabulary["word"].combine_chunks()
-    vectors = np.zeros((len(words), dim))
+    vectors = np.zeros((len(words), dim), order="F")
     if len(words) == 0:
         return TextModel(words, vectors)
     weights = np.log((texts.count() + 1) / vocabulary["n_texts"].to_numpy()) ** 2
@@ -117,7 +118,8 @@ def _words(texts: pa.Array) -> pa.ListArray:
 def _occurrences(split: pa.ListArray, vocabulary: pa.Array) -> Occurrences:
     numbers = pc.index_in(split.flatten(), vocabulary).fill_null(-1).to_numpy()
     texts = np.repeat(np.arange(len(split)), split.value_lengths().to_numpy())
-    pairs = np.unique((texts << 32 | numbers)[numbers >= 0])
+    pairs = np.sort((texts << 32 | numbers)[numbers >= 0])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return Occurrences(pairs >> 32, pairs & 0xFFFFFFFF)
 
 
@@ -125,5 +127,6 @@ def _gather_sums(
     matrix: np.ndarray, rows: np.ndarray, targets: np.ndarray, n_targets: int
 ) -> np.ndarray:
     """Add row `rows[i]` of the matrix to row `targets[i]` of the result, a column at a time."""
-    columns = [np.bincount(targets, column[rows], n_targets) for column in matrix.T]
-    return np.column_stack(columns).astype(np.float64, copy=False)
+    columns = np.asfortranarray(matrix).T
+    sums = [np.bincount(targets, column.take(rows), n_targets) for column in columns]
+    return np.column_stack(sums).astype(np.float64, copy=False)

@@ -15,7 +15,6 @@ from embedmill.models.interface import DEFAULT_DIM
 from embedmill.models.standins import MAX_INPUT_LENGTH
 from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, for_each_dim, request_batches
 from embedmill.operators.embedding import Embedder, embed_chunks, embed_distinct, summarize_replies
-from embedmill.operators.joins import lookup
 from embedmill.plans import sql_fragments as sql
 from embedmill.plans.corpus import PREPARE_CORPUS_SQL
 from embedmill.scratch import materialize, scratch_folder
@@ -252,9 +251,10 @@ def snapshot_to_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
     pairs = bundle.ranked_neighbors().selectExpr(
         "test_id AS test_pos", "rank", "neighbor_id AS neighbor_pos", "distance"
     )
+    # A row is in each list at most once, so even a hub has only a hundredth of the pairs.
     for side in ("test", "neighbor"):
         ids = dataset.selectExpr(f"pos AS {side}_pos", f"_id AS {side}_id")
-        pairs = lookup(pairs, ids, [f"{side}_pos"], salt_by=["test_pos", "rank"])
+        pairs = pairs.join(ids, f"{side}_pos")
     return pairs.select("test_pos", "test_id", "rank", "neighbor_pos", "neighbor_id", "distance")
 
 

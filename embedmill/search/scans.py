@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from embedmill.batches import group_values, slices, to_lists
-from embedmill.functions.geometry import tiles
+from embedmill.functions.geometry import distinct_rows, tiles
 from embedmill.search.metrics import PAIR_COST, Metric
 
 # A tile of distances is 4 MiB, which stays in the processor's cache.
@@ -24,7 +24,7 @@ class Scan:
     def __init__(self, queries: pa.RecordBatch, metric: Metric):
         self.labels = queries.drop_columns(["embedding"])
         self.metric = metric
-        self.tiles = tiles(metric.queries(queries), QUERY_TILE)
+        self.tiles = tiles(self._searched_for(metric.queries(queries)), QUERY_TILE)
 
     def feed(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Compare more rows with the queries, and yield any results that are already final."""
@@ -35,6 +35,9 @@ class Scan:
         """Return the results that had to wait for the last row."""
         return ()
 
+    def _searched_for(self, queries: np.ndarray) -> np.ndarray:
+        return queries
+
     def _compare(self, payload: pa.RecordBatch, rows: np.ndarray) -> Iterable[pa.RecordBatch]:
         raise NotImplementedError
 
@@ -49,6 +52,11 @@ class NearestScan(Scan):
         self.payloads: list[pa.RecordBatch] = []
         self.n_rows = 0
 
+    def _searched_for(self, queries):
+        # Copies among the queries would each tie with all their copies among the rows.
+        distinct, self.places = distinct_rows(queries)
+        return distinct
+
     def _compare(self, payload, rows):
         ids = payload[self.id_column].to_numpy()
         # After n rows, a new one enters a list with a chance of about k in n.
@@ -70,13 +78,15 @@ class NearestScan(Scan):
     def finish(self):
         if not self.payloads:
             return
-        payload = pa.concat_batches(self.payloads)
-        for labels, shortlists in zip(slices(self.labels, QUERY_TILE), self.shortlists):
+        payload, lists = pa.concat_batches(self.payloads), []
+        for shortlists in self.shortlists:
             lengths, distances, row_numbers = shortlists.result()
             fields = [pa.array(distances), *payload.take(row_numbers).columns]
             hits = pa.StructArray.from_arrays(fields, ["distance", *payload.schema.names])
-            n_candidates = pa.repeat(self.n_rows, len(labels))
-            yield _beside(labels, hits=group_values(hits, lengths), n_candidates=n_candidates)
+            lists.append(group_values(hits, lengths))
+        hits = pa.concat_arrays(lists).take(self.places)
+        found = _beside(self.labels, hits=hits, n_candidates=pa.repeat(self.n_rows, len(hits)))
+        yield from slices(found, ROW_TILE)
 
 
 class RadiusScan(Scan):

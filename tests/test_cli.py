@@ -1,5 +1,9 @@
 """The commands, in the order in which a user runs them."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from embedmill.cli import main
@@ -57,3 +61,15 @@ def test_a_missing_key_stops_the_run_before_it_starts(tmp_path, monkeypatch, cap
     service = "--service https://models.example.invalid --model big --output {out}/shards"
     assert run(f"embed --corpus {{tables}}/corpus_rows.parquet {service}") == 1
     assert "EMBEDDING_API_KEY" in capsys.readouterr().err and not (tmp_path / "shards").exists()
+
+
+def test_the_probe_finishes_as_the_first_query_of_a_process(awkward_tables):
+    command = ["--master", "local[2]", "query", "topic_probe", "--tables", awkward_tables]
+    finished = subprocess.run(
+        [sys.executable, "-m", "embedmill", *command],
+        cwd=Path(__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=180,
+    )
+    assert finished.returncode == 0 and "predicted" in finished.stdout

@@ -141,7 +141,9 @@ def test_requests_hold_whole_inputs_in_order(spark, awkward_tables):
 def test_the_fingerprint_sees_texts_boundaries_and_order(spark):
     chunks = [("a", "b c"), ("a", "b\nc"), ("a b", "c"), ("b c", "a"), ("a", "b C")]
     rows = [
-        (2 * n + i, "id", "", text) for n, chunk in enumerate(chunks) for i, text in enumerate(chunk)
+        (2 * n + i, "id", "", text)
+        for n, chunk in enumerate(chunks)
+        for i, text in enumerate(chunk)
     ]
     requests = request_batches(spark.createDataFrame(rows, SCHEMAS["corpus_rows"]), chunk_size=2)
     hashes = [
