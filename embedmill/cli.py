@@ -6,6 +6,7 @@ import pkgutil
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ from embedmill.operators.corpus import DEFAULT_SPLIT
 from embedmill.operators.embedding import Embedder
 from embedmill.operators.ledger import SAMPLE_SIZE
 from embedmill.operators.shards import audit_shards
-from embedmill.operators.split import DEFAULT_SEED
+from embedmill.operators.split import DEFAULT_SEED, SHUFFLES
+from embedmill.operators.vectors import usual_length
 from embedmill.plans import all_queries
 from embedmill.search.metrics import METRICS
 from embedmill.session import build_session
@@ -41,7 +43,7 @@ from embedmill.sources.tables import SCHEMAS
 from embedmill.sources.versions import read_table, write_table
 
 # Failures that the user can mend, and that need a message but no traceback.
-REFUSALS = (ValueError, OSError, IncompleteDataset, RejectedVectors)
+REFUSALS = (ValueError, OSError, AnalysisException, IncompleteDataset, RejectedVectors)
 
 Arguments = argparse.Namespace
 
@@ -78,7 +80,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish a corpus with its stored vectors, for each dimension that is complete."""
     corpus = row_range(_corpus(spark, args), nrows=args.nrows)
     shards = ShardFolder(spark, args.shards)
-    done = publish_datasets(corpus, shards, args.output, args.model, args.dims, args.chunk_size)
+    done = publish_datasets(corpus, shards, args.output, args.model, args.only, args.chunk_size)
     done.summary.show(truncate=False)
     if done.summary.isEmpty():
         raise IncompleteDataset(f"there are no shards in {args.shards}")
@@ -95,12 +97,14 @@ def variants(spark: SparkSession, args: Arguments) -> None:
 
 def ground_truth(spark: SparkSession, args: Arguments) -> None:
     """Split a dataset and store the exact neighbours of its test rows."""
+    vectors = read_vectors(spark, args.dataset, args.id_column)
     bundle = build_ground_truth(
-        read_vectors(spark, args.dataset, args.id_column),
+        vectors,
         args.output,
-        args.dim,
+        args.length or usual_length(vectors),
         id_column=args.id_column,
         max_vectors=args.max_vectors,
+        shuffle=SHUFFLES[args.shuffle],
         metric=METRICS[args.metric],
         **_search_settings(args),
     )
@@ -118,11 +122,19 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
-    """Embed again the chunks that edits will change; run it before merge-edits."""
+    """Embed the chunks that edits will change or add; run it before merge-edits."""
     corpus, embedder = _corpus(spark, args), _embedder(spark, args)
     edits = read_table(spark, args.edits, SCHEMAS["corpus_edits"])
-    refreshed = (args.output, embedder, [args.dim], args.revision)
-    _show_run(embed_jobs.refresh_stale_chunks(corpus, edits, *refreshed))
+    run = embed_jobs.refresh_stale_chunks(
+        corpus,
+        edits,
+        args.output,
+        embedder,
+        args.dims,
+        revision=args.revision,
+        first_free=corpus_jobs.first_free_position(corpus, args.corpus),
+    )
+    _show_run(run)
 
 
 def merge_edits(spark: SparkSession, args: Arguments) -> None:
@@ -147,13 +159,14 @@ def rechunk(spark: SparkSession, args: Arguments) -> None:
 def validate(spark: SparkSession, args: Arguments) -> None:
     """Check a dataset's vectors, and quarantine those that cannot be used."""
     dataset = read_table(spark, args.dataset, SCHEMAS["dataset_rows"])
-    checked = validate_dataset(dataset, args.output, args.dim, strict=args.strict)
+    dim = args.length or usual_length(dataset)
+    checked = validate_dataset(dataset, args.output, dim, strict=args.strict)
     checked.groupBy("status").count().show()
 
 
 def train_text_model(spark: SparkSession, args: Arguments) -> None:
     """Learn a model from a corpus, for embedding without a network."""
-    model = publish_text_model(_corpus(spark, args), args.output, args.dim)
+    model = publish_text_model(_corpus(spark, args), args.output, args.max_dim)
     print(f"{len(model.words)} words in {args.output}")
 
 
@@ -180,7 +193,9 @@ OPTIONS = {
     "--nrows": {"type": int, "help": "number of positions to use; all by default"},
     "--model": {"required": True, "help": "name of the model"},
     "--dim": {"type": int, "default": DEFAULT_DIM, "help": "elements in a vector"},
-    "--dims": {"type": int, "nargs": "+", "help": "one or more dimensions"},
+    "--dims": {"type": int, "nargs": "+", "required": True, "help": "one or more dimensions"},
+    "--only": {"type": int, "nargs": "+", "metavar": "DIM", "help": "all dimensions by default"},
+    "--max-dim": {"type": int, "default": 64, "help": "most elements that the model can give"},
     "--chunk-size": {"type": int, "default": DEFAULT_CHUNK_SIZE, "help": "rows in a request"},
     "--concurrency": {"type": int, "help": "most requests in flight; one per core by default"},
     "--attempts": {"type": int, "default": RetryPolicy.attempts, "help": "tries for each chunk"},
@@ -191,10 +206,12 @@ OPTIONS = {
     "--rows-per-shard": {"type": int, "default": EXPORT_CHUNK_SIZE},
     "--dataset": {"required": True, "help": "published dataset"},
     "--id-column": {"default": "pos", "help": "unique integer column; stored order if absent"},
+    "--length": {"type": int, "help": "elements in a vector; costs a scan if left out"},
     "--max-vectors": {"type": int, "help": "use only the dataset's first rows"},
     "--test-size": {"type": int, "help": "test rows; a tenth, at most 10000, by default"},
     "--k": {"type": int, "help": "neighbours for each test row; 100 by default"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the split"},
+    "--shuffle": {"choices": SHUFFLES, "default": "md5", "help": "numpy splits as scikit-learn"},
     "--metric": {"choices": sorted(METRICS), "default": "cosine"},
     "--npy": {"help": "also export the four matrices as NPY files here"},
     "--strict": {"action": "store_true", "help": "fail if any vector is not accepted"},
@@ -211,24 +228,24 @@ MODEL_SOURCES = {
 SNAPSHOT = ["--source", "--source-format", "--split", "--limit"]
 CORPUS = ["--corpus", "--corpus-format"]
 EMBEDDER = ["--model", "--chunk-size", "--concurrency", "--attempts", "--time-limit"]
-SEARCH = ["--dim", "--test-size", "--k", "--seed"]
+SEARCH = ["--test-size", "--k", "--seed"]
 RANGE = ["--skiprows", "--nrows"]
-DATASET = ["--dataset", "--id-column", "--max-vectors"]
+DATASET = ["--dataset", "--id-column", "--length", "--max-vectors"]
 
 COMMANDS = {
     prepare: [*SNAPSHOT, "--output"],
     embed: [*CORPUS, *EMBEDDER, *RANGE, "--dim", "--retry-failed", "--reports", "--output"],
-    publish: [*CORPUS, "--shards", "--model", "--dims", "--chunk-size", "--nrows", "--output"],
-    ground_truth: [*DATASET, *SEARCH, "--metric", "--npy", "--output"],
-    run_all: [*SNAPSHOT, *EMBEDDER, *SEARCH, "--output"],
+    publish: [*CORPUS, "--shards", "--model", "--only", "--chunk-size", "--nrows", "--output"],
+    ground_truth: [*DATASET, *SEARCH, "--shuffle", "--metric", "--npy", "--output"],
+    run_all: [*SNAPSHOT, *EMBEDDER, "--dim", *SEARCH, "--output"],
     variants: [*CORPUS, *EMBEDDER, "--dims", "--output"],
     ingest_csv: ["--source", "--output"],
-    refresh: [*CORPUS, *EMBEDDER, "--edits", "--revision", "--dim", "--output"],
+    refresh: [*CORPUS, *EMBEDDER, "--edits", "--revision", "--dims", "--output"],
     merge_edits: [*CORPUS, "--edits", "--output"],
     audit: ["--shards", "--output"],
     rechunk: ["--shards", "--rows-per-shard", "--output"],
-    validate: ["--dataset", "--dim", "--strict", "--output"],
-    train_text_model: [*CORPUS, "--dim", "--output"],
+    validate: ["--dataset", "--length", "--strict", "--output"],
+    train_text_model: [*CORPUS, "--max-dim", "--output"],
     query: ["name", "--tables", "--save"],
 }
 
@@ -272,7 +289,7 @@ def _embedder(spark: SparkSession, args: Arguments) -> Embedder:
     retry = RetryPolicy(args.attempts, args.time_limit)
     if args.service:
         model = HostedModel(args.service, args.model)
-        model.check(args.dim if "dim" in args else max(args.dims or [DEFAULT_DIM]), retry)
+        model.check(args.dim if "dim" in args else max(args.dims), retry)
     elif args.factory:
         model = pkgutil.resolve_name(args.factory)(args.model)
     elif args.text_model:
@@ -287,6 +304,9 @@ def _search_settings(args: Arguments) -> dict[str, int | None]:
 
 
 def _show_run(run: embed_jobs.EmbeddingRun) -> None:
+    if run.summaries.isEmpty():
+        print("there is no chunk to embed")
+        return
     run.summaries.drop("folder", "finished_at").show(truncate=False)
     failed = run.outcomes.where("status = 'failed'").select("chunk_start", "error")
     if not failed.isEmpty():

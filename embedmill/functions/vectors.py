@@ -107,4 +107,5 @@ def cosine_distance(left: Column | str, right: Column | str) -> Column:
             similarities[chosen] = row_dots(a, b)
         return pa.array(settle_cosine(1.0 - similarities), mask=lengths < 0)
 
-    return distance(left, right)
+    # Otherwise a filter on the result is pushed down and computes every distance a second time.
+    return distance.asNondeterministic()(left, right)

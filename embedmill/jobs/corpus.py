@@ -70,17 +70,25 @@ def ingest_csv(files: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     return tuple(concurrently(files.sparkSession, writes))
 
 
+def first_free_position(corpus: DataFrame, root: str) -> int:
+    """Return the first position that the corpus stored at `root` has never used.
+
+    Each edited version remembers how far positions had been used before it, so a new entity
+    cannot inherit the vector of a last row that was deleted earlier.
+    """
+    spark, first_free = corpus.sparkSession, next_position(corpus)
+    record = f"{current_version(spark, root) or root}/{FIRST_FREE_FILE}"
+    if folders.exists(spark, record):
+        return max(first_free, int(folders.read_text(spark, record)))
+    return first_free
+
+
 def apply_edits(corpus: DataFrame, edits: DataFrame, output: str) -> DataFrame:
     """Store the edited corpus as the next version of `output`, which may also be its source.
 
-    Returns the rows with their `change`. Each version remembers how far positions had been used
-    before it, so a new entity cannot inherit the vector of a row that was deleted earlier.
+    Returns the rows with their `change`.
     """
-    spark = corpus.sparkSession
-    first_free = next_position(corpus)
-    previous = current_version(spark, output)
-    if previous and folders.exists(spark, f"{previous}/{FIRST_FREE_FILE}"):
-        first_free = max(first_free, int(folders.read_text(spark, f"{previous}/{FIRST_FREE_FILE}")))
+    spark, first_free = corpus.sparkSession, first_free_position(corpus, output)
     merged = merge_edits(corpus, edits, first_free)
     with new_version(spark, output) as folder:
         write_parquet(merged.drop("change"), folder)

@@ -77,7 +77,6 @@ def embed_corpus(
 
     `archived` lists, by `file_name`, shards of this folder that are kept elsewhere. A chunk that
     keeps failing is recorded and does not fail the job. The report goes to `<output>/reports`.
-    Shard names do not tell models apart, so a folder accepts only the model that began it.
     """
     spark = corpus.sparkSession
     shards = ShardFolder(spark, output)
@@ -86,7 +85,7 @@ def embed_corpus(
     if folders.exists(spark, shards.path):
         wanted = expected_shards(rows, dims, embedder.chunk_size).select("file_name")
         finished.append(materialize(shards.existing(wanted)))
-    folders.claim(spark, shards.path, {"model": embedder.model.name})
+    shards.claim_for(embedder.model.name)
 
     requests = for_each_dim(request_batches(rows, embedder.chunk_size, carry), dims)
     requests = requests.withColumn("file_name", shard_name())
@@ -127,16 +126,21 @@ def refresh_stale_chunks(
     output: str,
     embedder: Embedder,
     dims: Sequence[int],
+    *,
     revision: str,
+    first_free: int | None,
 ) -> EmbeddingRun:
     """Embed again the chunks of `corpus` that `edits` change, as a revision of the folder.
 
     The new shards replace their namesakes all at once, when every stale chunk has succeeded;
-    the old files stay as they are. Running the same `revision` again resumes it.
+    the old files stay as they are. Running the same `revision` again resumes it. `first_free` is
+    where merging the edits will place new entities, or None if they will not be added.
     """
-    spark, root = corpus.sparkSession, f"{output}/{REVISIONS}"
-    folders.claim(spark, output, {"model": embedder.model.name})
-    rows = stale_rows(corpus, edits, embedder.chunk_size)
+    spark = corpus.sparkSession
+    shards = ShardFolder(spark, output)
+    shards.claim_for(embedder.model.name)
+    root = f"{shards.path}/{REVISIONS}"
+    rows = stale_rows(corpus, edits, first_free, embedder.chunk_size)
     run = embed_corpus(rows, f"{root}/{revision}", embedder, dims, carry=["changed"])
     if not run.summaries.where("failed_chunks > 0").isEmpty():
         log.error("revision %s has failed chunks and is not in use yet; run it again", revision)

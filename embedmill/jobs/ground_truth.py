@@ -41,6 +41,7 @@ def build_ground_truth(
     test_size: int | None = None,
     k: int | None = None,
     seed: int = DEFAULT_SEED,
+    shuffle: type[SeededOrder] = SeededOrder,
     metric: Metric = COSINE,
 ) -> Bundle:
     """Replace the bundle at `output` with the ground truth of a dataset's first `max_vectors`.
@@ -57,7 +58,7 @@ def build_ground_truth(
         rows = first_rows(rows, "id", max_vectors)
 
     states = materialize(rows.select(*variant, "id", defect(length).alias("status")))
-    order = SeededOrder(states.where("status IS NULL"), id_column="id", seed=seed, by=by)
+    order = shuffle(states.where("status IS NULL"), id_column="id", seed=seed, by=by)
     for group, n_test in order.test_sizes(test_size).items():
         _check_sizes(dim or int(group), order.group_sizes[group], n_test, k)
 

@@ -76,6 +76,7 @@ def publish_datasets(
     The header of every expected shard is checked first. Nothing is written for a dimension with
     a problem, and it does not hold up the others.
     """
+    shards.check_model(model_name)
     spark, chunks = corpus.sparkSession, chunk_grid(corpus, chunk_size)
     if dims is None:
         wanted = named_shards(shards.files()).select("dim").distinct()

@@ -32,42 +32,50 @@ def merge_edits(corpus: DataFrame, edits: DataFrame, first_free: int | None = No
     """
     if first_free is None:
         first_free = next_position(corpus)
-    latest = materialize(latest_edits(edits))
-    remaining = _apply_edits(corpus, latest).where("NOT deleted")
-    remaining = remaining.selectExpr(
-        "pos", *CORPUS_FIELDS, "IF(edited, 'updated', 'kept') AS change"
-    )
-
-    known = lookup(corpus, latest.select("_id"), ["_id"], salt_by=["pos"]).select("_id").distinct()
-    unknown = materialize(latest.where("NOT deleted").join(known, "_id", "left_anti"))
-    inserted = number_rows(unknown, ["edit_id"], start=first_free)
-    return remaining.unionByName(inserted.selectExpr("pos", *CORPUS_FIELDS, "'inserted' AS change"))
+    remaining = _edited_rows(corpus, edits, first_free).where("NOT deleted")
+    return remaining.select("pos", *CORPUS_FIELDS, "change")
 
 
 def stale_rows(
-    corpus: DataFrame, edits: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE
+    corpus: DataFrame,
+    edits: DataFrame,
+    first_free: int | None,
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
 ) -> DataFrame:
-    """Return the edited rows of every chunk that lost a row or whose model input changed.
+    """Return the edited rows of every chunk that lost or gained a row or whose input changed.
 
-    `changed` marks the rows whose own input differs. Edits of unknown entities are ignored.
+    `changed` marks the rows whose own input differs. New entities are placed from `first_free`
+    as in `merge_edits`, or ignored if that is None.
     """
-    edited = _apply_edits(corpus, materialize(latest_edits(edits)))
+    edited = _edited_rows(corpus, edits, first_free)
     stale = edited.where("deleted OR changed").select(chunk_start(chunk_size).alias("chunk_start"))
     remaining = edited.where("NOT deleted").select("pos", *CORPUS_FIELDS, "changed")
     return rows_of_chunks(remaining, broadcast_if_small(stale.distinct()), chunk_size)
 
 
-def _apply_edits(corpus: DataFrame, latest: DataFrame) -> DataFrame:
-    """Give each corpus row its current values, and the flags `edited`, `deleted` and `changed`."""
+def _edited_rows(corpus: DataFrame, edits: DataFrame, first_free: int | None) -> DataFrame:
+    """Return all rows with their current values, `change` and the flags `deleted` and `changed`."""
+    latest = materialize(latest_edits(edits))
+    existing = _existing_rows(corpus, latest)
+    if first_free is None:
+        return existing
+    known = lookup(corpus, latest.select("_id"), ["_id"], salt_by=["pos"]).select("_id").distinct()
+    unknown = materialize(latest.where("NOT deleted").join(known, "_id", "left_anti"))
+    inserted = number_rows(unknown, ["edit_id"], start=first_free).selectExpr(
+        "pos", *CORPUS_FIELDS, "'inserted' AS change", "deleted", "true AS changed"
+    )
+    return existing.unionByName(inserted)
+
+
+def _existing_rows(corpus: DataFrame, latest: DataFrame) -> DataFrame:
     changes = latest.select("_id", F.struct("title", "text", "deleted").alias("edit"))
-    joined = lookup(corpus, changes, ["_id"], salt_by=["pos"], how="left")
-    edited = F.isnotnull("edit")
-    return joined.select(
+    differs = model_input("edit.title", "edit.text") != model_input()
+    return lookup(corpus, changes, ["_id"], salt_by=["pos"], how="left").select(
         "pos",
         "_id",
         F.expr("IF(edit IS NULL, title, edit.title) AS title"),
         F.expr("IF(edit IS NULL, text, edit.text) AS text"),
-        edited.alias("edited"),
+        F.expr("IF(edit IS NULL, 'kept', 'updated') AS change"),
         F.expr("edit.deleted IS TRUE AS deleted"),
-        (edited & (model_input("edit.title", "edit.text") != model_input())).alias("changed"),
+        (F.isnotnull("edit") & differs).alias("changed"),
     )

@@ -8,17 +8,22 @@ the rows, so one count per slice is enough to give every row its exact place.
 import math
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.functions.literals import constant
+from embedmill.operators.ordering import Ranking
 from embedmill.scratch import materialize
 from embedmill.sizing import task_count
 
 DEFAULT_SEED = 42
 MAX_DEFAULT_TEST_ROWS = 10_000
+MAX_PERMUTED_ROWS = 1 << 25
 WHOLE_TABLE = ""
 
 
@@ -43,7 +48,7 @@ class SeededOrder:
         by: str | None = None,
     ):
         self._ids, self._id_column, self._by = ids, id_column, [by] if by else []
-        self._n_slices = task_count(ids)
+        self._seed, self._n_slices = seed, task_count(ids)
         self._hash = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_column).cast("string")))
         leading_bits = F.conv(F.substring(self._hash, 1, 8), 16, 10).cast("bigint")
         self._slice = F.shiftright(leading_bits * self._n_slices, 32).cast("int")
@@ -111,6 +116,31 @@ class SeededOrder:
         return number, place - offsets[number]
 
 
+class NumpyOrder(SeededOrder):
+    """Splits by `numpy.random.RandomState(seed).permutation` of the rows in id order.
+
+    This is the split that scikit-learn makes, so it reproduces a ground truth that was built on
+    one machine. That permutation cannot be computed in parts: every task draws all of it and
+    keeps its own slice, which is why the number of rows is limited.
+    """
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        n_rows, seed = self.n_rows, self._seed
+        if self._by or n_rows > MAX_PERMUTED_ROWS:
+            raise ValueError(f"NumPy's shuffle takes one dataset of up to {MAX_PERMUTED_ROWS} rows")
+
+        def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            permutation = np.random.RandomState(seed).permutation(n_rows)
+            for places in (batch["id"].to_numpy() for batch in batches):
+                yield pa.record_batch({"_place": places, "_row": permutation[places]})
+
+        places = rows.sparkSession.range(n_rows).mapInArrow(drawn, "_place bigint, _row bigint")
+        return Ranking(self._ids, [self._id_column]).number(rows, "_row").join(places, "_row")
+
+
+SHUFFLES = {"md5": SeededOrder, "numpy": NumpyOrder}
+
+
 def train_test_split(
     rows: DataFrame,
     *,

@@ -36,6 +36,14 @@ def usable_vectors(rows: DataFrame, dim: int | Column) -> DataFrame:
     return rows.where(is_usable(dim)).withColumn("embedding", widened)
 
 
+def usual_length(rows: DataFrame) -> int:
+    """Return the dimension of a dataset: the most frequent length among its vectors."""
+    length = rows.agg(F.mode(F.array_size("embedding"), deterministic=True)).first()[0]
+    if not length:
+        raise ValueError("the dataset has no vectors")
+    return length
+
+
 def check_vectors(rows: DataFrame, dim: int) -> DataFrame:
     """Add `status`, `accepted`, `n_elements` and, for accepted vectors, `norm`.
 

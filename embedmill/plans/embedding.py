@@ -132,8 +132,9 @@ def embed_with_hosted_model(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_stale_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """After edits, embed again only the chunks that lost a row or whose model input changed."""
     corpus, edits = load(spark, folder, "corpus_rows"), load(spark, folder, "corpus_edits")
-    output = _new_output(spark)
-    run = embed.refresh_stale_chunks(corpus, edits, output, Embedder(MODEL), [16], "edits")
+    run = embed.refresh_stale_chunks(
+        corpus, edits, _new_output(spark), Embedder(MODEL), [16], revision="edits", first_free=None
+    )
     return run.rows("chunk_start").select("pos", "chunk_start", "changed", "embedding")
 
 

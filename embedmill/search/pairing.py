@@ -1,12 +1,15 @@
 """Bringing every query together with every row that it has to be compared with.
 
-A query set that is measured to be small is broadcast, and the searched table is read once where
-it lies, without a shuffle. Any other is joined block against block. Blocks have bounded size
-whatever the groups are, so a group that holds a third of the rows just has more of them.
+A query set that is measured to fit one block is broadcast, and the searched table is read once
+where it lies, without a shuffle. A set of a few blocks takes one such pass for each. Any other is
+joined block against block. Blocks have bounded size whatever the groups are, so a group that
+holds a third of the rows just has more of them.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -15,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from embedmill.batches import as_batch, extended_schema, split_by
 from embedmill.operators.joins import lookup
+from embedmill.scratch import materialize
 from embedmill.search.scans import Scan
 from embedmill.sizing import (
     MIB,
@@ -29,6 +33,7 @@ from embedmill.sizing import (
 # Enough for 10,000 queries of 3072 dimensions; the row limit bounds the tasks' shortlists.
 QUERY_BLOCK_BYTES = 256 * MIB
 QUERY_BLOCK_ROWS = 32_768
+MAX_PASSES = 16
 # From this many queries on, comparing a row costs more than shuffling it to an idle core.
 SPREAD_FROM_QUERIES = 1000
 LONG_TASK_BYTES = 1024 * MIB
@@ -53,13 +58,24 @@ def scan_pairs(
     Both sides need a usable `embedding` of at most `dim` elements, and their other columns must
     identify them. The result has the queries' other columns, then those in `adds`.
     """
-    schema = extended_schema(queries, adds, without=["embedding"])
-    queries_per_block = max(1, min(QUERY_BLOCK_ROWS, QUERY_BLOCK_BYTES // (8 * dim)))
-    few = rows_within(queries, queries_per_block)
+    pairing = _Pairing(
+        new_scan,
+        extended_schema(queries, adds, without=["embedding"]),
+        [by] if by else [],
+        queries_per_block=max(1, min(QUERY_BLOCK_ROWS, QUERY_BLOCK_BYTES // (8 * dim))),
+        rows_per_block=max(1, TASK_BYTES // (8 * dim)),
+    )
+    if by:
+        queries, rows = queries.where(F.isnotnull(by)), rows.where(F.isnotnull(by))
+    few = rows_within(queries, pairing.queries_per_block)
     if few is not None:
-        return _scan_in_place(few, rows, new_scan, schema, by)
-    block_rows = (queries_per_block, max(1, TASK_BYTES // (8 * dim)))
-    return _scan_block_pairs(queries, rows, new_scan, schema, by, block_rows)
+        return pairing.in_one_pass(few, rows)
+
+    queries = materialize(queries)
+    groups = rows_within(pairing.query_blocks(queries), MAX_PASSES)
+    if groups is not None and sum(groups["_query_blocks"].to_pylist()) <= MAX_PASSES:
+        return pairing.in_several_passes(queries, rows, groups.to_pylist())
+    return pairing.block_against_block(queries, rows)
 
 
 def merge_partial_results(
@@ -81,85 +97,118 @@ def labels_of(side: DataFrame, by: str | None = None) -> list[str]:
     return [name for name in side.columns if name not in ("embedding", by)]
 
 
-def _scan_in_place(
-    queries: pa.Table, rows: DataFrame, new_scan: ScanFactory, schema: StructType, by: str | None
-) -> DataFrame:
-    n_groups = 1
-    if by:
-        groups = queries[by].drop_null().unique().to_pylist()
-        n_groups = max(1, len(groups))
-        if n_groups <= PUSHED_GROUPS:
-            rows = rows.where(F.col(by).isin(groups))
-    if len(queries) >= SPREAD_FROM_QUERIES * n_groups:
-        rows = spread(rows, *labels_of(rows))
-    # Every task pays for a full set of lists and for tightening their limits, so on a large table
-    # it reads many splits in a row.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if (n_long_tasks := input_bytes(rows) // LONG_TASK_BYTES) >= LONG_TASKS_PER_CORE * cores:
-        rows = rows.coalesce(n_long_tasks)
-    shared = rows.sparkSession.sparkContext.broadcast(queries)
-
-    def grouped(batch: pa.RecordBatch) -> Iterator[tuple[object, pa.RecordBatch]]:
-        if len(batch):
-            yield from split_by(batch, by) if by else [(None, batch)]
+@dataclass(frozen=True)
+class _Pairing:
+    """The three ways to run one search. `by` holds the grouping column, if there is one."""
+
+    new_scan: ScanFactory
+    schema: StructType
+    by: list[str]
+    queries_per_block: int
+    rows_per_block: int
+
+    def query_blocks(self, queries: DataFrame) -> DataFrame:
+        """Count the blocks that each group's queries fill."""
+        n_blocks = F.ceil(F.count("*") / self.queries_per_block)
+        return queries.groupBy(*self.by).agg(n_blocks.alias("_query_blocks"))
+
+    def in_one_pass(self, queries: pa.Table, rows: DataFrame) -> DataFrame:
+        """Broadcast one block of queries to the tasks that read the rows."""
+        context, n_groups = rows.sparkSession.sparkContext, 1
+        for column in self.by:
+            groups = queries[column].unique().to_pylist()
+            n_groups = max(1, len(groups))
+            if n_groups <= PUSHED_GROUPS:
+                rows = rows.where(F.col(column).isin(groups))
+        if len(queries) >= SPREAD_FROM_QUERIES * n_groups:
+            rows = spread(rows, *labels_of(rows))
+        # Every task pays for a full set of lists and for tightening their limits, so on a large
+        # table it reads many splits in a row.
+        n_long_tasks = input_bytes(rows) // LONG_TASK_BYTES
+        if n_long_tasks >= LONG_TASKS_PER_CORE * context.defaultParallelism:
+            rows = rows.coalesce(n_long_tasks)
+        shared = context.broadcast(queries)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting, scans = dict(self._groups(as_batch(shared.value))), {}
+            for group, part in (pair for batch in batches for pair in self._groups(batch)):
+                if group in waiting:
+                    scans[group] = self.new_scan(waiting.pop(group))
+                if group in scans:
+                    yield from scans[group].feed(part.drop_columns(self.by))
+            for finished in scans.values():
+                yield from finished.finish()
+
+        return rows.mapInArrow(scan, self.schema)
+
+    def in_several_passes(
+        self, queries: DataFrame, rows: DataFrame, groups: list[dict]
+    ) -> DataFrame:
+        """Broadcast each block of each group in turn; a pass reads only the rows of its group."""
+        passes = []
+        for group in groups:
+            n_blocks, members = group["_query_blocks"], queries
+            for column in self.by:
+                members = members.where(F.col(column) == group[column])
+            for number in range(n_blocks):
+                block = members.where(_block_of(queries, F.lit(n_blocks)) == number)
+                passes.append(self.in_one_pass(block.toArrow(), rows))
+        return reduce(DataFrame.unionByName, passes)
+
+    def block_against_block(self, queries: DataFrame, rows: DataFrame) -> DataFrame:
+        """Shuffle each block of a group to every block of the group's other side."""
+        keys = [*self.by, "_query_block", "_row_block"]
+        n_tasks = max(task_count(queries), task_count(rows))
+        with_counts = self._block_counter(queries, rows)
+
+        def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+            copies = with_counts(side).select(
+                *side.columns,
+                _block_of(side, F.col(f"{own}s")).alias(own),
+                F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
+            )
+            return copies.repartition(n_tasks, *keys).groupBy(*keys)
+
+        def scan(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
+            found = []
+            if len(query_block) and len(row_block):
+                running = self.new_scan(as_batch(query_block.drop_columns(keys[-2:])))
+                found += running.feed(as_batch(row_block.drop_columns(keys)))
+                found += running.finish()
+            return pa.Table.from_batches(found) if found else pa.table({})
+
+        if task_count(queries) < n_tasks:
+            # Queries are copied for every block of rows, too much work for their own few tasks.
+            queries = queries.repartition(n_tasks, *labels_of(queries))
+        query_blocks = blocks(queries, "_query_block", "_row_block")
+        row_blocks = blocks(rows, "_row_block", "_query_block")
+        return query_blocks.cogroup(row_blocks).applyInArrow(scan, self.schema)
+
+    def _block_counter(
+        self, queries: DataFrame, rows: DataFrame
+    ) -> Callable[[DataFrame], DataFrame]:
+        """Return a function that adds the `_query_blocks` and `_row_blocks` of each row's group."""
+        names = ["_query_blocks", "_row_blocks"]
+        n_blocks = F.ceil(F.count("*") / self.rows_per_block).alias("_row_blocks")
+        sides = self.query_blocks(queries).unionByName(
+            rows.groupBy(*self.by).agg(n_blocks), allowMissingColumns=True
+        )
+        counts = sides.groupBy(*self.by).agg(*(F.expr(f"greatest(max({n}), 1) {n}") for n in names))
+        if not self.by:
+            constants = {name: F.lit(n).cast("bigint") for name, n in zip(names, counts.first())}
+            return lambda side: side.withColumns(constants)
+        large = broadcast_if_small(counts.where("_query_blocks > 1 OR _row_blocks > 1"))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, scans = dict(grouped(as_batch(shared.value))), {}
-        for group, part in (pair for batch in batches for pair in grouped(batch)):
-            if group in waiting:
-                scans[group] = new_scan(waiting.pop(group))
-            if group in scans:
-                yield from scans[group].feed(part.drop_columns([by] if by else []))
-        for finished in scans.values():
-            yield from finished.finish()
+        def with_counts(side: DataFrame) -> DataFrame:
+            sized = lookup(side, large, self.by, salt_by=labels_of(side), how="left")
+            return sized.fillna(1, names)
 
-    return rows.mapInArrow(scan, schema)
+        return with_counts
 
+    def _groups(self, batch: pa.RecordBatch) -> Iterator[tuple[object, pa.RecordBatch]]:
+        if len(batch):
+            yield from split_by(batch, *self.by) if self.by else [(None, batch)]
 
-def _scan_block_pairs(
-    queries: DataFrame,
-    rows: DataFrame,
-    new_scan: ScanFactory,
-    schema: StructType,
-    by: str | None,
-    block_rows: tuple[int, int],
-) -> DataFrame:
-    keys = ["_group", "_query_block", "_row_block"]
-    group = F.col(by) if by else F.lit(0)
-    sides = [side.withColumn("_group", group).dropna(subset="_group") for side in (queries, rows)]
-    counted = [
-        side.groupBy("_group").agg(F.ceil(F.count("*") / size).alias(name))
-        for side, size, name in zip(sides, block_rows, ["_query_blocks", "_row_blocks"])
-    ]
-    sizes = counted[0].join(counted[1], "_group", "full")
-    large = broadcast_if_small(sizes.where("_query_blocks > 1 OR _row_blocks > 1"))
-    n_tasks = max(map(task_count, sides))
-
-    def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
-        labels = labels_of(side)
-        sized = lookup(side, large, ["_group"], salt_by=labels, how="left")
-        copies = sized.select(
-            *side.columns,
-            F.pmod(F.xxhash64(*labels), _count_of(own)).alias(own),
-            F.explode(F.sequence(F.lit(0), _count_of(other) - 1)).alias(other),
-        )
-        return copies.repartition(n_tasks, *keys).groupBy(*keys)
-
-    def scan(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
-        found = []
-        if len(query_block) and len(row_block):
-            running = new_scan(as_batch(query_block.drop_columns(keys)))
-            found += running.feed(as_batch(row_block.drop_columns(keys + ([by] if by else []))))
-            found += running.finish()
-        return pa.Table.from_batches(found) if found else pa.table({})
-
-    # Queries are copied once for each block of rows, so that work is dealt out beforehand.
-    dealt = sides[0].repartition(n_tasks, *labels_of(sides[0]))
-    query_blocks = blocks(dealt, "_query_block", "_row_block")
-    row_blocks = blocks(sides[1], "_row_block", "_query_block")
-    return query_blocks.cogroup(row_blocks).applyInArrow(scan, schema)
-
-
-def _count_of(block: str) -> Column:
-    """Return how many blocks one side of a group has; only large groups have a stated count."""
-    return F.coalesce(F.col(f"{block}s"), F.lit(1))
+
+def _block_of(side: DataFrame, n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(*labels_of(side)), n_blocks)

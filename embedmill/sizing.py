@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embedmill.scratch import materialize
+
 MIB = 1 << 20
 TASK_BYTES = 64 * MIB
 SMALLEST_SPLIT_BYTES = 4 * MIB
@@ -59,14 +61,20 @@ def rows_within(rows: DataFrame, limit: int) -> pa.Table | None:
     return table if table.num_rows <= limit else None
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast if it is measured to be small; else leave it as it is."""
+def small_copy(keys: DataFrame) -> DataFrame | None:
+    """Return a copy of a narrow table that is marked for broadcast, or None if it is too large."""
     table = rows_within(keys, BROADCAST_KEYS)
     if table is None or table.nbytes > TASK_BYTES:
-        return keys
+        return None
     return F.broadcast(keys.sparkSession.createDataFrame(table, keys.schema))
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Compute a narrow table now, as a broadcast if it is small and as a checkpoint if not."""
+    few = small_copy(keys)
+    return materialize(keys) if few is None else few
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:

@@ -58,11 +58,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def claim(spark: SparkSession, folder: str, settings: dict) -> None:
     """Record the settings that fill a folder, or refuse to continue work begun with others."""
+    check_claim(spark, folder, settings)
+    if not exists(spark, f"{folder}/{CLAIM_FILE}"):
+        create_file(spark, f"{folder}/{CLAIM_FILE}", json.dumps(settings))
+
+
+def check_claim(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Refuse a folder that records other settings than these."""
     path = f"{folder}/{CLAIM_FILE}"
-    if not exists(spark, path):
-        create_file(spark, path, json.dumps(settings))
-    elif (earlier := json.loads(read_text(spark, path))) != settings:
-        raise ValueError(f"{folder} was begun with {earlier}, not {settings}; use another folder")
+    if exists(spark, path) and (earlier := json.loads(read_text(spark, path))) != settings:
+        raise ValueError(f"{folder} was begun with {earlier}, not {settings}")
 
 
 def _locate(spark: SparkSession, path: str):

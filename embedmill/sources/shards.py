@@ -39,6 +39,9 @@ class ShardStore(Protocol):
     def headers(self, wanted: DataFrame) -> DataFrame:
         """Do as `locate`, but move no more of each file than `inspect_shards` needs."""
 
+    def check_model(self, model_name: str) -> None:
+        """Refuse shards that are known to come from another model."""
+
 
 @dataclass(frozen=True)
 class ShardTable:
@@ -60,6 +63,9 @@ class ShardTable:
         headers = _cut_to_header(self.files().drop("modified_at")).hint("merge")
         return wanted.join(headers, "file_name", "left")
 
+    def check_model(self, model_name: str) -> None:
+        """Accept any model, as a table of files does not record one."""
+
 
 class ShardFolder:
     """Shards as files. A file in a committed revision of the folder replaces an older namesake."""
@@ -89,6 +95,14 @@ class ShardFolder:
         """Add the paths, and deal the names to all cores, as each one costs a request."""
         return self.locate(wanted.repartition(task_count(wanted), "file_name"))
 
+    def check_model(self, model_name: str) -> None:
+        """Refuse a folder that another model began."""
+        folders.check_claim(self.spark, self.path, {"model": model_name})
+
+    def claim_for(self, model_name: str) -> None:
+        """Reserve the folder for a model; shard names alone do not tell models apart."""
+        folders.claim(self.spark, self.path, {"model": model_name})
+
     def existing(self, wanted: DataFrame) -> DataFrame:
         """Keep the rows whose `file_name` exists, whatever it holds."""
 

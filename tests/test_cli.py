@@ -30,7 +30,7 @@ def test_the_four_stages_one_by_one(spark, tmp_path, capsys, run):
     assert "problems" in capsys.readouterr().err
     assert run(f"{embed} --skiprows 100") == 0
     assert run(publish) == 0
-    search = "--dim 4 --max-vectors 90 --test-size 10 --k 3 --output {out}/truth"
+    search = "--max-vectors 90 --test-size 10 --k 3 --output {out}/truth"
     assert run(f"ground-truth --dataset {{out}}/sets/corpus-m1-4d {search}") == 0
     assert "80 train, 10 test" in capsys.readouterr().out
     assert Bundle.open(spark, f"{tmp_path}/truth").ranked_neighbors().count() == 30
@@ -46,7 +46,7 @@ def test_a_model_from_a_factory(spark, tmp_path, run):
 def test_a_dataset_without_ids_is_numbered_in_stored_order(spark, tmp_path, run):
     vectors = vector_table(spark, [[1, n] for n in range(20)])
     vectors.drop("pos").write.parquet(table_path(str(tmp_path), "plain"))
-    assert run("ground-truth --dataset {out}/plain.parquet --dim 2 --output {out}/truth") == 0
+    assert run("ground-truth --dataset {out}/plain.parquet --length 2 --output {out}/truth") == 0
     train = tuples(Bundle.open(spark, f"{tmp_path}/truth").part("train"), "id", "embedding")
     assert len(train) == 18 and all(vector == [1, number] for number, vector in train)
 

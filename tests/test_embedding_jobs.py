@@ -91,8 +91,10 @@ def test_rows_outside_the_range_and_archived_chunks_are_not_sent(spark, output,
     assert model.logged("inputs") == [["title100 text100", "title101 text101"]]
 
 
-def test_another_model_may_not_continue_a_folder(spark, output, model):
-    embed_corpus(small_corpus(spark, 1), output, model.embedder(), [4])
+def test_another_model_may_neither_continue_nor_publish_a_folder(spark, output, model):
+    run = embed_corpus(small_corpus(spark, 1), output, model.embedder(), [4])
+    with pytest.raises(ValueError, match="m2"):
+        publish_datasets(small_corpus(spark, 1), run.shards, output, "m2")
     with pytest.raises(ValueError, match="m2"):
         embed_corpus(small_corpus(spark), output, replace(model, name="m2").embedder(), [4])
 
@@ -149,20 +151,23 @@ def test_adding_a_dimension_repeats_no_finished_one(spark, output, model):
 
 def test_a_refresh_replaces_stale_chunks_all_at_once(spark, tmp_path, output, model, outage):
     corpus = small_corpus(spark)
+    # The last chunk loses a row and gains one, so the name of its shard stays the same.
     edits = spark.sql(
         """SELECT *, timestamp_seconds(0) AS edited_at FROM VALUES
                (1, 'e1', 'title1', 'text1', false), (2, 'e60', 'new', 'words', false),
-               (3, 'e100', NULL, NULL, true) AS t(edit_id, _id, title, text, deleted)"""
+               (3, 'e100', NULL, NULL, true), (4, 'new', 'new', 'entity', false)
+               AS t(edit_id, _id, title, text, deleted)"""
     )
+    settings = {"revision": "monday", "first_free": 130}
     embed_corpus(corpus, output, RecordingModel(tmp_path / "first run").embedder(), [4])
-    refresh_stale_chunks(corpus, edits, output, outage.embedder(), [4], "monday")
+    refresh_stale_chunks(corpus, edits, output, outage.embedder(), [4], **settings)
     assert committed(spark, f"{output}/revisions") == []
-    refresh_stale_chunks(corpus, edits, output, model.embedder(), [4], "monday")
+    refresh_stale_chunks(corpus, edits, output, model.embedder(), [4], **settings)
     assert (set(outage.logged("start")), model.logged("start")) == ({50, 100}, [50])
 
     edited, shards = merge_edits(corpus, edits), ShardFolder(spark, output)
     done = publish_datasets(edited, shards, str(tmp_path / "published"), "m1")
-    assert_right_vectors(done.datasets[4], n_rows=129)
+    assert_right_vectors(done.datasets[4])
 
 
 def test_all_stages_resume_after_an_outage_with_the_same_result(

@@ -102,7 +102,8 @@ SEARCHES = {
 
 
 @pytest.mark.parametrize("search", SEARCHES.values(), ids=SEARCHES)
-def test_blocks_give_what_a_broadcast_gives(spark, monkeypatch, search):
+@pytest.mark.parametrize("max_passes", [0, 16], ids=["joined", "passes"])
+def test_blocks_give_what_one_broadcast_gives(spark, monkeypatch, search, max_passes):
     queries = vector_table(
         spark, crowded_vectors(1, 60), "query", g=["a", "a", "b", "q", None] * 12
     )
@@ -112,7 +113,8 @@ def test_blocks_give_what_a_broadcast_gives(spark, monkeypatch, search):
     monkeypatch.setattr(pairing, "QUERY_BLOCK_ROWS", 16)
     monkeypatch.setattr(pairing, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(pairing, "task_count", lambda _: 5)
-    monkeypatch.setattr(pairing, "_scan_in_place", None)
+    monkeypatch.setattr(pairing, "MAX_PASSES", max_passes)
+    monkeypatch.delattr(pairing._Pairing, "block_against_block" if max_passes else "in_one_pass")
     for module in (pairing, exact):
         monkeypatch.setattr(module, "TASK_BYTES", 64 * 6 * 8)
     assert_same_rows(search(queries, rows).toArrow(), broadcast)

@@ -3,6 +3,7 @@
 import random
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from embedmill.operators import joins, ordering, split
 from embedmill.operators.corpus import first_rows
 from embedmill.operators.ordering import number_rows
-from embedmill.operators.split import SeededOrder, hold_out, train_test_split
+from embedmill.operators.split import NumpyOrder, SeededOrder, hold_out, train_test_split
 from tests.brute_force import shuffled
 from tests.doubles import final_plan, tuples
 
@@ -68,6 +69,14 @@ def test_all_forms_of_the_split_agree_with_one_sort(spark, many_tasks):
     assert [row.pos for row in SeededOrder(rows).head(rows, 90).collect()] == order[:90]
 
 
+def test_the_numpy_order_follows_the_legacy_permutation(spark):
+    rows = spark.range(0, 3000, 10).toDF("pos")
+    sides = NumpyOrder(rows, seed=12345).split(rows, test_size=7)
+    permuted = (10 * np.random.RandomState(12345).permutation(300)).tolist()
+    assert tuples(sides.where("side = 'test'"), "idx", "pos") == list(enumerate(permuted[:7]))
+    assert tuples(sides.where("side = 'train'"), "idx", "pos") == list(enumerate(permuted[7:]))
+
+
 @pytest.mark.parametrize("test_size", [-1, 0, 10, 11])
 def test_a_split_needs_rows_on_both_sides(spark, test_size):
     with pytest.raises(ValueError, match="test size"):
