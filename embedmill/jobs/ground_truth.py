@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from embedmill.functions.vectors import defect
 from embedmill.operators.chunks import gather_chunks
 from embedmill.operators.corpus import first_rows
-from embedmill.operators.split import DEFAULT_SEED, SeededOrder
+from embedmill.operators.split import DEFAULT_SEED, SeededOrder, SplitSize
 from embedmill.operators.vectors import usable_vectors
 from embedmill.scratch import materialize
 from embedmill.search.exact import DEFAULT_K, nearest_lists
@@ -38,7 +38,7 @@ def build_ground_truth(
     *,
     id_column: str = "pos",
     max_vectors: int | None = None,
-    test_size: int | None = None,
+    test_size: SplitSize = None,
     k: int | None = None,
     seed: int = DEFAULT_SEED,
     shuffle: type[SeededOrder] = SeededOrder,

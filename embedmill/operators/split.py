@@ -8,7 +8,7 @@ the rows, so one count per slice is enough to give every row its exact place.
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -26,6 +26,9 @@ MAX_DEFAULT_TEST_ROWS = 10_000
 MAX_PERMUTED_ROWS = 1 << 25
 WHOLE_TABLE = ""
 
+# A number of test rows, or a rule that gives it from the row count; None is `default_test_size`.
+SplitSize = int | Callable[[int], int] | None
+
 
 def default_test_size(n_rows: int) -> int:
     """Hold out a tenth of the rows, and at most `MAX_DEFAULT_TEST_ROWS`."""
@@ -61,16 +64,17 @@ class SeededOrder:
         self.group_sizes = {group: offsets[-1] for group, offsets in self._offsets.items()}
         self.n_rows = sum(self.group_sizes.values())
 
-    def test_sizes(self, test_size: int | None = None) -> dict[str, int]:
-        """Return each group's test size; a given size must leave rows on both sides."""
-        if test_size is None:
-            return {group: default_test_size(n) for group, n in self.group_sizes.items()}
+    def test_sizes(self, test_size: SplitSize = None) -> dict[str, int]:
+        """Return each group's test size; a fixed number must leave rows on both sides."""
+        if not isinstance(test_size, int):
+            rule = test_size or default_test_size
+            return {group: rule(n_rows) for group, n_rows in self.group_sizes.items()}
         smallest = min(self.group_sizes.values(), default=0)
         if not 0 < test_size < smallest:
-            raise ValueError(f"test size {test_size} is not between 1 and {smallest} - 1")
+            raise ValueError(f"a test size of {test_size} leaves one side of {smallest} rows empty")
         return dict.fromkeys(self.group_sizes, test_size)
 
-    def split(self, rows: DataFrame, test_size: int | None = None) -> DataFrame:
+    def split(self, rows: DataFrame, test_size: SplitSize = None) -> DataFrame:
         """Add `side` ("test" for the first rows, else "train") and `idx`, from 0 on each side."""
         n_test = constant(self.test_sizes(test_size), "map<string, bigint>")[self._group]
         place = F.col("_place")
@@ -88,7 +92,7 @@ class SeededOrder:
         leading = rows.where(self._slice <= last_slice).withColumn("_hash", self._hash)
         return leading.orderBy("_hash", self._id_column).limit(count).drop("_hash")
 
-    def is_test(self, test_size: int | None = None) -> Column:
+    def is_test(self, test_size: SplitSize = None) -> Column:
         """Return a predicate for the test side, which splits a table without moving its rows."""
         n_test = sum(self.test_sizes(test_size).values())
         if n_test == 0:
@@ -145,7 +149,7 @@ def train_test_split(
     rows: DataFrame,
     *,
     id_column: str = "pos",
-    test_size: int | None = None,
+    test_size: SplitSize = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add `side` and `idx` to `rows`, holding out exactly `test_size` of them."""
@@ -156,7 +160,7 @@ def hold_out(
     rows: DataFrame,
     *,
     id_column: str = "pos",
-    test_size: int | None = None,
+    test_size: SplitSize = None,
     seed: int = DEFAULT_SEED,
 ) -> tuple[DataFrame, DataFrame]:
     """Return the train and test rows of the same split, unnumbered and so without a shuffle."""

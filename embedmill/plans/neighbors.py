@@ -34,7 +34,9 @@ GROUND_TRUTH_SQL = f"""
 def ground_truth_ten_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Build a quick ground truth of ten held-out vectors from single-precision input."""
     vectors, output = load(spark, folder, "embeddings"), scratch_folder(spark)
-    bundle = build_ground_truth(vectors, output, 64, id_column="vec_id", test_size=10, seed=12345)
+    bundle = build_ground_truth(
+        vectors, output, dim=64, id_column="vec_id", test_size=lambda n: min(10, n), seed=12345
+    )
     return bundle.ranked_neighbors().withColumnRenamed("test_id", "query_id")
 
 

@@ -9,8 +9,6 @@ from tests.comparing import assert_same_rows, run_sql, sql_of
 
 QUERIES = all_queries()
 DEFINED = sorted(name for name, query in QUERIES.items() if sql_of(query))
-# It holds out exactly ten rows, and refuses a table that has no more than that.
-NEEDS_ROWS = "ground_truth_ten_queries"
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +37,7 @@ def test_query_equals_its_sql(request, results, name, tables):
     assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {NEEDS_ROWS}))
+@pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("tables", ["empty_tables"])
 def test_query_gives_no_rows_for_empty_tables(results, name, tables):
     assert results[name, tables].result().num_rows == 0
