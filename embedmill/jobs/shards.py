@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.functions.names import shard_name
-from embedmill.operators.chunks import gather_chunks
 from embedmill.operators.ordering import Ranking
 from embedmill.operators.shards import newest_vectors, regrid_vectors, shard_vectors, unsound_shards
 from embedmill.operators.vectors import usable_vectors
@@ -27,8 +26,8 @@ def export_shards(
 ) -> DataFrame:
     """Write a dataset's usable vectors, numbered anew in `pos` order; return the manifest."""
     vectors = usable_vectors(dataset.select("pos", "embedding"), dim)
-    numbered = Ranking(materialize(vectors.select("pos")), ["pos"]).number(vectors, "idx")
-    shards = gather_chunks(numbered, chunk_size, "idx").select(
+    ranking = Ranking(materialize(vectors.select("pos")), ["pos"])
+    shards = ranking.chunks(vectors, chunk_size).select(
         shard_name(F.lit(dim)).alias("file_name"),
         "chunk_start",
         "n_rows",

@@ -26,29 +26,52 @@ class Ranking:
 
     def __init__(self, rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()):
         self._order_by, self._group_by = list(order_by), list(group_by)
-        self._keys = keys = rows.select(*group_by, *order_by)
-        ranges = _measure_ranges(keys, self._group_by)
+        self._keys = rows.select(*group_by, *order_by)
+        ranges = _measure_ranges(self._keys, self._group_by)
         self.n_rows = sum(span.n_rows for span in ranges)
-        self._n_ranges = max(1, len(ranges))
-        self._starts = constant([json.loads(span.start) for span in ranges], ArrayType(keys.schema))
-        self._carried = constant(_carried_counts(ranges), "array<bigint>")
+        self._use_ranges([span.start for span in ranges], _carried_counts(ranges))
 
     def number(self, rows: DataFrame, name: str, start: int = 0) -> DataFrame:
         """Add the number `name` to the measured rows; they come out in order, across partitions."""
+        numbered = self._numbered(rows).withColumn(name, F.col("_number") + start)
+        return numbered.drop("_range", "_number")
+
+    def keys_at(self, numbers: Sequence[int]) -> list[Row]:
+        """Return the sort keys of the rows with these few numbers, counted from 0, in order."""
+        chosen = self._numbered(self._keys).where(F.col("_number").isin(list(numbers)))
+        return sorted(chosen.select(*self._order_by).collect())
+
+    def chunks(self, rows: DataFrame, size: int) -> DataFrame:
+        """Cut ungrouped rows into ordered lists `rows` of `size`, with `chunk_start` and `n_rows`.
+
+        Each range is first moved to the start of a chunk, so one shuffle both numbers the rows
+        and brings those of a chunk together.
+        """
+        firsts = self._numbered(self._keys).where(F.col("_number") % size == 0).groupBy("_range")
+        start = F.to_json(F.min(F.struct(*self._order_by)), EXACT_JSON).alias("start")
+        ranges = sorted(firsts.agg(start, F.min("_number").alias("before")).collect())
+        self._use_ranges([span.start for span in ranges], [span.before for span in ranges])
+
+        chunk_start = (F.col("_number") - F.col("_number") % size).alias("chunk_start")
+        in_order = F.sort_array(F.collect_list(F.struct("_number", *rows.columns)))
+        chunks = self._numbered(rows).groupBy("_range", chunk_start)
+        return chunks.agg(F.count("*").alias("n_rows"), in_order.alias("rows")).drop("_range")
+
+    def _use_ranges(self, starts: list[str], carried: list[int]) -> None:
+        self._n_ranges = max(1, len(starts))
+        self._starts = constant(list(map(json.loads, starts)), ArrayType(self._keys.schema))
+        self._carried = constant(carried, "array<bigint>")
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_range` and its `_number` from 0, with one partition for each range."""
         ranged = rows.withColumn("_range", self._range_of_row())
         window = Window.partitionBy("_range", *self._group_by).orderBy(*self._order_by)
         continues = F.lit(True)
         for column in self._group_by:
             continues &= F.get(self._starts, "_range")[column].eqNullSafe(F.col(column))
         before = F.when(continues, F.get(self._carried, "_range")).otherwise(0)
-        number = before + F.row_number().over(window) + (start - 1)
         in_order = ranged.repartitionById(self._n_ranges, "_range")
-        return in_order.withColumn(name, number).drop("_range")
-
-    def keys_at(self, numbers: Sequence[int]) -> list[Row]:
-        """Return the sort keys of the rows with these few numbers, counted from 0, in order."""
-        chosen = self.number(self._keys, "_number").where(F.col("_number").isin(list(numbers)))
-        return sorted(chosen.select(*self._order_by).collect())
+        return in_order.withColumn("_number", before + F.row_number().over(window) - 1)
 
     def _range_of_row(self) -> Column:
         """Find the last range that starts at or before the row, by binary search."""

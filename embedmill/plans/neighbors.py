@@ -1,9 +1,6 @@
 """Queries that compute exact neighbours, and rate datasets, queries and engines by them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from embedmill.jobs.ground_truth import build_ground_truth, export_npy
 from embedmill.operators.split import hold_out
@@ -143,12 +140,9 @@ RADIUS_GROUND_TRUTH_SQL = f"""
 def ground_truth_other_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Find the queries' 100 exact neighbours by Euclidean distance and by inner product."""
     queries, vectors = query_vectors(spark, folder), dataset_vectors(spark, folder)
-
-    def neighbors(name: str) -> DataFrame:
-        found = exact.knn_join(queries, vectors, dim=DIM, metric=METRICS[name])
-        return found.select(F.lit(name).alias("metric"), "*")
-
-    return reduce(DataFrame.unionByName, map(neighbors, ["euclidean", "inner_product"]))
+    metrics = {name: METRICS[name] for name in ("euclidean", "inner_product")}
+    lists = exact.nearest_by_metric(queries, vectors, metrics, dim=DIM)
+    return exact.ranked(lists).select("metric", "query_id", "rank", "pos", "distance")
 
 
 _OTHER_METRICS = {
@@ -228,7 +222,7 @@ QUERY_DIFFICULTY_SQL = f"""
 
 def neighbor_hubness(spark: SparkSession, folder: str) -> DataFrame:
     """Show which train vectors dominate the ground truth and which no test vector reaches."""
-    return evaluation.hubness(*hold_out(dataset_vectors(spark, folder)), dim=DIM)
+    return evaluation.hubness(dataset_vectors(spark, folder), dim=DIM)
 
 
 NEIGHBOR_HUBNESS_SQL = f"""

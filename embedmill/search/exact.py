@@ -5,7 +5,7 @@ elements. Their other columns, whose names must differ between the two, come alo
 result, so select only the narrow ones that are needed. Ties go to the smaller integer id.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from embedmill.operators.ordering import number_rows
 from embedmill.scratch import materialize
 from embedmill.search.metrics import COSINE, Metric
 from embedmill.search.pairing import ScanFactory, labels_of, merge_partial_results, scan_pairs
-from embedmill.search.scans import NearestScan, ProfileScan, RadiusScan
+from embedmill.search.scans import NearestScan, ProfileScan, RadiusScan, ScanPerMetric
 from embedmill.sizing import TASK_BYTES, rows_within
 
 DEFAULT_K = 100
@@ -46,6 +46,23 @@ def nearest_lists(
     return merge_partial_results(partials, keys, partial(merge_lists, k=k), rows)
 
 
+def nearest_by_metric(
+    queries: DataFrame,
+    rows: DataFrame,
+    metrics: Mapping[str, Metric],
+    k: int = DEFAULT_K,
+    *,
+    dim: int,
+    id_column: str = "pos",
+) -> DataFrame:
+    """Do as `nearest_lists` for each named `metric`, reading the rows only once."""
+    new_scans = {name: _nearest_scan(metric, k, id_column) for name, metric in metrics.items()}
+    adds = f"metric string, {_hit_columns(rows)}"
+    partials = scan_pairs(queries, rows, partial(ScanPerMetric, new_scans=new_scans), adds, dim=dim)
+    keys = ["metric", *labels_of(queries)]
+    return merge_partial_results(partials, keys, partial(merge_lists, k=k), rows)
+
+
 def merge_lists(lists: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Merge the lists of `hits` that a query found in disjoint sets of rows."""
     return lists.groupBy(*keys).agg(

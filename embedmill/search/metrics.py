@@ -108,6 +108,16 @@ class Hamming(Metric):
         return (queries.shape[1] - queries @ rows.T) / 2, 0.0
 
 
+@dataclass(frozen=True)
+class LeadingCosine(Cosine):
+    """Cosine distance between the first `width` elements of the vectors."""
+
+    width: int
+
+    def queries(self, batch):
+        return unit_rows(to_matrix(batch["embedding"])[:, : self.width])
+
+
 @dataclass(frozen=True)
 class JitteredCosine(Cosine):
     """Cosine distance after a tiny nudge to each vector that depends only on its row's id.

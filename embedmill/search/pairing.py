@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from embedmill.batches import as_batch, extended_schema, split_by
 from embedmill.operators.joins import lookup
 from embedmill.scratch import materialize
-from embedmill.search.scans import Scan
+from embedmill.search.scans import Scan, ScanPerMetric
 from embedmill.sizing import (
     MIB,
     TASK_BYTES,
@@ -41,7 +41,7 @@ LONG_TASKS_PER_CORE = 4
 PUSHED_GROUPS = 4096
 MERGE_FAN_IN = 256
 
-ScanFactory = Callable[[pa.RecordBatch], Scan]
+ScanFactory = Callable[[pa.RecordBatch], Scan | ScanPerMetric]
 
 
 def scan_pairs(

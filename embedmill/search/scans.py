@@ -4,7 +4,8 @@ A scan never emits a row for every pair: it reduces each tile of distances as so
 All columns of the queries but `embedding` are repeated in its output.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -151,6 +152,24 @@ class ProfileScan(Scan):
             )
 
 
+class ScanPerMetric:
+    """Feeds the same rows to one scan for each metric, whose name it adds to the queries."""
+
+    def __init__(self, queries: pa.RecordBatch, new_scans: Mapping[str, Callable[..., Scan]]):
+        self.scans = [
+            new_scan(queries.append_column("metric", pa.repeat(name, len(queries))))
+            for name, new_scan in new_scans.items()
+        ]
+
+    def feed(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Feed every scan."""
+        return chain.from_iterable(scan.feed(rows) for scan in self.scans)
+
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        """Finish every scan."""
+        return chain.from_iterable(scan.finish() for scan in self.scans)
+
+
 class _Shortlists:
     """The k best candidates of each query in a tile.
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from embedmill.sizing import broadcast_if_small
+from embedmill.sizing import broadcast_if_small, input_bytes
 from embedmill.sources.versions import committed, has_version, label_of, new_version, read_versions
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+MERGED_CHANGES = "merged"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class KeyedTable:
     """A table with one row per key: the one with the greatest `version`, then the latest upsert.
 
     An upsert stores only its own rows, and a read picks the winner of each key. After
-    `compact_after` upserts the table is written whole, which bounds the work of a read.
+    `compact_after` upserts their folders are merged into one. The table is written whole only
+    when the changes have grown as large as its last snapshot.
     """
 
     spark: SparkSession
@@ -50,12 +52,27 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, which must hold each key at most once."""
-        if self._write(rows, CHANGES) > self.compact_after:
-            self._write(self.read(), SNAPSHOT)
+        self._write(rows, CHANGES)
+        names = _current(committed(self.spark, self.root))
+        if len(names) > self.compact_after:
+            base, changes = self._merged(names[:1]), self._merged(names[1:])
+            if label_of(names[0]) == SNAPSHOT and input_bytes(changes) < input_bytes(base):
+                self._write(changes, MERGED_CHANGES)
+            else:
+                self._write(self._merged(names), SNAPSHOT)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or only those whose unchanging columns occur in `matching`."""
-        names = _since_snapshot(committed(self.spark, self.root))
+        return self._merged(_current(committed(self.spark, self.root)), matching)
+
+    def newer_than_stored(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose key is new or whose `version` exceeds the stored one."""
+        version = F.struct(*self.version)
+        stored = self.read(rows.select(*self.keys)).select(*self.keys, version.alias("_stored"))
+        newer = F.coalesce(version > F.col("_stored"), F.lit(True))
+        return rows.join(stored, list(self.keys), "left").where(newer).drop("_stored")
+
+    def _merged(self, names: list[str], matching: DataFrame | None = None) -> DataFrame:
         stored = read_versions(self.spark, self.root, names, f"{self.schema}, _upsert_no bigint")
         columns = stored.columns[:-1]
         if matching is not None and names:
@@ -66,24 +83,17 @@ class KeyedTable:
             stored = stored.groupBy(*self.keys).agg(*(F.max_by(v, age).alias(v) for v in values))
         return stored.select(columns)
 
-    def newer_than_stored(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose key is new or whose `version` exceeds the stored one."""
-        version = F.struct(*self.version)
-        stored = self.read(rows.select(*self.keys)).select(*self.keys, version.alias("_stored"))
-        newer = F.coalesce(version > F.col("_stored"), F.lit(True))
-        return rows.join(stored, list(self.keys), "left").where(newer).drop("_stored")
-
-    def _write(self, rows: DataFrame, label: str) -> int:
-        """Commit one more folder and return how many a read now has to merge."""
-        names = committed(self.spark, self.root)
-        numbered = rows.to(StructType.fromDDL(self.schema)).withColumn(
-            "_upsert_no", F.lit(len(names)).cast("bigint")
-        )
+    def _write(self, rows: DataFrame, label: str) -> None:
+        number = F.lit(len(committed(self.spark, self.root))).cast("bigint")
+        numbered = rows.to(StructType.fromDDL(self.schema)).withColumn("_upsert_no", number)
         with new_version(self.spark, self.root, label) as folder:
             numbered.write.parquet(folder)
-        return len(_since_snapshot(names)) + 1
 
 
-def _since_snapshot(names: list[str]) -> list[str]:
-    snapshots = [i for i, name in enumerate(names) if label_of(name) == SNAPSHOT]
-    return names[max(snapshots, default=0) :]
+def _current(names: list[str]) -> list[str]:
+    """Keep the last snapshot, the last merge of the changes since, and the changes after that."""
+    kept: list[str] = []
+    for name in names:
+        still_needed = {SNAPSHOT: 0, MERGED_CHANGES: 1, CHANGES: len(kept)}[label_of(name)]
+        kept = [*kept[:still_needed], name]
+    return kept

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from embedmill.operators import joins, ordering, split
 from embedmill.operators.corpus import first_rows
-from embedmill.operators.ordering import number_rows
+from embedmill.operators.ordering import Ranking, number_rows
 from embedmill.operators.split import NumpyOrder, SeededOrder, hold_out, train_test_split
 from tests.brute_force import shuffled
 from tests.doubles import final_plan, tuples
@@ -47,6 +47,14 @@ def test_a_crowded_group_is_numbered_by_many_tasks(spark, many_tasks):
     assert largest_share(numbered) < 0.15
 
 
+@pytest.mark.parametrize("size", [7, 150])
+def test_chunks_are_whole_after_one_shuffle(spark, many_tasks, size):
+    rows, keys = spark.range(0, 2000, 5), list(range(0, 2000, 5))
+    chunks = Ranking(rows, ["id"]).chunks(rows, size).select("chunk_start", "rows.id")
+    assert tuples(chunks) == [(n, keys[n : n + size]) for n in range(0, len(keys), size)]
+    assert final_plan(chunks).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("limit", [0, 1, 37, 100, 101])
 def test_first_rows_are_the_smallest_keys(spark, limit):
     rows = spark.range(700, 0, -7)

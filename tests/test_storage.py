@@ -61,6 +61,16 @@ def test_the_greatest_version_wins_before_and_after_compaction(spark, output):
     assert tuples(table.newer_than_stored(offered), "value") == [("new",), ("newer",)]
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, output):
+    table = KeyedTable(spark, output, "id bigint, value bigint", ["id"], compact_after=2)
+    table.upsert(spark.range(20_000).selectExpr("id", "id AS value"))
+    for step in range(1, 7):
+        table.upsert(spark.sql(f"SELECT {step % 4} AS id, {-step} AS value"))
+    labels = [label_of(name) for name in committed(spark, output)]
+    assert labels.count("snapshot") == 1 and labels.count("merged") > 1
+    assert tuples(table.read().where("id < 5")) == [(0, -4), (1, -5), (2, -6), (3, -3), (4, 4)]
+
+
 def test_a_labelled_delivery_is_appended_once(spark, output):
     table = AppendTable(spark, output, "id bigint")
     for label in ["first", "second", "first"]:
