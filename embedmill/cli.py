@@ -20,7 +20,7 @@ from embedmill.jobs.datasets import (
 )
 from embedmill.jobs.end_to_end import run_all_stages
 from embedmill.jobs.ground_truth import build_ground_truth, export_npy
-from embedmill.jobs.publish import IncompleteDataset, build_variants, publish_datasets
+from embedmill.jobs.publish import PROBLEMS, IncompleteDataset, build_variants, publish_datasets
 from embedmill.jobs.shards import EXPORT_CHUNK_SIZE, rechunk_shards
 from embedmill.models import DigestModel, HostedModel, RetryPolicy
 from embedmill.models.interface import DEFAULT_DIM, TIME_LIMIT_SECONDS
@@ -84,8 +84,8 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     done.summary.show(truncate=False)
     if done.summary.isEmpty():
         raise IncompleteDataset(f"there are no shards in {args.shards}")
-    if not write_table(done.problems, f"{args.shards}/problems").isEmpty():
-        raise IncompleteDataset(f"missing and unsound shards are listed in {args.shards}/problems")
+    if not done.problems.isEmpty():
+        raise IncompleteDataset(f"missing, unsound and stale shards: see {args.output}/{PROBLEMS}")
 
 
 def variants(spark: SparkSession, args: Arguments) -> None:
@@ -122,18 +122,17 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
-    """Embed the chunks that edits will change or add; run it before merge-edits."""
-    corpus, embedder = _corpus(spark, args), _embedder(spark, args)
-    edits = read_table(spark, args.edits, SCHEMAS["corpus_edits"])
-    run = embed_jobs.refresh_stale_chunks(
-        corpus,
-        edits,
-        args.output,
-        embedder,
-        args.dims,
-        revision=args.revision,
-        first_free=corpus_jobs.first_free_position(corpus, args.corpus),
-    )
+    """Embed again the chunks whose text has changed since their shards were written."""
+    corpus = _corpus(spark, args)
+    target = (args.output, _embedder(spark, args), args.dims)
+    if args.pending_edits is None:
+        run = embed_jobs.refresh_from_ledger(corpus, *target, revision=args.revision)
+    else:
+        edits = read_table(spark, args.pending_edits, SCHEMAS["corpus_edits"])
+        first_free = corpus_jobs.first_free_position(corpus, args.corpus)
+        run = embed_jobs.refresh_stale_chunks(
+            corpus, edits, *target, revision=args.revision, first_free=first_free
+        )
     _show_run(run)
 
 
@@ -188,7 +187,8 @@ OPTIONS = {
     "--corpus": {"required": True, "help": "corpus table, or CSV file or folder"},
     "--corpus-format": {"choices": ["parquet", "csv"], "default": "parquet"},
     "--edits": {"required": True, "help": "table of edits"},
-    "--revision": {"required": True, "help": "name of this batch of edits; reuse it to resume"},
+    "--pending-edits": {"help": "for a folder without a ledger: edits that are not merged yet"},
+    "--revision": {"required": True, "help": "name of this refresh; reuse it only to resume"},
     "--skiprows": {"type": int, "default": 0, "help": "first position; moved up to a chunk start"},
     "--nrows": {"type": int, "help": "number of positions to use; all by default"},
     "--model": {"required": True, "help": "name of the model"},
@@ -240,7 +240,7 @@ COMMANDS = {
     run_all: [*SNAPSHOT, *EMBEDDER, "--dim", *SEARCH, "--output"],
     variants: [*CORPUS, *EMBEDDER, "--dims", "--output"],
     ingest_csv: ["--source", "--output"],
-    refresh: [*CORPUS, *EMBEDDER, "--edits", "--revision", "--dims", "--output"],
+    refresh: [*CORPUS, *EMBEDDER, "--pending-edits", "--revision", "--dims", "--output"],
     merge_edits: [*CORPUS, "--edits", "--output"],
     audit: ["--shards", "--output"],
     rechunk: ["--shards", "--rows-per-shard", "--output"],
@@ -254,6 +254,9 @@ def build_parser() -> argparse.ArgumentParser:
     """Return the parser for all `COMMANDS`."""
     parser = argparse.ArgumentParser("embedmill", description="Embedding datasets on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit has set it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting; repeatable"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, options in COMMANDS.items():
         name = run.__name__.replace("_", "-")
@@ -274,7 +277,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("embedmill").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        settings = dict(setting.split("=", 1) for setting in args.conf)
+        args.run(SparkSession.getActiveSession() or build_session(args.master, settings), args)
     except REFUSALS as refusal:
         print(f"embedmill: {refusal}", file=sys.stderr)
         return 1

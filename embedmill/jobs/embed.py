@@ -5,6 +5,7 @@ executor to a lost cluster, the next attempt finds those shards and does not pay
 """
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from embedmill.batches import add_columns
 from embedmill.functions.names import REPORT_FORMAT, shard_name
+from embedmill.functions.text import fingerprint
+from embedmill.models import Request
 from embedmill.operators.chunks import (
     flatten_chunks,
     for_each_dim,
@@ -24,6 +27,7 @@ from embedmill.operators.chunks import (
 )
 from embedmill.operators.edits import stale_rows
 from embedmill.operators.embedding import Embedder, embed_by_halving, requests_of
+from embedmill.operators.ledger import stale_shards
 from embedmill.operators.reports import failed_starts, newest_reports, unreadable_reports
 from embedmill.operators.shards import expected_shards
 from embedmill.scratch import materialize
@@ -31,7 +35,7 @@ from embedmill.sizing import broadcast_if_small
 from embedmill.sources import folders, npy
 from embedmill.sources.files import Files
 from embedmill.sources.reports import named_reports, write_reports
-from embedmill.sources.shards import REVISIONS, ShardFolder, load_shards
+from embedmill.sources.shards import LEDGER, REVISIONS, ShardFolder, load_shards
 from embedmill.sources.versions import commit, committed, write_table
 
 REPORTS = "reports"
@@ -44,8 +48,8 @@ log = logging.getLogger(__name__)
 class EmbeddingRun:
     """What a run did.
 
-    `outcomes` has a row for each chunk and `dim`, whose `status` is "embedded", "skipped" or
-    "failed". `summaries` has the figures and the `report_name` of each `dim`.
+    `outcomes` is the run's part of the ledger: a row for each chunk and `dim`, whose `status` is
+    "embedded", "skipped" or "failed". `summaries` has the figures and `report_name` of each `dim`.
     """
 
     shards: ShardFolder
@@ -76,7 +80,8 @@ def embed_corpus(
     """Embed every chunk that has no shard in `output` yet, with one request for each of `dims`.
 
     `archived` lists, by `file_name`, shards of this folder that are kept elsewhere. A chunk that
-    keeps failing is recorded and does not fail the job. The report goes to `<output>/reports`.
+    keeps failing is recorded and does not fail the job. The outcomes are added to
+    `<output>/ledger`, and the report to `<output>/reports`.
     """
     spark = corpus.sparkSession
     shards = ShardFolder(spark, output)
@@ -87,12 +92,14 @@ def embed_corpus(
         finished.append(materialize(shards.existing(wanted)))
     shards.claim_for(embedder.model.name)
 
-    requests = for_each_dim(request_batches(rows, embedder.chunk_size, carry), dims)
+    requests = request_batches(rows, embedder.chunk_size, carry)
+    requests = for_each_dim(requests.withColumn("input_hash", fingerprint("inputs")), dims)
     requests = requests.withColumn("file_name", shard_name())
     for names in finished:
         marked = requests.join(names.withColumn("done", F.lit(True)), "file_name", "left")
         requests = marked.withColumn("inputs", F.expr("IF(done, NULL, inputs)")).drop("done")
-    outcomes = materialize(_store_shards(requests, shards.path, embedder))
+    outcomes = _as_ledger(_store_shards(requests, shards.path, embedder), embedder.model.name)
+    outcomes = write_table(outcomes, f"{shards.path}/{LEDGER}")
     return EmbeddingRun(shards, outcomes, _report(outcomes, f"{shards.path}/{REPORTS}", dims))
 
 
@@ -130,18 +137,46 @@ def refresh_stale_chunks(
     revision: str,
     first_free: int | None,
 ) -> EmbeddingRun:
-    """Embed again the chunks of `corpus` that `edits` change, as a revision of the folder.
+    """Embed, as a revision, the chunks of `corpus` that merging `edits` will change.
 
-    The new shards replace their namesakes all at once, when every stale chunk has succeeded;
-    the old files stay as they are. Running the same `revision` again resumes it. `first_free` is
-    where merging the edits will place new entities, or None if they will not be added.
+    `first_free` is where the merge will place new entities, or None if they will not be added.
     """
-    spark = corpus.sparkSession
+    rows = stale_rows(corpus, edits, first_free, embedder.chunk_size)
+    return embed_revision(rows, output, embedder, dims, revision=revision, carry=["changed"])
+
+
+def refresh_from_ledger(
+    corpus: DataFrame, output: str, embedder: Embedder, dims: Sequence[int], *, revision: str
+) -> EmbeddingRun:
+    """Embed, as a revision, the chunks whose inputs are not those that the ledger recorded."""
+    ledger = ShardFolder(corpus.sparkSession, output).ledger()
+    if ledger is None:
+        raise FileNotFoundError(f"{output} has no ledger; refresh it from the edits instead")
+    stale = stale_shards(corpus, ledger.where(F.col("dim").isin(list(dims))), embedder.chunk_size)
+    starts = broadcast_if_small(stale.select("chunk_start").distinct())
+    rows = rows_of_chunks(corpus, starts, embedder.chunk_size)
+    return embed_revision(rows, output, embedder, dims, revision=revision)
+
+
+def embed_revision(
+    rows: DataFrame,
+    output: str,
+    embedder: Embedder,
+    dims: Sequence[int],
+    *,
+    revision: str,
+    carry: Sequence[str] = (),
+) -> EmbeddingRun:
+    """Embed whole chunks again, into a named revision of the shard folder `output`.
+
+    The new shards replace their namesakes all at once, when every chunk has succeeded; the old
+    files stay as they are. Running the same `revision` again resumes it.
+    """
+    spark = rows.sparkSession
     shards = ShardFolder(spark, output)
     shards.claim_for(embedder.model.name)
     root = f"{shards.path}/{REVISIONS}"
-    rows = stale_rows(corpus, edits, first_free, embedder.chunk_size)
-    run = embed_corpus(rows, f"{root}/{revision}", embedder, dims, carry=["changed"])
+    run = embed_corpus(rows, f"{root}/{revision}", embedder, dims, carry=carry)
     if not run.summaries.where("failed_chunks > 0").isEmpty():
         log.error("revision %s has failed chunks and is not in use yet; run it again", revision)
     elif revision not in committed(spark, root):
@@ -159,26 +194,44 @@ def isolate_refused_rows(corpus: DataFrame, output: str, embedder: Embedder, dim
 def _store_shards(requests: DataFrame, folder: str, embedder: Embedder) -> DataFrame:
     """Send each request that has `inputs`, and write its shard from the same task."""
 
+    def settle(request: Request, path: str, files: Files) -> tuple[str, int, str | None]:
+        if request.inputs is None:
+            return "skipped", 0, None
+        if files.exists(path):
+            # An earlier attempt of this task paid for the chunk before it was lost.
+            return "embedded", 1, None
+        reply = embedder.send(request)
+        if reply.error is not None:
+            return "failed", reply.attempts, reply.error
+        files.write(path, npy.encode(reply.vectors))
+        return "embedded", reply.attempts, None
+
     def store(batch: pa.RecordBatch) -> list:
-        files, outcomes = Files(), []
-        for name, request in zip(batch["file_name"].to_pylist(), requests_of(batch)):
-            path = f"{folder}/{name}"
-            if request.inputs is None:
-                outcomes.append(("skipped", 0, None))
-            elif files.exists(path):
-                # An earlier attempt of this task paid for the chunk before it was lost.
-                outcomes.append(("embedded", 1, None))
-            elif (reply := embedder.send(request)).error is None:
-                files.write(path, npy.encode(reply.vectors))
-                outcomes.append(("embedded", reply.attempts, None))
-            else:
-                outcomes.append(("failed", reply.attempts, reply.error))
+        files, chunks = Files(), zip(requests_of(batch), batch["file_name"].to_pylist())
+        outcomes = [
+            (*settle(request, f"{folder}/{name}", files), datetime.now(UTC))
+            for request, name in chunks
+        ]
         return list(zip(*outcomes))
 
-    adds = "status string, attempts int, error string"
+    adds = "status string, attempts int, error string, finished_at timestamp"
     return add_columns(embedder.throttled(requests), store, adds, consumes=["inputs"])
 
 
+def _as_ledger(outcomes: DataFrame, model_name: str) -> DataFrame:
+    """Complete the columns of `LEDGER_SCHEMA`; a failed chunk has no rows and no file there."""
+    run_id, success = F.lit(time.time_ns()), F.col("status") != "failed"
+    columns = {
+        "outcome_id": F.xxhash64(run_id, "dim", "chunk_start"),
+        "run_id": run_id,
+        "model": F.lit(model_name),
+        "success": success,
+        "n_rows": F.when(success, F.col("n_rows")).otherwise(0),
+        "file_name": F.when(success, F.col("file_name")),
+    }
+    return outcomes.withColumns(columns)
+
+
 def _report(outcomes: DataFrame, folder: str, dims: Sequence[int]) -> DataFrame:
     """Write the run's reports, dated a second later if a report of that name exists."""
 
@@ -189,10 +242,5 @@ def _report(outcomes: DataFrame, folder: str, dims: Sequence[int]) -> DataFrame:
     finished_at = datetime.now(UTC)
     while is_taken(finished_at):
         finished_at += timedelta(seconds=1)
-    ledger = {
-        "outcome_id": F.col("chunk_start"),
-        "success": F.col("status") != "failed",
-        "folder": F.lit(folder),
-        "finished_at": F.lit(finished_at),
-    }
-    return write_reports(outcomes.withColumns(ledger))
+    dated = outcomes.withColumns({"folder": F.lit(folder), "finished_at": F.lit(finished_at)})
+    return write_reports(dated)

@@ -59,16 +59,18 @@ def build_ground_truth(
 
     states = materialize(rows.select(*variant, "id", defect(length).alias("status")))
     order = shuffle(states.where("status IS NULL"), id_column="id", seed=seed, by=by)
-    for group, n_test in order.test_sizes(test_size).items():
-        _check_sizes(dim or int(group), order.group_sizes[group], n_test, k)
+    sizes = [
+        _checked_sizes(dim or int(group), order.group_sizes[group], n_test, k)
+        for group, n_test in order.test_sizes(test_size).items()
+    ]
 
     with new_version(dataset.sparkSession, output) as folder:
         bundle = Bundle(dataset.sparkSession, folder, by_dimension=dim is None)
         sides = order.split(usable_vectors(rows, length), test_size)
         bundle.add(sides.withColumnRenamed("side", "part"))
         bundle.add(states.where("status IS NOT NULL").withColumn("part", F.lit("quarantine")))
-        widest = dim or max([1, *map(int, order.group_sizes)])
-        _add_neighbors(bundle, widest, k or DEFAULT_K, metric)
+        _add_neighbors(bundle, max([1, *(size["dim"] for size in sizes)]), k or DEFAULT_K, metric)
+        bundle.add_summary({"seed": seed, "metric": type(metric).__name__, "splits": sizes})
     return bundle
 
 
@@ -85,11 +87,12 @@ def export_npy(
     return reduce(DataFrame.unionByName, manifests)
 
 
-def _check_sizes(dim: int, n_vectors: int, n_test: int, k: int | None) -> None:
+def _checked_sizes(dim: int, n_vectors: int, n_test: int, k: int | None) -> dict[str, int]:
     n_train = n_vectors - n_test
     log.info("%d vectors of dimension %d: %d train, %d test", n_vectors, dim, n_train, n_test)
     if k is not None and not 0 < k <= n_train:
         raise ValueError(f"k = {k} is not between 1 and the train size, {n_train}")
+    return {"dim": dim, "vectors": n_vectors, "train": n_train, "test": n_test}
 
 
 def _add_neighbors(bundle: Bundle, widest: int, k: int, metric: Metric) -> None:

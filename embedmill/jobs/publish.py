@@ -18,6 +18,7 @@ from embedmill.operators.chunks import (
 )
 from embedmill.operators.embedding import Embedder
 from embedmill.operators.joins import for_each_setting
+from embedmill.operators.ledger import stale_shards
 from embedmill.operators.shards import named_shards
 from embedmill.scratch import materialize
 from embedmill.sizing import MIB, concurrently, task_count
@@ -28,6 +29,7 @@ from embedmill.sources.versions import current_version, read_table, write_table
 
 DATASET_SCHEMA = f"pos bigint, {RECORD}, embedding array<double>"
 FILE_BYTES = 512 * MIB
+PROBLEMS = "problems"
 
 
 class IncompleteDataset(Exception):
@@ -73,8 +75,9 @@ def publish_datasets(
 ) -> Publication:
     """Publish each of `dims`, by default all that have shards, if all its shards are sound.
 
-    The header of every expected shard is checked first. Nothing is written for a dimension with
-    a problem, and it does not hold up the others.
+    Every expected shard is checked first: its header, and where there is a ledger also that it
+    was embedded from the corpus as it is now. A dimension with a problem is not published and
+    does not hold up the others. All problems are then listed in `<output>/problems`.
     """
     shards.check_model(model_name)
     spark, chunks = corpus.sparkSession, chunk_grid(corpus, chunk_size)
@@ -85,7 +88,10 @@ def publish_datasets(
         wanted = for_each_dim(spark.range(1, numPartitions=1), dims).select("dim")
         expected = for_each_dim(chunks, dims)
     expected = expected.withColumn("file_name", shard_name())
-    checks = materialize(inspect_shards(shards.headers(expected)))
+    checks = inspect_shards(shards.headers(expected))
+    if (ledger := shards.ledger()) is not None:
+        checks = _mark_stale(checks, stale_shards(corpus, ledger, chunk_size))
+    checks = materialize(checks)
     summary = _summarize(wanted.withColumn("dataset_name", dataset_name(model_name)), checks)
 
     def publish(dim: int) -> DataFrame:
@@ -95,10 +101,14 @@ def publish_datasets(
         path = dataset_path(output, model_name, dim)
         return write_table(rows, path, rows_per_file=FILE_BYTES // (8 * max(1, dim)))
 
-    complete = [row.dim for row in summary.where("first_problem IS NULL").collect()]
-    datasets = concurrently(spark, [partial(publish, dim) for dim in complete])
+    complete, n_dims = summary.selectExpr(
+        "collect_list(dim) FILTER (WHERE first_problem IS NULL)", "count(*)"
+    ).first()
     problems = checks.where(F.col("status") != SOUND)
-    return Publication(summary, problems, dict(zip(complete, datasets)))
+    writes = [partial(publish, dim) for dim in complete]
+    if len(complete) < n_dims:
+        writes.append(partial(write_table, problems, f"{output}/{PROBLEMS}"))
+    return Publication(summary, problems, dict(zip(complete, concurrently(spark, writes))))
 
 
 def build_variants(
@@ -116,10 +126,16 @@ def build_variants(
         run = embed_corpus(corpus, f"{output}/shards/{name}", embedder, open_dims)
         done = publish_datasets(corpus, run.shards, output, name, open_dims, embedder.chunk_size)
         if blocked := sorted(set(open_dims) - set(done.datasets)):
-            raise IncompleteDataset(f"dimensions {blocked} lack sound shards in {run.shards.path}")
+            raise IncompleteDataset(f"dimensions {blocked} are blocked; see {output}/{PROBLEMS}")
     return {dim: read_table(spark, path, DATASET_SCHEMA) for dim, path in paths.items()}
 
 
+def _mark_stale(checks: DataFrame, stale: DataFrame) -> DataFrame:
+    marked = checks.join(stale.selectExpr("file_name", "true AS is_stale"), "file_name", "left")
+    status = F.expr(f"IF(is_stale AND status = '{SOUND}', 'stale', status)")
+    return marked.withColumn("status", status).drop("is_stale")
+
+
 def _summarize(dims: DataFrame, checks: DataFrame) -> DataFrame:
     counts = checks.groupBy("dim").agg(
         F.expr("count(*) AS expected_shards"),

@@ -9,8 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.functions.clock import MICROS_PER_SECOND, floor_time
-from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, chunk_grid
+from embedmill.operators.chunks import (
+    DEFAULT_CHUNK_SIZE,
+    chunk_grid,
+    describe_requests,
+    request_batches,
+)
 from embedmill.operators.joins import for_each_setting, lookup
+from embedmill.operators.ordering import latest_per_key
 from embedmill.operators.shards import named_shards
 
 CHUNK_KEY = ("model", "dim", "chunk_start")
@@ -79,6 +85,29 @@ def pending_chunks(
     )
 
 
+def stale_shards(
+    corpus: DataFrame, outcomes: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE
+) -> DataFrame:
+    """List the shards that were embedded from other inputs than their chunk has now.
+
+    `outcomes` is a `ShardFolder.ledger`. A shard's inputs are those of the run that wrote it or,
+    if that run left no record, those of the first run that accepted it as finished.
+    """
+    records = outcomes.where("success").selectExpr(
+        "file_name",
+        "dim",
+        "chunk_start",
+        "n_rows",
+        "input_hash AS paid_for",
+        "revision_no",
+        "IF(attempts > 0, 1, -1) * unix_micros(finished_at) AS precedence",
+    )
+    latest = latest_per_key(records, ["file_name"], ["revision_no", "precedence"])
+    current = describe_requests(request_batches(corpus, chunk_size))
+    stale = latest.join(current, ["chunk_start", "n_rows"]).where("input_hash != paid_for")
+    return stale.select("file_name", "dim", "chunk_start")
+
+
 def chunk_states(outcomes: DataFrame) -> DataFrame:
     """Reduce distinct outcomes to the latest one of each chunk, with totals over all of them."""
     latest = "max_by(struct(run_id, success, error, finished_at), struct(finished_at, outcome_id))"

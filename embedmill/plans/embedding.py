@@ -125,8 +125,15 @@ def embed_with_hosted_model(spark: SparkSession, folder: str) -> DataFrame:
     model.check(DEFAULT_DIM, retry)
     embedder = Embedder(model, concurrency=HOSTED_CONCURRENCY, retry=retry)
     run = embed.embed_corpus(load(spark, folder, "corpus_rows"), output, embedder, [DEFAULT_DIM])
-    stored = run.outcomes.withColumn("file_name", F.expr("IF(status = 'failed', NULL, file_name)"))
-    return stored.drop("rows")
+    return run.outcomes.selectExpr(
+        "chunk_start",
+        "bigint(size(rows)) AS n_rows",
+        "dim",
+        "file_name",
+        "status",
+        "attempts",
+        "error",
+    )
 
 
 def refresh_stale_chunks(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,13 +84,12 @@ def nearest_targets(
     few = rows_within(targets, TASK_BYTES // (8 * dim))
     if few is None:
         return nearest_lists(queries, targets, k, dim=dim, id_column=id_column, metric=metric)
-    shared = queries.sparkSession.sparkContext.broadcast(few)
+    shared = queries.sparkSession.sparkContext.broadcast(as_batch(few))
     new_scan = _nearest_scan(metric, k, id_column)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = as_batch(shared.value)
         for scan in map(new_scan, filter(len, batches)):
-            yield from scan.feed(rows)
+            yield from scan.feed(shared.value)
             yield from scan.finish()
 
     schema = extended_schema(queries, _hit_columns(targets), without=["embedding"])

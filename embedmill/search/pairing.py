@@ -127,10 +127,10 @@ class _Pairing:
         n_long_tasks = input_bytes(rows) // LONG_TASK_BYTES
         if n_long_tasks >= LONG_TASKS_PER_CORE * context.defaultParallelism:
             rows = rows.coalesce(n_long_tasks)
-        shared = context.broadcast(queries)
+        shared = context.broadcast(as_batch(queries))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting, scans = dict(self._groups(as_batch(shared.value))), {}
+            waiting, scans = dict(self._groups(shared.value)), {}
             for group, part in (pair for batch in batches for pair in self._groups(batch)):
                 if group in waiting:
                     scans[group] = self.new_scan(waiting.pop(group))

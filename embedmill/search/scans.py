@@ -20,12 +20,12 @@ ROW_TILE = 2048
 
 
 class Scan:
-    """Walks over the tiles of a block of queries and the rows that it is fed."""
+    """Walks over the tiles of the queries' `matrix` and of the rows that it is fed."""
 
-    def __init__(self, queries: pa.RecordBatch, metric: Metric):
+    def __init__(self, queries: pa.RecordBatch, metric: Metric, matrix: np.ndarray):
         self.labels = queries.drop_columns(["embedding"])
         self.metric = metric
-        self.tiles = tiles(self._searched_for(metric.queries(queries)), QUERY_TILE)
+        self.tiles = tiles(matrix, QUERY_TILE)
 
     def feed(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Compare more rows with the queries, and yield any results that are already final."""
@@ -36,9 +36,6 @@ class Scan:
         """Return the results that had to wait for the last row."""
         return ()
 
-    def _searched_for(self, queries: np.ndarray) -> np.ndarray:
-        return queries
-
     def _compare(self, payload: pa.RecordBatch, rows: np.ndarray) -> Iterable[pa.RecordBatch]:
         raise NotImplementedError
 
@@ -47,17 +44,14 @@ class NearestScan(Scan):
     """Gives each query `hits`, its k nearest rows by distance and then id, and `n_candidates`."""
 
     def __init__(self, queries: pa.RecordBatch, metric: Metric, k: int, id_column: str):
-        super().__init__(queries, metric)
+        # Copies among the queries would each tie with all their copies among the rows.
+        distinct, self.places = distinct_rows(metric.queries(queries))
+        super().__init__(queries, metric, distinct)
         self.k, self.id_column = k, id_column
         self.shortlists = [_Shortlists(len(tile), k) for tile in self.tiles]
         self.payloads: list[pa.RecordBatch] = []
         self.n_rows = 0
 
-    def _searched_for(self, queries):
-        # Copies among the queries would each tie with all their copies among the rows.
-        distinct, self.places = distinct_rows(queries)
-        return distinct
-
     def _compare(self, payload, rows):
         ids = payload[self.id_column].to_numpy()
         # After n rows, a new one enters a list with a chance of about k in n.
@@ -94,7 +88,7 @@ class RadiusScan(Scan):
     """Gives a row with `distance` for each pair that is at most `radius` apart."""
 
     def __init__(self, queries: pa.RecordBatch, metric: Metric, radius: float):
-        super().__init__(queries, metric)
+        super().__init__(queries, metric, metric.queries(queries))
         self.radius = radius
 
     def _compare(self, payload, rows):
@@ -115,7 +109,7 @@ class ProfileScan(Scan):
     """
 
     def __init__(self, queries: pa.RecordBatch, metric: Metric, k: int):
-        super().__init__(queries, metric)
+        super().__init__(queries, metric, metric.queries(queries))
         self.k, self.n_rows = k, 0
         self.smallest = [np.empty((len(tile), 0)) for tile in self.tiles]
         self.total = np.zeros(len(queries))

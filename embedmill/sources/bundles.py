@@ -5,13 +5,16 @@ beside them the ids of those rows. A fifth part, `quarantine`, lists the vectors
 out. Bundles of several dimensions lie side by side, for example in `dim=512` and `dim=1024`.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embedmill.sources import folders
 from embedmill.sources.versions import require_version
 
+SUMMARY_FILE = "_summary.json"
 VECTORS = "idx bigint, id bigint, embedding array<double>"
 PARTS = {
     "train": VECTORS,
@@ -48,6 +51,14 @@ class Bundle:
         """Write rows into the parts that their column `part` names."""
         rows.write.parquet(self.folder, mode="append", partitionBy=[*self.variant_columns, "part"])
 
+    def add_summary(self, summary: dict) -> None:
+        """Record how the bundle was made and how large its sides are."""
+        folders.create_file(self.spark, f"{self.folder}/{SUMMARY_FILE}", json.dumps(summary))
+
+    def summary(self) -> dict:
+        """Read what `add_summary` recorded."""
+        return json.loads(folders.read_text(self.spark, f"{self.folder}/{SUMMARY_FILE}"))
+
     def part(self, name: str) -> DataFrame:
         """Read one of `PARTS`."""
         schema = f"{PARTS[name]}, {'dim int, ' if self.by_dimension else ''}part string"

@@ -7,6 +7,7 @@ the places to look for it in `paths`. `inspect_shards` and `load_shards` accept
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -21,9 +22,12 @@ from embedmill.scratch import materialize
 from embedmill.sizing import task_count
 from embedmill.sources import folders, npy
 from embedmill.sources.files import Files, list_files
-from embedmill.sources.versions import committed, current_version
+from embedmill.sources.tables import SCHEMAS
+from embedmill.sources.versions import committed, current_version, read_versions
 
 REVISIONS = "revisions"
+LEDGER = "ledger"
+LEDGER_SCHEMA = SCHEMAS["chunk_outcomes"] + ", input_hash string"
 LOCATION_COLUMNS = ("content", "paths", "n_bytes")
 
 
@@ -42,6 +46,9 @@ class ShardStore(Protocol):
     def check_model(self, model_name: str) -> None:
         """Refuse shards that are known to come from another model."""
 
+    def ledger(self) -> DataFrame | None:
+        """Return the outcomes of the runs that wrote the shards, if the store has any."""
+
 
 @dataclass(frozen=True)
 class ShardTable:
@@ -66,6 +73,9 @@ class ShardTable:
     def check_model(self, model_name: str) -> None:
         """Accept any model, as a table of files does not record one."""
 
+    def ledger(self) -> None:
+        """Return nothing, as a table of files has no ledger."""
+
 
 class ShardFolder:
     """Shards as files. A file in a committed revision of the folder replaces an older namesake."""
@@ -103,6 +113,15 @@ class ShardFolder:
         """Reserve the folder for a model; shard names alone do not tell models apart."""
         folders.claim(self.spark, self.path, {"model": model_name})
 
+    def ledger(self) -> DataFrame | None:
+        """Return all finished runs as `LEDGER_SCHEMA`, with the `revision_no` they wrote to."""
+        parts = []
+        for number, layer in enumerate(reversed(self._layers())):
+            if runs := committed(self.spark, f"{layer}/{LEDGER}"):
+                outcomes = read_versions(self.spark, f"{layer}/{LEDGER}", runs, LEDGER_SCHEMA)
+                parts.append(outcomes.withColumn("revision_no", F.lit(number)))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
     def existing(self, wanted: DataFrame) -> DataFrame:
         """Keep the rows whose `file_name` exists, whatever it holds."""
 

@@ -34,6 +34,9 @@ def store(spark, awkward_tables):
 def test_exported_matrices_are_a_consistent_benchmark(spark, tmp_path, dataset, output):
     bundle = build_ground_truth(dataset, output, 128, max_vectors=300, test_size=40, k=7, seed=1)
     assert sum(bundle.part(name).count() for name in ("train", "test", "quarantine")) == 300
+    n_train = bundle.part("train").count()
+    sizes = {"dim": 128, "vectors": n_train + 40, "train": n_train, "test": 40}
+    assert bundle.summary() == {"seed": 1, "metric": "Cosine", "splits": [sizes]}
     export_npy(Bundle.open(spark, output), str(tmp_path / "npy"), "gt", rows_per_file=16)
     folder = local(current_version(spark, str(tmp_path / "npy")))
     train, test, neighbors, distances = (

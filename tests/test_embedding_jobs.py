@@ -10,6 +10,7 @@ import pytest
 from embedmill.jobs.embed import (
     embed_corpus,
     isolate_refused_rows,
+    refresh_from_ledger,
     refresh_stale_chunks,
     retry_failed_chunks,
 )
@@ -17,6 +18,7 @@ from embedmill.jobs.end_to_end import run_all_stages
 from embedmill.jobs.publish import IncompleteDataset, build_variants, publish_datasets
 from embedmill.models import RetryPolicy
 from embedmill.operators.edits import merge_edits
+from embedmill.operators.ledger import failure_causes, pending_chunks, stale_shards
 from embedmill.plans import embedding as plans
 from embedmill.plans.sql_fragments import CHUNKED_ROWS, digest_vector
 from embedmill.sources.reports import read_report_files
@@ -133,7 +135,8 @@ def test_all_problems_are_reported_and_block_only_their_dimension(spark, tmp_pat
     Path(output, SHARDS[2]).write_bytes(Path(output, SHARDS[2]).read_bytes()[:-1])
     done = publish_datasets(corpus, shards, str(published), "m1")
     assert tuples(done.problems, "chunk_start", "status") == [(0, "missing"), (100, "truncated")]
-    assert [path.name for path in published.iterdir()] == ["corpus-m1-2d"]
+    assert {path.name for path in published.iterdir()} == {"corpus-m1-2d", "problems"}
+    assert tuples(read_table(spark, str(published / "problems"))) == tuples(done.problems)
     assert_right_vectors(done.datasets[2], dim=2)
     files = sorted(done.datasets[2].inputFiles())
     assert [
@@ -170,6 +173,40 @@ def test_a_refresh_replaces_stale_chunks_all_at_once(spark, tmp_path, output, mo
     assert_right_vectors(done.datasets[4])
 
 
+def test_a_changed_text_blocks_publishing_until_its_chunk_is_refreshed(
+    spark, tmp_path, output, model
+):
+    first = RecordingModel(tmp_path / "first run").embedder()
+    shards = embed_corpus(small_corpus(spark), output, first, [4]).shards
+    changed, published = small_corpus(spark).replace("text77", "other"), str(tmp_path / "published")
+    embed_corpus(changed, output, model.embedder(), [4])
+    blocked = publish_datasets(changed, shards, published, "m1")
+    assert tuples(blocked.problems, "chunk_start", "status") == [(50, "stale")]
+    assert not blocked.datasets
+
+    refresh_from_ledger(changed, output, model.embedder(), [4], revision="tuesday")
+    assert model.logged("start") == [50]
+    assert_right_vectors(publish_datasets(changed, shards, published, "m1").datasets[4])
+
+
+def test_the_first_run_to_find_a_foreign_shard_vouches_for_it(spark, output, model):
+    Path(output).mkdir()
+    np.save(Path(output, SHARDS[0]), np.ones((50, 4)))
+    corpus, changed = small_corpus(spark, 50), small_corpus(spark, 50).replace("text7", "other")
+    for version in (corpus, changed):
+        ledger = embed_corpus(version, output, model.embedder(), [4]).shards.ledger()
+    assert stale_shards(corpus, ledger).isEmpty()
+    assert tuples(stale_shards(changed, ledger), "file_name") == [(SHARDS[0],)]
+
+
+def test_the_ledger_of_own_runs_feeds_the_ledger_analyses(spark, output, model, outage):
+    corpus = small_corpus(spark)
+    shards = embed_corpus(corpus, output, outage.embedder(), [4]).shards
+    assert tuples(pending_chunks(corpus, shards.ledger())) == [("m1", 4, 50, 50, 1)]
+    embed_corpus(corpus, output, model.embedder(), [4])
+    assert tuples(failure_causes(shards.ledger()), "failures", "recovered") == [(1, 1)]
+
+
 def test_all_stages_resume_after_an_outage_with_the_same_result(
     spark, tmp_path, output, model, outage
 ):
