@@ -8,6 +8,7 @@ from embedmill.plans import sql_fragments as sql
 from embedmill.plans.inputs import DIM
 from embedmill.plans.neighbors import KNN_COSINE_JOIN_SQL
 from embedmill.scratch import scratch_folder
+from embedmill.sizing import task_count
 from embedmill.sources.tables import load
 from embedmill.streaming.deliveries import replay
 from embedmill.streaming.ledger import FailureBursts, RunProgress
@@ -51,7 +52,8 @@ STREAM_EDIT_UPSERT_SQL = f"""
 def stream_run_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Follow embedding runs live: successful, skipped and failed chunks and rows for each hour."""
     job = RunProgress(spark, scratch_folder(spark))
-    return job.catch_up(replay(load(spark, folder, "chunk_outcomes")))
+    outcomes = load(spark, folder, "chunk_outcomes")
+    return job.catch_up(replay(outcomes), task_count(outcomes))
 
 
 STREAM_RUN_PROGRESS_SQL = f"""
@@ -67,7 +69,8 @@ STREAM_RUN_PROGRESS_SQL = f"""
 def stream_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Detect service outages as bursts of failures, with the stretch of the corpus each one hit."""
     job = FailureBursts(spark, scratch_folder(spark))
-    return job.catch_up(replay(load(spark, folder, "chunk_outcomes")))
+    outcomes = load(spark, folder, "chunk_outcomes")
+    return job.catch_up(replay(outcomes), task_count(outcomes))
 
 
 STREAM_FAILURE_BURSTS_SQL = f"""

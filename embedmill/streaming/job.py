@@ -1,10 +1,16 @@
 """What all streaming jobs share: an output folder that also holds their checkpoint."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """Keeps a stored result current. Started again on the same output, it goes on where it was.
@@ -15,15 +21,22 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow `stream` at an interval such as "1 minute", or only up to what has arrived."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Follow `stream` at an interval such as "1 minute", or only up to what has arrived.
+
+        `partitions` replaces the session's number of shuffle partitions. Spark neither adapts
+        that number for a job with state, nor lets it change after the first start.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.output}/_checkpoint")
-        return writer.trigger(**trigger).start()
+        with _shuffle_partitions(stream.sparkSession, partitions):
+            return writer.trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.result()
 
     @abstractmethod
@@ -33,3 +46,15 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """Return the transformations and the sink for `stream`."""
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting for a moment; a stream keeps the settings that it started with."""
+    with _STARTING:
+        earlier = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, count or earlier)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, earlier)
