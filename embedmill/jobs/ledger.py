@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from embedmill.operators.ledger import CHUNK_KEY, chunk_states
 from embedmill.operators.reports import report_entries, unreadable_reports
-from embedmill.sizing import concurrently
+from embedmill.scratch import materialize
+from embedmill.sizing import concurrently, spread
 from embedmill.sources import folders
 from embedmill.sources.incremental import KeyedTable
 from embedmill.sources.reports import named_reports, parse_reports, write_reports
@@ -28,7 +29,7 @@ def write_run_reports(outcomes: DataFrame, output: str) -> DataFrame:
 
 def scan_run_reports(files: DataFrame, quarantine: str) -> DataFrame:
     """Return the entries of all readable reports, and list the other reports in `quarantine`."""
-    reports = parse_reports(named_reports(files))
+    reports = materialize(parse_reports(spread(named_reports(files), "file_path")))
     write_table(unreadable_reports(reports), quarantine)
     return report_entries(reports)
 

@@ -21,12 +21,17 @@ PAGE_SUFFIX = r"\.page-[0-9]+\z"
 
 # A failed chunk's start is a number, or a text such as "unknown_3" after a lost worker.
 ENTRY = "struct<rows: bigint, chunk_start: variant, filename: string, error: string>"
-REPORT = (
-    f"struct<timestamp: string, embedding_dimension: int, "
-    f"summary: struct<successful_chunks: bigint, failed_chunks: bigint, "
-    f"total_rows_processed: bigint>, "
-    f"successful_chunks: array<{ENTRY}>, failed_chunks: array<{ENTRY}>>"
+REPORT_FIELDS = (
+    "timestamp: string, embedding_dimension: int, "
+    "summary: struct<successful_chunks: bigint, failed_chunks: bigint, "
+    "total_rows_processed: bigint>, "
+    f"successful_chunks: array<{ENTRY}>, failed_chunks: array<{ENTRY}>"
 )
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def read_report_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -45,14 +50,20 @@ def named_reports(files: DataFrame) -> DataFrame:
 
 
 def parse_reports(files: DataFrame) -> DataFrame:
-    """Replace `body` by `report`, of type `REPORT`; null unless it is exactly one JSON object."""
-    # Spark's JSON readers salvage parts of broken text and ignore what follows the first value.
-    # The variant parser is strict, and inside a list anything after the value is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",{}]")))
-    values = files.withColumn("values", F.try_variant_get(wrapped, "$", f"array<{REPORT}>"))
+    """Replace `body` by `report`, with `REPORT_FIELDS`; null unless it is one whole JSON object."""
+    # Spark's JSON readers ignore whatever follows the first value. Inside a list that is an error.
+    wrapped = F.concat(F.lit("["), "body", F.lit(",{}]"))
+    # The variant parser is strict about syntax and lenient about types. It gives up on repeated
+    # keys and beyond 128 MiB, where the plain reader takes over.
+    values = F.try_variant_get(F.try_parse_json(wrapped), "$", f"array<struct<{REPORT_FIELDS}>>")
+    plain = F.from_json("body", f"struct<{REPORT_FIELDS}, broken: string>", STRICT_JSON)
+    needs_plain = F.isnull("values") & (F.json_array_length(wrapped) == 2)
+    parsed = files.withColumn("values", values).withColumn("plain", F.when(needs_plain, plain))
+    report = F.when(F.size("values") == 2, F.col("values")[0]).when(
+        F.isnull("plain.broken"), F.col("plain").dropFields("broken")
+    )
     # Exploding keeps later filters from being pushed down, which would parse each body again.
-    report = F.expr("explode(array(IF(size(values) = 2, values[0], NULL)))")
-    return values.withColumn("report", report).drop("body", "values")
+    return parsed.withColumn("report", F.explode(F.array(report))).drop("body", "values", "plain")
 
 
 def write_reports(outcomes: DataFrame, run_key: Sequence[str] = ()) -> DataFrame:

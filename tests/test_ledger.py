@@ -63,6 +63,22 @@ def test_unreadable_reports_are_quarantined(spark, awkward_tables, output):
     assert tuples(read_table(spark, output), "folder") == list(zip("bcdeij"))
 
 
+def test_any_whole_json_object_is_a_readable_report(spark):
+    # The odd and broken bodies are made up for the test.
+    expected = {
+        '{"a": 1, "a": 2, "failed_chunks": [{"chunk_start": 50}]}': ("retry", [50], 0),
+        '{"failed_chunks": [7, {"chunk_start": "50"}, {"chunk_start": 0.5}]}': ("retry", [], 3),
+        '{"summary": "none", "failed_chunks": null}': ("clean", [], 0),
+        "{'failed_chunks': []}": ("corrupt", None, None),
+        '{"failed_chunks": [],}': ("corrupt", None, None),
+        '{"a": 1, "a": 2}, {}': ("corrupt", None, None),
+    }
+    name = "{}/progress_report_dim_8_20250309_000000.json".format
+    files = [(name(number), body) for number, body in enumerate(expected)]
+    status = retry_status(spark.createDataFrame(files, "file_path string, body string"))
+    assert [row[-3:] for row in tuples(status)] == list(expected.values())
+
+
 def test_chunk_states_survive_replays_and_an_interrupted_merge(
     spark, monkeypatch, awkward_tables, outcomes, output
 ):
