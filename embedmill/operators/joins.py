@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from embedmill.functions.literals import constant
-from embedmill.sizing import MIB, input_bytes, is_auto_broadcast, rows_within, task_count
+from embedmill.sizing import MIB, input_bytes, rows_within, task_count, will_broadcast
 
 # Below this size even a key that holds every row is little work for one task.
 SKEW_MATTERS_BYTES = 16 * MIB
@@ -29,7 +29,7 @@ def lookup(
     When both sides are large, rows are salted by the columns `salt_by`, which must vary within a
     key. A table row is copied only for the salts that occur with its key.
     """
-    if input_bytes(rows) <= SKEW_MATTERS_BYTES or is_auto_broadcast(table):
+    if input_bytes(rows) <= SKEW_MATTERS_BYTES or will_broadcast(table):
         return rows.join(table, list(on), how)
     n_salts = min(MAX_SALTS, task_count(rows))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(n_salts)))

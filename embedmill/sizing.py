@@ -17,7 +17,9 @@ TASK_BYTES = 64 * MIB
 SMALLEST_SPLIT_BYTES = 4 * MIB
 # Spark numbers output files with five digits; below that limit their names sort in order.
 MAX_TASKS = 65_536
-BROADCAST_KEYS = 1_000_000
+BROADCAST_BYTES = 64 * MIB
+# About what one field of a row takes in the hash table of a join.
+FIELD_BYTES = 24
 PARALLEL_JOBS = 4
 
 T = TypeVar("T")
@@ -36,9 +38,15 @@ def input_bytes(rows: DataFrame) -> int:
     return total
 
 
-def is_auto_broadcast(table: DataFrame) -> bool:
-    """Tell whether the inputs of `table` are so small that Spark broadcasts it by itself."""
-    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_marked_for_broadcast(table: DataFrame) -> bool:
+    """Tell whether `broadcast_if_small` found `table` small."""
+    return "strategy=broadcast" in table._jdf.queryExecution().analyzed().simpleString(1)
+
+
+def will_broadcast(table: DataFrame) -> bool:
+    """Tell whether `table` is marked for broadcast, or so small that Spark broadcasts it anyway."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return is_marked_for_broadcast(table) or input_bytes(table) <= threshold
 
 
 def task_count(rows: DataFrame) -> int:
@@ -61,18 +69,13 @@ def rows_within(rows: DataFrame, limit: int) -> pa.Table | None:
     return table if table.num_rows <= limit else None
 
 
-def small_copy(keys: DataFrame) -> DataFrame | None:
-    """Return a copy of a narrow table that is marked for broadcast, or None if it is too large."""
-    table = rows_within(keys, BROADCAST_KEYS)
-    if table is None or table.nbytes > TASK_BYTES:
-        return None
-    return F.broadcast(keys.sparkSession.createDataFrame(table, keys.schema))
-
-
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Compute a narrow table now, as a broadcast if it is small and as a checkpoint if not."""
-    few = small_copy(keys)
-    return materialize(keys) if few is None else few
+    """Checkpoint a table of numbers and texts, and mark it for broadcast if it measures small."""
+    stored = materialize(keys)
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, t in keys.dtypes if t == "string"]
+    row_bytes = " + ".join([f"{FIELD_BYTES * len(keys.columns)}L", *lengths])
+    n_bytes = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(stored) if n_bytes < BROADCAST_BYTES else stored
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

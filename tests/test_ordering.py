@@ -94,7 +94,7 @@ def test_a_split_needs_rows_on_both_sides(spark, test_size):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_row(spark, monkeypatch, many_tasks, how):
     monkeypatch.setattr(joins, "SKEW_MATTERS_BYTES", 0)
-    monkeypatch.setattr(joins, "is_auto_broadcast", lambda _: False)
+    monkeypatch.setattr(joins, "will_broadcast", lambda _: False)
     rows = spark.range(600).selectExpr("id", "IF(id % 3 = 0, 4, nullif(id % 50, 7)) AS key")
     table = spark.range(40).selectExpr("id AS key", "-id AS value")
     joined = joins.lookup(rows, table, ["key"], salt_by=["id"], how=how)

@@ -8,6 +8,7 @@ from embedmill.jobs.publish import attach_vectors
 from embedmill.operators import joins
 from embedmill.operators.chunks import request_batches, row_range
 from embedmill.plans import all_queries
+from embedmill.sizing import broadcast_if_small, is_marked_for_broadcast
 from embedmill.sources.shards import ShardFolder
 from embedmill.sources.tables import load
 from tests.comparing import assert_same_rows, run_sql, sql_of
@@ -52,6 +53,13 @@ def test_publishing_from_a_folder_shuffles_no_vector(no_broadcasts, awkward_tabl
     assert plan.index("MapInArrow") < plan.index("Exchange")
 
 
+def test_only_a_table_that_measures_small_is_marked_for_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("embedmill.sizing.BROADCAST_BYTES", 1000)
+    tables = [spark.range(10), spark.range(100), spark.sql("SELECT repeat('x', 1000) AS key")]
+    marks = [is_marked_for_broadcast(broadcast_if_small(table)) for table in tables]
+    assert marks == [True, False, False]
+
+
 def test_a_run_is_cut_to_its_first_failures_before_the_shuffle(no_broadcasts, awkward_tables):
     plan = final_plan(QUERIES["failure_sample"](no_broadcasts, awkward_tables))
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
@@ -74,7 +82,7 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(
     no_broadcasts, monkeypatch, awkward_tables, name
 ):
     monkeypatch.setattr(joins, "SKEW_MATTERS_BYTES", 0)
-    monkeypatch.setattr("embedmill.sizing.BROADCAST_KEYS", 0)
+    monkeypatch.setattr("embedmill.sizing.BROADCAST_BYTES", 0)
     monkeypatch.setattr("embedmill.search.pairing.QUERY_BLOCK_ROWS", 8)
     monkeypatch.setattr("embedmill.search.pairing.MAX_PASSES", 0)
     result = QUERIES[name](no_broadcasts, awkward_tables)
