@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from embedmill.cli import main
+from embedmill.functions.text import model_input
 from embedmill.sources.bundles import Bundle
 from embedmill.sources.tables import table_path
 from embedmill.sources.versions import read_table
@@ -73,3 +74,18 @@ def test_the_probe_finishes_as_the_first_query_of_a_process(awkward_tables):
         timeout=180,
     )
     assert finished.returncode == 0 and "predicted" in finished.stdout
+
+
+def test_an_edited_corpus_is_published_after_a_refresh(spark, tmp_path, run):
+    original, edited = "--corpus {tables}/corpus_rows.parquet", "--corpus {out}/corpus"
+    model, edits = "--model m1 --stand-in --output {out}/shards", "{tables}/corpus_edits.parquet"
+    publish = f"publish {edited} --model m1 --shards {{out}}/shards --output {{out}}/sets"
+    assert run(f"embed {original} {model} --dim 2") == 0
+    assert run(f"merge-edits {original} --edits {edits} --output {{out}}/corpus") == 0
+    assert run(publish) == 1
+    assert run(f"refresh {edited} {model} --dims 2 --revision first") == 0
+    assert run(f"embed {edited} {model} --dim 2") == 0
+    assert run(publish) == 0
+    dataset = read_table(spark, f"{tmp_path}/sets/corpus-m1-2d")
+    rows = dataset.select(model_input(), "embedding").collect()
+    assert rows and all(vector == vector_of(text, 2) for text, vector in rows)
