@@ -69,13 +69,21 @@ def rows_within(rows: DataFrame, limit: int) -> pa.Table | None:
     return table if table.num_rows <= limit else None
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """Count about how many bytes a table of numbers, texts, blobs and lists of numbers holds."""
+    row_bytes = F.lit(FIELD_BYTES * len(rows.columns)).cast("bigint")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(rows[name]), F.lit(0))
+        elif kind.startswith("array"):
+            row_bytes += 8 * F.coalesce(F.array_size(rows[name]), F.lit(0))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Checkpoint a table of numbers and texts, and mark it for broadcast if it measures small."""
+    """Checkpoint a table, and mark it for broadcast if `measured_bytes` finds it small."""
     stored = materialize(keys)
-    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, t in keys.dtypes if t == "string"]
-    row_bytes = " + ".join([f"{FIELD_BYTES * len(keys.columns)}L", *lengths])
-    n_bytes = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(stored) if n_bytes < BROADCAST_BYTES else stored
+    return F.broadcast(stored) if measured_bytes(stored) < BROADCAST_BYTES else stored
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
