@@ -46,7 +46,9 @@ class ChunkStateTable:
         outcome = SCHEMAS["chunk_outcomes"]
         self.states = KeyedTable(spark, f"{root}/states", STATE_SCHEMA, CHUNK_KEY)
         self.quarantine = KeyedTable(spark, f"{root}/quarantine", outcome, ["outcome_id"])
-        self._outcomes = KeyedTable(spark, f"{root}/outcomes", outcome, ["outcome_id"])
+        self._outcomes = KeyedTable(
+            spark, f"{root}/outcomes", outcome, ["outcome_id"], lookup_by=CHUNK_KEY
+        )
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge outcomes, in any order and any number of times; set aside those without a chunk."""

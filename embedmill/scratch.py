@@ -12,7 +12,7 @@ from embedmill.sources.versions import write_parquet
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder below `spark.checkpoint.dir` that lasts until the application ends."""
     path = f"{_shared_folder(spark)}/scratch-{uuid4().hex}"
-    folders.make_temporary(spark, path)
+    folders.OwnFolder(spark, path).remove_at_exit()
     return path
 
 
@@ -23,7 +23,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Do as `materialize` in Parquet, for wide rows of which some passes read few columns."""
+    """Do as `materialize` in Parquet, whose columns can be read alone and whose size is known.
+
+    Loops use this: a checkpoint hands its size estimate on, and each pass's joins multiply it.
+    """
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 

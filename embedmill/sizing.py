@@ -64,9 +64,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def rows_within(rows: DataFrame, limit: int) -> pa.Table | None:
-    """Return all of `rows` if there are at most `limit`, else None; never fetches more."""
-    table = rows.limit(limit + 1).toArrow()
-    return table if table.num_rows <= limit else None
+    """Return all of `rows` if there are at most `limit`, else None; it counts before it fetches."""
+    return rows.toArrow() if rows.count() <= limit else None
 
 
 def measured_bytes(rows: DataFrame) -> int:

@@ -27,15 +27,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Make a folder that did not exist, and have it removed when the application ends."""
-    filesystem, location = _locate(spark, folder)
-    if filesystem.exists(location):
-        raise FileExistsError(folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-
-
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; fails if there is one already."""
     filesystem, location = _locate(spark, path)
@@ -63,13 +54,37 @@ def claim(spark: SparkSession, folder: str, settings: dict) -> None:
         create_file(spark, f"{folder}/{CLAIM_FILE}", json.dumps(settings))
 
 
+def claimed(spark: SparkSession, folder: str) -> dict:
+    """Return the settings that a folder records, if any."""
+    path = f"{folder}/{CLAIM_FILE}"
+    return json.loads(read_text(spark, path)) if exists(spark, path) else {}
+
+
 def check_claim(spark: SparkSession, folder: str, settings: dict) -> None:
     """Refuse a folder that records other settings than these."""
-    path = f"{folder}/{CLAIM_FILE}"
-    if exists(spark, path) and (earlier := json.loads(read_text(spark, path))) != settings:
+    if (earlier := claimed(spark, folder)) and earlier != settings:
         raise ValueError(f"{folder} was begun with {earlier}, not {settings}")
 
 
+class OwnFolder:
+    """A folder that this object made, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._location = _locate(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._filesystem.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._filesystem.deleteOnExit(self._location)
+
+
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)

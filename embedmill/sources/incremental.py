@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from embedmill.sizing import broadcast_if_small, input_bytes
+from embedmill.sources.skipping import keyed_options, skip_to_keys
 from embedmill.sources.versions import committed, has_version, label_of, new_version, read_versions
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 MERGED_CHANGES = "merged"
+LOOKUP_HASH = "_lookup_hash"
 
 
 @dataclass(frozen=True)
@@ -23,16 +25,21 @@ class AppendTable:
     root: str
     schema: str
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add `rows`, unless a delivery with this label is stored already."""
-        if not has_version(self.spark, self.root, label):
-            with new_version(self.spark, self.root, label) as folder:
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add `rows`, unless they have a label and a delivery with it is stored already."""
+        if label is None or not has_version(self.spark, self.root, label):
+            with new_version(self.spark, self.root, label or CHANGES) as folder:
                 rows.to(StructType.fromDDL(self.schema)).write.parquet(folder)
 
     def read(self) -> DataFrame:
         """Return the rows of all complete deliveries."""
         return read_versions(self.spark, self.root, committed(self.spark, self.root), self.schema)
 
+    def last(self) -> DataFrame:
+        """Return the rows of the last complete delivery."""
+        names = committed(self.spark, self.root)
+        return read_versions(self.spark, self.root, names[-1:], self.schema)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -41,6 +48,9 @@ class KeyedTable:
     An upsert stores only its own rows, and a read picks the winner of each key. After
     `compact_after` upserts their folders are merged into one. The table is written whole only
     when the changes have grown as large as its last snapshot.
+
+    Rows are looked up by `lookup_by`, which never changes for a key and by default is the key. A
+    hash of it has Bloom filters, so a small lookup reads only the row groups that it needs.
     """
 
     spark: SparkSession
@@ -49,6 +59,7 @@ class KeyedTable:
     keys: Sequence[str]
     version: Sequence[str] = ()
     compact_after: int = 32
+    lookup_by: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, which must hold each key at most once."""
@@ -62,7 +73,7 @@ class KeyedTable:
                 self._write(self._merged(names), SNAPSHOT)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or only those whose unchanging columns occur in `matching`."""
+        """Return the current rows, or only those whose `lookup_by` occurs in `matching`."""
         return self._merged(_current(committed(self.spark, self.root)), matching)
 
     def newer_than_stored(self, rows: DataFrame) -> DataFrame:
@@ -73,10 +84,13 @@ class KeyedTable:
         return rows.join(stored, list(self.keys), "left").where(newer).drop("_stored")
 
     def _merged(self, names: list[str], matching: DataFrame | None = None) -> DataFrame:
-        stored = read_versions(self.spark, self.root, names, f"{self.schema}, _upsert_no bigint")
-        columns = stored.columns[:-1]
+        schema = f"{self.schema}, _upsert_no bigint, {LOOKUP_HASH} bigint"
+        stored = read_versions(self.spark, self.root, names, schema)
+        columns = stored.columns[:-2]
         if matching is not None and names:
-            stored = stored.join(broadcast_if_small(matching), matching.columns, "left_semi")
+            wanted = broadcast_if_small(matching)
+            stored = skip_to_keys(stored, wanted.select(self._lookup_hash()))
+            stored = stored.join(wanted, matching.columns, "left_semi")
         if len(names) > 1:
             age = F.struct(*self.version, "_upsert_no")
             values = [name for name in columns if name not in self.keys]
@@ -87,7 +101,11 @@ class KeyedTable:
         number = F.lit(len(committed(self.spark, self.root))).cast("bigint")
         numbered = rows.to(StructType.fromDDL(self.schema)).withColumn("_upsert_no", number)
         with new_version(self.spark, self.root, label) as folder:
-            numbered.write.parquet(folder)
+            hashed = numbered.select("*", self._lookup_hash())
+            hashed.write.options(**keyed_options(LOOKUP_HASH)).parquet(folder)
+
+    def _lookup_hash(self) -> Column:
+        return F.xxhash64(*self.lookup_by or self.keys).alias(LOOKUP_HASH)
 
 
 def _current(names: list[str]) -> list[str]:

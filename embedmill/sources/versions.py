@@ -1,11 +1,11 @@
-"""Outputs that are replaced atomically and never deleted.
+"""Outputs that are replaced atomically.
 
 Every write goes to a new folder below the output's root. An empty, numbered marker in
 `_commits` then makes it current. Readers follow the newest marker, so they see the old output or
 the new one and never a mix, also on object stores. One writer at a time is assumed per root.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -52,29 +52,46 @@ def require_version(spark: SparkSession, root: str) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, root: str, label: str = "version") -> Iterator[str]:
-    """Yield a new folder to write into; it becomes current only if the block succeeds."""
+def new_version(
+    spark: SparkSession, root: str, label: str = "version", settings: dict | None = None
+) -> Iterator[str]:
+    """Yield a new folder to write into; it becomes current only if the block succeeds.
+
+    `settings` are recorded inside it before that, for `folders.check_claim` to compare.
+    """
     name = f"{label}-{uuid4().hex[:12]}"
     yield f"{root}/{name}"
+    if settings is not None:
+        folders.claim(spark, f"{root}/{name}", settings)
     commit(spark, root, name)
 
 
+def unused_versions(spark: SparkSession, root: str) -> list[str]:
+    """List the folders of a table that were replaced or never finished."""
+    in_use = [COMMITS, *committed(spark, root)[-1:]]
+    return [f"{root}/{name}" for name in folders.child_names(spark, root) if name not in in_use]
+
+
 def write_parquet(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rows_per_file: int = 0
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Write `rows` into a new folder and return a frame that reads them from there."""
-    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(folder, partitionBy=list(partition_by))
+    """Write `rows` into a new or empty folder and return a frame that reads them from there."""
+    if folders.child_names(rows.sparkSession, folder):
+        raise FileExistsError(folder)
+    rows.write.options(**options or {}).parquet(folder, "append", list(partition_by))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(rows.columns) if partition_by else stored
 
 
 def write_table(
-    rows: DataFrame, root: str, partition_by: Sequence[str] = (), rows_per_file: int = 0
+    rows: DataFrame, root: str, partition_by: Sequence[str] = (), settings: dict | None = None
 ) -> DataFrame:
     """Replace the table at `root` with `rows` and return the stored rows."""
-    with new_version(rows.sparkSession, root) as folder:
-        return write_parquet(rows, folder, partition_by, rows_per_file)
+    with new_version(rows.sparkSession, root, settings=settings) as folder:
+        return write_parquet(rows, folder, partition_by)
 
 
 def read_table(

@@ -2,6 +2,7 @@
 
 import json
 import os
+import threading
 from dataclasses import dataclass
 from pathlib import Path
 from uuid import uuid4
@@ -18,12 +19,13 @@ class RecordingModel:
     """A `DigestModel` that leaves a file for every request, and can fail on chosen chunks.
 
     It raises for the chunks in `failing`. For those in `fatal` it ends its whole process on the
-    task's first attempt, as a lost executor would.
+    task's first attempt, as a lost executor would. For those in `hanging` it never answers.
     """
 
     log: Path
     failing: tuple[int, ...] = ()
     fatal: tuple[int, ...] = ()
+    hanging: tuple[int, ...] = ()
     max_length: int | None = None
     name: str = "m1"
 
@@ -33,6 +35,8 @@ class RecordingModel:
         self.log.mkdir(exist_ok=True)
         entry = {**vars(request), "task": TaskContext.get().partitionId()}
         (self.log / uuid4().hex).write_text(json.dumps(entry))
+        if request.start in self.hanging:
+            threading.Event().wait()
         if request.start in self.failing:
             raise ConnectionError("made-up outage")
         return DigestModel(self.name, self.max_length).embed(request)
@@ -72,3 +76,12 @@ def final_plan(rows: DataFrame) -> str:
     """Run a frame and return the physical plan that was used."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a frame in a session without adaptive plans, and count the rows that it read in files."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
