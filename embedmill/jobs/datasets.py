@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from embedmill.functions.text import model_input
 from embedmill.functions.vectors import is_zero
 from embedmill.learning.axes import fit_principal_axes
-from embedmill.learning.cells import train_centres
+from embedmill.learning.cells import assign_cells, train_centres
 from embedmill.learning.passes import small_table
 from embedmill.learning.probe import fit_probe, predict
-from embedmill.learning.text_model import TextModel, train_text_model
+from embedmill.learning.text_model import MODEL_SCHEMA, N_FEATURES, TextModel, train_text_model
 from embedmill.operators.split import DEFAULT_SEED, hold_out
 from embedmill.operators.vectors import (
     check_vectors,
@@ -22,8 +22,7 @@ from embedmill.operators.vectors import (
     sign_bits,
     usable_vectors,
 )
-from embedmill.search.cell_index import write_cells
-from embedmill.sizing import concurrently, spread
+from embedmill.sizing import concurrently, spread, task_count
 from embedmill.sources.tables import CORPUS_FIELDS
 from embedmill.sources.versions import new_version, read_table, write_parquet, write_table
 
@@ -91,9 +90,13 @@ def publish_principal_axes(dataset: DataFrame, output: str, dim: int, n_axes: in
 def publish_cells(dataset: DataFrame, output: str, dim: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cluster the usable, non-zero vectors, and write the `centres` and the `vectors` by cell."""
     vectors = usable_vectors(dataset.select("pos", "embedding"), dim).where(~is_zero())
-    centres = train_centres(vectors, dim, seed=seed)
-    with new_version(dataset.sparkSession, output) as folder:
-        return write_cells(vectors, centres, folder)
+    spark, centres = dataset.sparkSession, train_centres(vectors, dim, seed=seed)
+    numbers = np.arange(len(centres), dtype=np.int32)
+    # Rebalancing gathers each cell into few files, and splits a crowded cell over many tasks.
+    gathered = assign_cells(vectors, centres).hint("rebalance", task_count(vectors), "cell")
+    with new_version(spark, output) as folder:
+        write_parquet(small_table(spark, cell=numbers, centre=centres), f"{folder}/centres")
+        return write_parquet(gathered, f"{folder}/vectors", ["cell"])
 
 
 def evaluate_probe(
@@ -112,14 +115,14 @@ def evaluate_probe(
 
 
 def publish_text_model(
-    corpus: DataFrame, output: str, dim: int, seed: int = DEFAULT_SEED
+    corpus: DataFrame, output: str, dim: int, n_features: int = N_FEATURES, seed: int = DEFAULT_SEED
 ) -> TextModel:
     """Learn a text model from the titles and texts of a corpus, and store it."""
-    model = train_text_model(corpus.select(model_input().alias("input")), dim, seed=seed)
+    model = train_text_model(corpus.select(model_input().alias("input")), dim, n_features, seed)
     write_table(model.to_table(corpus.sparkSession), output)
     return model
 
 
 def load_text_model(spark: SparkSession, path: str, name: str = TextModel.name) -> TextModel:
     """Read a stored text model, ready to be given to an `Embedder`."""
-    return TextModel.from_table(read_table(spark, path, "word string, vector array<double>"), name)
+    return TextModel.from_table(read_table(spark, path, MODEL_SCHEMA), name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from embedmill.functions.vectors import defect
 from embedmill.operators.chunks import gather_chunks
 from embedmill.operators.corpus import first_rows
-from embedmill.operators.split import DEFAULT_SEED, SeededOrder, SplitSize
+from embedmill.operators.split import DEFAULT_SEED, GivenOrder, SeededOrder, SplitSize
 from embedmill.operators.vectors import usable_vectors
 from embedmill.scratch import materialize
 from embedmill.search.exact import DEFAULT_K, nearest_lists
@@ -41,36 +41,43 @@ def build_ground_truth(
     test_size: SplitSize = None,
     k: int | None = None,
     seed: int = DEFAULT_SEED,
-    shuffle: type[SeededOrder] = SeededOrder,
+    order_column: str | None = None,
     metric: Metric = COSINE,
+    settings: dict | None = None,
 ) -> Bundle:
     """Replace the bundle at `output` with the ground truth of a dataset's first `max_vectors`.
 
     Without `dim` the dataset must have a column of that name, and each dimension gets a bundle
     of its own in the same pass. `test_size` and `k` are refused if the data cannot meet them;
-    by default they are a tenth of the rows, at most 10,000, and 100 or all train rows.
+    by default they are a tenth of the rows, at most 10,000, and 100 or all train rows. Rows are
+    shuffled by `seed`, or put in the order of `order_column`. For `settings` see `new_version`.
     """
     by, variant, length = ("dim", ["dim"], F.col("dim")) if dim is None else (None, [], dim)
-    rows = dataset.select(*variant, F.col(id_column).cast("bigint").alias("id"), "embedding")
+    if by and (max_vectors is not None or order_column):
+        raise ValueError("max_vectors and order_column need a dataset of one dimension")
+    turn = [F.col(order_column).alias("turn")] if order_column else []
+    rows = dataset.select(*variant, *turn, F.col(id_column).cast("bigint").alias("id"), "embedding")
     if max_vectors is not None:
-        if by:
-            raise ValueError("max_vectors needs a dataset of one dimension")
         rows = first_rows(rows, "id", max_vectors)
 
-    states = materialize(rows.select(*variant, "id", defect(length).alias("status")))
-    order = shuffle(states.where("status IS NULL"), id_column="id", seed=seed, by=by)
+    states = materialize(rows.withColumn("status", defect(length)).drop("embedding"))
+    usable, unusable = states.where("status IS NULL"), states.where("status IS NOT NULL")
+    if order_column:
+        order, shuffle = GivenOrder(usable, "turn", id_column="id"), {"order": order_column}
+    else:
+        order, shuffle = SeededOrder(usable, id_column="id", seed=seed, by=by), {"seed": seed}
     sizes = [
         _checked_sizes(dim or int(group), order.group_sizes[group], n_test, k)
         for group, n_test in order.test_sizes(test_size).items()
     ]
 
-    with new_version(dataset.sparkSession, output) as folder:
+    with new_version(dataset.sparkSession, output, settings=settings) as folder:
         bundle = Bundle(dataset.sparkSession, folder, by_dimension=dim is None)
         sides = order.split(usable_vectors(rows, length), test_size)
-        bundle.add(sides.withColumnRenamed("side", "part"))
-        bundle.add(states.where("status IS NOT NULL").withColumn("part", F.lit("quarantine")))
+        bundle.add(sides.drop("turn").withColumnRenamed("side", "part"))
+        bundle.add(unusable.drop("turn").withColumn("part", F.lit("quarantine")))
         _add_neighbors(bundle, max([1, *(size["dim"] for size in sizes)]), k or DEFAULT_K, metric)
-        bundle.add_summary({"seed": seed, "metric": type(metric).__name__, "splits": sizes})
+        bundle.add_summary({**shuffle, "metric": type(metric).__name__, "splits": sizes})
     return bundle
 
 

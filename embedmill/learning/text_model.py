@@ -1,13 +1,14 @@
 """Latent semantic analysis: an embedding model that is learnt from the corpus itself.
 
-Spark counts the words and multiplies the weighted term matrix with a few trial directions, pass
-after pass, until these span its leading singular vectors (randomized subspace iteration). Whole
-texts are read. The model has fixed size: one vector for each of the most widespread words.
+Every word of every text is hashed, once, to one of a fixed number of features. Spark multiplies
+the weighted feature matrix with a few trial directions, pass after pass, until these span its
+leading singular vectors (randomized subspace iteration). The model has one vector for each feature
+that occurs, so its size is bounded and yet no word is left out.
 """
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,112 +16,137 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.batches import to_matrix
+from embedmill.batches import add_columns, group_values, to_blobs, to_matrix
 from embedmill.functions.geometry import unit_rows
-from embedmill.learning.passes import small_table, sum_over_batches
+from embedmill.learning.passes import small_table
 from embedmill.models import Request
 from embedmill.operators.split import DEFAULT_SEED
+from embedmill.scratch import materialize
 
 WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
-VOCABULARY_SIZE = 65_536
+N_FEATURES = 65_536
+FEATURES_PER_GROUP = 512
 SPARE_DIRECTIONS = 16
 PASSES = 3
-
-
-class Occurrences(NamedTuple):
-    """A sparse matrix: each distinct pair of a text and a known word, ordered by text."""
-
-    texts: np.ndarray
-    words: np.ndarray
+MODEL_SCHEMA = "n_features bigint, feature bigint, vector array<double>"
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """Embeds a text as the sum of its distinct words' vectors, at norm 1; zero if none is known."""
+    """Embeds a text as the sum of its features' vectors, at norm 1; zero if none is known."""
 
-    words: pa.Array
+    n_features: int
+    features: np.ndarray
     vectors: np.ndarray
     name: str = "lsa"
 
     def embed(self, request: Request) -> np.ndarray:
         """Return the leading `request.dim` elements, which carry the most meaning."""
+        if len(self.features) == 0:
+            return np.zeros((len(request.inputs), request.dim))
         if request.dim > self.vectors.shape[1]:
             raise ValueError(f"the model has only {self.vectors.shape[1]} dimensions")
-        found = _occurrences(_words(pa.array(request.inputs, pa.string())), self.words)
+        texts, features = _hashed_words(pa.array(request.inputs, pa.string()), self.n_features)
+        rows = np.searchsorted(self.features, features)
+        known = self.features.take(rows, mode="clip") == features
         columns = self.vectors[:, : request.dim]
-        return unit_rows(_gather_sums(columns, found.words, found.texts, len(request.inputs)))
+        return unit_rows(_gather_sums(columns, rows[known], texts[known], len(request.inputs)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """Return one row for each `word`, with its `vector`."""
-        return small_table(spark, word=self.words, vector=self.vectors)
+        """Return one row of `MODEL_SCHEMA` for each feature."""
+        n_features = np.full(len(self.features), self.n_features)
+        return small_table(spark, n_features=n_features, feature=self.features, vector=self.vectors)
 
     @classmethod
     def from_table(cls, table: DataFrame, name: str) -> "TextModel":
         """Read what `to_table` gave."""
-        stored = table.toArrow()
+        stored = table.toArrow().sort_by("feature")
         vectors = np.asfortranarray(to_matrix(stored["vector"]))
-        return cls(stored["word"].combine_chunks(), vectors, name)
+        n_features = pc.max(stored["n_features"]).as_py() or N_FEATURES
+        return cls(n_features, stored["feature"].to_numpy(), vectors, name)
 
 
 def train_text_model(
-    texts: DataFrame, dim: int, vocabulary_size: int = VOCABULARY_SIZE, seed: int = DEFAULT_SEED
+    texts: DataFrame, dim: int, n_features: int = N_FEATURES, seed: int = DEFAULT_SEED
 ) -> TextModel:
-    """Learn a model of `dim` dimensions from the non-null column `input`."""
-    texts = texts.select("input")
-    counts = _texts_per_word(texts).orderBy(F.desc("n_texts"), "word")
-    vocabulary = counts.limit(vocabulary_size).toArrow()
-    words = vocabulary["word"].combine_chunks()
-    vectors = np.zeros((len(words), dim), order="F")
-    if len(words) == 0:
-        return TextModel(words, vectors)
-    weights = np.log((texts.count() + 1) / vocabulary["n_texts"].to_numpy()) ** 2
-
-    shape = (len(words), min(len(words), dim + SPARE_DIRECTIONS))
+    """Learn a model of `dim` dimensions from the non-null column `input`.
+
+    More features let fewer words share a vector; training broadcasts `8 * (dim + 16)` bytes each.
+    """
+
+    def hash_words(batch: pa.RecordBatch) -> list[pa.Array]:
+        owners, features = _hashed_words(batch["input"], n_features)
+        return [group_values(pa.array(features), np.bincount(owners, minlength=len(batch)))]
+
+    hashing = add_columns(texts.select("input"), hash_words, "words array<int>", consumes=["input"])
+    hashed = materialize(hashing)
+    counts = hashed.select(F.explode("words").alias("feature")).groupBy("feature").count()
+    features, n_texts = (np.array(c, np.int64) for c in counts.toArrow().sort_by("feature").columns)
+    vectors = np.zeros((len(features), dim), order="F")
+    if len(features) == 0:
+        return TextModel(n_features, features, vectors)
+    weights = np.log((hashed.count() + 1) / n_texts) ** 2
+
+    shape = (len(features), min(len(features), dim + SPARE_DIRECTIONS))
     directions = np.random.default_rng(seed).standard_normal(shape)
     for _ in range(PASSES):
-        term = partial(_gram_product, words=words, weights=weights, directions=directions)
-        product = sum_over_batches(texts, term, shape)
+        product = _gram_product(hashed, features, weights, directions)
         directions, strengths, _ = np.linalg.svd(product, full_matrices=False)
     leading = (directions * np.sqrt(strengths))[:, :dim]
     vectors[:, : leading.shape[1]] = leading * weights[:, None]
-    return TextModel(words, vectors)
-
-
-def _texts_per_word(texts: DataFrame) -> DataFrame:
-    """Count the texts that hold each word; every batch is counted before the shuffle."""
-
-    def count(batches):
-        for batch in batches:
-            split = _words(batch["input"])
-            words = split.flatten().unique()
-            n_texts = np.bincount(_occurrences(split, words).words, minlength=len(words))
-            yield pa.record_batch({"word": words, "n_texts": n_texts})
-
-    counted = texts.mapInArrow(count, "word string, n_texts bigint").where("word != ''")
-    return counted.groupBy("word").agg(F.sum("n_texts").alias("n_texts"))
+    return TextModel(n_features, features, vectors)
 
 
 def _gram_product(
-    batch: pa.RecordBatch, words: pa.Array, weights: np.ndarray, directions: np.ndarray
+    hashed: DataFrame, features: np.ndarray, weights: np.ndarray, directions: np.ndarray
 ) -> np.ndarray:
-    """Return `A.T @ A @ directions`, where A has the batch's weighted texts as rows of norm 1."""
-    found = _occurrences(_words(batch["input"]), words)
-    squared_norms = np.bincount(found.texts, weights[found.words] ** 2, len(batch))
-    coordinates = _gather_sums(directions * weights[:, None], found.words, found.texts, len(batch))
-    coordinates /= np.where(squared_norms == 0, 1.0, squared_norms)[:, None]
-    return _gather_sums(coordinates, found.texts, found.words, len(words)) * weights[:, None]
-
-
-def _words(texts: pa.Array) -> pa.ListArray:
-    return pc.split_pattern_regex(pc.utf8_lower(texts), WORD_BREAK)
+    """Return `A.T @ A @ directions`, where A has the weighted texts as rows of norm 1.
+
+    A batch gives only the rows of the features that it holds, and Spark adds them up by feature.
+    """
+    weighted, width = np.asfortranarray(directions * weights[:, None]), directions.shape[1]
+    shared = hashed.sparkSession.sparkContext.broadcast((features, weights, weighted))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, weight, matrix = shared.value
+        for batch in filter(len, batches):
+            texts = pc.list_parent_indices(batch["words"]).to_numpy()
+            rows = np.searchsorted(known, batch["words"].flatten())
+            squared_norms = np.bincount(texts, weight[rows] ** 2, len(batch))
+            coordinates = _gather_sums(matrix, rows, texts, len(batch))
+            coordinates /= np.where(squared_norms == 0, 1.0, squared_norms)[:, None]
+            held, places = np.unique(rows, return_inverse=True)
+            sums = _gather_sums(coordinates, texts, places, len(held))
+            yield pa.record_batch({"row": held, "total": to_blobs(sums)})
+
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((FEATURES_PER_GROUP, width))
+        for part in parts:
+            group, places = np.divmod(part["row"], FEATURES_PER_GROUP)
+            np.add.at(totals, places, to_matrix(part["total"]))
+        rows = group[0] * FEATURES_PER_GROUP + np.arange(FEATURES_PER_GROUP)
+        yield pa.record_batch({"row": rows, "total": to_blobs(totals)})
+
+    schema = "row bigint, total binary"
+    parts = hashed.mapInArrow(multiply, schema).groupBy(F.expr(f"row DIV {FEATURES_PER_GROUP}"))
+    totals = parts.applyInArrow(add, schema).toArrow().sort_by("row")[: len(features)]
+    shared.unpersist()
+    return to_matrix(totals["total"]) * weights[:, None]
+
+
+def _hashed_words(texts: pa.Array, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return each distinct pair of a text's number and a feature of its words, ordered by text."""
+    split = pc.split_pattern_regex(pc.utf8_lower(texts), WORD_BREAK)
+    words = pc.dictionary_encode(split.flatten())
+    hashes = [zlib.crc32(word) % n_features if word else -1 for word in _as_bytes(words.dictionary)]
+    features = np.array(hashes, np.int64)[words.indices.to_numpy()]
+    pairs = np.sort((pc.list_parent_indices(split).to_numpy() << 32 | features)[features >= 0])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _occurrences(split: pa.ListArray, vocabulary: pa.Array) -> Occurrences:
-    numbers = pc.index_in(split.flatten(), vocabulary).fill_null(-1).to_numpy()
-    texts = np.repeat(np.arange(len(split)), split.value_lengths().to_numpy())
-    pairs = np.sort((texts << 32 | numbers)[numbers >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return Occurrences(pairs >> 32, pairs & 0xFFFFFFFF)
+def _as_bytes(words: pa.Array) -> np.ndarray:
+    return words.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
 def _gather_sums(

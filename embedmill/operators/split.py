@@ -6,13 +6,12 @@ the rows, so one count per slice is enough to give every row its exact place.
 """
 
 import math
+from abc import ABC, abstractmethod
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,6 @@ from embedmill.sizing import task_count
 
 DEFAULT_SEED = 42
 MAX_DEFAULT_TEST_ROWS = 10_000
-MAX_PERMUTED_ROWS = 1 << 25
 WHOLE_TABLE = ""
 
 # A number of test rows, or a rule that gives it from the row count; None is `default_test_size`.
@@ -35,34 +33,12 @@ def default_test_size(n_rows: int) -> int:
     return min(MAX_DEFAULT_TEST_ROWS, math.ceil(n_rows / 10))
 
 
-class SeededOrder:
-    """The shuffled order of a set of unique ids, separately for each value of `by` if given.
+class Order(ABC):
+    """An order of the rows of each group, whose first rows are held out as the test side."""
 
-    `by` is meant for a few variants of one dataset, such as its dimensions. The methods take
-    any frame that has exactly the rows of `ids`, so the counting can run on a narrow copy.
-    """
-
-    def __init__(
-        self,
-        ids: DataFrame,
-        *,
-        id_column: str = "pos",
-        seed: int = DEFAULT_SEED,
-        by: str | None = None,
-    ):
-        self._ids, self._id_column, self._by = ids, id_column, [by] if by else []
-        self._seed, self._n_slices = seed, task_count(ids)
-        self._hash = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_column).cast("string")))
-        leading_bits = F.conv(F.substring(self._hash, 1, 8), 16, 10).cast("bigint")
-        self._slice = F.shiftright(leading_bits * self._n_slices, 32).cast("int")
-        self._group = F.col(by).cast("string") if by else F.lit(WHOLE_TABLE)
-
-        counts = defaultdict(lambda: [0] * self._n_slices)
-        for group, number, n_rows in ids.groupBy(self._group, self._slice).count().collect():
-            counts[group][number] = n_rows
-        self._offsets = {group: [0, *accumulate(sizes)] for group, sizes in counts.items()}
-        self.group_sizes = {group: offsets[-1] for group, offsets in self._offsets.items()}
-        self.n_rows = sum(self.group_sizes.values())
+    def __init__(self, group: Column, group_sizes: dict[str, int]):
+        self._group, self.group_sizes = group, group_sizes
+        self.n_rows = sum(group_sizes.values())
 
     def test_sizes(self, test_size: SplitSize = None) -> dict[str, int]:
         """Return each group's test size; a fixed number must leave rows on both sides."""
@@ -84,6 +60,39 @@ class SeededOrder:
             F.when(place < n_test, place).otherwise(place - n_test).alias("idx"),
         )
 
+    @abstractmethod
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add `_place`, each row's place in the order of its group."""
+
+
+class SeededOrder(Order):
+    """The shuffled order of a set of unique ids, separately for each value of `by` if given.
+
+    `by` is meant for a few variants of one dataset, such as its dimensions. The methods take
+    any frame that has exactly the rows of `ids`, so the counting can run on a narrow copy.
+    """
+
+    def __init__(
+        self,
+        ids: DataFrame,
+        *,
+        id_column: str = "pos",
+        seed: int = DEFAULT_SEED,
+        by: str | None = None,
+    ):
+        self._ids, self._id_column, self._by = ids, id_column, [by] if by else []
+        self._n_slices = task_count(ids)
+        self._hash = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_column).cast("string")))
+        leading_bits = F.conv(F.substring(self._hash, 1, 8), 16, 10).cast("bigint")
+        self._slice = F.shiftright(leading_bits * self._n_slices, 32).cast("int")
+        group = F.col(by).cast("string") if by else F.lit(WHOLE_TABLE)
+
+        counts = defaultdict(lambda: [0] * self._n_slices)
+        for name, number, n_rows in ids.groupBy(group, self._slice).count().collect():
+            counts[name][number] = n_rows
+        self._offsets = {name: [0, *accumulate(sizes)] for name, sizes in counts.items()}
+        super().__init__(group, {name: offsets[-1] for name, offsets in self._offsets.items()})
+
     def head(self, rows: DataFrame, count: int) -> DataFrame:
         """Return the first `count` rows in order, sorting only the slices that hold them."""
         if min(count, self.n_rows) == 0:
@@ -104,7 +113,6 @@ class SeededOrder:
         return F.struct(*keys) <= constant(last.asDict(), in_slice.schema)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """Add `_place`, each row's place in the order of its group."""
         offsets = constant(self._offsets, "map<string, array<bigint>>")[self._group]
         window = Window.partitionBy("_slice", *self._by).orderBy("_hash", self._id_column)
         return (
@@ -120,29 +128,19 @@ class SeededOrder:
         return number, place - offsets[number]
 
 
-class NumpyOrder(SeededOrder):
-    """Splits by `numpy.random.RandomState(seed).permutation` of the rows in id order.
+class GivenOrder(Order):
+    """The order of a column that the caller supplies, with ties going to the smaller id.
 
-    This is the split that scikit-learn makes, so it reproduces a ground truth that was built on
-    one machine. That permutation cannot be computed in parts: every task draws all of it and
-    keeps its own slice, which is why the number of rows is limited.
+    With each row's place in another tool's permutation, it reproduces that tool's split.
     """
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        n_rows, seed = self.n_rows, self._seed
-        if self._by or n_rows > MAX_PERMUTED_ROWS:
-            raise ValueError(f"NumPy's shuffle takes one dataset of up to {MAX_PERMUTED_ROWS} rows")
-
-        def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            permutation = np.random.RandomState(seed).permutation(n_rows)
-            for places in (batch["id"].to_numpy() for batch in batches):
-                yield pa.record_batch({"_place": places, "_row": permutation[places]})
-
-        places = rows.sparkSession.range(n_rows).mapInArrow(drawn, "_place bigint, _row bigint")
-        return Ranking(self._ids, [self._id_column]).number(rows, "_row").join(places, "_row")
+    def __init__(self, ids: DataFrame, order_column: str, *, id_column: str = "pos"):
+        self._ranking = Ranking(ids, [order_column, id_column])
+        n_rows = self._ranking.n_rows
+        super().__init__(F.lit(WHOLE_TABLE), {WHOLE_TABLE: n_rows} if n_rows else {})
 
-
-SHUFFLES = {"md5": SeededOrder, "numpy": NumpyOrder}
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self._ranking.number(rows, "_place")
 
 
 def train_test_split(
@@ -169,6 +167,16 @@ def hold_out(
     return rows.where(~is_test), rows.where(is_test)
 
 
-def one_in(rows: DataFrame, stride: int, draw: str, id_column: str = "pos") -> DataFrame:
+def one_in(rows: DataFrame, stride: int, draw: str) -> DataFrame:
     """Keep about one row in `stride`. The text `draw` decides which, and partitioning does not."""
-    return rows.where(F.pmod(F.xxhash64(id_column, F.lit(draw)), F.lit(max(1, stride))) == 0)
+    return rows.where(_is_drawn(stride, draw))
+
+
+def thin_out(rows: DataFrame, stride: int, draw: str) -> DataFrame:
+    """Do as `one_in`, but keep the first row too, so that some row is left of any number."""
+    first = rows.agg(F.min("pos")).first()[0]
+    return rows.where(_is_drawn(stride, draw) | (F.col("pos") == first))
+
+
+def _is_drawn(stride: int, draw: str) -> Column:
+    return F.pmod(F.xxhash64("pos", F.lit(draw)), F.lit(max(1, stride))) == 0

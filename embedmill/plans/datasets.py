@@ -182,4 +182,4 @@ def train_text_embedder(spark: SparkSession, folder: str) -> DataFrame:
     jobs.publish_text_model(corpus, path, TEXT_MODEL_DIM)
     embedder = Embedder(jobs.load_text_model(spark, path), chunk_size=LOCAL_REQUEST_ROWS)
     inputs = corpus.select("pos", model_input().alias("input"))
-    return embed_rows(inputs, embedder, TEXT_MODEL_DIM).drop("error")
+    return embed_rows(inputs, embedder, TEXT_MODEL_DIM).select("pos", "embedding")

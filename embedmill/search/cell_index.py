@@ -1,27 +1,34 @@
-"""A partitioned index: vectors stored by cell, of which a query reads only the nearest few."""
+"""A partitioned index: vectors stored by cell, of which a query reads only the nearest few.
+
+There are about sqrt(n) cells at any size, so the share that a query reads shrinks as the dataset
+grows. The centres are a table like the vectors, and `routing` finds the nearest ones.
+"""
 
 import json
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.batches import group_values, to_matrix
-from embedmill.functions.geometry import unit_rows
-from embedmill.functions.vectors import is_zero
-from embedmill.learning.cells import MAX_CELLS, assign_cells, cell_distances, train_centres
-from embedmill.learning.passes import small_table
-from embedmill.operators.split import DEFAULT_SEED, one_in
+from embedmill.batches import to_blobs, to_matrix
+from embedmill.functions.geometry import sums_by_label
+from embedmill.learning.passes import unit_blobs
+from embedmill.operators.split import DEFAULT_SEED, one_in, thin_out
+from embedmill.scratch import materialize, stage
 from embedmill.search.exact import nearest_lists
+from embedmill.search.routing import with_buckets
 from embedmill.sizing import task_count
 from embedmill.sources import folders
 from embedmill.sources.versions import new_version, require_version, write_parquet
 
-VECTORS_SCHEMA = "pos bigint, embedding array<double>, cell int"
-CENTRES_SCHEMA = "cell int, centre array<double>"
-TRAINING_ITERATIONS = 4
+VECTORS_SCHEMA = "pos bigint, embedding binary, cell bigint"
+CENTRES_SCHEMA = "pos bigint, embedding binary"
+# Training stops once an iteration removes less than this share of the distance to the centres.
+MIN_GAIN = 0.01
 TRIAL_QUERIES = 256
 TRIAL_NEIGHBORS = 10
 TARGET_RECALL = 0.97
@@ -32,96 +39,102 @@ MIN_PROBES = 8
 
 @dataclass(frozen=True)
 class CellIndex:
-    """A stored index. `probes` is how many cells a query reads unless it is told otherwise."""
+    """A stored index. `probes` is how many cells a query reads unless it is told otherwise.
+
+    A cell is named by the `pos` of the vector that its centre started from, and none is empty.
+    """
 
     vectors: DataFrame
-    centres: np.ndarray
-    sizes: np.ndarray
+    centres: DataFrame
+    dim: int
+    n_cells: int
     probes: int
 
     @classmethod
     def build(
-        cls,
-        vectors: DataFrame,
-        output: str,
-        dim: int,
-        *,
-        max_cells: int = MAX_CELLS,
-        seed: int = DEFAULT_SEED,
+        cls, vectors: DataFrame, output: str, dim: int, *, seed: int = DEFAULT_SEED
     ) -> "CellIndex":
         """Index all usable vectors, and set `probes` by searching for some of them exactly."""
-        spark, vectors = vectors.sparkSession, vectors.select("pos", "embedding")
-        training = {"max_cells": max_cells, "iterations": TRAINING_ITERATIONS, "seed": seed}
-        centres = train_centres(vectors.where(~is_zero()), dim, **training)
-        if len(centres) == 0:
-            centres = np.zeros((1, dim))
+        spark, rows = vectors.sparkSession, materialize(unit_blobs(vectors))
+        n_rows = rows.count()
+        n_cells = math.isqrt(n_rows)
+        centres = _move_centres(rows, thin_out(rows, n_cells, f"{seed} cells"), n_cells, dim)
         with new_version(spark, output) as folder:
-            stored = write_cells(vectors, centres, folder).drop("distance")
-            sizes = np.zeros(len(centres), np.int64)
-            for cell, n_rows in stored.groupBy("cell").count().collect():
-                sizes[cell] = n_rows
-            trials = one_in(vectors, int(sizes.sum()) // TRIAL_QUERIES, f"{seed} trials")
-            probes = max(MIN_PROBES, PROBE_MARGIN * _probes_needed(trials, stored, centres))
-            settings = {"probes": probes, "sizes": sizes.tolist()}
+            # Rebalancing gathers each cell into few files, and splits a crowded one over tasks.
+            placed = _with_cell(rows, centres, n_cells, dim)
+            gathered = placed.hint("rebalance", task_count(rows), "cell")
+            stored = write_parquet(gathered, f"{folder}/vectors", ["cell"])
+            in_use = stored.selectExpr("cell AS pos").distinct()
+            centres = write_parquet(centres.join(in_use, "pos"), f"{folder}/centres")
+            index = cls(stored, centres, dim, centres.count(), MIN_PROBES)
+            index = index._calibrated(one_in(rows, n_rows // TRIAL_QUERIES, f"{seed} trials"))
+            settings = {"dim": dim, "n_cells": index.n_cells, "probes": index.probes}
             folders.create_file(spark, f"{folder}/index.json", json.dumps(settings))
-        return cls(stored, centres, sizes, probes)
+        return index
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "CellIndex":
         """Open the index that was last built at `root`."""
         folder = require_version(spark, root)
-        settings = json.loads(folders.read_text(spark, f"{folder}/index.json"))
-        centres = spark.read.schema(CENTRES_SCHEMA).parquet(f"{folder}/centres").toArrow()
         return cls(
             spark.read.schema(VECTORS_SCHEMA).parquet(f"{folder}/vectors"),
-            to_matrix(centres.sort_by("cell")["centre"]),
-            np.array(settings["sizes"]),
-            settings["probes"],
+            spark.read.schema(CENTRES_SCHEMA).parquet(f"{folder}/centres"),
+            **json.loads(folders.read_text(spark, f"{folder}/index.json")),
         )
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
-        """Return lists like `nearest_lists`, with true distances, from the probed cells only."""
-        cells = _cells_to_probe(self.centres, self.sizes, probes or self.probes, k)
-        return nearest_lists(
-            queries.withColumn("cell", F.explode(cells)),
-            self.vectors,
-            k,
-            dim=self.centres.shape[1],
-            by="cell",
-            across_groups=True,
-        )
-
-
-def write_cells(vectors: DataFrame, centres: np.ndarray, folder: str) -> DataFrame:
-    """Write `centres`, and `vectors` with one folder for each cell; return the stored vectors."""
-    spark, cells = vectors.sparkSession, np.arange(len(centres), dtype=np.int32)
-    write_parquet(small_table(spark, cell=cells, centre=centres), f"{folder}/centres")
-    # Rebalancing gathers each cell into few files, and splits a crowded cell over many tasks.
-    gathered = assign_cells(vectors, centres).hint("rebalance", task_count(vectors), "cell")
-    return write_parquet(gathered, f"{folder}/vectors", ["cell"])
-
-
-def _cells_to_probe(centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> Column:
-    """List a query's `probes` nearest cells that hold rows, and more until they hold k."""
-    filled = np.flatnonzero(sizes).astype(np.int32)
-
-    @F.arrow_udf("array<int>")
-    def nearest(embeddings: pa.Array) -> pa.Array:
-        distances = cell_distances(unit_rows(to_matrix(embeddings)), centres[filled])
-        cells = filled[distances.argsort(axis=1, kind="stable")]
-        rows_before = sizes[cells].cumsum(axis=1) - sizes[cells]
-        chosen = (np.arange(len(filled)) < probes) | (rows_before < k)
-        return group_values(pa.array(cells[chosen]), chosen.sum(axis=1))
-
-    return nearest("embedding")
-
-
-def _probes_needed(trials: DataFrame, stored: DataFrame, centres: np.ndarray) -> int:
-    """Return how many cells the few trial rows need for `TARGET_RECALL` of their neighbours."""
-    queries = trials.selectExpr("pos AS trial", "embedding AS query", "embedding")
-    lists = nearest_lists(queries, stored, TRIAL_NEIGHBORS + 1, dim=centres.shape[1])
-    needed = [0]
-    for query, cells in lists.select("query", "hits.cell").collect():
-        distances = cell_distances(unit_rows([query]), centres)[0]
-        needed.extend(np.searchsorted(np.sort(distances), distances[cells[1:]]) + 1)
-    return int(np.quantile(needed, TARGET_RECALL, method="higher"))
+        """Give each `query_id` lists like `nearest_lists`, from at least k of the nearest cells."""
+        probed = self._probed(queries, max(k, probes or self.probes))
+        visits = probed.selectExpr("query_id", "explode(cells) AS cell", "embedding")
+        search = {"dim": self.dim, "by": "cell", "across_groups": True}
+        return nearest_lists(materialize(visits), self.vectors, k, **search)
+
+    def _probed(self, queries: DataFrame, probes: int) -> DataFrame:
+        asking = queries.selectExpr("query_id AS pos", "embedding")
+        routed = with_buckets(asking, self.centres, self.n_cells, probes, self.dim)
+        return routed.selectExpr("pos AS query_id", "buckets AS cells", "embedding")
+
+    def _calibrated(self, trials: DataFrame) -> "CellIndex":
+        """Double the probes until they hold `TARGET_RECALL` of the trial rows' neighbours."""
+        trials, probes = materialize(trials.toDF("query_id", "embedding")), self.probes
+        truth = materialize(nearest_lists(trials, self.vectors, TRIAL_NEIGHBORS + 1, dim=self.dim))
+        found = "avg(size(filter(hits, hit -> array_contains(cells, hit.cell))) / size(hits))"
+        while probes < self.n_cells:
+            probed = self._probed(trials, probes // PROBE_MARGIN).join(truth, "query_id")
+            if probed.selectExpr(f"coalesce({found}, 1)").first()[0] >= TARGET_RECALL:
+                break
+            probes *= 2
+        return replace(self, probes=probes)
+
+
+def _with_cell(rows: DataFrame, centres: DataFrame, n_cells: int, dim: int) -> DataFrame:
+    routed = with_buckets(rows, centres, n_cells, 1, dim)
+    return routed.selectExpr("pos", "embedding", "buckets[0] AS cell")
+
+
+def _move_centres(rows: DataFrame, centres: DataFrame, n_cells: int, dim: int) -> DataFrame:
+    """Run spherical k-means on unit vectors until it converges; a centre is its cell's sum."""
+
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells, labels = np.unique(batch["cell"], return_inverse=True)
+            sums = to_blobs(sums_by_label(to_matrix(batch["embedding"]), labels, len(cells)))
+            yield pa.record_batch({"pos": cells, "embedding": sums, "n": np.bincount(labels)})
+
+    def add_cell(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(dim), 0
+        for part in parts:
+            total += to_matrix(part["embedding"]).sum(axis=0)
+            n += part["n"].sum().as_py()
+        # The cosines of unit vectors with their sum add up to its length.
+        figures = {"n": [n], "distance": [n - np.linalg.norm(total)]}
+        yield pa.record_batch({"pos": part["pos"][:1], "embedding": [total.tobytes()], **figures})
+
+    sums, distance = f"{CENTRES_SCHEMA}, n bigint", math.inf
+    centres = materialize(centres)
+    while True:
+        parts = _with_cell(rows, centres, n_cells, dim).mapInArrow(add_batches, sums)
+        centres = stage(parts.groupBy("pos").applyInArrow(add_cell, f"{sums}, distance double"))
+        earlier, distance = distance, centres.agg(F.sum("distance") / F.sum("n")).first()[0] or 0
+        if distance <= 1e-9 or distance >= earlier * (1 - MIN_GAIN):
+            return centres.select("pos", "embedding")

@@ -1,5 +1,7 @@
 """Downloaded files, whose rows may have no order but the one in which they are stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,17 @@ def read_snapshot(spark: SparkSession, path: str, file_format: str, split: str)
     return in_stored_order(records, "row_no").withColumn("split_name", F.lit(split))
 
 
-def read_vectors(spark: SparkSession, path: str, id_column: str = "pos") -> DataFrame:
-    """Read a dataset's id and `embedding`; one without that id is numbered in its stored order."""
-    if id_column in read_table(spark, path).columns:
-        return read_table(spark, path, f"`{id_column}` bigint, embedding array<double>")
-    vectors = read_table(spark, path, "embedding array<double>")
-    placed = vectors.select("_metadata.file_path", "_metadata.row_index", "embedding")
-    return number_rows(placed, ["file_path", "row_index"], id_column).select(id_column, "embedding")
+def read_vectors(
+    spark: SparkSession, path: str, id_column: str = "pos", carry: Sequence[str] = ()
+) -> DataFrame:
+    """Read a dataset's id, `embedding` and `carry`; without that id it is numbered as stored."""
+    stored = read_table(spark, path)
+    values = [*carry, F.col("embedding").cast("array<double>")]
+    if id_column in stored.columns:
+        return stored.select(F.col(id_column).cast("bigint"), *values)
+    order = ["file_path", "row_index"]
+    placed = stored.select(*(f"_metadata.{name}" for name in order), *values)
+    return number_rows(placed, order, id_column).select(id_column, *carry, "embedding")
 
 
 def in_stored_order(records: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from embedmill.learning.passes import unit_blobs
 from embedmill.operators.split import one_in
 from embedmill.plans import indexes
-from embedmill.search import graph_index, knn_graph
+from embedmill.search import graph_index, knn_graph, routing
 from embedmill.search.cell_index import CellIndex
 from embedmill.search.compressed import CodeIndex
 from embedmill.search.exact import ranked
@@ -57,11 +57,16 @@ def test_the_cell_index_finds_nine_in_ten(spark, folder):
     assert recall(result, "query_id", "pos", *query_distances(folder)) >= 0.9
 
 
-def test_a_stored_cell_index_reads_a_share_of_the_rows(spark, output):
+@pytest.mark.parametrize("direct_pivots", [routing.DIRECT_PIVOTS, 40])
+def test_a_stored_cell_index_reads_a_share_of_the_rows(spark, monkeypatch, output, direct_pivots):
+    monkeypatch.setattr(routing, "DIRECT_PIVOTS", direct_pivots)
+    monkeypatch.setattr(routing, "PIVOTS_PER_COARSE_PIVOT", 8)
     vectors, queries = clustered(4000), clustered(50, seed=1)
     CellIndex.build(vector_table(spark, vectors), output, 12)
-    lists = CellIndex.open(spark, output).search(vector_table(spark, queries, "query"), 10)
-    assert recall(ranked(lists), "query", "pos", brute_force.distances(queries, vectors)) >= 0.9
+    index = CellIndex.open(spark, output)
+    lists = index.search(vector_table(spark, queries, "query_id"), 10)
+    assert index.n_cells == pytest.approx(np.sqrt(len(vectors)), rel=0.3)
+    assert recall(ranked(lists), "query_id", "pos", brute_force.distances(queries, vectors)) >= 0.9
     assert lists.agg(F.avg("n_candidates")).first()[0] < len(vectors) / 4
 
 
@@ -72,23 +77,30 @@ def test_the_neighbour_graph_finds_nine_in_ten(spark, folder):
 
 
 def test_the_graph_holds_with_coarse_pivots_split_buckets_and_a_poor_start(spark, monkeypatch):
-    limits = {
-        "DIRECT_PIVOTS": 20,
-        "PIVOTS_PER_COARSE_PIVOT": 4,
-        "MAX_BLOCK_ROWS": 150,
-        "BUCKETS_PER_ROW": 1,
-    }
-    for name, value in limits.items():
-        monkeypatch.setattr(knn_graph, name, value)
+    monkeypatch.setattr(routing, "DIRECT_PIVOTS", 20)
+    monkeypatch.setattr(routing, "PIVOTS_PER_COARSE_PIVOT", 4)
+    monkeypatch.setattr(knn_graph, "MAX_BLOCK_ROWS", 150)
+    monkeypatch.setattr(knn_graph, "BUCKETS_PER_ROW", 1)
     vectors = clustered(3000)
     vectors[::3], vectors[1::100] = vectors[0], 0.0
     lists = knn_graph.knn_graph(vector_table(spark, vectors), 10, dim=12)
     assert graph_recall(ranked(lists), vectors) >= 0.9
 
 
+@pytest.mark.parametrize("n_rows", [1, 5, 200])
+def test_few_rows_go_through_buckets_and_entries_like_many(spark, monkeypatch, output, n_rows):
+    searched, search = [], knn_graph._lists_within_buckets
+    monkeypatch.setattr(
+        knn_graph, "_lists_within_buckets", lambda *given: searched.append(1) or search(*given)
+    )
+    index = GraphIndex.build(vector_table(spark, clustered(n_rows)), output, 12)
+    assert searched and 1 <= index.entries.count() <= 1 + n_rows // 10
+    assert index.layers[0].where(F.size("links") >= min(12, n_rows - 1)).count() == n_rows
+
+
 def test_copies_of_one_vector_spread_over_many_buckets(spark):
     rows = unit_blobs(vector_table(spark, np.ones((6400, 12))))
-    bucketed = knn_graph._with_buckets(rows, one_in(rows, 64, "pivots"), 100, 1, 12)
+    bucketed = routing.with_buckets(rows, one_in(rows, 64, "pivots"), 100, 1, 12)
     assert bucketed.groupBy("buckets").count().agg(F.max("count")).first()[0] < 200
 
 
@@ -109,6 +121,9 @@ def test_a_stored_graph_is_searched_down_through_its_layers(spark, monkeypatch,
     assert len(index.layers) == 2
     found = ranked(index.search(vector_table(spark, queries, "query_id"), 10, dim=12))
     assert recall(found, "query_id", "pos", brute_force.distances(queries, vectors)) >= 0.9
+    # The same queries among many copies of one, which settle all at once.
+    crowd = vector_table(spark, np.vstack([queries, queries[[0] * 2000]]), "query_id")
+    assert tuples(ranked(index.search(crowd, 10, dim=12)).where("query_id < 20")) == tuples(found)
 
 
 def test_codes_alone_give_close_estimates_and_a_good_shortlist(spark, folder):

@@ -12,6 +12,7 @@ from embedmill.jobs.embed import embed_corpus
 from embedmill.learning import passes
 from embedmill.learning.axes import fit_principal_axes
 from embedmill.learning.quantizer import train_codebooks
+from embedmill.learning.text_model import train_text_model
 from embedmill.models import Request
 from embedmill.operators.embedding import Embedder
 from embedmill.plans import datasets, indexes
@@ -138,3 +139,9 @@ def test_a_stored_text_model_serves_the_embedding_job(spark, tmp_path, output):
     assert unseen.any() and not unknown.any() and not blank.any()
     rows = embed_corpus(corpus, output, Embedder(model), [64]).rows()
     assert rows.where("pos = 3").first().embedding == unseen.tolist()
+
+
+def test_every_word_counts_however_many_there_are(spark):
+    texts = spark.range(70_000).selectExpr("concat('word', id) AS input")
+    vectors = train_text_model(texts, 4).embed(Request([f"word{n}" for n in range(70_000)], 4))
+    np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1)

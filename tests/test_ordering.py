@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from embedmill.operators import joins, ordering, split
 from embedmill.operators.corpus import first_rows
 from embedmill.operators.ordering import Ranking, number_rows
-from embedmill.operators.split import NumpyOrder, SeededOrder, hold_out, train_test_split
+from embedmill.operators.split import GivenOrder, SeededOrder, hold_out, train_test_split
 from tests.brute_force import shuffled
 from tests.doubles import final_plan, tuples
 
@@ -77,10 +77,10 @@ def test_all_forms_of_the_split_agree_with_one_sort(spark, many_tasks):
     assert [row.pos for row in SeededOrder(rows).head(rows, 90).collect()] == order[:90]
 
 
-def test_the_numpy_order_follows_the_legacy_permutation(spark):
-    rows = spark.range(0, 3000, 10).toDF("pos")
-    sides = NumpyOrder(rows, seed=12345).split(rows, test_size=7)
+def test_a_given_order_reproduces_another_tools_permutation(spark):
     permuted = (10 * np.random.RandomState(12345).permutation(300)).tolist()
+    rows = spark.createDataFrame(sorted(zip(permuted, range(300))), "pos bigint, place int")
+    sides = GivenOrder(rows, "place").split(rows, test_size=7)
     assert tuples(sides.where("side = 'test'"), "idx", "pos") == list(enumerate(permuted[:7]))
     assert tuples(sides.where("side = 'train'"), "idx", "pos") == list(enumerate(permuted[7:]))
 
