@@ -58,10 +58,13 @@ def failed_starts(reports: DataFrame) -> DataFrame:
 def retry_status(files: DataFrame) -> DataFrame:
     """Rate the newest report of each folder and dimension as "corrupt", "clean" or "retry"."""
     starts = F.transform("report.failed_chunks.chunk_start", _whole_number)
-    reports = newest_reports(files).groupBy("folder", "dim", "n_reports", "file_path")
-    reports = reports.agg(
-        F.expr("bool_and(report IS NOT NULL) AS readable"),
-        F.flatten(F.collect_list(starts)).alias("starts"),
+    reports = newest_reports(files).select(
+        "folder",
+        "dim",
+        "n_reports",
+        "file_path",
+        F.isnotnull("report").alias("readable"),
+        F.coalesce(starts, F.array()).alias("starts"),
     )
     return reports.selectExpr(
         "* EXCEPT (readable, starts)",

@@ -4,16 +4,18 @@ Spark's writers choose file names themselves and its readers skip empty files, s
 reports go through Arrow's file systems instead. Paths must be qualified (`folders.qualified`).
 """
 
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from embedmill.batches import add_columns, slices
+from embedmill.batches import add_columns
 from embedmill.scratch import materialize
 from embedmill.sources import folders
 
@@ -43,24 +45,37 @@ class Files:
 
     def write(self, uri: str, content: bytes) -> None:
         """Write a file so that it appears under its name complete or not at all."""
+        self.write_pieces(uri, [content])
+
+    def write_pieces(self, uri: str, pieces: Iterable[bytes]) -> None:
+        """Do as `write` for content that is never in memory as a whole."""
         store, path = self._locate(uri)
         folder, _, name = path.rpartition("/")
         unfinished = f"{folder}/.{name}.{uuid4().hex}.tmp"
         store.create_dir(folder)
         try:
             with store.open_output_stream(unfinished, compression=None) as sink:
-                sink.write(content)
+                for piece in pieces:
+                    sink.write(piece)
             store.move(unfinished, path)
         except BaseException:
             with suppress(OSError):
                 store.delete_file(unfinished)
             raise
 
-    def listing(self, folder: str) -> list[fs.FileInfo]:
-        """List the files directly inside a folder; an absent folder is empty."""
+    def listing(self, folder: str) -> Iterator[list[fs.FileInfo]]:
+        """List the files directly inside a folder, in pieces; an absent folder is empty.
+
+        A mounted folder is read piece by piece. Arrow can list other stores only as a whole.
+        """
         store, path = self._locate(folder)
-        entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return [entry for entry in entries if entry.is_file]
+        if isinstance(store, fs.LocalFileSystem) and os.path.isdir(path):
+            entries = (store.get_file_info(entry.path) for entry in os.scandir(path))
+        else:
+            entries = iter(store.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+        files = (entry for entry in entries if entry.is_file)
+        while piece := list(islice(files, LISTING_BATCH_ROWS)):
+            yield piece
 
     def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         scheme, authority, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", uri).groups()
@@ -77,14 +92,14 @@ def list_files(spark: SparkSession, *paths: str) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (uris[number] for batch in batches for number in batch["id"].to_pylist()):
-            entries = Files().listing(folder)
-            columns = {
-                "file_path": [f"{folder}/{entry.base_name}" for entry in entries],
-                "file_name": [entry.base_name for entry in entries],
-                "modified_at": pa.array([e.mtime for e in entries], pa.timestamp("us", "UTC")),
-                "n_bytes": [entry.size for entry in entries],
-            }
-            yield from slices(pa.record_batch(columns), LISTING_BATCH_ROWS)
+            for entries in Files().listing(folder):
+                columns = {
+                    "file_path": [f"{folder}/{entry.base_name}" for entry in entries],
+                    "file_name": [entry.base_name for entry in entries],
+                    "modified_at": pa.array([e.mtime for e in entries], pa.timestamp("us", "UTC")),
+                    "n_bytes": [entry.size for entry in entries],
+                }
+                yield pa.record_batch(columns)
 
     listing = spark.range(0, len(uris), 1, len(uris)).mapInArrow(listed, LISTING_SCHEMA)
     return materialize(listing.repartition(spark.sparkContext.defaultParallelism, "file_path"))
@@ -98,16 +113,3 @@ def with_content(listing: DataFrame) -> DataFrame:
         return [[files.read(path)[0] for path in batch["file_path"].to_pylist()]]
 
     return add_columns(listing, read, "content binary", batch_rows=lambda _: FILES_PER_BATCH)
-
-
-def write_files(rows: DataFrame) -> DataFrame:
-    """Write each row's `content` to its `file_path` now; return the rows with `n_bytes`."""
-
-    def write(batch: pa.RecordBatch) -> list[list[int]]:
-        files = Files()
-        contents = batch["content"].to_pylist()
-        for path, content in zip(batch["file_path"].to_pylist(), contents):
-            files.write(path, content)
-        return [[len(content) for content in contents]]
-
-    return materialize(add_columns(rows, write, "n_bytes bigint", consumes=["content"]))

@@ -1,23 +1,29 @@
 """Run reports: JSON objects with a summary and the lists of successful and failed chunks.
 
-A report is one file. Only a run with more than `ENTRIES_PER_PAGE` chunks continues its lists in
-further files of the same form, `<report>.page-<n>`, so that no task has to hold a whole run.
+A report is one complete file at any size. Its entries are rendered and put in order by many tasks,
+as fragments of bounded size, and the task that writes the file only streams these into it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embedmill.batches import group_values, split_by
 from embedmill.functions.clock import utc_iso
 from embedmill.functions.names import report_name, report_path_fields
 from embedmill.operators.ledger import summarize_runs
-from embedmill.operators.ordering import number_rows
 from embedmill.scratch import materialize
-from embedmill.sources.files import list_files, with_content, write_files
+from embedmill.sources.files import Files, list_files, with_content
 
-ENTRIES_PER_PAGE = 100_000
-PAGE_SUFFIX = r"\.page-[0-9]+\z"
+LISTS = ("successful_chunks", "failed_chunks")
+ENTRY_BREAK = ",\n    "
+# Section 0 of a report is its heading, and the others are its `LISTS`.
+LINE_ORDER = ("run", "section", "unplaced", "chunk_start", "outcome_id")
 
 # A failed chunk's start is a number, or a text such as "unknown_3" after a lost worker.
 ENTRY = "struct<rows: bigint, chunk_start: variant, filename: string, error: string>"
@@ -35,13 +41,9 @@ STRICT_JSON = {
 
 
 def read_report_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read the reports in folders as `file_path` and `body`; pages carry their report's path."""
+    """Read the reports in folders as `file_path`, `modified_at` and `body`."""
     listing = list_files(spark, *paths).where(F.col("file_name").startswith("progress_report_"))
-    return with_content(listing).select(
-        F.regexp_replace("file_path", PAGE_SUFFIX, "").alias("file_path"),
-        "modified_at",
-        F.col("content").cast("string").alias("body"),
-    )
+    return with_content(listing).selectExpr("file_path", "modified_at", "string(content) AS body")
 
 
 def named_reports(files: DataFrame) -> DataFrame:
@@ -73,35 +75,64 @@ def write_reports(outcomes: DataFrame, run_key: Sequence[str] = ()) -> DataFrame
     """
     key = [*run_key, "folder", "dim"]
     summaries = materialize(summarize_runs(outcomes, key).withColumn("report_name", report_name()))
-    n_entries = F.expr("successful_chunks + failed_chunks")
-    entries = outcomes.withColumn("unplaced", F.isnull("chunk_start"))
-    order = ["unplaced", "chunk_start", "outcome_id"]
-    if summaries.where(n_entries > ENTRIES_PER_PAGE).isEmpty():
-        entries = entries.withColumn("page", F.lit(0))
-    else:
-        numbered = number_rows(entries, order, "entry_no", group_by=key)
-        entries = numbered.withColumn("page", F.expr(f"entry_no DIV {ENTRIES_PER_PAGE}"))
-
-    entry = F.struct(*order, "success", "n_rows", "file_name", "error")
-    pages = entries.groupBy(*key, "page").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    document = F.struct(
+    run = F.to_json(F.struct(*key)).alias("run")
+    heading = F.struct(
         utc_iso("finished_at").alias("timestamp"),
         F.col("dim").alias("embedding_dimension"),
-        F.struct("successful_chunks", "failed_chunks", "total_rows_processed").alias("summary"),
-        F.ceil(n_entries / ENTRIES_PER_PAGE).alias("pages"),
-        F.expr(
-            """transform(filter(entries, e -> e.success), e ->
-                   struct(e.success, e.n_rows AS rows, e.chunk_start, e.file_name AS filename))"""
-        ).alias("successful_chunks"),
-        F.expr(
-            """transform(filter(entries, e -> NOT e.success), e ->
-                   struct(e.success, 0L AS rows, e.chunk_start, e.error))"""
-        ).alias("failed_chunks"),
+        F.struct(*LISTS, "total_rows_processed").alias("summary"),
+    )
+    headings = summaries.select(
+        run,
+        F.lit(0).alias("section"),
+        F.concat_ws("/", "folder", "report_name").alias("file_path"),
+        F.to_json(heading, {"pretty": "true"}).alias("text"),
     )
-    body = F.to_json(document, {"pretty": "true", "ignoreNullFields": "false"})
-    path = "concat(folder, '/', report_name, IF(page = 0, '', format_string('.page-%06d', page)))"
-    files = pages.join(summaries, key).select(
-        F.expr(path).alias("file_path"), body.cast("binary").alias("content")
+    done = F.expr("struct(success, n_rows AS rows, chunk_start, file_name AS filename)")
+    failed = F.expr("struct(success, 0L AS rows, chunk_start, error)")
+    done, failed = (F.to_json(entry, {"ignoreNullFields": "false"}) for entry in (done, failed))
+    entries = outcomes.select(
+        run,
+        F.expr("IF(success, 1, 2) AS section"),
+        F.isnull("chunk_start").alias("unplaced"),
+        "chunk_start",
+        "outcome_id",
+        F.when(F.col("success"), done).otherwise(failed).alias("text"),
     )
-    write_files(files)
+    lines = entries.unionByName(headings, allowMissingColumns=True).orderBy(*LINE_ORDER)
+    fragments = lines.mapInArrow(_join_lines, lines.schema)
+    by_report = fragments.repartition("run").sortWithinPartitions(*LINE_ORDER)
+    materialize(by_report.mapInArrow(_stream_reports, "file_path string"))
     return summaries
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a batch's ordered lines of each section into one, which sorts as the first of them."""
+    for batch in filter(len, batches):
+        runs = (lines for _, lines in split_by(batch, "run"))
+        sections = [lines for run in runs for _, lines in split_by(run, "section")]
+        texts = pc.binary_join(group_values(batch["text"], list(map(len, sections))), ENTRY_BREAK)
+        firsts = pa.concat_batches([lines[:1] for lines in sections])
+        yield firsts.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
+def _stream_reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, fragments = Files(), (row for batch in batches for row in batch.to_pylist())
+    for _, own in groupby(fragments, itemgetter("run")):
+        heading = next(own)
+        files.write_pieces(heading["file_path"], map(str.encode, _report(heading["text"], own)))
+        yield pa.record_batch({"file_path": [heading["file_path"]]})
+
+
+def _report(heading: str, fragments: Iterable[dict]) -> Iterator[str]:
+    """Yield the text of a report: the object `heading`, opened again to take the lists."""
+    yield heading.removesuffix("}").rstrip()
+    fragments = chain(fragments, [{"section": None}])
+    fragment = next(fragments)
+    for section, name in enumerate(LISTS, 1):
+        yield f',\n  "{name}" : ['
+        separator = ENTRY_BREAK.lstrip(",")
+        while fragment["section"] == section:
+            yield separator + fragment["text"]
+            separator, fragment = ENTRY_BREAK, next(fragments)
+        yield "\n  ]"
+    yield "\n}\n"

@@ -42,20 +42,25 @@ def test_every_run_gets_its_own_ordered_report(outcomes, output):
             assert starts == sorted(starts, key=lambda start: (start is None, start or 0))
 
 
-def test_a_long_report_continues_on_pages_that_read_back_as_one(
-    spark, monkeypatch, outcomes, output
-):
-    monkeypatch.setattr(reports, "ENTRIES_PER_PAGE", 7)
-    run = outcomes.where("run_id = 1 AND model = 'm1' AND dim = 8").distinct()
+def test_a_long_report_is_one_complete_file(spark, output):
+    run = spark.range(100_010).selectExpr(
+        "id AS outcome_id", "1L AS run_id", "'m1' AS model", "8 AS dim", "50 * id AS chunk_start",
+        "id < 100005 AS success", "IF(success, 50L, 0L) AS n_rows", "1 AS attempts",
+        "IF(success, 'shard', NULL) AS file_name", "IF(success, NULL, 'made up') AS error",
+        "timestamp_seconds(0) AS finished_at",
+    )
     (summary,) = write_run_reports(run, output).collect()
+    (path,) = local(summary.folder).iterdir()
+    report = json.loads(path.read_text())
+    done, failed = ([entry["chunk_start"] for entry in report[name]] for name in reports.LISTS)
+    assert done + failed == list(range(0, 50 * 100_010, 50)) and len(failed) == 5
+
     files = reports.read_report_files(spark, summary.folder)
-    assert files.count() == -(-run.count() // 7) > 3
+    assert tuples(retry_status(files), "status", "retry_starts") == [("retry", failed)]
+    entries = scan_run_reports(files, f"{output}/bad")
+    assert entries.select("success", "entry_no").distinct().count() == 100_010
     columns = ["success", "chunk_start", "n_rows", "error"]
-    assert tuples(scan_run_reports(files, f"{output}/bad"), *columns) == tuples(run, *columns)
-    (status,) = retry_status(files).collect()
-    failed = [row.chunk_start for row in run.where("NOT success").collect()]
-    assert status.retry_starts == sorted(set(failed) - {None})
-    assert (status.n_reports, status.unknown_failures) == (1, failed.count(None))
+    assert entries.select(columns).exceptAll(run.select(columns)).isEmpty()
 
 
 def test_unreadable_reports_are_quarantined(spark, awkward_tables, output):
