@@ -1,17 +1,22 @@
 """The names of shards, run reports and datasets, and what can be read back from them."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from embedmill.functions.clock import utc_stamp
 
 # The file and dataset name formats, and the patterns that recognise them.
-SHARD_FORMAT = "embedded_dim_%d_%d_%d.npy"
+SHARD_PREFIX = "embedded"
+SHARD_FORMAT = SHARD_PREFIX + "_dim_%d_%d_%d.npy"
 REPORT_FORMAT = "progress_report_dim_%d_%s.json"
 DATASET_FORMAT = "corpus-%s-%dd"
 TEMPORARY_SUFFIX = ".tmp"
 NUMBER = "(0|[1-9][0-9]*)"
-SHARD_PATTERN = rf"\Aembedded_dim_{NUMBER}_{NUMBER}_{NUMBER}\.npy(?:\.tmp)?\z"
+SHARD_PATTERN = rf"\A{SHARD_PREFIX}_dim_{NUMBER}_{NUMBER}_{NUMBER}\.npy(?:\.tmp)?\z"
 REPORT_PATTERN = rf"(?s)\A(.+)/progress_report_dim_{NUMBER}_[0-9]{{8}}_[0-9]{{6}}\.json\z"
 
 
@@ -22,6 +27,17 @@ def shard_name(
     return F.format_string(SHARD_FORMAT, dim, start, n_rows)
 
 
+def is_of_dimension(dims: Sequence[int]) -> Column:
+    """Tell by its start whether `file_name` is of one of `dims`; such a test reaches the scan."""
+    starts = (F.col("file_name").startswith(f"{SHARD_PREFIX}_dim_{dim}_") for dim in dims)
+    return reduce(or_, starts, F.lit(False))
+
+
+def with_prefix(old: str, new: str) -> Column:
+    """Give a `file_name` that starts with the prefix `old` the prefix `new` instead."""
+    return F.concat(F.lit(new), F.substr("file_name", F.lit(len(old) + 1)))
+
+
 def shard_name_fields(file_name: str = "file_name") -> dict[str, Column]:
     """Read `dim`, `chunk_start` and `n_rows` from the name of a shard or of its temporary file."""
     return {

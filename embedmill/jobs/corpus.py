@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embedmill.operators.corpus import DEFAULT_SPLIT, position_corpus, select_split
 from embedmill.operators.edits import merge_edits, next_position
-from embedmill.scratch import stage
-from embedmill.sizing import concurrently
+from embedmill.scratch import materialize, stage
+from embedmill.sizing import concurrently, task_count
 from embedmill.sources import folders
 from embedmill.sources.corpus_csv import (
     accepted_records,
@@ -37,23 +37,35 @@ def store_corpus(
     snapshot: DataFrame, output: str, split: str = DEFAULT_SPLIT, limit: int | None = None
 ) -> DataFrame:
     """Write the complete rows among a split's first `limit` as a table with positions."""
-    corpus = position_corpus(select_split(snapshot, split), limit)
-    return write_table(corpus.select("pos", *CORPUS_FIELDS), output)
+    corpus = position_corpus(select_split(snapshot, split), limit).select("pos", *CORPUS_FIELDS)
+    return write_table(corpus, output, settings={"split": split, "limit": limit})
 
 
 def prepare_corpus(
     snapshot: DataFrame, output: str, split: str = DEFAULT_SPLIT, limit: int | None = None
 ) -> DataFrame:
-    """Write the corpus to `<output>/table` and `<output>/csv`, and return the stored table."""
-    corpus = store_corpus(snapshot, f"{output}/table", split, limit)
-    export_csv(corpus, f"{output}/csv")
-    return corpus
+    """Write the corpus to `<output>/table` and `<output>/csv`, and return the stored table.
+
+    Numbering leaves the rows in order, so both forms are written from that one shuffle.
+    """
+    corpus = position_corpus(select_split(snapshot, split), limit)
+    ordered = materialize(corpus.select("pos", *CORPUS_FIELDS))
+    writes = [
+        lambda: write_table(ordered, f"{output}/table"),
+        lambda: _replace_csv(ordered, f"{output}/csv"),
+    ]
+    return concurrently(snapshot.sparkSession, writes)[0]
 
 
 def export_csv(corpus: DataFrame, output: str) -> str:
     """Replace the CSV copy of a corpus at `output`, and return the folder of its files."""
-    with new_version(corpus.sparkSession, output) as folder:
-        write_corpus_csv(corpus, folder)
+    ranges = corpus.repartitionByRange(task_count(corpus), "pos")
+    return _replace_csv(ranges.sortWithinPartitions("pos"), output)
+
+
+def _replace_csv(ordered: DataFrame, output: str) -> str:
+    with new_version(ordered.sparkSession, output) as folder:
+        write_corpus_csv(ordered, folder)
     return folder
 
 

@@ -2,44 +2,48 @@
 
 A task stores each shard as soon as the model has answered. Whatever stops a run, from a lost
 executor to a lost cluster, the next attempt finds those shards and does not pay for them again.
+A run goes in waves of consecutive chunks, so that no task grows with the corpus, and each wave
+adds its outcomes to the ledger before the next one starts.
 """
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.batches import add_columns
 from embedmill.functions.names import REPORT_FORMAT, shard_name
-from embedmill.functions.text import fingerprint
 from embedmill.models import Request
 from embedmill.operators.chunks import (
+    chunk_grid,
     flatten_chunks,
     for_each_dim,
     request_batches,
+    request_fingerprint,
     row_range,
     rows_of_chunks,
 )
-from embedmill.operators.edits import stale_rows
+from embedmill.operators.edits import edited_rows, stale_chunks
 from embedmill.operators.embedding import Embedder, embed_by_halving, requests_of
-from embedmill.operators.ledger import stale_shards
+from embedmill.operators.ledger import outdated_chunks
 from embedmill.operators.reports import failed_starts, newest_reports, unreadable_reports
 from embedmill.operators.shards import expected_shards
-from embedmill.scratch import materialize
-from embedmill.sizing import broadcast_if_small
+from embedmill.scratch import materialize, stage
 from embedmill.sources import folders, npy
 from embedmill.sources.files import Files
 from embedmill.sources.reports import named_reports, write_reports
 from embedmill.sources.shards import LEDGER, REVISIONS, ShardFolder, load_shards
-from embedmill.sources.versions import commit, committed, write_table
+from embedmill.sources.versions import commit, committed, new_version, write_table
 
 REPORTS = "reports"
 UNREADABLE_REPORTS = "unreadable_reports"
+CHUNKS_PER_TASK = 1024
 
 log = logging.getLogger(__name__)
 
@@ -76,31 +80,35 @@ def embed_corpus(
     nrows: int | None = None,
     archived: DataFrame | None = None,
     carry: Sequence[str] = (),
+    shard_prefix: str | None = None,
 ) -> EmbeddingRun:
     """Embed every chunk that has no shard in `output` yet, with one request for each of `dims`.
 
     `archived` lists, by `file_name`, shards of this folder that are kept elsewhere. A chunk that
-    keeps failing is recorded and does not fail the job. The outcomes are added to
-    `<output>/ledger`, and the report to `<output>/reports`.
+    keeps failing is recorded and does not fail the job. The outcomes are added to the folder's
+    ledger, and the report to `<output>/reports`. For `shard_prefix` see `ShardFolder`.
     """
-    spark = corpus.sparkSession
-    shards = ShardFolder(spark, output)
-    rows = row_range(corpus, skiprows, nrows, embedder.chunk_size)
-    finished = [] if archived is None else [archived.select("file_name")]
-    if folders.exists(spark, shards.path):
-        wanted = expected_shards(rows, dims, embedder.chunk_size).select("file_name")
-        finished.append(materialize(shards.existing(wanted)))
+    spark, run_id = corpus.sparkSession, time.time_ns()
+    shards = ShardFolder(spark, output, shard_prefix)
+    is_resumed = folders.exists(spark, shards.path)
     shards.claim_for(embedder.model.name)
 
-    requests = request_batches(rows, embedder.chunk_size, carry)
-    requests = for_each_dim(requests.withColumn("input_hash", fingerprint("inputs")), dims)
-    requests = requests.withColumn("file_name", shard_name())
-    for names in finished:
-        marked = requests.join(names.withColumn("done", F.lit(True)), "file_name", "left")
-        requests = marked.withColumn("inputs", F.expr("IF(done, NULL, inputs)")).drop("done")
-    outcomes = _as_ledger(_store_shards(requests, shards.path, embedder), embedder.model.name)
-    outcomes = write_table(outcomes, f"{shards.path}/{LEDGER}")
-    return EmbeddingRun(shards, outcomes, _report(outcomes, f"{shards.path}/{REPORTS}", dims))
+    waves = []
+    for rows in _waves(row_range(corpus, skiprows, nrows, embedder.chunk_size), embedder):
+        finished = [] if archived is None else [archived.select("file_name")]
+        if is_resumed:
+            wanted = expected_shards(rows, dims, embedder.chunk_size).select("file_name")
+            finished.append(materialize(shards.existing(wanted)))
+        requests = _named_requests(request_batches(rows, embedder.chunk_size, carry), dims)
+        for names in finished:
+            marked = requests.join(names.withColumn("done", F.lit(True)), "file_name", "left")
+            requests = marked.withColumn("inputs", F.expr("IF(done, NULL, inputs)")).drop("done")
+        outcomes = _store_shards(requests, shards, embedder, run_id)
+        with new_version(spark, f"{shards.newest_layer}/{LEDGER}") as folder:
+            outcomes.write.parquet(folder)
+        waves.append(folder)
+    outcomes = spark.read.schema(outcomes.schema).parquet(*waves)
+    return EmbeddingRun(shards, outcomes, _report(outcomes, shards, dims))
 
 
 def retry_failed_chunks(
@@ -111,6 +119,7 @@ def retry_failed_chunks(
     dim: int,
     *,
     archived: DataFrame | None = None,
+    shard_prefix: str | None = None,
 ) -> EmbeddingRun:
     """Embed only the chunks that each folder's newest report lists as failed.
 
@@ -118,9 +127,8 @@ def retry_failed_chunks(
     `<output>/unreadable_reports`, and the other folders' chunks are still retried.
     """
     newest = materialize(newest_reports(named_reports(reports).where(F.col("dim") == dim)))
-    failed = broadcast_if_small(failed_starts(newest).distinct())
-    rows = rows_of_chunks(corpus, failed, embedder.chunk_size)
-    run = embed_corpus(rows, output, embedder, [dim], archived=archived)
+    rows = rows_of_chunks(corpus, failed_starts(newest).distinct(), embedder.chunk_size)
+    run = embed_corpus(rows, output, embedder, [dim], archived=archived, shard_prefix=shard_prefix)
     errors = f"{output}/{UNREADABLE_REPORTS}"
     if not write_table(unreadable_reports(newest), errors).isEmpty():
         log.error("some newest reports are unreadable and gave no work; see %s", errors)
@@ -141,25 +149,28 @@ def refresh_stale_chunks(
 
     `first_free` is where the merge will place new entities, or None if they will not be added.
     """
-    rows = stale_rows(corpus, edits, first_free, embedder.chunk_size)
-    return embed_revision(rows, output, embedder, dims, revision=revision, carry=["changed"])
+    edited = edited_rows(corpus, edits, first_free)
+    remaining, stale = edited.where("NOT deleted"), stale_chunks(edited, embedder.chunk_size)
+    return embed_revision(
+        remaining, stale, output, embedder, dims, revision=revision, carry=["changed"]
+    )
 
 
 def refresh_from_ledger(
     corpus: DataFrame, output: str, embedder: Embedder, dims: Sequence[int], *, revision: str
 ) -> EmbeddingRun:
-    """Embed, as a revision, the chunks whose inputs are not those that the ledger recorded."""
+    """Embed, as a revision, the chunks whose rows are not those that the ledger recorded."""
     ledger = ShardFolder(corpus.sparkSession, output).ledger()
     if ledger is None:
         raise FileNotFoundError(f"{output} has no ledger; refresh it from the edits instead")
-    stale = stale_shards(corpus, ledger.where(F.col("dim").isin(list(dims))), embedder.chunk_size)
-    starts = broadcast_if_small(stale.select("chunk_start").distinct())
-    rows = rows_of_chunks(corpus, starts, embedder.chunk_size)
-    return embed_revision(rows, output, embedder, dims, revision=revision)
+    recorded = ledger.where(F.col("dim").isin(list(dims)))
+    stale = outdated_chunks(corpus, recorded, embedder.chunk_size)
+    return embed_revision(corpus, stale, output, embedder, dims, revision=revision)
 
 
 def embed_revision(
-    rows: DataFrame,
+    corpus: DataFrame,
+    chunks: DataFrame,
     output: str,
     embedder: Embedder,
     dims: Sequence[int],
@@ -167,19 +178,25 @@ def embed_revision(
     revision: str,
     carry: Sequence[str] = (),
 ) -> EmbeddingRun:
-    """Embed whole chunks again, into a named revision of the shard folder `output`.
+    """Embed the chunks with these `chunk_start` values again, as a named revision of `output`.
 
-    The new shards replace their namesakes all at once, when every chunk has succeeded; the old
-    files stay as they are. Running the same `revision` again resumes it.
+    The new shards replace all older ones of their chunks at once, when every chunk has succeeded;
+    the old files stay as they are. A chunk that has no rows any more gets a shard without rows.
+    Running the same `revision` again resumes it.
     """
-    spark = rows.sparkSession
+    spark, chunks = corpus.sparkSession, materialize(chunks)
     shards = ShardFolder(spark, output)
     shards.claim_for(embedder.model.name)
-    root = f"{shards.path}/{REVISIONS}"
-    run = embed_corpus(rows, f"{root}/{revision}", embedder, dims, carry=carry)
+    root, rows = f"{shards.path}/{REVISIONS}", rows_of_chunks(corpus, chunks, embedder.chunk_size)
+    # Stored in order, so that each wave reads only its own rows.
+    rows = stage(rows.sortWithinPartitions("pos"))
+    settings = {"carry": carry, "shard_prefix": shards.prefix}
+    run = embed_corpus(rows, f"{root}/{revision}", embedder, dims, **settings)
     if not run.summaries.where("failed_chunks > 0").isEmpty():
         log.error("revision %s has failed chunks and is not in use yet; run it again", revision)
     elif revision not in committed(spark, root):
+        emptied = chunks.join(chunk_grid(rows, embedder.chunk_size), "chunk_start", "left_anti")
+        _retire(emptied, run.shards, embedder, dims)
         commit(spark, root, revision)
     return run
 
@@ -191,49 +208,82 @@ def isolate_refused_rows(corpus: DataFrame, output: str, embedder: Embedder, dim
     return write_table(rows, output, partition_by=["refused"])
 
 
-def _store_shards(requests: DataFrame, folder: str, embedder: Embedder) -> DataFrame:
-    """Send each request that has `inputs`, and write its shard from the same task."""
+def _waves(corpus: DataFrame, embedder: Embedder) -> Iterator[DataFrame]:
+    """Cut a corpus into ranges of positions that give each task `CHUNKS_PER_TASK` chunks."""
+    n_tasks = embedder.concurrency or corpus.sparkSession.sparkContext.defaultParallelism
+    wave_rows = n_tasks * CHUNKS_PER_TASK * embedder.chunk_size
+    starts = sorted(chunk_grid(corpus, wave_rows).toArrow()["chunk_start"].to_pylist()) or [0]
+    for number, start in enumerate(starts, 1):
+        log.info("wave %d of %d, from position %d", number, len(starts), start)
+        yield corpus.where(F.col("pos").between(start, start + wave_rows - 1))
+
+
+def _named_requests(chunks: DataFrame, dims: Sequence[int]) -> DataFrame:
+    requests = for_each_dim(chunks.withColumn("input_hash", request_fingerprint()), dims)
+    return requests.withColumn("file_name", shard_name())
+
 
-    def settle(request: Request, path: str, files: Files) -> tuple[str, int, str | None]:
+def _retire(
+    chunks: DataFrame, shards: ShardFolder, embedder: Embedder, dims: Sequence[int]
+) -> None:
+    """Write and record a shard without rows for each chunk; the model is not asked."""
+    nothing = chunks.selectExpr(
+        "chunk_start",
+        "0L AS n_rows",
+        "CAST(array() AS array<struct<pos: bigint>>) AS rows",
+        "CAST(array() AS array<string>) AS inputs",
+    )
+    outcomes = _store_shards(_named_requests(nothing, dims), shards, embedder, time.time_ns())
+    write_table(outcomes, f"{shards.newest_layer}/{LEDGER}")
+
+
+def _store_shards(
+    requests: DataFrame, shards: ShardFolder, embedder: Embedder, run_id: int
+) -> DataFrame:
+    """Send each request that has `inputs`, write its shard at once, and return ledger rows."""
+
+    def settle(request: Request, positions: list[int], path: str, files: Files) -> tuple:
         if request.inputs is None:
             return "skipped", 0, None
+        if not request.inputs:
+            files.write(path, npy.encode(np.empty((0, request.dim))))
+            return "emptied", 0, None
         if files.exists(path):
             # An earlier attempt of this task paid for the chunk before it was lost.
-            return "embedded", 1, None
+            return "embedded", npy.read_notes(files.read(path)[0]).get("attempts", 1), None
         reply = embedder.send(request)
         if reply.error is not None:
             return "failed", reply.attempts, reply.error
-        files.write(path, npy.encode(reply.vectors))
+        notes = {"attempts": reply.attempts} if reply.attempts > 1 else {}
+        if positions[-1] - request.start >= len(positions):
+            notes["positions"] = positions
+        files.write(path, npy.encode(reply.vectors, notes))
         return "embedded", reply.attempts, None
 
     def store(batch: pa.RecordBatch) -> list:
-        files, chunks = Files(), zip(requests_of(batch), batch["file_name"].to_pylist())
-        outcomes = [
-            (*settle(request, f"{folder}/{name}", files), datetime.now(UTC))
-            for request, name in chunks
-        ]
-        return list(zip(*outcomes))
+        positions = (rows.values.field("pos").to_pylist() for rows in batch["rows"])
+        files, chunks = Files(), zip(requests_of(batch), positions, batch["path"].to_pylist())
+        return list(zip(*[(*settle(*chunk, files), datetime.now(UTC)) for chunk in chunks]))
 
+    path = F.concat(F.lit(f"{shards.newest_layer}/"), shards.stored_name())
     adds = "status string, attempts int, error string, finished_at timestamp"
-    return add_columns(embedder.throttled(requests), store, adds, consumes=["inputs"])
-
-
-def _as_ledger(outcomes: DataFrame, model_name: str) -> DataFrame:
-    """Complete the columns of `LEDGER_SCHEMA`; a failed chunk has no rows and no file there."""
-    run_id, success = F.lit(time.time_ns()), F.col("status") != "failed"
-    columns = {
-        "outcome_id": F.xxhash64(run_id, "dim", "chunk_start"),
-        "run_id": run_id,
-        "model": F.lit(model_name),
+    placed = embedder.throttled(requests.withColumn("path", path))
+    # A failed chunk has no rows and no file in the ledger.
+    success = F.col("status") != "failed"
+    ledger_columns = {
+        "outcome_id": F.xxhash64(F.lit(run_id), "dim", "chunk_start"),
+        "run_id": F.lit(run_id),
+        "model": F.lit(embedder.model.name),
         "success": success,
         "n_rows": F.when(success, F.col("n_rows")).otherwise(0),
         "file_name": F.when(success, F.col("file_name")),
     }
-    return outcomes.withColumns(columns)
+    return add_columns(placed, store, adds, consumes=["inputs", "path"]).withColumns(ledger_columns)
 
 
-def _report(outcomes: DataFrame, folder: str, dims: Sequence[int]) -> DataFrame:
+def _report(outcomes: DataFrame, shards: ShardFolder, dims: Sequence[int]) -> DataFrame:
     """Write the run's reports, dated a second later if a report of that name exists."""
+    folder = f"{shards.path}/{REPORTS}"
 
     def is_taken(moment: datetime) -> bool:
         names = (REPORT_FORMAT % (dim, f"{moment:%Y%m%d_%H%M%S}") for dim in dims)
@@ -243,4 +293,4 @@ def _report(outcomes: DataFrame, folder: str, dims: Sequence[int]) -> DataFrame:
     while is_taken(finished_at):
         finished_at += timedelta(seconds=1)
     dated = outcomes.withColumns({"folder": F.lit(folder), "finished_at": F.lit(finished_at)})
-    return write_reports(dated)
+    return write_reports(dated.withColumn("file_name", shards.stored_name()))

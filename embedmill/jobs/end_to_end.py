@@ -1,6 +1,6 @@
 """All four stages in one job that can be stopped and started again at any point."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from embedmill.jobs.corpus import read_corpus, store_corpus
 from embedmill.jobs.ground_truth import build_ground_truth
@@ -33,14 +33,20 @@ def run_all_stages(
     spark = snapshot.sparkSession
     corpus, truth = f"{output}/corpus", f"{output}/ground_truth"
 
-    if current_version(spark, corpus) is None:
+    if not _is_finished(spark, corpus, {"split": split, "limit": limit}):
         store_corpus(snapshot, corpus, split, limit)
-    folders.claim(spark, corpus, {"split": split, "limit": limit})
 
     dataset = build_variants(read_corpus(spark, corpus), f"{output}/datasets", embedder, [dim])[dim]
 
     search = {"test_size": test_size, "k": k, "seed": seed}
-    if current_version(spark, truth) is None:
-        build_ground_truth(dataset, truth, dim, **search)
-    folders.claim(spark, truth, {"model": embedder.model.name, "dim": dim, **search})
+    settings = {"model": embedder.model.name, "dim": dim, **search}
+    if not _is_finished(spark, truth, settings):
+        build_ground_truth(dataset, truth, dim, settings=settings, **search)
     return dataset, Bundle.open(spark, truth)
+
+
+def _is_finished(spark: SparkSession, root: str, settings: dict) -> bool:
+    """Tell whether a stage has a result; one that was made with other settings is refused."""
+    if (folder := current_version(spark, root)) is not None:
+        folders.check_claim(spark, folder, settings)
+    return folder is not None

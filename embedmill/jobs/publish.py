@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 
 from embedmill.functions.names import DATASET_FORMAT, dataset_name, shard_name
 from embedmill.jobs.embed import embed_corpus
-from embedmill.operators.chunks import (
-    DEFAULT_CHUNK_SIZE,
-    chunk_grid,
-    flatten_chunks,
-    for_each_dim,
-    gather_chunks,
-)
+from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, chunk_grid, flatten_chunks, for_each_dim
+from embedmill.operators.corpus import corpus_fingerprint
 from embedmill.operators.embedding import Embedder
 from embedmill.operators.joins import for_each_setting
 from embedmill.operators.ledger import stale_shards
 from embedmill.operators.shards import named_shards
 from embedmill.scratch import materialize
-from embedmill.sizing import MIB, concurrently, task_count
+from embedmill.sizing import MIB, concurrently
 from embedmill.sources.npy import SOUND
 from embedmill.sources.shards import ShardStore, inspect_shards, load_shards
 from embedmill.sources.tables import CORPUS_FIELDS, RECORD
-from embedmill.sources.versions import current_version, read_table, write_table
+from embedmill.sources.versions import (
+    current_version,
+    new_version,
+    read_table,
+    write_parquet,
+    write_table,
+)
 
 DATASET_SCHEMA = f"pos bigint, {RECORD}, embedding array<double>"
 FILE_BYTES = 512 * MIB
@@ -55,14 +56,19 @@ def attach_vectors(
 ) -> DataFrame:
     """Add each row's `embedding`, null if its shard is missing or unsound, in position order.
 
-    Chunks are put in order before their shards are read, so the vectors of a shard folder go
-    straight from the shard to the result without a shuffle.
+    Chunks are put in order before their shards are read, so the text is shuffled once and the
+    vectors of a shard folder not at all.
     """
-    chunks = gather_chunks(corpus.select("pos", *CORPUS_FIELDS), chunk_size)
-    named = chunks.withColumn("dim", F.lit(dim)).withColumn("file_name", shard_name())
-    located = shards.locate(named)
-    ordered = located.repartitionByRange(task_count(located), "chunk_start")
-    return flatten_chunks(load_shards(ordered.sortWithinPartitions("chunk_start")))
+    chunks = shards.ordered_chunks(corpus.select("pos", *CORPUS_FIELDS), dim, chunk_size)
+    return flatten_chunks(load_shards(chunks))
+
+
+def write_dataset(rows: DataFrame, folder: str, dim: int) -> DataFrame:
+    """Write rows that are in position order into a new folder; fails if one lacks its vector."""
+    vanished = F.raise_error(f"a vector of dimension {dim} went missing while it was published")
+    complete = rows.withColumn("embedding", F.coalesce("embedding", vanished))
+    options = {"maxRecordsPerFile": FILE_BYTES // (8 * max(1, dim))}
+    return write_parquet(complete, folder, options=options)
 
 
 def publish_datasets(
@@ -88,18 +94,16 @@ def publish_datasets(
         wanted = for_each_dim(spark.range(1, numPartitions=1), dims).select("dim")
         expected = for_each_dim(chunks, dims)
     expected = expected.withColumn("file_name", shard_name())
-    checks = inspect_shards(shards.headers(expected))
+    checks = inspect_shards(shards.headers(expected, dims))
     if (ledger := shards.ledger()) is not None:
         checks = _mark_stale(checks, stale_shards(corpus, ledger, chunk_size))
     checks = materialize(checks)
     summary = _summarize(wanted.withColumn("dataset_name", dataset_name(model_name)), checks)
 
     def publish(dim: int) -> DataFrame:
-        vanished = F.raise_error(f"a shard of dimension {dim} changed while it was published")
-        rows = attach_vectors(corpus, shards, dim, chunk_size)
-        rows = rows.withColumn("embedding", F.coalesce("embedding", vanished))
-        path = dataset_path(output, model_name, dim)
-        return write_table(rows, path, rows_per_file=FILE_BYTES // (8 * max(1, dim)))
+        path, settings = dataset_path(output, model_name, dim), {"model": model_name, "dim": dim}
+        with new_version(spark, path, settings=settings) as folder:
+            return write_dataset(attach_vectors(corpus, shards, dim, chunk_size), folder, dim)
 
     complete, n_dims = summary.selectExpr(
         "collect_list(dim) FILTER (WHERE first_problem IS NULL)", "count(*)"
@@ -117,11 +121,17 @@ def build_variants(
     """Embed and publish the corpus at each of `dims` that is not published in `output` yet.
 
     Raises `IncompleteDataset` if chunks failed, after publishing every dimension that it can.
-    Running it again then requests only those chunks.
+    Running it again then requests only those chunks. A dimension that was published from another
+    corpus is refused, as all dimensions must have the same rows.
     """
     spark, name = corpus.sparkSession, embedder.model.name
     paths = {dim: dataset_path(output, name, dim) for dim in dims}
     open_dims = [dim for dim, path in paths.items() if current_version(spark, path) is None]
+    if published := [path for dim, path in paths.items() if dim not in open_dims]:
+        current = corpus_fingerprint(corpus)
+        for path in published:
+            if corpus_fingerprint(read_table(spark, path, DATASET_SCHEMA)) != current:
+                raise ValueError(f"{path} holds another corpus; refresh and publish it first")
     if open_dims:
         run = embed_corpus(corpus, f"{output}/shards/{name}", embedder, open_dims)
         done = publish_datasets(corpus, run.shards, output, name, open_dims, embedder.chunk_size)

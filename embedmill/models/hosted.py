@@ -12,7 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 
-from embedmill.models.interface import Request, RetryPolicy, send
+from embedmill.models.interface import Request, RetryPolicy, send, trial_request
 
 KEY_VARIABLE = "EMBEDDING_API_KEY"
 READ_BYTES = 1 << 16
@@ -78,7 +78,7 @@ class HostedModel:
     def check(self, dim: int, policy: RetryPolicy = RetryPolicy()) -> None:
         """Fail before a run starts if the key is absent or the service rejects a tiny request."""
         self.credential()
-        reply = send(self, Request(["ping"], dim), policy)
+        reply = send(self, trial_request(dim), policy)
         if reply.error is not None:
             raise ConnectionError(f"{self.url} did not embed a trial input: {reply.error}")
 

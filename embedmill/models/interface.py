@@ -3,7 +3,9 @@
 import random
 import time
 from collections.abc import Sequence
+from concurrent.futures import Future, wait
 from dataclasses import dataclass, replace
+from threading import Thread
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -58,25 +60,30 @@ class Reply(NamedTuple):
     wait_seconds: float
 
 
+def trial_request(dim: int) -> Request:
+    """Return a tiny request that any working model answers."""
+    return Request(["ping"], dim)
+
+
 def send(model: EmbeddingModel, request: Request, policy: RetryPolicy) -> Reply:
     """Call the model until it gives a well-formed answer or the policy is used up."""
     deadline = time.monotonic() + policy.time_limit
     attempt, waited, remaining = 1, 0.0, policy.time_limit
     while True:
         vectors, error = _try_once(model, replace(request, attempt=attempt, timeout=remaining))
-        wait = policy.wait_after(attempt)
-        remaining = deadline - time.monotonic() - wait
+        pause = policy.wait_after(attempt)
+        remaining = deadline - time.monotonic() - pause
         if error is None or attempt == policy.attempts or remaining <= 0:
             return Reply(vectors, attempt, error, waited)
         if policy.sleep:
-            time.sleep(wait)
-        attempt, waited = attempt + 1, waited + wait
+            time.sleep(pause)
+        attempt, waited = attempt + 1, waited + pause
 
 
 def _try_once(model: EmbeddingModel, request: Request) -> tuple[np.ndarray | None, str | None]:
     """Return the checked vectors or an error text; whatever a model raises stays in its chunk."""
     try:
-        vectors = np.asarray(model.embed(request), np.float64)
+        vectors = np.asarray(_answer_in_time(model, request), np.float64)
     except Exception as error:
         return None, str(error) or type(error).__name__
     expected = (len(request.inputs), request.dim)
@@ -85,3 +92,19 @@ def _try_once(model: EmbeddingModel, request: Request) -> tuple[np.ndarray | Non
     if not np.isfinite(vectors).all():
         return None, "the reply holds elements that are missing or not finite"
     return vectors, None
+
+
+def _answer_in_time(model: EmbeddingModel, request: Request) -> Sequence[Sequence[float]]:
+    """Call the model in a thread of its own, which is left behind if it does not come back."""
+    answer = Future()
+
+    def call() -> None:
+        try:
+            answer.set_result(model.embed(request))
+        except BaseException as error:
+            answer.set_exception(error)
+
+    Thread(target=call, daemon=True).start()
+    if not wait([answer], request.timeout).done:
+        raise TimeoutError("Request timed out.")
+    return answer.result()

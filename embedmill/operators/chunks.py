@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from embedmill.functions.literals import constant
 from embedmill.functions.text import fingerprint, model_input
-from embedmill.sizing import task_count
+from embedmill.scratch import materialize
+from embedmill.sizing import broadcast_if_small, task_count
+from embedmill.sources.skipping import covers_spans, few_keys, is_among
 
 DEFAULT_CHUNK_SIZE = 50
 
@@ -42,9 +44,31 @@ def chunk_grid(corpus: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataF
 def rows_of_chunks(
     corpus: DataFrame, chunks: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
-    """Keep the corpus rows whose chunk is among the distinct `chunk_start` values of `chunks`."""
+    """Keep the corpus rows whose chunk is among the distinct `chunk_start` values of `chunks`.
+
+    Few chunks become ranges of positions that reach the scan, so the rest is not even read.
+    """
+    chunks = materialize(chunks)
     marked = corpus.withColumn("chunk_start", chunk_start(chunk_size))
-    return marked.join(chunks, "chunk_start", "left_semi").select(corpus.columns)
+    if (starts := few_keys(chunks)) is None:
+        kept = marked.join(broadcast_if_small(chunks), "chunk_start", "left_semi")
+    else:
+        nearby = marked.where(covers_spans("pos", starts, chunk_size))
+        kept = nearby.where(is_among("chunk_start", starts))
+    return kept.select(corpus.columns)
+
+
+def chunk_fingerprints(corpus: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Add to `chunk_grid` the `input_hash` of its positions and inputs; no text is shuffled."""
+    chunks = corpus.groupBy(chunk_start(chunk_size).alias("chunk_start"))
+    input_hash = F.hex(F.bit_xor(F.xxhash64("pos", model_input())))
+    return chunks.agg(F.count("*").alias("n_rows"), input_hash.alias("input_hash"))
+
+
+def request_fingerprint() -> Column:
+    """Give a row of `request_batches` the hash that `chunk_fingerprints` gives its chunk."""
+    hashes = "zip_with(rows.pos, inputs, (pos, input) -> xxhash64(pos, input))"
+    return F.expr(f"hex(aggregate({hashes}, 0L, (total, hash) -> total ^ hash))")
 
 
 def for_each_dim(rows: DataFrame, dims: Sequence[int]) -> DataFrame:

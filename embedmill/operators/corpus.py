@@ -51,6 +51,12 @@ def position_corpus(rows: DataFrame, limit: int | Callable[[int], int] | None =
     return number_rows(drop_incomplete(rows), ["row_no"]).select("pos", *rows.columns)
 
 
+def corpus_fingerprint(corpus: DataFrame) -> str:
+    """Hash all positions and fields of a corpus, however its rows are stored, in one scan."""
+    hashes = F.xxhash64("pos", *CORPUS_FIELDS, *map(F.isnull, CORPUS_FIELDS))
+    return corpus.agg(F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(hashes)))).first()[0]
+
+
 def profile_snapshot(
     snapshot: DataFrame, max_input_length: int, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.functions.text import model_input
-from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, chunk_start, rows_of_chunks
+from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, chunk_start
 from embedmill.operators.joins import lookup
 from embedmill.operators.ordering import latest_per_key, number_rows
 from embedmill.scratch import materialize
-from embedmill.sizing import broadcast_if_small
 from embedmill.sources.tables import CORPUS_FIELDS
 
 EDIT_ORDER = ("edited_at", "edit_id")
@@ -32,44 +31,38 @@ def merge_edits(corpus: DataFrame, edits: DataFrame, first_free: int | None = No
     """
     if first_free is None:
         first_free = next_position(corpus)
-    remaining = _edited_rows(corpus, edits, first_free).where("NOT deleted")
+    remaining = edited_rows(corpus, edits, first_free).where("NOT deleted")
     return remaining.select("pos", *CORPUS_FIELDS, "change")
 
 
-def stale_rows(
-    corpus: DataFrame,
-    edits: DataFrame,
-    first_free: int | None,
-    chunk_size: int = DEFAULT_CHUNK_SIZE,
-) -> DataFrame:
-    """Return the edited rows of every chunk that lost or gained a row or whose input changed.
+def stale_chunks(edited: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """List the chunks of `edited_rows` that lost or gained a row or whose model input changed."""
+    start = chunk_start(chunk_size).alias("chunk_start")
+    return edited.where("deleted OR changed").select(start).distinct()
 
-    `changed` marks the rows whose own input differs. New entities are placed from `first_free`
-    as in `merge_edits`, or ignored if that is None.
-    """
-    edited = _edited_rows(corpus, edits, first_free)
-    stale = edited.where("deleted OR changed").select(chunk_start(chunk_size).alias("chunk_start"))
-    remaining = edited.where("NOT deleted").select("pos", *CORPUS_FIELDS, "changed")
-    return rows_of_chunks(remaining, broadcast_if_small(stale.distinct()), chunk_size)
 
+def edited_rows(corpus: DataFrame, edits: DataFrame, first_free: int | None) -> DataFrame:
+    """Return all rows with their current values, their `change` and three flags.
 
-def _edited_rows(corpus: DataFrame, edits: DataFrame, first_free: int | None) -> DataFrame:
-    """Return all rows with their current values, `change` and the flags `deleted` and `changed`."""
+    They tell whether the row is `deleted`, whether any field `differs`, and whether its model input
+    has `changed`. New entities are placed from `first_free`, or ignored if that is None.
+    """
     latest = materialize(latest_edits(edits))
     existing = _existing_rows(corpus, latest)
     if first_free is None:
         return existing
     known = lookup(corpus, latest.select("_id"), ["_id"], salt_by=["pos"]).select("_id").distinct()
     unknown = materialize(latest.where("NOT deleted").join(known, "_id", "left_anti"))
-    inserted = number_rows(unknown, ["edit_id"], start=first_free).selectExpr(
-        "pos", *CORPUS_FIELDS, "'inserted' AS change", "deleted", "true AS changed"
-    )
+    flags = ["deleted", "true AS differs", "true AS changed"]
+    numbered = number_rows(unknown, ["edit_id"], start=first_free)
+    inserted = numbered.selectExpr("pos", *CORPUS_FIELDS, "'inserted' AS change", *flags)
     return existing.unionByName(inserted)
 
 
 def _existing_rows(corpus: DataFrame, latest: DataFrame) -> DataFrame:
     changes = latest.select("_id", F.struct("title", "text", "deleted").alias("edit"))
-    differs = model_input("edit.title", "edit.text") != model_input()
+    same_fields = F.expr("edit.title <=> title AND edit.text <=> text")
+    same_input = model_input("edit.title", "edit.text") == model_input()
     return lookup(corpus, changes, ["_id"], salt_by=["pos"], how="left").select(
         "pos",
         "_id",
@@ -77,5 +70,6 @@ def _existing_rows(corpus: DataFrame, latest: DataFrame) -> DataFrame:
         F.expr("IF(edit IS NULL, text, edit.text) AS text"),
         F.expr("IF(edit IS NULL, 'kept', 'updated') AS change"),
         F.expr("edit.deleted IS TRUE AS deleted"),
-        (F.isnotnull("edit") & differs).alias("changed"),
+        (F.isnotnull("edit") & ~same_fields).alias("differs"),
+        (F.isnotnull("edit") & ~same_input).alias("changed"),
     )

@@ -9,12 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.functions.clock import MICROS_PER_SECOND, floor_time
-from embedmill.operators.chunks import (
-    DEFAULT_CHUNK_SIZE,
-    chunk_grid,
-    describe_requests,
-    request_batches,
-)
+from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, chunk_fingerprints, chunk_grid
 from embedmill.operators.joins import for_each_setting, lookup
 from embedmill.operators.ordering import latest_per_key
 from embedmill.operators.shards import named_shards
@@ -93,19 +88,32 @@ def stale_shards(
     `outcomes` is a `ShardFolder.ledger`. A shard's inputs are those of the run that wrote it or,
     if that run left no record, those of the first run that accepted it as finished.
     """
+    current = chunk_fingerprints(corpus, chunk_size)
+    stale = _paid_inputs(outcomes).join(current, ["chunk_start", "n_rows"])
+    return stale.where("input_hash != paid_for").select("file_name", "dim", "chunk_start")
+
+
+def outdated_chunks(
+    corpus: DataFrame, outcomes: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE
+) -> DataFrame:
+    """List the chunks that have a shard in use of other rows or inputs, emptied ones included."""
+    in_use = F.col("revision_no") == F.max("revision_no").over(Window.partitionBy(*CHUNK_KEY[1:]))
+    shards = _paid_inputs(outcomes).withColumn("in_use", in_use).where("in_use")
+    compared = shards.join(chunk_fingerprints(corpus, chunk_size), "chunk_start", "left")
+    return compared.where("NOT input_hash <=> paid_for").select("chunk_start").distinct()
+
+
+def _paid_inputs(outcomes: DataFrame) -> DataFrame:
     records = outcomes.where("success").selectExpr(
         "file_name",
         "dim",
         "chunk_start",
         "n_rows",
-        "input_hash AS paid_for",
+        "IF(n_rows > 0, input_hash, NULL) AS paid_for",
         "revision_no",
         "IF(attempts > 0, 1, -1) * unix_micros(finished_at) AS precedence",
     )
-    latest = latest_per_key(records, ["file_name"], ["revision_no", "precedence"])
-    current = describe_requests(request_batches(corpus, chunk_size))
-    stale = latest.join(current, ["chunk_start", "n_rows"]).where("input_hash != paid_for")
-    return stale.select("file_name", "dim", "chunk_start")
+    return latest_per_key(records, ["file_name"], ["revision_no", "precedence"])
 
 
 def chunk_states(outcomes: DataFrame) -> DataFrame:

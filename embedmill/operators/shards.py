@@ -53,10 +53,11 @@ def unsound_shards(files: DataFrame) -> DataFrame:
 
 def shard_vectors(files: DataFrame) -> DataFrame:
     """Return `file_name`, `modified_at`, `dim`, `pos` and `embedding` for all sound shards."""
+    source = ["file_name", "modified_at", "dim"]
     rows = load_shards(named_shards(files)).selectExpr(
-        "file_name", "modified_at", "dim", "chunk_start", "posexplode(vectors) AS (i, embedding)"
+        *source, "chunk_start", "positions", "posexplode(vectors) AS (i, embedding)"
     )
-    return rows.selectExpr("file_name", "modified_at", "dim", "chunk_start + i AS pos", "embedding")
+    return rows.selectExpr(*source, "coalesce(positions[i], chunk_start + i) AS pos", "embedding")
 
 
 def newest_vectors(files: DataFrame) -> DataFrame:

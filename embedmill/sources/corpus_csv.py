@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.operators.ordering import Ranking
-from embedmill.sizing import task_count
 from embedmill.sources.snapshots import in_stored_order
 from embedmill.sources.tables import CORPUS_FIELDS, RECORD
 
@@ -26,9 +25,8 @@ THREE_FIELDS = rf"\A{FIELD},{FIELD},{FIELD}\z"
 HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in CORPUS_FIELDS) + r"\z"
 
 
-def write_corpus_csv(corpus: DataFrame, folder: str) -> None:
-    """Write the corpus into a new folder, as files whose names sort in position order."""
-    ordered = corpus.repartitionByRange(task_count(corpus), "pos").sortWithinPartitions("pos")
+def write_corpus_csv(ordered: DataFrame, folder: str) -> None:
+    """Write rows that are in position order into a new folder, as files whose names sort so."""
     writer = ordered.select(*CORPUS_FIELDS).write.options(**CSV_OPTIONS)
     writer.csv(folder, lineSep="\n", emptyValue="")
 

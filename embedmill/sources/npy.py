@@ -1,6 +1,10 @@
-"""One matrix as the bytes of an NPY file. Only plain float64 is read; nothing is unpickled."""
+"""One matrix as the bytes of an NPY file. Only plain float64 is read; nothing is unpickled.
+
+A file may carry notes after its values, as `NOTES_MARK` and a JSON object. NumPy ignores them.
+"""
 
 import io
+import json
 import warnings
 from typing import NamedTuple
 
@@ -10,6 +14,7 @@ from numpy.lib import format as npy_format
 # The longest header that NumPy accepts, with the bytes that announce it.
 HEADER_BYTES = 10_012
 SOUND = "sound"
+NOTES_MARK = b"\nnotes:"
 
 
 class Header(NamedTuple):
@@ -30,13 +35,24 @@ class Finding(NamedTuple):
     found_dim: int | None = None
 
 
-def encode(matrix: np.ndarray) -> bytes:
+def encode(matrix: np.ndarray, notes: dict | None = None) -> bytes:
     """Return the NPY file of a matrix."""
     buffer = io.BytesIO()
     np.save(buffer, np.ascontiguousarray(matrix), allow_pickle=False)
+    if notes:
+        buffer.write(NOTES_MARK + json.dumps(notes).encode())
     return buffer.getvalue()
 
 
+def read_notes(content: bytes | None) -> dict:
+    """Return the notes that `encode` was given, if any."""
+    header = _read_header(content) if content and content.endswith(b"}") else None
+    if header is None:
+        return {}
+    rest = content[header.data_offset + header.n_rows * header.dim * header.dtype.itemsize :]
+    return json.loads(rest[len(NOTES_MARK) :]) if rest.startswith(NOTES_MARK) else {}
+
+
 def examine(start: bytes | None, n_bytes: int | None, n_rows: int, dim: int) -> Finding:
     """Judge a file of `n_bytes` by its first `HEADER_BYTES` against the shape it should have."""
     if start is None:

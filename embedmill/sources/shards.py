@@ -2,22 +2,31 @@
 
 A *located* shard is a row with `dim` and `n_rows`, and with either its `content` and `n_bytes` or
 the places to look for it in `paths`. `inspect_shards` and `load_shards` accept both.
+
+Row i of a shard belongs to position `chunk_start + i`, unless the file's notes list `positions`.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embedmill.batches import add_columns, chunks_per_batch, to_matrix, to_nested_lists
 from embedmill.functions.literals import constant
-from embedmill.operators.ordering import latest_per_key
+from embedmill.functions.names import (
+    SHARD_PREFIX,
+    is_of_dimension,
+    shard_name,
+    shard_name_fields,
+    with_prefix,
+)
+from embedmill.operators.chunks import chunk_start
 from embedmill.scratch import materialize
 from embedmill.sizing import task_count
 from embedmill.sources import folders, npy
@@ -37,11 +46,11 @@ class ShardStore(Protocol):
     def files(self) -> DataFrame:
         """Return every file's `file_name`, `modified_at`, `n_bytes` and location."""
 
-    def locate(self, wanted: DataFrame) -> DataFrame:
-        """Add the location of each row's `file_name`, whether or not the file exists."""
+    def headers(self, wanted: DataFrame, dims: Sequence[int] | None = None) -> DataFrame:
+        """Locate each row's `file_name`, which is of one of `dims`, for `inspect_shards`."""
 
-    def headers(self, wanted: DataFrame) -> DataFrame:
-        """Do as `locate`, but move no more of each file than `inspect_shards` needs."""
+    def ordered_chunks(self, corpus: DataFrame, dim: int, chunk_size: int) -> DataFrame:
+        """Gather the corpus into chunks of `rows`, in position order, with their shards located."""
 
     def check_model(self, model_name: str) -> None:
         """Refuse shards that are known to come from another model."""
@@ -60,16 +69,23 @@ class ShardTable:
         """Return the table's rows with their sizes."""
         return self.rows.withColumn("n_bytes", F.octet_length("content").cast("bigint"))
 
-    def locate(self, wanted: DataFrame) -> DataFrame:
-        """Join each name to its content; compressed sizes are no ground for a broadcast."""
-        contents = self.files().drop("modified_at").hint("merge")
-        return wanted.join(contents, "file_name", "left")
-
-    def headers(self, wanted: DataFrame) -> DataFrame:
-        """Join each name to its size and first bytes."""
-        headers = _cut_to_header(self.files().drop("modified_at")).hint("merge")
+    def headers(self, wanted: DataFrame, dims: Sequence[int] | None = None) -> DataFrame:
+        """Join each name to its size and first bytes; compressed sizes justify no broadcast."""
+        files = self.files() if dims is None else self.files().where(is_of_dimension(dims))
+        headers = _cut_to_header(files.drop("modified_at")).hint("merge")
         return wanted.join(headers, "file_name", "left")
 
+    def ordered_chunks(self, corpus: DataFrame, dim: int, chunk_size: int) -> DataFrame:
+        """Send rows and files through one shuffle; no file of another dimension or grid moves."""
+        files = self.rows.where(is_of_dimension([dim])).withColumns(shard_name_fields())
+        on_grid = (F.col("chunk_start") % chunk_size == 0) & (F.col("n_rows") <= chunk_size)
+        offers = files.where(on_grid & (F.col("file_name") == shard_name()))
+        offers = offers.select("chunk_start", F.struct("n_rows", "content").alias("offer"))
+        both = _by_chunk(corpus, chunk_size).unionByName(offers, allowMissingColumns=True)
+        chunks = _gather_in_order(both, dim, F.collect_list("offer").alias("offers"))
+        content = F.expr("get(filter(offers, offer -> offer.n_rows = n_rows), 0).content")
+        return ShardTable(chunks.withColumn("content", content).drop("offers")).files()
+
     def check_model(self, model_name: str) -> None:
         """Accept any model, as a table of files does not record one."""
 
@@ -78,40 +94,63 @@ class ShardTable:
 
 
 class ShardFolder:
-    """Shards as files. A file in a committed revision of the folder replaces an older namesake."""
+    """Shards as files. Those of a committed revision replace all older ones of their chunk.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `prefix` is what the names of the files start with, by default that of the run that began the
+    folder. Tables always show the names with the usual prefix instead.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, prefix: str | None = None):
         self.spark = spark
         self.path = folders.qualified(spark, current_version(spark, path) or path)
+        self.prefix = prefix or folders.claimed(spark, self.path).get("prefix", SHARD_PREFIX)
+
+    @property
+    def newest_layer(self) -> str:
+        """The folder that takes new shards: the last committed revision, if there is one."""
+        return self._layers()[0]
+
+    def stored_name(self) -> Column:
+        """Return what the shard `file_name` is called in this folder."""
+        return with_prefix(SHARD_PREFIX, self.prefix)
 
     def files(self) -> DataFrame:
-        """List the folder. Embedding and publishing never do; they ask for names they expect."""
+        """List the folder. Embedding never does; it asks for the names that it expects."""
         layers = self._layers()
         listing = list_files(self.spark, *layers)
+        if self.prefix != SHARD_PREFIX:
+            listing = listing.where(F.col("file_name").startswith(self.prefix))
+            listing = listing.withColumn("file_name", with_prefix(self.prefix, SHARD_PREFIX))
         if len(layers) > 1:
             folder = F.regexp_replace("file_path", r"/[^/]*\z", "")
             age = F.array_position(constant(layers, "array<string>"), folder)
-            listing = latest_per_key(listing.withColumn("layer", -age), ["file_name"], ["layer"])
+            chunk = Window.partitionBy(F.regexp_replace("file_name", r"_[0-9]+\.npy\z", ""))
+            listing = listing.withColumn("in_use", age == F.min(age).over(chunk)).where("in_use")
         return listing.selectExpr(
             "file_name", "modified_at", "n_bytes", "array(file_path) AS paths"
         )
 
     def locate(self, wanted: DataFrame) -> DataFrame:
-        """Add the paths at which each name may lie, newest first."""
-        paths = [F.concat(F.lit(f"{layer}/"), "file_name") for layer in self._layers()]
+        """Add the paths at which each `file_name` may lie, newest first."""
+        paths = [F.concat(F.lit(f"{layer}/"), self.stored_name()) for layer in self._layers()]
         return wanted.withColumn("paths", F.array(*paths))
 
-    def headers(self, wanted: DataFrame) -> DataFrame:
+    def headers(self, wanted: DataFrame, dims: Sequence[int] | None = None) -> DataFrame:
         """Add the paths, and deal the names to all cores, as each one costs a request."""
         return self.locate(wanted.repartition(task_count(wanted), "file_name"))
 
+    def ordered_chunks(self, corpus: DataFrame, dim: int, chunk_size: int) -> DataFrame:
+        """Shuffle the rows once; the vectors are read where the chunks then are."""
+        chunks = _gather_in_order(_by_chunk(corpus, chunk_size), dim)
+        return self.locate(chunks.withColumn("file_name", shard_name()))
+
     def check_model(self, model_name: str) -> None:
-        """Refuse a folder that another model began."""
-        folders.check_claim(self.spark, self.path, {"model": model_name})
+        """Refuse a folder that was begun with another model or prefix."""
+        folders.check_claim(self.spark, self.path, self._settings(model_name))
 
     def claim_for(self, model_name: str) -> None:
         """Reserve the folder for a model; shard names alone do not tell models apart."""
-        folders.claim(self.spark, self.path, {"model": model_name})
+        folders.claim(self.spark, self.path, self._settings(model_name))
 
     def ledger(self) -> DataFrame | None:
         """Return all finished runs as `LEDGER_SCHEMA`, with the `revision_no` they wrote to."""
@@ -132,6 +171,10 @@ class ShardFolder:
         probed = add_columns(self.headers(wanted), probe, "found boolean", consumes=["paths"])
         return probed.where("found").drop("found")
 
+    def _settings(self, model_name: str) -> dict[str, str]:
+        unusual = {} if self.prefix == SHARD_PREFIX else {"prefix": self.prefix}
+        return {"model": model_name, **unusual}
+
     def _layers(self) -> list[str]:
         root = f"{self.path}/{REVISIONS}"
         return [*(f"{root}/{name}" for name in reversed(committed(self.spark, root))), self.path]
@@ -155,13 +198,17 @@ def inspect_shards(located: DataFrame) -> DataFrame:
 
 
 def load_shards(located: DataFrame) -> DataFrame:
-    """Replace each shard's location by its `vectors`; null if it is missing or unsound."""
+    """Replace each shard's location by its `vectors`, null if it is missing or unsound.
+
+    `positions` is null too unless the shard has gaps.
+    """
 
-    def load(batch: pa.RecordBatch) -> list[pa.Array]:
-        shards = zip(_contents(batch), _shapes(batch))
-        return [to_nested_lists([npy.decode(content, *shape) for (content, _), shape in shards])]
+    def load(batch: pa.RecordBatch) -> list:
+        contents = [content for content, _ in _contents(batch)]
+        matrices = [npy.decode(content, *shape) for content, shape in zip(contents, _shapes(batch))]
+        return [to_nested_lists(matrices), [npy.read_notes(c).get("positions") for c in contents]]
 
-    adds = "vectors array<array<double>>"
+    adds = "vectors array<array<double>>, positions array<bigint>"
     return add_columns(located, load, adds, consumes=LOCATION_COLUMNS, batch_rows=chunks_per_batch)
 
 
@@ -188,6 +235,19 @@ def write_matrices(matrices: DataFrame, folder: str) -> DataFrame:
     return materialize(add_columns(matrices, write, adds, consumes=["vectors"]))
 
 
+def _by_chunk(corpus: DataFrame, chunk_size: int) -> DataFrame:
+    row = F.struct("pos", *(name for name in corpus.columns if name != "pos"))
+    return corpus.select(chunk_start(chunk_size).alias("chunk_start"), row.alias("row"))
+
+
+def _gather_in_order(rows: DataFrame, dim: int, *more: Column) -> DataFrame:
+    """Cut the chunks into ranges, which both orders them and brings the rows of each together."""
+    ranges = rows.repartitionByRange(task_count(rows), "chunk_start").groupBy("chunk_start")
+    gathered = F.count("row").alias("n_rows"), F.sort_array(F.collect_list("row")).alias("rows")
+    chunks = ranges.agg(*gathered, *more).where("n_rows > 0")
+    return chunks.sortWithinPartitions("chunk_start").withColumn("dim", F.lit(dim))
+
+
 def _cut_to_header(files: DataFrame) -> DataFrame:
     return files.withColumn("content", F.substring("content", 1, npy.HEADER_BYTES))
 

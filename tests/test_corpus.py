@@ -104,6 +104,11 @@ def test_ingest_takes_sound_files_whole_and_rejects_broken_ones_whole(spark, out
     assert [reason for _, reason in tuples(rejected)] == list(broken.values())
 
 
+def test_the_rejected_files_are_listed_with_their_reasons(spark, awkward_tables):
+    rejected = plans.rejected_corpus_files(spark, awkward_tables)
+    assert tuples(rejected) == [("1.csv", "empty"), ("3.csv", "broken_quoting")]
+
+
 def test_ingest_agrees_with_the_standard_library(spark, sample_tables):
     expected = []
     files = pq.read_table(table_path(sample_tables, "corpus_files"))

@@ -7,6 +7,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from embedmill.jobs import embed
+from embedmill.jobs.corpus import store_corpus
 from embedmill.jobs.embed import (
     embed_corpus,
     isolate_refused_rows,
@@ -15,10 +17,14 @@ from embedmill.jobs.embed import (
     retry_failed_chunks,
 )
 from embedmill.jobs.end_to_end import run_all_stages
+from embedmill.jobs.hosted import embed_hosted
 from embedmill.jobs.publish import IncompleteDataset, build_variants, publish_datasets
-from embedmill.models import RetryPolicy
+from embedmill.jobs.shards import rechunk_shards
+from embedmill.models import RetryPolicy, UnreliableModel
 from embedmill.operators.edits import merge_edits
+from embedmill.operators.embedding import Embedder
 from embedmill.operators.ledger import failure_causes, pending_chunks, stale_shards
+from embedmill.operators.shards import shard_vectors
 from embedmill.plans import embedding as plans
 from embedmill.plans.sql_fragments import CHUNKED_ROWS, digest_vector
 from embedmill.sources.reports import read_report_files
@@ -81,6 +87,55 @@ def test_a_lost_task_pays_for_no_chunk_twice(spark, output, model):
     assert_right_vectors(run.rows())
 
 
+def test_a_shard_of_a_lost_task_remembers_its_attempts(spark, output, model):
+    flaky = UnreliableModel(replace(model, fatal=(50,)), chunk_size=10)
+    dying = Embedder(flaky, chunk_size=10, concurrency=1, retry=RetryPolicy(sleep=False))
+    run = embed_corpus(small_corpus(spark), output, dying, [4])
+    expected = [(start, min(3, start // 10 % 5 + 1)) for start in range(0, 130, 10)]
+    assert tuples(run.outcomes, "chunk_start", "attempts") == expected
+
+
+def test_a_stopped_run_keeps_the_ledger_of_its_finished_waves(spark, monkeypatch, output, model):
+    monkeypatch.setattr(embed, "CHUNKS_PER_TASK", 2)
+    job = small_corpus(spark), output, model.embedder(chunk_size=10, concurrency=2)
+    waves = embed._waves
+
+    def stopping(*given):
+        yield next(waves(*given))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(embed, "_waves", stopping)
+        embed_corpus(*job, [4])
+    changed, ledger = job[0].replace("text37", "other"), ShardFolder(spark, output).ledger()
+    assert tuples(ledger, "chunk_start") == [(0,), (10,), (20,), (30,)]
+    assert tuples(stale_shards(changed, ledger, 10), "chunk_start") == [(30,)]
+
+    run = embed_corpus(*job, [4])
+    assert len(committed(spark, f"{output}/ledger")) == 1 + 4
+    assert model.logged("start") == [*range(0, 130, 10)] and run.outcomes.count() == 13
+
+
+def test_a_model_that_hangs_fails_only_its_chunk(spark, output, model):
+    impatient = replace(model, hanging=(50,)).embedder(retry=RetryPolicy(time_limit=1))
+    outcomes = embed_corpus(small_corpus(spark), output, impatient, [4]).outcomes
+    assert tuples(outcomes, "chunk_start", "error") == [
+        (0, None), (50, "Request timed out."), (100, None)
+    ]
+
+
+def test_a_folder_of_shards_with_another_prefix_is_resumed(spark, tmp_path, output, model):
+    Path(output).mkdir()
+    first = [vector_of(f"title{n} text{n}", 4) for n in range(50)]
+    np.save(Path(output, "embedded_wiki_dim_4_0_50.npy"), first)
+    embed_corpus(small_corpus(spark), output, model.embedder(), [4], shard_prefix="embedded_wiki")
+    assert model.logged("start") == [50, 100]
+    listed = reports(output)[0]["successful_chunks"]
+    assert all(Path(output, entry["filename"]).exists() for entry in listed)
+    done = publish_datasets(small_corpus(spark), ShardFolder(spark, output), str(tmp_path), "m1")
+    assert_right_vectors(done.datasets[4])
+
+
 def test_concurrency_bounds_the_tasks_that_send(spark, output, model):
     embed_corpus(small_corpus(spark), output, model.embedder(chunk_size=5, concurrency=2), [4])
     assert set(model.logged("task")) == {0, 1}
@@ -173,6 +228,40 @@ def test_a_refresh_replaces_stale_chunks_all_at_once(spark, tmp_path, output, mo
     assert_right_vectors(done.datasets[4])
 
 
+@pytest.mark.parametrize("source", ["edits", "ledger"])
+def test_a_refresh_after_deletes_leaves_each_position_its_own_vector(
+    spark, tmp_path, output, model, source
+):
+    gone = [3, *range(50, 100)]
+    corpus, job = small_corpus(spark), (output, model.embedder(), [4])
+    edits = corpus.where(corpus.pos.isin(gone)).selectExpr(
+        "pos AS edit_id", "* EXCEPT (pos)", "true AS deleted", "timestamp_seconds(0) AS edited_at"
+    )
+    edited, shards = corpus.where(~corpus.pos.isin(gone)), embed_corpus(corpus, *job).shards
+    if source == "edits":
+        refresh_stale_chunks(corpus, edits, *job, revision="deletes", first_free=130)
+    else:
+        refresh_from_ledger(edited, *job, revision="deletes")
+    assert refresh_from_ledger(edited, *job, revision="again").outcomes.isEmpty()
+    assert model.logged("start") == [0, 0, 50, 100]
+    assert np.load(Path(output, "revisions/deletes/embedded_dim_4_0_49.npy")).shape == (49, 4)
+
+    expected = [(n, vector_of(f"title{n} text{n}", 4)) for n in range(130) if n not in gone]
+    rechunk_shards(shards, f"{tmp_path}/regridded")
+    for folder in (shards, ShardFolder(spark, f"{tmp_path}/regridded")):
+        assert tuples(shard_vectors(folder.files()), "pos", "embedding") == expected
+    published = publish_datasets(edited, shards, f"{tmp_path}/published", "m1").datasets[4]
+    assert tuples(published, "pos", "embedding") == expected
+
+
+def test_a_dimension_is_not_added_beside_one_of_another_corpus(spark, output, model):
+    build_variants(small_corpus(spark, 50), output, model.embedder(), [2])
+    for changed in (small_corpus(spark, 100), small_corpus(spark, 50).replace("text7", "other")):
+        with pytest.raises(ValueError, match="another corpus"):
+            build_variants(changed, output, model.embedder(), [2, 4])
+    assert model.logged("dim") == [2]
+
+
 def test_a_changed_text_blocks_publishing_until_its_chunk_is_refreshed(
     spark, tmp_path, output, model
 ):
@@ -225,6 +314,13 @@ def test_all_stages_resume_after_an_outage_with_the_same_result(
     assert tuples(resumed.ranked_neighbors()) == tuples(clean.ranked_neighbors())
 
 
+def test_a_stop_right_after_a_stage_does_not_let_other_settings_adopt_it(spark, output, model):
+    snapshot = small_corpus(spark).selectExpr("pos AS row_no", "'corpus' AS split_name", "*")
+    store_corpus(snapshot, f"{output}/corpus", limit=20)
+    with pytest.raises(ValueError, match="was begun with"):
+        run_all_stages(snapshot, output, model.embedder(), 4, limit=30)
+
+
 def test_the_retry_drill_follows_its_cycle(spark, awkward_tables):
     expected = f"""
         SELECT chunk_start, least(3, chunk_start // 50 % 5 + 1)::INT AS attempts,
@@ -250,3 +346,12 @@ def test_the_hosted_path_embeds_every_chunk_that_the_service_accepts(spark, awkw
     result = plans.embed_with_hosted_model(spark, awkward_tables)
     outcomes = result.select("chunk_start", "n_rows", "status", "error").toArrow()
     assert_same_rows(outcomes, run_sql(expected, awkward_tables))
+    assert tuples(result.select("rehearsal").distinct()) == [(True,)]
+
+
+def test_a_forgotten_url_is_an_error_and_a_rehearsal_is_never_published(spark, tmp_path, output):
+    with pytest.raises(ValueError, match="URL"):
+        embed_hosted(small_corpus(spark), output, "m1")
+    embed_hosted(small_corpus(spark), output, "m1", rehearse=True, dim=4, concurrency=2)
+    with pytest.raises(ValueError, match="rehearsal"):
+        publish_datasets(small_corpus(spark), ShardFolder(spark, output), str(tmp_path), "m1")

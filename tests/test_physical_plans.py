@@ -6,13 +6,20 @@ import pytest
 
 from embedmill.jobs.publish import attach_vectors
 from embedmill.operators import joins
-from embedmill.operators.chunks import request_batches, row_range
+from embedmill.operators.chunks import (
+    chunk_fingerprints,
+    request_batches,
+    row_range,
+    rows_of_chunks,
+)
 from embedmill.plans import all_queries
 from embedmill.sizing import broadcast_if_small, is_marked_for_broadcast
-from embedmill.sources.shards import ShardFolder
+from embedmill.sources import skipping
+from embedmill.sources.incremental import KeyedTable
+from embedmill.sources.shards import ShardFolder, ShardTable
 from embedmill.sources.tables import load
 from tests.comparing import assert_same_rows, run_sql, sql_of
-from tests.doubles import final_plan
+from tests.doubles import final_plan, rows_scanned, tuples
 
 QUERIES = all_queries()
 
@@ -50,7 +57,39 @@ def test_a_row_range_reaches_the_scan_and_requests_take_one_shuffle(no_broadcast
 def test_publishing_from_a_folder_shuffles_no_vector(no_broadcasts, awkward_tables, output):
     corpus = load(no_broadcasts, awkward_tables, "corpus_rows")
     plan = final_plan(attach_vectors(corpus, ShardFolder(no_broadcasts, output), 4))
-    assert plan.index("MapInArrow") < plan.index("Exchange")
+    assert plan.index("MapInArrow") < plan.index("Exchange") and plan.count("Exchange") == 1
+
+
+def test_publishing_from_a_table_moves_one_dimension_once(no_broadcasts, awkward_tables):
+    corpus, files = (load(no_broadcasts, awkward_tables, n) for n in ("corpus_rows", "shard_files"))
+    plan = final_plan(attach_vectors(corpus, ShardTable(files), 4))
+    assert "StringStartsWith(file_name,embedded_dim_4_)" in plan and plan.count("Exchange") == 1
+
+
+def test_the_positions_of_a_few_chunks_reach_the_scan(no_broadcasts, monkeypatch, awkward_tables):
+    corpus = load(no_broadcasts, awkward_tables, "corpus_rows")
+    chunks = no_broadcasts.createDataFrame([(0,), (50,), (200,), (1000,)], "chunk_start bigint")
+    monkeypatch.setattr(skipping, "PUSHED_RANGES", 2)
+    pruned = rows_of_chunks(corpus, chunks)
+    assert "LessThan(pos,250)),And(GreaterThanOrEqual(pos,1000)" in final_plan(pruned)
+    monkeypatch.setattr(skipping, "PUSHED_KEYS", 3)
+    expected = tuples(corpus.where("pos DIV 50 IN (0, 1, 4, 20)"))
+    assert tuples(pruned) == tuples(rows_of_chunks(corpus, chunks)) == expected
+
+
+def test_fingerprints_shuffle_no_text(no_broadcasts, awkward_tables):
+    plan = final_plan(chunk_fingerprints(load(no_broadcasts, awkward_tables, "corpus_rows")))
+    assert plan.index("Exchange") < plan.index("partial_bit_xor")
+
+
+def test_a_small_lookup_reads_a_small_share_of_a_large_table(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, output, "key string, id bigint", ["key"])
+    rows = session.range(0, 100_000, 1, 100).selectExpr("md5(string(id)) AS key", "id")
+    table.upsert(rows)
+    found = table.read(rows.where("id < 3000 AND id % 100 = 0").select("key"))
+    assert found.count() == 30 and rows_scanned(found) <= 4000
 
 
 def test_only_a_table_that_measures_small_is_marked_for_broadcast(spark, monkeypatch):
