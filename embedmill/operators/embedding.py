@@ -20,6 +20,7 @@ from embedmill.batches import (
     to_nested_lists,
 )
 from embedmill.models import EmbeddingModel, Reply, Request, RetryPolicy, send
+from embedmill.models.interface import trial_request
 from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE
 from embedmill.operators.joins import lookup
 from embedmill.scratch import stage
@@ -97,24 +98,36 @@ def summarize_replies(replies: DataFrame) -> DataFrame:
 
 
 def embed_rows(rows: DataFrame, embedder: Embedder, dim: int) -> DataFrame:
-    """Replace each row's `input` by `embedding` and `error`; works on streams too.
+    """Replace each row's `input` by `embedding`, `error` and `pending`; works on streams too.
 
-    Requests are filled with whichever rows a task has, so nothing needs to be grouped. Rows with
-    a null input are not sent, and both of their new columns are null.
+    Requests are filled with whichever rows a task has, so nothing needs to be grouped. If one fails
+    while the model still answers a trial input, it is halved until only the refused rows have an
+    error. Otherwise the model is down, and the rows are `pending`: worth sending again later. Rows
+    with a null input are not sent, and have neither vector nor error.
     """
-    schema = extended_schema(rows, "embedding array<double>, error string", without=["input"])
+    adds = "embedding array<double>, error string, pending boolean"
+    schema = extended_schema(rows, adds, without=["input"])
     names, unasked = schema.names, Reply(None, 0, None, 0.0)
 
-    def with_reply(part: pa.RecordBatch, reply: Reply) -> pa.RecordBatch:
-        kept = part.drop_columns(["input"]).columns
-        return pa.record_batch(kept + _row_results(reply, len(part)), names=names)
+    def with_reply(part: pa.RecordBatch, reply: Reply, pending: bool = False) -> pa.RecordBatch:
+        added = [*_row_results(reply, len(part)), pa.repeat(pending, len(part))]
+        return pa.record_batch(part.drop_columns(["input"]).columns + added, names=names)
+
+    def settle(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        reply = embedder.send(Request(part["input"].to_pylist(), dim))
+        is_down = reply.error is not None and embedder.send(trial_request(dim)).error is not None
+        if reply.error is None or is_down or len(part) == 1:
+            yield with_reply(part, reply, is_down)
+            return
+        for half in slices(part, (len(part) + 1) // 2):
+            yield from settle(half)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch["input"].null_count:
                 yield with_reply(batch.filter(batch["input"].is_null()), unasked)
             for part in slices(batch.filter(batch["input"].is_valid()), embedder.chunk_size):
-                yield with_reply(part, embedder.send(Request(part["input"].to_pylist(), dim)))
+                yield from settle(part)
 
     return embedder.throttled(rows).mapInArrow(answer, schema)
 

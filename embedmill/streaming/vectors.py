@@ -1,5 +1,7 @@
 """Streams that keep a table of vectors current: from new rows, from shards or from edits."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,32 +9,66 @@ from embedmill.functions.text import model_input
 from embedmill.operators.edits import EDIT_ORDER, latest_edits
 from embedmill.operators.embedding import Embedder, embed_rows
 from embedmill.operators.shards import NEWEST_SHARD, newest_vectors, unsound_shards
+from embedmill.scratch import materialize
 from embedmill.sizing import concurrently
-from embedmill.sources.incremental import KeyedTable
+from embedmill.sources.incremental import AppendTable, KeyedTable
 from embedmill.sources.shards import ShardTable
-from embedmill.sources.tables import RECORD
+from embedmill.sources.tables import CORPUS_FIELDS, SCHEMAS
+from embedmill.sources.versions import committed, read_versions, write_table
 from embedmill.streaming.job import StreamJob
 
 
-class CorpusEmbedding(StreamJob):
+class EmbeddingStream(StreamJob):
+    """A stream that calls a model. What an outage leaves pending goes with the next delivery."""
+
+    def __init__(self, spark: SparkSession, output: str, embedder: Embedder, dim: int):
+        super().__init__(spark, output)
+        self.embedder, self.dim = embedder, dim
+
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
+        """Process everything that has arrived or is pending, and return the result."""
+        self.start(stream, partitions=partitions).awaitTermination()
+        if not (pending := self.pending()).isEmpty():
+            self.merge(pending.limit(0))
+        return self.result()
+
+    @abstractmethod
+    def pending(self) -> DataFrame:
+        """Read the delivered rows that still wait for the model."""
+
+    @abstractmethod
+    def merge(self, delivery: DataFrame, number: int | None = None) -> None:
+        """Embed and store a delivery together with the pending rows."""
+
+    def _writer(self, stream):
+        return stream.writeStream.foreachBatch(self.merge)
+
+
+class CorpusEmbedding(EmbeddingStream):
     """Embeds arriving corpus rows and appends them to a dataset, each exactly once.
 
-    The rows of a request that keeps failing are stored with their error instead of a vector, so
-    that one bad input cannot hold up the stream.
+    An input that the model refuses is stored with its error instead of a vector, and costs no
+    other row its vector.
     """
 
     def __init__(self, spark: SparkSession, output: str, embedder: Embedder, dim: int):
-        super().__init__(spark, output)
-        self.embedder, self.dim = embedder, dim
+        super().__init__(spark, output, embedder, dim)
+        schema = f"{SCHEMAS['corpus_rows']}, embedding array<double>, error string, pending boolean"
+        self._deliveries = AppendTable(spark, f"{output}/dataset", schema)
 
     def result(self) -> DataFrame:
         """Read the dataset: the corpus columns, `embedding` and `error`."""
-        schema = f"pos bigint, {RECORD}, embedding array<double>, error string"
-        return self.spark.read.schema(schema).parquet(f"{self.output}/dataset")
+        return self._deliveries.read().where("NOT pending").drop("pending")
 
-    def _writer(self, stream):
-        embedded = embed_rows(stream.withColumn("input", model_input()), self.embedder, self.dim)
-        return embedded.writeStream.format("parquet").option("path", f"{self.output}/dataset")
+    def pending(self) -> DataFrame:
+        """Read the rows that the last delivery left pending; it took over all earlier ones."""
+        return self._deliveries.last().where("pending").select("pos", *CORPUS_FIELDS)
+
+    def merge(self, delivery: DataFrame, number: int | None = None) -> None:
+        """Append rows, unless a delivery of that `number` is stored already."""
+        rows = delivery.select("pos", *CORPUS_FIELDS).union(self.pending())
+        embedded = embed_rows(rows.withColumn("input", model_input()), self.embedder, self.dim)
+        self._deliveries.append(embedded, None if number is None else f"delivery{number}")
 
 
 class ShardIngest(StreamJob):
@@ -63,31 +99,38 @@ class ShardIngest(StreamJob):
         return stream.writeStream.foreachBatch(lambda delivery, _: self.merge(delivery))
 
 
-class EditUpsert(StreamJob):
+class EditUpsert(EmbeddingStream):
     """Keeps the embedding of every entity current from edits that may come late or twice.
 
     A deleted entity leaves a row without a vector behind, so that no older edit can revive it.
-    Only an edit that is newer than the stored one is sent to the model.
+    Only an edit that is newer than the stored one is sent to the model, and while it is pending
+    the entity keeps its earlier vector.
     """
 
     def __init__(self, spark: SparkSession, output: str, embedder: Embedder, dim: int):
-        super().__init__(spark, output)
-        self.embedder, self.dim = embedder, dim
+        super().__init__(spark, output, embedder, dim)
         schema = (
             "_id string, edit_id bigint, edited_at timestamp, deleted boolean, "
             "embedding array<double>, error string"
         )
         self._entities = KeyedTable(spark, f"{output}/entities", schema, ["_id"], EDIT_ORDER)
+        self._pending = f"{output}/pending"
 
     def result(self) -> DataFrame:
-        """Read the live entities; `error` is set where the model kept failing on the last edit."""
+        """Read the live entities; `error` is set where the model refused the last edit."""
         return self._entities.read().where("NOT deleted").drop("deleted")
 
-    def merge(self, delivery: DataFrame) -> None:
-        """Apply a table of edits."""
-        newer = self._entities.newer_than_stored(latest_edits(delivery))
-        inputs = newer.withColumn("input", F.when(~F.col("deleted"), model_input()))
-        self._entities.upsert(embed_rows(inputs.drop("title", "text"), self.embedder, self.dim))
+    def pending(self) -> DataFrame:
+        """Read the edits that could not be embedded yet."""
+        newest = committed(self.spark, self._pending)[-1:]
+        return read_versions(self.spark, self._pending, newest, SCHEMAS["corpus_edits"])
 
-    def _writer(self, stream):
-        return stream.writeStream.foreachBatch(lambda delivery, _: self.merge(delivery))
+    def merge(self, delivery: DataFrame, number: int | None = None) -> None:
+        """Apply a table of edits; applying it again changes nothing."""
+        waiting = self.pending()
+        edits = latest_edits(delivery.select(waiting.columns).union(waiting))
+        newer = self._entities.newer_than_stored(materialize(edits))
+        inputs = newer.withColumn("input", F.when(~F.col("deleted"), model_input()))
+        embedded = materialize(embed_rows(inputs, self.embedder, self.dim))
+        self._entities.upsert(embedded.where("NOT pending"))
+        write_table(embedded.where("pending").select(waiting.columns), self._pending)

@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from embedmill.functions.text import model_input
 from embedmill.jobs.embed import embed_corpus
 from embedmill.models import DigestModel
 from embedmill.operators.embedding import Embedder
@@ -70,6 +72,27 @@ def test_requests_stay_small_and_a_refused_one_loses_no_row(
     assert tuples(dataset, "pos") == tuples(corpus, "pos")
     states = dataset.selectExpr("embedding IS NULL AS empty", "error IS NULL AS fine").distinct()
     assert tuples(states) == [(False, True), (True, False)]
+    too_long = corpus.where(F.length(model_input()) > 8192)
+    assert tuples(dataset.where("embedding IS NULL"), "pos") == tuples(too_long, "pos")
+
+
+@pytest.mark.parametrize("query", [streams.stream_embed_corpus, streams.stream_edit_upsert])
+def test_an_outage_loses_no_vector(spark, tmp_path, awkward_tables, output, query):
+    name, new_job = JOBS[query]
+    table, inbox = pq.read_table(table_path(awkward_tables, name)), tmp_path / "inbox"
+    inbox.mkdir()
+    job = new_job(spark, awkward_tables, output)
+    stream = watch_table(spark, str(inbox), SCHEMAS[name])
+    pq.write_table(table[: len(table) // 2], inbox / "first.parquet")
+    job.catch_up(stream)
+
+    job.embedder = RecordingModel(tmp_path / "outage", failing=(0,)).embedder()
+    pq.write_table(table[len(table) // 2 :], inbox / "second.parquet")
+    assert job.catch_up(stream).where("embedding IS NULL").isEmpty() and not job.pending().isEmpty()
+
+    job.embedder, expected = EMBEDDER, run_sql(sql_of(query), awkward_tables)
+    assert_same_rows(job.catch_up(stream).select(expected.column_names).toArrow(), expected)
+    assert job.pending().isEmpty()
 
 
 def test_old_and_repeated_edits_cost_no_request(spark, tmp_path, awkward_tables, output):
