@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embedmill.jobs import bundles as bundle_jobs
 from embedmill.jobs import corpus as corpus_jobs
 from embedmill.jobs import embed as embed_jobs
 from embedmill.jobs.datasets import (
@@ -21,7 +22,9 @@ from embedmill.jobs.datasets import (
 from embedmill.jobs.end_to_end import run_all_stages
 from embedmill.jobs.ground_truth import build_ground_truth, export_npy
 from embedmill.jobs.publish import PROBLEMS, IncompleteDataset, build_variants, publish_datasets
+from embedmill.jobs.releases import Releases
 from embedmill.jobs.shards import EXPORT_CHUNK_SIZE, rechunk_shards
+from embedmill.learning.text_model import N_FEATURES
 from embedmill.models import DigestModel, HostedModel, RetryPolicy
 from embedmill.models.interface import DEFAULT_DIM, TIME_LIMIT_SECONDS
 from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, row_range
@@ -29,9 +32,10 @@ from embedmill.operators.corpus import DEFAULT_SPLIT
 from embedmill.operators.embedding import Embedder
 from embedmill.operators.ledger import SAMPLE_SIZE
 from embedmill.operators.shards import audit_shards
-from embedmill.operators.split import DEFAULT_SEED, SHUFFLES
+from embedmill.operators.split import DEFAULT_SEED
 from embedmill.operators.vectors import usual_length
 from embedmill.plans import all_queries
+from embedmill.search.exact import DEFAULT_K
 from embedmill.search.metrics import METRICS
 from embedmill.session import build_session
 from embedmill.sources.bundles import PARTS, Bundle
@@ -40,7 +44,7 @@ from embedmill.sources.reports import read_report_files
 from embedmill.sources.shards import ShardFolder
 from embedmill.sources.snapshots import read_snapshot, read_vectors
 from embedmill.sources.tables import SCHEMAS
-from embedmill.sources.versions import read_table, write_table
+from embedmill.sources.versions import read_table, require_version, unused_versions, write_table
 
 # Failures that the user can mend, and that need a message but no traceback.
 REFUSALS = (ValueError, OSError, AnalysisException, IncompleteDataset, RejectedVectors)
@@ -68,18 +72,19 @@ def embed(spark: SparkSession, args: Arguments) -> None:
     """Embed a corpus into shards, or resume doing so, and write a run report."""
     corpus, embedder = _corpus(spark, args), _embedder(spark, args)
     rows = row_range(corpus, args.skiprows, args.nrows, args.chunk_size)
+    job, naming = (args.output, embedder), {"shard_prefix": args.shard_prefix}
     if args.retry_failed:
         reports = read_report_files(spark, args.reports or f"{args.output}/{embed_jobs.REPORTS}")
-        run = embed_jobs.retry_failed_chunks(rows, reports, args.output, embedder, args.dim)
+        run = embed_jobs.retry_failed_chunks(rows, reports, *job, args.dim, **naming)
     else:
-        run = embed_jobs.embed_corpus(rows, args.output, embedder, [args.dim])
+        run = embed_jobs.embed_corpus(rows, *job, [args.dim], **naming)
     _show_run(run)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish a corpus with its stored vectors, for each dimension that is complete."""
     corpus = row_range(_corpus(spark, args), nrows=args.nrows)
-    shards = ShardFolder(spark, args.shards)
+    shards = _shards(spark, args)
     done = publish_datasets(corpus, shards, args.output, args.model, args.only, args.chunk_size)
     done.summary.show(truncate=False)
     if done.summary.isEmpty():
@@ -97,14 +102,15 @@ def variants(spark: SparkSession, args: Arguments) -> None:
 
 def ground_truth(spark: SparkSession, args: Arguments) -> None:
     """Split a dataset and store the exact neighbours of its test rows."""
-    vectors = read_vectors(spark, args.dataset, args.id_column)
+    carry = {args.order_column} - {None, args.id_column}
+    vectors = read_vectors(spark, args.dataset, args.id_column, list(carry))
     bundle = build_ground_truth(
         vectors,
         args.output,
         args.length or usual_length(vectors),
         id_column=args.id_column,
         max_vectors=args.max_vectors,
-        shuffle=SHUFFLES[args.shuffle],
+        order_column=args.order_column,
         metric=METRICS[args.metric],
         **_search_settings(args),
     )
@@ -143,15 +149,41 @@ def merge_edits(spark: SparkSession, args: Arguments) -> None:
     merged.groupBy("change").count().show()
 
 
+def republish(spark: SparkSession, args: Arguments) -> None:
+    """Carry edits into a new release of a published dataset, embedding only the changed rows."""
+    root, _, name = args.dataset.rstrip("/").rpartition("/")
+    releases = Releases(spark, root or ".", name, _embedder(spark, args), args.dim)
+    is_new = releases.apply_edits(read_table(spark, args.edits, SCHEMAS["corpus_edits"]))
+    print(f"{'new' if is_new else 'unchanged'} release: {require_version(spark, releases.path)}")
+    for folder in unused_versions(spark, releases.path):
+        print(f"no longer in use: {folder}")
+
+
+def verify_bundles(spark: SparkSession, args: Arguments) -> None:
+    """Check the neighbour lists of other tools' bundles against the bundles' own vectors."""
+    vectors = read_table(spark, args.vectors, SCHEMAS["bundle_vectors"])
+    lists = read_table(spark, args.lists, SCHEMAS["bundle_lists"])
+    settings = args.length or usual_length(vectors), args.k or DEFAULT_K, args.tolerance
+    bundle_jobs.verify_bundles(vectors, lists, args.output, *settings).summary.show(truncate=False)
+
+
+def recover_ids(spark: SparkSession, args: Arguments) -> None:
+    """Find the vectors of other tools' bundles in a dataset, to read their indices as entities."""
+    vectors = read_table(spark, args.vectors, SCHEMAS["bundle_vectors"])
+    dataset = read_table(spark, args.dataset, SCHEMAS["dataset_rows"])
+    dim = args.length or usual_length(vectors)
+    bundle_jobs.recover_ids(vectors, dataset, args.output, dim).groupBy("status").count().show()
+
+
 def audit(spark: SparkSession, args: Arguments) -> None:
     """Check the content of every shard in a folder against its name."""
-    audited = write_table(audit_shards(ShardFolder(spark, args.shards).files()), args.output)
+    audited = write_table(audit_shards(_shards(spark, args).files()), args.output)
     audited.groupBy("dim", "status").count().orderBy("dim", "status").show()
 
 
 def rechunk(spark: SparkSession, args: Arguments) -> None:
     """Rewrite shards of mixed chunk sizes onto one grid."""
-    manifest = rechunk_shards(ShardFolder(spark, args.shards), args.output, args.rows_per_shard)
+    manifest = rechunk_shards(_shards(spark, args), args.output, args.rows_per_shard)
     print(f"{manifest.count()} shards in {args.output}")
 
 
@@ -165,8 +197,8 @@ def validate(spark: SparkSession, args: Arguments) -> None:
 
 def train_text_model(spark: SparkSession, args: Arguments) -> None:
     """Learn a model from a corpus, for embedding without a network."""
-    model = publish_text_model(_corpus(spark, args), args.output, args.max_dim)
-    print(f"{len(model.words)} words in {args.output}")
+    model = publish_text_model(_corpus(spark, args), args.output, args.max_dim, args.features)
+    print(f"{len(model.features)} features in {args.output}")
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -196,6 +228,7 @@ OPTIONS = {
     "--dims": {"type": int, "nargs": "+", "required": True, "help": "one or more dimensions"},
     "--only": {"type": int, "nargs": "+", "metavar": "DIM", "help": "all dimensions by default"},
     "--max-dim": {"type": int, "default": 64, "help": "most elements that the model can give"},
+    "--features": {"type": int, "default": N_FEATURES, "help": "slots that words are hashed to"},
     "--chunk-size": {"type": int, "default": DEFAULT_CHUNK_SIZE, "help": "rows in a request"},
     "--concurrency": {"type": int, "help": "most requests in flight; one per core by default"},
     "--attempts": {"type": int, "default": RetryPolicy.attempts, "help": "tries for each chunk"},
@@ -203,6 +236,7 @@ OPTIONS = {
     "--retry-failed": {"action": "store_true", "help": "only the newest report's failed chunks"},
     "--reports": {"help": "folder of reports to retry from, if not <output>/reports"},
     "--shards": {"required": True, "help": "folder of NPY shards"},
+    "--shard-prefix": {"help": "what precedes _dim_ in the names of shards; a folder remembers it"},
     "--rows-per-shard": {"type": int, "default": EXPORT_CHUNK_SIZE},
     "--dataset": {"required": True, "help": "published dataset"},
     "--id-column": {"default": "pos", "help": "unique integer column; stored order if absent"},
@@ -211,8 +245,11 @@ OPTIONS = {
     "--test-size": {"type": int, "help": "test rows; a tenth, at most 10000, by default"},
     "--k": {"type": int, "help": "neighbours for each test row; 100 by default"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the split"},
-    "--shuffle": {"choices": SHUFFLES, "default": "md5", "help": "numpy splits as scikit-learn"},
+    "--order-column": {"help": "split in the order of this column instead of by the seed"},
     "--metric": {"choices": sorted(METRICS), "default": "cosine"},
+    "--vectors": {"required": True, "help": "table of the bundles' train and test vectors"},
+    "--lists": {"required": True, "help": "table of the bundles' neighbour lists"},
+    "--tolerance": {"type": float, "default": bundle_jobs.TOLERANCE, "help": "error of a distance"},
     "--npy": {"help": "also export the four matrices as NPY files here"},
     "--strict": {"action": "store_true", "help": "fail if any vector is not accepted"},
 }
@@ -230,22 +267,27 @@ CORPUS = ["--corpus", "--corpus-format"]
 EMBEDDER = ["--model", "--chunk-size", "--concurrency", "--attempts", "--time-limit"]
 SEARCH = ["--test-size", "--k", "--seed"]
 RANGE = ["--skiprows", "--nrows"]
+RETRY = ["--retry-failed", "--reports"]
+SHARDS = ["--shards", "--shard-prefix"]
 DATASET = ["--dataset", "--id-column", "--length", "--max-vectors"]
 
 COMMANDS = {
     prepare: [*SNAPSHOT, "--output"],
-    embed: [*CORPUS, *EMBEDDER, *RANGE, "--dim", "--retry-failed", "--reports", "--output"],
-    publish: [*CORPUS, "--shards", "--model", "--only", "--chunk-size", "--nrows", "--output"],
-    ground_truth: [*DATASET, *SEARCH, "--shuffle", "--metric", "--npy", "--output"],
+    embed: [*CORPUS, *EMBEDDER, *RANGE, *RETRY, "--dim", "--shard-prefix", "--output"],
+    publish: [*CORPUS, *SHARDS, "--model", "--only", "--chunk-size", "--nrows", "--output"],
+    ground_truth: [*DATASET, *SEARCH, "--order-column", "--metric", "--npy", "--output"],
     run_all: [*SNAPSHOT, *EMBEDDER, "--dim", *SEARCH, "--output"],
     variants: [*CORPUS, *EMBEDDER, "--dims", "--output"],
     ingest_csv: ["--source", "--output"],
     refresh: [*CORPUS, *EMBEDDER, "--pending-edits", "--revision", "--dims", "--output"],
     merge_edits: [*CORPUS, "--edits", "--output"],
-    audit: ["--shards", "--output"],
-    rechunk: ["--shards", "--rows-per-shard", "--output"],
+    republish: ["--dataset", "--edits", *EMBEDDER, "--dim"],
+    verify_bundles: ["--vectors", "--lists", "--length", "--k", "--tolerance", "--output"],
+    recover_ids: ["--vectors", "--dataset", "--length", "--output"],
+    audit: [*SHARDS, "--output"],
+    rechunk: [*SHARDS, "--rows-per-shard", "--output"],
     validate: ["--dataset", "--length", "--strict", "--output"],
-    train_text_model: [*CORPUS, "--max-dim", "--output"],
+    train_text_model: [*CORPUS, "--max-dim", "--features", "--output"],
     query: ["name", "--tables", "--save"],
 }
 
@@ -289,6 +331,10 @@ def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
     return corpus_jobs.read_corpus(spark, args.corpus, args.corpus_format)
 
 
+def _shards(spark: SparkSession, args: Arguments) -> ShardFolder:
+    return ShardFolder(spark, args.shards, args.shard_prefix)
+
+
 def _embedder(spark: SparkSession, args: Arguments) -> Embedder:
     retry = RetryPolicy(args.attempts, args.time_limit)
     if args.service:

@@ -13,11 +13,21 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embedmill.plans import corpus, datasets, embedding, indexes, ledger, neighbors, shards, streams
+from embedmill.plans import (
+    bundles,
+    corpus,
+    datasets,
+    embedding,
+    indexes,
+    ledger,
+    neighbors,
+    shards,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (corpus, embedding, shards, ledger, datasets, neighbors, indexes, streams)
+MODULES = (corpus, embedding, shards, ledger, datasets, neighbors, bundles, indexes, streams)
 
 
 def all_queries() -> dict[str, Query]:

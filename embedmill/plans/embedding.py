@@ -5,18 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.functions.names import dataset_name
+from embedmill.functions.names import DATASET_FORMAT, dataset_name
 from embedmill.functions.text import model_input
 from embedmill.functions.vectors import element_sum
 from embedmill.jobs import embed, publish
 from embedmill.jobs.end_to_end import run_all_stages
-from embedmill.models import DigestModel, HostedModel, OfflineService, RetryPolicy, UnreliableModel
+from embedmill.jobs.hosted import embed_hosted
+from embedmill.jobs.releases import Releases
+from embedmill.models import DigestModel, RetryPolicy, UnreliableModel
 from embedmill.models.interface import DEFAULT_DIM
 from embedmill.models.standins import MAX_INPUT_LENGTH
 from embedmill.operators.chunks import DEFAULT_CHUNK_SIZE, for_each_dim, request_batches
 from embedmill.operators.embedding import Embedder, embed_chunks, embed_distinct, summarize_replies
 from embedmill.plans import sql_fragments as sql
-from embedmill.plans.corpus import PREPARE_CORPUS_SQL
+from embedmill.plans.corpus import MERGE_CORPUS_EDITS_SQL, PREPARE_CORPUS_SQL
 from embedmill.scratch import materialize, scratch_folder
 from embedmill.sources.shards import ShardTable
 from embedmill.sources.tables import load
@@ -25,8 +27,6 @@ MODEL = DigestModel()
 STRICT_MODEL = DigestModel(max_length=MAX_INPUT_LENGTH)
 # A stand-in answers the same however long it is left alone, so waiting would only cost time.
 NO_SLEEP = RetryPolicy(sleep=False)
-SERVICE = "spark.embedmill.service"
-HOSTED_CONCURRENCY = 16
 
 
 def generate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,28 +112,12 @@ def embed_with_retry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embed_with_hosted_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Embed the corpus at full width through the HTTP client, and list each chunk's outcome.
+    """Rehearse a full-width run of the HTTP client without a network; list each chunk's outcome.
 
-    The settings `spark.embedmill.service.url`, `.model` and `.output` name the service and the
-    folder that keeps what was paid for. Without a URL the client talks to `OfflineService`.
+    For a real service call `jobs.hosted.embed_hosted` with its URL, or `embed --service`.
     """
-    if url := spark.conf.get(f"{SERVICE}.url", None):
-        model, retry = HostedModel(url, spark.conf.get(f"{SERVICE}.model")), RetryPolicy()
-        output = spark.conf.get(f"{SERVICE}.output")
-    else:
-        model, retry, output = OfflineService().model(MODEL.name), NO_SLEEP, _new_output(spark)
-    model.check(DEFAULT_DIM, retry)
-    embedder = Embedder(model, concurrency=HOSTED_CONCURRENCY, retry=retry)
-    run = embed.embed_corpus(load(spark, folder, "corpus_rows"), output, embedder, [DEFAULT_DIM])
-    return run.outcomes.selectExpr(
-        "chunk_start",
-        "bigint(size(rows)) AS n_rows",
-        "dim",
-        "file_name",
-        "status",
-        "attempts",
-        "error",
-    )
+    corpus = load(spark, folder, "corpus_rows")
+    return embed_hosted(corpus, _new_output(spark), MODEL.name, rehearse=True)
 
 
 def refresh_stale_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +169,7 @@ ISOLATE_REFUSED_ROWS_SQL = f"""
 def embed_distinct_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Give every corpus row its vector while paying only once for inputs that repeat."""
     inputs = load(spark, folder, "corpus_rows").select("pos", model_input().alias("input"))
-    return embed_distinct(inputs, Embedder(MODEL), dim=16).drop("error")
+    return embed_distinct(inputs, Embedder(MODEL), dim=16).select("pos", "embedding")
 
 
 EMBED_DISTINCT_INPUTS_SQL = f"""
@@ -252,6 +236,23 @@ PUBLISH_ALL_DIMENSIONS_SQL = f"""
 """
 
 
+def republish_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the corpus, carry its edits into a second release, and remove the first."""
+    dim = 16
+    name = DATASET_FORMAT % (MODEL.name, dim)
+    releases = Releases(spark, _new_output(spark), name, Embedder(MODEL), dim)
+    releases.publish(load(spark, folder, "corpus_rows"))
+    releases.apply_edits(load(spark, folder, "corpus_edits"))
+    releases.remove_replaced()
+    return releases.current()
+
+
+REPUBLISH_DATASET_SQL = f"""
+    SELECT pos, _id, title, text, {sql.digest_vector(16, sql.MODEL_INPUT)} AS embedding
+    FROM ({MERGE_CORPUS_EDITS_SQL})
+"""
+
+
 def snapshot_to_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
     """Run all four stages on the snapshot, and list the neighbours with their entity ids."""
     snapshot = load(spark, folder, "source_entities")

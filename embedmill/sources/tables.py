@@ -29,6 +29,10 @@ SCHEMAS = {
         "search_id bigint, setup string, query_id bigint, latency_ms double, hit_rank int, "
         "pos bigint"
     ),
+    "bundle_vectors": "bundle_id bigint, side string, idx bigint, embedding array<double>",
+    "bundle_lists": (
+        "bundle_id bigint, test_idx bigint, neighbors array<bigint>, distances array<double>"
+    ),
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 

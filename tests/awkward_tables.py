@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from embedmill.sources import npy
+from tests import brute_force
 
 START = datetime(2025, 3, 9, 23, 58, tzinfo=UTC)
 NAN, INF = float("nan"), float("inf")
@@ -26,7 +27,7 @@ def write_tables(folder: Path, n_rows: int | None = None) -> str:
     builders = [
         source_entities, corpus_files, corpus_rows, corpus_edits, shard_files, run_reports,
         chunk_outcomes, model_calls, dataset_rows, variant_vectors, query_vectors, search_hits,
-        embeddings,
+        embeddings, bundle_vectors, bundle_lists,
     ]
     for build in builders:
         table = build(random.Random(build.__name__))
@@ -244,6 +245,44 @@ def embeddings(draw):
     return _table(rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()), label=pa.int32())
 
 
+def bundle_vectors(draw):
+    stored = dataset_rows(random.Random("dataset_rows"))["embedding"].to_pylist()
+    sizes = {1: (150, 60), 2: (7, 9), 3: (0, 2), 4: (3, 0)}
+    rows = []
+    for bundle, counts in sizes.items():
+        for side, count in zip(("train", "test"), counts):
+            for idx in range(count):
+                vector = draw.choice(stored) if idx % 9 else _topic_and_vector(draw, 128)[1]
+                single = vector and [x and float(np.float32(x)) for x in vector]
+                rows.append((bundle, side, idx, single if bundle == 2 else vector))
+    return _table(rows, bundle_id=pa.int64(), side=pa.string(), idx=pa.int64(), embedding=_VECTOR)
+
+
+def bundle_lists(draw):
+    sides = {}
+    for row in bundle_vectors(random.Random("bundle_vectors")).to_pylist():
+        vector = np.array(row["embedding"] or [], float)
+        if len(vector) == 128 and np.isfinite(vector).all():
+            sides.setdefault((row["bundle_id"], row["side"]), {})[row["idx"]] = vector
+    rows = [(1, 999, [0], [0.0]), (3, 0, [], []), (3, 1, [0], [0.0]), (5, 0, None, None)]
+    for bundle in (1, 2):
+        indices, train = map(np.array, zip(*sides[bundle, "train"].items()))
+        for idx, vector in list(sides[bundle, "test"].items())[1:]:
+            true = brute_force.distances(vector[None], train)[0]
+            order = np.lexsort((-indices, true))
+            order = order[-100:] if idx % 7 == 0 else order[:100]
+            near, far = indices[order].tolist(), true[order].round(7).tolist()
+            faults = [(None, far), (near, None), (near[1:], far), (near * 2, far * 2)]
+            faults += [([wrong, *near[1:]], far) for wrong in (None, -1, 999, near[1])]
+            faults += [(near, [*far[:-1], wrong]) for wrong in (None, NAN, INF, far[-1] + 1e-4)]
+            both_ways = [(near, far), (near[::-1], far[::-1])]
+            rows.append((bundle, idx, *draw.choice(faults + both_ways * 7)))
+    return _table(
+        rows, bundle_id=pa.int64(), test_idx=pa.int64(), neighbors=pa.list_(pa.int64()),
+        distances=_VECTOR,
+    )
+
+
 _RECORD = {"_id": pa.string(), "title": pa.string(), "text": pa.string()}
 _TIME = pa.timestamp("us", "UTC")
 _VECTOR = pa.list_(pa.float64())

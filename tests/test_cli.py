@@ -89,3 +89,22 @@ def test_an_edited_corpus_is_published_after_a_refresh(spark, tmp_path, run):
     dataset = read_table(spark, f"{tmp_path}/sets/corpus-m1-2d")
     rows = dataset.select(model_input(), "embedding").collect()
     assert rows and all(vector == vector_of(text, 2) for text, vector in rows)
+
+
+def test_a_dataset_is_republished_and_split_in_a_given_order(spark, tmp_path, capsys, run):
+    model, dataset = "--model m1 --stand-in", "--dataset {out}/corpus-m1-2d"
+    corpus, split = "--corpus {tables}/corpus_rows.parquet", "--order-column pos --test-size 3"
+    assert run(f"variants {corpus} {model} --dims 2 --output {{out}}") == 0
+    assert run(f"republish {dataset} --edits {{tables}}/corpus_edits.parquet {model} --dim 2") == 0
+    assert capsys.readouterr().out.count("no longer in use") == 1
+    assert run(f"ground-truth {dataset} {split} --output {{out}}/truth") == 0
+    first = tuples(read_table(spark, f"{tmp_path}/corpus-m1-2d"), "pos")[:3]
+    assert tuples(Bundle.open(spark, f"{tmp_path}/truth").part("test"), "id") == first
+
+
+def test_foreign_bundles_are_verified_and_named(capsys, run):
+    vectors = "--vectors {tables}/bundle_vectors.parquet --output {out}"
+    assert run(f"verify-bundles {vectors}/verdicts --lists {{tables}}/bundle_lists.parquet") == 0
+    assert run(f"recover-ids {vectors}/ids --dataset {{tables}}/dataset_rows.parquet") == 0
+    printed = capsys.readouterr().out
+    assert "all_ok" in printed and "ambiguous" in printed

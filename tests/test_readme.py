@@ -1,8 +1,10 @@
 """The README's examples run, and it describes every query."""
 
 import re
+import shlex
 from pathlib import Path
 
+from embedmill.cli import build_parser
 from embedmill.plans import all_queries
 from embedmill.sources.versions import write_table
 from embedmill.streaming.vectors import ShardIngest
@@ -22,3 +24,10 @@ def test_the_examples_run(spark, tmp_path):
     code = code.replace('"work/', f'"{tmp_path}/').replace("spark = build_session()", "")
     exec(code, {"spark": spark, "__name__": "example"})
     assert ShardIngest(spark, f"{tmp_path}/vectors").result().count() == 2 * 130
+
+
+def test_the_shell_commands_parse():
+    commands = re.findall(r"(?m)^python -m embedmill (.*)", README.replace("\\\n", ""))
+    assert len(commands) > 5
+    for command in commands:
+        build_parser().parse_args(shlex.split(command))
