@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.operators.joins import lookup
-from embedmill.scratch import materialize
+from embedmill.scratch import stage
 from embedmill.sizing import broadcast_if_small
 
 
@@ -14,17 +14,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has the columns `node` and `other`. In each pass a node's parent is its smallest
     neighbour; the node moves on to its grandparent and hands its other edges to its parent (Liu
     and Tarjan, 2019). Paths halve until only stars are left. No node's edges are ever gathered, and
-    every pass ends in a checkpoint.
+    every pass ends in a table on shared storage.
     """
     edges = _downhill(edges, F.col("node"), F.col("other"), F.lit(True))
     while not edges.where("moved").isEmpty():
-        parents = broadcast_if_small(edges.groupBy("node").agg(F.min("other").alias("parent")))
+        parents = broadcast_if_small(edges.groupBy("node").agg(F.min("other").alias("above")))
         own = lookup(edges, parents, ["node"], salt_by=["other"])
-        both = lookup(own, parents.toDF("other", "above"), ["other"], salt_by=["node"], how="left")
-        to_parent = F.col("other") == F.col("parent")
-        start = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
+        turned = own.selectExpr("node AS child", "above AS parent", "other AS node")
+        both = lookup(turned, parents, ["node"], salt_by=["child"], how="left")
+        to_parent = F.col("node") == F.col("parent")
+        start = F.when(to_parent, F.col("child")).otherwise(F.col("parent"))
         moved = ~to_parent | F.col("above").isNotNull()
-        edges = _downhill(both, start, F.coalesce("above", "other"), moved)
+        edges = _downhill(both, start, F.coalesce("above", "node"), moved)
     return edges.select("node", F.col("other").alias("component"))
 
 
@@ -32,4 +33,5 @@ def _downhill(rows: DataFrame, one: Column, another: Column, moved: Column) -> D
     """Store the distinct edges between two columns, each from its greater to its smaller end."""
     ends = F.greatest(one, another).alias("node"), F.least(one, another).alias("other")
     edges = rows.where(one != another).select(*ends, moved.alias("moved"))
-    return materialize(edges.groupBy("node", "other").agg(F.max("moved").alias("moved")))
+    # A checkpoint would hand its size estimate on, which the joins of each pass multiply.
+    return stage(edges.groupBy("node", "other").agg(F.max("moved").alias("moved")))
