@@ -115,10 +115,10 @@ TEXTS = [
     ("LicenseRef-All-Rights-Reserved", [], "All rights reserved."),
 ]
 
-# A one-line notice is a subject, a verb, a link and a name, such as "Released under the MIT License".
+# A one-line notice is a subject, a verb, a link and a name: "Released under the MIT License".
 NOTICE_SUBJECTS = ["", "This work is", "This file is", "This project is", "This software is"]
 NOTICE_VERBS = ["licensed", "released", "distributed", "available"]
-NOTICE_LINKS = ["under", "under the", "under a", "under the terms of the"]
+NOTICE_LINKS = ["under", "under the", "under the terms of the"]
 NOTICE_NAMES = {
     "MIT": ["MIT", "MIT License"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
@@ -133,7 +133,11 @@ NOTICE_NAMES = {
     "AGPL-3.0-only": ["AGPLv3", "GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal"],
     **{
-        f"CC-{code}-4.0": [f"CC {code} 4.0", f"Creative Commons {terms} 4.0 International License"]
+        f"CC-{code}-4.0": [
+            f"CC {code} 4.0",
+            f"Creative Commons {terms} 4.0 International License",
+            f"a Creative Commons {terms} 4.0 International License",
+        ]
         for code, terms in [
             ("BY", "Attribution"),
             ("BY-SA", "Attribution-ShareAlike"),

@@ -110,7 +110,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Read more known licences from files named `<licence>` or `<licence>.txt`, as SPDX has them."""
+    """Read known licences from files named `<licence>` or `<licence>.txt`, as SPDX has them."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
     files = spark.read.text(folder, wholetext=True)
     return files.select(name.alias("license"), F.col("value").alias("text"))

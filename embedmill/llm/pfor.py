@@ -1,8 +1,8 @@
 """Patched frame-of-reference blocks of unsigned 32-bit numbers (Zukowski et al., 2006).
 
 A block of `BLOCK` numbers is stored as its minimum and the differences from that. The differences
-are packed at the width that a percentile of them needs, and the higher bits of the rest are patches.
-In order, and little-endian:
+are packed at the width that a percentile of them needs, and the higher bits of the others are
+patches. In order, and little-endian:
 
     minimum       4 bytes
     width         1 byte, in bits
@@ -47,7 +47,8 @@ def pack_blocks(numbers: np.ndarray, percentile: float) -> tuple[np.ndarray, np.
         if bit % 8 == 0:
             byte = (differences >> bit).astype(np.uint8)
         planes = np.packbits(byte & (1 << bit % 8), bitorder="little").view(f"V{PLANE_BYTES}")
-        _records(data, planes.dtype)[_plane_starts(starts, bit)[widths > bit]] = planes[widths > bit]
+        has_plane = widths > bit
+        _records(data, planes.dtype)[_plane_starts(starts, bit)[has_plane]] = planes[has_plane]
 
     patch_starts = _patch_starts(headers, starts)
     patches = (differences[block, position] >> widths[block]) << 8 | position

@@ -134,7 +134,7 @@ class PieceCodec:
         return in_order.take(np.argsort(order))
 
     def _spell_unknown(self, pieces: list[str]) -> Iterator[int]:
-        """Give a run of unknown characters its bytes if the model has those, else one unknown id."""
+        """Give a run of unknown characters its bytes, or one unknown id if the model has none."""
         for is_known, run in groupby(pieces, self._ids.__contains__):
             if is_known:
                 yield from map(self._ids.get, run)

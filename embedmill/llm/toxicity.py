@@ -178,7 +178,8 @@ def _select_cues(examples: DataFrame, toxic_share: float, limit: int) -> pa.Arra
     partial = examples.select("label", whole_text()).mapInArrow(count, schema)
     n_toxic, n, z = F.sum("n_toxic"), F.sum("n"), CUE_CONFIDENCE
     spread = z * F.sqrt(n_toxic * (1 - n_toxic / n) + z * z / 4)
-    bounds = partial.groupBy("word").agg(((n_toxic + z * z / 2 - spread) / (n + z * z)).alias("low"))
+    lower_bound = (n_toxic + z * z / 2 - spread) / (n + z * z)
+    bounds = partial.groupBy("word").agg(lower_bound.alias("low"))
     sure = bounds.where(F.col("low") >= toxic_share + CUE_LIFT * (1 - toxic_share))
     return pa.array([row.word for row in sure.orderBy(F.desc("low"), "word").take(limit)], "string")
 

@@ -75,8 +75,8 @@ class TreeIndex:
             matrix = to_matrix(batch["embedding"])
             return [shared_tree().nearest_leaves(_on_sphere(matrix, norm), 1)[1], to_blobs(matrix)]
 
-        rows = _one_per_id(indexed.rows)
-        self._rows = stage(add_columns(rows, place, "leaf int, vector binary", consumes=["embedding"]))
+        rows, adds = _one_per_id(indexed.rows), "leaf int, vector binary"
+        self._rows = stage(add_columns(rows, place, adds, consumes=["embedding"]))
         counts = self._rows.groupBy("leaf").count().toArrow().columns
         self._leaf_starts = offsets_of(np.bincount(*counts, tree.n_leaves).astype(np.int64))
         self._block_rows = max(1, shard_bytes // (8 * self._dim))
@@ -87,7 +87,7 @@ class TreeIndex:
         """Return `query_id`, `rank`, `vec_id` and `score` of each query's `k` nearest rows found.
 
         Queries have the columns of the index, and never find the row with their own id. Ties go to
-        the smaller id. A query gets all candidates if there are fewer than `k`, and else always `k`.
+        the smaller id. A query always gets `k` rows, or all candidates if there are fewer.
         """
         visits = self._route(self._usable(queries), self.calibrate(queries, k, recall)[0], k)
         # The queries of a busy shard are split among tasks, which each get a copy of the shard.
@@ -105,7 +105,7 @@ class TreeIndex:
     def calibrate(
         self, queries: DataFrame, k: int, recall: float, n_trials: int = 256
     ) -> Calibration:
-        """Find the fewest visits that give sampled queries `recall`, with two standard errors over."""
+        """Find the fewest visits that give sampled queries `recall` plus two standard errors."""
         queries = self._usable(queries)
         trials = bounded_sample(queries, "vec_id", n_trials, queries.count(), seed=1).toArrow()
         trials = trials.sort_by("vec_id")
@@ -196,7 +196,7 @@ class _BestHits:
         self._n_held = 0
 
     def offer(self, queries: np.ndarray, rows: pa.Table | pa.RecordBatch) -> None:
-        """Compare some of the queries, by position, with rows that are in the order of their ids."""
+        """Compare some of the queries, by position, with rows in the order of their ids."""
         ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
         # A matrix product varies in its last bits from column to column. Copies must tie, so they
         # share a column, and the hits are scored again by a sum in a fixed order.

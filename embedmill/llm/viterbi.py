@@ -83,7 +83,7 @@ class SharedPrefixViterbi:
         return tail, [end for end in ends if len(end) == 1 or end in self._scores]
 
     def _list_merges(self, piece: str) -> list[tuple[str, str, float]]:
-        """Merge a piece's characters; list the first and last symbol and next score at each turn."""
+        """Merge a piece's characters; list each turn's first and last symbol and next score."""
         symbols, turns = list(piece), []
         while True:
             scores = [self._scores.get(left + right, -inf) for left, right in pairwise(symbols)]
@@ -94,7 +94,7 @@ class SharedPrefixViterbi:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Replay the merges of two pieces; tell whether they form and no merge between them wins."""
+        """Replay the merges of two pieces; tell whether both form and none across them wins."""
         left, right = pair
         rights = self._merges[right]
         if not left or rights[-1][0] != right:
