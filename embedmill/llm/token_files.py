@@ -19,18 +19,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from embedmill.batches import group_values
 from embedmill.llm.arrays import offsets_of
 from embedmill.llm.fitting import per_worker
 from embedmill.llm.pfor import BLOCK, pack_blocks, unpack_blocks
+from embedmill.llm.text_encoder import TextEncoder
 from embedmill.llm.texts import cut_bytes, text_batches, whole_text
-from embedmill.llm.word_cache import BATCH_BYTES, IDS, WordCache
+from embedmill.llm.word_cache import BATCH_BYTES
 from embedmill.scratch import materialize
 from embedmill.sizing import MAX_TASKS, MIB, input_bytes
 from embedmill.sources import folders
@@ -42,9 +41,6 @@ FOOTER = np.dtype([("n_blocks", "<i8"), ("n_docs", "<i8"), ("magic", "S8")])
 MANIFEST = "manifest"
 RANGE_BYTES = 32 * MIB
 IDS_PER_BATCH = 1 << 21
-WORDS_PER_CALL = 256
-# A word that real texts lack; it tells apart the words that are tokenized in one call.
-SEPARATOR = "\x01"
 
 
 def write_token_files(
@@ -68,7 +64,8 @@ def write_token_files(
         raise ValueError("the percentile must be above 0 and at most 1")
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text("utf-8")
     encoder = per_worker(spark, lambda: TextEncoder(definition))
-    n_ranges = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes(docs) / RANGE_BYTES))
+    cores = spark.sparkContext.defaultParallelism
+    n_ranges = max(cores, math.ceil(input_bytes(docs) / RANGE_BYTES))
     in_order = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text())
         .where("doc_id IS NOT NULL")
@@ -114,7 +111,8 @@ def read_token_files(spark: SparkSession, root: str, *, as_bytes: bool = False)
                 offsets = file.offsets[first : end + 1]
                 ids, lengths = file.ids(offsets[0], offsets[-1]), np.diff(offsets)
                 if as_bytes:
-                    lists = cut_bytes(ids, 4 * offsets_of(lengths), pa.large_binary()).cast("binary")
+                    blobs = cut_bytes(ids, ids.itemsize * offsets_of(lengths), pa.large_binary())
+                    lists = blobs.cast(pa.binary())
                 else:
                     lists = group_values(pa.array(ids, pa.int32()), lengths)
                 columns = [file.doc_ids[first:end], entry["start"] + offsets[:-1], lengths, lists]
@@ -145,41 +143,6 @@ class TokenFile:
         return unpack_blocks(self._data, blocks)[start % BLOCK :][: end - start]
 
 
-class TextEncoder:
-    """A tokenizer for batches. If it drops white space, it is given each distinct word once."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words)
-        self._separator = self._ids(SEPARATOR)
-        probes = [f"one{space}two" for space in (" ", "\t", "\n", "\v", "\f", "\r", " \n ")]
-        self._by_word = all(self._ids(probe) == self._ids("one") + self._ids("two") for probe in probes)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Return the ids of each text."""
-        if not self._by_word:
-            return pa.array(map(self._ids, texts.to_pylist()), IDS)
-        words = pc.ascii_split_whitespace(texts)
-        return self._cache.encode(words.values, words.offsets)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        words, parts = words.to_numpy(zero_copy_only=False), [pa.array([], IDS)]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            ids = np.array(self._ids(f" {SEPARATOR} ".join([*some, ""])), np.int32)
-            ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else []
-            if len(ends) == len(some):
-                parts.append(group_values(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
-            else:
-                parts.append(pa.array(map(self._ids, some), IDS))
-        return pa.concat_arrays(parts)
-
-
 class _OpenFile:
     """A file that is being filled. It holds its ids packed, except those of the last block."""
 
@@ -214,7 +177,7 @@ def _with_end(lists: pa.ListArray, end_id: int) -> pa.ListArray:
 def _fill_files(
     encoded: Iterator[tuple[np.ndarray, pa.ListArray]], ids_per_file: int, percentile: float
 ) -> Iterator[_OpenFile]:
-    """Yield full files; the cuts do not depend on the batches, so a repeated task writes the same."""
+    """Yield full files; the cuts ignore the batches, so a repeated task writes the same."""
     file = _OpenFile(percentile)
     for doc_ids, lists in encoded:
         while len(doc_ids):
