@@ -152,7 +152,8 @@ class _Pairing:
                 members = members.where(F.col(column) == group[column])
             for number in range(n_blocks):
                 block = members.where(_block_of(queries, F.lit(n_blocks)) == number)
-                passes.append(self.in_one_pass(block.toArrow(), rows))
+                # Finished at once, so that no block has to outlive its pass.
+                passes.append(materialize(self.in_one_pass(block.toArrow(), rows)))
         return reduce(DataFrame.unionByName, passes)
 
     def block_against_block(self, queries: DataFrame, rows: DataFrame) -> DataFrame:

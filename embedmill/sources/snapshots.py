@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embedmill.operators.ordering import number_rows
 from embedmill.scratch import stage
+from embedmill.sizing import broadcast_if_small
 from embedmill.sources.tables import RECORD, SCHEMAS
 from embedmill.sources.versions import read_table
 
@@ -37,14 +38,16 @@ def read_vectors(
 
 
 def in_stored_order(records: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a plain file scan from 0, by file name and then by place in the file."""
-    # One task reads each block of a file from start to end, so the id ascends within the block.
+    """Number the rows of a plain file scan from 0, by file name and then by place in the file.
+
+    The rows stay where they are. Only one count for each block of a file is shuffled and summed.
+    """
+    # One task reads each block of a file from start to end, so the ids in it are consecutive.
     # Ids differ from one plan to the next, which is why they are stored.
-    order = ["file_path", "file_block_start", "place"]
-    placed = records.selectExpr(
-        "*",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS place",
-    )
-    return number_rows(stage(placed), order, name).select(name, *records.columns)
+    block = ["file_path", "file_block_start"]
+    origin = [f"_metadata.{field}" for field in block]
+    placed = stage(records.selectExpr("*", *origin, "monotonically_increasing_id() AS place"))
+    blocks = placed.groupBy(*block).agg(F.max("place").alias("last"), F.count("*").alias("n_rows"))
+    shift = F.sum("n_rows").over(Window.orderBy(*block)) - 1 - F.col("last")
+    shifted = placed.join(broadcast_if_small(blocks.select(*block, shift.alias("shift"))), block)
+    return shifted.select(F.expr("place + shift").alias(name), *records.columns)

@@ -11,6 +11,7 @@ from embedmill.scratch import scratch_folder
 from embedmill.sources.versions import write_parquet
 
 REPLAY_DELIVERIES = 3
+FILE_PATH = "_metadata.file_path"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -38,7 +39,7 @@ def replay(table: DataFrame, n_deliveries: int = REPLAY_DELIVERIES) -> DataFrame
     spark = table.sparkSession
     folder = f"{scratch_folder(spark)}/deliveries"
     parts = table.withColumn("delivery", delivery_number(n_deliveries))
-    n_files = len(write_parquet(parts, folder, ["delivery"]).inputFiles())
+    n_files = write_parquet(parts, folder, ["delivery"]).select(FILE_PATH).distinct().count()
     return watch_table(spark, folder, table.schema, max(1, math.ceil(n_files / n_deliveries)))
 
 
