@@ -9,14 +9,13 @@ only tasks of the current stage. No documents in give no documents out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.llm.jaccard import jaccard_classes
+from embedmill.llm.jaccard import keep_one_per_class
 from embedmill.llm.language import LanguageModel
 from embedmill.llm.mixing import SourceMixer
 from embedmill.llm.sentence_pieces import SentencePieces
 from embedmill.llm.tables import load, load_documents, tokenizer_file
 from embedmill.llm.toxicity import ToxicityModel
 from embedmill.scratch import stage
-from embedmill.sizing import broadcast_if_small
 
 MIN_LANGUAGE_SCORE = 0.5
 TOXIC_SCORE = 0.5
@@ -25,21 +24,18 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without letters, and those not clearly in a language of `lang`."""
-    found = LanguageModel.fit(docs).identify(docs)
-    return _without(docs, found.where(F.col("score") < MIN_LANGUAGE_SCORE))
+    return LanguageModel.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier toxic than not; without labels all stay."""
     labels = load(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scores = ToxicityModel.fit(docs, labels).score(docs)
-    return _without(docs, scores.where(F.col("score") >= TOXIC_SCORE))
+    return ToxicityModel.fit(docs, labels).keep_clean(docs, TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by 80% of its five-word shingles."""
-    classes = jaccard_classes(docs, shingle_words=5, threshold=0.8)
-    return _without(docs, classes.where(F.col("doc_id") != F.col("component_id")))
+    return keep_one_per_class(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +64,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop all rows with a rejected id, and rows without an id, which no decision can name."""
-    ids = broadcast_if_small(rejected.select("doc_id"))
-    return docs.where(docs["doc_id"].isNotNull()).join(ids, "doc_id", "left_anti")

@@ -91,6 +91,21 @@ def jaccard_classes(
     return result.drop("repeat")
 
 
+def keep_one_per_class(docs: DataFrame, **settings) -> DataFrame:
+    """Keep one row, with all its columns, of each class of `jaccard_classes`: its smallest id.
+
+    Rows without an id belong to no class, and stay.
+    """
+    by_id = jaccard_classes(docs, **settings).groupBy(F.col("doc_id").alias("id"), "component_id")
+    surplus = broadcast_if_small(by_id.count().where("id != component_id OR count > 1"))
+    single = docs.join(surplus, docs["doc_id"] == surplus["id"], "left_anti")
+    repeated = surplus.where("id = component_id")
+    if repeated.isEmpty():
+        return single
+    repeats = docs.join(repeated, docs["doc_id"] == repeated["id"], "left_semi")
+    return single.union(repeats.dropDuplicates(["doc_id"]))
+
+
 def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
 

@@ -22,7 +22,15 @@ from embedmill.batches import group_values, to_blobs
 from embedmill.functions.literals import constant
 from embedmill.llm.arrays import offsets_of, owners
 from embedmill.llm.fitting import lottery, per_worker
-from embedmill.llm.texts import LOWER, SPACE, UPPER, character_kinds, map_texts, spaced_bytes
+from embedmill.llm.texts import (
+    LOWER,
+    SPACE,
+    UPPER,
+    character_kinds,
+    filter_texts,
+    map_texts,
+    spaced_bytes,
+)
 
 UNDETERMINED = "und"
 STRETCH = 256
@@ -88,6 +96,11 @@ class LanguageModel:
         judge = per_worker(docs.sparkSession, lambda: CrossParser(self.corpora))
         return map_texts(docs, lambda texts: judge()(texts), "lang_pred string, score double")
 
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+        """Keep the rows, with all their columns, to which `identify` gives at least `min_score`."""
+        judge = per_worker(docs.sparkSession, lambda: CrossParser(self.corpora))
+        return filter_texts(docs, lambda texts: judge()(texts)[1] >= min_score)
+
 
 class CrossParser:
     """The automata of all languages, as one worker holds them."""

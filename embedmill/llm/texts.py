@@ -56,6 +56,17 @@ def map_texts(
     return docs.select(*keep, whole_text()).mapInArrow(apply, schema)
 
 
+def filter_texts(docs: DataFrame, keeps: Callable[[pa.StringArray], np.ndarray]) -> DataFrame:
+    """Keep the rows, with all their columns, whose `whole_text` passes; no row is shuffled."""
+
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        parts = text_batches([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([keeps(part["text"]) for part in parts]))
+
+    return docs.where(passes(whole_text()))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of texts or blobs end to end, and the offsets that separate them."""
     values = values.cast(pa.large_binary())

@@ -20,7 +20,14 @@ from embedmill.batches import group_values
 from embedmill.llm.arrays import offsets_of, owners
 from embedmill.llm.block_max import BlockMaxIndex, SparseRows
 from embedmill.llm.fitting import per_worker, sample_labels
-from embedmill.llm.texts import map_texts, plain_words, shingle_sets, text_batches, whole_text
+from embedmill.llm.texts import (
+    filter_texts,
+    map_texts,
+    plain_words,
+    shingle_sets,
+    text_batches,
+    whole_text,
+)
 from embedmill.scratch import materialize
 
 # A cue's share of toxic examples must, with this many standard errors to spare, lie at least
@@ -104,6 +111,11 @@ class ToxicityModel:
         model = per_worker(docs.sparkSession, lambda: self)
         return map_texts(docs, lambda texts: model().judge(texts), SCORES)
 
+    def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """Keep the rows, with all their columns, whose `score` is below `threshold`."""
+        model = per_worker(docs.sparkSession, lambda: self)
+        return filter_texts(docs, lambda texts: model().judge(texts)[0] < threshold)
+
     def vectors(self, texts: pa.Array) -> SparseRows:
         """Return the unit TF-IDF vectors of texts."""
         return self._tf_idf(*_count_terms(texts, self.cues))

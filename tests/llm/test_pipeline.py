@@ -17,7 +17,7 @@ from tests.llm.test_toxicity import text_of
 
 
 def ids_of(docs):
-    return [doc_id for (doc_id,) in tuples(docs, "doc_id")]
+    return [doc_id for (doc_id,) in tuples(docs, "doc_id") if doc_id is not None]
 
 
 def test_each_stage_removes_its_cases_and_only_those(spark, tmp_path):
@@ -39,7 +39,8 @@ def test_each_stage_removes_its_cases_and_only_those(spark, tmp_path):
     assert all(result.columns == docs.columns for result in results[:-1])
     assert ids_of(readable) == sorted([*range(304), 2])
     assert ids_of(polite) == [n for n in ids_of(readable) if n % 5 or n == 300]
-    assert ids_of(distinct) == [n for n in ids_of(polite) if n <= 300]
+    assert ids_of(distinct) == sorted({n for n in ids_of(polite) if n <= 300})
+    assert distinct.where("doc_id IS NULL").count() == 1
     assert set(ids_of(mixed)) < set(ids_of(distinct))
     assert len(set(ids_of(mixed))) < len(ids_of(mixed)) - 1
     assert ids_of(encoded) == ids_of(mixed) and encoded.where("NOT round_trip").isEmpty()
