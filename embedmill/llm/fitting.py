@@ -1,5 +1,6 @@
 """Drawing the bounded samples that models are fitted on, and handing models to tasks."""
 
+import gc
 import pickle
 from collections.abc import Callable
 from typing import TypeVar
@@ -45,6 +46,8 @@ def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
     def made() -> T:
         slot = shared.value
         if "made" not in slot:
+            # Workers outlive their jobs, and array code seldom starts a collection of old models.
+            gc.collect()
             slot["made"] = pickle.loads(slot["recipe"])()
         return slot["made"]
 

@@ -34,6 +34,7 @@ def text_batches(
         weights = np.maximum(pc.binary_length(batch["text"]).to_numpy(), n_bytes // n_rows)
         cuts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // n_bytes, prepend=-1))
         yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_BYTES = 32 << 20
-# The larger a batch, the smaller its share of distinct words.
-BATCH_BYTES = 6 << 20
+CACHE_BYTES = 24 << 20
+# The larger a batch, the smaller its share of distinct words, and the more memory it takes.
+BATCH_BYTES = 3 << 20
 IDS = pa.list_(pa.int32())
 
 
