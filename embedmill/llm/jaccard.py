@@ -81,7 +81,7 @@ def jaccard_classes(
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     is_empty = F.col("n_shingles") == 0
-    result = lookup(rows, broadcast_if_small(classes), ["digest"], salt_by=["doc_id"]).select(
+    result = lookup(rows, stage(classes), ["digest"], salt_by=["doc_id"]).select(
         "doc_id",
         "n_shingles",
         F.when(is_empty, F.col("doc_id")).otherwise(F.col("component")).alias("component_id"),
