@@ -136,8 +136,8 @@ class TreeIndex:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = _BestHits(*trials(), k)
             for batch in filter(len, batches):
-                best.offer(np.arange(len(trials()[0])), batch.sort_by("vec_id"))
-            yield from best.table().to_batches()
+                best.offer(np.arange(len(best.ids)), batch.sort_by("vec_id"))
+            yield from best.table(*best.hits()).to_batches()
 
         return _best(self._rows.mapInArrow(scan, HITS), k)
 
@@ -191,41 +191,42 @@ class _BestHits:
     """The best hits of some queries among the rows that were offered to them so far."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray, k: int):
-        self._ids, self._matrix, self._k = ids, matrix, k
+        self.ids, self.matrix, self._k = ids, matrix, k
         self._parts = [[np.empty(0, kind) for kind in (np.int64, np.int64, np.int32, np.float64)]]
-        self._n_held = 0
+        self._n_held, self._kth_scores = 0, np.full(len(ids), -np.inf)
 
     def offer(self, queries: np.ndarray, rows: pa.Table | pa.RecordBatch) -> None:
         """Compare some of the queries, by position, with rows in the order of their ids."""
         ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-        # A matrix product varies in its last bits from column to column. Copies must tie, so they
-        # share a column, and the hits are scored again by a sum in a fixed order.
+        # A matrix product varies in its last bits from column to column, so copies share a column.
         distinct = pc.unique(rows["vector"])
         vectors, column = to_matrix(distinct), pc.index_in(rows["vector"], distinct).to_numpy()
-        cells = len(queries) * max(len(ids), self._k * vectors.shape[1])
-        for block in np.array_split(queries, cells // BLOCK_CELLS + 1):
-            asking = self._matrix[block]
-            best = largest_columns((asking @ vectors.T)[:, column], self._k + 1)
-            scores = (asking[:, None] * vectors[column[best]]).sum(axis=2)
-            query, place = np.nonzero(ids[best] != self._ids[block, None])
-            row = best[query, place]
-            self._parts.append([block[query], ids[row], leaves[row], scores[query, place]])
+        for block in np.array_split(queries, len(queries) * len(ids) // BLOCK_CELLS + 1):
+            products = self.matrix[block] @ vectors.T
+            gains = products.max(axis=1) >= self._kth_scores[block]
+            block, products = block[gains], products[gains][:, column]
+            best = largest_columns(products, self._k + 1)
+            scores = np.take_along_axis(products, best, axis=1)
+            good = (scores >= self._kth_scores[block, None]) & (ids[best] != self.ids[block, None])
+            query, row = block[np.nonzero(good)[0]], best[good]
+            self._parts.append([query, ids[row], leaves[row], scores[good]])
             self._n_held += len(row)
-            if self._n_held > 4 * self._k * len(self._ids):
-                self._reduce()
+            if self._n_held > 2 * self._k * len(self.ids):
+                self.hits()
 
-    def table(self) -> pa.Table:
-        """Return the hits as `HITS`."""
-        query, ids, leaves, scores = self._reduce()
-        columns = {"query_id": self._ids[query], "vec_id": ids, "leaf": leaves, "score": scores}
-        return pa.table(columns)
-
-    def _reduce(self) -> list[np.ndarray]:
+    def hits(self) -> list[np.ndarray]:
+        """Return the position of the query, and the id, leaf and score of the row, for each hit."""
         query, ids, _, scores = columns = list(map(np.concatenate, zip(*self._parts)))
         best = best_per_group(query, scores, ids, self._k)
+        kth = best[spans(0, np.bincount(query[best])) == self._k - 1]
+        self._kth_scores[query[kth]] = scores[kth]
         self._parts, self._n_held = [[values[best] for values in columns]], len(best)
         return self._parts[0]
 
+    def table(self, query: np.ndarray, *of_rows: np.ndarray) -> pa.Table:
+        """Turn `hits` into a table of `HITS`."""
+        return pa.table([self.ids[query], *of_rows], ["query_id", "vec_id", "leaf", "score"])
+
 
 def _scan(visits: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """Compare the rows of each leaf in a shard with the queries that visit it."""
@@ -237,7 +238,13 @@ def _scan(visits: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     for leaf, start, n in zip(*np.unique(shard["leaf"], return_index=True, return_counts=True)):
         if len(queries := visitors[slice(*np.searchsorted(visited, [leaf, leaf + 1]))]):
             best.offer(queries, shard.slice(start, n))
-    return best.table()
+
+    # Summed again in a fixed order, the scores of copies are equal in whichever shard they lie.
+    query, ids, leaves, scores = best.hits()
+    vectors, rows = to_matrix(shard["vector"]), pc.index_in(ids, shard["vec_id"]).to_numpy()
+    for part in np.array_split(np.arange(len(ids)), k) if len(ids) else ():
+        scores[part] = (best.matrix[query[part]] * vectors[rows[part]]).sum(axis=1)
+    return best.table(query, ids, leaves, scores)
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
