@@ -5,7 +5,9 @@ border may run between two near copies; how few is calibrated on pairs that lie
 threshold. Within a cell all cosines are computed, in blocks, and a crowded cell is cut into tiles.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -71,11 +73,8 @@ def embedding_classes(
     )
     dealt = "groups array<bigint>, payload binary"
     members = stage(add_columns(distinct, deal, dealt, consumes=["embedding"]))
-    links = link_groups(
-        members,
-        lambda payloads, n_first: _close_pairs(to_matrix(payloads), n_first, threshold),
-        max(1, min(block_rows, BLOCK_BYTES // (8 * usable.dim))),
-    )
+    block_rows = max(1, min(block_rows, BLOCK_BYTES // (8 * usable.dim)))
+    links = link_groups(members, _CosineRule(threshold), block_rows)
     classes = members.join(links, "node", "left").select(
         "high",
         "low",
@@ -127,12 +126,27 @@ def link_recall(
     return n_found / (n_close - len(units)) if n_close > len(units) else 1.0
 
 
-def _close_pairs(
-    units: np.ndarray, n_first: int, threshold: float
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Compare each row with the rows of the first block that precede it; see `tiles.LinkFinder`."""
-    for start in range(n_first % len(units), len(units), PRODUCT_ROWS):
-        end = start + PRODUCT_ROWS
-        is_close = np.tril(units[start:end] @ units[: min(end, n_first)].T >= threshold, start - 1)
-        for row in np.flatnonzero(is_close.any(axis=1)):
-            yield start + row, np.flatnonzero(is_close[row])
+@dataclass(frozen=True)
+class _CosineRule:
+    """The `tiles.Similarity` of unit vectors."""
+
+    threshold: float
+
+    def find_links(self, vectors: pa.Array, n_first: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Compare each row with the rows of the first block that precede it."""
+        units = to_matrix(vectors)
+        for start in range(n_first % len(units), len(units), PRODUCT_ROWS):
+            end = start + PRODUCT_ROWS
+            cosines = units[start:end] @ units[: min(end, n_first)].T
+            is_close = np.tril(cosines >= self.threshold, start - 1)
+            for row in np.flatnonzero(is_close.any(axis=1)):
+                yield start + row, np.flatnonzero(is_close[row])
+
+    def centre(self, vectors: pa.Array) -> bytes:
+        """Return the direction of the medians, which a few strays in the cell do not move."""
+        return unit_rows(np.median(to_matrix(vectors), axis=0)).tobytes()
+
+    def is_central(self, vector: bytes, centre: bytes) -> bool:
+        """Tell whether the angle is, beyond rounding, less than half of that which links."""
+        cosine = np.frombuffer(vector) @ np.frombuffer(centre)
+        return cosine > math.sqrt((1 + self.threshold) / 2) + 1e-12

@@ -13,6 +13,7 @@ Shingles are compared by 64-bit hashes and texts by SHA-256; nothing else is app
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -71,7 +72,7 @@ def jaccard_classes(
     )
     n_bytes = texts.agg(F.sum(F.col("n_bytes").cast("bigint") + TEXT_OVERHEAD)).first()[0] or 0
     sets = stage(_sets_with_prefixes(docs, rule, n_bytes))
-    links = link_groups(_group_members(sets, texts), rule.find_links, block_shingles)
+    links = link_groups(_group_members(sets, texts), rule, block_shingles)
 
     classes = texts.join(sets.select("digest", "n_shingles"), "digest").join(links, "node", "left")
     classes = classes.select(
@@ -142,7 +143,7 @@ def _group_members(sets: DataFrame, texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Rule:
-    """What makes two texts similar, and the work of the tasks that depend on it."""
+    """What makes two texts similar (a `tiles.Similarity`), and the tasks that depend on it."""
 
     shingle_words: int
     threshold: Fraction
@@ -184,11 +185,22 @@ class _Rule:
             {"digest": digests, "n_shingles": sizes, "prefix": prefixes, "shingles": sets}
         )
 
-    def find_links(self, sets: pa.ChunkedArray, n_first: int):
-        """Search one tile; see `tiles.LinkFinder`."""
-        data, offsets = flat_bytes(sets.combine_chunks())
+    def find_links(self, sets: pa.Array, n_first: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Search one tile."""
+        data, offsets = flat_bytes(sets)
         return similar_sets(data.view(np.uint64), np.diff(offsets) // 8, n_first, self.threshold)
 
+    def centre(self, sets: pa.Array) -> bytes:
+        """Return the shingles that most of the sets have."""
+        shingles, counts = np.unique(flat_bytes(sets)[0].view(np.uint64), return_counts=True)
+        return shingles[2 * counts > len(sets)].tobytes()
+
+    def is_central(self, shingles: bytes, centre: bytes) -> bool:
+        """Tell whether the Jaccard distance, a metric, is at most half of that which links."""
+        own, other = (np.frombuffer(blob, np.uint64) for blob in (shingles, centre))
+        n_shared = len(np.intersect1d(own, other, assume_unique=True))
+        return 2 * n_shared >= (1 + self.threshold) * (len(own) + len(other) - n_shared)
+
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Answer each shingle with one byte that grows with its frequency and is 0 if it is unique."""

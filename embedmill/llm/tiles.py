@@ -2,68 +2,149 @@
 
 A group that is too heavy for one task is cut into blocks, and each pair of blocks is a tile with a
 task of its own. A tile reports two numbers for each linked member: how many rows it links to, and
-the smallest member that it reaches there. So a group of near copies costs rows in proportion to
-its members and tiles, not to its links.
+the smallest member that it reaches there.
+
+A heavy group is mostly near copies of one thing. Those within half the linking distance of its
+centre all link to each other, by the triangle inequality. They form a clique, whose links are
+counted without a comparison, so its blocks meet only those of the other members.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embedmill.batches import add_columns
 from embedmill.llm.arrays import owners
 from embedmill.llm.components import connected_components
 from embedmill.operators.joins import lookup
-from embedmill.scratch import materialize
+from embedmill.scratch import stage
 from embedmill.sizing import broadcast_if_small
 
-# Takes a tile's payloads and the size of its first block, which is all if there is only one.
-# Yields members with their partners, by position: each link once, and across two blocks only.
-LinkFinder = Callable[[pa.ChunkedArray, int], Iterable[tuple[int, np.ndarray]]]
+CENTRE_SAMPLE = 31
+
+
+class Similarity(Protocol):
+    """What makes the payloads of two members link."""
+
+    def find_links(self, payloads: pa.Array, n_first: int) -> Iterable[tuple[int, np.ndarray]]:
+        """Yield members with their partners, by position and each link once.
 
+        If there are more than `n_first` members, only links from those to the others are wanted.
+        """
 
-def link_groups(members: DataFrame, find_links: LinkFinder, block_weight: int) -> DataFrame:
+    def centre(self, payloads: pa.Array) -> bytes:
+        """Return a payload in the middle of these."""
+
+    def is_central(self, payload: bytes, centre: bytes) -> bool:
+        """Tell whether a payload is so near a centre that it links to every other that is."""
+
+
+def link_groups(members: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """Return `node`, `n_links` and `component` for each member that is linked to another.
 
     A member has a unique `node`, the number of rows it stands for (`copies`), its distinct
-    `groups`, a `payload` to compare and the `weight` of that. `n_links` sums the copies of its
-    partners; a pair that shares several groups counts in the smallest. `members` is read twice.
+    `groups`, a binary `payload` and the `weight` of that. `n_links` sums the copies of its
+    partners; a pair that shares several groups counts in the smallest. `members` is read often.
     """
-    placed = members.select("*", F.explode("groups").alias("group"))
-    n_blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*")).alias("n_blocks")
-    heavy = broadcast_if_small(placed.groupBy("group").agg(n_blocks).where("n_blocks > 1"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    tiled = lookup(placed, heavy, ["group"], salt_by=["node"], how="left").select(
-        "group",
-        "node",
-        "copies",
-        F.filter("groups", lambda other: other < F.col("group")).alias("earlier"),
-        "payload",
-        F.pmod(F.xxhash64("node"), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("facing"),
-    )
-    tiles = tiled.withColumn("tile", F.sort_array(F.array("block", "facing")))
-    found = materialize(
-        tiles.groupBy("group", "tile").applyInArrow(
-            lambda tile: _summarize(tile, find_links), "node bigint, n_links bigint, other bigint"
-        )
-    )
+    loads = members.select("weight", F.explode("groups").alias("group")).groupBy("group")
+    heavy = broadcast_if_small(loads.sum("weight").where(F.col("sum(weight)") > block_weight))
+    if heavy.isEmpty():
+        whole = _by_group(members).selectExpr("*", "0L AS block", "0L AS facing")
+        found = _search_tiles(whole.selectExpr("*", "bigint(NULL) AS clique"), similarity)
+    else:
+        cliques = _find_cliques(members, heavy, similarity)
+        tiled = _deal_blocks(members.join(cliques.drop("copies"), "node", "left"), block_weight)
+        found = _search_tiles(tiled, similarity).unionByName(_clique_links(cliques))
+    found = stage(found)
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     joined = counts.join(connected_components(found), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _summarize(tile: pa.Table, find_links: LinkFinder) -> pa.Table:
+def _by_group(members: DataFrame) -> DataFrame:
+    return members.select("*", F.explode("groups").alias("group"))
+
+
+def _find_cliques(members: DataFrame, heavy: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give members, as their `clique`, the smallest heavy group to whose centre they are near."""
+    crowd = lookup(_by_group(members), heavy, ["group"], salt_by=["node"])
+    drawn = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("node")))
+    sample = crowd.select("group", "payload", drawn.alias("n")).where(F.col("n") <= CENTRE_SAMPLE)
+
+    def find_centre(some: pa.Table) -> pa.Table:
+        centre = similarity.centre(some["payload"].combine_chunks())
+        return pa.table({"group": some["group"][:1], "centre": [centre]})
+
+    def measure(batch: pa.RecordBatch) -> list[list[bool]]:
+        pairs = zip(batch["payload"], batch["centre"])
+        return [[similarity.is_central(own.as_py(), centre.as_py()) for own, centre in pairs]]
+
+    centres = sample.groupBy("group").applyInArrow(find_centre, "group bigint, centre binary")
+    beside = lookup(_by_group(members), broadcast_if_small(centres), ["group"], salt_by=["node"])
+    measured = add_columns(beside, measure, "is_central boolean", consumes=["payload", "centre"])
+    central = measured.where("is_central").groupBy("node", "copies")
+    return broadcast_if_small(central.agg(F.min("group").alias("clique")))
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("n"), F.min("node").alias("other"))
+    joined = lookup(cliques, broadcast_if_small(totals), ["clique"], salt_by=["node"])
+    return joined.selectExpr("node", "n - copies AS n_links", "other")
+
+
+def _deal_blocks(members: DataFrame, block_weight: int) -> DataFrame:
+    """Repeat each member, with its `block` in a group, for every block that it is `facing` there.
+
+    The first `n_inner` blocks of a group hold its heaviest clique, and do not face each other.
+    """
+
+    def n_blocks(weight: Column, n_members: Column) -> Column:
+        return F.least(F.ceil(weight / block_weight), n_members)
+
+    parts = _by_group(members).groupBy("group", "clique")
+    parts = parts.agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    inner = F.max(F.when(F.isnotnull("clique"), F.struct("weight", "n", "clique")))
+    weight, n = (F.coalesce(inner[name], F.lit(0)) for name in ("weight", "n"))
+    layouts = parts.groupBy("group").agg(
+        (F.sum("weight") > block_weight).alias("is_heavy"),
+        inner["clique"].alias("inner"),
+        n_blocks(weight, n).alias("n_inner"),
+        n_blocks(F.sum("weight") - weight, F.sum("n") - n).alias("n_outer"),
+    )
+    layouts = broadcast_if_small(layouts.where("is_heavy"))
+    placed = lookup(_by_group(members), layouts, ["group"], salt_by=["node"], how="left")
+    placed = placed.fillna({"n_inner": 0, "n_outer": 1}).where("n_outer > 0")
+    return placed.selectExpr(
+        "*",
+        """IF(clique = inner, pmod(xxhash64(node), n_inner),
+              n_inner + pmod(xxhash64(node), n_outer)) AS block""",
+        "explode(sequence(IF(clique = inner, n_inner, 0), n_inner + n_outer - 1)) AS facing",
+    )
+
+
+def _search_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    tiles = dealt.select(
+        *("group", "node", "copies", "clique", "payload", "block", "facing"),
+        F.sort_array(F.array("block", "facing")).alias("tile"),
+        F.filter("groups", lambda other: other < F.col("group")).alias("earlier"),
+    )
+    return tiles.groupBy("group", "tile").applyInArrow(
+        lambda tile: _summarize(tile, similarity), "node bigint, n_links bigint, other bigint"
+    )
+
+
+def _summarize(tile: pa.Table, similarity: Similarity) -> pa.Table:
     tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    n_first = np.count_nonzero(blocks == blocks[0])
-    has_both_sides = tile["facing"][0].as_py() == blocks[-1]
-    met = _EarlierGroups(tile["earlier"])
+    links = similarity.find_links(tile["payload"].combine_chunks(), np.sum(blocks == blocks[0]))
+    has_both_sides, met = tile["facing"][0].as_py() == blocks[-1], _Acquaintances(tile)
     n_links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
-    for member, partners in find_links(tile["payload"], n_first) if has_both_sides else ():
+    for member, partners in links if has_both_sides else ():
         partners = met.strangers(member, partners)
         n_links[partners] += copies[member]
         n_links[member] += copies[partners].sum()
@@ -73,20 +154,22 @@ def _summarize(tile: pa.Table, find_links: LinkFinder) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links, "other": roots}).filter(n_links > 0)
 
 
-class _EarlierGroups:
-    """Which members of a tile have already met in a smaller group."""
+class _Acquaintances:
+    """Which members of a tile are counted elsewhere: in their clique or in a smaller group."""
 
-    def __init__(self, earlier: pa.ChunkedArray):
-        self._groups = earlier.to_numpy()
-        flat = pc.list_flatten(earlier).to_numpy()
+    def __init__(self, tile: pa.Table):
+        self._cliques = pc.dictionary_encode(tile["clique"].combine_chunks()).indices
+        self._cliques = self._cliques.fill_null(-1).to_numpy()
+        self._groups = tile["earlier"].to_numpy()
+        flat = pc.list_flatten(tile["earlier"]).to_numpy()
         order = np.argsort(flat)
         groups, starts = np.unique(flat[order], return_index=True)
-        members = owners(pc.list_value_length(earlier).to_numpy())[order]
+        members = owners(pc.list_value_length(tile["earlier"]).to_numpy())[order]
         self._members = dict(zip(groups.tolist(), np.split(members, starts[1:])))
 
     def strangers(self, member: int, partners: np.ndarray) -> np.ndarray:
-        """Return those of the partners that share no smaller group with the member."""
-        known = np.zeros(len(self._groups), bool)
+        """Return those of the partners whose link with the member is counted here."""
+        known = (self._cliques == self._cliques[member]) & (self._cliques[member] >= 0)
         for group in self._groups[member].tolist():
             known[self._members[group]] = True
         return partners[~known[partners]]

@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.batches import add_columns, group_values, slices, to_blobs, to_matrix
+from embedmill.functions.vectors import vector_digest
 from embedmill.llm.arrays import best_per_group, largest_columns, offsets_of, owners, spans
 from embedmill.llm.fitting import bounded_sample, per_worker
 from embedmill.llm.kmeans_tree import KMeansTree
 from embedmill.llm.vectors import SAMPLE_BYTES, VectorSet, directions, with_length
+from embedmill.operators.joins import lookup
 from embedmill.scratch import materialize, stage
 from embedmill.sizing import MIB, broadcast_if_small
 
@@ -77,8 +79,6 @@ class TreeIndex:
 
         rows, adds = _one_per_id(indexed.rows), "leaf int, vector binary"
         self._rows = stage(add_columns(rows, place, adds, consumes=["embedding"]))
-        counts = self._rows.groupBy("leaf").count().toArrow().columns
-        self._leaf_starts = offsets_of(np.bincount(*counts, tree.n_leaves).astype(np.int64))
         self._block_rows = max(1, shard_bytes // (8 * self._dim))
         per_core = math.ceil(indexed.n_rows / spark.sparkContext.defaultParallelism)
         self._shard_rows = max(1, min(self._block_rows, per_core))
@@ -89,7 +89,10 @@ class TreeIndex:
         Queries have the columns of the index, and never find the row with their own id. Ties go to
         the smaller id. A query always gets `k` rows, or all candidates if there are fewer.
         """
-        visits = self._route(self._usable(queries), self.calibrate(queries, k, recall)[0], k)
+        contenders, n_visits = self._contenders(k), self.calibrate(queries, k, recall).leaf_visits
+        counts = contenders.groupBy("leaf").count().toArrow().columns
+        leaf_starts = offsets_of(np.bincount(*counts, self.tree.n_leaves).astype(np.int64))
+        visits = self._route(self._usable(queries), leaf_starts, n_visits, k)
         # The queries of a busy shard are split among tasks, which each get a copy of the shard.
         n_parts = F.ceil(F.count("*") / self._block_rows).alias("n_parts")
         parts = broadcast_if_small(visits.groupBy("shard").agg(n_parts))
@@ -97,7 +100,8 @@ class TreeIndex:
             "part", F.pmod(F.xxhash64("query_id"), "n_parts")
         )
         every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
-        shards = self._shards().join(parts, "shard").withColumn("part", every_part)
+        shards = self._shards(contenders, leaf_starts).join(parts, "shard")
+        shards = shards.withColumn("part", every_part)
         left, right = (rows.drop("n_parts").groupBy("shard", "part") for rows in (visits, shards))
         hits = left.cogroup(right).applyInArrow(lambda asked, held: _scan(asked, held, k), HITS)
         return _best(hits, k).select("query_id", "rank", "vec_id", "score")
@@ -141,22 +145,33 @@ class TreeIndex:
 
         return _best(self._rows.mapInArrow(scan, HITS), k)
 
-    def _shards(self) -> DataFrame:
+    def _contenders(self, k: int) -> DataFrame:
+        """Return the rows that can be a hit. Copies tie, so the first k + 1 beat all later ones."""
+        keyed = self._rows.withColumn("digest", vector_digest("vector"))
+        place = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+        # Spark applies the limit on a row number before the shuffle too.
+        placed = keyed.select("digest", F.col("vec_id").alias("beaten"), place.alias("place"))
+        beaten = broadcast_if_small(placed.where(F.col("place") == k + 2))
+        marked = lookup(keyed, beaten, ["digest"], salt_by=["vec_id"], how="left")
+        return marked.where("beaten IS NULL OR vec_id < beaten").select(self._rows.columns)
+
+    def _shards(self, rows: DataFrame, leaf_starts: np.ndarray) -> DataFrame:
         """Give each row a place within its leaf's stretch of all places, and so a shard."""
-        leaf_starts, shard_rows = self._leaf_starts, self._shard_rows
+        shard_rows = self._shard_rows
 
         def shard(batch: pa.RecordBatch) -> list[np.ndarray]:
             leaves = batch["leaf"].to_numpy()
             places = leaf_starts[leaves] + batch["draw"].to_numpy() % np.diff(leaf_starts)[leaves]
             return [places // shard_rows]
 
-        drawn = self._rows.withColumn("draw", F.xxhash64("vec_id"))
+        drawn = rows.withColumn("draw", F.xxhash64("vec_id"))
         return add_columns(drawn, shard, "shard bigint", consumes=["draw"])
 
-    def _route(self, queries: DataFrame, n_visits: int, k: int) -> DataFrame:
+    def _route(
+        self, queries: DataFrame, leaf_starts: np.ndarray, n_visits: int, k: int
+    ) -> DataFrame:
         """Return a row for each query and shard, with the `leaves` that it visits there."""
-        tree, leaf_starts, shard_rows = self._shared_tree, self._leaf_starts, self._shard_rows
-        leaf_sizes = np.diff(leaf_starts)
+        tree, shard_rows, leaf_sizes = self._shared_tree, self._shard_rows, np.diff(leaf_starts)
 
         def itinerary(query: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             bins = tree().best_bins(query)

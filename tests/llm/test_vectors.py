@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from embedmill.batches import to_matrix
+from embedmill.llm import tiles
 from embedmill.llm.embedding_dedup import embedding_classes, link_recall
 from embedmill.llm.kmeans_tree import KMeansTree
 from embedmill.llm.queries import nearest_vectors
@@ -53,14 +54,14 @@ def test_clustered_vectors_need_few_leaves_and_more_for_a_higher_recall(spark):
     assert modest.leaf_visits < high.leaf_visits < index.tree.n_leaves / 4 and high.recall >= 0.95
 
 
-def test_a_third_of_equal_vectors_spans_shards_and_ties_by_id(spark):
+def test_crowded_leaves_span_shards_and_copies_tie_by_id(spark):
     matrix = clustered(900, 10, 1.0)
-    matrix[::3] = 2 * matrix[0]
+    matrix[::3], matrix[1::3] = 2 * matrix[0], matrix[1] + clustered(300, 300, 1.0) * 1e-7
     table, queries = vectors(spark, matrix), np.arange(0, 900, 5)
     index = TreeIndex(table, leaf_rows=30, shard_bytes=64 * 16 * 8)
     found = index.search(table.where("vec_id % 5 = 0"), 7, recall=1)
     assert recall_of(found, matrix, queries, 7) == 1
-    assert max(count for _, count in index._shards().groupBy("shard").count().collect()) < 100
+    assert index._contenders(7).count() == 600 + 8
 
 
 def test_the_search_leaves_out_unusable_rows_and_returns_all_of_few_candidates(spark):
@@ -97,6 +98,15 @@ def test_near_copies_are_grouped_as_by_all_pairs_also_in_a_crowded_cell(spark):
     assert tuples(classes) == plain_classes(matrix)
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    dealt, search = [], tiles._search_tiles
+    monkeypatch.setattr(tiles, "_search_tiles", lambda *a: dealt.append(a[0].count()) or search(*a))
+    matrix = clustered(1200, 1, 0.03, dim=32)
+    matrix[::100] += clustered(12, 12, 1.0, dim=32) / 5
+    classes = embedding_classes(vectors(spark, matrix), block_rows=20)
+    assert tuples(classes) == plain_classes(matrix) and dealt[0] < 5 * len(matrix)
+
+
 def test_pairs_around_the_threshold_are_nearly_all_found_and_none_below_it(spark):
     matrix = clustered(3000, 400, 0.23, dim=32)
     table = vectors(spark, matrix)
