@@ -35,9 +35,10 @@ from embedmill.llm.texts import (
 UNDETERMINED = "und"
 STRETCH = 256
 PADDING = 0
-MAX_LANGUAGES = 1024
 # An automaton takes 100 to 400 bytes for each byte of its corpus, in every worker.
 ALL_CORPORA_BYTES = 1 << 20
+# More labels than the world has languages mean that the column holds something else.
+MAX_LANGUAGES = 8192
 # What a byte costs, in nats, if the text is in none of the languages.
 SPELLING_COST = np.log(64)
 # Phrases are not independent, so differences in cost overstate the odds about this many times.

@@ -3,26 +3,26 @@
 Each document draws a number from the hash of its id. A source is taken whole as often as fits
 into its target, and once more up to the draw at which the rest of the target is used up. That
 threshold is found by summing words per source and bucket of draws, and then again only within the
-bucket where the budget ends. No document is sorted and no text is shuffled, and as draws never
-change, the mix of a smaller budget is contained in the mix of every larger one.
+bucket where the budget ends. No document is sorted, and as draws never change, the mix of a smaller
+budget is contained in the mix of every larger one. Sources are rows of a table, so there may be any
+number of them; while that table is small enough to broadcast, no text is shuffled.
 """
 
 from collections.abc import Mapping
-from fractions import Fraction
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embedmill.scratch import materialize
+from embedmill.functions.literals import constant
+from embedmill.operators.joins import lookup
+from embedmill.operators.ordering import number_rows
+from embedmill.scratch import stage
+from embedmill.sizing import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 DRAW_BITS = 60
 BUCKET_BITS = 12
-MAX_SOURCES = 100_000
-
-Source = str | None
 
 
 class SourceMixer:
@@ -30,44 +30,48 @@ class SourceMixer:
 
     A size is a number of words between ASCII white space, in the whole text; a null or empty text
     has 0. A null source is a source of its own. Rows with the same id, or without one, all count
-    and get the same number of copies. More than `MAX_SOURCES` sources are an error, since each
-    needs a weight and a row in a broadcast table.
+    and get the same number of copies. `sources` has each `source` with its `source_size`.
     """
 
     def __init__(self, docs: DataFrame, seed: int = 0):
-        self._docs, self._seed = docs, seed
+        hashed = F.xxhash64(F.lit("mix"), F.lit(seed), "doc_id")
+        self._docs, self._draw = docs, F.shiftrightunsigned(hashed, 64 - DRAW_BITS)
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-        self._sizes = materialize(docs.select("doc_id", "source", size.alias("size")))
-        totals = self._sizes.groupBy("source").sum("size").take(MAX_SOURCES + 1)
-        if len(totals) > MAX_SOURCES:
-            raise ValueError(f"there are more than {MAX_SOURCES} sources")
-        in_order = sorted(totals, key=lambda row: (row.source is None, row.source))
-        self.source_sizes: dict[Source, int] = dict(in_order)
-
-    def cyclic_weights(self, *pattern: float) -> dict[Source, float]:
+        self._sizes = stage(docs.select("doc_id", "source", _key(), size.alias("size")))
+        totals = self._sizes.groupBy("source", "key").agg(F.sum("size").alias("source_size"))
+        self.sources = stage(totals)
+
+    def cyclic_weights(self, *pattern: float) -> DataFrame:
         """Repeat a pattern of weights over the sources, in code point order with null last."""
-        return dict(zip(self.source_sizes, cycle(pattern)))
+        weight = constant(pattern, "array<double>")[F.col("place") % len(pattern)]
+        return number_rows(self.sources, ["key"], "place").select("source", weight.alias("weight"))
 
     def quotas(
-        self, weights: Mapping[Source, float], share: float = 1.0, max_epochs: float = 3
+        self,
+        weights: DataFrame | Mapping[str | None, float],
+        share: float = 1.0,
+        max_epochs: float = 3,
     ) -> DataFrame:
         """Plan a mix of `share` times all words: each source's `target`, `epochs` and `threshold`.
 
-        A source without a weight is left out. None is repeated more than `max_epochs` times; see
-        `share_out`. Each comes within half a document of its target, rounded to whole words.
+        `weights` gives each `source` a `weight`, and one without a positive weight is left out. A
+        target stops at `max_epochs` times its source, and the excess goes to the others by weight.
+        Each source comes within half a document of its target, rounded to whole words.
         """
-        sizes = self.source_sizes
-        limits = {source: Fraction(max_epochs) * size for source, size in sizes.items()}
-        targets = share_out(Fraction(share) * sum(sizes.values()), weights, limits)
-        splits = {source: divmod(round(targets[source]), n or 1) for source, n in sizes.items()}
-        thresholds = self._thresholds({source: n for source, (_, n) in splits.items() if n})
-        return self._per_source(
-            sizes,
-            source_size=pa.array(sizes.values(), pa.int64()),
-            target=pa.array([float(targets[source]) for source in sizes], pa.float64()),
-            epochs=pa.array([epochs for epochs, _ in splits.values()], pa.int32()),
-            threshold=pa.array([thresholds.get(source, 0) for source in sizes], pa.int64()),
-        )
+        if share < 0 or max_epochs < 0:
+            raise ValueError("the share and the most epochs must not be negative")
+        if isinstance(weights, Mapping):
+            columns = [pa.array(weights.keys(), "string"), pa.array(weights.values(), "double")]
+            table = pa.table(columns, ["source", "weight"])
+            weights = self._docs.sparkSession.createDataFrame(table)
+        positive = weights.where("weight > 0").groupBy(_key()).agg(F.sum("weight").alias("weight"))
+        weighted = stage(self.sources.join(positive, "key", "left").fillna(0, "weight"))
+        targets = weighted.withColumn("target", _fair_target(weighted, share, max_epochs))
+        words, size = "bigint(round(target))", "greatest(source_size, 1)"
+        parts = f"int({words} DIV {size}) AS epochs", f"{words} % {size} AS budget"
+        plan = targets.selectExpr("key", "source_size", "target", *parts)
+        thresholds = self._thresholds(plan.select("key", "budget"))
+        return broadcast_if_small(plan.drop("budget").join(thresholds, "key"))
 
     def account(self, quotas: DataFrame) -> DataFrame:
         """Return, for each row, how many `copies` and words (`taken`) of it a planned mix holds."""
@@ -77,74 +81,57 @@ class SourceMixer:
 
     def mix(self, quotas: DataFrame) -> DataFrame:
         """Return the documents with all their columns, each as often as a planned mix holds it."""
-        packed = self._docs.select("doc_id", "source", F.struct("*").alias("row"))
+        packed = self._docs.select("doc_id", _key(), F.struct("*").alias("row"))
         copies = F.explode(F.array_repeat(F.lit(0), "copies"))
         return self._with_copies(packed, quotas).select("row", copies).select("row.*")
 
-    def _thresholds(self, budgets: Mapping[Source, int]) -> dict[Source, int]:
-        """Find the draw below which each source has about as many words as its budget."""
-        thresholds, shift = {}, DRAW_BITS
-        unsettled = {source: (0, budget) for source, budget in budgets.items()}
-        while unsettled:
+    def _thresholds(self, budgets: DataFrame) -> DataFrame:
+        """Find the draw below which each source has about as many words as its `budget`."""
+        settled = budgets.where("budget = 0").selectExpr("key", "0L AS threshold")
+        unsettled = budgets.where("budget > 0").selectExpr("key", "0L AS parent", "budget")
+        threshold, shift = "lowest + int(2 * left >= words)", DRAW_BITS
+        while not unsettled.isEmpty():
             shift -= BUCKET_BITS
-            boundaries, unsettled = self._boundary_buckets(unsettled, shift).collect(), {}
-            for bucket in boundaries:
-                if bucket.lowest < bucket.highest:
-                    unsettled[bucket.source] = bucket.bucket, bucket.left
-                else:
-                    thresholds[bucket.source] = bucket.lowest + (2 * bucket.left >= bucket.words)
-        return thresholds
-
-    def _boundary_buckets(self, parents: Mapping[Source, tuple[int, int]], shift: int) -> DataFrame:
-        """Split one bucket of each source, given with its budget; return the part where it ends."""
-        wanted = self._per_source(
-            parents,
-            parent=pa.array([parent for parent, _ in parents.values()], pa.int64()),
-            budget=pa.array([budget for _, budget in parents.values()], pa.int64()),
-        )
-        draw = self._draw()
+            ends = stage(self._boundary_buckets(unsettled, shift))
+            settled = settled.union(ends.where("lowest = highest").selectExpr("key", threshold))
+            unsettled = ends.where("lowest < highest")
+            unsettled = unsettled.selectExpr("key", "bucket AS parent", "left AS budget")
+        return settled
+
+    def _boundary_buckets(self, parents: DataFrame, shift: int) -> DataFrame:
+        """Split the bucket `parent` of each source, and return the part where its `budget` ends."""
         histogram = (
-            _join_by_source(self._sizes, wanted)
-            .where(F.shiftright(draw, shift + BUCKET_BITS) == F.col("parent"))
-            .groupBy("source", "budget", F.shiftright(draw, shift).alias("bucket"))
+            lookup(self._sizes, broadcast_if_small(parents), ["key"], salt_by=["doc_id"])
+            .where(F.shiftright(self._draw, shift + BUCKET_BITS) == F.col("parent"))
+            .groupBy("key", "budget", F.shiftright(self._draw, shift).alias("bucket"))
             .agg(
                 F.sum("size").alias("words"),
-                F.min(draw).alias("lowest"),
-                F.max(draw).alias("highest"),
+                F.min(self._draw).alias("lowest"),
+                F.max(self._draw).alias("highest"),
             )
         )
-        so_far = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
+        so_far = F.sum("words").over(Window.partitionBy("key").orderBy("bucket"))
         running = histogram.withColumn("left", F.col("budget") - so_far + F.col("words"))
         return running.where((F.col("left") >= 0) & (F.col("left") < F.col("words")))
 
     def _with_copies(self, rows: DataFrame, quotas: DataFrame) -> DataFrame:
-        once_more = (self._draw() < F.col("threshold")).cast("int")
-        return _join_by_source(rows, quotas).withColumn("copies", F.col("epochs") + once_more)
-
-    def _draw(self) -> Column:
-        hashed = F.xxhash64(F.lit("mix"), F.lit(self._seed), "doc_id")
-        return F.shiftrightunsigned(hashed, 64 - DRAW_BITS)
-
-    def _per_source(self, sources: Mapping[Source, object], **columns: pa.Array) -> DataFrame:
-        table = pa.table({"source": pa.array(list(sources), pa.string()), **columns})
-        return self._docs.sparkSession.createDataFrame(table)
-
-
-def share_out(
-    budget: Fraction, weights: Mapping[Source, float], limits: Mapping[Source, Fraction]
-) -> dict[Source, Fraction]:
-    """Divide a budget by weight; what a source cannot take goes to the others, again by weight."""
-    if budget < 0 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("the budget and the weights must not be negative")
-    takers = {source: Fraction(weights[source]) for source in limits if weights.get(source)}
-    targets, weight_left = dict.fromkeys(limits, Fraction(0)), sum(takers.values())
-    for source in sorted(takers, key=lambda source: limits[source] / takers[source]):
-        targets[source] = min(limits[source], budget * takers[source] / weight_left)
-        budget -= targets[source]
-        weight_left -= takers[source]
-    return targets
-
-
-def _join_by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    table = F.broadcast(per_source.withColumnRenamed("source", "listed"))
-    return rows.join(table, F.col("source").eqNullSafe(F.col("listed"))).drop("listed")
+        once_more = (self._draw < F.col("threshold")).cast("int")
+        planned = lookup(rows, quotas, ["key"], salt_by=["doc_id"])
+        return planned.withColumn("copies", F.col("epochs") + once_more)
+
+
+def _key() -> Column:
+    """Return a text for each `source` that is never null, and that sorts a null source last."""
+    return F.expr("coalesce(concat('0', source), '1') AS key")
+
+
+def _fair_target(sources: DataFrame, share: float, max_epochs: float) -> Column:
+    """Raise the words per unit of weight until no further source reaches its limit."""
+    limit, weight, level = F.col("source_size") * float(max_epochs), F.col("weight"), 0.0
+    while True:
+        is_full = limit <= level * weight
+        rest = share * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0))
+        raised = sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, weight)))).first()[0]
+        if raised is None or raised <= level:
+            return F.least(limit, level * weight)
+        level = raised

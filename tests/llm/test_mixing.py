@@ -2,13 +2,12 @@
 
 import random
 from collections import Counter
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from embedmill.llm import mixing
-from embedmill.llm.mixing import SourceMixer, share_out
+from embedmill.llm.mixing import SourceMixer
 from embedmill.llm.queries import source_mix
 from tests.doubles import final_plan, tuples
 from tests.llm.inputs import ODD_TEXTS, by_id, documents
@@ -23,32 +22,35 @@ def mixer(spark):
     return SourceMixer(documents(spark, texts, source=sources))
 
 
-def test_what_a_source_cannot_take_goes_to_the_others_in_turn():
-    weights, limits = {"a": 3, "b": 2, "c": 1, "d": 0}, {"a": 10, "b": 50, "c": 999, "d": 9, "e": 9}
-    assert share_out(Fraction(100), weights, limits) == {"a": 10, "b": 50, "c": 40, "d": 0, "e": 0}
-    assert sum(share_out(Fraction(5000), weights, limits).values()) == 1059
+@pytest.mark.parametrize("share, targets", [(1, [10, 50, 40, 0, 0]), (50, [10, 50, 100, 0, 0])])
+def test_what_a_source_cannot_take_goes_to_the_others_in_turn(spark, share, targets):
+    docs = documents(spark, ["w " * size for size in (5, 25, 50, 10, 10)], source=list("abcde"))
+    mixer, weights = SourceMixer(docs), {"a": 3, "b": 2, "c": 1, "d": 0, "unknown": 5}
+    account = mixer.account(mixer.quotas(weights, share, max_epochs=2))
+    assert tuples(account, "doc_id", "target") == list(enumerate(targets))
 
 
 def test_sources_are_in_code_point_order_with_null_last(mixer):
-    order = ["", "Z", "hot", "é", "￿", "😀", None]
-    assert list(mixer.cyclic_weights(1, 2, 3).items()) == list(zip(order, [1, 2, 3, 1, 2, 3, 1]))
+    order = ["", "Z", "hot", "é", "\uffff", "😀", None]
+    assert dict(mixer.cyclic_weights(1, 2, 3).collect()) == dict(zip(order, [1, 2, 3, 1, 2, 3, 1]))
 
 
 @pytest.mark.parametrize("bucket_bits", [4, 12])
 def test_the_mix_equals_taking_documents_by_their_draws(mixer, monkeypatch, bucket_bits):
     monkeypatch.setattr(mixing, "BUCKET_BITS", bucket_bits)
     account = mixer.account(mixer.quotas(mixer.cyclic_weights(1, 2, 3)))
-    rows = account.orderBy(mixer._draw()).collect()
-    for source, size in mixer.source_sizes.items():
+    rows = account.orderBy(mixer._draw).collect()
+    sizes = dict(tuples(mixer.sources, "source", "source_size"))
+    for source, size in sizes.items():
         own = [row for row in rows if row.source == source]
-        epochs, left = divmod(round(own[0].target), size or 1)
+        epochs, left = divmod(int(own[0].target + 0.5), size or 1)
         for row in own:
             assert row.taken == row.size * (epochs + (2 * left >= row.size)) and row.copies <= 3
             left -= row.size
         assert abs(sum(row.taken for row in own) - own[0].target) <= 20
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows))
-    assert targets["Z"] == 3 * mixer.source_sizes["Z"]
+    assert targets["Z"] == 3 * sizes["Z"]
 
 
 def test_a_smaller_budget_gives_a_part_of_a_larger_mix_and_no_text_is_sorted(mixer):
@@ -72,12 +74,18 @@ def test_odd_and_repeated_rows_keep_all_their_columns(spark):
     assert tuples(mixer.mix(quotas)) == tuples(docs.union(docs))
 
 
-def test_an_empty_table_and_too_many_sources(spark, monkeypatch):
+def test_an_empty_table_gives_an_empty_mix(spark):
     mixer = SourceMixer(documents(spark, [], source=[]))
-    assert mixer.mix(mixer.quotas({})).isEmpty() and mixer.account(mixer.quotas({"a": 1})).isEmpty()
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
-    with pytest.raises(ValueError, match="sources"):
-        SourceMixer(documents(spark, ["a", "b"], source=["a", "b"]))
+    assert mixer.mix(mixer.quotas({})).isEmpty()
+    assert mixer.account(mixer.quotas(mixer.cyclic_weights(1))).isEmpty()
+
+
+def test_sources_need_not_fit_into_a_broadcast(mixer, monkeypatch):
+    expected = tuples(mixer.account(mixer.quotas({"hot": 1, None: 2})))
+    monkeypatch.setattr("embedmill.operators.joins.SKEW_MATTERS_BYTES", 0)
+    monkeypatch.setattr("embedmill.operators.joins.will_broadcast", lambda _: False)
+    monkeypatch.setattr("embedmill.sizing.BROADCAST_BYTES", 0)
+    assert tuples(mixer.account(mixer.quotas({"hot": 1, None: 2}))) == expected
 
 
 def test_the_query_comes_within_half_a_document_of_each_target(spark, sample_tables):
