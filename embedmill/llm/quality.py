@@ -16,10 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.batches import to_blobs, to_matrix
-from embedmill.llm import texts as text_tools
 from embedmill.llm.arrays import largest_columns, offsets_of, owners, scramble, unit_rows
 from embedmill.llm.fitting import per_worker, sample_labels
-from embedmill.llm.texts import map_texts, text_batches, whole_text
+from embedmill.llm.texts import (
+    SPACE,
+    bound_batches,
+    character_kinds,
+    hash_runs,
+    map_texts,
+    runs,
+    spaced_bytes,
+    text_batches,
+    whole_text,
+)
 
 FAMILY_FEATURES = 1024
 N_FEATURES = 2 * FAMILY_FEATURES
@@ -95,14 +104,16 @@ def feature_counts(texts: pa.Array) -> np.ndarray:
     The first family holds the words. The second holds each word's shape, such as `Aa,` for
     "Hello,", together with whether it repeats the word before, and each pair of adjacent shapes.
     """
-    data, offsets = text_tools.spaced_bytes(texts)
-    kinds = text_tools.character_kinds(data)
-    starts, lengths, counts = text_tools.runs(kinds != text_tools.SPACE, offsets)
-    lowered, _ = text_tools.spaced_bytes(pc.ascii_lower(texts))
-    words = text_tools.hash_runs(lowered, starts, lengths)
+    data, offsets = spaced_bytes(texts)
+    kinds = character_kinds(data)
+    starts, lengths, counts = runs(kinds != SPACE, offsets)
+    lowered, _ = spaced_bytes(pc.ascii_lower(texts))
+    words = hash_runs(lowered, starts, lengths)
 
-    outline = kinds[np.flatnonzero(kinds != np.roll(kinds, 1))]
-    shapes = text_tools.hash_runs(outline, *text_tools.runs(outline != text_tools.SPACE, [])[:2])
+    changes = np.flatnonzero(kinds != np.roll(kinds, 1))
+    outline = kinds[changes]
+    shape_starts, shape_lengths, _ = runs(outline != SPACE, np.searchsorted(changes, offsets))
+    shapes = hash_runs(outline, shape_starts, shape_lengths)
 
     def previous(values: np.ndarray) -> np.ndarray:
         shifted = np.roll(values, 1)
@@ -135,7 +146,8 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
             n_docs += np.append(np.count_nonzero(feature_counts(batch["text"]), axis=0), len(batch))
         yield pa.record_batch({"feature": np.arange(len(n_docs)), "n_docs": n_docs})
 
-    partial = docs.select(whole_text()).mapInArrow(count, "feature bigint, n_docs bigint")
+    texts = bound_batches(docs).select(whole_text())
+    partial = texts.mapInArrow(count, "feature bigint, n_docs bigint")
     summed = partial.groupBy("feature").agg(F.sum("n_docs").alias("n_docs")).toArrow()
     n_docs = np.bincount(summed["feature"], summed["n_docs"], N_FEATURES + 1)
     return 1 + np.log((1 + n_docs[-1]) / (1 + n_docs[:-1]))

@@ -18,7 +18,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from embedmill.batches import add_columns
 from embedmill.llm.fitting import per_worker
-from embedmill.llm.texts import SPACE, cut_bytes, flat_bytes, map_texts
+from embedmill.llm.texts import SPACE, bound_batches, cut_bytes, flat_bytes, map_texts
 from embedmill.llm.viterbi import SharedPrefixViterbi
 from embedmill.llm.word_cache import BATCH_BYTES, IDS, WordCache
 
@@ -67,7 +67,7 @@ class SentencePieces:
         """
         codec = per_worker(encoded.sparkSession, self.codec)
         return add_columns(
-            encoded.select("doc_id", "ids"),
+            bound_batches(encoded).select("doc_id", "ids"),
             lambda batch: [codec().decode(batch["ids"])],
             "text string",
             consumes=["ids"],

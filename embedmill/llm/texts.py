@@ -16,6 +16,7 @@ from embedmill.llm.arrays import offsets_of, scramble, spans
 
 # Working arrays take some 30 times the bytes of their texts.
 BATCH_BYTES = 2 << 20
+SPARK_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPACE, DIGIT, UPPER, LOWER, SYMBOL = b" 0Aa~"
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 SHINGLE_FACTOR = 0x9E3779B97F4A7C15
@@ -26,6 +27,16 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
+def bound_batches(docs: DataFrame) -> DataFrame:
+    """Return `docs`, whose session now sends Python small batches unless it has set a size itself.
+
+    Spark's default is 64 MiB, of which each task holds several copies outside the heap.
+    """
+    if docs.sparkSession.conf.get(SPARK_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(SPARK_BATCH_BYTES, 3 * BATCH_BYTES)
+    return docs
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], n_bytes: int = BATCH_BYTES, n_rows: int = 8192
 ) -> Iterator[pa.RecordBatch]:
@@ -54,7 +65,7 @@ def map_texts(
             added = [pa.array(values, kind) for values, kind in zip(compute(batch["text"]), types)]
             yield pa.record_batch(batch.columns[:-1] + added, names=schema.names)
 
-    return docs.select(*keep, whole_text()).mapInArrow(apply, schema)
+    return bound_batches(docs).select(*keep, whole_text()).mapInArrow(apply, schema)
 
 
 def filter_texts(docs: DataFrame, keeps: Callable[[pa.StringArray], np.ndarray]) -> DataFrame:
@@ -65,7 +76,7 @@ def filter_texts(docs: DataFrame, keeps: Callable[[pa.StringArray], np.ndarray])
         parts = text_batches([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([keeps(part["text"]) for part in parts]))
 
-    return docs.where(passes(whole_text()))
+    return bound_batches(docs).where(passes(whole_text()))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

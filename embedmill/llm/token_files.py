@@ -28,7 +28,7 @@ from embedmill.llm.arrays import offsets_of
 from embedmill.llm.fitting import per_worker
 from embedmill.llm.pfor import BLOCK, pack_blocks, unpack_blocks
 from embedmill.llm.text_encoder import TextEncoder
-from embedmill.llm.texts import cut_bytes, text_batches, whole_text
+from embedmill.llm.texts import bound_batches, cut_bytes, text_batches, whole_text
 from embedmill.llm.word_cache import BATCH_BYTES
 from embedmill.scratch import materialize
 from embedmill.sizing import MAX_TASKS, MIB, input_bytes
@@ -67,7 +67,8 @@ def write_token_files(
     cores = spark.sparkContext.defaultParallelism
     n_ranges = max(cores, math.ceil(input_bytes(docs) / RANGE_BYTES))
     in_order = (
-        docs.select(F.col("doc_id").cast("bigint"), whole_text())
+        bound_batches(docs)
+        .select(F.col("doc_id").cast("bigint"), whole_text())
         .where("doc_id IS NOT NULL")
         .repartitionByRange(min(MAX_TASKS, n_ranges), "doc_id")
         .sortWithinPartitions("doc_id", "text")

@@ -21,6 +21,7 @@ from embedmill.llm.arrays import offsets_of, owners
 from embedmill.llm.block_max import BlockMaxIndex, SparseRows
 from embedmill.llm.fitting import per_worker, sample_labels
 from embedmill.llm.texts import (
+    bound_batches,
     filter_texts,
     map_texts,
     plain_words,
@@ -187,7 +188,7 @@ def _select_cues(examples: DataFrame, toxic_share: float, limit: int) -> pa.Arra
             yield pa.record_batch(columns, ["word", "n_toxic", "n"])
 
     schema = "word string, n_toxic bigint, n bigint"
-    partial = examples.select("label", whole_text()).mapInArrow(count, schema)
+    partial = bound_batches(examples).select("label", whole_text()).mapInArrow(count, schema)
     n_toxic, n, z = F.sum("n_toxic"), F.sum("n"), CUE_CONFIDENCE
     spread = z * F.sqrt(n_toxic * (1 - n_toxic / n) + z * z / 4)
     lower_bound = (n_toxic + z * z / 2 - spread) / (n + z * z)
