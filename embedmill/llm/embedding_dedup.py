@@ -74,7 +74,7 @@ def embedding_classes(
     dealt = "groups array<bigint>, payload binary"
     members = stage(add_columns(distinct, deal, dealt, consumes=["embedding"]))
     block_rows = max(1, min(block_rows, BLOCK_BYTES // (8 * usable.dim)))
-    links = link_groups(members, _CosineRule(threshold), block_rows)
+    links = link_groups(members, _CosineRule(threshold), block_rows, block_rows)
     classes = members.join(links, "node", "left").select(
         "high",
         "low",

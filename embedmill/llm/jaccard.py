@@ -36,6 +36,7 @@ PACK_BYTES = 4 * MIB
 # to everyone, which can lengthen the search but not change its result.
 SLOT_BITS = 23
 BLOCK_SHINGLES = 1 << 19
+SMALLEST_BLOCK = 1 << 14
 # What a text adds to a pack in bytes, or to a block in shingles, however short it is.
 TEXT_OVERHEAD = 64
 SETS = "digest binary, n_shingles bigint, prefix array<bigint>, shingles binary"
@@ -55,7 +56,7 @@ def jaccard_classes(
     counts the documents linked directly. Texts count in full, however long. A null text or one
     without words links with nothing. Rows that share an id are one document, and each gets its
     result; should their texts differ, the one with the smallest digest counts. A task compares two
-    blocks of about `block_shingles` shingles, which has no effect on the result.
+    blocks of up to about `block_shingles` shingles, which has no effect on the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
@@ -72,7 +73,7 @@ def jaccard_classes(
     )
     n_bytes = texts.agg(F.sum(F.col("n_bytes").cast("bigint") + TEXT_OVERHEAD)).first()[0] or 0
     sets = stage(_sets_with_prefixes(docs, rule, n_bytes))
-    links = link_groups(_group_members(sets, texts), rule, block_shingles)
+    links = link_groups(_group_members(sets, texts), rule, SMALLEST_BLOCK, block_shingles)
 
     classes = texts.join(sets.select("digest", "n_shingles"), "digest").join(links, "node", "left")
     classes = classes.select(

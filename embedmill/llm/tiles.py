@@ -9,6 +9,7 @@ centre all link to each other, by the triangle inequality. They form a clique, w
 counted without a comparison, so its blocks meet only those of the other members.
 """
 
+import math
 from collections.abc import Iterable
 from typing import Protocol
 
@@ -44,15 +45,26 @@ class Similarity(Protocol):
         """Tell whether a payload is so near a centre that it links to every other that is."""
 
 
-def link_groups(members: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+def link_groups(
+    members: DataFrame, similarity: Similarity, lightest_block: int, heaviest_block: int
+) -> DataFrame:
     """Return `node`, `n_links` and `component` for each member that is linked to another.
 
     A member has a unique `node`, the number of rows it stands for (`copies`), its distinct
     `groups`, a binary `payload` and the `weight` of that. `n_links` sums the copies of its
     partners; a pair that shares several groups counts in the smallest. `members` is read often.
+
+    Within the two limits, a group is cut if it outweighs a shuffle partition's fair share, but into
+    no more tiles than there are partitions.
     """
-    loads = members.select("weight", F.explode("groups").alias("group")).groupBy("group")
-    heavy = broadcast_if_small(loads.sum("weight").where(F.col("sum(weight)") > block_weight))
+    n_partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    loads = _by_group(members).groupBy("group").agg(F.sum("weight").alias("load"))
+    total = members.agg(F.sum(F.col("weight") * F.size("groups"))).first()[0] or 0
+    fair_share = min(heaviest_block, max(lightest_block, total / n_partitions))
+    for_all_partitions = F.sum("weight") / math.sqrt(2 * n_partitions)
+    block_weight = F.least(F.lit(heaviest_block), F.greatest(F.lit(fair_share), for_all_partitions))
+
+    heavy = broadcast_if_small(loads.where(F.col("load") > fair_share))
     if heavy.isEmpty():
         whole = _by_group(members).selectExpr("*", "0L AS block", "0L AS facing")
         found = _search_tiles(whole.selectExpr("*", "bigint(NULL) AS clique"), similarity)
@@ -97,7 +109,7 @@ def _clique_links(cliques: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "n - copies AS n_links", "other")
 
 
-def _deal_blocks(members: DataFrame, block_weight: int) -> DataFrame:
+def _deal_blocks(members: DataFrame, block_weight: Column) -> DataFrame:
     """Repeat each member, with its `block` in a group, for every block that it is `facing` there.
 
     The first `n_inner` blocks of a group hold its heaviest clique, and do not face each other.
@@ -158,8 +170,8 @@ class _Acquaintances:
     """Which members of a tile are counted elsewhere: in their clique or in a smaller group."""
 
     def __init__(self, tile: pa.Table):
-        self._cliques = pc.dictionary_encode(tile["clique"].combine_chunks()).indices
-        self._cliques = self._cliques.fill_null(-1).to_numpy()
+        numbered = pc.dictionary_encode(tile["clique"].combine_chunks())
+        self._cliques = numbered.indices.fill_null(-1).to_numpy()
         self._groups = tile["earlier"].to_numpy()
         flat = pc.list_flatten(tile["earlier"]).to_numpy()
         order = np.argsort(flat)
