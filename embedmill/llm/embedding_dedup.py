@@ -2,24 +2,28 @@
 
 Equal vectors are compared only once. The others are dealt to their few nearest cells, since a
 border may run between two near copies; how few is calibrated on pairs that lie exactly at the
-threshold. Within a cell all cosines are computed, in blocks, and a crowded cell is cut into tiles.
+threshold. Where one sample cannot give enough cells, each large cell gets a k-means of its own, so
+cells keep their size as the data grows. Within a cell all cosines are computed, in blocks, and a
+cell that a tight cluster keeps crowded is left to `tiles`.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.batches import add_columns, group_values, to_blobs, to_matrix
 from embedmill.llm.arrays import unit_rows
-from embedmill.llm.fitting import bounded_sample, per_worker
+from embedmill.llm.fitting import bounded_sample, lottery, per_worker
 from embedmill.llm.kmeans_tree import KMeansTree
 from embedmill.llm.tiles import link_groups
-from embedmill.llm.vectors import SAMPLE_BYTES, VectorSet, directions
+from embedmill.llm.vectors import SAMPLE_BYTES, VectorSet, directions, one_per_id
 from embedmill.operators.joins import lookup
 from embedmill.scratch import stage
 from embedmill.sizing import MIB, broadcast_if_small
@@ -29,6 +33,8 @@ BLOCK_ROWS = 4096
 BLOCK_BYTES = 32 * MIB
 PRODUCT_ROWS = 256
 CALIBRATION_PAIRS = 2048
+# A cell with this many times `cell_rows` is divided again, which deals its vectors out anew.
+OVERSIZE = 32
 
 
 def embedding_classes(
@@ -45,7 +51,7 @@ def embedding_classes(
     Vectors link if their cosine, in double precision, is `threshold` or more. `component_id` is the
     smallest id that links lead to, and that row is `kept`. A pair at the threshold is found with
     the probability `recall`, a nearer one more surely, and equal vectors always. Cells of about
-    `cell_rows` are fitted on a sample of at most `sample_bytes`; all rows are dealt to them.
+    `cell_rows` are fitted on samples of about `sample_bytes` or less; all rows are dealt to them.
 
     A vector that is null or zero, or has a null or non-finite element, links with nothing and is
     kept. Shorter vectors are padded with zeros. Rows that share an id are one vector, the greatest,
@@ -54,25 +60,24 @@ def embedding_classes(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     usable = VectorSet.of(vectors)
-    sample = directions(usable.sample(sample_bytes))
-    leaf_rows = cell_rows * len(sample) / max(1, usable.n_rows)
-    tree = KMeansTree(sample, leaf_rows, BRANCHING, separation=threshold**2)
-    n_cells = cells_per_vector(tree, sample[:CALIBRATION_PAIRS], threshold, recall)
-    shared_tree = per_worker(vectors.sparkSession, lambda: tree)
+    plan = CellPlan(threshold, recall, cell_rows, max(1, sample_bytes // (8 * usable.dim)))
+    cells = plan.fit(directions(usable.sample(sample_bytes)), usable.n_rows)
+    shared_cells = per_worker(vectors.sparkSession, lambda: cells)
 
     def deal(batch: pa.RecordBatch) -> list[pa.Array]:
         units = directions(to_matrix(batch["embedding"]))
-        rows, cells = shared_tree().nearest_leaves(units, n_cells)
-        return [group_values(pa.array(cells), np.bincount(rows)), to_blobs(units)]
+        rows, numbers = shared_cells().deal(units)
+        return [group_values(pa.array(numbers), np.bincount(rows)), to_blobs(units)]
 
-    by_id = usable.rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     digest = [F.xxhash64(F.lit(name), "embedding").alias(name) for name in ("high", "low")]
-    rows = stage(by_id.select("*", *digest))
+    rows = stage(one_per_id(usable.rows).select("*", *digest))
     distinct = rows.groupBy("high", "low", "embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.lit(1).alias("weight")
     )
     dealt = "groups array<bigint>, payload binary"
     members = stage(add_columns(distinct, deal, dealt, consumes=["embedding"]))
+    while (divided := _divide_large_cells(members, plan)) is not None:
+        members = divided
     block_rows = max(1, min(block_rows, BLOCK_BYTES // (8 * usable.dim)))
     links = link_groups(members, _CosineRule(threshold), block_rows, block_rows)
     classes = members.join(links, "node", "left").select(
@@ -82,7 +87,7 @@ def embedding_classes(
         F.coalesce("component", "node").alias("component"),
     )
     keyed = rows.drop("embedding")
-    classed = lookup(keyed, broadcast_if_small(classes), ["high", "low"], salt_by=["vec_id"])
+    classed = lookup(keyed, stage(classes), ["high", "low"], salt_by=["vec_id"])
     everyone = vectors.select(F.col("vec_id").cast("bigint")).where("vec_id IS NOT NULL")
     component = F.coalesce("component", "vec_id")
     return everyone.join(classed, "vec_id", "left").select(
@@ -93,25 +98,12 @@ def embedding_classes(
     )
 
 
-def cells_per_vector(tree: KMeansTree, units: np.ndarray, threshold: float, recall: float) -> int:
-    """Return how many cells vectors need to meet random partners at the threshold often enough."""
-    noise = np.random.default_rng(0).standard_normal(units.shape)
-    sideways = unit_rows(noise - units * (noise * units).sum(axis=1, keepdims=True))
-    partners = threshold * units + np.sqrt(1 - threshold**2) * sideways
-    for n_cells in range(1, tree.n_leaves):
-        dealt = (tree.nearest_leaves(side, n_cells) for side in (units, partners))
-        shared = np.intersect1d(*(rows * tree.n_leaves + cells for rows, cells in dealt))
-        if len(np.unique(shared // tree.n_leaves)) >= recall * len(units):
-            return n_cells
-    return tree.n_leaves
-
-
 def link_recall(
     vectors: DataFrame, classes: DataFrame, *, threshold: float = 0.95, n_trials: int = 1024
 ) -> float:
     """Return the share of some sampled vectors' links, by brute force, that `classes` counts."""
     usable = VectorSet.of(vectors)
-    rows = usable.rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    rows = one_per_id(usable.rows)
     trials = stage(bounded_sample(rows, "vec_id", n_trials, usable.n_rows, seed=1))
     units = directions(to_matrix(trials.toArrow()["embedding"]).reshape(-1, usable.dim))
     shared_units = per_worker(vectors.sparkSession, lambda: units)
@@ -126,6 +118,83 @@ def link_recall(
     return n_found / (n_close - len(units)) if n_close > len(units) else 1.0
 
 
+@dataclass(frozen=True)
+class Cells:
+    """The leaves of a tree, and how many of them each vector goes to."""
+
+    tree: KMeansTree
+    per_vector: int
+
+    def deal(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the pairs of a row and one of its cells."""
+        return self.tree.nearest_leaves(units, self.per_vector)
+
+
+@dataclass(frozen=True)
+class CellPlan:
+    """What cells must achieve, and how many vectors they are fitted on."""
+
+    threshold: float
+    recall: float
+    cell_rows: int
+    sample_rows: int
+
+    def fit(self, sample: np.ndarray, n_rows: int) -> Cells:
+        """Cluster a sample of `n_rows`; widen until random partners at the threshold meet."""
+        # Vectors that shaped the centres lie too deep in their cells to calibrate on.
+        units, training = np.split(sample, [min(CALIBRATION_PAIRS, len(sample) // 3)])
+        leaf_rows = self.cell_rows * len(training) / max(1, n_rows)
+        tree = KMeansTree(training, leaf_rows, BRANCHING, separation=self.threshold**2)
+        noise = np.random.default_rng(0).standard_normal(units.shape)
+        sideways = unit_rows(noise - units * (noise * units).sum(axis=1, keepdims=True))
+        partners = self.threshold * units + math.sqrt(1 - self.threshold**2) * sideways
+        for cells in (Cells(tree, n) for n in range(1, tree.n_leaves + 1)):
+            pairs = (rows * tree.n_leaves + own for rows, own in map(cells.deal, (units, partners)))
+            if len(np.unique(np.intersect1d(*pairs) // tree.n_leaves)) >= self.recall * len(units):
+                break
+        return cells
+
+
+def _divide_large_cells(members: DataFrame, plan: CellPlan) -> DataFrame | None:
+    """Replace oversized cells by the cells of their own k-means; None if that helps with none."""
+    placed = members.select("node", "payload", F.explode("groups").alias("cell"))
+    counts = placed.groupBy("cell").agg(F.count("*").alias("n_rows"))
+    large = broadcast_if_small(counts.where(F.col("n_rows") > OVERSIZE * plan.cell_rows))
+    if large.isEmpty():
+        return None
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample = to_matrix(drawn.sort_by("ticket")["payload"])
+        cells = plan.fit(sample, drawn["n_rows"][0].as_py())
+        halves_the_work = 2 * np.sum(np.bincount(cells.deal(sample)[1]) ** 2) < len(sample) ** 2
+        own = drawn.select(["cell", "n_rows"])[:1]
+        return own.append_column("cells", [[cloudpickle.dumps(cells)]])[: int(halves_the_work)]
+
+    def deal(part: pa.Table, fitted: pa.Table) -> pa.Table:
+        rows, leaves = pickle.loads(fitted["cells"][0].as_py()).deal(to_matrix(part["payload"]))
+        return part.select(["node", "cell"]).take(rows).append_column("leaf", [leaves])
+
+    inside = lookup(placed, large, ["cell"], salt_by=["node"])
+    tickets = inside.withColumn("ticket", F.xxhash64("node", "cell"))
+    samples = tickets.where(lottery("ticket") * F.col("n_rows") < plan.sample_rows).groupBy("cell")
+    fitted = stage(samples.applyInArrow(fit, "cell bigint, n_rows bigint, cells binary"))
+    if fitted.isEmpty():
+        return None
+
+    # A task gets a bounded part of a cell's vectors, and a copy of the cell's tree.
+    n_parts = F.ceil(F.col("n_rows") / plan.sample_rows)
+    divided = broadcast_if_small(fitted.select("cell", "n_rows"))
+    marked = lookup(placed, divided, ["cell"], salt_by=["node"], how="left")
+    parts = marked.where("n_rows > 0").withColumn("part", F.pmod(F.xxhash64("node"), n_parts))
+    trees = fitted.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    together = parts.groupBy("cell", "part").cogroup(trees.groupBy("cell", "part"))
+    moved = together.applyInArrow(deal, "node bigint, cell bigint, leaf bigint")
+    kept = marked.where("n_rows IS NULL").select("node", "cell")
+    places = kept.union(moved.select("node", F.xxhash64("cell", "leaf"))).groupBy("node")
+    groups = places.agg(F.collect_set("cell").alias("groups"))
+    return stage(members.drop("groups").join(groups, "node"))
+
+
 @dataclass(frozen=True)
 class _CosineRule:
     """The `tiles.Similarity` of unit vectors."""

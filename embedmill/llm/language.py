@@ -94,13 +94,13 @@ class LanguageModel:
         Ties go to the first language by code point. Texts count in full, however long. A null text
         or one without letters is `und` with score 0, as is every text if no language was learnt.
         """
-        judge = per_worker(docs.sparkSession, lambda: CrossParser(self.corpora))
-        return map_texts(docs, lambda texts: judge()(texts), "lang_pred string, score double")
+        parser = per_worker(docs.sparkSession, lambda: CrossParser(self.corpora))
+        return map_texts(docs, lambda texts: parser()(texts), "lang_pred string, score double")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Keep the rows, with all their columns, to which `identify` gives at least `min_score`."""
-        judge = per_worker(docs.sparkSession, lambda: CrossParser(self.corpora))
-        return filter_texts(docs, lambda texts: judge()(texts)[1] >= min_score)
+        parser = per_worker(docs.sparkSession, lambda: CrossParser(self.corpora))
+        return filter_texts(docs, lambda texts: parser()(texts)[1] >= min_score)
 
 
 class CrossParser:

@@ -110,18 +110,18 @@ class ToxicityModel:
         example scores 0 without evidence: a null text, one without words, or any if none is known.
         """
         model = per_worker(docs.sparkSession, lambda: self)
-        return map_texts(docs, lambda texts: model().judge(texts), SCORES)
+        return map_texts(docs, lambda texts: model().rate(texts), SCORES)
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Keep the rows, with all their columns, whose `score` is below `threshold`."""
         model = per_worker(docs.sparkSession, lambda: self)
-        return filter_texts(docs, lambda texts: model().judge(texts)[0] < threshold)
+        return filter_texts(docs, lambda texts: model().rate(texts)[0] < threshold)
 
     def vectors(self, texts: pa.Array) -> SparseRows:
         """Return the unit TF-IDF vectors of texts."""
         return self._tf_idf(*_count_terms(texts, self.cues))
 
-    def judge(self, texts: pa.Array) -> list[np.ndarray | pa.Array]:
+    def rate(self, texts: pa.Array) -> list[np.ndarray | pa.Array]:
         """Return the columns `SCORES` for one batch of texts."""
         vectors = self.vectors(texts)
         hits, cosines = self._index.search(vectors, self._neighbours)

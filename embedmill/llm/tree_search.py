@@ -25,7 +25,7 @@ from embedmill.functions.vectors import vector_digest
 from embedmill.llm.arrays import best_per_group, largest_columns, offsets_of, owners, spans
 from embedmill.llm.fitting import bounded_sample, per_worker
 from embedmill.llm.kmeans_tree import KMeansTree
-from embedmill.llm.vectors import SAMPLE_BYTES, VectorSet, directions, with_length
+from embedmill.llm.vectors import SAMPLE_BYTES, VectorSet, directions, one_per_id, with_length
 from embedmill.operators.joins import lookup
 from embedmill.scratch import materialize, stage
 from embedmill.sizing import MIB, broadcast_if_small
@@ -77,7 +77,7 @@ class TreeIndex:
             matrix = to_matrix(batch["embedding"])
             return [shared_tree().nearest_leaves(_on_sphere(matrix, norm), 1)[1], to_blobs(matrix)]
 
-        rows, adds = _one_per_id(indexed.rows), "leaf int, vector binary"
+        rows, adds = one_per_id(indexed.rows), "leaf int, vector binary"
         self._rows = stage(add_columns(rows, place, adds, consumes=["embedding"]))
         self._block_rows = max(1, shard_bytes // (8 * self._dim))
         per_core = math.ceil(indexed.n_rows / spark.sparkContext.defaultParallelism)
@@ -132,7 +132,7 @@ class TreeIndex:
         return Calibration(int(n_visits), float(recalls.mean()))
 
     def _usable(self, queries: DataFrame) -> DataFrame:
-        return _one_per_id(with_length(queries, self._dim))
+        return one_per_id(with_length(queries, self._dim))
 
     def _brute_force(self, ids: np.ndarray, matrix: np.ndarray, k: int) -> DataFrame:
         trials = per_worker(self._spark, lambda: (ids, matrix))
@@ -267,10 +267,6 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-
-
 def _on_sphere(matrix: np.ndarray, largest_norm: float) -> np.ndarray:
     scaled = matrix / largest_norm
     return np.column_stack([scaled, np.sqrt((1 - (scaled**2).sum(axis=1)).clip(min=0))])

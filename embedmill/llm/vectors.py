@@ -34,6 +34,11 @@ def with_length(vectors: DataFrame, dim: int) -> DataFrame:
     return usable.select(F.col("vec_id").cast("bigint"), padded.alias("embedding"))
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """Keep the greatest vector of each `vec_id`."""
+    return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+
+
 @dataclass(frozen=True)
 class VectorSet:
     """The rows that have a direction, all padded to the length of the longest."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from embedmill.batches import to_matrix
-from embedmill.llm import tiles
+from embedmill.llm import embedding_dedup, tiles
 from embedmill.llm.embedding_dedup import embedding_classes, link_recall
 from embedmill.llm.kmeans_tree import KMeansTree
 from embedmill.llm.queries import nearest_vectors
@@ -116,6 +116,15 @@ def test_pairs_around_the_threshold_are_nearly_all_found_and_none_below_it(spark
     assert link_recall(table, classes, n_trials=3000) == pytest.approx(found.sum() / true.sum())
 
 
+def test_cells_that_one_sample_leaves_too_large_are_divided_again(spark, monkeypatch):
+    seen, link = [], embedding_dedup.link_groups
+    monkeypatch.setattr(embedding_dedup, "link_groups", lambda *a: seen.append(a[0]) or link(*a))
+    matrix = clustered(6000, 3000, 0.02)
+    classes = embedding_classes(vectors(spark, matrix), cell_rows=8, sample_bytes=100 * 16 * 8)
+    assert tuples(classes) == plain_classes(matrix)
+    assert seen[0].selectExpr("explode(groups)").distinct().count() > 500
+
+
 def test_unusable_vectors_are_kept_and_rows_of_one_id_are_one_vector(spark):
     rows = [[1e-200, 0.0], [1e200], [1.0, 0.1], [1.0, 0.1], [-1.0, 0.0], [1.0, 0.0], *UNUSABLE * 2]
     others = range(10, 10 + 2 * len(UNUSABLE))
