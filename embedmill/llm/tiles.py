@@ -66,12 +66,13 @@ def link_groups(
 
     heavy = broadcast_if_small(loads.where(F.col("load") > fair_share))
     if heavy.isEmpty():
-        whole = _by_group(members).selectExpr("*", "0L AS block", "0L AS facing")
-        found = _search_tiles(whole.selectExpr("*", "bigint(NULL) AS clique"), similarity)
+        one_block = "0L AS block", "0L AS facing", "bigint(NULL) AS clique"
+        whole = _by_group(members).selectExpr("*", *one_block)
+        found = _search_tiles(whole, similarity, n_partitions)
     else:
         cliques = _find_cliques(members, heavy, similarity)
         tiled = _deal_blocks(members.join(cliques.drop("copies"), "node", "left"), block_weight)
-        found = _search_tiles(tiled, similarity).unionByName(_clique_links(cliques))
+        found = _search_tiles(tiled, similarity, n_partitions).unionByName(_clique_links(cliques))
     found = stage(found)
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     joined = counts.join(connected_components(found), "node", "left")
@@ -139,14 +140,19 @@ def _deal_blocks(members: DataFrame, block_weight: Column) -> DataFrame:
     )
 
 
-def _search_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+def _search_tiles(dealt: DataFrame, similarity: Similarity, n_partitions: int) -> DataFrame:
+    """Search every tile. Those of a group go to consecutive partitions, so that none gets many."""
+    low, high = F.least("block", "facing"), F.greatest("block", "facing")
+    tile = F.shiftright(high * (high + 1), 1) + low
     tiles = dealt.select(
         *("group", "node", "copies", "clique", "payload", "block", "facing"),
-        F.sort_array(F.array("block", "facing")).alias("tile"),
         F.filter("groups", lambda other: other < F.col("group")).alias("earlier"),
+        tile.alias("tile"),
+        F.pmod(F.hash("group") + tile, F.lit(n_partitions)).cast("int").alias("task"),
     )
-    return tiles.groupBy("group", "tile").applyInArrow(
-        lambda tile: _summarize(tile, similarity), "node bigint, n_links bigint, other bigint"
+    by_tile = tiles.repartitionById(n_partitions, "task").groupBy("task", "group", "tile")
+    return by_tile.applyInArrow(
+        lambda members: _summarize(members, similarity), "node bigint, n_links bigint, other bigint"
     )
 
 
