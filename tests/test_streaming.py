@@ -114,6 +114,13 @@ def test_a_watched_output_folder_is_ingested(spark, tmp_path, output):
     assert tuples(job.quarantine.read(), "status") == [("unreadable",)]
 
 
+def test_progress_follows_the_ledger_of_an_own_run(spark, tmp_path, output):
+    embed_corpus(small_corpus(spark), f"{tmp_path}/shards", EMBEDDER, [4])
+    ledger = watch_table(spark, f"{tmp_path}/shards/ledger", SCHEMAS["chunk_outcomes"])
+    hours = RunProgress(spark, output).catch_up(ledger, partitions=2)
+    assert hours.agg(F.sum("successful_chunks"), F.sum("rows_processed")).first() == (3, 130)
+
+
 def test_every_query_is_answered_or_quarantined(spark, awkward_tables, output):
     queries = load(spark, awkward_tables, "query_vectors")
     job = QueryAnswering(load(spark, awkward_tables, "dataset_rows"), output, 128)
