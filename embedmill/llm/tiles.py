@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from embedmill.batches import add_columns
 from embedmill.llm.arrays import owners
 from embedmill.llm.components import connected_components
+from embedmill.llm.fitting import lottery
 from embedmill.operators.joins import lookup
 from embedmill.scratch import stage
 from embedmill.sizing import broadcast_if_small
@@ -58,7 +59,8 @@ def link_groups(
     no more tiles than there are partitions.
     """
     n_partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    loads = _by_group(members).groupBy("group").agg(F.sum("weight").alias("load"))
+    groups = _by_group(members).groupBy("group")
+    loads = groups.agg(F.sum("weight").alias("load"), F.count("*").alias("n_members"))
     total = members.agg(F.sum(F.col("weight") * F.size("groups"))).first()[0] or 0
     fair_share = min(heaviest_block, max(lightest_block, total / n_partitions))
     for_all_partitions = F.sum("weight") / math.sqrt(2 * n_partitions)
@@ -86,8 +88,9 @@ def _by_group(members: DataFrame) -> DataFrame:
 def _find_cliques(members: DataFrame, heavy: DataFrame, similarity: Similarity) -> DataFrame:
     """Give members, as their `clique`, the smallest heavy group to whose centre they are near."""
     crowd = lookup(_by_group(members), heavy, ["group"], salt_by=["node"])
-    drawn = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("node")))
-    sample = crowd.select("group", "payload", drawn.alias("n")).where(F.col("n") <= CENTRE_SAMPLE)
+    thinned = crowd.where(lottery("node") * F.col("n_members") < 2 * CENTRE_SAMPLE)
+    drawn = F.row_number().over(Window.partitionBy("group").orderBy(lottery("node"), "node"))
+    sample = thinned.select("group", "payload", drawn.alias("n")).where(f"n <= {CENTRE_SAMPLE}")
 
     def find_centre(some: pa.Table) -> pa.Table:
         centre = similarity.centre(some["payload"].combine_chunks())
