@@ -20,10 +20,13 @@ from embedmill.batches import add_columns
 from embedmill.llm.fitting import per_worker
 from embedmill.llm.texts import SPACE, bound_batches, cut_bytes, flat_bytes, map_texts
 from embedmill.llm.viterbi import SharedPrefixViterbi
-from embedmill.llm.word_cache import BATCH_BYTES, IDS, WordCache
+from embedmill.llm.word_cache import IDS, WordCache
 
 # Models write a space as this mark. Here it is a space again, which takes one byte.
 MARK = "▁"
+# Larger batches and a larger cache would segment fewer words twice, but take more memory.
+BATCH_BYTES = 1 << 20
+CACHE_BYTES = 10 << 20
 
 
 class SentencePieces:
@@ -99,7 +102,7 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
         self._search = SharedPrefixViterbi(scores, is_bpe)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text. A marked word is a run of spaces and what follows it."""

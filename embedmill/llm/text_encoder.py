@@ -11,6 +11,7 @@ from embedmill.llm.word_cache import IDS, WordCache
 
 # Latin, Greek and Cyrillic, whose letters never combine with each other, end here.
 SIMPLE_SCRIPTS_END = 0x500
+CACHE_BYTES = 24 << 20
 CACHED_ENDINGS = 1024
 LONGEST_CACHED_ENDING = 16
 
@@ -27,7 +28,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, CACHE_BYTES)
         self._ending_ids = lru_cache(CACHED_ENDINGS)(self._ids)
         one, two = self._ids("one"), self._ids("two")
         self._by_word = all(self._ids(f"one{gap}two") == one + two for gap in string.whitespace)

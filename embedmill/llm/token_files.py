@@ -29,7 +29,6 @@ from embedmill.llm.fitting import per_worker
 from embedmill.llm.pfor import BLOCK, pack_blocks, unpack_blocks
 from embedmill.llm.text_encoder import TextEncoder
 from embedmill.llm.texts import bound_batches, cut_bytes, text_batches, whole_text
-from embedmill.llm.word_cache import BATCH_BYTES
 from embedmill.scratch import materialize
 from embedmill.sizing import MAX_TASKS, MIB, input_bytes
 from embedmill.sources import folders
@@ -40,6 +39,8 @@ MAGIC = b"PFORIDS1"
 FOOTER = np.dtype([("n_blocks", "<i8"), ("n_docs", "<i8"), ("magic", "S8")])
 MANIFEST = "manifest"
 RANGE_BYTES = 32 * MIB
+# The larger a batch, the smaller its share of distinct words, and the more memory it takes.
+BATCH_BYTES = 3 * MIB
 IDS_PER_BATCH = 1 << 21
 
 

@@ -6,17 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_BYTES = 24 << 20
-# The larger a batch, the smaller its share of distinct words, and the more memory it takes.
-BATCH_BYTES = 3 << 20
 IDS = pa.list_(pa.int32())
 
 
 class WordCache:
-    """The ids of the words that a worker met last, up to `CACHE_BYTES`; it changes no result."""
+    """The ids of the words that a worker met last, up to `n_bytes`; it changes no result."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], n_bytes: int):
+        self._encode_words, self._n_bytes = encode_words, n_bytes
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
 
     def encode(self, words: pa.Array, text_offsets: np.ndarray) -> pa.ListArray:
@@ -36,5 +33,5 @@ class WordCache:
     def _remember(self, words: pa.Array, ids: pa.ListArray, unused: pa.BooleanArray) -> None:
         words = pa.concat_arrays([words, self._words.filter(unused)])
         ids = pa.concat_arrays([ids, self._ids.filter(unused)])
-        n_kept = len(words) * CACHE_BYTES // max(CACHE_BYTES, words.nbytes + ids.nbytes)
+        n_kept = len(words) * self._n_bytes // max(self._n_bytes, words.nbytes + ids.nbytes)
         self._words, self._ids = words[:n_kept], ids[:n_kept]
