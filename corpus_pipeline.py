@@ -46,7 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the SentencePiece ids of each row of the mix, and whether they decode to its text."""
-    return SentencePieces(tokenizer_file("piece_bpe_32k.model")).encode(docs)
+    # The earlier stages have grown the executors' heaps, which leaves the workers less memory.
+    lean = {"batch_bytes": 1 << 20, "cache_bytes": 10 << 20}
+    return SentencePieces(tokenizer_file("piece_bpe_32k.model"), **lean).encode(docs)
 
 
 STAGES = [

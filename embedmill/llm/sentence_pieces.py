@@ -24,16 +24,17 @@ from embedmill.llm.word_cache import IDS, WordCache
 
 # Models write a space as this mark. Here it is a space again, which takes one byte.
 MARK = "▁"
-# Larger batches and a larger cache would segment fewer words twice, but take more memory.
-BATCH_BYTES = 1 << 20
-CACHE_BYTES = 10 << 20
 
 
 class SentencePieces:
     """A SentencePiece model, read from a local file and broadcast."""
 
-    def __init__(self, model_path: str):
-        """Load a model; one with user-defined pieces or pieces across words is refused."""
+    def __init__(self, model_path: str, *, batch_bytes: int = 3 << 20, cache_bytes: int = 24 << 20):
+        """Load a model; one with user-defined pieces or pieces across words is refused.
+
+        With smaller batches and a smaller word cache, workers need less memory but more time.
+        """
+        self._batch_bytes, self._cache_bytes = batch_bytes, cache_bytes
         self._content = Path(model_path).read_bytes()
         model = model_format.ModelProto.FromString(self._content)
         trainer, kinds = model.trainer_spec, model_format.ModelProto.SentencePiece
@@ -60,7 +61,7 @@ class SentencePieces:
             return [ids, ids.value_lengths(), pc.equal(codec().decode(ids), texts)]
 
         columns = "ids array<int>, n_tokens bigint, round_trip boolean"
-        return map_texts(docs, encode, columns, n_bytes=BATCH_BYTES)
+        return map_texts(docs, encode, columns, n_bytes=self._batch_bytes)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Return `doc_id` and `text` for each row of `doc_id` and `ids`.
@@ -74,19 +75,19 @@ class SentencePieces:
             lambda batch: [codec().decode(batch["ids"])],
             "text string",
             consumes=["ids"],
-            batch_rows=lambda batch: max(1, len(batch) * BATCH_BYTES // batch.nbytes),
+            batch_rows=lambda batch: max(1, len(batch) * self._batch_bytes // batch.nbytes),
         )
 
     def codec(self) -> "PieceCodec":
         """Build what one worker needs to encode and decode batches."""
         processor = SentencePieceProcessor(model_proto=self._content)
-        return PieceCodec(processor, self._is_bpe, self._prefix)
+        return PieceCodec(processor, self._is_bpe, self._prefix, self._cache_bytes)
 
 
 class PieceCodec:
     """The vocabulary of a model in both directions, with the search and its cache."""
 
-    def __init__(self, model: SentencePieceProcessor, is_bpe: bool, prefix: str):
+    def __init__(self, model: SentencePieceProcessor, is_bpe: bool, prefix: str, cache_bytes: int):
         self._model, self._prefix, self._unknown = model, prefix, model.unk_id()
         self._ids, self._byte_ids, surfaces = {}, {}, []
         for number in range(len(model)):
@@ -102,7 +103,7 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
         self._search = SharedPrefixViterbi(scores, is_bpe)
-        self._cache = WordCache(self._encode_words, CACHE_BYTES)
+        self._cache = WordCache(self._encode_words, cache_bytes)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text. A marked word is a run of spaces and what follows it."""

@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from embedmill.llm import sentence_pieces
 from embedmill.llm.queries import sentence_piece_ids
 from embedmill.llm.sentence_pieces import SentencePieces
 from embedmill.llm.tables import tokenizer_file
@@ -63,9 +62,9 @@ def test_each_node_of_the_trie_is_scored_once():
     assert found == [["ab"], ["ab", "c"], ["ab", "c", "ab"], ["ab", "d"]] and len(steps) == 6
 
 
-def test_a_full_cache_changes_nothing(monkeypatch, model_path):
-    monkeypatch.setattr(sentence_pieces, "CACHE_BYTES", 60)
-    ours, theirs = SentencePieces(model_path).codec(), SentencePieceProcessor(model_path)
+def test_a_full_cache_changes_nothing(model_path):
+    ours = SentencePieces(model_path, cache_bytes=60).codec()
+    theirs = SentencePieceProcessor(model_path)
     for text in ["one two three four", "four three five", "", "five one four four"]:
         assert ours.encode(pa.array([text])).to_pylist() == [theirs.encode(text)]
 
