@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from embedmill.jobs import bundles as bundle_jobs
 from embedmill.jobs import corpus as corpus_jobs
@@ -39,7 +38,7 @@ from embedmill.search.exact import DEFAULT_K
 from embedmill.search.metrics import METRICS
 from embedmill.session import build_session
 from embedmill.sources.bundles import PARTS, Bundle
-from embedmill.sources.files import list_files, with_content
+from embedmill.sources.corpus_csv import read_corpus_files
 from embedmill.sources.reports import read_report_files
 from embedmill.sources.shards import ShardFolder
 from embedmill.sources.snapshots import read_snapshot, read_vectors
@@ -61,9 +60,7 @@ def prepare(spark: SparkSession, args: Arguments) -> None:
 
 def ingest_csv(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of CSV files strictly, and list the files that are broken."""
-    listing = list_files(spark, args.source).where(F.col("file_name").endswith(".csv"))
-    files = with_content(listing).selectExpr("file_name", "string(content) AS content")
-    accepted, rejected = corpus_jobs.ingest_csv(files, args.output)
+    accepted, rejected = corpus_jobs.ingest_csv(read_corpus_files(spark, args.source), args.output)
     print(f"{accepted.count()} rows in {args.output}/table")
     print(f"{rejected.count()} files listed in {args.output}/rejected")
 

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.operators.ordering import Ranking
+from embedmill.sizing import TASK_BYTES, broadcast_if_small, input_bytes
+from embedmill.sources.csv_pieces import copy_in_pieces, read_pieces
+from embedmill.sources.files import list_files
 from embedmill.sources.snapshots import in_stored_order
 from embedmill.sources.tables import CORPUS_FIELDS, RECORD
 
@@ -23,6 +26,11 @@ LINE = r'(?:"[^"]*+"?|[^"\r\n]++|\r(?!\n))++'
 WELL_QUOTED = rf"\A{FIELD}(?:,{FIELD})*+\z"
 THREE_FIELDS = rf"\A{FIELD},{FIELD},{FIELD}\z"
 HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in CORPUS_FIELDS) + r"\z"
+HEADER_LINE = ",".join(CORPUS_FIELDS)
+# A file with several faults is rejected for the first of these.
+REASONS = ["empty", "wrong_header", "broken_quoting", "wrong_field_count"]
+# Up to this size, one task reads a file sooner than it could be cut.
+LARGE_FILE_BYTES = 4 * TASK_BYTES
 
 
 def write_corpus_csv(ordered: DataFrame, folder: str) -> None:
@@ -35,11 +43,16 @@ def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read well-formed CSV files of any size; `pos` counts their records in file name order.
 
     Empty fields are null. A malformed record, or a file whose lines end otherwise than those of
-    the first, fails the read.
+    the first, fails the read. If one file would hold up the others, and all are plain `.csv`, they
+    are first cut into pieces; that relies on quotes occurring only in quoted fields.
     """
     # Left to detect the line end, Spark would also rewrite the line breaks inside quoted fields.
     header = spark.read.text(path, lineSep="\n").first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    files = spark.read.format("binaryFile").load(path)
+    listing = files.selectExpr("path AS file_path", "length AS n_bytes")
+    if _is_worth_cutting(listing):
+        path = copy_in_pieces(listing, HEADER_LINE + line_end)
     reader = spark.read.schema(RECORD).options(**CSV_OPTIONS)
     records = reader.csv(
         path, multiLine=True, lineSep=line_end, mode="FAILFAST", enforceSchema=False
@@ -47,10 +60,18 @@ def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     return in_stored_order(records, "pos")
 
 
+def read_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder's `.csv` files, sound or not, as rows of `file_name`, `piece` and `content`."""
+    listing = list_files(spark, folder).where(F.col("file_name").endswith(".csv"))
+    pieces = read_pieces(listing.drop("modified_at"), f"{HEADER_LINE}\n")
+    return pieces.selectExpr("file_name", "piece", "string(content) AS content")
+
+
 def check_corpus_files(files: DataFrame) -> DataFrame:
     """Cut each file's `content` into `n_lines` `lines`, and give a broken file a `reason`.
 
-    Spark's CSV reader would repair bad quoting silently, and so shift all later positions.
+    Spark's CSV reader would repair bad quoting silently, and so shift all later positions. A file
+    may come in several rows, which a column `piece` puts in order.
     """
     lines = F.col("lines")
     reason = (
@@ -60,25 +81,42 @@ def check_corpus_files(files: DataFrame) -> DataFrame:
         .when(F.forall(lines, lambda line: line.rlike(WELL_QUOTED)), "wrong_field_count")
         .otherwise("broken_quoting")
     )
-    cut = files.select("file_name", F.regexp_extract_all("content", F.lit(LINE), 0).alias("lines"))
+    cut = files.select(
+        "file_name",
+        "piece" if "piece" in files.columns else F.lit(0).alias("piece"),
+        F.regexp_extract_all("content", F.lit(LINE), 0).alias("lines"),
+    )
     return cut.withColumns({"n_lines": F.size(lines), "reason": reason})
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:
     """Return `file_name` and `reason` of the broken ones among checked files."""
-    return checked.where("reason IS NOT NULL").select("file_name", "reason")
+    reason = F.min_by("reason", F.array_position(F.lit(REASONS), F.col("reason")))
+    return checked.where("reason IS NOT NULL").groupBy("file_name").agg(reason.alias("reason"))
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
     """Return the records of the sound ones among checked files, with `pos` and `file_name`."""
-    sound = checked.where("reason IS NULL AND n_lines > 1")
-    keys = sound.selectExpr("file_name", "explode(sequence(1, n_lines - 1)) AS line_no")
-    lines = sound.selectExpr("file_name", "posexplode(lines) AS (line_no, line)")
+    broken = broadcast_if_small(rejected_files(checked))
+    sound = checked.where("n_lines > 1").join(broken, "file_name", "left_anti")
+    keys = sound.selectExpr("file_name", "piece", "explode(sequence(1, n_lines - 1)) AS line_no")
+    lines = sound.selectExpr("file_name", "piece", "posexplode(lines) AS (line_no, line)")
     numbered = Ranking(keys, keys.columns).number(lines.where("line_no > 0"), "pos")
     fields = [_field(number).alias(name) for number, name in enumerate(CORPUS_FIELDS, 1)]
     return numbered.select("pos", "file_name", *fields)
 
 
+def _is_worth_cutting(listing: DataFrame) -> bool:
+    """Tell whether the files can be cut, and a large one has over twice a core's share of them."""
+    n_bytes = input_bytes(listing)
+    if n_bytes <= LARGE_FILE_BYTES:
+        return False
+    is_plain = F.col("file_path").endswith(".csv")
+    largest, all_plain = listing.agg(F.max("n_bytes"), F.every(is_plain)).first()
+    share = n_bytes / listing.sparkSession.sparkContext.defaultParallelism
+    return all_plain and largest > max(LARGE_FILE_BYTES, 2 * share)
+
+
 def _field(number: int) -> Column:
     """Return a field of a checked line without its quoting; an empty field is null."""
     bare = F.regexp_replace(F.regexp_extract("line", THREE_FIELDS, number), r'\A"|"\z', "")

@@ -37,10 +37,11 @@ class Files:
         store, path = self._locate(uri)
         return store.get_file_info(path).is_file
 
-    def read(self, uri: str, limit: int | None = None) -> tuple[bytes, int]:
-        """Return a file's content, or only its first `limit` bytes, and its full size."""
+    def read(self, uri: str, limit: int | None = None, start: int = 0) -> tuple[bytes, int]:
+        """Return a file's content from `start`, or only `limit` bytes of it, and its full size."""
         store, path = self._locate(uri)
         with store.open_input_file(path) as source:
+            source.seek(start)
             return source.read(limit), source.size()
 
     def write(self, uri: str, content: bytes) -> None:
