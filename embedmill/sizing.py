@@ -1,9 +1,11 @@
 """Size checks that decide how wide a stage runs and what may be broadcast."""
 
 import math
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,9 +23,13 @@ BROADCAST_BYTES = 64 * MIB
 # About what one field of a row takes in the hash table of a join.
 FIELD_BYTES = 24
 PARALLEL_JOBS = 4
+# The units of Spark's size settings, each 1024 times the one before.
+SIZE_UNITS = ["", "k", "m", "g", "t", "p"]
 
 T = TypeVar("T")
 
+_measured_small: WeakSet[DataFrame] = WeakSet()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """Return the size of the files and checkpoints behind `rows`, without running a job."""
@@ -39,16 +45,22 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_marked_for_broadcast(table: DataFrame) -> bool:
-    """Tell whether `broadcast_if_small` found `table` small."""
-    return "strategy=broadcast" in table._jdf.queryExecution().analyzed().simpleString(1)
+    """Tell whether `table` is a result of `broadcast_if_small` that was found small."""
+    return table in _measured_small
 
 
 def will_broadcast(table: DataFrame) -> bool:
     """Tell whether `table` is marked for broadcast, or so small that Spark broadcasts it anyway."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return is_marked_for_broadcast(table) or input_bytes(table) <= threshold
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """Return a setting of the session, such as "10MB" or "-1", in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)(\w??)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** SIZE_UNITS.index(unit)
+
+
 def task_count(rows: DataFrame) -> int:
     """Return a partition count that keeps all cores busy and each task's input modest."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -82,7 +94,11 @@ def measured_bytes(rows: DataFrame) -> int:
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Checkpoint a table, and mark it for broadcast if `measured_bytes` finds it small."""
     stored = materialize(keys)
-    return F.broadcast(stored) if measured_bytes(stored) < BROADCAST_BYTES else stored
+    if measured_bytes(stored) >= BROADCAST_BYTES:
+        return stored
+    marked = F.broadcast(stored)
+    _measured_small.add(marked)
+    return marked
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

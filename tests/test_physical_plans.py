@@ -13,7 +13,7 @@ from embedmill.operators.chunks import (
     rows_of_chunks,
 )
 from embedmill.plans import all_queries
-from embedmill.sizing import broadcast_if_small, is_marked_for_broadcast
+from embedmill.sizing import broadcast_if_small, is_marked_for_broadcast, size_setting
 from embedmill.sources import skipping
 from embedmill.sources.incremental import KeyedTable
 from embedmill.sources.shards import ShardFolder, ShardTable
@@ -99,6 +99,15 @@ def test_only_a_table_that_measures_small_is_marked_for_broadcast(spark, monkeyp
     assert marks == [True, False, False]
 
 
+@pytest.mark.parametrize(
+    "value, n_bytes", [("-1", -1), ("700b", 700), ("64k", 64 << 10), ("10MB", 10 << 20)]
+)
+def test_the_broadcast_threshold_is_read_in_any_unit(spark, value, n_bytes):
+    session, name = spark.newSession(), "spark.sql.autoBroadcastJoinThreshold"
+    session.conf.set(name, value)
+    assert size_setting(session, name) == n_bytes
+
+
 def test_a_run_is_cut_to_its_first_failures_before_the_shuffle(no_broadcasts, awkward_tables):
     plan = final_plan(QUERIES["failure_sample"](no_broadcasts, awkward_tables))
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
