@@ -96,7 +96,8 @@ def jaccard_classes(
 def keep_one_per_class(docs: DataFrame, **settings) -> DataFrame:
     """Keep one row, with all its columns, of each class of `jaccard_classes`: its smallest id.
 
-    Rows without an id belong to no class, and stay.
+    Rows without an id belong to no class, and stay. Of rows that share an id, one with the text
+    that was compared stays, and it is the same one in every run.
     """
     by_id = jaccard_classes(docs, **settings).groupBy(F.col("doc_id").alias("id"), "component_id")
     surplus = broadcast_if_small(by_id.count().where("id != component_id OR count > 1"))
@@ -105,10 +106,12 @@ def keep_one_per_class(docs: DataFrame, **settings) -> DataFrame:
     if repeated.isEmpty():
         return single
     repeats = docs.join(repeated, docs["doc_id"] == repeated["id"], "left_semi")
-    return single.union(repeats.dropDuplicates(["doc_id"]))
+    order = F.struct(_digest(whole_text()), _digest(F.to_json(F.struct("*"))))
+    firsts = repeats.groupBy("doc_id").agg(F.min_by(F.struct("*"), order).alias("row"))
+    return single.union(firsts.select("row.*"))
 
 
-def _digest(text: str) -> Column:
+def _digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 

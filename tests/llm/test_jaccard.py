@@ -1,5 +1,6 @@
 """The Jaccard join against comparing all pairs. The corrupted copies are made up for the tests."""
 
+import hashlib
 import random
 from collections import Counter
 from fractions import Fraction
@@ -14,7 +15,7 @@ from embedmill.llm import jaccard
 from embedmill.llm.arrays import offsets_of
 from embedmill.llm.components import connected_components
 from embedmill.llm.divide_skip import merge_skip, similar_sets
-from embedmill.llm.jaccard import jaccard_classes
+from embedmill.llm.jaccard import jaccard_classes, keep_one_per_class
 from embedmill.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
 from embedmill.operators import joins
 from tests.comparing import assert_same_rows
@@ -126,3 +127,17 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
 def test_the_query_equals_its_sql(spark, sample_tables, run_sql):
     expected = run_sql(SIMILAR_DOCUMENTS_SQL)
     assert_same_rows(similar_documents(spark, sample_tables).toArrow(), expected)
+
+
+def test_of_rows_that_share_an_id_the_compared_text_stays_in_any_row_order(spark):
+    texts = [prose(random.Random(seed), 30) for seed in range(6)]
+    compared, *others = sorted(texts, key=lambda text: hashlib.sha256(text.encode()).digest())
+    rows = [(1, text, source) for text in [*others, compared] for source in "ab"]
+    rows.append((2, others[0], "a"))
+    kept = []
+    for ordered in (rows, rows[::-1]):
+        ids, bodies, sources = zip(*ordered)
+        docs = documents(spark, bodies, ids, source=sources)
+        kept.append(tuples(keep_one_per_class(docs), "doc_id", "text", "source"))
+    assert kept[0] == kept[1]
+    assert [row[:2] for row in kept[0]] == [(1, compared), (2, others[0])]
