@@ -41,6 +41,17 @@ SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# The words, in canonical form, between which BSD, ISC and MIT licences name their holder.
+HOLDER_PLACES = [
+    ("neitherthenameof", "northenamesof"),
+    ("softwareisprovidedby", "asisandanyexpress"),
+    ("softwareisprovidedasisand", "disclaimsallwarranties"),
+    ("innoeventshall", "beliablefor"),
+]
+# Every licence with such a place has these words, so other texts need not be searched.
+LIABILITY = "beliablefor"
+# More letters and digits than this are taken for an added term, not for a name.
+LONGEST_HOLDER = 80
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -49,7 +60,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     `license` names the licence that the entire text is, and is null for other texts. `notices` are
     the sorted names of all licences that the text, a paragraph or a line of it is. `known` has the
     columns `license` and `text`, and defaults to `known_licenses`; if two of its texts are the same
-    in canonical form, the first name by code point wins.
+    in canonical form, the first name by code point wins. The name of the holder in a disclaimer or
+    an endorsement clause does not count.
 
     Texts count in full, however long. A null text is empty, and a text without letters or digits
     matches nothing. Rows that share an id, or have none, are one document.
@@ -125,8 +137,12 @@ def _canonical_lines(text: str) -> Column:
 
 
 def _digest(lines: str) -> Column:
-    """Hash canonical lines regardless of where they break and of how words are spelt."""
+    """Hash canonical lines regardless of their breaks, their spelling and the holder's name."""
     text = F.col(lines)
     for old, new in {"\n": "", **SPELLINGS}.items():
         text = F.replace(text, F.lit(old), F.lit(new))
-    return F.sha2(text, 256)
+    unnamed = text
+    for before, after in HOLDER_PLACES:
+        place = f"{before}.{{1,{LONGEST_HOLDER}}}?{after}"
+        unnamed = F.regexp_replace(unnamed, place, f"{before}_{after}")
+    return F.sha2(F.when(text.contains(LIABILITY), unnamed).otherwise(text), 256)

@@ -10,7 +10,7 @@ from embedmill.llm.queries import document_licenses
 from tests.doubles import final_plan, tuples
 from tests.llm.inputs import ODD_TEXTS, documents
 
-MIT, _, BSD = (text for *_, text in TEXTS[:3])
+MIT, _, BSD, ISC = (text for *_, text in TEXTS[:4])
 
 
 def commented(text: str, width: int) -> str:
@@ -41,6 +41,22 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def test_a_holder_may_be_named_but_no_term_may_be_added_in_its_place(spark):
+    def bsd_of(holder: str) -> str:
+        return re.sub("(?i)the copyright holders?", holder, BSD)
+
+    cases = {
+        bsd_of("Example Widgets,\nInc."): "BSD-3-Clause",
+        bsd_of("the Regents of the Université d'Exemple"): "BSD-3-Clause",
+        re.sub(r"THE\sAUTHOR", "ANN EXAMPLE", ISC): "ISC",
+        MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE LTD"): "MIT",
+        bsd_of("Example Ltd, " + "to whom every user must pay a yearly fee, " * 3): None,
+        bsd_of("Example Ltd").replace("may be used", "must be used"): None,
+    }
+    found = tuples(scan_licenses(documents(spark, cases)), "doc_id", "license")
+    assert [name for _, name in found] == list(cases.values())
+
+
 def test_every_known_text_is_its_own_licence_and_no_python_runs(spark):
     known = known_licenses(spark).selectExpr("xxhash64(text) AS doc_id", "text", "license AS own")
     scanned = scan_licenses(known)
