@@ -16,8 +16,9 @@ from embedmill.batches import as_batch, extended_schema
 from embedmill.operators.ordering import number_rows
 from embedmill.scratch import materialize
 from embedmill.search.metrics import COSINE, Metric
-from embedmill.search.pairing import ScanFactory, labels_of, merge_partial_results, scan_pairs
+from embedmill.search.pairing import labels_of, merge_partial_results, scan_pairs
 from embedmill.search.scans import NearestScan, ProfileScan, RadiusScan, ScanPerMetric
+from embedmill.search.tasks import ScanFactory
 from embedmill.sizing import TASK_BYTES, rows_within
 
 DEFAULT_K = 100

@@ -7,7 +7,7 @@ holds a third of the rows just has more of them.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from embedmill.batches import as_batch, extended_schema, split_by
+from embedmill.batches import as_batch, extended_schema
 from embedmill.operators.joins import lookup
 from embedmill.scratch import materialize
-from embedmill.search.scans import Scan, ScanPerMetric
+from embedmill.search.tasks import ScanFactory, block_search, broadcast_search
 from embedmill.sizing import (
     MIB,
     TASK_BYTES,
@@ -41,8 +41,6 @@ LONG_TASKS_PER_CORE = 4
 PUSHED_GROUPS = 4096
 MERGE_FAN_IN = 256
 
-ScanFactory = Callable[[pa.RecordBatch], Scan | ScanPerMetric]
-
 
 def scan_pairs(
     queries: DataFrame,
@@ -127,19 +125,8 @@ class _Pairing:
         n_long_tasks = input_bytes(rows) // LONG_TASK_BYTES
         if n_long_tasks >= LONG_TASKS_PER_CORE * context.defaultParallelism:
             rows = rows.coalesce(n_long_tasks)
-        shared = context.broadcast(as_batch(queries))
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting, scans = dict(self._groups(shared.value)), {}
-            for group, part in (pair for batch in batches for pair in self._groups(batch)):
-                if group in waiting:
-                    scans[group] = self.new_scan(waiting.pop(group))
-                if group in scans:
-                    yield from scans[group].feed(part.drop_columns(self.by))
-            for finished in scans.values():
-                yield from finished.finish()
-
-        return rows.mapInArrow(scan, self.schema)
+        task = broadcast_search(self.new_scan, self.by, context.broadcast(as_batch(queries)))
+        return rows.mapInArrow(task, self.schema)
 
     def in_several_passes(
         self, queries: DataFrame, rows: DataFrame, groups: list[dict]
@@ -170,20 +157,13 @@ class _Pairing:
             )
             return copies.repartition(n_tasks, *keys).groupBy(*keys)
 
-        def scan(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
-            found = []
-            if len(query_block) and len(row_block):
-                running = self.new_scan(as_batch(query_block.drop_columns(keys[-2:])))
-                found += running.feed(as_batch(row_block.drop_columns(keys)))
-                found += running.finish()
-            return pa.Table.from_batches(found) if found else pa.table({})
-
         if task_count(queries) < n_tasks:
             # Queries are copied for every block of rows, too much work for their own few tasks.
             queries = queries.repartition(n_tasks, *labels_of(queries))
         query_blocks = blocks(queries, "_query_block", "_row_block")
         row_blocks = blocks(rows, "_row_block", "_query_block")
-        return query_blocks.cogroup(row_blocks).applyInArrow(scan, self.schema)
+        task = block_search(self.new_scan, self.by, keys[-2:])
+        return query_blocks.cogroup(row_blocks).applyInArrow(task, self.schema)
 
     def _block_counter(
         self, queries: DataFrame, rows: DataFrame
@@ -206,10 +186,6 @@ class _Pairing:
 
         return with_counts
 
-    def _groups(self, batch: pa.RecordBatch) -> Iterator[tuple[object, pa.RecordBatch]]:
-        if len(batch):
-            yield from split_by(batch, *self.by) if self.by else [(None, batch)]
-
 
 def _block_of(side: DataFrame, n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64(*labels_of(side)), n_blocks)

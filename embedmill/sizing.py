@@ -5,7 +5,6 @@ import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
-from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,11 +24,11 @@ FIELD_BYTES = 24
 PARALLEL_JOBS = 4
 # The units of Spark's size settings, each 1024 times the one before.
 SIZE_UNITS = ["", "k", "m", "g", "t", "p"]
+# The mark lies on the frame itself: task code is pickled with every module global that it names.
+SMALL_MARK = "_is_measured_small"
 
 T = TypeVar("T")
 
-_measured_small: WeakSet[DataFrame] = WeakSet()
-
 
 def input_bytes(rows: DataFrame) -> int:
     """Return the size of the files and checkpoints behind `rows`, without running a job."""
@@ -46,7 +45,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_marked_for_broadcast(table: DataFrame) -> bool:
     """Tell whether `table` is a result of `broadcast_if_small` that was found small."""
-    return table in _measured_small
+    return SMALL_MARK in vars(table)
 
 
 def will_broadcast(table: DataFrame) -> bool:
@@ -97,7 +96,7 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     if measured_bytes(stored) >= BROADCAST_BYTES:
         return stored
     marked = F.broadcast(stored)
-    _measured_small.add(marked)
+    setattr(marked, SMALL_MARK, True)
     return marked
 
 

@@ -11,6 +11,7 @@ from embedmill.functions.geometry import unit_rows
 from embedmill.search import exact, pairing
 from embedmill.search.metrics import METRICS
 from embedmill.search.scans import NearestScan
+from embedmill.sizing import broadcast_if_small, is_marked_for_broadcast
 from tests import brute_force
 from tests.brute_force import vector_table
 from tests.comparing import assert_same_rows
@@ -120,6 +121,23 @@ def test_blocks_give_what_one_broadcast_gives(spark, monkeypatch, search, max_pa
     assert_same_rows(search(queries, rows).toArrow(), broadcast)
 
 
+@pytest.mark.parametrize("by", [None, "g"])
+@pytest.mark.parametrize(
+    "block_rows, max_passes", [(100, 16), (2, 16), (2, 0)], ids=["broadcast", "passes", "joined"]
+)
+def test_a_search_runs_while_other_tables_are_in_use(
+    spark, monkeypatch, by, block_rows, max_passes
+):
+    held = broadcast_if_small(spark.range(1))
+    monkeypatch.setattr(pairing, "QUERY_BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(pairing, "MAX_PASSES", max_passes)
+    groups = {by: ["a", "a", "a", "b"]} if by else {}
+    queries = vector_table(spark, np.eye(4), "query", **groups)
+    found = exact.nearest_lists(queries, vector_table(spark, np.eye(4), **groups), 1, dim=4, by=by)
+    assert tuples(exact.ranked(found), "query", "pos") == [(n, n) for n in range(4)]
+    assert is_marked_for_broadcast(held)
+
+
 def test_a_broadcast_search_shuffles_only_its_lists(spark):
     queries, rows = vector_table(spark, [[1, 0]], "query"), vector_table(spark, [[1, 1]] * 9)
     plan = final_plan(exact.knn_join(queries, rows, 3, dim=2))
