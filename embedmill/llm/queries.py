@@ -7,10 +7,12 @@ that their results show how well they do on texts whose labels they have not see
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embedmill.llm.divergence import SourceAudit
 from embedmill.llm.embedding_dedup import embedding_classes
 from embedmill.llm.jaccard import jaccard_classes
 from embedmill.llm.language import LanguageModel
 from embedmill.llm.licenses import scan_licenses
+from embedmill.llm.line_rules import LineRules
 from embedmill.llm.mixing import SourceMixer
 from embedmill.llm.quality import QualityModel
 from embedmill.llm.sentence_pieces import SentencePieces
@@ -18,6 +20,7 @@ from embedmill.llm.tables import load, load_documents, tokenizer_file
 from embedmill.llm.token_files import read_token_files, write_token_files
 from embedmill.llm.toxicity import ToxicityModel
 from embedmill.llm.tree_search import TreeIndex
+from embedmill.llm.vector_codes import VectorCoder, with_group_errors
 from embedmill.scratch import scratch_folder
 
 
@@ -114,6 +117,63 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(load_documents(spark, folder))
 
 
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank how far each source's words are from the others' of its language, and by which terms."""
+    return SourceAudit(load_documents(spark, folder), min_docs=3).report(n_terms=200)
+
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH
+docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+words AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs),
+vocabulary AS (
+    SELECT lang, term, count(*) AS lang_n FROM words GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, lang_n, count(doc) AS n
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN words USING (lang, source, term)
+    GROUP BY ALL),
+shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER own AS p,
+              1 + 1000000000::HUGEINT * (lang_n + 1) // sum(lang_n + 1) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress each vector to eight codebook indexes, and show what each row and label loses."""
+    vectors = load(spark, folder, "embeddings")
+    coder = VectorCoder.fit(vectors, n_parts=8, n_entries=16, iterations=6, scale=4096)
+    codes = with_group_errors(coder.encode(vectors, ["vec_id", "label"]), "label", "label_error")
+    digest = F.lit(coder.digest).alias("codebooks_sha256")
+    code = F.lower(F.hex("code")).alias("code")
+    return codes.select("vec_id", code, "error", "label_error", digest)
+
+
+def quality_rule_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove each document's menus, boilerplate and noise, and tell whether enough of it is left."""
+    findings = LineRules().inspect(load_documents(spark, folder))
+    return findings.withColumn("clean_crc32", F.crc32("clean_text")).drop("clean_text")
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
 

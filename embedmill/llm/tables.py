@@ -10,7 +10,7 @@ from embedmill.sources.tables import table_path
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<double>",
+    "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
 
 
