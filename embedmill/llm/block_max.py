@@ -1,15 +1,17 @@
 """Exact top-k search among sparse vectors with a block-max inverted index (Ding and Suel, 2011)."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from embedmill.llm.arrays import best_per_group, spans
+from embedmill.llm.arrays import best_per_group, offsets_of, spans
 
 BLOCK = 32
-BLOCKS_PER_STEP = 4
-# Queries are searched in groups that touch about this many runs of postings.
-RUNS_PER_GROUP = 1 << 18
+LONG_LISTS = 1024
+FIRST_BLOCKS = 12
+# Queries are searched in groups that fill about this many postings and accumulators.
+GROUP_CELLS = 1 << 20
 
 
 class SparseRows(NamedTuple):
@@ -28,24 +30,31 @@ class SparseRows(NamedTuple):
 
 
 class BlockMaxIndex:
-    """Posting lists cut into runs by blocks of `BLOCK` vectors, with each run's greatest weight.
+    """Posting lists, of which the longest are cut into blocks that know their greatest weight.
 
-    Those maxima bound what any vector of a block can score. A query visits blocks from the highest
-    bound down, and skips all that cannot reach its k-th score. The more alike the vectors of a
-    block are, the more is skipped; the result is the same in any order.
+    A query first reads its short lists, which hold few postings but most of the weight. With the
+    maxima of the long lists, that bounds what any vector of a block can score. The blocks with the
+    highest bounds are completed first, and then only those that can still reach the k-th score.
+    The more alike the vectors of a block are, the more is skipped; the result is always the same.
     """
 
     def __init__(self, vectors: SparseRows, n_terms: int):
         self._n_blocks = vectors.n_rows // BLOCK + 1
-        order = np.argsort(vectors.terms, kind="stable")
-        blocks, self._slots = np.divmod(vectors.rows[order], BLOCK)
-        self._weights = vectors.weights[order]
-        runs, self._run_starts, self._run_lengths = np.unique(
-            vectors.terms[order] * self._n_blocks + blocks, return_index=True, return_counts=True
-        )
-        self._run_blocks = runs % self._n_blocks
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
-        self._first_runs = np.searchsorted(runs, np.arange(n_terms + 1) * self._n_blocks)
+        self._lengths = np.bincount(vectors.terms, minlength=n_terms)
+        longest = np.argsort(-self._lengths, kind="stable")[:LONG_LISTS]
+        self._lengths[longest] = 0
+        self._starts, self._long_list = offsets_of(self._lengths), np.full(n_terms, -1, np.int16)
+        self._long_list[longest] = np.arange(len(longest))
+
+        lists, (blocks, slots) = self._long_list[vectors.terms], np.divmod(vectors.rows, BLOCK)
+        long, short = np.flatnonzero(lists >= 0), np.flatnonzero(lists < 0)
+        self._blocks = np.zeros((self._n_blocks, len(longest), BLOCK))
+        self._blocks[blocks[long], lists[long], slots[long]] = vectors.weights[long]
+        self._maxima = self._blocks.max(axis=2).T
+        short = short[np.argsort(vectors.terms[short], kind="stable")]
+        # Scores are laid out by slot and then by block, in which order their maxima are cheap.
+        self._cells = (slots[short] * self._n_blocks + blocks[short]).astype(np.int32)
+        self._weights = vectors.weights[short]
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Return each query's `k` vectors of largest positive inner product, and those products.
@@ -53,52 +62,48 @@ class BlockMaxIndex:
         They come best first, and ties go to the earlier vector. Places left over hold -1 and 0.
         """
         hits, scores = np.full((queries.n_rows, k), -1), np.zeros((queries.n_rows, k))
-        n_terms = np.bincount(queries.rows, minlength=queries.n_rows)
-        groups = np.cumsum(n_terms + 1) * self._n_blocks // RUNS_PER_GROUP
-        firsts = np.flatnonzero(np.diff(groups, prepend=-1))
-        for first, end in zip(firsts, [*firsts[1:], queries.n_rows]):
-            self._fill(queries.between(first, end), hits[first:end], scores[first:end])
+        n_postings = np.bincount(queries.rows, self._lengths[queries.terms], queries.n_rows)
+        groups = np.cumsum(n_postings + self._n_blocks * BLOCK) // GROUP_CELLS
+        for first, end in pairwise([*np.flatnonzero(np.diff(groups, prepend=-1)), queries.n_rows]):
+            query, vector, score = self._candidates(queries.between(first, end), k)
+            best = best_per_group(query, score, vector, k)
+            places = first + query[best], spans(0, np.bincount(query[best]))
+            hits[places], scores[places] = vector[best], score[best]
         return hits, scores
 
-    def _fill(self, queries: SparseRows, hits: np.ndarray, scores: np.ndarray) -> None:
-        n_runs = np.diff(self._first_runs)[queries.terms]
-        runs = spans(self._first_runs[queries.terms], n_runs)
-        weights = np.repeat(queries.weights, n_runs)
-        # A visit is a pair of a query and a block.
-        visits = np.repeat(queries.rows, n_runs) * self._n_blocks + self._run_blocks[runs]
-        bounds = np.bincount(visits, weights * self._run_maxima[runs], len(hits) * self._n_blocks)
-        bounds = bounds.reshape(len(hits), self._n_blocks)
-        steps = np.argsort(np.argsort(-bounds, axis=1), axis=1) // BLOCKS_PER_STEP
-        for step in range(steps.max() + 1):
-            due = ((steps == step) & (bounds >= scores[:, -1:]) & (bounds > 0)).ravel()
-            if not due.any():
-                break
-            chosen = due[visits]
-            found = self._score_blocks(visits[chosen], runs[chosen], weights[chosen])
-            _merge_hits(hits, scores, *found)
-
-    def _score_blocks(
-        self, visits: np.ndarray, runs: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sum the postings of these runs; return query, vector and score for whole blocks."""
-        distinct, number = np.unique(visits, return_inverse=True)
-        lengths = self._run_lengths[runs]
-        postings = spans(self._run_starts[runs], lengths)
-        cells = np.repeat(number * BLOCK, lengths) + self._slots[postings]
-        products = np.repeat(weights, lengths) * self._weights[postings]
-        query, block = np.divmod(distinct, self._n_blocks)
-        vectors = (block[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        return np.repeat(query, BLOCK), vectors, np.bincount(cells, products, len(vectors))
-
-
-def _merge_hits(
-    hits: np.ndarray, scores: np.ndarray, query: np.ndarray, vector: np.ndarray, score: np.ndarray
-) -> None:
-    """Let candidates take the places of worse hits."""
-    good, held = (score > 0) & (score >= scores[query, -1]), hits >= 0
-    query = np.concatenate([query[good], np.nonzero(held)[0]])
-    vector = np.concatenate([vector[good], hits[held]])
-    score = np.concatenate([score[good], scores[held]])
-    best = best_per_group(query, score, vector, hits.shape[1])
-    places = query[best], spans(0, np.bincount(query[best]))
-    hits[places], scores[places] = vector[best], score[best]
+    def _candidates(self, queries: SparseRows, k: int) -> tuple[np.ndarray, ...]:
+        """Return query, vector and exact score of all pairs that may be among the best."""
+        sums, lists = self._sum_short_lists(queries), self._long_list[queries.terms]
+        weights = np.zeros((queries.n_rows, len(self._maxima)))
+        weights[queries.rows[lists >= 0], lists[lists >= 0]] = queries.weights[lists >= 0]
+        reached, gains = sums.max(axis=1), weights @ self._maxima
+        bounds = reached + gains
+
+        is_first = bounds >= _kth_largest(bounds, FIRST_BLOCKS)
+        self._complete(sums, weights, is_first & (gains > 0))
+        can_win = bounds >= _kth_largest(sums.max(axis=1), k)
+        self._complete(sums, weights, can_win & ~is_first & (gains > 0))
+        least = _kth_largest(sums.max(axis=1), k).clip(min=np.finfo(float).tiny)
+        query, slot, block = np.unravel_index(np.flatnonzero(sums >= least[:, None]), sums.shape)
+        return query, block * BLOCK + slot, sums[query, slot, block]
+
+    def _sum_short_lists(self, queries: SparseRows) -> np.ndarray:
+        lengths, width = self._lengths[queries.terms], BLOCK * self._n_blocks
+        postings = spans(self._starts[queries.terms], lengths)
+        cells = np.repeat(queries.rows * width, lengths) + self._cells.take(postings)
+        products = np.repeat(queries.weights, lengths) * self._weights.take(postings)
+        sums = np.bincount(cells, products, queries.n_rows * width).astype(float, copy=False)
+        return sums.reshape(queries.n_rows, BLOCK, self._n_blocks)
+
+    def _complete(self, sums: np.ndarray, weights: np.ndarray, due: np.ndarray) -> None:
+        """Add the long lists' postings for the marked pairs of a query and a block."""
+        for block in np.flatnonzero(due.any(axis=0)):
+            queries = np.flatnonzero(due[:, block])
+            sums[queries, :, block] += weights[queries] @ self._blocks[block]
+
+
+def _kth_largest(values: np.ndarray, k: int) -> np.ndarray:
+    """Return the k-th largest value of each row as a column; 0 if the rows are shorter."""
+    if values.shape[1] < k:
+        return np.zeros((len(values), 1))
+    return np.partition(values, -k, axis=1)[:, [-k]]

@@ -1,17 +1,23 @@
 """Drawing the bounded samples that models are fitted on, and handing models to tasks."""
 
 import gc
+import math
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embedmill.batches import to_blobs, to_matrix
 from embedmill.scratch import materialize
+from embedmill.sizing import task_count
 
 T = TypeVar("T")
+Batches = Iterator[pa.RecordBatch]
 
 
 def lottery(key: str, seed: int = 0) -> Column:
@@ -28,17 +34,41 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, n_rows: int, seed: int
     return rows.where(lottery(key, seed) < share).orderBy(lottery(key, seed), key).limit(limit)
 
 
-def sample_labels(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Draw at most `limit` rows of `doc_id` and `label` that name one of `docs`.
+def known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Store the rows of `doc_id` and `label` that name one of `docs`.
 
     Labels other than 0 and 1 are ignored, and a document with both counts as 1.
     """
     label = F.col("label").cast("int")
     valid = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    known = materialize(valid.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    return materialize(valid.join(docs.select("doc_id"), "doc_id", "left_semi"))
+
+
+def sample_labels(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """Draw at most `limit` of the `known_labels`."""
+    known = known_labels(docs, labels)
     return materialize(bounded_sample(known, "doc_id", limit, known.count()))
 
 
+def sum_of_tasks(rows: DataFrame, count: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
+    """Add up the `size` integers that `count` makes of each partition, in two steps of many tasks."""
+
+    def emit(batches: Batches) -> Batches:
+        yield pa.record_batch({"counts": to_blobs(count(batches)[None])})
+
+    def add(batches: Batches) -> Batches:
+        total = np.zeros((1, size), np.int64)
+        for batch in filter(len, batches):
+            total += to_matrix(batch["counts"], np.int64).sum(axis=0)
+        yield pa.record_batch({"counts": to_blobs(total)})
+
+    sums = rows.mapInArrow(emit, "counts binary")
+    for n_tasks in (math.isqrt(task_count(rows)), 1):
+        sums = sums.repartition(n_tasks).mapInArrow(add, sums.schema)
+    total = sums.first()
+    return np.frombuffer(total.counts, np.int64) if total else np.zeros(size, np.int64)
+
+
 def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
     """Broadcast `make`; the function returned calls it once in each Python worker that asks."""
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(make)})

@@ -1,25 +1,26 @@
 """Toxicity scores by a vote of the nearest labelled examples under TF-IDF cosine.
 
-A few words make a text toxic, while plain TF-IDF finds texts on the same subject. So, as usual for
-nearest-neighbour text classifiers, the vocabulary is selected first: the cue words, which the
-labels tie to toxicity, are terms of their own, and all other words count as one more term.
-Examples are found exactly in a block-max inverted index that is broadcast, so no text is shuffled.
+Every word of the examples is a term. As a few words make a text toxic, while plain TF-IDF finds
+texts on the same subject, each IDF is multiplied by a *stress* that grows with how surely the labels
+tie the word to toxicity (supervised term weighting; Debole and Sebastiani, 2003). The nearest
+examples are found exactly in a block-max inverted index that is broadcast, so no text is shuffled.
 Their votes are weighted by distance and turned into probabilities by a logistic curve, which is
 fitted to the examples' leave-one-out votes.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.batches import group_values
 from embedmill.llm.arrays import offsets_of, owners
 from embedmill.llm.block_max import BlockMaxIndex, SparseRows
-from embedmill.llm.fitting import per_worker, sample_labels
+from embedmill.llm.fitting import bounded_sample, known_labels, lottery, per_worker, sum_of_tasks
 from embedmill.llm.texts import (
     bound_batches,
     filter_texts,
@@ -30,36 +31,63 @@ from embedmill.llm.texts import (
     whole_text,
 )
 from embedmill.scratch import materialize
+from embedmill.sizing import MIB
 
-# A cue's share of toxic examples must, with this many standard errors to spare, lie at least
-# `CUE_LIFT` of the way from the share among all examples to 1.
-CUE_CONFIDENCE = 3.0
+# A word's lift is how far its share of toxic examples lies, with this many standard errors to
+# spare, on the way from the share among all examples to 1. Its stress is 1 + STRESS * lift².
+CONFIDENCE = 3.0
+STRESS = 1000.0
+# From this lift on, a word is shown as a cue.
 CUE_LIFT = 0.2
 # Keeps the weight of an example at distance 0 finite.
 DISTANCE_FLOOR = 0.05
+# Unit vectors in whole multiples of this have exact products, in whatever order those are summed.
+WEIGHT_STEP = 2.0**-26
+POSTING_BYTES = 16
 EVIDENCE_EXAMPLES = 3
 SCORES = (
     "score double, cues array<string>, "
-    "evidence array<struct<doc_id: bigint, similarity: double, toxic_share: double>>"
+    "evidence array<struct<doc_id: bigint, similarity: double, label: int>>"
 )
 
 
-class ToxicityModel:
-    """Cue words, the index of the examples, and the curve that calibrates their votes.
+@dataclass(frozen=True)
+class TermWeights:
+    """The `words` of the examples, with their `idf` and `lift`, and the IDF of any other word."""
 
-    Examples with equal vectors are one entry of the index. It has the smallest of their ids and
-    casts one vote, their share of toxic labels.
-    """
+    words: pa.Array
+    idf: np.ndarray
+    lift: np.ndarray
+    unknown_idf: float
+
+    def vectors(self, words: pa.Array, counts: SparseRows) -> SparseRows:
+        """Turn the result of `count_words` into unit vectors of (1 + log count) * IDF * stress.
+
+        Words that no example has are part of a vector's length, but need no entry.
+        """
+        terms = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        factors = np.append(self.idf * (1 + STRESS * self.lift**2), self.unknown_idf)[terms]
+        weights = (1 + np.log(counts.weights)) * factors[counts.terms]
+        weights /= np.sqrt(np.bincount(counts.rows, weights**2))[counts.rows]
+        weights, terms = np.round(weights / WEIGHT_STEP) * WEIGHT_STEP, terms[counts.terms]
+        known = terms >= 0
+        return SparseRows(counts.n_rows, counts.rows[known], terms[known], weights[known])
 
-    def __init__(self, cues: pa.Array, idf: np.ndarray, examples: pa.Table, neighbours: int):
-        self.cues, self._idf, self._neighbours = cues, idf, neighbours
-        self.example_ids = examples["doc_id"].to_numpy()
-        self.example_vectors = self._tf_idf(examples["terms"], examples["counts"])
-        self._index = BlockMaxIndex(self.example_vectors, len(idf))
-        n_toxic, n_examples = examples["n_toxic"].to_numpy(), examples["n_examples"].to_numpy()
-        # The last share belongs to the empty places of a search.
-        self._shares = np.append(n_toxic / n_examples, 0)
-        self._slope, self._intercept = self._calibrate(n_toxic, n_examples)
+
+class ToxicityModel:
+    """The weights of the terms, the index of the examples, and the curve that calibrates votes."""
+
+    def __init__(self, terms: TermWeights, examples: "Examples", neighbours: int):
+        self.terms, self._neighbours = terms, neighbours
+        vectors = terms.vectors(examples.words, examples.counts)
+        self._index = BlockMaxIndex(vectors, len(terms.words))
+        # The last label belongs to the empty places of a search, which vote as unrelated texts.
+        self.example_ids, self._labels = examples.ids, np.append(examples.labels, 0)
+        hits, cosines = self._index.search(vectors, neighbours + 1)
+        is_own = hits == np.arange(len(hits))[:, None]
+        others = np.argsort(is_own, axis=1, kind="stable")[:, :neighbours]
+        votes = self._vote(*(np.take_along_axis(found, others, 1) for found in (hits, cosines)))
+        self.slope, self.intercept = _fit_logistic(votes, examples.labels, examples.stands_for)
 
     @classmethod
     def fit(
@@ -67,47 +95,38 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         *,
-        max_examples: int = 50_000,
-        max_cues: int = 4096,
+        max_examples: int = 4096,
+        max_example_bytes: int = 48 * MIB,
         neighbours: int = 10,
     ) -> "ToxicityModel":
         """Learn from `labels`, whose `label` is 1 for a toxic `doc_id` and 0 for a clean one.
 
-        At most `max_examples` labelled documents, drawn by the hash of their id, become examples,
-        and at most `max_cues` words, the surest, become cues; these two bound the model. Document
-        frequencies are counted over all of `docs`. Null labels and labels of unknown documents are
-        ignored.
+        Labelled documents are drawn whole, by the hash of their id, until they number `max_examples`
+        or their word counts fill `max_example_bytes`; the rarer label gets up to half of the places.
+        These two bound the model. Document frequencies are counted over all of `docs`. Null labels
+        and labels of unknown documents are ignored.
         """
-        docs = docs.select("doc_id", "text")
-        sample = F.broadcast(_without_copies(docs, sample_labels(docs, labels, max_examples)))
-        toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
-        cues = _select_cues(docs.join(sample, "doc_id"), toxic_share, max_cues)
-
-        schema = "terms array<int>, counts array<int>"
-        counted = materialize(map_texts(docs, lambda texts: _count_terms(texts, cues), schema))
-        frequencies = counted.select(F.explode("terms").alias("term")).groupBy("term").count()
-        n_docs = np.bincount(*frequencies.toArrow().columns, minlength=len(cues) + 1)
-        idf = 1 + np.log((1 + counted.count()) / (1 + n_docs))
-
-        # A vector of one term is the same for every count.
-        counts = F.when(F.size("terms") == 1, F.array(F.lit(1))).otherwise(F.col("counts"))
-        vector = F.max(F.struct("terms", counts.alias("counts"))).alias("vector")
-        examples = counted.join(sample, "doc_id").groupBy("doc_id", "label").agg(vector)
-        entries = examples.groupBy("vector.terms", "vector.counts").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.sum("label").alias("n_toxic"),
-            F.count("*").alias("n_examples"),
-        )
-        # In this order the entries of a block have terms in common.
-        return cls(cues, idf, entries.orderBy("terms", "doc_id").toArrow(), neighbours)
+        examples = Examples.draw(docs, labels, max_examples, max_example_bytes)
+        counts = _document_frequencies(docs, examples.words)
+        # A word outside the examples gets the highest IDF, that of a word in no document.
+        highest_idf = 1 + np.log1p(counts[-1])
+        idf = highest_idf - np.log1p(counts[:-1])
+        terms = TermWeights(examples.words, idf, examples.lifts(), highest_idf)
+        return cls(terms, examples, neighbours)
+
+    @property
+    def cues(self) -> pa.Array:
+        """The words that the labels tie to toxicity, the surest first."""
+        order = np.argsort(-self.terms.lift, kind="stable")
+        return self.terms.words.take(order[self.terms.lift[order] >= CUE_LIFT])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return `doc_id`, `score`, `cues` and `evidence` for each row, repeats included.
 
         The score is the probability of the label 1, `cues` are the cue words in the text, and
-        `evidence` lists the nearest examples. Equally near examples are taken in the order of
-        their terms and ids. Texts count in full, however long. A text that shares no term with any
-        example scores 0 without evidence: a null text, one without words, or any if none is known.
+        `evidence` lists the nearest examples with their cosines. Equally near examples are taken in
+        the order of `Examples`. Texts count in full, however long. A text that shares no word with
+        any example scores 0 without evidence: a null text, or any text if no label is known.
         """
         model = per_worker(docs.sparkSession, lambda: self)
         return map_texts(docs, lambda texts: model().rate(texts), SCORES)
@@ -117,105 +136,121 @@ class ToxicityModel:
         model = per_worker(docs.sparkSession, lambda: self)
         return filter_texts(docs, lambda texts: model().rate(texts)[0] < threshold)
 
-    def vectors(self, texts: pa.Array) -> SparseRows:
-        """Return the unit TF-IDF vectors of texts."""
-        return self._tf_idf(*_count_terms(texts, self.cues))
-
     def rate(self, texts: pa.Array) -> list[np.ndarray | pa.Array]:
         """Return the columns `SCORES` for one batch of texts."""
-        vectors = self.vectors(texts)
+        vectors = self.terms.vectors(*count_words(texts))
         hits, cosines = self._index.search(vectors, self._neighbours)
-        votes = _weighted_vote(self._shares[hits], cosines, hits >= 0)
-        scores = _logistic(self._slope * votes + self._intercept) * (hits[:, 0] >= 0)
+        scores = _logistic(self.slope * self._vote(hits, cosines) + self.intercept)
 
-        is_cue = vectors.terms < len(self.cues)
-        n_cues = np.bincount(vectors.rows[is_cue], minlength=len(texts))
+        is_cue = self.terms.lift[vectors.terms] >= CUE_LIFT
+        cues = self.terms.words.take(vectors.terms[is_cue]).cast(pa.string())
+        cues = group_values(cues, np.bincount(vectors.rows[is_cue], minlength=len(texts)))
         shown = (hits >= 0) & (np.arange(self._neighbours) < EVIDENCE_EXAMPLES)
         evidence = pa.StructArray.from_arrays(
-            [self.example_ids[hits[shown]], cosines[shown].clip(max=1), self._shares[hits[shown]]],
-            ["doc_id", "similarity", "toxic_share"],
+            [self.example_ids[hits[shown]], cosines[shown].clip(max=1), self._labels[hits[shown]]],
+            ["doc_id", "similarity", "label"],
         )
-        cues = group_values(self.cues.take(vectors.terms[is_cue]), n_cues)
-        return [scores, cues, group_values(evidence, shown.sum(axis=1))]
-
-    def _tf_idf(self, terms: pa.Array, counts: pa.Array) -> SparseRows:
-        rows = owners(pc.list_value_length(terms).to_numpy())
-        flat = pc.list_flatten(terms).to_numpy().astype(np.int64)
-        weights = (1 + np.log(pc.list_flatten(counts).to_numpy())) * self._idf[flat]
-        norms = np.sqrt(np.bincount(rows, weights**2))
-        return SparseRows(len(terms), rows, flat, weights / norms[rows])
-
-    def _calibrate(self, n_toxic: np.ndarray, n_examples: np.ndarray) -> tuple[float, float]:
-        """Fit the curve to the votes that the examples get from all the others."""
-        hits, cosines = self._index.search(self.example_vectors, self._neighbours + 1)
-        own = hits == np.arange(len(hits))[:, None]
-        voting = (hits >= 0) & ~(own & (n_examples == 1)[:, None])
-        voting &= np.cumsum(voting, axis=1) <= self._neighbours
+        return [scores * (hits[:, 0] >= 0), cues, group_values(evidence, shown.sum(axis=1))]
 
-        def votes_without(label: int) -> np.ndarray:
-            others = ((n_toxic - label) / np.maximum(1, n_examples - 1))[:, None]
-            return _weighted_vote(np.where(own, others, self._shares[hits]), cosines, voting)
+    def _vote(self, hits: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        weights = 1 / (1 - cosines + DISTANCE_FLOOR) ** 2
+        return (weights * self._labels[hits]).sum(axis=1) / weights.sum(axis=1)
 
-        votes = np.concatenate([votes_without(0), votes_without(1)])
-        counts = np.concatenate([n_examples - n_toxic, n_toxic])
-        return _fit_logistic(votes, np.repeat([0, 1], len(hits)), counts)
 
+@dataclass(frozen=True)
+class Examples:
+    """Labelled documents as `counts` of `words`, and how many labelled rows each `stands_for`.
 
-def _without_copies(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """Keep one example for each label and MinHash, as copies would make all their words cues."""
-
-    def min_hashes(texts: pa.Array) -> list[np.ndarray]:
-        shingles, sizes = shingle_sets(texts, 5)
-        return [np.append(shingles.view(np.int64), 0)[offsets_of(sizes)[:-1]] * (sizes > 0)]
-
-    labelled = docs.join(F.broadcast(sample), "doc_id")
-    hashed = map_texts(labelled, min_hashes, "min_hash bigint", keep=["doc_id", "label"])
-    firsts = hashed.groupBy("min_hash", "label").agg(F.min("doc_id").alias("doc_id"))
-    return materialize(firsts.select("doc_id", "label").distinct())
+    They are ordered by label, most frequent word and id, so that a block of the index is alike.
+    """
 
+    ids: np.ndarray
+    labels: np.ndarray
+    stands_for: np.ndarray
+    words: pa.Array
+    counts: SparseRows
 
-def _select_cues(examples: DataFrame, toxic_share: float, limit: int) -> pa.Array:
-    """Return the words whose share of toxic examples has the highest Wilson lower bound."""
+    @classmethod
+    def draw(cls, docs: DataFrame, labels: DataFrame, limit: int, max_bytes: int) -> "Examples":
+        """Draw examples, of near copies only one, as those would make cues of all their words."""
+        known = known_labels(docs, labels)
+        sizes = known.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+        places = min(sizes[0], max(limit // 2, limit - sizes[1]))
+        clean, toxic = (
+            bounded_sample(known.where(F.col("label") == label), "doc_id", n, sizes[label])
+            for label, n in enumerate([places, limit - places])
+        )
+        labelled = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
+        schema = "min_hash bigint, words array<string>, counts array<int>, n_bytes bigint"
+        counted = materialize(map_texts(labelled, _describe, schema, keep=["doc_id", "label"]))
+
+        key = F.struct("doc_id", F.xxhash64("words", "counts").alias("content"), "n_bytes")
+        firsts = counted.groupBy("min_hash", "label").agg(F.min(key).alias("key"))
+        so_far = F.sum("key.n_bytes").over(Window.orderBy(lottery("key.doc_id", 1), "key"))
+        fitting = firsts.select("key", so_far.alias("total")).where(F.col("total") <= max_bytes)
+        chosen = counted.withColumn("key", key).join(F.broadcast(fitting), "key", "left_semi")
+        top_word = "get(words, int(array_position(counts, array_max(counts))) - 1) AS top_word"
+        rows = chosen.dropDuplicates(["key"]).selectExpr("key.*", "label", "words", "counts", top_word)
+        order = [(name, "ascending") for name in ("label", "top_word", "doc_id", "content")]
+        return cls.of(rows.toArrow().sort_by(order), np.array(sizes))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            words = plain_words(batch["text"])
-            coded = pc.dictionary_encode(words.values)
-            n_words = len(coded.dictionary)
-            text, word, _ = _tally(words, coded.indices.to_numpy(), n_words)
-            n_toxic = np.bincount(word[batch["label"].to_numpy()[text] == 1], minlength=n_words)
-            columns = [coded.dictionary.cast(pa.string()), n_toxic, np.bincount(word)]
-            yield pa.record_batch(columns, ["word", "n_toxic", "n"])
-
-    schema = "word string, n_toxic bigint, n bigint"
-    partial = bound_batches(examples).select("label", whole_text()).mapInArrow(count, schema)
-    n_toxic, n, z = F.sum("n_toxic"), F.sum("n"), CUE_CONFIDENCE
-    spread = z * F.sqrt(n_toxic * (1 - n_toxic / n) + z * z / 4)
-    lower_bound = (n_toxic + z * z / 2 - spread) / (n + z * z)
-    bounds = partial.groupBy("word").agg(lower_bound.alias("low"))
-    sure = bounds.where(F.col("low") >= toxic_share + CUE_LIFT * (1 - toxic_share))
-    return pa.array([row.word for row in sure.orderBy(F.desc("low"), "word").take(limit)], "string")
-
-
-def _count_terms(texts: pa.Array, cues: pa.Array) -> list[pa.ListArray]:
-    """Return each text's terms and their counts; the term after the cues is any other word."""
+    @classmethod
+    def of(cls, rows: pa.Table, n_labelled: np.ndarray) -> "Examples":
+        """Read `doc_id`, `label`, `words` and `counts`, drawn from `n_labelled` of each label."""
+        labels, flat = rows["label"].to_numpy(), pc.list_flatten(rows["words"])
+        words = flat.unique().sort()
+        example = owners(pc.list_value_length(rows["words"]).to_numpy())
+        entries = pc.index_in(flat, words).to_numpy(), pc.list_flatten(rows["counts"]).to_numpy()
+        stands_for = n_labelled[labels] / np.bincount(labels)[labels]
+        counts = SparseRows(len(rows), example, *entries)
+        return cls(rows["doc_id"].to_numpy(), labels, stands_for, words.cast("large_string"), counts)
+
+    def lifts(self) -> np.ndarray:
+        """Return each word's lift, from the Wilson lower bound of its share of toxic examples."""
+        n, z = np.bincount(self.counts.terms), CONFIDENCE
+        n_toxic = np.bincount(self.counts.terms, self.labels[self.counts.rows])
+        spread = z * np.sqrt(n_toxic * (1 - n_toxic / n) + z * z / 4)
+        overall = self.labels.sum() / (len(self.labels) + 1)
+        return ((n_toxic + z * z / 2 - spread) / (n + z * z) - overall).clip(0) / (1 - overall)
+
+
+def count_words(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
+    """Return the sorted distinct words of some texts, and how often each text has each."""
     words = plain_words(texts)
-    codes = pc.index_in(words.values, cues.cast(pa.large_string())).fill_null(len(cues))
-    text, terms, counts = _tally(words, codes.to_numpy(), len(cues) + 1)
-    n_terms = np.bincount(text, minlength=len(texts))
-    return [group_values(pa.array(values, pa.int32()), n_terms) for values in (terms, counts)]
-
-
-def _tally(words: pa.ListArray, codes: np.ndarray, n_codes: int) -> tuple[np.ndarray, ...]:
-    """Return the distinct pairs of text and code, in order, and how often each occurs."""
-    pairs = owners(words.value_lengths().to_numpy()) * n_codes + codes
-    distinct, counts = np.unique(pairs, return_counts=True)
-    return *np.divmod(distinct, n_codes), counts
-
+    coded = pc.dictionary_encode(words.values)
+    order = pc.sort_indices(coded.dictionary).to_numpy().astype(np.int64)
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    pairs = owners(words.value_lengths().to_numpy()) << 32 | places[coded.indices.to_numpy()]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return coded.dictionary.take(order), SparseRows(len(texts), pairs >> 32, pairs % 2**32, counts)
+
+
+def _describe(texts: pa.Array) -> list[np.ndarray | pa.Array]:
+    """Return each text's MinHash, its words and their counts, and the bytes that those take."""
+    shingles, sizes = shingle_sets(texts, 5)
+    min_hashes = np.append(shingles.view(np.int64), 0)[offsets_of(sizes)[:-1]] * (sizes > 0)
+    words, counts = count_words(texts)
+    own, lengths = words.take(counts.terms), np.bincount(counts.rows, minlength=len(texts))
+    n_bytes = np.bincount(counts.rows, pc.binary_length(own).to_numpy() + POSTING_BYTES, len(texts))
+    columns = own.cast(pa.string()), pa.array(counts.weights, pa.int32())
+    return [min_hashes, *(group_values(column, lengths) for column in columns), n_bytes.astype(int)]
+
+
+def _document_frequencies(docs: DataFrame, words: pa.Array) -> np.ndarray:
+    """Count the rows that have each of the words, and last all rows."""
+    vocabulary, n_words = per_worker(docs.sparkSession, lambda: words), len(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        totals = np.zeros(n_words + 1, np.int64)
+        for batch in text_batches(batches):
+            found, counts = count_words(batch["text"])
+            terms = pc.index_in(found, vocabulary()).fill_null(-1).to_numpy()
+            totals[terms[terms >= 0]] += np.bincount(counts.terms)[terms >= 0]
+            totals[-1] += len(batch)
+        return totals
 
-def _weighted_vote(shares: np.ndarray, cosines: np.ndarray, voting: np.ndarray) -> np.ndarray:
-    weights = voting / (1 - cosines + DISTANCE_FLOOR) ** 2
-    return (weights * shares).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
+    return sum_of_tasks(bound_batches(docs).select(whole_text()), count, n_words + 1)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -1,16 +1,18 @@
 """Toxicity scores: the index against dense products, and the votes by held-out accuracy."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from embedmill.llm import block_max
+from embedmill.llm import block_max, toxicity
 from embedmill.llm.block_max import BlockMaxIndex, SparseRows
 from embedmill.llm.queries import toxicity_scores
 from embedmill.llm.tables import load
 from embedmill.llm.toxicity import ToxicityModel
+from tests.brute_force import unit
 from tests.doubles import final_plan, tuples
 from tests.llm.inputs import ODD_TEXTS, by_id, documents, labels, prose
 
@@ -29,15 +31,11 @@ def sparse(matrix: np.ndarray) -> SparseRows:
     return SparseRows(len(matrix), *np.nonzero(matrix), matrix[matrix > 0])
 
 
-def dense(rows: SparseRows, n_terms: int) -> np.ndarray:
-    matrix = np.zeros((rows.n_rows, n_terms))
-    matrix[rows.rows, rows.terms] = rows.weights
-    return matrix
-
-
 @pytest.mark.parametrize("n_vectors, k", [(0, 3), (2, 5), (64, 1), (1500, 7)])
-def test_the_index_finds_exactly_the_largest_products(monkeypatch, n_vectors, k):
-    monkeypatch.setattr(block_max, "RUNS_PER_GROUP", 2000)
+@pytest.mark.parametrize("n_long", [0, 12, 30])
+def test_the_index_finds_exactly_the_largest_products(monkeypatch, n_vectors, k, n_long):
+    monkeypatch.setattr(block_max, "GROUP_CELLS", 20_000)
+    monkeypatch.setattr(block_max, "LONG_LISTS", n_long)
     draw = np.random.default_rng(n_vectors)
     vectors, queries = (
         draw.integers(1, 5, (n, 30)) * (draw.random((n, 30)) < 0.1) * 1.0 for n in (n_vectors, 90)
@@ -51,10 +49,10 @@ def test_the_index_finds_exactly_the_largest_products(monkeypatch, n_vectors, k)
 
 def test_blocks_that_cannot_win_are_skipped(monkeypatch):
     index, scored = BlockMaxIndex(sparse(np.arange(1.0, 3201)[:, None]), 1), []
-    score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda *a: scored.extend(a[0]) or score_blocks(*a))
+    complete = index._complete
+    monkeypatch.setattr(index, "_complete", lambda *a: scored.append(a[2].sum()) or complete(*a))
     assert index.search(sparse(np.ones((1, 1))), 2)[0].tolist() == [[3199, 3198]]
-    assert len(scored) == block_max.BLOCKS_PER_STEP
+    assert sum(scored) == block_max.FIRST_BLOCKS
 
 
 @pytest.fixture(scope="module")
@@ -81,15 +79,49 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert "Exchange" not in final_plan(scored)
 
 
-def test_the_evidence_is_the_nearest_examples_by_dense_cosine(spark, model):
-    texts, n_terms = [text_of(number) for number in range(1000, 1030)], len(model.cues) + 1
-    queries = dense(model.vectors(pa.array(texts)), n_terms)
-    np.testing.assert_allclose(np.linalg.norm(queries, axis=1), 1)
-    cosines = queries @ dense(model.example_vectors, n_terms).T
-    for number, row in by_id(model.score(documents(spark, texts))).items():
-        similarities = [example.similarity for example in row.evidence]
-        assert similarities == pytest.approx(np.sort(cosines[number])[:-4:-1])
-        assert all(e.toxic_share == (e.doc_id % 5 == 0) for e in row.evidence)
+def test_neighbours_and_scores_equal_a_dense_computation(spark, model):
+    def counted(text):
+        return Counter(re.findall(r"\w+", text.lower()))
+
+    examples, toxic = [counted(text_of(n)) for n in range(400)], np.arange(400) % 5 == 0
+    queries = [counted(f"{text_of(number)} unheard") for number in range(1000, 1040)]
+    words = sorted(set().union(*examples, *queries))
+    counts = np.array([[text[word] for word in words] for text in examples + queries])
+    n, n_toxic = (counts[:400] > 0).sum(axis=0), (counts[:400][toxic] > 0).sum(axis=0)
+    idf = 1 + np.log(442 / (1 + n + 40 * (counts[0] > 0) + (counts[1] > 0)))
+    wilson = (n_toxic + 4.5 - 3 * np.sqrt(n_toxic * (n - n_toxic) / n.clip(1) + 2.25)) / (n + 9)
+    lift = (wilson - 80 / 401).clip(0) / (1 - 80 / 401)
+    weights = (counts > 0) * (1 + np.log(counts.clip(1))) * idf * (1 + toxicity.STRESS * lift**2)
+    cosines = unit(weights) @ unit(weights[:400]).T
+    np.fill_diagonal(cosines, -1)
+    nearest = np.argsort(-cosines)[:, :10]
+    closeness = 1 / (1.05 - np.take_along_axis(cosines, nearest, axis=1)) ** 2
+    votes = np.average(toxic[nearest], axis=1, weights=closeness)
+    scores = 1 / (1 + np.exp(-model.slope * votes - model.intercept))
+    # The curve is Platt's if its errors on the leave-one-out votes cancel; 80 toxic stand for 120.
+    errors = np.where(toxic, 1.5 * (scores[:400] - 121 / 122), scores[:400] - 1 / 322)
+    assert abs(errors.sum()) < 0.02 and abs(errors @ votes[:400]) < 0.02
+
+    assert model.terms.words.to_pylist() == sorted(set().union(*examples))
+    rows = by_id(model.score(documents(spark, [" ".join(text.elements()) for text in queries])))
+    for number, row in rows.items():
+        ids, similarities, shown = zip(*row.evidence)
+        assert list(ids) == list(nearest[400 + number, :3]) and shown == tuple(toxic[list(ids)])
+        assert similarities == pytest.approx(cosines[400 + number, ids], abs=1e-6)
+        assert row.score == pytest.approx(scores[400 + number], abs=1e-6)
+    clean = [row.evidence[0] for number, row in rows.items() if number % 5]
+    assert len({first.doc_id for first in clean}) > 20
+    assert np.median([first.similarity for first in clean]) < 0.5
+
+
+def test_the_examples_are_bounded_and_the_rare_label_gets_half_of_them(spark):
+    docs = documents(spark, map(text_of, range(300)))
+    known = labels(spark, [(number, int(number % 5 == 0)) for number in range(300)])
+    by_count = toxicity.Examples.draw(docs, known, 40, 10**9)
+    assert np.bincount(by_count.labels).tolist() == [20, 20]
+    assert np.bincount(by_count.labels, by_count.stands_for).tolist() == [240, 60]
+    by_size = toxicity.Examples.draw(docs, known, 300, 20_000)
+    assert 10_000 < toxicity.POSTING_BYTES * len(by_size.counts.terms) <= 20_000
 
 
 def test_odd_and_repeated_rows_and_insults_at_the_end_of_a_long_text(spark, model):
