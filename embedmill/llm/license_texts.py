@@ -1,4 +1,10 @@
-"""The wording of short licences and of standard licence notices, by SPDX identifier."""
+"""The wording of licences and of standard licence notices, by SPDX identifier."""
+
+from collections.abc import Iterator
+from importlib import resources
+
+# What follows this line in a long licence is advice on applying it, which many copies leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -148,3 +154,12 @@ NOTICE_NAMES = {
         ]
     },
 }
+
+
+def long_texts() -> Iterator[tuple[str, str]]:
+    """Yield each licence of the folder `long_licenses`: as it is, on one line, and its terms alone."""
+    for file in resources.files(__package__).joinpath("long_licenses").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        for variant in dict.fromkeys([text, " ".join(text.split()), terms, terms + end]):
+            yield file.name.removesuffix(".txt"), variant

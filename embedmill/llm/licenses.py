@@ -1,90 +1,81 @@
 """Licence scans by canonical digests, with built-in Spark functions only.
 
-Known licences and documents are reduced to the same canonical form, along the lines of the SPDX
-matching guidelines. The SHA-256 of each entire text is then looked up with a hash join. So are
-those of its paragraphs and lines, which finds a notice within a document about something else.
+Known licences and documents are reduced to the same form (`canonical_text`). The SHA-256 of each
+entire text is then looked up with a hash join. So are those of its paragraphs and lines, and of any
+passage that begins like a long licence and has its length, which finds a licence or a notice within
+a document about something else.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.functions.literals import constant
 from embedmill.llm import license_texts
+from embedmill.llm.canonical_text import with_form, with_lines
 from embedmill.operators.joins import lookup
-from embedmill.sizing import broadcast_if_small
-
-# Comment marks, bullets and indentation.
-_MARGIN = r"[^\p{L}\p{N}\n©(]*+"
-# A claim needs a sign, a year or a placeholder, as a licence may wrap before "copyright notice".
-_CLAIM = r"(?:copyright[ \t:]*+(?:\(c\)|©|[\d<\[{])|(?:\(c\)|©)[ \t]*+(?:\d{4}|copyright)|©)"
-_RESERVATION = rf"(?:\n{_MARGIN}all rights reserved{_MARGIN}$)?"
-_LIST_NUMBER = r"\(?(?:\d{1,2}[.)]|[a-z]\))(?=[ \t])"
-# What does not count at the start of a line: a whole copyright line, or the number of a clause.
-IGNORED_OPENINGS = rf"(?md)^{_MARGIN}(?:{_CLAIM}[^\n]*+{_RESERVATION}|{_LIST_NUMBER})"
-IGNORED_CHARACTERS = r"[^a-z\n\p{L}\p{N}]"
-# Equivalent spellings, as stems without spaces, and the form that stands for each.
-SPELLINGS = {
-    "acknowledgement": "acknowledgment",
-    "authoris": "authoriz",
-    "behaviour": "behavior",
-    "centre": "center",
-    "copyrightowner": "copyrightholder",
-    "favour": "favor",
-    "https": "http",
-    "isation": "ization",
-    "judgement": "judgment",
-    "licenc": "licens",
-    "offence": "offense",
-    "programme": "program",
-    "recognis": "recogniz",
-    "utilis": "utiliz",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
-
-def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+from embedmill.sizing import broadcast_if_small, rows_within
+
+OPENING_LETTERS = 40
+PASSAGE_LETTERS = 200
+# Every licence that is long enough to be sought as a passage has one of these stems.
+LICENSE_STEMS = ("licens", "warrant")
+
+
+def scan_licenses(
+    docs: DataFrame, known: DataFrame | None = None, *, max_long_licenses: int = 10_000
+) -> DataFrame:
     """Return `doc_id`, the text's canonical `digest`, its `license` and its `notices`, per id.
 
-    `license` names the licence that the entire text is, and is null for other texts. `notices` are
-    the sorted names of all licences that the text, a paragraph or a line of it is. `known` has the
-    columns `license` and `text`, and defaults to `known_licenses`; if two of its texts are the same
-    in canonical form, the first name by code point wins.
+    `license` names the licence that the entire text is, which is then its only notice. For other
+    texts it is null, and `notices` are the sorted names of all licences that a passage, paragraph or
+    line of the text is. `known` has the columns `license` and `text`, and defaults to
+    `known_licenses`; if two of its texts are the same in canonical form, the first name by code
+    point wins. It is an error if more than `max_long_licenses` of them are long.
 
     Texts count in full, however long. A null text is empty, and a text without letters or digits
     matches nothing. Rows that share an id, or have none, are one document.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    forms = known.select("license", _canonical_lines("text").alias("lines"))
-    digests = (
-        forms.where(F.col("lines").rlike(r"[^\n]"))
-        .groupBy(_digest("lines").alias("digest"))
-        .agg(F.min("license").alias("license"))
+    forms = with_form(with_lines(known.select("license", "text")), "lines").where("form != ''")
+    digests = broadcast_if_small(
+        forms.groupBy(
+            F.sha2("form", 256).alias("digest"),
+            F.substring("form", 1, OPENING_LETTERS).alias("opening"),
+            F.length("form").alias("n_letters"),
+        ).agg(F.min("license").alias("license"))
     )
 
-    lines = F.split("lines", "\n")
+    texts = with_form(with_lines(docs.select("doc_id", "text")), "lines")
     paragraphs = F.when(F.contains("lines", F.lit("\n\n")), F.split("lines", "\n\n"))
-    parts = F.concat(F.array("lines"), paragraphs.otherwise(F.array()), lines)
-    hashed = (
-        docs.select("doc_id", _canonical_lines("text").alias("lines"))
-        .select("doc_id", F.posexplode_outer(parts).alias("place", "part"))
-        .select("doc_id", (F.col("place") == 0).alias("is_entire"), _digest("part").alias("digest"))
+    parts = F.concat(
+        F.array("form"),
+        _passages(digests, max_long_licenses),
+        paragraphs.otherwise(F.array()),
+        F.split("lines", "\n"),
     )
-    found = lookup(hashed, broadcast_if_small(digests), ["digest"], salt_by=["doc_id"], how="left")
-    is_entire = F.col("is_entire")
+    cut = texts.select("doc_id", F.posexplode_outer(parts).alias("place", "part"))
+    hashed = with_form(cut, "part").selectExpr(
+        "doc_id", "place = 0 AS is_entire", "sha2(form, 256) AS digest"
+    )
+    found = lookup(hashed, digests, ["digest"], salt_by=["doc_id"], how="left")
+    entire = F.min(F.when(F.col("is_entire"), F.col("license")))
+    all_names = F.sort_array(F.collect_set("license"))
     return (
-        found.where(is_entire | F.col("license").isNotNull())
+        found.where("is_entire OR license IS NOT NULL")
         .groupBy("doc_id")
         .agg(
-            F.min(F.when(is_entire, F.col("digest"))).alias("digest"),
-            F.min(F.when(is_entire, F.col("license"))).alias("license"),
-            F.sort_array(F.collect_set("license")).alias("notices"),
+            F.min(F.when(F.col("is_entire"), F.col("digest"))).alias("digest"),
+            entire.alias("license"),
+            F.when(entire.isNull(), all_names).otherwise(F.array(entire)).alias("notices"),
         )
     )
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Return the built-in short licences, standard headers, one-line notices and SPDX tags."""
+    """Return the built-in licences, standard headers, one-line notices and SPDX tags."""
 
     def table(entries: list[tuple[str, str]]) -> DataFrame:
         rows = [{"license": name, "text": text} for name, text in entries]
@@ -106,7 +97,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for name, titles, text in license_texts.TEXTS
         for title in ["", *titles]
     ]
-    return table(titled + tags).unionByName(notices)
+    return table([*titled, *license_texts.long_texts(), *tags]).unionByName(notices)
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,17 +107,16 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("license"), F.col("value").alias("text"))
 
 
-def _canonical_lines(text: str) -> Column:
-    """Keep the lower-case letters and digits and the line feeds of all but copyright lines."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    for old, new in (("\r\n", "\n"), ("\r", "\n"), ("&", "and")):
-        lowered = F.replace(lowered, F.lit(old), F.lit(new))
-    return F.regexp_replace(F.regexp_replace(lowered, IGNORED_OPENINGS, ""), IGNORED_CHARACTERS, "")
-
-
-def _digest(lines: str) -> Column:
-    """Hash canonical lines regardless of where they break and of how words are spelt."""
-    text = F.col(lines)
-    for old, new in {"\n": "", **SPELLINGS}.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return F.sha2(text, 256)
+def _passages(digests: DataFrame, limit: int) -> Column:
+    """Return the stretches of `form` that have the opening and the length of a long licence."""
+    rest = F.format_string("%s.{%d}", "opening", F.col("n_letters") - OPENING_LETTERS)
+    long = digests.where(F.col("n_letters") >= PASSAGE_LETTERS)
+    shapes = rows_within(long.select("opening", rest.alias("pattern")).distinct(), limit)
+    if shapes is None:
+        raise ValueError(f"more than {limit} of the known licences are long")
+    listed = constant(shapes.to_pylist(), "array<struct<opening: string, pattern: string>>")
+    form = F.col("form")
+    begun = F.filter(listed, lambda shape: form.contains(shape["opening"]))
+    found = F.transform(begun, lambda shape: F.regexp_extract_all(form, shape["pattern"], 0))
+    may_hold_one = reduce(or_, map(form.contains, LICENSE_STEMS))
+    return F.when(may_hold_one, F.flatten(found)).otherwise(F.array())

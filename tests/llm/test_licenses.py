@@ -1,22 +1,104 @@
 """Licence scans. The copyright holders and the altered licences are made up for the tests."""
 
 import hashlib
+import random
 import re
 import textwrap
 
-from embedmill.llm.license_texts import TEXTS
+from embedmill.llm import canonical_text
+from embedmill.llm.license_texts import END_OF_TERMS, TEXTS, long_texts
 from embedmill.llm.licenses import known_licenses, read_licenses, scan_licenses
 from embedmill.llm.queries import document_licenses
 from tests.doubles import final_plan, tuples
 from tests.llm.inputs import ODD_TEXTS, documents
 
 MIT, _, BSD = (text for *_, text in TEXTS[:3])
+LONG = dict(reversed(list(long_texts())))
+RESERVED = "LicenseRef-All-Rights-Reserved"
+NAMED_BSD = (
+    BSD.replace("the copyright holder", "Made-Up Widgets, Inc.")
+    .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "ANN EXAMPLE")
+    .replace("THE COPYRIGHT HOLDER OR", "THE REGENTS OR")
+)
 
 
 def commented(text: str, width: int) -> str:
     return textwrap.fill(text, width, initial_indent=" * ", subsequent_indent=" * ")
 
 
+def plain_form(text: str) -> str:
+    """Reduce a text word by word; of claims it knows those that begin "Copyright 2…" or "… (c)"."""
+    kept, before = [], ""
+    for line in text.lower().replace("&", "and").split("\n"):
+        words, in_claim = line.split(), False
+        for word, following in zip(words, [*words[1:], ""]):
+            letters = "".join(filter(str.isalnum, word))
+            in_claim &= letters not in canonical_text.TERMS_WORDS
+            in_claim |= word == "copyright" and following.startswith(("2", "(c)", "["))
+            in_claim |= before == "inc." and word.startswith("<")
+            is_number = re.fullmatch(r"\(?(\d\d?[.)]|[a-z]\))", word) and before != "version"
+            kept += [] if in_claim or is_number else [letters]
+            in_claim &= len(word) == 2 or not word.endswith((".", ".,"))
+            before = word if letters else before
+    form = "".join(kept)
+    for variant, usual in canonical_text.SPELLINGS.items():
+        form = form.replace(variant, usual)
+    for start, end in canonical_text.HOLDER_SLOTS * ("innoeventshall" in form):
+        form = re.sub(f"{start}.{{1,120}}?{end}", start + end, form)
+    return form.replace("allrightsreserved", "") or form
+
+
+def test_the_scan_equals_a_plain_lookup_of_generated_documents(spark):
+    known = {plain_form(text): name for name, text in known_licenses(spark).collect()}
+    draw, texts = random.Random(0), []
+    claims = ["", "Copyright 2020 Ann B. Example.", "Copyright (c) 2019-2031 Made-Up Widgets, Inc."]
+    remarks = ["", "", "", " Commercial use is forbidden.", " Licensed under the ISC License."]
+    for body in [MIT, BSD, NAMED_BSD, "", *LONG.values()] * 6:
+        body = draw.choice([body, body.upper(), body.replace("License", "Licence")])
+        body = draw.choice([body, body, body.replace(" any ", " some ", 1)])
+        code = draw.choice(["", "", "\nimport this\n# SPDX-License-Identifier: CC-BY-4.0"])
+        texts.append(f"{draw.choice(claims)}{draw.choice(remarks)}\n\n{body}{code}")
+    expected = []
+    for number, text in enumerate(texts):
+        form = plain_form(text)
+        parts = {*map(plain_form, [*text.split("\n"), *re.split(r"\n\s*\n", text)])}
+        held = {name for own, name in known.items() if own in parts or own[199:] and own in form}
+        notices = [known[form]] if form in known else sorted(held)
+        expected.append((number, hashlib.sha256(form.encode()).hexdigest(), known.get(form), notices))
+    assert tuples(scan_licenses(documents(spark, texts))) == expected
+    assert 15 < sum(row[2] is not None for row in expected) < 50
+
+
+def test_long_licences_are_recognised_in_any_layout(spark):
+    layouts = [
+        str,
+        lambda text: " ".join(text.split()),
+        lambda text: "\n\n".join(commented(part, 110) for part in text.split("\n\n")),
+        lambda text: text.partition(END_OF_TERMS)[0],
+        lambda text: text.replace("[yyyy] [name of copyright owner]", "2031 Made-Up Widgets, Inc."),
+    ]
+    names, texts = zip(*((name, lay(text)) for name, text in LONG.items() for lay in layouts))
+    found = tuples(scan_licenses(documents(spark, texts)), "doc_id", "license", "notices")
+    assert [row[1:] for row in found] == [(name, [name]) for name in names]
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0-only", "LGPL-2.1-only", "MPL-2.0"} < set(names)
+
+
+def test_only_the_claim_is_ignored_and_not_what_follows_it(spark):
+    cases = {
+        "Copyright 2020 Ann. Licensed under the MIT License.": ("MIT", ["MIT"]),
+        "Code.\nCopyright 2020 Ann. All rights reserved.": (None, [RESERVED]),
+        "Copyright 2020 Ann <ann@example.com> " + " ".join(MIT.split()): ("MIT", ["MIT"]),
+        f"© 2020 Made-Up Co., Ltd. and contributors\n{NAMED_BSD}": ("BSD-3-Clause", ["BSD-3-Clause"]),
+        f"Copyright 2020 Ann. Commercial use is forbidden.\n{MIT}": (None, ["MIT"]),
+        f"Copyright 2020 Ann, not for resale\n{MIT}": (None, ["MIT"]),
+        f"Copyright 2020 Made-Up Inc. Pay us first.\n{MIT}": (None, ["MIT"]),
+        f"{commented(MIT, 60)}\nint main() {{}}\n{BSD}": (None, ["BSD-3-Clause", "MIT"]),
+        "copyright 2020 " * 50_000 + "in no event shall " * 50_000 + MIT[:200] * 999: (None, []),
+    }
+    found = tuples(scan_licenses(documents(spark, cases)), "doc_id", "license", "notices")
+    assert [row[1:] for row in found] == list(cases.values())
+
+
 def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
     bsd_with_bullets = re.sub(r"(?m)^\d\.", "  *", BSD).replace(" holder", "\nowner")
     cases = {
@@ -29,7 +111,7 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
             "BSD-3-Clause", ["BSD-3-Clause"]
         ),
         MIT.replace("free of charge", "for a fee"): (None, []),
-        f"{MIT}\nExcept on Sundays.": (None, []),
+        f"{MIT}\nExcept on Sundays.": (None, ["MIT"]),
         "Text.\nRELEASED UNDER THE MIT LICENCE\n# SPDX-License-Identifier: Apache-2.0": (
             None, ["Apache-2.0", "MIT"]
         ),
