@@ -5,8 +5,8 @@ that occur in that corpus, which its suffix automaton finds in one step per byte
 costs the logarithm of the corpus length, and the language with the least total cost wins.
 
 Texts are reduced to lower-case letters and single spaces, and cut into stretches of `STRETCH`
-bytes that each start a new phrase. All stretches of a batch then step through an automaton side by
-side, so a long text takes no longer than the same bytes in short ones.
+bytes that step through an automaton side by side. Each stretch ends up starting in the state in
+which the one before it ended, so the phrases are exactly those of one pass over the whole text.
 """
 
 from collections.abc import Iterator, Mapping
@@ -26,19 +26,19 @@ from embedmill.llm.texts import (
     LOWER,
     SPACE,
     UPPER,
+    bound_batches,
     character_kinds,
-    filter_texts,
     map_texts,
+    of_texts,
     spaced_bytes,
+    whole_text,
 )
 
 UNDETERMINED = "und"
 STRETCH = 256
 PADDING = 0
-# An automaton takes 100 to 400 bytes for each byte of its corpus, in every worker.
-ALL_CORPORA_BYTES = 1 << 20
-# More labels than the world has languages mean that the column holds something else.
-MAX_LANGUAGES = 8192
+# Parses that start anywhere soon fall into step, mostly within this many bytes.
+RUN_UP = 64
 # What a byte costs, in nats, if the text is in none of the languages.
 SPELLING_COST = np.log(64)
 # Phrases are not independent, so differences in cost overstate the odds about this many times.
@@ -53,18 +53,24 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, *, corpus_bytes: int = 32_000, docs_per_language: int = 1000
+        cls,
+        labelled: DataFrame,
+        *,
+        corpus_bytes: int = 32_000,
+        docs_per_language: int = 1000,
+        max_languages: int = 256,
     ) -> "LanguageModel":
         """Learn from `doc_id`, `text` and `lang`; rows without a language or letters teach nothing.
 
         About `docs_per_language` documents of each language are drawn by the hash of their id, and
-        from those, by hash again, distinct stretches of at most `corpus_bytes` in all. The corpora
-        share `ALL_CORPORA_BYTES`, and more than `MAX_LANGUAGES` languages are an error.
+        from those, by hash again, distinct stretches of at most `corpus_bytes` in all. More than
+        `max_languages` are an error. The product of the two bounds the model; each worker needs 100
+        to 400 bytes for each byte of the corpora.
         """
         known = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
-        counts = known.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-        if len(counts) > MAX_LANGUAGES:
-            raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+        counts = known.groupBy("lang").count().take(max_languages + 1)
+        if len(counts) > max_languages:
+            raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
         shares = constant({lang: docs_per_language / n for lang, n in counts}, "map<string,double>")
         sample = known.where(lottery("doc_id") < shares[F.col("lang")])
 
@@ -72,14 +78,13 @@ class LanguageModel:
             stretches, n_stretches = letter_stretches(texts)
             return [group_values(to_blobs(stretches), n_stretches)]
 
-        n_wanted = min(corpus_bytes, ALL_CORPORA_BYTES // max(1, len(counts))) // STRETCH
         by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("stretch"), "stretch")
         chosen = (
             map_texts(sample, cut, "stretches array<binary>", keep=["lang"])
             .select("lang", F.explode("stretches").alias("stretch"))
             .distinct()
             .withColumn("place", F.row_number().over(by_hash))
-            .where(F.col("place") <= max(1, n_wanted))
+            .where(F.col("place") <= max(1, corpus_bytes // STRETCH))
             .groupBy("lang")
             .agg(F.sort_array(F.collect_list("stretch")))
         )
@@ -98,9 +103,25 @@ class LanguageModel:
         return map_texts(docs, lambda texts: parser()(texts), "lang_pred string, score double")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """Keep the rows, with all their columns, to which `identify` gives at least `min_score`."""
+        """Keep the rows, with all their columns, to which `identify` gives at least `min_score`.
+
+        Where a column `lang` is null, it gets the language that was found. A model that has learnt
+        no language would keep nothing, and is refused.
+        """
+        if not self.corpora:
+            raise ValueError("no language was learnt: no row has both a `lang` and letters")
         parser = per_worker(docs.sparkSession, lambda: CrossParser(self.corpora))
-        return filter_texts(docs, lambda texts: parser()(texts)[1] >= min_score)
+
+        def sure_languages(texts: pa.Array) -> np.ndarray:
+            names, scores = parser()(texts)
+            return np.where(scores >= min_score, names, None)
+
+        # Otherwise the filter on the result would parse every text a second time.
+        found = of_texts(sure_languages, "string").asNondeterministic()(whole_text())
+        rows = bound_batches(docs).select(F.struct("*").alias("row"), found.alias("found"))
+        rows, row = rows.where("found IS NOT NULL"), F.col("row")
+        filled = {"lang": F.coalesce(row["lang"], "found")}
+        return rows.select([filled.get(name, row[name]).alias(name) for name in docs.columns])
 
 
 class CrossParser:
@@ -118,16 +139,17 @@ class CrossParser:
             return [np.repeat(self._names, len(texts)), np.zeros(len(texts))]
         stretches, n_stretches = letter_stretches(texts)
         text = owners(n_stretches)
-        costs = np.array([np.bincount(text, cost, len(texts)) for cost in self._costs(stretches)])
+        costs = self._costs(stretches, continues=np.diff(text, prepend=-1) == 0)
+        costs = np.array([np.bincount(text, cost, len(texts)) for cost in costs])
         odds = np.exp((costs.min(axis=0) - costs) / TEMPERATURE)
         winners = np.where(n_stretches > 0, costs[:-1].argmin(axis=0), -1)
         return [self._names[winners], odds[:-1].max(axis=0) / odds.sum(axis=0) * (n_stretches > 0)]
 
-    def _costs(self, stretches: np.ndarray) -> Iterator[np.ndarray]:
+    def _costs(self, stretches: np.ndarray, continues: np.ndarray) -> Iterator[np.ndarray]:
         """Yield the cost of each stretch in each language, and last in none."""
         steps = np.ascontiguousarray(stretches.T)
         for automaton, cost in zip(self._automata, self._phrase_costs):
-            yield automaton.count_phrases(steps) * cost
+            yield automaton.count_phrases(steps, continues) * cost
         yield np.count_nonzero(stretches != PADDING, axis=1) * SPELLING_COST
 
 
@@ -144,7 +166,7 @@ class PhraseAutomaton:
         self._columns = bytes(alphabet.index(b) if b in alphabet else unknown for b in range(256))
         self._width = width = unknown + 1
         moves = _suffix_automaton(corpus.translate(self._columns))
-        # The last row matches nothing: a stretch starts there, and its padding leads there.
+        # The last row matches nothing: a text starts there, and its padding leads there.
         self._idle = width + len(moves)
         table = np.empty((self._idle + 1, width), np.min_scalar_type(self._idle))
         table[:] = [self._idle, *range(1, width)]
@@ -154,15 +176,45 @@ class PhraseAutomaton:
         table[1:unknown] = table[table[width, 1:unknown]]
         self._table = table.ravel()
 
-    def count_phrases(self, steps: np.ndarray) -> np.ndarray:
-        """Count the phrases of each stretch; row i of `steps` holds byte i of every stretch."""
+    def count_phrases(self, steps: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """Count the phrases that start in each stretch; row i of `steps` holds byte i of them all.
+
+        A stretch that `continues` the one before it guesses its first state from a run-up, and is
+        walked again if that one ends otherwise. The few that keep changing, as in periodic text,
+        are then walked one after the other.
+        """
         columns = np.frombuffer(steps.tobytes().translate(self._columns), np.uint8)
-        states = np.full(steps.shape[1], self._idle)
-        phrases = np.zeros(steps.shape[1], np.uint16)
-        for column in columns.reshape(steps.shape):
+        columns, idle = columns.reshape(steps.shape), np.full(len(continues), self._idle)
+        starts = np.where(continues, np.roll(self._walk(columns[-RUN_UP:], idle)[0], 1), idle)
+        ends, phrases = self._walk(columns, starts)
+
+        def misled() -> np.ndarray:
+            return np.flatnonzero(continues & (starts != np.roll(ends, 1)))
+
+        wrong = misled()
+        starts[wrong] = ends[wrong - 1]
+        ends[wrong], phrases[wrong] = self._walk(columns.take(wrong, axis=1), starts[wrong])
+        for at in misled():
+            while at < len(starts) and continues[at] and starts[at] != ends[at - 1]:
+                starts[at] = ends[at - 1]
+                ends[at], phrases[at] = self._walk_one(columns[:, at].tobytes(), int(starts[at]))
+                at += 1
+        return phrases
+
+    def _walk(self, columns: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the last state and the number of new phrases of many stretches."""
+        phrases = np.zeros(len(states), np.uint16)
+        for column in columns:
             states = self._table.take(states * np.intp(self._width) + column)
             phrases += states < self._width
-        return phrases
+        return states, phrases
+
+    def _walk_one(self, columns: bytes, state: int) -> tuple[int, int]:
+        table, width, phrases = self._table.data, self._width, 0
+        for column in columns:
+            state = table[state * width + column]
+            phrases += state < width
+        return state, phrases
 
 
 def letter_stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

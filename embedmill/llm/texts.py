@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from embedmill.batches import extended_schema, group_values
 from embedmill.llm.arrays import offsets_of, scramble, spans
@@ -68,15 +69,21 @@ def map_texts(
     return bound_batches(docs).select(*keep, whole_text()).mapInArrow(apply, schema)
 
 
-def filter_texts(docs: DataFrame, keeps: Callable[[pa.StringArray], np.ndarray]) -> DataFrame:
-    """Keep the rows, with all their columns, whose `whole_text` passes; no row is shuffled."""
+def of_texts(compute: Callable[[pa.StringArray], np.ndarray], returns: str) -> Callable:
+    """Turn a function of a batch of texts into a function of a column, with bounded batches."""
+    kind = to_arrow_type(DataType.fromDDL(returns))
 
-    @F.arrow_udf("boolean")
-    def passes(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(returns)
+    def computed(texts: pa.Array) -> pa.Array:
         parts = text_batches([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([keeps(part["text"]) for part in parts]))
+        return pa.array(np.concatenate([compute(part["text"]) for part in parts]), kind)
+
+    return computed
 
-    return bound_batches(docs).where(passes(whole_text()))
+
+def filter_texts(docs: DataFrame, keeps: Callable[[pa.StringArray], np.ndarray]) -> DataFrame:
+    """Keep the rows, with all their columns, whose `whole_text` passes; no row is shuffled."""
+    return bound_batches(docs).where(of_texts(keeps, "boolean")(whole_text()))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

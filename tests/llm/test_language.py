@@ -1,6 +1,7 @@
 """Language identification, against parsing by substring search and by held-out accuracy."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from embedmill.llm import language
-from embedmill.llm.language import LanguageModel, PhraseAutomaton, letter_stretches
+from embedmill.llm.language import CrossParser, LanguageModel, PhraseAutomaton, letter_stretches
 from embedmill.llm.queries import document_languages
 from embedmill.llm.tables import load
 from tests.doubles import final_plan, tuples
@@ -34,10 +34,29 @@ def plain_phrase_count(text: str, corpus: str) -> int:
 @settings(deadline=None, database=None)
 def test_the_automaton_finds_the_longest_matches(corpus, texts):
     padded = np.array([list(text.encode().ljust(20, b"\0")) for text in texts], np.uint8)
-    counts = PhraseAutomaton(corpus.encode()).count_phrases(padded.T)
+    counts = PhraseAutomaton(corpus.encode()).count_phrases(padded.T, np.zeros(len(texts), bool))
     assert list(counts) == [plain_phrase_count(text, corpus) for text in texts]
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_long_texts_get_the_phrases_and_the_language_of_plain_substring_search(seed):
+    draw = random.Random(seed)
+    corpora = {"a": prose(draw, 900, "abc") + " " + "ab" * 350, "b": prose(draw, 1100, "abcd")}
+    quoted = [corpus[draw.randrange(500) :][:1500] for corpus in corpora.values()]
+    texts = [prose(draw, draw.randrange(1, 3000), "abcd"[: 2 + n % 3]) for n in range(12)]
+    texts += ["ab" * 5000, "abc " * 2000, " ".join(quoted * 3), "a" * 255, "d" * 256, "z" * 600]
+    stretches, n_stretches = letter_stretches(pa.array(texts))
+    text, costs = np.repeat(range(len(texts)), n_stretches), []
+    for corpus in corpora.values():
+        expected = [plain_phrase_count(re.sub(" +", " ", t.strip()) + " ", corpus) for t in texts]
+        continues = np.diff(text, prepend=-1) == 0
+        counts = PhraseAutomaton(corpus.encode()).count_phrases(stretches.T, continues)
+        assert np.bincount(text, counts).tolist() == expected
+        costs.append(np.array(expected) * np.log(len(corpus) + 256))
+    parser = CrossParser({name: corpus.encode() for name, corpus in corpora.items()})
+    assert list(parser(pa.array(texts))[0]) == ["ab"[best] for best in np.argmin(costs, axis=0)]
+
+
 def test_stretches_hold_all_letters_of_a_text():
     stretches, counts = letter_stretches(pa.array(["", "Ünd, 12 “so”!", "1.", "ab " * 100]))
     assert list(counts) == [0, 1, 0, 2]
@@ -83,12 +102,27 @@ def test_without_examples_all_is_undetermined(spark):
     assert model.identify(documents(spark, [])).isEmpty()
 
 
-def test_the_model_is_bounded(spark, monkeypatch):
+def test_a_missing_language_is_filled_in_and_an_empty_model_is_refused(spark, model):
+    texts = [prose(random.Random(0), 30, ALPHABETS["third"])] * 2 + ["123"]
+    docs = documents(spark, texts, lang=[None, "own", "own"], found=["a", "b", "c"])
+    kept = model.keep_identified(docs)
+    assert tuples(kept, "doc_id", "lang", "found") == [(0, "third", "a"), (1, "own", "b")]
+    assert kept.columns == docs.columns and final_plan(kept).count("ArrowEvalPython") == 1
+    with pytest.raises(ValueError, match="no language"):
+        LanguageModel({}).keep_identified(docs)
+
+
+def test_a_corpus_is_as_large_as_it_is_asked_to_be(spark):
+    docs = documents(spark, [prose(random.Random(n), 200_000) for n in range(2)], lang=list("ab"))
+    sizes = map(len, LanguageModel.fit(docs, corpus_bytes=700_000).corpora.values())
+    assert all(699_000 < size <= 700_000 for size in sizes)
+
+
+def test_the_model_is_bounded(spark):
     docs = documents(spark, [prose(random.Random(n), 2000) for n in range(3)], lang=list("abc"))
     assert max(map(len, LanguageModel.fit(docs, corpus_bytes=1024).corpora.values())) <= 1024
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
     with pytest.raises(ValueError, match="languages"):
-        LanguageModel.fit(docs)
+        LanguageModel.fit(docs, max_languages=2)
 
 
 def test_held_out_documents_get_their_language(spark, sample_tables):
