@@ -3,16 +3,18 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return documents with the columns they were given, whatever those are named. Each
 result is written as Parquet below `spark.checkpoint.dir` and read again, so a lost executor costs
-only tasks of the current stage. No documents in give no documents out.
+only tasks of the current stage. No documents in give no documents out. Only the last stage needs the
+sentencepiece package, and imports it when it runs.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.llm.jaccard import keep_one_per_class
 from embedmill.llm.language import LanguageModel
 from embedmill.llm.mixing import SourceMixer
-from embedmill.llm.sentence_pieces import SentencePieces
 from embedmill.llm.tables import load, load_documents, tokenizer_file
 from embedmill.llm.toxicity import ToxicityModel
 from embedmill.scratch import stage
@@ -21,31 +23,61 @@ MIN_LANGUAGE_SCORE = 0.5
 TOXIC_SCORE = 0.5
 SOURCE_WEIGHTS = (1, 2, 3)
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without letters, and those not clearly in a language of `lang`."""
-    return LanguageModel.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
+    """Drop null texts, texts without letters, and those not clearly in a language of `lang`.
+
+    A null `lang` is filled with the language found. If no document has both a `lang` and letters,
+    there is nothing to learn from: all documents stay as they are, and a warning says so. Of two
+    languages that fit equally the first by code point wins, with a score of at most a half. Texts
+    count in full, however long, and repeated rows stay or go together.
+    """
+    model = LanguageModel.fit(docs)
+    if not model.corpora:
+        log.warning("no document has a language to learn from, so none is rejected for its own")
+        return docs
+    return model.keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not; without labels all stay."""
+    """Drop the documents that are at least as likely toxic as not.
+
+    Without a toxic label all stay. So do null texts and those without words. Texts count in full,
+    however long, and repeated rows stay or go together. Null labels are ignored.
+    """
     labels = load(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     return ToxicityModel.fit(docs, labels).keep_clean(docs, TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the smallest id of each group that is linked by 80% of its five-word shingles.
+
+    Exactly 80% links. Of rows that share an id one stays, the same in every run. Null texts, texts
+    without words and rows without an id link with nothing and stay. Texts count in full.
+    """
     return keep_one_per_class(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep as many words, but by source weight: a document occurs from zero to three times."""
+    """Keep as many words, but by source weight: a document occurs from zero to three times.
+
+    Null is a source of its own, the last, and a null text has no words. Documents are taken whole,
+    however long, in the order of a hash of their id, so repeated rows occur equally often.
+    """
     mixer = SourceMixer(docs)
     return mixer.mix(mixer.quotas(mixer.cyclic_weights(*SOURCE_WEIGHTS), share=1, max_epochs=3))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the SentencePiece ids of each row of the mix, and whether they decode to its text."""
+    """Return the SentencePiece ids of each row of the mix, and whether they decode to its text.
+
+    Every row is encoded in full, however long and however often it occurs. A null or empty text has
+    no ids, and equally good segmentations are decided as the sentencepiece package does.
+    """
+    from embedmill.llm.sentence_pieces import SentencePieces
+
     # The earlier stages have grown the executors' heaps, which leaves the workers less memory.
     lean = {"batch_bytes": 1 << 20, "cache_bytes": 10 << 20}
     return SentencePieces(tokenizer_file("piece_bpe_32k.model"), **lean).encode(docs)
