@@ -1,7 +1,8 @@
 """Ready-made queries: each applies one operator to a whole table of a folder of tables.
 
 Classifiers learn from four fifths of the labelled documents and mark the others as `held_out`, so
-that their results show how well they do on texts whose labels they have not seen.
+that their results show how well they do on texts whose labels they have not seen. The two queries
+that need a tokenizer package import it when they run, so that the others work without it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,7 @@ from embedmill.llm.licenses import scan_licenses
 from embedmill.llm.line_rules import LineRules
 from embedmill.llm.mixing import SourceMixer
 from embedmill.llm.quality import QualityModel
-from embedmill.llm.sentence_pieces import SentencePieces
 from embedmill.llm.tables import load, load_documents, tokenizer_file
-from embedmill.llm.token_files import read_token_files, write_token_files
 from embedmill.llm.toxicity import ToxicityModel
 from embedmill.llm.tree_search import TreeIndex
 from embedmill.llm.vector_codes import VectorCoder, with_group_errors
@@ -39,6 +38,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document as SentencePiece ids, and tell whether they decode to its text."""
+    from embedmill.llm.sentence_pieces import SentencePieces
+
     model = SentencePieces(tokenizer_file("piece_bpe_32k.model"))
     return model.encode(load_documents(spark, folder))
 
@@ -94,6 +95,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as packed token ids, and list what the files hold for each."""
+    from embedmill.llm.token_files import read_token_files, write_token_files
+
     root, tokenizer = scratch_folder(spark), tokenizer_file("word_bpe_49k.json")
     write_token_files(load(spark, folder, "documents"), root, tokenizer, end_id=2)
     stored = read_token_files(spark, root, as_bytes=True)

@@ -1,7 +1,11 @@
 """The corpus pipeline on planted cases. The insults and the junk are made up for the tests."""
 
 import random
+import subprocess
+import sys
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +50,63 @@ def test_each_stage_removes_its_cases_and_only_those(spark, tmp_path):
     assert ids_of(encoded) == ids_of(mixed) and encoded.where("NOT round_trip").isEmpty()
 
 
+@pytest.fixture
+def odd_docs(spark):
+    """A repeated row, a very long text, and rows with a null in each column in turn."""
+    long, texts = prose(random.Random(0), 50_000), [text_of(number) for number in range(1, 4)]
+    return documents(
+        spark,
+        [texts[0], texts[0], long, None, "", *texts[1:]],
+        [1, 1, 2, 3, 4, 5, None],
+        lang=["xx"] * 5 + [None, "xx"],
+        source=["a"] * 6 + [None],
+    )
+
+
+def test_the_language_stage_fills_in_languages_and_keeps_repeats(spark, odd_docs):
+    kept = corpus_pipeline.keep_known_languages(spark, odd_docs, "")
+    assert tuples(kept, "doc_id", "lang") == [(n, "xx") for n in (None, 1, 1, 2, 5)]
+
+
+def test_a_corpus_without_languages_is_kept_with_a_warning(spark, odd_docs, caplog):
+    raw = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    assert tuples(corpus_pipeline.keep_known_languages(spark, raw, "")) == tuples(raw)
+    assert "no document has a language" in caplog.text
+
+
+@pytest.mark.parametrize("known", [[], [(1, 0), (2, None), (99, 1)]])
+def test_without_a_toxic_example_all_documents_stay(spark, odd_docs, tmp_path, known):
+    toxic = labels(spark, known).withColumnRenamed("label", "toxic")
+    toxic.write.parquet(table_path(str(tmp_path), "labels"))
+    assert tuples(corpus_pipeline.drop_toxic(spark, odd_docs, str(tmp_path))) == tuples(odd_docs)
+
+
+def test_the_duplicate_stage_drops_only_the_repeated_row(spark, odd_docs):
+    kept = corpus_pipeline.drop_near_duplicates(spark, odd_docs, "")
+    assert tuples(kept) == tuples(odd_docs.distinct())
+
+
+def test_the_mix_takes_whole_rows_and_repeated_ones_equally_often(spark, odd_docs):
+    mixed = Counter(tuples(corpus_pipeline.mix_sources(spark, odd_docs, "")))
+    given = Counter(tuples(odd_docs))
+    assert set(mixed) <= set(given)
+    assert all(mixed[row] in range(0, 3 * n + 1, n) for row, n in given.items())
+    assert mixed[tuples(odd_docs.where("source IS NULL"))[0]] == 3
+
+
+def test_the_last_stage_encodes_every_row(spark, odd_docs):
+    rows = corpus_pipeline.encode_pieces(spark, odd_docs, "").orderBy("doc_id").collect()
+    assert [len(row.ids) > 0 for row in rows] == [True] * 4 + [False, False, True]
+    assert rows[1] == rows[2] and all(row.round_trip for row in rows)
+
+
+def test_only_the_queries_that_tokenize_need_a_tokenizer_package():
+    blocked = "import sys; sys.modules.update(sentencepiece=None, tokenizers=None)"
+    script = f"{blocked}; import corpus_pipeline, embedmill.llm.queries"
+    root = Path(corpus_pipeline.__file__).parent
+    subprocess.run([sys.executable, "-c", script], cwd=root, check=True)
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(table_path(str(tmp_path), name))
