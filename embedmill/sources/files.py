@@ -22,6 +22,7 @@ from embedmill.sources import folders
 LISTING_SCHEMA = "file_path string, file_name string, modified_at timestamp, n_bytes bigint"
 LISTING_BATCH_ROWS = 10_000
 FILES_PER_BATCH = 16
+STREAM_BYTES = 1 << 20
 # Hadoop's scheme names, where Arrow has another name for the same store.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -37,10 +38,20 @@ class Files:
         store, path = self._locate(uri)
         return store.get_file_info(path).is_file
 
+    def open(self, uri: str) -> pa.NativeFile:
+        """Open a file to read any ranges of it."""
+        store, path = self._locate(uri)
+        return store.open_input_file(path)
+
+    def unpacked(self, uri: str) -> Iterator[bytes]:
+        """Yield a file's content in pieces, decompressed as its extension calls for."""
+        store, path = self._locate(uri)
+        with store.open_input_stream(path, compression="detect") as source:
+            yield from iter(lambda: source.read(STREAM_BYTES), b"")
+
     def read(self, uri: str, limit: int | None = None, start: int = 0) -> tuple[bytes, int]:
         """Return a file's content from `start`, or only `limit` bytes of it, and its full size."""
-        store, path = self._locate(uri)
-        with store.open_input_file(path) as source:
+        with self.open(uri) as source:
             source.seek(start)
             return source.read(limit), source.size()
 
