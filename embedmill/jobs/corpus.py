@@ -14,6 +14,7 @@ from embedmill.sources.corpus_csv import (
     rejected_files,
     write_corpus_csv,
 )
+from embedmill.sources.csv_pieces import scan_records
 from embedmill.sources.tables import CORPUS_FIELDS, SCHEMAS
 from embedmill.sources.versions import (
     current_version,
@@ -82,6 +83,25 @@ def ingest_csv(files: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     return tuple(concurrently(files.sparkSession, writes))
 
 
+def scan_csv(
+    listing: DataFrame, output: str, *, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Write the records of one CSV text, whose pieces a listing names, to `<output>/table`.
+
+    The first record is the header, whatever it holds. Records with more than three fields, or whose
+    quoting is still open at the end, are kept and also listed in `<output>/faults`. With `strict`
+    they are an error instead, and the table is not replaced. Returns the table and the list.
+    """
+    records = scan_records(listing, one_text=True).where("pos IS NOT NULL")
+    with new_version(listing.sparkSession, f"{output}/table") as folder:
+        table = write_parquet(records, folder)
+        faulty = table.where(f"n_fields > {len(CORPUS_FIELDS)} OR ends_in_quoting")
+        faults = write_table(faulty.drop("title", "text"), f"{output}/faults")
+        if strict and not faults.isEmpty():
+            raise ValueError(f"some records are malformed; see {output}/faults")
+    return table, faults
+
+
 def first_free_position(corpus: DataFrame, root: str) -> int:
     """Return the first position that the corpus stored at `root` has never used.
 

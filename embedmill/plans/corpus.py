@@ -10,6 +10,7 @@ from embedmill.operators import chunks
 from embedmill.operators.corpus import position_corpus, profile_snapshot, select_split
 from embedmill.plans import sql_fragments as sql
 from embedmill.scratch import scratch_folder
+from embedmill.sources.blocks import spill_in_order
 from embedmill.sources.corpus_csv import check_corpus_files, read_corpus_csv, rejected_files
 from embedmill.sources.tables import load
 
@@ -62,6 +63,36 @@ def corpus_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return accepted
 
 
+def large_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files as pieces of one CSV text, stray quotes included, wherever it was cut."""
+    listing = spill_in_order(load(spark, folder, "corpus_files"), "file_name")
+    records, _ = jobs.scan_csv(listing, scratch_folder(spark))
+    return records.drop("ends_in_quoting")
+
+
+_FIELD = r'(?:"(?:[^"]|"")*"?[^,\r\n]*|[^,\r\n]*)'
+_QUOTED = r'(?s)^"((?:[^"]|"")*)"?(.*)$'
+
+LARGE_CSV_SCAN_SQL = rf"""
+    WITH whole AS (
+        SELECT regexp_extract_all(
+            string_agg(content, '' ORDER BY file_name), '{_FIELD}(?:,{_FIELD})*') AS lines
+        FROM corpus_files),
+    records AS (
+        SELECT row_number() OVER (ORDER BY place) - 2 AS pos,
+               [nullif(IF(field LIKE '"%',
+                          replace(regexp_extract(field, '{_QUOTED}', 1), '""', '"')
+                              || regexp_extract(field, '{_QUOTED}', 2),
+                          field), '')
+                FOR field IN regexp_extract_all(',' || line, ',({_FIELD})', 1)] AS fields
+        FROM (SELECT unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM whole)
+        WHERE regexp_matches(line, '[^ \t]'))
+    SELECT pos, len(fields)::INT AS n_fields,
+           fields[1] AS _id, fields[2] AS title, fields[3] AS text
+    FROM records WHERE pos >= 0
+"""
+
+
 def rejected_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
     """List the CSV files that an ingest rejects, each with the reason, so they can be resent."""
     return rejected_files(check_corpus_files(load(spark, folder, "corpus_files")))

@@ -1,14 +1,16 @@
 """The corpus as CSV: a header `_id,title,text`, RFC 4180 quoting, and no position column."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.operators.ordering import Ranking
-from embedmill.sizing import TASK_BYTES, broadcast_if_small, input_bytes
-from embedmill.sources.csv_pieces import copy_in_pieces, read_pieces
-from embedmill.sources.files import list_files
-from embedmill.sources.snapshots import in_stored_order
-from embedmill.sources.tables import CORPUS_FIELDS, RECORD
+from embedmill.batches import add_columns
+from embedmill.operators.ordering import Ranking, number_rows
+from embedmill.scratch import materialize, scratch_folder
+from embedmill.sizing import broadcast_if_small
+from embedmill.sources.csv_pieces import read_pieces, scan_records
+from embedmill.sources.files import Files, list_files
+from embedmill.sources.tables import CORPUS_FIELDS
 
 # By default Spark escapes quotes with a backslash, trims spaces and drops quoted NUL characters.
 CSV_OPTIONS = {
@@ -29,8 +31,8 @@ HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in CORPUS_FIELDS) + r"
 HEADER_LINE = ",".join(CORPUS_FIELDS)
 # A file with several faults is rejected for the first of these.
 REASONS = ["empty", "wrong_header", "broken_quoting", "wrong_field_count"]
-# Up to this size, one task reads a file sooner than it could be cut.
-LARGE_FILE_BYTES = 4 * TASK_BYTES
+COMPRESSED = r"\.(bz2|gz|lz4|zst)\z"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_corpus_csv(ordered: DataFrame, folder: str) -> None:
@@ -39,25 +41,39 @@ def write_corpus_csv(ordered: DataFrame, folder: str) -> None:
     writer.csv(folder, lineSep="\n", emptyValue="")
 
 
-def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed CSV files of any size; `pos` counts their records in file name order.
+def list_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Return the listing (see `blocks`) of a file, folder or pattern, in the order of its names.
 
-    Empty fields are null. A malformed record, or a file whose lines end otherwise than those of
-    the first, fails the read. If one file would hold up the others, and all are plain `.csv`, they
-    are first cut into pieces; that relies on quotes occurring only in quoted fields.
+    If a file is compressed, all are first unpacked into scratch files, each by one task.
     """
-    # Left to detect the line end, Spark would also rewrite the line breaks inside quoted fields.
-    header = spark.read.text(path, lineSep="\n").first()
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     files = spark.read.format("binaryFile").load(path)
     listing = files.selectExpr("path AS file_path", "length AS n_bytes")
-    if _is_worth_cutting(listing):
-        path = copy_in_pieces(listing, HEADER_LINE + line_end)
-    reader = spark.read.schema(RECORD).options(**CSV_OPTIONS)
-    records = reader.csv(
-        path, multiLine=True, lineSep=line_end, mode="FAILFAST", enforceSchema=False
-    )
-    return in_stored_order(records, "pos")
+    if listing.where(F.col("file_path").rlike(COMPRESSED)).isEmpty():
+        return listing
+    folder = scratch_folder(spark)
+
+    def unpack(batch: pa.RecordBatch) -> list[list]:
+        files, copy = Files(), f"{folder}/{batch['number'][0].as_py():012d}"
+        files.write_pieces(copy, files.unpacked(batch["packed"][0].as_py()))
+        return [[copy], [files.read(copy, 0)[1]]]
+
+    packed = number_rows(files.selectExpr("path AS packed"), ["packed"], "number")
+    settings = {"consumes": packed.columns, "batch_rows": lambda _: 1}
+    return materialize(add_columns(packed, unpack, "file_path string, n_bytes bigint", **settings))
+
+
+def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of any size by the rules of `csv_syntax`; `pos` counts their records in order.
+
+    Empty fields are null. The read fails on a file with another header, on a record that has not
+    three fields, and on quoting that is left open.
+    """
+    first, *others = CORPUS_FIELDS
+    is_named = F.concat_ws(",", F.ltrim(first, F.lit(BYTE_ORDER_MARK)), *others) == HEADER_LINE
+    is_sound = F.expr("n_fields = 3 AND NOT ends_in_quoting") & (F.isnotnull("pos") | is_named)
+    fault = F.expr("'malformed CSV: ' || coalesce('the record at position ' || pos, 'a header')")
+    is_row = F.when(is_sound, F.isnotnull("pos")).otherwise(F.raise_error(fault))
+    return scan_records(list_csv(spark, path)).where(is_row).select("pos", *CORPUS_FIELDS)
 
 
 def read_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,17 +122,6 @@ def accepted_records(checked: DataFrame) -> DataFrame:
     return numbered.select("pos", "file_name", *fields)
 
 
-def _is_worth_cutting(listing: DataFrame) -> bool:
-    """Tell whether the files can be cut, and a large one has over twice a core's share of them."""
-    n_bytes = input_bytes(listing)
-    if n_bytes <= LARGE_FILE_BYTES:
-        return False
-    is_plain = F.col("file_path").endswith(".csv")
-    largest, all_plain = listing.agg(F.max("n_bytes"), F.every(is_plain)).first()
-    share = n_bytes / listing.sparkSession.sparkContext.defaultParallelism
-    return all_plain and largest > max(LARGE_FILE_BYTES, 2 * share)
-
-
 def _field(number: int) -> Column:
     """Return a field of a checked line without its quoting; an empty field is null."""
     bare = F.regexp_replace(F.regexp_extract("line", THREE_FIELDS, number), r'\A"|"\z', "")

@@ -1,82 +1,76 @@
-"""Cutting CSV files between records, so that many tasks can share one large file.
+"""Reading CSV with many tasks, by the same rules (`csv_syntax`) wherever the text is cut.
 
-Fields may hold line breaks, so a reader cannot simply start at the next line. But a line feed ends
-a record exactly if an even number of quotes precede it. Each block of a file therefore reports its
-number of quotes and its first cut for either case, and a running sum tells which case holds. Only
-those numbers are shuffled.
+Fields may hold line breaks and stray quotes, so neither the next line nor a count of quotes tells
+where a record begins. A scan of `blocks` finds that, and how many records come before it.
 """
 
-import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embedmill.batches import add_columns
-from embedmill.operators.ordering import number_rows
-from embedmill.scratch import scratch_folder, stage
-from embedmill.sizing import MAX_TASKS, MIB, TASK_BYTES
+from embedmill.sources.blocks import Blocks, Step, read_piece, with_piece_content
+from embedmill.sources.csv_syntax import BLANK, LINE_START, STATES, CsvText
 from embedmill.sources.files import Files
+from embedmill.sources.tables import CORPUS_FIELDS
 
-PIECE_BYTES = 16 * MIB
-QUOTE, LINE_FEED = b'"\n'
+# The states of `csv_syntax` hold until the header has ended, and with this added after it.
+PAST_HEADER = len(STATES)
+RECORD_COLUMNS = ["pos", "n_fields", "ends_in_quoting", *CORPUS_FIELDS]
+
+
+def scan_records(listing: DataFrame, *, one_text: bool = False) -> DataFrame:
+    """Return `RECORD_COLUMNS` for each record of some files, in order; no text is shuffled.
+
+    Each file starts with a header, or with `one_text` the files are consecutive pieces of one text
+    that may be cut at any byte. A header has no `pos`; the other records are numbered from 0.
+    """
+    blocks = Blocks(listing).scan(partial(_count_records, one_text=one_text), each_file=False)
+    pieces = blocks.pieces([] if one_text else ["file_path"])
+    fields = ", ".join(f"{name} binary" for name in CORPUS_FIELDS)
+    schema = f"pos bigint, n_fields int, ends_in_quoting boolean, {fields}"
+    records = pieces.select("state", "before", "at_cut", "parts").mapInArrow(_parse, schema)
+    return records.withColumns({name: F.col(name).cast("string") for name in CORPUS_FIELDS})
 
 
 def read_pieces(listing: DataFrame, header: str) -> DataFrame:
-    """Repeat each row of `file_path` and `n_bytes` with every `piece` of its file and its `content`.
+    """Repeat each row of a listing with every `piece` of its file and the `content` of that.
 
-    Pieces are numbered in the order of paths and then of their place in the file. Each has whole
-    records of about `PIECE_BYTES` in all, and `header` is put before all but the first of a file.
+    A piece has whole records and is named by its first byte. All but a file's first get `header`.
     """
-    n_bytes = listing.agg(F.sum("n_bytes")).first()[0] or 0
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(MAX_TASKS, max(cores, math.ceil(n_bytes / TASK_BYTES)))
-
-    def read(batch: pa.RecordBatch) -> list[list[bytes]]:
-        (row,) = batch.to_pylist()
-        records, _ = Files().read(row["file_path"], row["end"] - row["start"], row["start"])
-        return [[header.encode() + records if row["start"] else records]]
-
-    pieces = number_rows(stage(_record_ranges(listing, n_tasks)), ["file_path", "start"], "piece")
-    dealt = pieces.repartitionById(n_tasks, (F.col("piece") % n_tasks).cast("int"))
-    return add_columns(dealt, read, "content binary", batch_rows=lambda _: 1).drop("start", "end")
-
-
-def copy_in_pieces(listing: DataFrame, header: str) -> str:
-    """Write `read_pieces` as files whose names sort in order, and return their scratch folder."""
-    folder = scratch_folder(listing.sparkSession)
-
-    def write(batch: pa.RecordBatch) -> list[list[str]]:
-        path = f"{folder}/piece-{batch['piece'][0].as_py():012d}.csv"
-        Files().write(path, batch["content"][0].as_py())
-        return [[path]]
-
-    pieces = read_pieces(listing, header)
-    copies = add_columns(pieces, write, "copy string", consumes=["content"], batch_rows=lambda _: 1)
-    copies.write.format("noop").save(mode="append")
-    return folder
-
-
-def _record_ranges(listing: DataFrame, n_tasks: int) -> DataFrame:
-    """Add `start` and `end` of byte ranges; a block without a cut extends the range before it."""
-    block_bytes = PIECE_BYTES
-
-    def find_cuts(batch: pa.RecordBatch) -> list[list]:
-        (row,) = batch.to_pylist()
-        content, _ = Files().read(row["file_path"], block_bytes, row["offset"])
-        data = np.frombuffer(content, np.uint8)
-        quotes, line_feeds = np.flatnonzero(data == QUOTE), np.flatnonzero(data == LINE_FEED)
-        parities, ends = np.searchsorted(quotes, line_feeds) % 2, row["offset"] + line_feeds + 1
-        return [[len(quotes)], [[next(iter(ends[parities == parity]), None) for parity in (0, 1)]]]
-
-    offsets = F.sequence(F.lit(0), "n_bytes", F.lit(block_bytes))
-    blocks = listing.withColumn("offset", F.explode(offsets)).repartition(n_tasks)
-    adds = "n_quotes bigint, cuts array<bigint>"
-    counted = add_columns(blocks, find_cuts, adds, batch_rows=lambda _: 1)
-    in_file = Window.partitionBy("file_path").orderBy("offset")
-    parity = ((F.sum("n_quotes").over(in_file) - F.col("n_quotes")) % 2).cast("int")
-    start = F.when(F.col("offset") == 0, 0).otherwise(F.get("cuts", parity))
-    ranges = counted.withColumn("start", start).where(F.col("start").isNotNull())
-    end = F.coalesce(F.lead("start").over(in_file), "n_bytes")
-    return ranges.select(*listing.columns, "start", end.alias("end"))
+    pieces = with_piece_content(Blocks(listing).scan(_find_line_feeds).pieces())
+    prefix = F.when(F.col("at_cut"), F.lit(header.encode())).otherwise(F.lit(b""))
+    content = F.concat(prefix, "content").alias("content")
+    return pieces.select(*listing.columns, F.expr("parts[0].start AS piece"), content)
+
+
+def _count_records(content: bytes, block: dict, one_text: bool) -> list[Step]:
+    ends_text = not one_text and block["offset"] + block["length"] == block["n_bytes"]
+
+    def around_header(step: Step, is_past: bool) -> Step:
+        n_ended = step.count + (ends_text and step.exit not in (LINE_START, BLANK))
+        state = step.exit + PAST_HEADER * (is_past or n_ended > 0)
+        return Step(LINE_START if ends_text else state, max(0, n_ended - (not is_past)), step.cut)
+
+    steps = list(map(CsvText(content).step, STATES))
+    return [around_header(step, is_past) for is_past in (False, True) for step in steps]
+
+
+def _find_line_feeds(content: bytes, block: dict) -> list[Step]:
+    text = CsvText(content)
+    steps = zip(map(text.step, STATES), map(text.first_line_feed, STATES))
+    return [Step(step.exit, int(cut is not None), cut) for step, cut in steps]
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = Files()
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        columns = CsvText(read_piece(files, piece["parts"])).records(len(CORPUS_FIELDS))
+        # A piece begins with a header, or after the first record end of its first block.
+        skipped = int(piece["state"] >= PAST_HEADER) if piece["at_cut"] else -1
+        numbers = np.arange(len(columns[0])) + skipped
+        positions = pa.array(piece["before"] + numbers, mask=numbers < 0)
+        yield pa.record_batch([positions, *columns], RECORD_COLUMNS)

@@ -12,7 +12,7 @@ from embedmill.jobs.corpus import apply_edits, export_csv, ingest_csv, prepare_c
 from embedmill.operators.chunks import chunk_grid, describe_requests, request_batches, row_range
 from embedmill.plans import corpus as plans
 from embedmill.plans.sql_fragments import CHUNKED_ROWS
-from embedmill.sources import corpus_csv, csv_pieces
+from embedmill.sources import blocks, corpus_csv
 from embedmill.sources.snapshots import read_snapshot
 from embedmill.sources.tables import CORPUS_FIELDS, SCHEMAS, load, table_path
 from tests.comparing import assert_same_rows, run_sql
@@ -80,26 +80,18 @@ def test_a_csv_file_from_another_tool_keeps_its_inner_line_breaks(spark, tmp_pat
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_csv_file_is_read_in_pieces(spark, monkeypatch, tmp_path, line_end):
-    copies = []
-
-    def copy_and_remember(*arguments):
-        copies.append(csv_pieces.copy_in_pieces(*arguments))
-        return copies[-1]
-
-    monkeypatch.setattr(corpus_csv, "copy_in_pieces", copy_and_remember)
-    monkeypatch.setattr(corpus_csv, "LARGE_FILE_BYTES", 1000)
-    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 300)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 300)
     records = [*random_records(500), ("id", 'x"\n' * 500, None), *random_records(20)]
     for name, part in {"a large.csv": records[:-5], "b.csv": records[-5:]}.items():
         text = as_csv(part, lineterminator=line_end, quoting=csv.QUOTE_ALL)
         (tmp_path / name).write_bytes(text.encode())
     corpus = read_corpus(spark, str(tmp_path), "csv")
     assert tuples(corpus) == [(pos, *record) for pos, record in enumerate(records)]
-    assert len(list(local(copies[0]).glob("*.csv"))) > 20
+    assert corpus.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
 def test_a_fault_in_one_piece_rejects_its_whole_file(spark, monkeypatch, tmp_path, output):
-    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 100)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 100)
     records = random_records(300)
     sound = as_csv(records)
     texts = [sound, "", f"x{sound}", f"{sound}a,b\n", f'{sound}a\n{sound}a,b,"open\n', sound]
