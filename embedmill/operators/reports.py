@@ -1,4 +1,4 @@
-"""What stored run reports say. `files` is a table of `file_path` and `body`."""
+"""What stored run reports say. For `files` see `sources.reports.parse_reports`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,16 @@ def report_entries(reports: DataFrame) -> DataFrame:
         "dim",
         F.coalesce(in_utc, timestamp.try_cast("timestamp")).alias("reported_at"),
         F.expr(
-            """explode(map(true, report.successful_chunks, false, report.failed_chunks))
-                   AS (success, entries)"""
+            """stack(2, true, report.successful_chunks, skipped.successful_chunks,
+                        false, report.failed_chunks, skipped.failed_chunks)
+                   AS (success, entries, n_skipped)"""
         ),
     )
     entries = lists.selectExpr("* EXCEPT (entries)", "posexplode(entries) AS (entry_no, entry)")
     return entries.select(
         "file_path",
         "success",
-        "entry_no",
+        F.expr("n_skipped + entry_no AS entry_no"),
         "dim",
         "reported_at",
         _whole_number(F.col("entry.chunk_start")).alias("chunk_start"),
@@ -35,7 +36,7 @@ def report_entries(reports: DataFrame) -> DataFrame:
 
 def unreadable_reports(reports: DataFrame) -> DataFrame:
     """List the parsed reports that are no JSON object, each with an `error`."""
-    return reports.where("report IS NULL").selectExpr(
+    return reports.where("report IS NULL AND piece = 0").selectExpr(
         "folder", "dim", "file_path", "'not a valid JSON object' AS error"
     )
 
@@ -46,7 +47,7 @@ def newest_reports(files: DataFrame) -> DataFrame:
     newest = newest.agg(
         F.count_distinct("file_path").alias("n_reports"), F.max("file_path").alias("file_path")
     )
-    return parse_reports(files.select("file_path", "body").join(newest, "file_path"))
+    return parse_reports(files.drop("folder", "dim").join(newest, "file_path"))
 
 
 def failed_starts(reports: DataFrame) -> DataFrame:
@@ -58,13 +59,10 @@ def failed_starts(reports: DataFrame) -> DataFrame:
 def retry_status(files: DataFrame) -> DataFrame:
     """Rate the newest report of each folder and dimension as "corrupt", "clean" or "retry"."""
     starts = F.transform("report.failed_chunks.chunk_start", _whole_number)
-    reports = newest_reports(files).select(
-        "folder",
-        "dim",
-        "n_reports",
-        "file_path",
-        F.isnotnull("report").alias("readable"),
-        F.coalesce(starts, F.array()).alias("starts"),
+    pieces = newest_reports(files).groupBy("folder", "dim", "n_reports", "file_path")
+    reports = pieces.agg(
+        F.every(F.isnotnull("report")).alias("readable"),
+        F.flatten(F.collect_list(starts)).alias("starts"),
     )
     return reports.selectExpr(
         "* EXCEPT (readable, starts)",

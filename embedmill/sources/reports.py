@@ -1,25 +1,32 @@
 """Run reports: JSON objects with a summary and the lists of successful and failed chunks.
 
 A report is one complete file at any size. Its entries are rendered and put in order by many tasks,
-as fragments of bounded size, and the task that writes the file only streams these into it.
+as fragments of bounded size, and the task that writes the file only streams these into it. A large
+report is also read by many tasks (`json_pieces`).
 """
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from embedmill.batches import group_values, split_by
+from embedmill.batches import add_columns, group_values, split_by
 from embedmill.functions.clock import utc_iso
 from embedmill.functions.names import report_name, report_path_fields
 from embedmill.operators.ledger import summarize_runs
-from embedmill.scratch import materialize
+from embedmill.scratch import materialize, scratch_folder, stage
+from embedmill.sizing import broadcast_if_small
+from embedmill.sources import blocks
 from embedmill.sources.files import Files, list_files, with_content
+from embedmill.sources.json_pieces import CONTINUED, read_json_pieces
 
+HEADING = ("timestamp", "embedding_dimension", "summary")
 LISTS = ("successful_chunks", "failed_chunks")
 ENTRY_BREAK = ",\n    "
 # Section 0 of a report is its heading, and the others are its `LISTS`.
@@ -31,7 +38,8 @@ REPORT_FIELDS = (
     "timestamp: string, embedding_dimension: int, "
     "summary: struct<successful_chunks: bigint, failed_chunks: bigint, "
     "total_rows_processed: bigint>, "
-    f"successful_chunks: array<{ENTRY}>, failed_chunks: array<{ENTRY}>"
+    f"successful_chunks: array<{ENTRY}>, failed_chunks: array<{ENTRY}>, "
+    f"{CONTINUED}: array<{ENTRY}>"
 )
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -41,9 +49,9 @@ STRICT_JSON = {
 
 
 def read_report_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read the reports in folders as `file_path`, `modified_at` and `body`."""
+    """List the reports in folders as `file_path`, `modified_at` and `n_bytes`, to be read later."""
     listing = list_files(spark, *paths).where(F.col("file_name").startswith("progress_report_"))
-    return with_content(listing).selectExpr("file_path", "modified_at", "string(content) AS body")
+    return listing.drop("file_name")
 
 
 def named_reports(files: DataFrame) -> DataFrame:
@@ -52,22 +60,95 @@ def named_reports(files: DataFrame) -> DataFrame:
 
 
 def parse_reports(files: DataFrame) -> DataFrame:
-    """Replace `body` by `report`, with `REPORT_FIELDS`; null unless it is one whole JSON object."""
+    """Parse reports that have their `body` in the table, or `n_bytes` in the file at `file_path`.
+
+    Those columns give way to a row for each `piece` of the report, the first being 0, whose
+    `report` has `REPORT_FIELDS` with its part of the `LISTS`; `skipped` counts their entries in the
+    pieces before it. `report` is null in all pieces unless the whole is one JSON object. A report
+    that is larger than a block is shared among tasks, and its pieces go through the same parser.
+    """
+    in_table = "body" in files.columns
+    is_large = (F.octet_length("body") if in_table else F.col("n_bytes")) > blocks.BLOCK_BYTES
+    small, large = files.where(~is_large.eqNullSafe(True)), files.where(is_large)
+    if not in_table:
+        small = with_content(small).selectExpr("* EXCEPT (content)", "string(content) AS body")
+    nothing = F.struct(*(F.lit(0).alias(name) for name in LISTS))
+    parsed = _parse(small).withColumns({"piece": F.lit(0), "skipped": nothing})
+    if not large.isEmpty():
+        listing = _spill(large) if in_table else large.selectExpr("struct(*) AS row", "*")
+        pieces = read_json_pieces(listing).select("row.*", "piece", "body")
+        pieces = pieces.withColumn("keys", F.json_object_keys("body"))
+        parsed = parsed.unionByName(_reassemble(stage(_parse(pieces))))
+    return parsed.drop("n_bytes")
+
+
+def _parse(files: DataFrame) -> DataFrame:
+    """Replace `body` by `report`, which is null unless the body is one whole JSON object."""
     # Spark's JSON readers ignore whatever follows the first value. Inside a list that is an error.
     wrapped = F.concat(F.lit("["), "body", F.lit(",{}]"))
-    # The variant parser is strict about syntax and lenient about types. It gives up on repeated
-    # keys and beyond 128 MiB, where the plain reader takes over.
+    # The variant parser gives up on repeated keys and on a single entry of over 128 MiB. The plain
+    # reader then takes over, and leaves the values to the same lenient casts.
     values = F.try_variant_get(F.try_parse_json(wrapped), "$", f"array<struct<{REPORT_FIELDS}>>")
-    plain = F.from_json("body", f"struct<{REPORT_FIELDS}, broken: string>", STRICT_JSON)
+    untyped = re.sub(r"\b(string|int|bigint)\b", "variant", REPORT_FIELDS)
+    plain = F.from_json("body", f"struct<{untyped}, broken: string>", STRICT_JSON)
     needs_plain = F.isnull("values") & (F.json_array_length(wrapped) == 2)
     parsed = files.withColumn("values", values).withColumn("plain", F.when(needs_plain, plain))
-    report = F.when(F.size("values") == 2, F.col("values")[0]).when(
-        F.isnull("plain.broken"), F.col("plain").dropFields("broken")
-    )
+    typed = F.col("plain").dropFields("broken").try_cast(f"struct<{REPORT_FIELDS}>")
+    report = F.when(F.size("values") == 2, F.col("values")[0]).when(F.isnull("plain.broken"), typed)
     # Exploding keeps later filters from being pushed down, which would parse each body again.
     return parsed.withColumn("report", F.explode(F.array(report))).drop("body", "values", "plain")
 
 
+def _spill(files: DataFrame) -> DataFrame:
+    """Write each `body` to a scratch file, and list those with the other columns as `row`."""
+    folder = scratch_folder(files.sparkSession)
+
+    def write(batch: pa.RecordBatch) -> list[list]:
+        path, body = f"{folder}/{uuid4().hex}", batch["body"][0].as_buffer()
+        Files().write(path, body)
+        return [[path], [len(body)]]
+
+    rows = files.selectExpr("struct(* EXCEPT (body)) AS row", "body")
+    settings = {"consumes": ["body"], "batch_rows": lambda _: 1}
+    return materialize(add_columns(rows, write, "file_path string, n_bytes bigint", **settings))
+
+
+def _reassemble(pieces: DataFrame) -> DataFrame:
+    """Tell each parsed piece what the others of its report hold; only their outlines meet."""
+    order = Window.partitionBy("file_path").orderBy("piece")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left_open = F.nullif(F.try_element_at("keys", F.lit(-1)), F.lit(CONTINUED))
+    sizes = [F.array_size(f"report.{name}").alias(name) for name in (*LISTS, CONTINUED)]
+    # If a key is repeated, the last piece that has it begins the list.
+    begun = [
+        F.max(F.when(F.array_contains("keys", name), F.col("piece"))).over(whole).alias(name)
+        for name in LISTS
+    ]
+    outlines = pieces.select(
+        "file_path",
+        "piece",
+        F.struct(*sizes).alias("sizes"),
+        F.struct(*begun).alias("begun"),
+        F.last(left_open, ignorenulls=True).over(earlier).alias("continues"),
+        F.every(F.isnotnull("report")).over(whole).alias("is_whole"),
+        *(F.last(f"report.{name}", ignorenulls=True).over(whole).alias(name) for name in HEADING),
+    )
+
+    def share_of(name: str, parts: str) -> str:
+        return f"""CASE WHEN piece = begun.{name} THEN {parts}.{name}
+                        WHEN piece > begun.{name} AND continues = '{name}'
+                        THEN {parts}.{CONTINUED} END"""
+
+    counts = (F.sum(F.expr(share_of(name, "sizes"))).over(earlier) for name in LISTS)
+    skipped = (F.coalesce(n, F.lit(0)).cast("int").alias(name) for name, n in zip(LISTS, counts))
+    outlines = broadcast_if_small(outlines.withColumn("skipped", F.struct(*skipped)))
+    lists = ", ".join(f"{share_of(name, 'report')} AS {name}" for name in LISTS)
+    report = f"IF(is_whole, struct({', '.join(HEADING)}, {lists}, NULL AS {CONTINUED}), NULL)"
+    joined = pieces.join(outlines, ["file_path", "piece"]).withColumn("report", F.expr(report))
+    return joined.select(*pieces.drop("keys").columns, "skipped")
+
+
 def write_reports(outcomes: DataFrame, run_key: Sequence[str] = ()) -> DataFrame:
     """Write one report for each `folder` and `dim` of distinct outcomes; return the summaries.
 
