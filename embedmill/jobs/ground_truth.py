@@ -10,11 +10,10 @@ from embedmill.functions.vectors import defect
 from embedmill.operators.chunks import gather_chunks
 from embedmill.operators.corpus import first_rows
 from embedmill.operators.split import DEFAULT_SEED, GivenOrder, SeededOrder, SplitSize
-from embedmill.operators.vectors import usable_vectors
 from embedmill.scratch import materialize
 from embedmill.search.exact import DEFAULT_K, nearest_lists
 from embedmill.search.metrics import COSINE, Metric
-from embedmill.sizing import concurrently
+from embedmill.sizing import broadcast_if_small, concurrently
 from embedmill.sources.bundles import Bundle
 from embedmill.sources.shards import write_matrices
 from embedmill.sources.versions import new_version
@@ -56,12 +55,15 @@ def build_ground_truth(
     if by and (max_vectors is not None or order_column):
         raise ValueError("max_vectors and order_column need a dataset of one dimension")
     turn = [F.col(order_column).alias("turn")] if order_column else []
-    rows = dataset.select(*variant, *turn, F.col(id_column).cast("bigint").alias("id"), "embedding")
+    values = F.col(id_column).cast("bigint").alias("id"), F.col("embedding").cast("array<double>")
+    rows = dataset.select(*variant, *turn, *values)
     if max_vectors is not None:
         rows = first_rows(rows, "id", max_vectors)
 
+    # The only check of the vectors: the sizes, both sides and the quarantine follow from it.
     states = materialize(rows.withColumn("status", defect(length)).drop("embedding"))
-    usable, unusable = states.where("status IS NULL"), states.where("status IS NOT NULL")
+    usable = states.where("status IS NULL")
+    unusable = broadcast_if_small(states.where("status IS NOT NULL").drop("turn"))
     if order_column:
         order, shuffle = GivenOrder(usable, "turn", id_column="id"), {"order": order_column}
     else:
@@ -73,10 +75,10 @@ def build_ground_truth(
 
     with new_version(dataset.sparkSession, output, settings=settings) as folder:
         bundle = Bundle(dataset.sparkSession, folder, by_dimension=dim is None)
-        sides = order.split(usable_vectors(rows, length), test_size)
+        sides = order.split(rows.join(unusable, [*variant, "id"], "left_anti"), test_size)
         bundle.add(sides.drop("turn").withColumnRenamed("side", "part"))
-        bundle.add(unusable.drop("turn").withColumn("part", F.lit("quarantine")))
-        _add_neighbors(bundle, max([1, *(size["dim"] for size in sizes)]), k or DEFAULT_K, metric)
+        widest = max([1, *(size["dim"] for size in sizes)])
+        bundle.add_parts(quarantine=unusable, **_search(bundle, widest, k or DEFAULT_K, metric))
         bundle.add_summary({**shuffle, "metric": type(metric).__name__, "splits": sizes})
     return bundle
 
@@ -102,8 +104,8 @@ def _checked_sizes(dim: int, n_vectors: int, n_test: int, k: int | None) -> dict
     return {"dim": dim, "vectors": n_vectors, "train": n_train, "test": n_test}
 
 
-def _add_neighbors(bundle: Bundle, widest: int, k: int, metric: Metric) -> None:
-    """Search the stored train rows for the stored test rows, and write the two lists."""
+def _search(bundle: Bundle, widest: int, k: int, metric: Metric) -> dict[str, DataFrame]:
+    """Search the stored train rows for the stored test rows, and return the two parts of lists."""
     variant = bundle.variant_columns
     train = bundle.part("train").selectExpr(*variant, "id AS hit_id", "idx AS hit_idx", "embedding")
     by = "dim" if bundle.by_dimension else None
@@ -113,8 +115,7 @@ def _add_neighbors(bundle: Bundle, widest: int, k: int, metric: Metric) -> None:
         "neighbors": ["id", "hits.hit_idx AS neighbors", "hits.hit_id AS neighbor_ids"],
         "distances": ["hits.distance AS distances"],
     }
-    for part, values in columns.items():
-        bundle.add(lists.selectExpr(*variant, "idx", *values, f"'{part}' AS part"))
+    return {part: lists.selectExpr(*variant, "idx", *values) for part, values in columns.items()}
 
 
 def _matrix_files(bundle: Bundle, matrix: str, name: str, rows_per_file: int) -> DataFrame:

@@ -7,10 +7,12 @@ out. Bundles of several dimensions lie side by side, for example in `dim=512` an
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embedmill.sizing import concurrently
 from embedmill.sources import folders
 from embedmill.sources.versions import require_version
 
@@ -51,6 +53,15 @@ class Bundle:
         """Write rows into the parts that their column `part` names."""
         rows.write.parquet(self.folder, mode="append", partitionBy=[*self.variant_columns, "part"])
 
+    def add_parts(self, **parts: DataFrame) -> None:
+        """Write whole parts by name: side by side, unless they share the folders of dimensions."""
+        if self.by_dimension:
+            for name, rows in parts.items():
+                self.add(rows.withColumn("part", F.lit(name)))
+        else:
+            writes = [partial(parts[n].write.parquet, f"{self.folder}/part={n}") for n in parts]
+            concurrently(self.spark, writes)
+
     def add_summary(self, summary: dict) -> None:
         """Record how the bundle was made and how large its sides are."""
         folders.create_file(self.spark, f"{self.folder}/{SUMMARY_FILE}", json.dumps(summary))

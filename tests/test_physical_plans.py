@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
+from embedmill.jobs import ground_truth
 from embedmill.jobs.publish import attach_vectors
 from embedmill.operators import joins
 from embedmill.operators.chunks import (
@@ -15,6 +17,7 @@ from embedmill.operators.chunks import (
 from embedmill.plans import all_queries
 from embedmill.sizing import broadcast_if_small, is_marked_for_broadcast, size_setting
 from embedmill.sources import skipping
+from embedmill.sources.bundles import Bundle
 from embedmill.sources.incremental import KeyedTable
 from embedmill.sources.shards import ShardFolder, ShardTable
 from embedmill.sources.tables import load
@@ -77,6 +80,24 @@ def test_the_positions_of_a_few_chunks_reach_the_scan(no_broadcasts, monkeypatch
     assert tuples(pruned) == tuples(rows_of_chunks(corpus, chunks)) == expected
 
 
+def test_a_ground_truth_checks_its_vectors_once(spark, monkeypatch, awkward_tables, output):
+    def recording(action):
+        def run(*given, **named):
+            frames = [rows for rows in (*given, *named.values()) if isinstance(rows, DataFrame)]
+            plans.extend(rows._jdf.queryExecution().optimizedPlan().toString() for rows in frames)
+            return action(*given, **named)
+
+        return run
+
+    plans, dataset = [], load(spark, awkward_tables, "dataset_rows")
+    for owner, name in [(ground_truth, "materialize"), (Bundle, "add"), (Bundle, "add_parts")]:
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    bundle = ground_truth.build_ground_truth(dataset, output, 128)
+    assert len(plans) > 4 and sum("array_max(embedding" in plan for plan in plans) == 1
+    sizes = [bundle.part(name).count() for name in ("train", "test", "quarantine")]
+    assert min(sizes) > 0 and sum(sizes) == dataset.count()
+
+
 def test_fingerprints_shuffle_no_text(no_broadcasts, awkward_tables):
     plan = final_plan(chunk_fingerprints(load(no_broadcasts, awkward_tables, "corpus_rows")))
     assert plan.index("Exchange") < plan.index("partial_bit_xor")
