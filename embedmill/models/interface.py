@@ -1,17 +1,19 @@
 """What a model must offer, and how one request to it is checked and repeated."""
 
 import random
+import signal
 import time
 from collections.abc import Sequence
-from concurrent.futures import Future, wait
 from dataclasses import dataclass, replace
-from threading import Thread
+from threading import current_thread, main_thread
 from typing import NamedTuple, Protocol
 
 import numpy as np
 
 DEFAULT_DIM = 3072
 TIME_LIMIT_SECONDS = 600.0
+# How long an interrupted call may take to clean up.
+INTERRUPT_AGAIN_SECONDS = 1.0
 
 
 @dataclass(frozen=True)
@@ -94,17 +96,30 @@ def _try_once(model: EmbeddingModel, request: Request) -> tuple[np.ndarray | Non
     return vectors, None
 
 
+class _TimeIsUp(BaseException):
+    """Ends a model call; a client's own handlers for errors let it pass."""
+
+
 def _answer_in_time(model: EmbeddingModel, request: Request) -> Sequence[Sequence[float]]:
-    """Call the model in a thread of its own, which is left behind if it does not come back."""
-    answer = Future()
+    """Call the model, and interrupt it at the time limit, so that no call outlives its request.
+
+    Only a main thread, as which every task runs, can be interrupted. Elsewhere, and inside native
+    code that never returns to Python, the model itself has to keep to `request.timeout`.
+    """
+    if current_thread() is not main_thread() or not hasattr(signal, "setitimer"):
+        return model.embed(request)
 
-    def call() -> None:
+    def interrupt(*_) -> None:
+        raise _TimeIsUp
+
+    earlier_handler = signal.signal(signal.SIGALRM, interrupt)
+    try:
         try:
-            answer.set_result(model.embed(request))
-        except BaseException as error:
-            answer.set_exception(error)
-
-    Thread(target=call, daemon=True).start()
-    if not wait([answer], request.timeout).done:
-        raise TimeoutError("Request timed out.")
-    return answer.result()
+            signal.setitimer(signal.ITIMER_REAL, request.timeout, INTERRUPT_AGAIN_SECONDS)
+            return model.embed(request)
+        finally:
+            signal.setitimer(signal.ITIMER_REAL, 0)
+    except _TimeIsUp:
+        raise TimeoutError("Request timed out.") from None
+    finally:
+        signal.signal(signal.SIGALRM, earlier_handler)

@@ -1,7 +1,10 @@
 """The retry policy and the HTTP client. Keys, addresses and errors are made up for the tests."""
 
+import contextlib
 import io
 import json
+import signal
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -116,6 +119,20 @@ def test_a_trickling_reply_is_given_up(monkeypatch):
     assert reply.error == "Request timed out."
 
 
+def test_a_client_that_swallows_errors_is_still_interrupted_and_leaves_no_thread():
+    class StubbornModel:
+        def embed(self, request):
+            while True:
+                with contextlib.suppress(Exception):
+                    time.sleep(60)
+
+    threads, handler = threading.enumerate(), signal.getsignal(signal.SIGALRM)
+    reply = send(StubbornModel(), Request(["a"], 1), RetryPolicy(time_limit=0.05))
+    assert reply.error == "Request timed out." and set(threading.enumerate()) <= set(threads)
+    assert signal.getsignal(signal.SIGALRM) == handler
+    assert not any(signal.getitimer(signal.ITIMER_REAL))
+
+
 def test_the_check_finds_an_absent_or_wrong_key(monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     model = HostedModel(URL, "big", transport=OfflineService("right"))
