@@ -87,6 +87,28 @@ def test_the_graph_holds_with_coarse_pivots_split_buckets_and_a_poor_start(spark
     assert graph_recall(ranked(lists), vectors) >= 0.9
 
 
+def test_rows_that_meet_nobody_are_searched_exactly(spark, monkeypatch):
+    def isolating(rows, *settings):
+        return rows.withColumn("buckets", F.expr("array(IF(pos < 195, -1, pos))"))
+
+    monkeypatch.setattr(knn_graph, "with_buckets", isolating)
+    vectors = clustered(200)
+    lists = knn_graph.knn_graph(vector_table(spark, vectors), 5, dim=12, target_recall=0.9)
+    exact = np.argsort(brute_force.distances(vectors[195:], vectors))[:, 1:6].tolist()
+    assert tuples(lists.where("pos >= 195"), "pos", "hits.neighbor_pos") == [*enumerate(exact, 195)]
+
+
+def test_a_graph_that_is_stuck_is_widened_or_refused(spark, monkeypatch):
+    def apart_until_widened(rows, pivots, n_pivots, fan_out, dim):
+        return rows.withColumn("buckets", F.expr(f"array(IF({fan_out} > 8, 0, pos % 10))"))
+
+    monkeypatch.setattr(knn_graph, "with_buckets", apart_until_widened)
+    table = vector_table(spark, clustered(110))
+    assert graph_recall(ranked(knn_graph.knn_graph(table, 10, dim=12)), clustered(110)) == 1
+    with pytest.raises(knn_graph.RecallNotReached):
+        knn_graph.knn_graph(table, 10, dim=12, max_buckets_per_row=8)
+
+
 @pytest.mark.parametrize("n_rows", [1, 5, 200])
 def test_few_rows_go_through_buckets_and_entries_like_many(spark, monkeypatch, output, n_rows):
     searched, search = [], knn_graph._lists_within_buckets
