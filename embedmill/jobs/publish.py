@@ -1,8 +1,9 @@
 """Stage three: pair corpus rows with their stored vectors, and publish what is complete."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from embedmill.operators.joins import for_each_setting
 from embedmill.operators.ledger import stale_shards
 from embedmill.operators.shards import named_shards
 from embedmill.scratch import materialize
-from embedmill.sizing import MIB, concurrently
+from embedmill.sizing import MIB, concurrently, task_count
+from embedmill.sources import folders
 from embedmill.sources.npy import SOUND
 from embedmill.sources.shards import ShardStore, inspect_shards, load_shards
 from embedmill.sources.tables import CORPUS_FIELDS, RECORD
@@ -31,6 +33,7 @@ from embedmill.sources.versions import (
 DATASET_SCHEMA = f"pos bigint, {RECORD}, embedding array<double>"
 FILE_BYTES = 512 * MIB
 PROBLEMS = "problems"
+CORPUS_FILE = "_corpus_fingerprint"
 
 
 class IncompleteDataset(Exception):
@@ -46,9 +49,52 @@ class Publication:
     datasets: dict[int, DataFrame]
 
 
-def dataset_path(output: str, model_name: str, dim: int) -> str:
-    """Return where the dataset of a model and dimension is published."""
-    return f"{output}/{DATASET_FORMAT % (model_name, dim)}"
+class DatasetFamily:
+    """The datasets of one model in `output`, which must all hold the same `corpus`.
+
+    Each version records the fingerprint of its rows, so telling that takes one scan of the corpus.
+    """
+
+    def __init__(self, corpus: DataFrame, output: str, model_name: str):
+        self._spark, self._corpus = corpus.sparkSession, corpus
+        self._output, self._model_name = output, model_name
+
+    @cached_property
+    def fingerprint(self) -> str:
+        """The `corpus_fingerprint` that all dimensions must have."""
+        return corpus_fingerprint(self._corpus)
+
+    def path(self, dim: int) -> str:
+        """Return where the dataset of a dimension is published."""
+        return f"{self._output}/{DATASET_FORMAT % (self._model_name, dim)}"
+
+    def published(self) -> dict[int, str]:
+        """Return the folder of the current version of every dimension that has one."""
+        parent = self.path(0).rpartition("/")[0]
+        names = folders.child_names(self._spark, parent)
+        dims = {int(found[1]) for name in names if (found := re.search(r"-(\d+)d\Z", name))}
+        versions = {dim: current_version(self._spark, self.path(dim)) for dim in sorted(dims)}
+        return {dim: folder for dim, folder in versions.items() if folder is not None}
+
+    def require_same_corpus(self, replacing: Sequence[int] = ()) -> None:
+        """Refuse the corpus if a dimension that is not about to be replaced holds another."""
+        for dim, folder in self.published().items():
+            if dim not in replacing and self._fingerprint_of(folder) != self.fingerprint:
+                raise ValueError(f"{folder} holds another corpus; refresh and publish it first")
+
+    def publish(self, ordered: DataFrame, dim: int) -> DataFrame:
+        """Make the corpus rows, with their vectors and in position order, a dimension's dataset."""
+        settings = {"model": self._model_name, "dim": dim}
+        with new_version(self._spark, self.path(dim), settings=settings) as folder:
+            steps = [partial(write_dataset, ordered, folder, dim), lambda: self.fingerprint]
+            dataset, fingerprint = concurrently(self._spark, steps)
+            folders.create_file(self._spark, f"{folder}/{CORPUS_FILE}", fingerprint)
+        return dataset
+
+    def _fingerprint_of(self, folder: str) -> str:
+        if folders.exists(self._spark, record := f"{folder}/{CORPUS_FILE}"):
+            return folders.read_text(self._spark, record)
+        return corpus_fingerprint(read_table(self._spark, folder, DATASET_SCHEMA))
 
 
 def attach_vectors(
@@ -63,12 +109,21 @@ def attach_vectors(
     return flatten_chunks(load_shards(chunks))
 
 
+def in_position_order(rows: DataFrame) -> DataFrame:
+    """Sort rows by `pos` within and across partitions."""
+    return rows.repartitionByRange(task_count(rows), "pos").sortWithinPartitions("pos")
+
+
+def file_options(dim: int) -> dict[str, int]:
+    """Return the writer options that keep files of such vectors near `FILE_BYTES`."""
+    return {"maxRecordsPerFile": FILE_BYTES // (8 * max(1, dim))}
+
+
 def write_dataset(rows: DataFrame, folder: str, dim: int) -> DataFrame:
     """Write rows that are in position order into a new folder; fails if one lacks its vector."""
     vanished = F.raise_error(f"a vector of dimension {dim} went missing while it was published")
     complete = rows.withColumn("embedding", F.coalesce("embedding", vanished))
-    options = {"maxRecordsPerFile": FILE_BYTES // (8 * max(1, dim))}
-    return write_parquet(complete, folder, options=options)
+    return write_parquet(complete, folder, options=file_options(dim))
 
 
 def publish_datasets(
@@ -83,7 +138,8 @@ def publish_datasets(
 
     Every expected shard is checked first: its header, and where there is a ledger also that it
     was embedded from the corpus as it is now. A dimension with a problem is not published and
-    does not hold up the others. All problems are then listed in `<output>/problems`.
+    does not hold up the others. All problems are then listed in `<output>/problems`. A new
+    dimension is refused while another one in `output` keeps other rows.
     """
     shards.check_model(model_name)
     spark, chunks = corpus.sparkSession, chunk_grid(corpus, chunk_size)
@@ -100,14 +156,16 @@ def publish_datasets(
     checks = materialize(checks)
     summary = _summarize(wanted.withColumn("dataset_name", dataset_name(model_name)), checks)
 
+    family = DatasetFamily(corpus, output, model_name)
+
     def publish(dim: int) -> DataFrame:
-        path, settings = dataset_path(output, model_name, dim), {"model": model_name, "dim": dim}
-        with new_version(spark, path, settings=settings) as folder:
-            return write_dataset(attach_vectors(corpus, shards, dim, chunk_size), folder, dim)
+        return family.publish(attach_vectors(corpus, shards, dim, chunk_size), dim)
 
     complete, n_dims = summary.selectExpr(
         "collect_list(dim) FILTER (WHERE first_problem IS NULL)", "count(*)"
     ).first()
+    if set(complete) - set(family.published()):
+        family.require_same_corpus(replacing=complete)
     problems = checks.where(F.col("status") != SOUND)
     writes = [partial(publish, dim) for dim in complete]
     if len(complete) < n_dims:
@@ -121,23 +179,18 @@ def build_variants(
     """Embed and publish the corpus at each of `dims` that is not published in `output` yet.
 
     Raises `IncompleteDataset` if chunks failed, after publishing every dimension that it can.
-    Running it again then requests only those chunks. A dimension that was published from another
-    corpus is refused, as all dimensions must have the same rows.
+    Running it again then requests only those chunks. The corpus is refused if any dimension of the
+    model, named or not, was published from another, as all must have the same rows.
     """
     spark, name = corpus.sparkSession, embedder.model.name
-    paths = {dim: dataset_path(output, name, dim) for dim in dims}
-    open_dims = [dim for dim, path in paths.items() if current_version(spark, path) is None]
-    if published := [path for dim, path in paths.items() if dim not in open_dims]:
-        current = corpus_fingerprint(corpus)
-        for path in published:
-            if corpus_fingerprint(read_table(spark, path, DATASET_SCHEMA)) != current:
-                raise ValueError(f"{path} holds another corpus; refresh and publish it first")
-    if open_dims:
+    family = DatasetFamily(corpus, output, name)
+    family.require_same_corpus()
+    if open_dims := sorted(set(dims) - set(family.published())):
         run = embed_corpus(corpus, f"{output}/shards/{name}", embedder, open_dims)
         done = publish_datasets(corpus, run.shards, output, name, open_dims, embedder.chunk_size)
         if blocked := sorted(set(open_dims) - set(done.datasets)):
             raise IncompleteDataset(f"dimensions {blocked} are blocked; see {output}/{PROBLEMS}")
-    return {dim: read_table(spark, path, DATASET_SCHEMA) for dim, path in paths.items()}
+    return {dim: read_table(spark, family.path(dim), DATASET_SCHEMA) for dim in dims}
 
 
 def _mark_stale(checks: DataFrame, stale: DataFrame) -> DataFrame:
