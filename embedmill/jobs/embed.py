@@ -22,6 +22,7 @@ from embedmill.functions.names import REPORT_FORMAT, shard_name
 from embedmill.models import Request
 from embedmill.operators.chunks import (
     chunk_grid,
+    chunk_start,
     flatten_chunks,
     for_each_dim,
     request_batches,
@@ -34,7 +35,8 @@ from embedmill.operators.embedding import Embedder, embed_by_halving, requests_o
 from embedmill.operators.ledger import outdated_chunks
 from embedmill.operators.reports import failed_starts, newest_reports, unreadable_reports
 from embedmill.operators.shards import expected_shards
-from embedmill.scratch import materialize, stage
+from embedmill.scratch import materialize, scratch_folder, stage
+from embedmill.sizing import task_count
 from embedmill.sources import folders, npy
 from embedmill.sources.files import Files
 from embedmill.sources.reports import named_reports, write_reports
@@ -93,12 +95,16 @@ def embed_corpus(
     is_resumed = folders.exists(spark, shards.path)
     shards.claim_for(embedder.model.name)
 
+    fields = dict.fromkeys(["pos", "title", "text", *carry])
+    corpus = row_range(corpus, skiprows, nrows, embedder.chunk_size).select(*fields)
+    expected = expected_shards(corpus, dims, embedder.chunk_size)
+    expected = shards.announce(expected.sortWithinPartitions("chunk_start"), is_all=not is_resumed)
+
     waves = []
-    for rows in _waves(row_range(corpus, skiprows, nrows, embedder.chunk_size), embedder):
+    for rows, wanted in _waves(corpus, expected, embedder):
         finished = [] if archived is None else [archived.select("file_name")]
         if is_resumed:
-            wanted = expected_shards(rows, dims, embedder.chunk_size).select("file_name")
-            finished.append(materialize(shards.existing(wanted)))
+            finished.append(materialize(shards.existing(wanted.select("file_name"))))
         requests = _named_requests(request_batches(rows, embedder.chunk_size, carry), dims)
         for names in finished:
             marked = requests.join(names.withColumn("done", F.lit(True)), "file_name", "left")
@@ -188,8 +194,7 @@ def embed_revision(
     shards = ShardFolder(spark, output)
     shards.claim_for(embedder.model.name)
     root, rows = f"{shards.path}/{REVISIONS}", rows_of_chunks(corpus, chunks, embedder.chunk_size)
-    # Stored in order, so that each wave reads only its own rows.
-    rows = stage(rows.sortWithinPartitions("pos"))
+    rows = stage(rows)
     settings = {"carry": carry, "shard_prefix": shards.prefix}
     run = embed_corpus(rows, f"{root}/{revision}", embedder, dims, **settings)
     if not run.summaries.where("failed_chunks > 0").isEmpty():
@@ -208,14 +213,28 @@ def isolate_refused_rows(corpus: DataFrame, output: str, embedder: Embedder, dim
     return write_table(rows, output, partition_by=["refused"])
 
 
-def _waves(corpus: DataFrame, embedder: Embedder) -> Iterator[DataFrame]:
-    """Cut a corpus into ranges of positions that give each task `CHUNKS_PER_TASK` chunks."""
-    n_tasks = embedder.concurrency or corpus.sparkSession.sparkContext.defaultParallelism
+def _waves(
+    corpus: DataFrame, expected: DataFrame, embedder: Embedder
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield rows and expected shards of ranges that give each task `CHUNKS_PER_TASK` chunks.
+
+    A corpus of several waves is read once and stored by wave, so each opens only its own files.
+    """
+    spark = corpus.sparkSession
+    n_tasks = embedder.concurrency or spark.sparkContext.defaultParallelism
     wave_rows = n_tasks * CHUNKS_PER_TASK * embedder.chunk_size
-    starts = sorted(chunk_grid(corpus, wave_rows).toArrow()["chunk_start"].to_pylist()) or [0]
+    firsts = expected.select(chunk_start(wave_rows, "chunk_start")).distinct()
+    starts = sorted(firsts.toArrow()[0].to_pylist())
+    if len(starts) <= 1:
+        yield corpus, expected
+        return
+    folder = scratch_folder(spark)
+    ranges = corpus.repartitionByRange(task_count(corpus), "pos")
+    ranges.withColumn("_wave", chunk_start(wave_rows)).write.parquet(folder, "append", "_wave")
     for number, start in enumerate(starts, 1):
         log.info("wave %d of %d, from position %d", number, len(starts), start)
-        yield corpus.where(F.col("pos").between(start, start + wave_rows - 1))
+        rows = spark.read.schema(corpus.schema).parquet(f"{folder}/_wave={start}")
+        yield rows, expected.where(F.col("chunk_start").between(start, start + wave_rows - 1))
 
 
 def _named_requests(chunks: DataFrame, dims: Sequence[int]) -> DataFrame:

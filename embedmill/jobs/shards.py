@@ -8,7 +8,7 @@ from embedmill.operators.ordering import Ranking
 from embedmill.operators.shards import newest_vectors, regrid_vectors, shard_vectors, unsound_shards
 from embedmill.operators.vectors import usable_vectors
 from embedmill.scratch import materialize
-from embedmill.sources.shards import ShardStore, write_matrices
+from embedmill.sources.shards import ShardFolder, ShardStore, write_matrices
 from embedmill.sources.versions import new_version, write_table
 
 EXPORT_CHUNK_SIZE = 100
@@ -35,14 +35,18 @@ def export_shards(
         F.expr("element_at(rows, -1).pos AS last_pos"),
         F.expr("rows.embedding AS vectors"),
     )
-    with new_version(dataset.sparkSession, output) as folder:
-        return write_matrices(shards, folder)
+    return _write_shards(shards, output)
 
 
 def rechunk_shards(
     shards: ShardStore, output: str, chunk_size: int = EXPORT_CHUNK_SIZE
 ) -> DataFrame:
     """Write the newest vector of every position onto one grid of chunks; return the manifest."""
-    regridded = regrid_vectors(newest_vectors(shards.files()), chunk_size)
-    with new_version(regridded.sparkSession, output) as folder:
-        return write_matrices(regridded, folder)
+    return _write_shards(regrid_vectors(newest_vectors(shards.files()), chunk_size), output)
+
+
+def _write_shards(shards: DataFrame, output: str) -> DataFrame:
+    with new_version(shards.sparkSession, output) as folder:
+        manifest = write_matrices(shards, folder)
+        ShardFolder(shards.sparkSession, folder).announce(manifest, is_all=True)
+    return manifest

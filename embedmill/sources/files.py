@@ -14,9 +14,11 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from embedmill.batches import add_columns
 from embedmill.scratch import materialize
+from embedmill.sizing import MAX_TASKS
 from embedmill.sources import folders
 
 LISTING_SCHEMA = "file_path string, file_name string, modified_at timestamp, n_bytes bigint"
@@ -35,8 +37,12 @@ class Files:
 
     def exists(self, uri: str) -> bool:
         """Tell whether there is a file at `uri`, whatever it holds."""
+        return self.describe(uri).is_file
+
+    def describe(self, uri: str) -> fs.FileInfo:
+        """Return the kind, size and time of whatever is at `uri`."""
         store, path = self._locate(uri)
-        return store.get_file_info(path).is_file
+        return store.get_file_info(path)
 
     def open(self, uri: str) -> pa.NativeFile:
         """Open a file to read any ranges of it."""
@@ -117,6 +123,21 @@ def list_files(spark: SparkSession, *paths: str) -> DataFrame:
     return materialize(listing.repartition(spark.sparkContext.defaultParallelism, "file_path"))
 
 
+def look_up_files(names: DataFrame, folder: str) -> DataFrame:
+    """Do as `list_files` for those rows' `file_name` that exist in a folder, with many tasks."""
+
+    def describe(batch: pa.RecordBatch) -> list[list]:
+        entries = list(map(Files().describe, batch["file_path"].to_pylist()))
+        return [[entry.mtime for entry in entries], [entry.size for entry in entries]]
+
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(MAX_TASKS, max(cores, names.count() // LISTING_BATCH_ROWS))
+    path = F.concat(F.lit(f"{folder}/"), "file_name").alias("file_path")
+    paths = names.repartition(n_tasks, "file_name").distinct().select(path, "file_name")
+    found = add_columns(paths, describe, "modified_at timestamp, n_bytes bigint")
+    return materialize(found.where("n_bytes IS NOT NULL"))
+
+
 def with_content(listing: DataFrame) -> DataFrame:
     """Add the bytes of the file at each row's `file_path` as `content`."""
 

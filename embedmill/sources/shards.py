@@ -30,12 +30,22 @@ from embedmill.operators.chunks import chunk_start
 from embedmill.scratch import materialize
 from embedmill.sizing import task_count
 from embedmill.sources import folders, npy
-from embedmill.sources.files import Files, list_files
+from embedmill.sources.files import Files, list_files, look_up_files
 from embedmill.sources.tables import SCHEMAS
-from embedmill.sources.versions import committed, current_version, read_versions
+from embedmill.sources.versions import (
+    committed,
+    current_version,
+    label_of,
+    new_version,
+    read_versions,
+    write_parquet,
+)
 
 REVISIONS = "revisions"
 LEDGER = "ledger"
+MANIFEST = "manifest"
+# The label of a part of the manifest that names all files of its time.
+WHOLE = "whole"
 LEDGER_SCHEMA = SCHEMAS["chunk_outcomes"] + ", input_hash string"
 LOCATION_COLUMNS = ("content", "paths", "n_bytes")
 
@@ -115,9 +125,13 @@ class ShardFolder:
         return with_prefix(SHARD_PREFIX, self.prefix)
 
     def files(self) -> DataFrame:
-        """List the folder. Embedding never does; it asks for the names that it expects."""
+        """Return the folder's files as they are now; tasks look up the names of its manifest.
+
+        Only a folder without a whole manifest, such as another tool's, has to be listed by one
+        task.
+        """
         layers = self._layers()
-        listing = list_files(self.spark, *layers)
+        listing = reduce(DataFrame.union, map(self._listing, layers))
         if self.prefix != SHARD_PREFIX:
             listing = listing.where(F.col("file_name").startswith(self.prefix))
             listing = listing.withColumn("file_name", with_prefix(self.prefix, SHARD_PREFIX))
@@ -130,6 +144,22 @@ class ShardFolder:
             "file_name", "modified_at", "n_bytes", "array(file_path) AS paths"
         )
 
+    def announce(self, shards: DataFrame, *, is_all: bool) -> DataFrame:
+        """Add each row's `file_name` to the manifest before it is written; return the stored rows.
+
+        `is_all` says that the folder holds no other shards, so that it never needs to be listed.
+        """
+        label = WHOLE if is_all else "more"
+        with new_version(self.spark, f"{self.newest_layer}/{MANIFEST}", label) as folder:
+            return write_parquet(shards.withColumn("stored_name", self.stored_name()), folder)
+
+    def take_inventory(self) -> None:
+        """List the folder once and make that its manifest; needed after another tool adds files."""
+        for layer in self._layers():
+            names = list_files(self.spark, layer).selectExpr("file_name AS stored_name")
+            with new_version(self.spark, f"{layer}/{MANIFEST}", WHOLE) as folder:
+                write_parquet(names, folder)
+
     def locate(self, wanted: DataFrame) -> DataFrame:
         """Add the paths at which each `file_name` may lie, newest first."""
         paths = [F.concat(F.lit(f"{layer}/"), self.stored_name()) for layer in self._layers()]
@@ -171,6 +201,15 @@ class ShardFolder:
         probed = add_columns(self.headers(wanted), probe, "found boolean", consumes=["paths"])
         return probed.where("found").drop("found")
 
+    def _listing(self, layer: str) -> DataFrame:
+        parts = committed(self.spark, f"{layer}/{MANIFEST}")
+        wholes = [number for number, name in enumerate(parts) if label_of(name) == WHOLE]
+        if not wholes:
+            return list_files(self.spark, layer)
+        since = parts[wholes[-1] :]
+        names = read_versions(self.spark, f"{layer}/{MANIFEST}", since, "stored_name string")
+        return look_up_files(names.toDF("file_name"), layer)
+
     def _settings(self, model_name: str) -> dict[str, str]:
         unusual = {} if self.prefix == SHARD_PREFIX else {"prefix": self.prefix}
         return {"model": model_name, **unusual}

@@ -1,6 +1,8 @@
 """Embedding and publishing: what is requested, what is stored, and what a restart repeats."""
 
 import json
+import threading
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -24,12 +26,13 @@ from embedmill.models import RetryPolicy, UnreliableModel
 from embedmill.operators.edits import merge_edits
 from embedmill.operators.embedding import Embedder
 from embedmill.operators.ledger import failure_causes, pending_chunks, stale_shards
-from embedmill.operators.shards import shard_vectors
+from embedmill.operators.shards import expected_shards, shard_vectors
 from embedmill.plans import embedding as plans
 from embedmill.plans.sql_fragments import CHUNKED_ROWS, digest_vector
+from embedmill.sources import versions
 from embedmill.sources.reports import read_report_files
 from embedmill.sources.shards import ShardFolder
-from embedmill.sources.versions import committed, read_table
+from embedmill.sources.versions import committed, read_table, write_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.doubles import RecordingModel, small_corpus, tuples, vector_of
 
@@ -124,6 +127,59 @@ def test_a_model_that_hangs_fails_only_its_chunk(spark, output, model):
     ]
 
 
+def test_calls_that_hang_never_outnumber_the_concurrency(spark, monkeypatch, tmp_path, output):
+    class HangingModel:
+        name = "m1"
+
+        def embed(self, request):
+            began = time.time()
+            try:
+                threading.Event().wait()
+            finally:
+                (tmp_path / f"call {request.start}").write_text(json.dumps([began, time.time()]))
+
+    monkeypatch.setattr(embed, "CHUNKS_PER_TASK", 3)
+    embedder = Embedder(HangingModel(), 10, concurrency=2, retry=RetryPolicy(time_limit=0.1))
+    outcomes = embed_corpus(small_corpus(spark, 120), output, embedder, [4]).outcomes
+    assert tuples(outcomes, "error") == [("Request timed out.",)] * 12
+    calls = [json.loads(path.read_text()) for path in tmp_path.glob("call *")]
+    assert len(calls) == 12
+    assert max(sum(began <= at < ended for began, ended in calls) for at, _ in calls) <= 2
+
+
+def test_each_wave_opens_only_its_own_files(spark, monkeypatch, tmp_path, model):
+    monkeypatch.setattr(embed, "CHUNKS_PER_TASK", 2)
+    corpus = write_table(small_corpus(spark).repartition(5), f"{tmp_path}/unordered")
+    embedder, opened = model.embedder(chunk_size=10, concurrency=2), []
+    waves = embed._waves(corpus, expected_shards(corpus, [4], 10), embedder)
+    for start, (rows, wanted) in zip(range(0, 130, 40), waves, strict=True):
+        opened += rows.inputFiles()
+        held = spark.read.parquet(*rows.inputFiles())
+        assert tuples(held, "pos") == [(pos,) for pos in range(130)][start : start + 40]
+        assert wanted.agg({"n_rows": "sum"}).first()[0] == held.count()
+    assert len(set(opened)) == len(opened)
+
+
+def test_a_folder_is_read_through_its_manifest_even_after_a_stop(spark, monkeypatch, output, model):
+    def names():
+        return {name for (name,) in tuples(ShardFolder(spark, output).files(), "file_name")}
+
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        commit = versions.commit
+        stopped.setattr(versions, "commit", lambda *a: 1 / 0 if "/ledger" in a[1] else commit(*a))
+        embed_corpus(small_corpus(spark), output, model.embedder(), [4], nrows=100)
+    embed_corpus(small_corpus(spark), output, model.embedder(), [4], skiprows=100)
+    Path(output, SHARDS[1]).unlink()
+    Path(output, "embedded_dim_4_500_1.npy").touch()
+    with monkeypatch.context() as unlisted:
+        unlisted.delattr("embedmill.sources.shards.list_files")
+        assert names() == {SHARDS[0], SHARDS[2]}
+
+    ShardFolder(spark, output).take_inventory()
+    monkeypatch.delattr("embedmill.sources.shards.list_files")
+    assert names() == {path.name for path in Path(output).iterdir() if path.is_file()}
+
+
 def test_a_folder_of_shards_with_another_prefix_is_resumed(spark, tmp_path, output, model):
     Path(output).mkdir()
     first = [vector_of(f"title{n} text{n}", 4) for n in range(50)]
@@ -257,11 +313,24 @@ def test_a_refresh_after_deletes_leaves_each_position_its_own_vector(
 def test_a_dimension_is_not_added_beside_one_of_another_corpus(spark, output, model):
     build_variants(small_corpus(spark, 50), output, model.embedder(), [2])
     for changed in (small_corpus(spark, 100), small_corpus(spark, 50).replace("text7", "other")):
-        with pytest.raises(ValueError, match="another corpus"):
-            build_variants(changed, output, model.embedder(), [2, 4])
+        for dims in ([2, 4], [4]):
+            with pytest.raises(ValueError, match="another corpus"):
+                build_variants(changed, output, model.embedder(), dims)
     assert model.logged("dim") == [2]
 
 
+def test_publishing_adds_a_dimension_only_along_with_the_others(spark, tmp_path, output, model):
+    build_variants(small_corpus(spark, 50), output, model.embedder(), [2])
+    (record,) = Path(output).glob("corpus-m1-2d/*/_corpus_fingerprint")
+    record.unlink()
+    grown = small_corpus(spark, 60)
+    shards = embed_corpus(grown, f"{tmp_path}/shards", model.embedder(), [2, 4]).shards
+    with pytest.raises(ValueError, match="another corpus"):
+        publish_datasets(grown, shards, output, "m1", [4])
+    both = publish_datasets(grown, shards, output, "m1").datasets
+    assert [rows.count() for rows in both.values()] == [60, 60]
+
+
 def test_a_changed_text_blocks_publishing_until_its_chunk_is_refreshed(
     spark, tmp_path, output, model
 ):
