@@ -3,20 +3,61 @@
 Any tool finds the current release from the dataset's folder alone. It lists `_commits` there, takes
 the greatest name, and drops the digits and the dash at its start. What is left names the folder of
 the release, beside `_commits`, whose Parquet files sort by name in position order.
+
+Each release is a full copy. `_begun` records its name before it is written, so that even after a
+killed run `list_releases` can tell it from anything else. To store only changes, see `history`.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from embedmill.jobs.corpus import FIRST_FREE_FILE, first_free_position
 from embedmill.jobs.embed import embed_corpus
-from embedmill.jobs.publish import DATASET_SCHEMA, IncompleteDataset, attach_vectors, write_dataset
+from embedmill.jobs.publish import (
+    DATASET_SCHEMA,
+    IncompleteDataset,
+    attach_vectors,
+    in_position_order,
+    write_dataset,
+)
 from embedmill.operators.corpus import corpus_fingerprint
 from embedmill.operators.edits import edited_rows
 from embedmill.operators.embedding import Embedder
 from embedmill.scratch import stage
-from embedmill.sizing import broadcast_if_small, task_count
+from embedmill.sizing import broadcast_if_small
 from embedmill.sources import folders
-from embedmill.sources.versions import new_version, read_table, require_version, unused_versions
+from embedmill.sources.versions import (
+    COMMITS,
+    committed,
+    new_version,
+    read_table,
+    require_version,
+    unused_versions,
+)
+
+BEGUN = "_begun"
+
+
+class ReleaseFolder(NamedTuple):
+    """A folder of a dataset; its `state` is "current", "replaced", "aborted" or "foreign"."""
+
+    path: str
+    state: str
+    n_bytes: int
+
+
+def list_releases(spark: SparkSession, dataset: str) -> list[ReleaseFolder]:
+    """Tell what each folder of a dataset is and how much space it takes, whichever run wrote it.
+
+    Replaced ones can be expired once their readers are done, and aborted ones if no run is writing.
+    """
+    finished, begun = committed(spark, dataset), folders.child_names(spark, f"{dataset}/{BEGUN}")
+    states = dict.fromkeys(begun, "aborted") | dict.fromkeys(finished, "replaced")
+    states |= dict.fromkeys(finished[-1:], "current")
+    names = [name for name in folders.child_names(spark, dataset) if name not in (COMMITS, BEGUN)]
+    paths = {f"{dataset}/{name}": states.get(name, "foreign") for name in names}
+    return [ReleaseFolder(path, state, folders.size(spark, path)) for path, state in paths.items()]
 
 
 class Releases:
@@ -60,8 +101,7 @@ class Releases:
         restated = touched.where("NOT deleted AND NOT changed").join(vectors, "pos")
         for part in (restated, self._embedded(touched.where("NOT deleted AND changed"))):
             rows = rows.union(part.select(current.columns))
-        ranges = rows.repartitionByRange(task_count(current), "pos")
-        self._release(ranges.sortWithinPartitions("pos"), first_free)
+        self._release(in_position_order(rows), first_free)
         return True
 
     def remove_replaced(self) -> list[str]:
@@ -85,6 +125,7 @@ class Releases:
 
     def _release(self, ordered: DataFrame, first_free: int) -> None:
         with new_version(self.spark, self.path, settings=self._settings) as folder:
+            folders.create_file(self.spark, f"{self.path}/{BEGUN}/{folder.rpartition('/')[2]}")
             self._written.append(folders.OwnFolder(self.spark, folder))
             write_dataset(ordered, folder, self.dim)
             folders.create_file(self.spark, f"{folder}/{FIRST_FREE_FILE}", str(first_free))

@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes of a file, or of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; fails if there is one already."""
     filesystem, location = _locate(spark, path)

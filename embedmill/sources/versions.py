@@ -68,8 +68,8 @@ def new_version(
 
 def unused_versions(spark: SparkSession, root: str) -> list[str]:
     """List the folders of a table that were replaced or never finished."""
-    in_use = [COMMITS, *committed(spark, root)[-1:]]
-    return [f"{root}/{name}" for name in folders.child_names(spark, root) if name not in in_use]
+    current, names = committed(spark, root)[-1:], folders.child_names(spark, root)
+    return [f"{root}/{name}" for name in names if name not in current and not name.startswith("_")]
 
 
 def write_parquet(

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from embedmill.jobs.publish import IncompleteDataset
-from embedmill.jobs.releases import Releases
+from embedmill.jobs.releases import Releases, list_releases
 from embedmill.sources import versions
 from tests.doubles import RecordingModel, small_corpus, vector_of
 
@@ -65,6 +65,8 @@ def test_a_failure_leaves_the_release_and_only_own_unused_ones_are_removed(
     assert model.logged("inputs").count(["new words"]) == 1
     (dataset / "version-of-another-run").mkdir()
     assert len(versions.unused_versions(spark, releases.path)) == 3
+    sizes = {folder.state: folder.n_bytes for folder in list_releases(spark, releases.path)}
+    assert sizes["aborted"] == sizes["foreign"] == 0 < min(sizes["current"], sizes["replaced"])
     assert releases.remove_replaced() == [f"{dataset}/version-of-another-run"]
     assert len(list(dataset.glob("version-*"))) == 2 and len(load_by_name(dataset)) == 130
 
