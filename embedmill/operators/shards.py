@@ -65,6 +65,17 @@ def newest_vectors(files: DataFrame) -> DataFrame:
     return latest_per_key(shard_vectors(files), ["dim", "pos"], NEWEST_SHARD)
 
 
+def agreed_vectors(files: DataFrame) -> DataFrame:
+    """Tell for each `dim` and `pos` whether all sound shards agree, and give one's `embedding`.
+
+    NaN equals NaN and -0 equals 0. Tasks reduce a position that many shards hold before the
+    shuffle.
+    """
+    positions = shard_vectors(files).withColumn("digest", vector_digest()).groupBy("dim", "pos")
+    is_agreed = (F.min("digest") == F.max("digest")).alias("is_agreed")
+    return positions.agg(F.min_by("embedding", "file_name").alias("embedding"), is_agreed)
+
+
 def expected_shards(
     corpus: DataFrame, dims: Sequence[int], chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
