@@ -30,3 +30,10 @@ def utc_stamp(moment: Column | str) -> Column:
 def _utc_wall_clock(moment: Column | str) -> Column:
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch)
+
+
+def utc_week(moment: str) -> Column:
+    """Number the UTC weeks, which begin on Monday; week 0 holds Thursday, 1 January 1970."""
+    day = 86_400_000_000
+    shifted = f"(unix_micros(`{moment}`) + {3 * day})"
+    return F.expr(f"({shifted} - pmod({shifted}, {7 * day})) DIV {7 * day}")
