@@ -20,8 +20,16 @@ from embedmill.jobs.datasets import (
 )
 from embedmill.jobs.end_to_end import run_all_stages
 from embedmill.jobs.ground_truth import build_ground_truth, export_npy
-from embedmill.jobs.publish import PROBLEMS, IncompleteDataset, build_variants, publish_datasets
-from embedmill.jobs.releases import Releases
+from embedmill.jobs.history import DatasetHistory
+from embedmill.jobs.publish import (
+    PROBLEMS,
+    IncompleteDataset,
+    build_variants,
+    in_position_order,
+    publish_datasets,
+)
+from embedmill.jobs.releases import Releases, list_releases
+from embedmill.jobs.repair import UNSOUND, repair_and_publish
 from embedmill.jobs.shards import EXPORT_CHUNK_SIZE, rechunk_shards
 from embedmill.learning.text_model import N_FEATURES
 from embedmill.models import DigestModel, HostedModel, RetryPolicy
@@ -38,12 +46,12 @@ from embedmill.search.exact import DEFAULT_K
 from embedmill.search.metrics import METRICS
 from embedmill.session import build_session
 from embedmill.sources.bundles import PARTS, Bundle
-from embedmill.sources.corpus_csv import read_corpus_files
+from embedmill.sources.corpus_csv import list_csv, read_corpus_files
 from embedmill.sources.reports import read_report_files
 from embedmill.sources.shards import ShardFolder
 from embedmill.sources.snapshots import read_snapshot, read_vectors
 from embedmill.sources.tables import SCHEMAS
-from embedmill.sources.versions import read_table, require_version, unused_versions, write_table
+from embedmill.sources.versions import read_table, require_version, write_table
 
 # Failures that the user can mend, and that need a message but no traceback.
 REFUSALS = (ValueError, OSError, AnalysisException, IncompleteDataset, RejectedVectors)
@@ -65,6 +73,14 @@ def ingest_csv(spark: SparkSession, args: Arguments) -> None:
     print(f"{rejected.count()} files listed in {args.output}/rejected")
 
 
+def scan_csv(spark: SparkSession, args: Arguments) -> None:
+    """Load one CSV text of any size, or its consecutive pieces, and list the malformed records."""
+    listing = list_csv(spark, args.source)
+    table, faults = corpus_jobs.scan_csv(listing, args.output, strict=args.strict)
+    print(f"{table.count()} rows in {args.output}/table")
+    print(f"{faults.count()} of them listed in {args.output}/faults")
+
+
 def embed(spark: SparkSession, args: Arguments) -> None:
     """Embed a corpus into shards, or resume doing so, and write a run report."""
     corpus, embedder = _corpus(spark, args), _embedder(spark, args)
@@ -90,6 +106,16 @@ def publish(spark: SparkSession, args: Arguments) -> None:
         raise IncompleteDataset(f"missing, unsound and stale shards: see {args.output}/{PROBLEMS}")
 
 
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Publish from damaged or overlapping shards, embedding only rows without a trusted vector."""
+    job = _corpus(spark, args), _shards(spark, args), args.output, _embedder(spark, args)
+    repaired = repair_and_publish(*job, args.dims)
+    print(f"{repaired.unsound.count()} shards listed in {args.output}/{UNSOUND}")
+    for dim, dataset in repaired.datasets.items():
+        counts = sorted(dataset.fillna("published before").groupBy("origin").count().collect())
+        print(f"dimension {dim}: " + ", ".join(f"{n} {origin}" for origin, n in counts))
+
+
 def variants(spark: SparkSession, args: Arguments) -> None:
     """Embed and publish a corpus at several dimensions, repeating none that is finished."""
     built = build_variants(_corpus(spark, args), args.output, _embedder(spark, args), args.dims)
@@ -152,8 +178,31 @@ def republish(spark: SparkSession, args: Arguments) -> None:
     releases = Releases(spark, root or ".", name, _embedder(spark, args), args.dim)
     is_new = releases.apply_edits(read_table(spark, args.edits, SCHEMAS["corpus_edits"]))
     print(f"{'new' if is_new else 'unchanged'} release: {require_version(spark, releases.path)}")
-    for folder in unused_versions(spark, releases.path):
-        print(f"no longer in use: {folder}")
+    show_releases(spark, args)
+
+
+def show_releases(spark: SparkSession, args: Arguments) -> None:
+    """List a dataset's current, replaced and aborted releases, with the space that each takes."""
+    for folder in list_releases(spark, args.dataset.rstrip("/")):
+        print(f"{folder.state:<8} {folder.n_bytes:>15} {folder.path}")
+
+
+def begin_history(spark: SparkSession, args: Arguments) -> None:
+    """Publish a corpus as release 0 of a dataset whose later releases store only their changes."""
+    _history(spark, args).begin(_corpus(spark, args), _embedder(spark, args), args.dim)
+    print(f"{_history(spark, args).load(0).count()} rows in release 0")
+
+
+def extend_history(spark: SparkSession, args: Arguments) -> None:
+    """Add a release for each week of edits that the dataset's history has not seen."""
+    edits = read_table(spark, args.edits, SCHEMAS["corpus_edits"])
+    print(f"new releases: {list(_history(spark, args).apply_edits(edits, _embedder(spark, args)))}")
+
+
+def export_release(spark: SparkSession, args: Arguments) -> None:
+    """Write one release of a history as a plain dataset in position order, for other tools."""
+    rows = write_table(in_position_order(_history(spark, args).load(args.release)), args.output)
+    print(f"{rows.count()} rows in {args.output}")
 
 
 def verify_bundles(spark: SparkSession, args: Arguments) -> None:
@@ -178,6 +227,12 @@ def audit(spark: SparkSession, args: Arguments) -> None:
     audited.groupBy("dim", "status").count().orderBy("dim", "status").show()
 
 
+def inventory(spark: SparkSession, args: Arguments) -> None:
+    """Record the files of a folder that another tool wrote to, so that no job has to list it."""
+    _shards(spark, args).take_inventory()
+    print(f"{_shards(spark, args).files().count()} files in the manifest of {args.shards}")
+
+
 def rechunk(spark: SparkSession, args: Arguments) -> None:
     """Rewrite shards of mixed chunk sizes onto one grid."""
     manifest = rechunk_shards(_shards(spark, args), args.output, args.rows_per_shard)
@@ -236,6 +291,7 @@ OPTIONS = {
     "--shard-prefix": {"help": "what precedes _dim_ in the names of shards; a folder remembers it"},
     "--rows-per-shard": {"type": int, "default": EXPORT_CHUNK_SIZE},
     "--dataset": {"required": True, "help": "published dataset"},
+    "--release": {"type": int, "help": "number of a release; the newest by default"},
     "--id-column": {"default": "pos", "help": "unique integer column; stored order if absent"},
     "--length": {"type": int, "help": "elements in a vector; costs a scan if left out"},
     "--max-vectors": {"type": int, "help": "use only the dataset's first rows"},
@@ -248,7 +304,7 @@ OPTIONS = {
     "--lists": {"required": True, "help": "table of the bundles' neighbour lists"},
     "--tolerance": {"type": float, "default": bundle_jobs.TOLERANCE, "help": "error of a distance"},
     "--npy": {"help": "also export the four matrices as NPY files here"},
-    "--strict": {"action": "store_true", "help": "fail if any vector is not accepted"},
+    "--strict": {"action": "store_true", "help": "fail if any row is not accepted"},
 }
 
 # A command that embeds takes exactly one of these.
@@ -275,13 +331,20 @@ COMMANDS = {
     ground_truth: [*DATASET, *SEARCH, "--order-column", "--metric", "--npy", "--output"],
     run_all: [*SNAPSHOT, *EMBEDDER, "--dim", *SEARCH, "--output"],
     variants: [*CORPUS, *EMBEDDER, "--dims", "--output"],
+    repair: [*CORPUS, *SHARDS, *EMBEDDER, "--dims", "--output"],
     ingest_csv: ["--source", "--output"],
+    scan_csv: ["--source", "--strict", "--output"],
     refresh: [*CORPUS, *EMBEDDER, "--pending-edits", "--revision", "--dims", "--output"],
     merge_edits: [*CORPUS, "--edits", "--output"],
     republish: ["--dataset", "--edits", *EMBEDDER, "--dim"],
+    show_releases: ["--dataset"],
+    begin_history: [*CORPUS, "--dataset", *EMBEDDER, "--dim"],
+    extend_history: ["--dataset", "--edits", *EMBEDDER, "--dim"],
+    export_release: ["--dataset", "--release", "--output"],
     verify_bundles: ["--vectors", "--lists", "--length", "--k", "--tolerance", "--output"],
     recover_ids: ["--vectors", "--dataset", "--length", "--output"],
     audit: [*SHARDS, "--output"],
+    inventory: SHARDS,
     rechunk: [*SHARDS, "--rows-per-shard", "--output"],
     validate: ["--dataset", "--length", "--strict", "--output"],
     train_text_model: [*CORPUS, "--max-dim", "--features", "--output"],
@@ -332,6 +395,11 @@ def _shards(spark: SparkSession, args: Arguments) -> ShardFolder:
     return ShardFolder(spark, args.shards, args.shard_prefix)
 
 
+def _history(spark: SparkSession, args: Arguments) -> DatasetHistory:
+    root, _, name = args.dataset.rstrip("/").rpartition("/")
+    return DatasetHistory(spark, root or ".", name)
+
+
 def _embedder(spark: SparkSession, args: Arguments) -> Embedder:
     retry = RetryPolicy(args.attempts, args.time_limit)
     if args.service:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from embedmill.functions.names import DATASET_FORMAT, dataset_name
 from embedmill.functions.text import model_input
 from embedmill.functions.vectors import element_sum
-from embedmill.jobs import embed, publish
+from embedmill.jobs import embed, publish, repair
 from embedmill.jobs.end_to_end import run_all_stages
+from embedmill.jobs.history import DatasetHistory
 from embedmill.jobs.hosted import embed_hosted
 from embedmill.jobs.releases import Releases
 from embedmill.models import DigestModel, RetryPolicy, UnreliableModel
@@ -253,6 +254,69 @@ REPUBLISH_DATASET_SQL = f"""
 """
 
 
+def dataset_release_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a release for each week of edits, storing only changes; list each row's versions."""
+    dim = 16
+    history = DatasetHistory(spark, _new_output(spark), DATASET_FORMAT % (MODEL.name, dim))
+    history.begin(load(spark, folder, "corpus_rows"), Embedder(MODEL), dim)
+    history.apply_edits(load(spark, folder, "corpus_edits"), Embedder(MODEL))
+    return history.row_history()
+
+
+DATASET_RELEASE_HISTORY_SQL = f"""
+    WITH edits AS (
+        SELECT *, dense_rank() OVER (
+                   ORDER BY date_trunc('week', make_timestamp(epoch_us(edited_at)))) AS release
+        FROM corpus_edits),
+    releases AS (SELECT 0 AS release UNION SELECT release FROM edits),
+    places AS (
+        SELECT *, true AS is_original FROM corpus_rows
+        UNION ALL
+        SELECT (SELECT coalesce(max(pos), -1) FROM corpus_rows)
+                   + row_number() OVER (ORDER BY min((edited_at, edit_id))), _id, NULL, NULL, false
+        FROM edits ANTI JOIN corpus_rows USING (_id) GROUP BY _id),
+    deciding AS (
+        SELECT releases.release, _id, title, text, deleted
+        FROM releases JOIN edits ON edits.release <= releases.release
+        QUALIFY row_number() OVER (
+            PARTITION BY releases.release, _id ORDER BY edited_at DESC, edit_id DESC) = 1),
+    held AS (
+        SELECT pos, release, _id, IF(deleted IS NULL, places.title, deciding.title) AS title,
+               IF(deleted IS NULL, places.text, deciding.text) AS text
+        FROM places JOIN releases ON true LEFT JOIN deciding USING (release, _id)
+        WHERE coalesce(NOT deleted, is_original)),
+    runs AS (
+        SELECT pos, min(release)::INT AS first_release, max(release)::INT AS last_release,
+               _id, title, text
+        FROM (SELECT *, release - row_number() OVER (PARTITION BY pos, title, text ORDER BY release)
+                        AS run FROM held)
+        GROUP BY pos, _id, title, text, run)
+    SELECT *, {sql.digest_vector(16, sql.MODEL_INPUT)} AS embedding FROM runs
+"""
+
+
+def repair_and_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish dimensions 8 and 32, paying only for rows that shards lack or disagree on."""
+    corpus, shards = load(spark, folder, "corpus_rows"), load(spark, folder, "shard_files")
+    job = corpus, ShardTable(shards), _new_output(spark), Embedder(MODEL), [8, 32]
+    datasets = [
+        rows.selectExpr(f"{dim} AS dim", "pos", "_id", "title", "text", "origin", "embedding")
+        for dim, rows in repair.repair_and_publish(*job).datasets.items()
+    ]
+    return reduce(DataFrame.union, datasets)
+
+
+REPAIR_AND_PUBLISH_SQL = f"""
+    WITH stored AS (
+        SELECT dim, pos, arg_min(embedding, file_name) AS vector,
+               IF(min(embedding) = max(embedding), 'reused', 'conflict') AS verdict
+        FROM ({sql.SHARD_VECTORS}) WHERE dim IN (8, 32) GROUP BY dim, pos)
+    SELECT dim, pos, _id, title, text, coalesce(verdict, 'gap') AS origin,
+           IF(verdict = 'reused', vector, {sql.digest_vector("dim", sql.MODEL_INPUT)}) AS embedding
+    FROM (SELECT *, unnest([8, 32]) AS dim FROM corpus_rows) LEFT JOIN stored USING (dim, pos)
+"""
+
+
 def snapshot_to_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
     """Run all four stages on the snapshot, and list the neighbours with their entity ids."""
     snapshot = load(spark, folder, "source_entities")

@@ -1,5 +1,6 @@
 """The commands, in the order in which a user runs them."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -96,12 +97,32 @@ def test_a_dataset_is_republished_and_split_in_a_given_order(spark, tmp_path, ca
     corpus, split = "--corpus {tables}/corpus_rows.parquet", "--order-column pos --test-size 3"
     assert run(f"variants {corpus} {model} --dims 2 --output {{out}}") == 0
     assert run(f"republish {dataset} --edits {{tables}}/corpus_edits.parquet {model} --dim 2") == 0
-    assert capsys.readouterr().out.count("no longer in use") == 1
+    assert len(re.findall(r"(?m)^replaced +[1-9]\d* /", capsys.readouterr().out)) == 1
     assert run(f"ground-truth {dataset} {split} --output {{out}}/truth") == 0
     first = tuples(read_table(spark, f"{tmp_path}/corpus-m1-2d"), "pos")[:3]
     assert tuples(Bundle.open(spark, f"{tmp_path}/truth").part("test"), "id") == first
 
 
+def test_a_scanned_csv_file_is_published_from_a_partial_run(tmp_path, capsys, run):
+    (tmp_path / "in.csv").write_text("header\n" + 'id,5" disk,"two\nlines"\n' * 70 + "a,b,c,d")
+    corpus, shards = "--corpus {out}/corpus/table --model m1 --stand-in", "--shards {out}/shards"
+    assert run("scan-csv --source {out}/in.csv --strict --output {out}/corpus") == 1
+    assert run("scan-csv --source {out}/in.csv --output {out}/corpus") == 0
+    assert run(f"embed {corpus} --dim 2 --nrows 30 --chunk-size 7 --output {{out}}/shards") == 0
+    assert run(f"inventory {shards}") == 0
+    assert run(f"repair {corpus} {shards} --dims 2 --output {{out}}/sets") == 0
+    assert "dimension 2: 41 gap, 30 reused" in capsys.readouterr().out
+
+
+def test_the_first_release_is_exported_after_later_ones(spark, tmp_path, awkward_tables, run):
+    dataset = "--dataset {out}/words --model m1 --stand-in --dim 2"
+    assert run(f"begin-history {dataset} --corpus {{tables}}/corpus_rows.parquet") == 0
+    assert run(f"extend-history {dataset} --edits {{tables}}/corpus_edits.parquet") == 0
+    assert run("export-release --dataset {out}/words --release 0 --output {out}/first") == 0
+    corpus = spark.read.parquet(table_path(awkward_tables, "corpus_rows"))
+    assert tuples(read_table(spark, f"{tmp_path}/first").drop("embedding")) == tuples(corpus)
+
+
 def test_foreign_bundles_are_verified_and_named(capsys, run):
     vectors = "--vectors {tables}/bundle_vectors.parquet --output {out}"
     assert run(f"verify-bundles {vectors}/verdicts --lists {{tables}}/bundle_lists.parquet") == 0
