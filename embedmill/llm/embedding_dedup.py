@@ -1,9 +1,10 @@
 """Near-duplicate vectors, found within the cells of a spherical k-means (Abbas et al., 2023).
 
-Equal vectors are compared only once. The others are dealt to their few nearest cells, since a
-border may run between two near copies; how few is calibrated on pairs that lie exactly at the
-threshold. Where one sample cannot give enough cells, each large cell gets a k-means of its own, so
-cells keep their size as the data grows. Within a cell all cosines are computed, in blocks, and a
+Equal vectors are found by their 128-bit digests alone, and compared only once. The others are
+stored once, in single precision if that loses nothing. They are dealt to their few nearest cells,
+since a border may run between two near copies; how few is calibrated on pairs that lie exactly at
+the threshold. Where one sample cannot give enough cells, each large cell gets a k-means of its own,
+so cells keep their size as the data grows. Within a cell all cosines are computed, in blocks, and a
 cell that a tight cluster keeps crowded is left to `tiles`.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.batches import add_columns, group_values, to_blobs, to_matrix
+from embedmill.functions.vectors import vector_digest
 from embedmill.llm.arrays import unit_rows
 from embedmill.llm.fitting import bounded_sample, lottery, per_worker
 from embedmill.llm.kmeans_tree import KMeansTree
@@ -60,41 +62,42 @@ def embedding_classes(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     usable = VectorSet.of(vectors)
+    rows = _one_row_per_id(usable.rows, vectors).withColumn("digest", vector_digest())
+    is_single = F.col("embedding") == F.col("embedding").cast("array<float>").cast("array<double>")
+    keys = stage(rows.select("vec_id", "digest", is_single.alias("is_single")))
+    all_single = keys.where("NOT is_single").isEmpty()
+    rule = _CosineRule(threshold, np.float32 if all_single else np.float64)
     plan = CellPlan(threshold, recall, cell_rows, max(1, sample_bytes // (8 * usable.dim)))
     cells = plan.fit(directions(usable.sample(sample_bytes)), usable.n_rows)
     shared_cells = per_worker(vectors.sparkSession, lambda: cells)
 
     def deal(batch: pa.RecordBatch) -> list[pa.Array]:
-        units = directions(to_matrix(batch["embedding"]))
-        rows, numbers = shared_cells().deal(units)
-        return [group_values(pa.array(numbers), np.bincount(rows)), to_blobs(units)]
-
-    digest = [F.xxhash64(F.lit(name), "embedding").alias(name) for name in ("high", "low")]
-    rows = stage(one_per_id(usable.rows).select("*", *digest))
-    distinct = rows.groupBy("high", "low", "embedding").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.lit(1).alias("weight")
-    )
+        payloads = to_blobs(to_matrix(batch["embedding"]).astype(rule.blob_type))
+        rows, numbers = shared_cells().deal(rule.units(payloads))
+        return [group_values(pa.array(numbers), np.bincount(rows)), payloads]
+
+    firsts = keys.groupBy("digest").agg(F.min("vec_id").alias("first"), F.count("*").alias("n"))
+    repeats = broadcast_if_small(firsts.where("n > 1"))
+
+    def with_node(side: DataFrame) -> DataFrame:
+        known = lookup(side, repeats, ["digest"], salt_by=["vec_id"], how="left")
+        return known.withColumn("node", F.coalesce("first", "vec_id"))
+
+    distinct = with_node(rows).where("node = vec_id")
+    distinct = distinct.selectExpr("node", "coalesce(n, 1) AS copies", "1 AS weight", "embedding")
     dealt = "groups array<bigint>, payload binary"
     members = stage(add_columns(distinct, deal, dealt, consumes=["embedding"]))
-    while (divided := _divide_large_cells(members, plan)) is not None:
+    while (divided := _divide_large_cells(members, plan, rule)) is not None:
         members = divided
     block_rows = max(1, min(block_rows, BLOCK_BYTES // (8 * usable.dim)))
-    links = link_groups(members, _CosineRule(threshold), block_rows, block_rows)
-    classes = members.join(links, "node", "left").select(
-        "high",
-        "low",
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component"),
-    )
-    keyed = rows.drop("embedding")
-    classed = lookup(keyed, stage(classes), ["high", "low"], salt_by=["vec_id"])
+    links = broadcast_if_small(link_groups(members, rule, block_rows, block_rows))
+    classed = lookup(with_node(keys), links, ["node"], salt_by=["vec_id"], how="left")
     everyone = vectors.select(F.col("vec_id").cast("bigint")).where("vec_id IS NOT NULL")
-    component = F.coalesce("component", "vec_id")
-    return everyone.join(classed, "vec_id", "left").select(
+    return everyone.join(classed, "vec_id", "left").selectExpr(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
+        "coalesce(n_links, 0) + coalesce(n - 1, 0) AS n_links",
+        "coalesce(component, node, vec_id) AS component_id",
+        "coalesce(component, node, vec_id) = vec_id AS kept",
     )
 
 
@@ -155,7 +158,18 @@ class CellPlan:
         return cells
 
 
-def _divide_large_cells(members: DataFrame, plan: CellPlan) -> DataFrame | None:
+def _one_row_per_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Do as `one_per_id`, but shuffle only the vectors whose id occurs twice in `ids`."""
+    repeated = broadcast_if_small(ids.groupBy("vec_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return rows
+    several, single = (rows.join(repeated, "vec_id", how) for how in ("left_semi", "left_anti"))
+    return single.union(one_per_id(several))
+
+
+def _divide_large_cells(
+    members: DataFrame, plan: CellPlan, rule: "_CosineRule"
+) -> DataFrame | None:
     """Replace oversized cells by the cells of their own k-means; None if that helps with none."""
     placed = members.select("node", "payload", F.explode("groups").alias("cell"))
     counts = placed.groupBy("cell").agg(F.count("*").alias("n_rows"))
@@ -164,14 +178,14 @@ def _divide_large_cells(members: DataFrame, plan: CellPlan) -> DataFrame | None:
         return None
 
     def fit(drawn: pa.Table) -> pa.Table:
-        sample = to_matrix(drawn.sort_by("ticket")["payload"])
+        sample = rule.units(drawn.sort_by("ticket")["payload"])
         cells = plan.fit(sample, drawn["n_rows"][0].as_py())
         halves_the_work = 2 * np.sum(np.bincount(cells.deal(sample)[1]) ** 2) < len(sample) ** 2
         own = drawn.select(["cell", "n_rows"])[:1]
         return own.append_column("cells", [[cloudpickle.dumps(cells)]])[: int(halves_the_work)]
 
     def deal(part: pa.Table, fitted: pa.Table) -> pa.Table:
-        rows, leaves = pickle.loads(fitted["cells"][0].as_py()).deal(to_matrix(part["payload"]))
+        rows, leaves = pickle.loads(fitted["cells"][0].as_py()).deal(rule.units(part["payload"]))
         return part.select(["node", "cell"]).take(rows).append_column("leaf", [leaves])
 
     inside = lookup(placed, large, ["cell"], salt_by=["node"])
@@ -197,13 +211,18 @@ def _divide_large_cells(members: DataFrame, plan: CellPlan) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class _CosineRule:
-    """The `tiles.Similarity` of unit vectors."""
+    """The `tiles.Similarity` of vectors that are blobs of `blob_type`."""
 
     threshold: float
+    blob_type: type
+
+    def units(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Return the directions in double precision."""
+        return directions(to_matrix(vectors, self.blob_type).astype(np.float64))
 
     def find_links(self, vectors: pa.Array, n_first: int) -> Iterator[tuple[int, np.ndarray]]:
         """Compare each row with the rows of the first block that precede it."""
-        units = to_matrix(vectors)
+        units = self.units(vectors)
         for start in range(n_first % len(units), len(units), PRODUCT_ROWS):
             end = start + PRODUCT_ROWS
             cosines = units[start:end] @ units[: min(end, n_first)].T
@@ -213,9 +232,9 @@ class _CosineRule:
 
     def centre(self, vectors: pa.Array) -> bytes:
         """Return the direction of the medians, which a few strays in the cell do not move."""
-        return unit_rows(np.median(to_matrix(vectors), axis=0)).tobytes()
+        return unit_rows(np.median(self.units(vectors), axis=0)).tobytes()
 
-    def is_central(self, vector: bytes, centre: bytes) -> bool:
-        """Tell whether the angle is, beyond rounding, less than half of that which links."""
-        cosine = np.frombuffer(vector) @ np.frombuffer(centre)
-        return cosine > math.sqrt((1 + self.threshold) / 2) + 1e-12
+    def are_central(self, vectors: pa.Array, centre: bytes) -> np.ndarray:
+        """Tell where the angle is, beyond rounding, less than half of that which links."""
+        cosines = self.units(vectors) @ np.frombuffer(centre)
+        return cosines > math.sqrt((1 + self.threshold) / 2) + 1e-12

@@ -199,11 +199,13 @@ class _Rule:
         shingles, counts = np.unique(flat_bytes(sets)[0].view(np.uint64), return_counts=True)
         return shingles[2 * counts > len(sets)].tobytes()
 
-    def is_central(self, shingles: bytes, centre: bytes) -> bool:
-        """Tell whether the Jaccard distance, a metric, is at most half of that which links."""
-        own, other = (np.frombuffer(blob, np.uint64) for blob in (shingles, centre))
-        n_shared = len(np.intersect1d(own, other, assume_unique=True))
-        return 2 * n_shared >= (1 + self.threshold) * (len(own) + len(other) - n_shared)
+    def are_central(self, sets: pa.Array, centre: bytes) -> np.ndarray:
+        """Tell where the Jaccard distance, a metric, is at most half of that which links."""
+        (data, offsets), other = flat_bytes(sets), np.frombuffer(centre, np.uint64)
+        is_shared = pc.is_in(data.view(np.uint64), pa.array(other)).to_numpy(zero_copy_only=False)
+        n_shared = np.diff(offsets_of(is_shared)[offsets // 8])
+        n_all, least = np.diff(offsets // 8) + len(other) - n_shared, (1 + self.threshold) / 2
+        return n_shared * least.denominator >= n_all * least.numerator
 
 
 def _answer(questions: pa.Table) -> pa.Table:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embedmill.batches import add_columns
+from embedmill.batches import add_columns, split_by
 from embedmill.llm.arrays import owners
 from embedmill.llm.components import connected_components
 from embedmill.llm.fitting import lottery
@@ -42,8 +42,8 @@ class Similarity(Protocol):
     def centre(self, payloads: pa.Array) -> bytes:
         """Return a payload in the middle of these."""
 
-    def is_central(self, payload: bytes, centre: bytes) -> bool:
-        """Tell whether a payload is so near a centre that it links to every other that is."""
+    def are_central(self, payloads: pa.Array, centre: bytes) -> np.ndarray:
+        """Tell which payloads are so near a centre that they link to every other that is."""
 
 
 def link_groups(
@@ -96,9 +96,12 @@ def _find_cliques(members: DataFrame, heavy: DataFrame, similarity: Similarity)
         centre = similarity.centre(some["payload"].combine_chunks())
         return pa.table({"group": some["group"][:1], "centre": [centre]})
 
-    def measure(batch: pa.RecordBatch) -> list[list[bool]]:
-        pairs = zip(batch["payload"], batch["centre"])
-        return [[similarity.is_central(own.as_py(), centre.as_py()) for own, centre in pairs]]
+    def measure(batch: pa.RecordBatch) -> list[np.ndarray]:
+        is_central = np.zeros(len(batch), bool)
+        for _, own in split_by(batch.append_column("row", np.arange(len(batch))), "group"):
+            centre = own["centre"][0].as_py()
+            is_central[own["row"].to_numpy()] = similarity.are_central(own["payload"], centre)
+        return [is_central]
 
     centres = sample.groupBy("group").applyInArrow(find_centre, "group bigint, centre binary")
     beside = lookup(_by_group(members), broadcast_if_small(centres), ["group"], salt_by=["node"])

@@ -10,7 +10,7 @@ from embedmill.llm.kmeans_tree import KMeansTree
 from embedmill.llm.queries import nearest_vectors
 from embedmill.llm.tree_search import TreeIndex
 from tests.brute_force import assert_strictly_ordered, columns_by_rank, unit
-from tests.doubles import tuples
+from tests.doubles import final_plan, tuples
 from tests.llm.inputs import smallest_reachable, vectors
 
 NAN, INF = float("nan"), float("inf")
@@ -125,6 +125,17 @@ def test_cells_that_one_sample_leaves_too_large_are_divided_again(spark, monkeyp
     assert seen[0].selectExpr("explode(groups)").distinct().count() > 500
 
 
+@pytest.mark.parametrize("kind, n_bytes", [(np.float32, 4), (np.float64, 8)])
+def test_distinct_vectors_are_stored_once_in_their_own_precision(spark, monkeypatch, kind, n_bytes):
+    staged, stage = [], embedding_dedup.stage
+    monkeypatch.setattr(embedding_dedup, "stage", lambda rows: staged.append(rows) or stage(rows))
+    matrix = np.tile(clustered(100, 50, 0.03).astype(kind).astype(float), (3, 1))
+    assert tuples(embedding_classes(vectors(spark, matrix))) == plain_classes(matrix)
+    (stored,) = [rows for rows in staged if {"embedding", "payload"} & set(rows.columns)]
+    assert stored.selectExpr("sum(length(payload))").first()[0] == 100 * 16 * n_bytes
+    assert "Exchange hashpartitioning" not in final_plan(stored)
+
+
 def test_unusable_vectors_are_kept_and_rows_of_one_id_are_one_vector(spark):
     rows = [[1e-200, 0.0], [1e200], [1.0, 0.1], [1.0, 0.1], [-1.0, 0.0], [1.0, 0.0], *UNUSABLE * 2]
     others = range(10, 10 + 2 * len(UNUSABLE))
