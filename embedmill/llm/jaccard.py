@@ -1,8 +1,7 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Distinct texts are dealt into packs of a few megabytes, so that copies are handled once.
-2. Each pack asks how frequent its shingles are in all packs. It names each shingle once, which
-   keeps a shingle that is in every document from overloading the task that counts it.
+2. Each pack asks how frequent its shingles are in all packs, in a few messages (`frequencies`).
 3. Two similar texts must share one of the rarest shingles of each, their prefix. Most prefixes
    hold only shingles that no other text has, and those texts are done.
 4. The others meet in groups, one for each smallest text that has a shingle in its prefix. There an
@@ -25,16 +24,14 @@ from pyspark.sql import functions as F
 
 from embedmill.llm.arrays import offsets_of, owners
 from embedmill.llm.divide_skip import similar_sets
-from embedmill.llm.texts import cut_bytes, flat_bytes, shingle_sets, whole_text
+from embedmill.llm.frequencies import MESSAGE, Butterfly
+from embedmill.llm.texts import flat_bytes, shingle_sets, whole_text
 from embedmill.llm.tiles import link_groups
 from embedmill.operators.joins import lookup
 from embedmill.scratch import stage
 from embedmill.sizing import MIB, broadcast_if_small
 
 PACK_BYTES = 4 * MIB
-# Shingles are counted in this many slots for each pack. Those that share a slot seem more frequent
-# to everyone, which can lengthen the search but not change its result.
-SLOT_BITS = 23
 BLOCK_SHINGLES = 1 << 19
 SMALLEST_BLOCK = 1 << 14
 # What a text adds to a pack in bytes, or to a block in shingles, however short it is.
@@ -118,14 +115,12 @@ def _digest(text: Column | str) -> Column:
 def _sets_with_prefixes(docs: DataFrame, rule: "_Rule", n_bytes: int) -> DataFrame:
     """Return `SETS` for each distinct text; prefix and shingles are null if it can have no link."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_packs = max(cores, math.ceil(n_bytes / PACK_BYTES))
-    pack = F.pmod(F.xxhash64("text"), F.lit(n_packs)).alias("pack")
+    network = Butterfly.spanning(max(cores, math.ceil(n_bytes / PACK_BYTES)))
+    pack = F.pmod(F.xxhash64("text"), F.lit(network.n_nodes)).alias("pack")
     packs = docs.groupBy(pack).agg(F.collect_set("text").alias("texts")).groupBy("pack")
-    message = "pack bigint, counter bigint, content binary"
-    questions = packs.applyInArrow(lambda pack: rule.ask(pack, n_packs), message)
-    answers = questions.groupBy("counter").applyInArrow(_answer, message)
-    return packs.cogroup(answers.groupBy("pack")).applyInArrow(
-        lambda pack, answered: rule.choose_prefixes(pack, answered), SETS
+    questions = packs.applyInArrow(lambda pack: rule.ask(pack, network), MESSAGE)
+    return packs.cogroup(network.answer(questions)).applyInArrow(
+        lambda pack, answers: rule.choose_prefixes(pack, answers, network), SETS
     )
 
 
@@ -152,24 +147,16 @@ class _Rule:
     shingle_words: int
     threshold: Fraction
 
-    def ask(self, pack: pa.Table, n_counters: int) -> pa.Table:
-        """Send each counter the slot and the count of the pack's shingles in its range."""
+    def ask(self, pack: pa.Table, network: Butterfly) -> pa.Table:
+        """Ask about all shingles of a pack."""
         shingles, _ = shingle_sets(pack["texts"][0].values, self.shingle_words)
-        distinct, counts = np.unique(shingles, return_counts=True)
-        slots = (distinct % (1 << SLOT_BITS)).astype(np.uint32)
-        entries = slots << 8 | np.minimum(counts, 255).astype(np.uint32)
-        ranges = ((distinct >> 32) * n_counters >> 32).view(np.int64)
-        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-        offsets = np.append(starts, len(entries)) * entries.itemsize
-        packs = np.full(len(starts), pack["pack"][0].as_py())
-        return _messages(packs, ranges[starts], entries.view(np.uint8), offsets)
-
-    def choose_prefixes(self, pack: pa.Table, answers: pa.Table) -> pa.Table:
+        return network.ask(pack["pack"][0].as_py(), shingles)
+
+    def choose_prefixes(self, pack: pa.Table, answers: pa.Table, network: Butterfly) -> pa.Table:
         """Order each text's shingles by the answers, and keep the shared part of its prefix."""
         texts = pack["texts"][0].values
         shingles, sizes = shingle_sets(texts, self.shingle_words)
-        ranks, _ = flat_bytes(answers.sort_by("counter")["content"].combine_chunks())
-        ranks = ranks[np.unique(shingles, return_inverse=True)[1]]
+        ranks = network.ranks(shingles, answers)
         n_unshared = np.bincount(owners(sizes)[ranks == 0], minlength=len(sizes))
         smallest_partners = -(sizes * self.threshold.numerator // -self.threshold.denominator)
         prefix_sizes = np.minimum(sizes, sizes - smallest_partners + 1)
@@ -206,18 +193,3 @@ class _Rule:
         n_shared = np.diff(offsets_of(is_shared)[offsets // 8])
         n_all, least = np.diff(offsets // 8) + len(other) - n_shared, (1 + self.threshold) / 2
         return n_shared * least.denominator >= n_all * least.numerator
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Answer each shingle with one byte that grows with its frequency and is 0 if it is unique."""
-    data, offsets = flat_bytes(questions["content"].combine_chunks())
-    entries = data.view(np.uint32)
-    slots, totals = entries >> 8, np.zeros(1 << SLOT_BITS, np.uint32)
-    np.add.at(totals, slots, entries & 0xFF)
-    ranks = np.ceil(4 * np.log2(totals[slots])).astype(np.uint8)
-    return _messages(questions["pack"], questions["counter"], ranks, offsets // entries.itemsize)
-
-
-def _messages(packs, counters, data: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    content = pc.cast(cut_bytes(data, offsets, pa.large_binary()), pa.binary())
-    return pa.table({"pack": packs, "counter": counters, "content": content})

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from embedmill.llm import jaccard
+from embedmill.llm import frequencies, jaccard
 from embedmill.llm.arrays import offsets_of
 from embedmill.llm.components import connected_components
 from embedmill.llm.divide_skip import merge_skip, similar_sets
@@ -91,7 +91,8 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 def test_they_hold_with_tiny_packs_tiles_and_counters_and_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "PACK_BYTES", 50_000)
-    monkeypatch.setattr(jaccard, "SLOT_BITS", 6)
+    monkeypatch.setattr(frequencies, "SLOT_BITS", 6)
+    monkeypatch.setattr(frequencies, "FAN_OUT", 8)
     monkeypatch.setattr(joins, "SKEW_MATTERS_BYTES", 0)
     monkeypatch.setattr(joins, "will_broadcast", lambda _: False)
     monkeypatch.setattr("embedmill.sizing.BROADCAST_BYTES", 0)
