@@ -107,7 +107,7 @@ def read_token_files(spark: SparkSession, root: str, *, as_bytes: bool = False)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            file = TokenFile(Files().read(f"{folder}/{entry['file_name']}")[0])
+            file = TokenFile(Files().open(f"{folder}/{entry['file_name']}"))
             cuts = np.flatnonzero(np.diff(file.offsets[:-1] // IDS_PER_BATCH, prepend=-1))
             for first, end in zip(cuts, [*cuts[1:], len(file.doc_ids)]):
                 offsets = file.offsets[first : end + 1]
@@ -126,23 +126,28 @@ def read_token_files(spark: SparkSession, root: str, *, as_bytes: bool = False)
 
 
 class TokenFile:
-    """The content of one file. Document i has the ids from `offsets[i]` to `offsets[i + 1]`."""
+    """An open file. Document i has the ids from `offsets[i]` to `offsets[i + 1]`.
 
-    def __init__(self, content: bytes):
-        if len(content) < FOOTER.itemsize or not content.endswith(MAGIC):
+    Only the footer and the index are read at once, and later only the blocks that are asked for.
+    """
+
+    def __init__(self, source: pa.NativeFile):
+        footer_start = source.size() - FOOTER.itemsize
+        footer = source.read_at(FOOTER.itemsize, footer_start) if footer_start >= 0 else b""
+        if not footer.endswith(MAGIC):
             raise ValueError("this is not a complete token file")
-        n_blocks, n_docs, _ = np.frombuffer(content[-FOOTER.itemsize :], FOOTER)[0]
-        n_entries = n_blocks + 2 * n_docs
-        index_start = len(content) - FOOTER.itemsize - 8 * n_entries
-        index = np.frombuffer(content, "<i8", n_entries, index_start).copy()
-        self._block_starts, self.doc_ids, ends = np.split(index, [n_blocks, n_blocks + n_docs])
+        n_blocks, n_docs, _ = np.frombuffer(footer, FOOTER)[0]
+        index_start = footer_start - 8 * (n_blocks + 2 * n_docs)
+        index = np.frombuffer(source.read_at(footer_start - index_start, index_start), "<i8")
+        block_starts, self.doc_ids, ends = np.split(index, [n_blocks, n_blocks + n_docs])
+        self._source, self._block_starts = source, np.append(block_starts, index_start)
         self.offsets = np.append(0, ends)
-        self._data = np.frombuffer(content, np.uint8)
 
     def ids(self, start: int, end: int) -> np.ndarray:
-        """Return a stretch of the ids; only the blocks that hold it are unpacked."""
-        blocks = self._block_starts[start // BLOCK : -(-end // BLOCK)]
-        return unpack_blocks(self._data, blocks)[start % BLOCK :][: end - start]
+        """Return a stretch of the ids; only the blocks that hold it are fetched and unpacked."""
+        bounds = self._block_starts[start // BLOCK : -(-end // BLOCK) + 1]
+        data = np.frombuffer(self._source.read_at(bounds[-1] - bounds[0], bounds[0]), np.uint8)
+        return unpack_blocks(data, bounds[:-1] - bounds[0])[start % BLOCK :][: end - start]
 
 
 class _OpenFile:

@@ -79,11 +79,25 @@ def test_odd_and_repeated_rows_are_stored_in_order_over_many_files(spark, output
 
     stream = [number for *_, own in expected for number in own]
     for entry in manifest:
-        file = TokenFile(next(Path(output).rglob(entry.file_name)).read_bytes())
+        file = TokenFile(pa.OSFile(str(next(Path(output).rglob(entry.file_name)))))
         start, end = entry.n_tokens // 3, entry.n_tokens - 1
         assert file.ids(start, end).tolist() == stream[entry.start + start : entry.start + end]
 
 
+def test_a_loader_fetches_only_the_index_and_the_blocks_it_needs(spark, output, tokenizer_path):
+    class CountingReader(pa.BufferReader):
+        def read_at(self, n_bytes, offset):
+            fetched.append(n_bytes)
+            return super().read_at(n_bytes, offset)
+
+    write_token_files(documents(spark, ODD_TEXTS[-1:]), output, tokenizer_path, 2)
+    content, fetched = next(Path(output).rglob("*.pfor")).read_bytes(), []
+    ((*_, expected),) = plain_rows(tokenizer_path, [0], ODD_TEXTS[-1:])
+    file = TokenFile(CountingReader(content))
+    assert file.ids(90_000, 92_048).tolist() == expected[90_000:92_048]
+    assert sum(fetched) < len(content) / 10
+
+
 def test_a_task_that_is_lost_after_its_first_file_leaves_no_trace(
     spark, monkeypatch, output, tokenizer_path
 ):
@@ -104,7 +118,7 @@ def test_a_rerun_replaces_the_files_even_by_none(spark, output, tokenizer_path):
         write_token_files(documents(spark, texts), output, tokenizer_path, 2)
     assert read_token_files(spark, output).isEmpty()
     with pytest.raises(ValueError, match="complete"):
-        TokenFile(next(Path(output).rglob("*.pfor")).read_bytes()[:-1])
+        TokenFile(pa.BufferReader(next(Path(output).rglob("*.pfor")).read_bytes()[:-1]))
 
 
 def test_the_query_lists_what_the_tokenizer_gives(spark, sample_tables, run_sql, tokenizer_path):
