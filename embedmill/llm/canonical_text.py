@@ -70,7 +70,8 @@ def with_lines(texts: DataFrame) -> DataFrame:
     lines = F.when(may_claim, F.regexp_replace(text, CLAIM, "\n")).otherwise(text)
     lines = F.regexp_replace(F.regexp_replace(lines, CLAUSE_NUMBER, "$1"), IGNORED_CHARACTERS, "")
     texts = texts.withColumn("text", _replaced(lowered, {"\r\n": "\n", "\r": "\n", "&": "and"}))
-    return texts.withColumn("lines", _replaced(lines, {RESERVATION: f"\n{RESERVATION}\n"})).drop(text)
+    lines = _replaced(lines, {RESERVATION: f"\n{RESERVATION}\n"})
+    return texts.withColumn("lines", lines).drop("text")
 
 
 def with_form(rows: DataFrame, lines: str) -> DataFrame:
@@ -79,7 +80,8 @@ def with_form(rows: DataFrame, lines: str) -> DataFrame:
     Rights are reserved as part of a claim, so that phrase counts only where it stands alone.
     """
     form = F.col("form")
-    slots = "|".join(f"(?<={start}).{{1,{HOLDER_LETTERS}}}?(?={end})" for start, end in HOLDER_SLOTS)
+    holder = f".{{1,{HOLDER_LETTERS}}}?"
+    slots = "|".join(f"(?<={start}){holder}(?={end})" for start, end in HOLDER_SLOTS)
     # Each step is a projection of its own, or a condition would repeat all the work before it.
     for step in (
         _replaced(F.col(lines), {"\n": "", **SPELLINGS}),

@@ -45,10 +45,10 @@ COUNTS = "lang string, source string, term string, n bigint, n_docs bigint"
 class SourceAudit:
     """The term shares of all groups of a table of `text`, `lang` and `source`.
 
-    Terms are the runs of ASCII letters and of any characters beyond ASCII, with only A to Z lowered.
-    A language's vocabulary are the terms in at least `min_docs` of its rows. Texts count in full,
-    however long, and a repeated row counts each time. Nulls are read as empty strings, and a group
-    takes part even if it has no term.
+    Terms are the runs of ASCII letters and of any characters beyond ASCII, with only A to Z
+    lowered. A language's vocabulary are the terms in at least `min_docs` of its rows. Texts count
+    in full, however long, and a repeated row counts each time. Nulls are read as empty strings, and
+    a group takes part even if it has no term.
     """
 
     def __init__(self, docs: DataFrame, *, min_docs: int = 3):

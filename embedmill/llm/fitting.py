@@ -51,7 +51,7 @@ def sample_labels(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def sum_of_tasks(rows: DataFrame, count: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
-    """Add up the `size` integers that `count` makes of each partition, in two steps of many tasks."""
+    """Add up the `size` integers that `count` makes of each partition, in two steps."""
 
     def emit(batches: Batches) -> Batches:
         yield pa.record_batch({"counts": to_blobs(count(batches)[None])})

@@ -157,7 +157,7 @@ NOTICE_NAMES = {
 
 
 def long_texts() -> Iterator[tuple[str, str]]:
-    """Yield each licence of the folder `long_licenses`: as it is, on one line, and its terms alone."""
+    """Yield each licence in `long_licenses`: as it is, on one line, and its terms alone."""
     for file in resources.files(__package__).joinpath("long_licenses").iterdir():
         text = file.read_text("utf-8")
         terms, end, _ = text.partition(END_OF_TERMS)

@@ -30,8 +30,8 @@ def scan_licenses(
     """Return `doc_id`, the text's canonical `digest`, its `license` and its `notices`, per id.
 
     `license` names the licence that the entire text is, which is then its only notice. For other
-    texts it is null, and `notices` are the sorted names of all licences that a passage, paragraph or
-    line of the text is. `known` has the columns `license` and `text`, and defaults to
+    texts it is null, and `notices` are the sorted names of all licences that a passage, paragraph
+    or line of the text is. `known` has the columns `license` and `text`, and defaults to
     `known_licenses`; if two of its texts are the same in canonical form, the first name by code
     point wins. It is an error if more than `max_long_licenses` of them are long.
 

@@ -43,7 +43,8 @@ LINK_LABELS = (
 # Phrases that mark a short line as the furniture of a web page.
 BOILERPLATE_PHRASES = (
     "all rights reserved", "cookie policy", "enable javascript", "lorem ipsum", "privacy policy",
-    "subscribe to our newsletter", "terms of service", "terms of use", "use cookies", "uses cookies",
+    "subscribe to our newsletter", "terms of service", "terms of use", "use cookies",
+    "uses cookies",
 )
 RULES = ("navigation", "boilerplate", "punctuation")
 FINDINGS = (
@@ -67,8 +68,8 @@ class LineRules:
       counting one that ends it; or it has under `fragment_words` words and ends no sentence; or it
       has more and holds no sentence mark at all.
 
-    Before any cleaning, a document fails the base test if it has under `min_words` words, or if over
-    `max_repeat_percent` of them lie in windows of `window_words` that it holds more than once.
+    Before any cleaning, a document fails the base test if it has under `min_words` words, or if
+    over `max_repeat_percent` of them lie in windows of `window_words` that it holds more than once.
     """
 
     menu_words: int = 4
@@ -168,7 +169,8 @@ class _Lines:
 
     def word_codes(self) -> np.ndarray:
         """Return a number for each word in turn, which is the same for equal words."""
-        words = cut_bytes(self._data[self._in_word], offsets_of(self._word_bytes), pa.large_binary())
+        offsets = offsets_of(self._word_bytes)
+        words = cut_bytes(self._data[self._in_word], offsets, pa.large_binary())
         return pc.dictionary_encode(words).indices.to_numpy()
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
@@ -187,7 +189,8 @@ def repeated_words(codes: np.ndarray, n_words: np.ndarray, window: int) -> np.nd
     """Count each text's words that lie in a window of words that it holds more than once.
 
     Windows start as one class for each text and are split by one more word at a time. Those that
-    are alone in their class drop out, so nothing is hashed and ordinary text is done in a few steps.
+    are alone in their class drop out, so nothing is hashed and ordinary text is done in a few
+    steps.
     """
     text = owners(n_words)
     starts = np.flatnonzero(np.arange(len(codes)) + window <= offsets_of(n_words)[1:][text])

@@ -172,7 +172,7 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rule_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove each document's menus, boilerplate and noise, and tell whether enough of it is left."""
+    """Remove each document's menus, boilerplate and noise, and tell whether enough is left."""
     findings = LineRules().inspect(load_documents(spark, folder))
     return findings.withColumn("clean_crc32", F.crc32("clean_text")).drop("clean_text")
 

@@ -1,11 +1,11 @@
 """Toxicity scores by a vote of the nearest labelled examples under TF-IDF cosine.
 
 Every word of the examples is a term. As a few words make a text toxic, while plain TF-IDF finds
-texts on the same subject, each IDF is multiplied by a *stress* that grows with how surely the labels
-tie the word to toxicity (supervised term weighting; Debole and Sebastiani, 2003). The nearest
-examples are found exactly in a block-max inverted index that is broadcast, so no text is shuffled.
-Their votes are weighted by distance and turned into probabilities by a logistic curve, which is
-fitted to the examples' leave-one-out votes.
+texts on the same subject, each IDF is multiplied by a *stress* that grows with how surely the
+labels tie the word to toxicity (supervised term weighting; Debole and Sebastiani, 2003). The
+nearest examples are found exactly in a block-max inverted index that is broadcast, so no text is
+shuffled. Their votes are weighted by distance and turned into probabilities by a logistic curve,
+which is fitted to the examples' leave-one-out votes.
 """
 
 from collections.abc import Iterator
@@ -101,10 +101,10 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from `labels`, whose `label` is 1 for a toxic `doc_id` and 0 for a clean one.
 
-        Labelled documents are drawn whole, by the hash of their id, until they number `max_examples`
-        or their word counts fill `max_example_bytes`; the rarer label gets up to half of the places.
-        These two bound the model. Document frequencies are counted over all of `docs`. Null labels
-        and labels of unknown documents are ignored.
+        Labelled documents are drawn whole, by the hash of their id, until they number
+        `max_examples` or their word counts fill `max_example_bytes`; the rarer label gets up to
+        half of the places. These two bound the model. Document frequencies are counted over all of
+        `docs`. Null labels and labels of unknown documents are ignored.
         """
         examples = Examples.draw(docs, labels, max_examples, max_example_bytes)
         counts = _document_frequencies(docs, examples.words)
@@ -190,7 +190,8 @@ class Examples:
         fitting = firsts.select("key", so_far.alias("total")).where(F.col("total") <= max_bytes)
         chosen = counted.withColumn("key", key).join(F.broadcast(fitting), "key", "left_semi")
         top_word = "get(words, int(array_position(counts, array_max(counts))) - 1) AS top_word"
-        rows = chosen.dropDuplicates(["key"]).selectExpr("key.*", "label", "words", "counts", top_word)
+        rows = chosen.selectExpr("key.*", "label", "words", "counts", top_word)
+        rows = rows.dropDuplicates(["doc_id", "content"])
         order = [(name, "ascending") for name in ("label", "top_word", "doc_id", "content")]
         return cls.of(rows.toArrow().sort_by(order), np.array(sizes))
 
@@ -198,12 +199,12 @@ class Examples:
     def of(cls, rows: pa.Table, n_labelled: np.ndarray) -> "Examples":
         """Read `doc_id`, `label`, `words` and `counts`, drawn from `n_labelled` of each label."""
         labels, flat = rows["label"].to_numpy(), pc.list_flatten(rows["words"])
-        words = flat.unique().sort()
+        words = flat.unique().sort().cast(pa.large_string())
         example = owners(pc.list_value_length(rows["words"]).to_numpy())
         entries = pc.index_in(flat, words).to_numpy(), pc.list_flatten(rows["counts"]).to_numpy()
         stands_for = n_labelled[labels] / np.bincount(labels)[labels]
         counts = SparseRows(len(rows), example, *entries)
-        return cls(rows["doc_id"].to_numpy(), labels, stands_for, words.cast("large_string"), counts)
+        return cls(rows["doc_id"].to_numpy(), labels, stands_for, words, counts)
 
     def lifts(self) -> np.ndarray:
         """Return each word's lift, from the Wilson lower bound of its share of toxic examples."""

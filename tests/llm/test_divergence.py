@@ -29,9 +29,10 @@ def plain_report(rows, n_terms):
     groups, report = [group for group in counts if group[1] is not None], []
     for lang, source in groups:
         p, q = shares(lang, source), shares(lang, None)
-        others = {item: shares(lang, item) for own, item in groups if own == lang and item != source}
+        others = {i: shares(lang, i) for own, i in groups if own == lang and i != source}
         pairs = {item: sum((p[t] - r[t]) ** 2 // r[t] for t in p) for item, r in others.items()}
-        terms = {t: (p[t] - q[t]) ** 2 // q[t] for t in p if counts[lang, source][t] and p[t] > q[t]}
+        overused = [t for t in p if counts[lang, source][t] and p[t] > q[t]]
+        terms = {t: (p[t] - q[t]) ** 2 // q[t] for t in overused}
         for part, values, limit in (("pair", pairs, None), ("term", terms, n_terms)):
             order = sorted(values, key=lambda item: (-values[item], item.encode()))[:limit]
             report += [(lang, source, part, i, values[i], n) for n, i in enumerate(order, 1)]
@@ -71,7 +72,8 @@ def test_the_shape_of_the_cells_changes_nothing(spark, rows, block_groups, slice
 
 def test_shares_stay_exact_for_counts_in_the_trillions(spark):
     counts = [9_223_372_034, 9_223_372_035, 9_223_372_036, 1_234_567_890_123]
-    large = spark.createDataFrame([(n, 2 * 10**13, 7) for n in counts], "n long, total long, n_terms long")
+    rows = [(n, 2 * 10**13, 7) for n in counts]
+    large = spark.createDataFrame(rows, "n long, total long, n_terms long")
     expected = [(1 + 10**9 * (n + 1) // (2 * 10**13 + 7),) for n in counts]
     assert tuples(large.select(divergence._share("n", "total").alias("p"))) == expected
 

@@ -64,7 +64,8 @@ def test_the_scan_equals_a_plain_lookup_of_generated_documents(spark):
         parts = {*map(plain_form, [*text.split("\n"), *re.split(r"\n\s*\n", text)])}
         held = {name for own, name in known.items() if own in parts or own[199:] and own in form}
         notices = [known[form]] if form in known else sorted(held)
-        expected.append((number, hashlib.sha256(form.encode()).hexdigest(), known.get(form), notices))
+        digest = hashlib.sha256(form.encode()).hexdigest()
+        expected.append((number, digest, known.get(form), notices))
     assert tuples(scan_licenses(documents(spark, texts))) == expected
     assert 15 < sum(row[2] is not None for row in expected) < 50
 
@@ -88,7 +89,9 @@ def test_only_the_claim_is_ignored_and_not_what_follows_it(spark):
         "Copyright 2020 Ann. Licensed under the MIT License.": ("MIT", ["MIT"]),
         "Code.\nCopyright 2020 Ann. All rights reserved.": (None, [RESERVED]),
         "Copyright 2020 Ann <ann@example.com> " + " ".join(MIT.split()): ("MIT", ["MIT"]),
-        f"© 2020 Made-Up Co., Ltd. and contributors\n{NAMED_BSD}": ("BSD-3-Clause", ["BSD-3-Clause"]),
+        f"© 2020 Made-Up Co., Ltd. and contributors\n{NAMED_BSD}": (
+            "BSD-3-Clause", ["BSD-3-Clause"]
+        ),
         f"Copyright 2020 Ann. Commercial use is forbidden.\n{MIT}": (None, ["MIT"]),
         f"Copyright 2020 Ann, not for resale\n{MIT}": (None, ["MIT"]),
         f"Copyright 2020 Made-Up Inc. Pay us first.\n{MIT}": (None, ["MIT"]),

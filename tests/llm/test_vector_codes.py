@@ -48,8 +48,8 @@ def plain_lloyd(rows, n_parts, n_entries=16, iterations=6):
 def test_the_trees_find_what_all_pairs_find(seed, n_points, n_entries, width, extent, leaf_rows):
     drawn = np.random.default_rng(seed).integers(-extent, extent, (n_points + n_entries, width))
     points, codebook = drawn[:n_points].astype(np.int32), drawn[n_points:]
-    tree = BoxTree.build(points, leaf_rows)
-    found, nearest = EntryTree(codebook).assign(tree), all_distances(points, codebook).argmin(axis=1)
+    tree, nearest = BoxTree.build(points, leaf_rows), all_distances(points, codebook).argmin(axis=1)
+    found = EntryTree(codebook).assign(tree)
     np.testing.assert_array_equal(found.entries(tree), nearest)
     members = [points[nearest == entry] for entry in range(n_entries)]
     totals = [[*own.sum(axis=0), len(own)] for own in members]
