@@ -3,8 +3,8 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return documents with the columns they were given, whatever those are named. Each
 result is written as Parquet below `spark.checkpoint.dir` and read again, so a lost executor costs
-only tasks of the current stage. No documents in give no documents out. Only the last stage needs the
-sentencepiece package, and imports it when it runs.
+only tasks of the current stage. No documents in give no documents out. Only the last stage needs
+the sentencepiece package, and imports it when it runs.
 """
 
 import logging
