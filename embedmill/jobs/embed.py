@@ -252,7 +252,9 @@ def _retire(
         "CAST(array() AS array<struct<pos: bigint>>) AS rows",
         "CAST(array() AS array<string>) AS inputs",
     )
-    outcomes = _store_shards(_named_requests(nothing, dims), shards, embedder, time.time_ns())
+    requests = _named_requests(nothing, dims)
+    shards.announce(requests.select("file_name"), is_all=False)
+    outcomes = _store_shards(requests, shards, embedder, time.time_ns())
     write_table(outcomes, f"{shards.newest_layer}/{LEDGER}")
 
 
