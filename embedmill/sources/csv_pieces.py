@@ -53,13 +53,16 @@ def _count_records(content: bytes, block: dict, one_text: bool) -> list[Step]:
     def around_header(step: Step, is_past: bool) -> Step:
         n_ended = step.count + (ends_text and step.exit not in (LINE_START, BLANK))
         state = step.exit + PAST_HEADER * (is_past or n_ended > 0)
-        return Step(LINE_START if ends_text else state, max(0, n_ended - (not is_past)), step.cut)
+        cut = None if ends_text and block["offset"] == 0 else step.cut
+        return Step(LINE_START if ends_text else state, max(0, n_ended - (not is_past)), cut)
 
     steps = list(map(CsvText(content).step, STATES))
     return [around_header(step, is_past) for is_past in (False, True) for step in steps]
 
 
 def _find_line_feeds(content: bytes, block: dict) -> list[Step]:
+    if block["length"] == block["n_bytes"]:
+        return [Step(LINE_START)] * len(STATES)
     text = CsvText(content)
     steps = zip(map(text.step, STATES), map(text.first_line_feed, STATES))
     return [Step(step.exit, int(cut is not None), cut) for step, cut in steps]

@@ -45,8 +45,9 @@ class CsvText:
         return Step(state, len(ends), int(ends[0]) + 1 if len(ends) else None)
 
     def first_line_feed(self, state: int) -> int | None:
-        """Return the place after the first LF outside quoting, if there is one."""
-        breaks = self._breaks[self._lines(state, self._quoting(state)[1])[0]]
+        """Return the place after the first LF that is outside quoting and follows a record."""
+        lines, is_record = self._lines(state, self._quoting(state)[1])
+        breaks = self._breaks[lines[np.cumsum(is_record[:-1]) > 0]]
         return next((int(place) + 1 for place in breaks[self._data[breaks] == LF]), None)
 
     def records(self, n_columns: int) -> list[pa.Array | np.ndarray]:

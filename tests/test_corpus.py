@@ -95,6 +95,7 @@ def test_a_fault_in_one_piece_rejects_its_whole_file(spark, monkeypatch, tmp_pat
     records = random_records(300)
     sound = as_csv(records)
     texts = [sound, "", f"x{sound}", f"{sound}a,b\n", f'{sound}a\n{sound}a,b,"open\n', sound]
+    texts[-1] = "\n" * 101 + sound
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     pieces = corpus_csv.read_corpus_files(spark, str(tmp_path))
