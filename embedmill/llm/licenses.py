@@ -20,7 +20,7 @@ from embedmill.sizing import broadcast_if_small, rows_within
 
 OPENING_LETTERS = 40
 PASSAGE_LETTERS = 200
-# Every licence that is long enough to be sought as a passage has one of these stems.
+# If every long licence has one of these stems, texts without them need not be searched for any.
 LICENSE_STEMS = ("licens", "warrant")
 
 
@@ -45,6 +45,7 @@ def scan_licenses(
             F.sha2("form", 256).alias("digest"),
             F.substring("form", 1, OPENING_LETTERS).alias("opening"),
             F.length("form").alias("n_letters"),
+            _has_stem().alias("has_stem"),
         ).agg(F.min("license").alias("license"))
     )
 
@@ -109,14 +110,18 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def _passages(digests: DataFrame, limit: int) -> Column:
     """Return the stretches of `form` that have the opening and the length of a long licence."""
-    rest = F.format_string("%s.{%d}", "opening", F.col("n_letters") - OPENING_LETTERS)
+    pattern = F.expr(f"opening || '.{{' || (n_letters - {OPENING_LETTERS}) || '}}' AS pattern")
     long = digests.where(F.col("n_letters") >= PASSAGE_LETTERS)
-    shapes = rows_within(long.select("opening", rest.alias("pattern")).distinct(), limit)
+    shapes = rows_within(long.select("opening", pattern, "has_stem").distinct(), limit)
     if shapes is None:
         raise ValueError(f"more than {limit} of the known licences are long")
     listed = constant(shapes.to_pylist(), "array<struct<opening: string, pattern: string>>")
     form = F.col("form")
     begun = F.filter(listed, lambda shape: form.contains(shape["opening"]))
     found = F.transform(begun, lambda shape: F.regexp_extract_all(form, shape["pattern"], 0))
-    may_hold_one = reduce(or_, map(form.contains, LICENSE_STEMS))
+    may_hold_one = _has_stem() if all(shapes["has_stem"].to_pylist()) else F.lit(True)
     return F.when(may_hold_one, F.flatten(found)).otherwise(F.array())
+
+
+def _has_stem() -> Column:
+    return reduce(or_, map(F.col("form").contains, LICENSE_STEMS))

@@ -150,6 +150,13 @@ def test_own_licences_are_read_from_a_folder_and_a_tie_goes_to_the_first_name(sp
     assert tuples(found, "doc_id", "license") == [(0, "A-1.0"), (1, None), (2, None)]
 
 
+def test_an_own_licence_is_found_within_a_line_whatever_its_words(spark):
+    terms = " ".join(f"Rule {word}: be kind." for word in range(100, 130))
+    known = spark.createDataFrame([("Kind-1.0", terms)], "license string, text string")
+    found = scan_licenses(documents(spark, [f"Before. {terms} After."]), known)
+    assert tuples(found, "license", "notices") == [(None, ["Kind-1.0"])]
+
+
 def test_the_query_finds_every_licence_line(spark, sample_tables, run_sql):
     mentions = "SELECT doc_id, regexp_matches(text, '(?i)licensed|license\\.|rights reserved')"
     expected = run_sql(f"{mentions} FROM documents ORDER BY 1").to_pydict().values()
