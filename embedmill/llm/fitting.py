@@ -65,8 +65,8 @@ def sum_of_tasks(rows: DataFrame, count: Callable[[Batches], np.ndarray], size:
     sums = rows.mapInArrow(emit, "counts binary")
     for n_tasks in (math.isqrt(task_count(rows)), 1):
         sums = sums.repartition(n_tasks).mapInArrow(add, sums.schema)
-    total = sums.first()
-    return np.frombuffer(total.counts, np.int64) if total else np.zeros(size, np.int64)
+    totals = (np.frombuffer(row.counts, np.int64) for row in sums.collect())
+    return sum(totals, np.zeros(size, np.int64))
 
 
 def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:

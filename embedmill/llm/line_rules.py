@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from embedmill.batches import group_values
 from embedmill.llm.arrays import offsets_of, owners
@@ -94,9 +95,10 @@ class LineRules:
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Return the kept rows, with all their columns and with `text` cleaned."""
-        whole = docs.selectExpr("struct(* EXCEPT (text), true AS _filler) AS row", "text")
-        kept = self.inspect(whole, keep=["row"]).where("kept")
-        return kept.selectExpr("row.*", "clean_text AS text").select(docs.columns)
+        rest = F.struct("*").withField("text", F.lit("")).alias("row")
+        kept = self.inspect(docs.select(rest, "text"), keep=["row"]).where("kept")
+        cleaned = F.col("row").withField("text", F.col("clean_text"))
+        return kept.select(cleaned.alias("row")).select("row.*")
 
     def examine(self, texts: pa.Array) -> list[np.ndarray | pa.Array]:
         """Return the `FINDINGS` for one batch of texts."""

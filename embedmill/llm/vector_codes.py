@@ -141,7 +141,8 @@ class VectorCoder:
             parts = shared()[np.arange(entries.shape[1]), entries]
             return [to_lists(parts.reshape(len(batch), -1))]
 
-        return add_columns(codes, restore, "embedding array<double>", consumes=["code"])
+        adds = "embedding array<double>"
+        return add_columns(codes, restore, adds, consumes=["code", "embedding"])
 
     def _improved(self, trees: DataFrame) -> "VectorCoder":
         """Run one iteration. Only a table of the size of the codebooks leaves each task."""
