@@ -28,7 +28,7 @@ from embedmill.llm.kmeans_tree import KMeansTree
 from embedmill.llm.vectors import SAMPLE_BYTES, VectorSet, directions, one_per_id, with_length
 from embedmill.operators.joins import lookup
 from embedmill.scratch import materialize, stage
-from embedmill.sizing import MIB, broadcast_if_small
+from embedmill.sizing import MIB, broadcast_if_small, task_count
 
 SHARD_BYTES = 16 * MIB
 # The most scores, or leaf visits, that a task holds at once.
@@ -199,7 +199,8 @@ class TreeIndex:
 
         batch_rows = max(1, BLOCK_CELLS // (n_visits * self._dim))
         schema = "shard bigint, query_id bigint, vector binary, leaves array<int>"
-        return materialize(queries.mapInArrow(route, schema))
+        # Routing costs far more than a query's bytes suggest, so Spark must not merge its tasks.
+        return materialize(queries.repartition(task_count(queries)).mapInArrow(route, schema))
 
 
 class _BestHits:
