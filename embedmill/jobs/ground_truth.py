@@ -6,14 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embedmill.functions.vectors import defect
+from embedmill.functions.vectors import defect, is_usable
 from embedmill.operators.chunks import gather_chunks
 from embedmill.operators.corpus import first_rows
 from embedmill.operators.split import DEFAULT_SEED, GivenOrder, SeededOrder, SplitSize
 from embedmill.scratch import materialize
 from embedmill.search.exact import DEFAULT_K, nearest_lists
 from embedmill.search.metrics import COSINE, Metric
-from embedmill.sizing import broadcast_if_small, concurrently
+from embedmill.sizing import broadcast_if_small, concurrently, is_marked_for_broadcast
 from embedmill.sources.bundles import Bundle
 from embedmill.sources.shards import write_matrices
 from embedmill.sources.versions import new_version
@@ -49,7 +49,8 @@ def build_ground_truth(
     Without `dim` the dataset must have a column of that name, and each dimension gets a bundle
     of its own in the same pass. `test_size` and `k` are refused if the data cannot meet them;
     by default they are a tenth of the rows, at most 10,000, and 100 or all train rows. Rows are
-    shuffled by `seed`, or put in the order of `order_column`. For `settings` see `new_version`.
+    shuffled by `seed`, or put in the order of `order_column`. Every row needs an id of its own.
+    For `settings` see `new_version`.
     """
     by, variant, length = ("dim", ["dim"], F.col("dim")) if dim is None else (None, [], dim)
     if by and (max_vectors is not None or order_column):
@@ -60,10 +61,15 @@ def build_ground_truth(
     if max_vectors is not None:
         rows = first_rows(rows, "id", max_vectors)
 
-    # The only check of the vectors: the sizes, both sides and the quarantine follow from it.
+    # One check of the vectors: the sizes, both sides and the quarantine follow from it.
     states = materialize(rows.withColumn("status", defect(length)).drop("embedding"))
     usable = states.where("status IS NULL")
     unusable = broadcast_if_small(states.where("status IS NOT NULL").drop("turn"))
+    if is_marked_for_broadcast(unusable):
+        kept = rows.join(unusable, [*variant, "id"], "left_anti")
+    else:
+        # Joining so many ids would shuffle all vectors, which costs more than a second check.
+        kept = rows.where(is_usable(length))
     if order_column:
         order, shuffle = GivenOrder(usable, "turn", id_column="id"), {"order": order_column}
     else:
@@ -75,7 +81,7 @@ def build_ground_truth(
 
     with new_version(dataset.sparkSession, output, settings=settings) as folder:
         bundle = Bundle(dataset.sparkSession, folder, by_dimension=dim is None)
-        sides = order.split(rows.join(unusable, [*variant, "id"], "left_anti"), test_size)
+        sides = order.split(kept, test_size)
         bundle.add(sides.drop("turn").withColumnRenamed("side", "part"))
         widest = max([1, *(size["dim"] for size in sizes)])
         bundle.add_parts(quarantine=unusable, **_search(bundle, widest, k or DEFAULT_K, metric))

@@ -137,8 +137,10 @@ def test_a_run_is_cut_to_its_first_failures_before_the_shuffle(no_broadcasts, aw
 @pytest.mark.parametrize(
     "name",
     [
+        "dataset_release_history",
         "embed_distinct_inputs",
         "failure_causes",
+        "ground_truth",
         "merge_corpus_edits",
         "refresh_stale_chunks",
         "rescore_search_hits",
