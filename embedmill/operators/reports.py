@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embedmill.scratch import materialize
 from embedmill.sources.reports import named_reports, parse_reports
 
 
@@ -47,7 +48,7 @@ def newest_reports(files: DataFrame) -> DataFrame:
     newest = newest.agg(
         F.count_distinct("file_path").alias("n_reports"), F.max("file_path").alias("file_path")
     )
-    return parse_reports(files.drop("folder", "dim").join(newest, "file_path"))
+    return parse_reports(materialize(files.drop("folder", "dim").join(newest, "file_path")))
 
 
 def failed_starts(reports: DataFrame) -> DataFrame:
