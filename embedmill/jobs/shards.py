@@ -35,18 +35,16 @@ def export_shards(
         F.expr("element_at(rows, -1).pos AS last_pos"),
         F.expr("rows.embedding AS vectors"),
     )
-    return _write_shards(shards, output)
+    with new_version(dataset.sparkSession, output) as folder:
+        return write_matrices(shards, folder)
 
 
 def rechunk_shards(
     shards: ShardStore, output: str, chunk_size: int = EXPORT_CHUNK_SIZE
 ) -> DataFrame:
     """Write the newest vector of every position onto one grid of chunks; return the manifest."""
-    return _write_shards(regrid_vectors(newest_vectors(shards.files()), chunk_size), output)
-
-
-def _write_shards(shards: DataFrame, output: str) -> DataFrame:
-    with new_version(shards.sparkSession, output) as folder:
-        manifest = write_matrices(shards, folder)
-        ShardFolder(shards.sparkSession, folder).announce(manifest, is_all=True)
+    regridded = regrid_vectors(newest_vectors(shards.files()), chunk_size)
+    with new_version(regridded.sparkSession, output) as folder:
+        manifest = write_matrices(regridded, folder)
+        ShardFolder(regridded.sparkSession, folder).announce(manifest, is_all=True)
     return manifest
