@@ -78,7 +78,7 @@ def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
         if "made" not in slot:
             # Workers outlive their jobs, and array code seldom starts a collection of old models.
             gc.collect()
-            slot["made"] = pickle.loads(slot["recipe"])()
+            slot["made"] = pickle.loads(slot.pop("recipe"))()
         return slot["made"]
 
     return made
