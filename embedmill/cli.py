@@ -28,6 +28,7 @@ from embedmill.jobs.publish import (
     in_position_order,
     publish_datasets,
 )
+from embedmill.jobs.release_truth import ReleaseGroundTruth
 from embedmill.jobs.releases import Releases, list_releases
 from embedmill.jobs.repair import UNSOUND, repair_and_publish
 from embedmill.jobs.shards import EXPORT_CHUNK_SIZE, rechunk_shards
@@ -44,6 +45,7 @@ from embedmill.operators.vectors import usual_length
 from embedmill.plans import all_queries
 from embedmill.search.exact import DEFAULT_K
 from embedmill.search.metrics import METRICS
+from embedmill.search.upkeep import DEFAULT_RESERVE
 from embedmill.session import build_session
 from embedmill.sources.bundles import PARTS, Bundle
 from embedmill.sources.corpus_csv import list_csv, read_corpus_files
@@ -205,6 +207,19 @@ def export_release(spark: SparkSession, args: Arguments) -> None:
     print(f"{rows.count()} rows in {args.output}")
 
 
+def release_ground_truth(spark: SparkSession, args: Arguments) -> None:
+    """Bring the exact neighbours of a history's test rows up to its newest release."""
+    history, search = _history(spark, args), _search_settings(args)
+    truth = ReleaseGroundTruth(
+        history, args.output, metric=METRICS[args.metric], reserve=args.reserve, **search
+    )
+    for number in truth.catch_up():
+        print(f"release {number}: {truth.n_full_searches(number)} test rows searched in full")
+    if args.bundle:
+        release = history.newest if args.release is None else args.release
+        _show_bundle(truth.export(release, args.bundle))
+
+
 def verify_bundles(spark: SparkSession, args: Arguments) -> None:
     """Check the neighbour lists of other tools' bundles against the bundles' own vectors."""
     vectors = read_table(spark, args.vectors, SCHEMAS["bundle_vectors"])
@@ -292,6 +307,8 @@ OPTIONS = {
     "--rows-per-shard": {"type": int, "default": EXPORT_CHUNK_SIZE},
     "--dataset": {"required": True, "help": "published dataset"},
     "--release": {"type": int, "help": "number of a release; the newest by default"},
+    "--reserve": {"type": int, "default": DEFAULT_RESERVE, "help": "spare neighbours in a list"},
+    "--bundle": {"help": "also write the ground-truth bundle of --release here"},
     "--id-column": {"default": "pos", "help": "unique integer column; stored order if absent"},
     "--length": {"type": int, "help": "elements in a vector; costs a scan if left out"},
     "--max-vectors": {"type": int, "help": "use only the dataset's first rows"},
@@ -319,6 +336,7 @@ SNAPSHOT = ["--source", "--source-format", "--split", "--limit"]
 CORPUS = ["--corpus", "--corpus-format"]
 EMBEDDER = ["--model", "--chunk-size", "--concurrency", "--attempts", "--time-limit"]
 SEARCH = ["--test-size", "--k", "--seed"]
+BUNDLE = ["--bundle", "--release"]
 RANGE = ["--skiprows", "--nrows"]
 RETRY = ["--retry-failed", "--reports"]
 SHARDS = ["--shards", "--shard-prefix"]
@@ -341,6 +359,7 @@ COMMANDS = {
     begin_history: [*CORPUS, "--dataset", *EMBEDDER, "--dim"],
     extend_history: ["--dataset", "--edits", *EMBEDDER, "--dim"],
     export_release: ["--dataset", "--release", "--output"],
+    release_ground_truth: ["--dataset", *SEARCH, "--metric", "--reserve", *BUNDLE, "--output"],
     verify_bundles: ["--vectors", "--lists", "--length", "--k", "--tolerance", "--output"],
     recover_ids: ["--vectors", "--dataset", "--length", "--output"],
     audit: [*SHARDS, "--output"],

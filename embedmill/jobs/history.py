@@ -50,15 +50,26 @@ class DatasetHistory:
         """The number of the newest release."""
         return len(self._releases()) - 1
 
+    @property
+    def origin(self) -> str:
+        """The name of the folder of release 0, which no other history shares."""
+        return self._releases()[0]
+
+    @property
+    def dim(self) -> int:
+        """The length of the vectors."""
+        return folders.claimed(self.spark, f"{self.path}/{self.origin}")["dim"]
+
     def load(self, release: int | None = None) -> DataFrame:
         """Read a whole release, by default the newest."""
-        names = self._releases()
-        release = len(names) - 1 if release is None else release
-        if not 0 <= release < len(names):
-            raise FileNotFoundError(f"{self.path} has the releases 0 to {len(names) - 1} only")
-        spans = self._spans(names[: release + 1]).where(F.col("last_release") == release)
+        release = self.newest if release is None else release
+        spans = self._spans(self._up_to(release)).where(F.col("last_release") == release)
         return spans.drop("first_release", "last_release")
 
+    def changes(self, release: int) -> DataFrame:
+        """Read only the rows that a release adds, changes or has `deleted`."""
+        return self._read(self._up_to(release)[-1:], "rows")
+
     def row_history(self) -> DataFrame:
         """Return every version of every row, with its `first_release` and `last_release`."""
         return self._spans(self._releases())
@@ -140,6 +151,12 @@ class DatasetHistory:
             raise FileNotFoundError(f"{self.path} holds no release")
         return names
 
+    def _up_to(self, release: int) -> list[str]:
+        names = self._releases()
+        if not 0 <= release < len(names):
+            raise FileNotFoundError(f"{self.path} has the releases 0 to {len(names) - 1} only")
+        return names[: release + 1]
+
     def _read(self, names: Sequence[str], part: str) -> DataFrame:
         return read_versions(self.spark, self.path, [f"{n}/{part}" for n in names], SCHEMAS[part])
 

@@ -12,6 +12,7 @@ from embedmill.jobs import embed, publish, repair
 from embedmill.jobs.end_to_end import run_all_stages
 from embedmill.jobs.history import DatasetHistory
 from embedmill.jobs.hosted import embed_hosted
+from embedmill.jobs.release_truth import ReleaseGroundTruth
 from embedmill.jobs.releases import Releases
 from embedmill.models import DigestModel, RetryPolicy, UnreliableModel
 from embedmill.models.interface import DEFAULT_DIM
@@ -256,11 +257,7 @@ REPUBLISH_DATASET_SQL = f"""
 
 def dataset_release_history(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a release for each week of edits, storing only changes; list each row's versions."""
-    dim = 16
-    history = DatasetHistory(spark, _new_output(spark), DATASET_FORMAT % (MODEL.name, dim))
-    history.begin(load(spark, folder, "corpus_rows"), Embedder(MODEL), dim)
-    history.apply_edits(load(spark, folder, "corpus_edits"), Embedder(MODEL))
-    return history.row_history()
+    return _weekly_history(spark, folder).row_history()
 
 
 DATASET_RELEASE_HISTORY_SQL = f"""
@@ -295,6 +292,28 @@ DATASET_RELEASE_HISTORY_SQL = f"""
 """
 
 
+def ground_truth_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the test rows' 100 exact neighbours through weekly releases, searching the changes."""
+    truth = ReleaseGroundTruth(_weekly_history(spark, folder), _new_output(spark))
+    releases = [truth.neighbors(n).selectExpr(f"{n} AS release", "*") for n in truth.catch_up()]
+    return reduce(DataFrame.union, releases)
+
+
+_FIRST_SPLIT = sql.split("SELECT pos, embedding FROM versions WHERE first_release = 0")
+_RELEASE_PAIRS = sql.ranked_pairs(
+    "FROM held_out",
+    """SELECT pos, unnest(range(first_release, last_release + 1))::INT AS release, embedding
+       FROM versions ANTI JOIN held_out USING (pos)""",
+    "r.release, q.pos",
+)
+GROUND_TRUTH_BY_RELEASE_SQL = f"""
+    WITH versions AS MATERIALIZED ({DATASET_RELEASE_HISTORY_SQL}),
+    held_out AS (SELECT pos, embedding FROM ({_FIRST_SPLIT}) WHERE side = 'test')
+    SELECT r.release, q.pos AS test_pos, rank, r.pos, distance
+    FROM ({_RELEASE_PAIRS}) WHERE rank <= 100
+"""
+
+
 def repair_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Finish dimensions 8 and 32, paying only for rows that shards lack or disagree on."""
     corpus, shards = load(spark, folder, "corpus_rows"), load(spark, folder, "shard_files")
@@ -342,6 +361,13 @@ SNAPSHOT_TO_GROUND_TRUTH_SQL = f"""
 """
 
 
+def _weekly_history(spark: SparkSession, folder: str, dim: int = 16) -> DatasetHistory:
+    history = DatasetHistory(spark, _new_output(spark), DATASET_FORMAT % (MODEL.name, dim))
+    history.begin(load(spark, folder, "corpus_rows"), Embedder(MODEL), dim)
+    history.apply_edits(load(spark, folder, "corpus_edits"), Embedder(MODEL))
+    return history
+
+
 def _new_output(spark: SparkSession) -> str:
     """Name a folder that does not exist yet, so that a job need not look for earlier work in it."""
     return f"{scratch_folder(spark)}/output"

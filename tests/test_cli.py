@@ -122,6 +122,10 @@ def test_the_first_release_is_exported_after_later_ones(spark, tmp_path, awkward
     corpus = spark.read.parquet(table_path(awkward_tables, "corpus_rows"))
     assert tuples(read_table(spark, f"{tmp_path}/first").drop("embedding")) == tuples(corpus)
 
+    search = "--test-size 4 --k 3 --bundle {out}/truth --output {out}/lists"
+    assert run(f"release-ground-truth --dataset {{out}}/words {search}") == 0
+    assert Bundle.open(spark, f"{tmp_path}/truth").ranked_neighbors().count() == 12
+
 
 def test_foreign_bundles_are_verified_and_named(capsys, run):
     vectors = "--vectors {tables}/bundle_vectors.parquet --output {out}"
