@@ -3,9 +3,11 @@
 Both sets are held in k-d trees whose nodes know their bounding box and the sum of their points. A
 pair of nodes is pruned if its boxes lie further apart than the farthest corners of another pair of
 the same point node. A point node that is left with one entry goes to it whole. Only in leaves that
-are left with several are distances computed, and all of it is exact integer arithmetic.
+are left with several are distances computed, and all of it is exact integer arithmetic. A tree whose
+squared distances might not fit 64 bits holds Python integers, and is walked by the same steps.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +15,9 @@ import numpy as np
 from embedmill.llm.arrays import owners, spans
 
 ROOT = 1
-UNREACHED = np.iinfo(np.int64).max
+UNREACHED = -1
+# Two numbers up to this magnitude differ by what fits 32 bits.
+HALF_RANGE = 2**30 - 1
 
 
 class BoxTree(NamedTuple):
@@ -33,17 +37,19 @@ class BoxTree(NamedTuple):
     @classmethod
     def build(cls, points: np.ndarray, leaf_rows: int) -> "BoxTree":
         """Halve a non-empty set along its widest axis until no leaf has more than `leaf_rows`."""
-        n_rows, order = len(points), np.arange(len(points), dtype=np.int32)
+        points, n_rows = _narrowed(points), len(points)
+        order = np.arange(n_rows, dtype=np.int32)
         depth, levels = (-(-n_rows // leaf_rows) - 1).bit_length(), []
         for level in range(depth + 1):
             bounds = n_rows * np.arange((1 << level) + 1) >> level
             starts, sizes = bounds[:-1], np.diff(bounds)
             low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
-            levels.append((starts, sizes, low, high, np.add.reduceat(points, starts, 0, np.int64)))
+            levels.append((starts, sizes, low, high, np.add.reduceat(_widened(points), starts)))
             if level < depth:
                 node = owners(sizes)
                 along = points[np.arange(n_rows), (high - low).argmax(axis=1)[node]]
-                moves = np.argsort((node << 32) + along)
+                # Any order gives true boxes, so the sort need not tell huge values apart.
+                moves = np.argsort((node << 32) + along.clip(-HALF_RANGE, HALF_RANGE).astype(int))
                 points, order = points[moves], order[moves]
         # The root is listed twice, so that it is node 1.
         return cls(points, order, *map(np.concatenate, zip(levels[0], *levels)))
@@ -68,12 +74,12 @@ class Assignment(NamedTuple):
 
     def totals(self, tree: BoxTree, n_entries: int) -> np.ndarray:
         """Return a row for each entry: the sum of its points, and last their number."""
-        totals = np.zeros((n_entries, tree.points.shape[1] + 1), np.int64)
+        totals = np.zeros((n_entries, tree.points.shape[1] + 1), tree.sums.dtype)
         cached = np.column_stack([tree.sums[self.nodes], tree.sizes[self.nodes]])
         np.add.at(totals, self.node_entries, cached)
         for entry in np.unique(self.row_entries):
             points = tree.points[self.rows[self.row_entries == entry]]
-            totals[entry] += [*points.sum(axis=0, dtype=np.int64), len(points)]
+            totals[entry] += np.append(points.sum(axis=0, dtype=totals.dtype), len(points))
         return totals
 
     def entries(self, tree: BoxTree) -> np.ndarray:
@@ -89,9 +95,10 @@ class EntryTree:
     """A codebook with a tree whose leaves are single entries; of equal ones only the first."""
 
     def __init__(self, codebook: np.ndarray):
-        self.codebook = codebook.astype(np.int64)
-        distinct, firsts = np.unique(self.codebook, axis=0, return_index=True)
-        self._tree = BoxTree.build(distinct, leaf_rows=1)
+        self.codebook = _widened(_narrowed(codebook))
+        distinct = {tuple(entry): index for index, entry in reversed(list(enumerate(codebook)))}
+        firsts = np.array(list(distinct.values()))
+        self._tree = BoxTree.build(codebook[firsts], leaf_rows=1)
         self._first_entries = firsts[self._tree.order[self._tree.starts]]
 
     def assign(self, points: BoxTree) -> Assignment:
@@ -112,12 +119,20 @@ class EntryTree:
         compared = self._compare(points, own, self._first_entries[other])
         return Assignment(*map(np.concatenate, zip(*settled)), *compared)
 
+    def quantize(self, points: np.ndarray, leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return each point's nearest entry, and its squared distance as a Python integer."""
+        points = _narrowed(points)
+        tree = BoxTree.build(points, leaf_rows)
+        entries = self.assign(tree).entries(tree)
+        return entries, _squared_lengths(points - self.codebook[entries]).astype(object)
+
     def _prune(self, points: BoxTree, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
         below = self._tree.low[other] - points.high[own]
         above = points.low[own] - self._tree.high[other]
-        nearest = squared_lengths(np.maximum(np.maximum(below, above), 0))
-        limits = np.full(len(points.sizes), UNREACHED)
-        np.minimum.at(limits, own, squared_lengths(np.minimum(below, above)))
+        nearest = _squared_lengths(np.maximum(np.maximum(below, above), 0))
+        farthest = _squared_lengths(np.minimum(below, above))
+        limits = np.full(len(points.sizes), farthest.max(), farthest.dtype)
+        np.minimum.at(limits, own, farthest)
         in_reach = nearest <= limits[own]
         return own[in_reach], other[in_reach]
 
@@ -125,18 +140,29 @@ class EntryTree:
         self, points: BoxTree, leaves: np.ndarray, entries: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Return the rows of uncertain leaves, and the nearest of the entries left to each."""
-        least, nearest = np.full((2, len(points.points)), UNREACHED)
+        nearest = np.full(len(points.points), UNREACHED)
+        least = np.zeros(len(nearest), np.result_type(points.points, self.codebook))
         for entry in np.unique(entries):
             rows = points.rows_of(leaves[entries == entry])
-            distances = squared_lengths(points.points.take(rows, axis=0) - self.codebook[entry])
-            is_nearer = distances < least[rows]
+            distances = _squared_lengths(points.points.take(rows, axis=0) - self.codebook[entry])
+            is_nearer = (distances < least[rows]) | (nearest[rows] == UNREACHED)
             least[rows[is_nearer]], nearest[rows[is_nearer]] = distances[is_nearer], entry
         rows = np.flatnonzero(nearest != UNREACHED)
         return rows, nearest[rows]
 
 
-def squared_lengths(differences: np.ndarray) -> np.ndarray:
-    """Return the sum of squares of each row of 64-bit integers."""
+def _narrowed(points: np.ndarray) -> np.ndarray:
+    """Return 32-bit integers if the squared distance of any two such points fits 64 bits."""
+    limit = min(math.isqrt((2**63 - 1) // points.shape[1]) // 2, HALF_RANGE)
+    return points.astype(np.int32 if np.abs(points).max() <= limit else object, copy=False)
+
+
+def _widened(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.result_type(values, np.int64), copy=False)
+
+
+def _squared_lengths(differences: np.ndarray) -> np.ndarray:
+    differences = _widened(differences)
     return np.einsum("ij,ij->i", differences, differences)
 
 

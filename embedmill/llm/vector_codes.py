@@ -11,6 +11,8 @@ import math
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from embedmill.batches import add_columns, slices, to_blobs, to_lists, to_matrix
 from embedmill.functions.vectors import is_finite
-from embedmill.llm.dual_tree import BoxTree, EntryTree, squared_lengths
+from embedmill.llm.dual_tree import BoxTree, EntryTree
 from embedmill.llm.fitting import per_worker
 from embedmill.operators.joins import lookup
 from embedmill.scratch import stage
@@ -28,25 +30,21 @@ from embedmill.sizing import MIB, broadcast_if_small, spread
 
 LEAF_ROWS = 16
 BLOCK_BYTES = 4 * MIB
+# Sums of any size travel as digits of this many bits, which Spark adds without overflow.
+DIGIT_BITS = 32
 
 
 @dataclass(frozen=True)
 class Lattice:
     """How vectors become `n_parts` parts of `width` integers each: x becomes floor(scale * x).
 
-    Shorter vectors are padded with zeros. Components are held within `limit`, beyond which squared
-    distances would not fit 64 bits; at 64 dimensions and a scale of 4096 that is |x| > 46,000.
+    Shorter vectors are padded with zeros. Components may have any finite size.
     """
 
     scale: int
     n_parts: int
     width: int
 
-    @property
-    def limit(self) -> int:
-        """The greatest magnitude of an integer component."""
-        return min(math.isqrt((2**63 - 2) // (self.n_parts * self.width)) // 2, 2**30 - 1)
-
     @property
     def block_rows(self) -> int:
         """How many vectors share a tree."""
@@ -59,14 +57,17 @@ class Lattice:
             raise ValueError(f"the codebooks were learnt for at most {dim} components")
         matrix = np.zeros((len(vectors), dim))
         matrix[np.arange(dim) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-        scaled = np.floor(matrix.clip(-self.limit, self.limit) * self.scale)
-        integers = scaled.clip(-self.limit, self.limit).astype(np.int32)
+        is_huge = np.abs(matrix) >= 2**53 / self.scale
+        integers = np.floor(np.where(is_huge, 0, matrix) * self.scale).astype(np.int64)
+        if is_huge.any():
+            integers = integers.astype(object)
+            integers[is_huge] = [math.floor(Fraction(x) * self.scale) for x in matrix[is_huge]]
         return integers.reshape(len(vectors), self.n_parts, self.width).swapaxes(0, 1)
 
 
 @dataclass(frozen=True)
 class VectorCoder:
-    """A lattice, and its `codebooks` by part, entry and position within the part."""
+    """A lattice, and its `codebooks` of Python integers by part, entry and place in the part."""
 
     lattice: Lattice
     codebooks: np.ndarray
@@ -94,7 +95,7 @@ class VectorCoder:
         longest = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
         lattice = Lattice(scale, n_parts, math.ceil(longest / n_parts))
         firsts = rows.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(n_entries).toArrow()
-        coder = cls(lattice, lattice.parts(firsts["embedding"]).astype(np.int64))
+        coder = cls(lattice, lattice.parts(firsts["embedding"]).astype(object))
         if len(firsts) and iterations:
             trees = stage(_plant_trees(spread(rows, "vec_id"), lattice))
             for _ in range(iterations):
@@ -111,17 +112,16 @@ class VectorCoder:
 
         A part gets its nearest entry, and ties go to the lower index. Rows whose vector is null or
         has a null or non-finite component are left out; all others are encoded, repeats included.
+        An error that does not fit 64 bits is null; the code is exact even then.
         """
         lattice, codebooks = self.lattice, self.codebooks
         entry_trees = per_worker(vectors.sparkSession, lambda: list(map(EntryTree, codebooks)))
 
         def compress(batch: pa.RecordBatch) -> list:
-            codes, errors = [], 0
-            for parts, entries in zip(lattice.parts(batch["embedding"]), entry_trees()):
-                tree = BoxTree.build(parts, LEAF_ROWS)
-                codes.append(entries.assign(tree).entries(tree))
-                errors += squared_lengths(parts - entries.codebook[codes[-1]])
-            return [to_blobs(np.column_stack(codes).astype(np.uint8)), errors]
+            pairs = zip(entry_trees(), lattice.parts(batch["embedding"]))
+            codes, errors = zip(*(entries.quantize(parts, LEAF_ROWS) for entries, parts in pairs))
+            code, error = to_blobs(np.column_stack(codes).astype(np.uint8)), sum(errors)
+            return [code, np.where(error < 2**63, error, None)]
 
         return add_columns(
             spread(_codable(vectors, keep), *keep),
@@ -133,7 +133,7 @@ class VectorCoder:
 
     def decode(self, codes: DataFrame) -> DataFrame:
         """Replace each row's `code` by the `embedding` in the middle of its entries' cells."""
-        centres = (self.codebooks + 0.5) / self.lattice.scale
+        centres = ((2 * self.codebooks + 1) / (2 * self.lattice.scale)).astype(float)
         shared = per_worker(codes.sparkSession, lambda: centres)
 
         def restore(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -150,16 +150,18 @@ class VectorCoder:
         entry_trees = per_worker(trees.sparkSession, lambda: list(map(EntryTree, codebooks)))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(shape, np.int64)
+            totals = np.zeros(shape, object)
             for batch in batches:
                 for part, stored in zip(batch["part"].to_pylist(), batch["tree"]):
                     tree = BoxTree(*pickle.loads(stored.as_buffer()))
                     totals[part] += entry_trees()[part].assign(tree).totals(tree, shape[1])
-            yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+            yield from _digits(totals.ravel())
 
-        partial = trees.mapInArrow(add_up, "cell bigint, total bigint")
-        summed = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-        totals = summed.sort_by("cell")["total"].to_numpy().reshape(shape)
+        partial = trees.mapInArrow(add_up, "cell bigint, shift bigint, digit bigint")
+        summed = partial.groupBy("cell", "shift").agg(F.sum("digit")).toArrow()
+        cells, shifts, digits = (column.to_numpy() for column in summed.columns)
+        totals = np.zeros(shape, object)
+        np.add.at(totals.ravel(), cells, digits.astype(object) << shifts)
         sums, counts = totals[..., :-1], totals[..., -1:]
         return VectorCoder(self.lattice, np.where(counts, sums // np.maximum(counts, 1), codebooks))
 
@@ -167,11 +169,12 @@ class VectorCoder:
 def with_group_errors(codes: DataFrame, by: str, name: str) -> DataFrame:
     """Add as `name` the sum of `error` over all rows with the same `by`; nulls are one group.
 
-    A sum that does not fit 64 bits is null. `codes` must have a `vec_id`.
+    A sum that does not fit 64 bits, or has a null term, is null. `codes` must have a `vec_id`.
     """
     # A struct is equal to another in a join even if their fields are null.
     keyed = stage(codes).withColumn("_group", F.struct(by))
     total = F.sum(F.col("error").cast("decimal(38)")).try_cast("bigint")
+    total = F.when(F.every(F.isnotnull("error")), total)
     totals = broadcast_if_small(keyed.groupBy("_group").agg(total.alias(name)))
     return lookup(keyed, totals, ["_group"], salt_by=["vec_id"]).drop("_group")
 
@@ -180,6 +183,16 @@ def _codable(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
     return vectors.select(*keep, F.col("embedding").cast("array<double>")).where(is_finite())
 
 
+def _digits(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Yield each `cell` of Python integers as signed terms `digit << shift` that add up to it."""
+    for shift in count(0, DIGIT_BITS):
+        rest = np.abs(totals) >> shift
+        if not len(cells := np.flatnonzero(rest)):
+            return
+        digits = (np.sign(totals) * (rest % 2**DIGIT_BITS))[cells].astype(np.int64)
+        yield pa.record_batch({"cell": cells, "shift": np.full(len(cells), shift), "digit": digits})
+
+
 def _plant_trees(rows: DataFrame, lattice: Lattice) -> DataFrame:
     """Return a `tree` for each block of vectors and each `part`."""
 

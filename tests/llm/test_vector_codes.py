@@ -3,6 +3,7 @@
 import hashlib
 import math
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -17,19 +18,19 @@ from tests.llm.inputs import vectors
 
 
 def all_distances(points, codebook):
-    return ((points[:, None].astype(np.int64) - codebook) ** 2).sum(axis=2)
+    return ((points[:, None].astype(object) - codebook) ** 2).sum(axis=2)
 
 
 def plain_lloyd(rows, n_parts, n_entries=16, iterations=6):
     """Return codebooks, codes and errors for vectors that are in the order of their ids."""
-    integers = np.array([[math.floor(4096 * x) for x in row] for row in rows])
+    integers = np.array([[math.floor(4096 * Fraction(x)) for x in row] for row in rows], object)
     codebooks, codes, errors = [], [], 0
     for parts in np.split(integers, n_parts, axis=1):
         codebook = parts[:n_entries].copy()
         for _ in range(iterations):
             nearest = all_distances(parts, codebook).argmin(axis=1)
             for entry in set(nearest):
-                codebook[entry] = parts[nearest == entry].sum(axis=0) // sum(nearest == entry)
+                codebook[entry] = parts[nearest == entry].sum(axis=0) // int(sum(nearest == entry))
         codebooks.append(codebook)
         codes.append(all_distances(parts, codebook).argmin(axis=1))
         errors += all_distances(parts, codebook).min(axis=1)
@@ -41,19 +42,19 @@ def plain_lloyd(rows, n_parts, n_entries=16, iterations=6):
     n_points=st.sampled_from([1, 2, 17, 700]),
     n_entries=st.sampled_from([1, 3, 16, 40]),
     width=st.sampled_from([1, 2, 8]),
-    extent=st.sampled_from([1, 3, 2**26]),
+    extent=st.sampled_from([1, 3, 2**26, 2**29, 2**30, 2**62]),
     leaf_rows=st.sampled_from([1, 16]),
 )
 @settings(deadline=None, database=None, derandomize=True, max_examples=200)
 def test_the_trees_find_what_all_pairs_find(seed, n_points, n_entries, width, extent, leaf_rows):
     drawn = np.random.default_rng(seed).integers(-extent, extent, (n_points + n_entries, width))
-    points, codebook = drawn[:n_points].astype(np.int32), drawn[n_points:]
+    points, codebook = drawn[:n_points].astype(object), drawn[n_points:]
     tree, nearest = BoxTree.build(points, leaf_rows), all_distances(points, codebook).argmin(axis=1)
     found = EntryTree(codebook).assign(tree)
     np.testing.assert_array_equal(found.entries(tree), nearest)
     members = [points[nearest == entry] for entry in range(n_entries)]
     totals = [[*own.sum(axis=0), len(own)] for own in members]
-    np.testing.assert_array_equal(found.totals(tree, n_entries), totals)
+    np.testing.assert_array_equal(found.totals(tree, n_entries), np.array(totals, object))
 
 
 def test_clustered_points_are_assigned_in_whole_nodes():
@@ -88,12 +89,24 @@ def test_codes_decode_to_within_their_error(spark):
         np.testing.assert_allclose(embedding, [*rows[vec_id], 0], atol=1 / 8192)
 
 
-def test_huge_components_are_held_at_the_limit(spark):
-    table = vectors(spark, [[1e308] * 8, [-1e308] * 8, [-1e308] * 8])
-    coder = VectorCoder.fit(table, n_entries=1, iterations=0)
-    codes = with_group_errors(coder.encode(table, ["vec_id", "label"]), "label", "total")
-    farthest = 8 * (2 * coder.lattice.limit) ** 2
-    assert tuples(codes, "error", "total") == [(0, None), (farthest, None), (farthest, None)]
+@pytest.mark.parametrize("size", [4e5, 3e15, 1e308])
+def test_huge_components_are_coded_exactly(spark, size):
+    draw = np.random.default_rng(2)
+    rows = draw.uniform(-1, 1, (90, 6))
+    rows[[1, 40, 41, 42, 89], :3] *= size
+    table = vectors(spark, rows.tolist()).repartition(3)
+    coder = VectorCoder.fit(table, n_parts=3, n_entries=3, iterations=3)
+    codebooks, codes, errors = plain_lloyd(rows, 3, n_entries=3, iterations=3)
+    assert coder.codebooks.tolist() == codebooks.tolist()
+    errors = [error if error < 2**63 else None for error in errors]
+    assert tuples(coder.encode(table)) == list(zip(range(90), codes, errors))
+
+
+def test_a_group_error_beyond_64_bits_is_null(spark):
+    rows = [(0, 0, 2**62), (1, 0, 2**62), (2, 1, None), (3, 1, 5), (4, 2, 2**63 - 1)]
+    codes = spark.createDataFrame(rows, "vec_id bigint, label int, error bigint")
+    totals = tuples(with_group_errors(codes, "label", "total"), "vec_id", "total")
+    assert totals == list(enumerate([None, None, None, None, 2**63 - 1]))
 
 
 def test_null_labels_are_one_group(spark):
