@@ -114,7 +114,9 @@ def embed_corpus(
             outcomes.write.parquet(folder)
         waves.append(folder)
     outcomes = spark.read.schema(outcomes.schema).parquet(*waves)
-    return EmbeddingRun(shards, outcomes, _report(outcomes, shards, dims))
+    summaries = _report(outcomes, shards, dims)
+    shards.seal()
+    return EmbeddingRun(shards, outcomes, summaries)
 
 
 def retry_failed_chunks(
@@ -138,6 +140,7 @@ def retry_failed_chunks(
     errors = f"{output}/{UNREADABLE_REPORTS}"
     if not write_table(unreadable_reports(newest), errors).isEmpty():
         log.error("some newest reports are unreadable and gave no work; see %s", errors)
+    run.shards.seal()
     return run
 
 
@@ -193,6 +196,7 @@ def embed_revision(
     spark, chunks = corpus.sparkSession, materialize(chunks)
     shards = ShardFolder(spark, output)
     shards.claim_for(embedder.model.name)
+    shards.notice_changes()
     root, rows = f"{shards.path}/{REVISIONS}", rows_of_chunks(corpus, chunks, embedder.chunk_size)
     rows = stage(rows)
     settings = {"carry": carry, "shard_prefix": shards.prefix}
@@ -203,6 +207,7 @@ def embed_revision(
         emptied = chunks.join(chunk_grid(rows, embedder.chunk_size), "chunk_start", "left_anti")
         _retire(emptied, run.shards, embedder, dims)
         commit(spark, root, revision)
+    shards.seal()
     return run
 
 

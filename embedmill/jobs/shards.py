@@ -46,5 +46,7 @@ def rechunk_shards(
     regridded = regrid_vectors(newest_vectors(shards.files()), chunk_size)
     with new_version(regridded.sparkSession, output) as folder:
         manifest = write_matrices(regridded, folder)
-        ShardFolder(regridded.sparkSession, folder).announce(manifest, is_all=True)
+        written = ShardFolder(regridded.sparkSession, folder)
+        written.announce(manifest, is_all=True)
+        written.seal()
     return manifest

@@ -46,6 +46,8 @@ LEDGER = "ledger"
 MANIFEST = "manifest"
 # The label of a part of the manifest that names all files of its time.
 WHOLE = "whole"
+# Inside a part of the manifest: the times of the folder at which it was known to be up to date.
+SEALS = "_seals"
 LEDGER_SCHEMA = SCHEMAS["chunk_outcomes"] + ", input_hash string"
 LOCATION_COLUMNS = ("content", "paths", "n_bytes")
 
@@ -127,8 +129,8 @@ class ShardFolder:
     def files(self) -> DataFrame:
         """Return the folder's files as they are now; tasks look up the names of its manifest.
 
-        Only a folder without a whole manifest, such as another tool's, has to be listed by one
-        task.
+        One task has to list only a folder that has no whole manifest, such as another tool's, or
+        that something else has changed since it was sealed.
         """
         layers = self._layers()
         listing = reduce(DataFrame.union, map(self._listing, layers))
@@ -149,16 +151,29 @@ class ShardFolder:
 
         `is_all` says that the folder holds no other shards, so that it never needs to be listed.
         """
+        self.notice_changes()
         label = WHOLE if is_all else "more"
         with new_version(self.spark, f"{self.newest_layer}/{MANIFEST}", label) as folder:
             return write_parquet(shards.withColumn("stored_name", self.stored_name()), folder)
 
     def take_inventory(self) -> None:
-        """List the folder once and make that its manifest; needed after another tool adds files."""
+        """List the folder once and make that its manifest, as after another tool added files."""
         for layer in self._layers():
-            names = list_files(self.spark, layer).selectExpr("file_name AS stored_name")
-            with new_version(self.spark, f"{layer}/{MANIFEST}", WHOLE) as folder:
-                write_parquet(names, folder)
+            self._take_inventory(layer)
+
+    def seal(self) -> None:
+        """Record the folder's time after a run, so that later changes by other tools show.
+
+        Object stores keep no such time, and a stopped run leaves no seal. The manifest is then
+        trusted as it is.
+        """
+        for layer in self._layers():
+            self._seal(layer)
+
+    def notice_changes(self) -> None:
+        """Take what was changed since the seal into the manifest, before a run hides its trace."""
+        for layer in filter(self._is_seal_broken, self._layers()):
+            self._take_inventory(layer)
 
     def locate(self, wanted: DataFrame) -> DataFrame:
         """Add the paths at which each `file_name` may lie, newest first."""
@@ -204,12 +219,29 @@ class ShardFolder:
     def _listing(self, layer: str) -> DataFrame:
         parts = committed(self.spark, f"{layer}/{MANIFEST}")
         wholes = [number for number, name in enumerate(parts) if label_of(name) == WHOLE]
-        if not wholes:
+        if not wholes or self._is_seal_broken(layer):
             return list_files(self.spark, layer)
         since = parts[wholes[-1] :]
         names = read_versions(self.spark, f"{layer}/{MANIFEST}", since, "stored_name string")
         return look_up_files(names.toDF("file_name"), layer)
 
+    def _take_inventory(self, layer: str) -> None:
+        names = list_files(self.spark, layer).selectExpr("file_name AS stored_name")
+        with new_version(self.spark, f"{layer}/{MANIFEST}", WHOLE) as folder:
+            write_parquet(names, folder)
+        self._seal(layer)
+
+    def _seal(self, layer: str) -> None:
+        if part := current_version(self.spark, f"{layer}/{MANIFEST}"):
+            marker = f"{part}/{SEALS}/{_time_of(layer)}"
+            if not folders.exists(self.spark, marker):
+                folders.create_file(self.spark, marker)
+
+    def _is_seal_broken(self, layer: str) -> bool:
+        part = current_version(self.spark, f"{layer}/{MANIFEST}")
+        times = folders.child_names(self.spark, f"{part}/{SEALS}") if part else []
+        return bool(times) and _time_of(layer) not in times
+
     def _settings(self, model_name: str) -> dict[str, str]:
         unusual = {} if self.prefix == SHARD_PREFIX else {"prefix": self.prefix}
         return {"model": model_name, **unusual}
@@ -274,6 +306,11 @@ def write_matrices(matrices: DataFrame, folder: str) -> DataFrame:
     return materialize(add_columns(matrices, write, adds, consumes=["vectors"]))
 
 
+def _time_of(folder: str) -> str:
+    """Return when a file was last added to a folder or removed from it, or 0 if that is unknown."""
+    return str(Files().describe(folder).mtime_ns or 0)
+
+
 def _by_chunk(corpus: DataFrame, chunk_size: int) -> DataFrame:
     row = F.struct("pos", *(name for name in corpus.columns if name != "pos"))
     return corpus.select(chunk_start(chunk_size).alias("chunk_start"), row.alias("row"))

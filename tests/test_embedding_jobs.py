@@ -13,6 +13,7 @@ from embedmill.jobs import embed
 from embedmill.jobs.corpus import store_corpus
 from embedmill.jobs.embed import (
     embed_corpus,
+    embed_revision,
     isolate_refused_rows,
     refresh_from_ledger,
     refresh_stale_chunks,
@@ -168,11 +169,11 @@ def test_a_folder_is_read_through_its_manifest_even_after_a_stop(spark, monkeypa
         commit = versions.commit
         stopped.setattr(versions, "commit", lambda *a: 1 / 0 if "/ledger" in a[1] else commit(*a))
         embed_corpus(small_corpus(spark), output, model.embedder(), [4], nrows=100)
-    embed_corpus(small_corpus(spark), output, model.embedder(), [4], skiprows=100)
     Path(output, SHARDS[1]).unlink()
     Path(output, "embedded_dim_4_500_1.npy").touch()
     with monkeypatch.context() as unlisted:
         unlisted.delattr("embedmill.sources.shards.list_files")
+        embed_corpus(small_corpus(spark), output, model.embedder(), [4], skiprows=100)
         assert names() == {SHARDS[0], SHARDS[2]}
 
     ShardFolder(spark, output).take_inventory()
@@ -180,6 +181,27 @@ def test_a_folder_is_read_through_its_manifest_even_after_a_stop(spark, monkeypa
     assert names() == {path.name for path in Path(output).iterdir() if path.is_file()}
 
 
+def test_shards_that_are_copied_in_after_a_run_are_noticed(spark, monkeypatch, output, model):
+    def copy_in(start):
+        np.save(Path(output, f"embedded_dim_4_{start}_1.npy"), np.ones((1, 4)))
+
+    def n_shards():
+        return ShardFolder(spark, output).files().where("file_name LIKE '%.npy'").count()
+
+    corpus, job = small_corpus(spark), (output, model.embedder(), [4])
+    embed_corpus(corpus, *job, nrows=100)
+    copy_in(500)
+    assert n_shards() == 3
+
+    # Later runs take the copies into the manifest, so that nothing is listed after them.
+    embed_corpus(corpus, *job)
+    assert n_shards() == 4
+    copy_in(600)
+    embed_revision(corpus, spark.range(1).toDF("chunk_start"), *job, revision="again")
+    monkeypatch.delattr("embedmill.sources.shards.list_files")
+    assert n_shards() == 5
+
+
 def test_a_folder_of_shards_with_another_prefix_is_resumed(spark, tmp_path, output, model):
     Path(output).mkdir()
     first = [vector_of(f"title{n} text{n}", 4) for n in range(50)]
