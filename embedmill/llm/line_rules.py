@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.batches import group_values
-from embedmill.llm.arrays import offsets_of, owners
+from embedmill.llm.arrays import offsets_of, owners, spans
 from embedmill.llm.texts import (
     DIGIT,
     LOWER,
@@ -48,6 +48,7 @@ BOILERPLATE_PHRASES = (
     "uses cookies",
 )
 RULES = ("navigation", "boilerplate", "punctuation")
+PASSED = -1
 FINDINGS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, "
@@ -100,13 +101,21 @@ class LineRules:
         cleaned = F.col("row").withField("text", F.col("clean_text"))
         return kept.select(cleaned.alias("row")).select("row.*")
 
+    def removed_lines(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """Return the columns `keep` with each failing line's `line_no`, `rule` and `line`.
+
+        Lines count from 1. This shows what the limits do to a corpus before they are applied, so it
+        covers rejected documents too. A null or blank text has no such line.
+        """
+        adds = "failures array<struct<line_no: bigint, rule: string, line: string>>"
+        found = map_texts(docs, self._list_failures, adds, keep=keep)
+        return found.select(*keep, F.inline("failures"))
+
     def examine(self, texts: pa.Array) -> list[np.ndarray | pa.Array]:
         """Return the `FINDINGS` for one batch of texts."""
         lines = _Lines(texts)
-        failures, removed = [], np.zeros(len(lines.texts), bool)
-        for fails in (self._is_navigation, self._is_boilerplate, self._is_badly_punctuated):
-            failures.append(fails(lines) & (lines.n_words > 0) & ~removed)
-            removed |= failures[-1]
+        failed_rule = self._first_failed_rule(lines)
+        failures, removed = [failed_rule == n for n in range(len(RULES))], failed_rule != PASSED
 
         n_words, word_chars = lines.per_text(lines.n_words), lines.per_text(lines.n_chars)
         n_repeated = repeated_words(lines.word_codes(), n_words, self.window_words)
@@ -117,6 +126,23 @@ class LineRules:
         base = [n_words, word_chars, n_symbols, n_repeats, n_repeated, failed]
         return [*base, kept, *map(lines.per_text, failures), lost, lines.joined(~removed)]
 
+    def _list_failures(self, texts: pa.Array) -> list[pa.Array]:
+        lines = _Lines(texts)
+        failed_rule = self._first_failed_rule(lines)
+        removed = failed_rule != PASSED
+        failures = {
+            "line_no": lines.numbers()[removed],
+            "rule": pa.array(RULES).take(failed_rule[removed]),
+            "line": lines.texts.filter(removed),
+        }
+        return [group_values(pa.record_batch(failures).to_struct_array(), lines.per_text(removed))]
+
+    def _first_failed_rule(self, lines: "_Lines") -> np.ndarray:
+        """Return for each line the place in `RULES` of the rule that removes it, or `PASSED`."""
+        tests = self._is_navigation, self._is_boilerplate, self._is_badly_punctuated
+        failing = [fails(lines) & (lines.n_words > 0) for fails in tests]
+        return np.select(failing, range(len(RULES)), PASSED)
+
     def _is_navigation(self, lines: "_Lines") -> np.ndarray:
         n_separators = pc.count_substring_regex(lines.texts, MENU_SEPARATOR).to_numpy()
         is_menu = (n_separators > 1) & (lines.n_words <= self.menu_words * (n_separators + 1))
@@ -153,6 +179,10 @@ class _Lines:
         is_repeat[np.unique(keys, return_index=True)[1]] = False
         return is_repeat
 
+    def numbers(self) -> np.ndarray:
+        """Number the lines of each text from 1."""
+        return spans(1, self._n_lines)
+
     def count(self, characters: bytes) -> np.ndarray:
         """Count some ASCII characters in each line."""
         table = bytes(byte in characters for byte in range(256))

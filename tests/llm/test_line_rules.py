@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from embedmill.llm.line_rules import FINDINGS, RULES, LineRules
+from embedmill.llm.line_rules import BOILERPLATE_PHRASES, FINDINGS, LINK_LABELS, RULES, LineRules
 from embedmill.llm.queries import quality_rule_findings
 from tests.llm.inputs import ODD_TEXTS, by_id, documents, prose
 
@@ -37,6 +38,40 @@ def plain_base(text):
     )
 
 
+def plain_rule(line, earlier_lines):
+    """Return the rule that removes a line, if any."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", line)
+    if not words:
+        return None
+    n_separators = len(re.findall("[|»«›•·]| [>/] ", line))
+    is_menu = n_separators > 1 and len(words) <= 4 * (n_separators + 1)
+    if is_menu or re.sub(r"^[\W_]+|[\W_]+$", "", line.lower()) in LINK_LABELS:
+        return "navigation"
+    has_phrase = any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES)
+    if line in earlier_lines or (has_phrase and len(words) <= 30):
+        return "boilerplate"
+    chars, sentence_marks = "".join(words), ".!?…。！？؟।"
+    n_marks = sum(unicodedata.category(c)[0] not in "LMN" and not c.isspace() for c in chars)
+    ends = line.rstrip(" \t\r\f").rstrip("\"'”’»)]").endswith((*sentence_marks, ":"))
+    has_sentence = ends or (len(words) >= 8 and any(mark in line for mark in sentence_marks))
+    return None if has_sentence and 4 * (n_marks - ends) <= len(chars) else "punctuation"
+
+
+def plain_failures(text):
+    lines = text.split("\n")
+    judged = ((n + 1, plain_rule(line, lines[:n]), line) for n, line in enumerate(lines))
+    return [failure for failure in judged if failure[1]]
+
+
+def plain_cleaning(text):
+    """Return whether a text is kept, and what is left of it."""
+    removed = {number: line for number, _, line in plain_failures(text)}
+    _, word_chars, *_, failed = plain_base(text)
+    lost_chars = plain_base(" ".join(removed.values()))[1]
+    left = (line for number, line in enumerate(text.split("\n"), 1) if number not in removed)
+    return not failed and 2 * lost_chars <= word_chars, "\n".join(left)
+
+
 PIECES = ["a ", "a ", "a ", "é b ", "\n", "\r", "\t", "#<", "\x85", "😀", "a a a a a a a b\n"]
 
 
@@ -46,6 +81,26 @@ def test_the_base_counts_equal_plain_python(texts):
     assert [tuple(row.values())[:6] for row in examined(texts)] == list(map(plain_base, texts))
 
 
+PAGE_PIECES = [*PIECES, *"\n\n\n.:。»_7", " | ", " > ", "Home", "Terms of Use", ARTICLE]
+
+
+@given(st.lists(st.lists(st.sampled_from(PAGE_PIECES), max_size=30).map("".join), min_size=1))
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+def test_verdicts_and_cleaned_texts_equal_plain_python(texts):
+    found = [(row["kept"], row["clean_text"]) for row in examined(texts)]
+    assert found == list(map(plain_cleaning, texts))
+
+
+def test_the_removed_lines_are_listed_with_their_rules(spark):
+    texts = [*ODD_TEXTS, ARTICLE, *[f"Menu\n{ARTICLE}\n\nPrivacy policy\n* * *"] * 2]
+    expected = [(n, *line) for n, text in enumerate(texts) for line in plain_failures(text or "")]
+    docs = documents(spark, texts, rule=texts, failures=texts)
+    assert sorted(map(tuple, LineRules().removed_lines(docs).collect())) == expected
+    assert [line[1:3] for line in expected[-3:]] == list(zip([1, 6, 7], RULES))
+    for clean in ([], [ARTICLE]):
+        assert LineRules().removed_lines(documents(spark, clean)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "line, rule",
     [
@@ -109,7 +164,7 @@ def test_the_query_keeps_good_documents_and_rejects_junk(spark, sample_tables, r
     verdicts = Counter()
     for doc in run_sql("FROM documents LEFT JOIN labels USING (doc_id)").to_pylist():
         row = found[doc["doc_id"]]
-        assert row[1:7] == plain_base(doc["text"])
+        assert row[1:7] == plain_base(doc["text"]) and row.kept == plain_cleaning(doc["text"])[0]
         verdicts[doc["quality"], row.kept] += not row.base_failed
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
     assert verdicts[0, True] <= 0.1 * verdicts[0, False]
