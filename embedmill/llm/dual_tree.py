@@ -3,8 +3,8 @@
 Both sets are held in k-d trees whose nodes know their bounding box and the sum of their points. A
 pair of nodes is pruned if its boxes lie further apart than the farthest corners of another pair of
 the same point node. A point node that is left with one entry goes to it whole. Only in leaves that
-are left with several are distances computed, and all of it is exact integer arithmetic. A tree whose
-squared distances might not fit 64 bits holds Python integers, and is walked by the same steps.
+are left with several are distances computed, and all of it is exact integer arithmetic. A tree
+whose squared distances might not fit 64 bits holds Python integers, and is walked by the same steps.
 """
 
 import math
