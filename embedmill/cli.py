@@ -21,6 +21,7 @@ from embedmill.jobs.datasets import (
 from embedmill.jobs.end_to_end import run_all_stages
 from embedmill.jobs.ground_truth import build_ground_truth, export_npy
 from embedmill.jobs.history import DatasetHistory
+from embedmill.jobs.neighbors import find_neighbors
 from embedmill.jobs.publish import (
     PROBLEMS,
     IncompleteDataset,
@@ -137,6 +138,7 @@ def ground_truth(spark: SparkSession, args: Arguments) -> None:
         max_vectors=args.max_vectors,
         order_column=args.order_column,
         metric=METRICS[args.metric],
+        n_stages=args.stages,
         **_search_settings(args),
     )
     _show_bundle(bundle)
@@ -144,6 +146,23 @@ def ground_truth(spark: SparkSession, args: Arguments) -> None:
         print(f"{export_npy(bundle, args.npy).count()} NPY files in {args.npy}")
 
 
+def neighbors(spark: SparkSession, args: Arguments) -> None:
+    """Store the exact neighbours of a separate query set in a dataset, or resume doing so."""
+    queries = read_table(spark, args.queries)
+    answers = find_neighbors(
+        queries,
+        read_table(spark, args.dataset),
+        args.output,
+        args.length or usual_length(queries),
+        k=DEFAULT_K if args.k is None else args.k,
+        id_column=args.row_id,
+        metric=METRICS[args.metric],
+        n_stages=args.stages,
+    )
+    sizes = ", ".join(f"{rows.count()} {name}" for name, rows in answers._asdict().items())
+    print(f"{sizes} rows in {require_version(spark, args.output)}")
+
+
 def run_all(spark: SparkSession, args: Arguments) -> None:
     """Run all four stages, or resume them where they stopped."""
     snapshot = read_snapshot(spark, args.source, args.source_format, args.split)
@@ -317,6 +336,9 @@ OPTIONS = {
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the split"},
     "--order-column": {"help": "split in the order of this column instead of by the seed"},
     "--metric": {"choices": sorted(METRICS), "default": "cosine"},
+    "--stages": {"type": int, "help": "steps of the search that a restart keeps; set by its size"},
+    "--queries": {"required": True, "help": "table of query_id and embedding"},
+    "--row-id": {"default": "pos", "help": "unique integer column of the dataset"},
     "--vectors": {"required": True, "help": "table of the bundles' train and test vectors"},
     "--lists": {"required": True, "help": "table of the bundles' neighbour lists"},
     "--tolerance": {"type": float, "default": bundle_jobs.TOLERANCE, "help": "error of a distance"},
@@ -336,6 +358,7 @@ SNAPSHOT = ["--source", "--source-format", "--split", "--limit"]
 CORPUS = ["--corpus", "--corpus-format"]
 EMBEDDER = ["--model", "--chunk-size", "--concurrency", "--attempts", "--time-limit"]
 SEARCH = ["--test-size", "--k", "--seed"]
+STAGED = ["--metric", "--stages"]
 BUNDLE = ["--bundle", "--release"]
 RANGE = ["--skiprows", "--nrows"]
 RETRY = ["--retry-failed", "--reports"]
@@ -346,7 +369,8 @@ COMMANDS = {
     prepare: [*SNAPSHOT, "--output"],
     embed: [*CORPUS, *EMBEDDER, *RANGE, *RETRY, "--dim", "--shard-prefix", "--output"],
     publish: [*CORPUS, *SHARDS, "--model", "--only", "--chunk-size", "--nrows", "--output"],
-    ground_truth: [*DATASET, *SEARCH, "--order-column", "--metric", "--npy", "--output"],
+    ground_truth: [*DATASET, *SEARCH, "--order-column", *STAGED, "--npy", "--output"],
+    neighbors: ["--queries", "--dataset", "--row-id", "--length", "--k", *STAGED, "--output"],
     run_all: [*SNAPSHOT, *EMBEDDER, "--dim", *SEARCH, "--output"],
     variants: [*CORPUS, *EMBEDDER, "--dims", "--output"],
     repair: [*CORPUS, *SHARDS, *EMBEDDER, "--dims", "--output"],

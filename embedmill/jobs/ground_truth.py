@@ -3,7 +3,7 @@
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.functions.vectors import defect, is_usable
@@ -13,10 +13,12 @@ from embedmill.operators.split import DEFAULT_SEED, GivenOrder, SeededOrder, Spl
 from embedmill.scratch import materialize
 from embedmill.search.exact import DEFAULT_K, nearest_lists
 from embedmill.search.metrics import COSINE, Metric
+from embedmill.search.stages import progress_folder, search_in_stages, stage_count
 from embedmill.sizing import broadcast_if_small, concurrently, is_marked_for_broadcast
+from embedmill.sources import folders
 from embedmill.sources.bundles import Bundle
 from embedmill.sources.shards import write_matrices
-from embedmill.sources.versions import new_version
+from embedmill.sources.versions import commit, committed, new_version
 
 ROWS_PER_FILE = 1000
 # The list column that each exported matrix is made of.
@@ -26,6 +28,11 @@ MATRIX_COLUMNS = {
     "neighbors": "neighbors",
     "distances": "distances",
 }
+# In the progress of a run: the names of the bundles whose sides are written, and the lists so far.
+SPLITS = "splits"
+LISTS = "lists"
+# Marks a bundle whose last parts may be half written, so that no run goes on in it.
+SEARCHED_FILE = "_searched"
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +49,7 @@ def build_ground_truth(
     seed: int = DEFAULT_SEED,
     order_column: str | None = None,
     metric: Metric = COSINE,
+    n_stages: int | None = None,
     settings: dict | None = None,
 ) -> Bundle:
     """Replace the bundle at `output` with the ground truth of a dataset's first `max_vectors`.
@@ -51,7 +59,11 @@ def build_ground_truth(
     by default they are a tenth of the rows, at most 10,000, and 100 or all train rows. Rows are
     shuffled by `seed`, or put in the order of `order_column`. Every row needs an id of its own.
     For `settings` see `new_version`.
+
+    A large dataset is searched in several stages, or any in `n_stages`. If such a run stops, the
+    next one with the same vectors and settings keeps its split and its finished stages.
     """
+    spark, n_stages = dataset.sparkSession, stage_count(dataset, n_stages)
     by, variant, length = ("dim", ["dim"], F.col("dim")) if dim is None else (None, [], dim)
     if by and (max_vectors is not None or order_column):
         raise ValueError("max_vectors and order_column need a dataset of one dimension")
@@ -62,9 +74,10 @@ def build_ground_truth(
         rows = first_rows(rows, "id", max_vectors)
 
     # One check of the vectors: the sizes, both sides and the quarantine follow from it.
-    states = materialize(rows.withColumn("status", defect(length)).drop("embedding"))
+    digest = {"digest": F.xxhash64("embedding")} if n_stages > 1 else {}
+    states = materialize(rows.withColumns({"status": defect(length), **digest}).drop("embedding"))
     usable = states.where("status IS NULL")
-    unusable = broadcast_if_small(states.where("status IS NOT NULL").drop("turn"))
+    unusable = broadcast_if_small(states.where("status IS NOT NULL").drop("turn", "digest"))
     if is_marked_for_broadcast(unusable):
         kept = rows.join(unusable, [*variant, "id"], "left_anti")
     else:
@@ -79,13 +92,21 @@ def build_ground_truth(
         for group, n_test in order.test_sizes(test_size).items()
     ]
 
-    with new_version(dataset.sparkSession, output, settings=settings) as folder:
-        bundle = Bundle(dataset.sparkSession, folder, by_dimension=dim is None)
-        sides = order.split(kept, test_size)
-        bundle.add(sides.drop("turn").withColumnRenamed("side", "part"))
-        widest = max([1, *(size["dim"] for size in sizes)])
-        bundle.add_parts(quarantine=unusable, **_search(bundle, widest, k or DEFAULT_K, metric))
-        bundle.add_summary({**shuffle, "metric": type(metric).__name__, "splits": sizes})
+    summary = {**shuffle, "metric": type(metric).__name__, "splits": sizes}
+    widest = max([1, *(size["dim"] for size in sizes)])
+    search = {"k": k or DEFAULT_K, "dim": widest, "id_column": "hit_id", "metric": metric, "by": by}
+
+    progress = begun = None
+    if n_stages > 1:
+        progress = progress_folder(output, [states], summary | search)
+        begun = _begun_bundle(spark, output, progress, order.n_rows)
+    with new_version(spark, output, settings=settings, resume=begun) as folder:
+        bundle = Bundle(spark, folder, by_dimension=dim is None)
+        if not begun:
+            bundle.add(order.split(kept, test_size).drop("turn").withColumnRenamed("side", "part"))
+        lists = _resume(bundle, progress, n_stages, search) if progress else _search(bundle, search)
+        bundle.add_parts(quarantine=unusable, **_list_parts(lists, variant))
+        bundle.add_summary(summary)
     return bundle
 
 
@@ -110,13 +131,38 @@ def _checked_sizes(dim: int, n_vectors: int, n_test: int, k: int | None) -> dict
     return {"dim": dim, "vectors": n_vectors, "train": n_train, "test": n_test}
 
 
-def _search(bundle: Bundle, widest: int, k: int, metric: Metric) -> dict[str, DataFrame]:
-    """Search the stored train rows for the stored test rows, and return the two parts of lists."""
-    variant = bundle.variant_columns
-    train = bundle.part("train").selectExpr(*variant, "id AS hit_id", "idx AS hit_idx", "embedding")
-    by = "dim" if bundle.by_dimension else None
-    search = {"dim": widest, "id_column": "hit_id", "metric": metric, "by": by}
-    lists = materialize(nearest_lists(bundle.part("test"), train, k, **search))
+def _begun_bundle(spark: SparkSession, output: str, progress: str, n_rows: int) -> str | None:
+    """Name the bundle in which a stopped run was searching, if it still has all its vectors."""
+    for name in committed(spark, f"{progress}/{SPLITS}")[-1:]:
+        names = folders.child_names(spark, f"{output}/{name}")
+        if names and SEARCHED_FILE not in names:
+            if spark.read.schema("idx bigint").parquet(f"{output}/{name}").count() == n_rows:
+                return name
+    return None
+
+
+def _search(bundle: Bundle, search: dict) -> DataFrame:
+    """Search the stored train rows for the stored test rows."""
+    return materialize(nearest_lists(bundle.part("test"), _as_hits(bundle.part("train")), **search))
+
+
+def _resume(bundle: Bundle, progress: str, n_stages: int, search: dict) -> DataFrame:
+    """Do as `_search` in those stages that no earlier run has finished."""
+    commit(bundle.spark, f"{progress}/{SPLITS}", bundle.folder.rpartition("/")[2])
+    sides = bundle.part("test"), bundle.part("train")
+    stages = {"cut_by": "idx", "n_stages": n_stages, "searched_rows": _as_hits}
+    lists = search_in_stages(*sides, f"{progress}/{LISTS}", **stages, **search)
+    folders.create_file(bundle.spark, f"{bundle.folder}/{SEARCHED_FILE}")
+    return lists
+
+
+def _as_hits(train: DataFrame) -> DataFrame:
+    """Rename the train columns; the id comes first, as it decides ties."""
+    rest = [name for name in train.columns if name not in ("id", "idx")]
+    return train.selectExpr("id AS hit_id", "idx AS hit_idx", *rest)
+
+
+def _list_parts(lists: DataFrame, variant: list[str]) -> dict[str, DataFrame]:
     columns = {
         "neighbors": ["id", "hits.hit_idx AS neighbors", "hits.hit_id AS neighbor_ids"],
         "distances": ["hits.distance AS distances"],

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from embedmill.jobs.ground_truth import build_ground_truth, export_npy
+from embedmill.jobs.neighbors import find_neighbors
 from embedmill.operators.split import hold_out
 from embedmill.plans import sql_fragments as sql
 from embedmill.plans.inputs import DIM, VARIANT_DIMS, dataset_vectors, query_vectors
@@ -91,6 +92,15 @@ KNN_COSINE_JOIN_SQL = f"""
 """
 
 
+def resumable_knn_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the queries' 100 exact neighbours in stages, of which a restart repeats at most one."""
+    queries, dataset = load(spark, folder, "query_vectors"), load(spark, folder, "dataset_rows")
+    return find_neighbors(queries, dataset, scratch_folder(spark), DIM, n_stages=4).neighbors
+
+
+RESUMABLE_KNN_JOIN_SQL = KNN_COSINE_JOIN_SQL
+
+
 def ground_truth_by_size(spark: SparkSession, folder: str) -> DataFrame:
     """Find the queries' neighbours in growing prefixes of the dataset, to see search scale."""
     queries, vectors = query_vectors(spark, folder), dataset_vectors(spark, folder)

@@ -17,7 +17,14 @@ from embedmill.operators.ordering import number_rows
 from embedmill.scratch import materialize
 from embedmill.search.metrics import COSINE, Metric
 from embedmill.search.pairing import labels_of, merge_partial_results, scan_pairs
-from embedmill.search.scans import NearestScan, ProfileScan, RadiusScan, ScanPerMetric
+from embedmill.search.scans import (
+    LIMITS,
+    ContenderScan,
+    NearestScan,
+    ProfileScan,
+    RadiusScan,
+    ScanPerMetric,
+)
 from embedmill.search.tasks import ScanFactory
 from embedmill.sizing import TASK_BYTES, rows_within
 
@@ -47,6 +54,34 @@ def nearest_lists(
     return merge_partial_results(partials, keys, partial(merge_lists, k=k), rows)
 
 
+def extend_lists(
+    lists: DataFrame | None,
+    queries: DataFrame,
+    rows: DataFrame,
+    k: int,
+    *,
+    dim: int,
+    id_column: str = "pos",
+    metric: Metric = COSINE,
+    by: str | None = None,
+) -> DataFrame:
+    """Give each query `hits`, its k nearest among its earlier `lists` and some further rows.
+
+    A full list tells the tasks what a hit must beat, so they shuffle only those that can enter it.
+    """
+    if lists is None:
+        first = nearest_lists(queries, rows, k, dim=dim, id_column=id_column, metric=metric, by=by)
+        return first.drop("n_candidates")
+    keys, last = labels_of(queries), F.get("hits", k - 1)
+    limits = lists.select(*keys, last["distance"], last[id_column].cast("bigint"))
+    bounded = queries.join(limits.toDF(*keys, *LIMITS), keys, "left")
+    new_scan = partial(ContenderScan, metric=metric, k=k, id_column=id_column)
+    contenders = scan_pairs(bounded, rows, new_scan, _hit_columns(rows, by), dim=dim, by=by)
+    partials = contenders.drop(*LIMITS).unionByName(lists, allowMissingColumns=True)
+    merged = merge_partial_results(partials, keys, partial(merge_lists, k=k), rows)
+    return merged.drop("n_candidates")
+
+
 def nearest_by_metric(
     queries: DataFrame,
     rows: DataFrame,

@@ -17,6 +17,8 @@ from embedmill.search.metrics import PAIR_COST, Metric
 # A tile of distances is 4 MiB, which stays in the processor's cache.
 QUERY_TILE = 256
 ROW_TILE = 2048
+# The columns of a query with the distance and id that a hit must beat, and what nulls stand for.
+LIMITS = {"_limit": np.inf, "_limit_id": np.iinfo(np.int64).max}
 
 
 class Scan:
@@ -84,6 +86,27 @@ class NearestScan(Scan):
         yield from slices(found, ROW_TILE)
 
 
+class ContenderScan(NearestScan):
+    """Starts from each query's `LIMITS`, and leaves out the queries that find nothing within."""
+
+    def __init__(self, queries: pa.RecordBatch, metric: Metric, k: int, id_column: str):
+        super().__init__(queries, metric, k, id_column)
+        columns = (queries[name].fill_null(no_limit) for name, no_limit in LIMITS.items())
+        for shortlists, *limits in zip(self.shortlists, *map(self._loosest_by_tile, columns)):
+            shortlists.limits, shortlists.limit_ids = limits
+
+    def finish(self):
+        for found in super().finish():
+            yield found.filter(found["hits"].value_lengths().to_numpy() > 0)
+
+    def _loosest_by_tile(self, column: pa.Array) -> list[np.ndarray]:
+        """Give copies of a query, which share one list, the largest of their values."""
+        values = column.to_numpy()
+        loosest = np.full(self.places.max() + 1, values.min())
+        np.maximum.at(loosest, self.places, values)
+        return tiles(loosest, QUERY_TILE)
+
+
 class RadiusScan(Scan):
     """Gives a row with `distance` for each pair that is at most `radius` apart."""
 

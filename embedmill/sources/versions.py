@@ -53,13 +53,18 @@ def require_version(spark: SparkSession, root: str) -> str:
 
 @contextmanager
 def new_version(
-    spark: SparkSession, root: str, label: str = "version", settings: dict | None = None
+    spark: SparkSession,
+    root: str,
+    label: str = "version",
+    settings: dict | None = None,
+    resume: str | None = None,
 ) -> Iterator[str]:
     """Yield a new folder to write into; it becomes current only if the block succeeds.
 
-    `settings` are recorded inside it before that, for `folders.check_claim` to compare.
+    `settings` are recorded inside it before that, for `folders.check_claim` to compare. `resume`
+    names a folder that a stopped run left unfinished, to go on in instead of a new one.
     """
-    name = f"{label}-{uuid4().hex[:12]}"
+    name = resume or f"{label}-{uuid4().hex[:12]}"
     yield f"{root}/{name}"
     if settings is not None:
         folders.claim(spark, f"{root}/{name}", settings)

@@ -53,6 +53,13 @@ def test_a_dataset_without_ids_is_numbered_in_stored_order(spark, tmp_path, run)
     assert len(train) == 18 and all(vector == [1, number] for number, vector in train)
 
 
+def test_own_queries_are_answered_in_stages(capsys, run):
+    tables = "--queries {tables}/query_vectors.parquet --dataset {tables}/dataset_rows.parquet"
+    assert run(f"neighbors {tables} --k 3 --stages 2 --output {{out}}") == 0
+    assert re.search(r"[1-9]\d* neighbors, [1-9]\d* quarantine", capsys.readouterr().out)
+    assert run(f"neighbors {tables} --stages 0 --output {{out}}") == 1
+
+
 def test_a_query_can_be_saved(spark, tmp_path, run):
     assert run("query dataset_shape --tables {tables} --save {out}/shape") == 0
     assert "n_usable" in read_table(spark, f"{tmp_path}/shape").columns
