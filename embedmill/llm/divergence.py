@@ -11,7 +11,7 @@ sums its part of the divergences, and those parts are added up along the term ax
 occur in a group travel; all its other terms have one and the same share, its `floor`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,22 +58,31 @@ class SourceAudit:
         self._groups = broadcast_if_small(_group_totals(docs, self._counts))
 
     def pair_divergences(
-        self, *, block_groups: int = BLOCK_GROUPS, slice_shares: int = SLICE_SHARES
+        self,
+        *,
+        against: Sequence[str | None] | None = None,
+        block_groups: int = BLOCK_GROUPS,
+        slice_shares: int = SLICE_SHARES,
     ) -> DataFrame:
         """Return each group's divergence `value` from each other source of its language, `item`.
 
         `rank` counts from 1 in a group, by falling value, and ties go to the first item in UTF-8
         order. A cell holds two blocks of `block_groups` groups, with about `slice_shares` shares
         for each; neither has an effect on the result.
+
+        With `against`, only those sources are items, such as a few trusted ones. Only their slab of
+        the cube is computed, so the work grows with the sources and not with their square. A
+        language that has none of them gives no rows.
         """
-        placed = broadcast_if_small(_place_in_cube(self._groups, block_groups, slice_shares))
+        groups = self._groups.withColumn("is_item", _is_among("source", against))
+        placed = broadcast_if_small(_place_in_cube(groups, block_groups, slice_shares))
         shares = lookup(self._counts, placed, GROUP, salt_by=["term"]).withColumns(
             {"p": _share("n", "total"), "slice": F.pmod(F.xxhash64("term"), "n_slices")}
         )
         # A row without a term tells every cell of a group what its floor is.
         floors = placed.withColumn("p", _share("0", "total"))
         floors = floors.withColumn("slice", F.explode(F.expr("sequence(0L, n_slices - 1)")))
-        facing = F.explode(F.expr("sequence(0L, n_blocks - 1)"))
+        facing = F.explode(F.expr("sequence(0L, IF(is_item, n_blocks, n_item_blocks) - 1)"))
         replicas = shares.unionByName(floors, allowMissingColumns=True).withColumn("facing", facing)
         cells = replicas.selectExpr(
             *("lang", "least(block, facing) AS low", "greatest(block, facing) AS high", "slice"),
@@ -82,8 +91,8 @@ class SourceAudit:
         cell = ["lang", "low", "high", "slice"]
         by_cell = cells.repartition(_cell_tasks(placed), *cell).groupBy(*cell)
         schema = "lang string, source string, item string, value bigint"
-        sums = by_cell.applyInArrow(_sum_cell, schema).groupBy(*GROUP, "item")
-        return _ranked(sums.agg(F.sum("value").alias("value")))
+        sums = by_cell.applyInArrow(_sum_cell, schema).where(_is_among("item", against))
+        return _ranked(sums.groupBy(*GROUP, "item").agg(F.sum("value").alias("value")))
 
     def telling_terms(self, limit: int = 200) -> DataFrame:
         """Return each group's `limit` most overused terms, in the columns of `pair_divergences`.
@@ -111,6 +120,10 @@ def _share(count: str, total: str) -> Column:
     return F.expr(f"1 + IF({count} < {2**63 // SCALE - 1}, {small}, {large})")
 
 
+def _is_among(column: str, sources: Sequence[str | None] | None) -> Column:
+    return F.lit(True) if sources is None else F.col(column).isin([name or "" for name in sources])
+
+
 def _ranked(values: DataFrame) -> DataFrame:
     order = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")
     return values.withColumn("rank", F.row_number().over(order))
@@ -151,12 +164,17 @@ def _group_totals(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _place_in_cube(groups: DataFrame, block_groups: int, slice_shares: int) -> DataFrame:
-    """Give each group its `block`, and the `n_blocks` and `n_slices` of its language's cube."""
-    language = Window.partitionBy("lang")
-    place = F.row_number().over(language.orderBy(F.desc("n_shares"), "source"))
-    sized = groups.withColumn("n_blocks", F.ceil(F.count("*").over(language) / block_groups))
+    """Give each group its `block`, and the `n_blocks` and `n_slices` of its language's cube.
+
+    The groups with `is_item` fill the first `n_item_blocks`, and the others the rest.
+    """
+    language, is_item = Window.partitionBy("lang"), F.col("is_item")
+    place = F.row_number().over(language.orderBy(is_item, F.desc("n_shares"), "source"))
+    first, rest = (F.ceil(F.count_if(c).over(language) / block_groups) for c in (is_item, ~is_item))
     # Dealt in turn from the largest down, the blocks get similar loads.
-    blocked = sized.withColumn("block", place % F.col("n_blocks"))
+    block = F.when(is_item, place % first).otherwise(first + place % rest)
+    sizes = {"block": block, "n_item_blocks": first, "n_blocks": first + rest}
+    blocked = groups.withColumns(sizes).where("n_item_blocks > 0")
     load = F.sum("n_shares").over(Window.partitionBy("lang", "block"))
     n_slices = F.floor(F.max("load").over(language) / slice_shares) + 1
     return blocked.withColumn("load", load).withColumn("n_slices", n_slices)
@@ -164,7 +182,8 @@ def _place_in_cube(groups: DataFrame, block_groups: int, slice_shares: int) -> D
 
 def _cell_tasks(placed: DataFrame) -> int:
     """Return a task for each cell of the cubes, within the limits of a stage."""
-    cubes = placed.selectExpr("lang", "n_blocks * (n_blocks + 1) DIV 2 * n_slices AS n").distinct()
+    n_cells = "n_item_blocks * (2 * n_blocks - n_item_blocks + 1) DIV 2 * n_slices AS n"
+    cubes = placed.selectExpr("lang", n_cells).distinct()
     return min(MAX_TASKS, cubes.agg(F.sum("n")).first()[0] or 1)
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from embedmill.llm import divergence
@@ -70,6 +71,28 @@ def test_the_shape_of_the_cells_changes_nothing(spark, rows, block_groups, slice
     assert sorted(map(tuple, pairs.collect())) == expected
 
 
+@pytest.mark.parametrize("against", [["hot"], ["a", None, "é", "silent", "absent"], []])
+def test_chosen_sources_give_their_part_of_all_pairs(spark, rows, against):
+    items, ranks, expected = {name or "" for name in against}, Counter(), []
+    for lang, source, _, item, value, _ in sorted(plain_report(rows, 0), key=lambda row: row[-1]):
+        if item in items:
+            ranks[lang, source] += 1
+            expected.append((lang, source, item, value, ranks[lang, source]))
+    audit = SourceAudit(table(spark, rows))
+    pairs = audit.pair_divergences(against=against, block_groups=3, slice_shares=200)
+    assert sorted(map(tuple, pairs.collect())) == sorted(expected)
+
+
+def test_only_the_cells_of_chosen_sources_are_computed(spark, monkeypatch):
+    def count_cell(_):
+        return pa.table({"lang": ["x"], "source": ["all"], "item": ["s0"], "value": [1]})
+
+    monkeypatch.setattr(divergence, "_sum_cell", count_cell)
+    audit = SourceAudit(table(spark, [("word", "x", f"s{number}") for number in range(41)]))
+    # The chosen block meets itself and ten others, of the 66 cells that all pairs would need.
+    assert audit.pair_divergences(against=["s0"], block_groups=4).first().value == 11
+
+
 def test_shares_stay_exact_for_counts_in_the_trillions(spark):
     counts = [9_223_372_034, 9_223_372_035, 9_223_372_036, 1_234_567_890_123]
     rows = [(n, 2 * 10**13, 7) for n in counts]
