@@ -5,15 +5,16 @@ A document is then rejected if that took too much of it. So a good article survi
 footer, while a page that is little else does not. Nothing is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from embedmill.batches import group_values
 from embedmill.llm.arrays import offsets_of, owners, spans
@@ -55,6 +56,7 @@ FINDINGS = (
     + "".join(f"n_{rule}_lines bigint, " for rule in RULES)
     + "lost_chars bigint, clean_text string"
 )
+FAILURE = "line_no bigint, rule string, line string"
 
 
 @dataclass(frozen=True)
@@ -90,9 +92,11 @@ class LineRules:
 
         A document is `kept` if it passes the base test and loses at most `max_lost_percent` of the
         characters of its words; a value exactly at a limit passes. Texts count in full, however
-        long. A null text is empty, and so fails the base test with all counts at 0.
+        long. A null text is empty, and so fails the base test with all counts at 0. Any column may
+        be kept, `text` too; one that is named like a finding gives way to it.
         """
-        return map_texts(docs, self.examine, FINDINGS, keep=keep)
+        found = _beside(docs, keep, self.examine, FINDINGS)
+        return found.select(*_carried(keep, FINDINGS), *found.columns[len(keep) :])
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Return the kept rows, with all their columns and with `text` cleaned."""
@@ -105,11 +109,11 @@ class LineRules:
         """Return the columns `keep` with each failing line's `line_no`, `rule` and `line`.
 
         Lines count from 1. This shows what the limits do to a corpus before they are applied, so it
-        covers rejected documents too. A null or blank text has no such line.
+        covers rejected documents too. A null or blank text has no such line. Columns are kept as in
+        `inspect`.
         """
-        adds = "failures array<struct<line_no: bigint, rule: string, line: string>>"
-        found = map_texts(docs, self._list_failures, adds, keep=keep)
-        return found.select(*keep, F.inline("failures"))
+        found = _beside(docs, keep, self._list_failures, f"failures array<struct<{FAILURE}>>")
+        return found.select(*_carried(keep, FAILURE), F.inline("failures"))
 
     def examine(self, texts: pa.Array) -> list[np.ndarray | pa.Array]:
         """Return the `FINDINGS` for one batch of texts."""
@@ -236,6 +240,18 @@ def repeated_words(codes: np.ndarray, n_words: np.ndarray, window: int) -> np.nd
     return np.bincount(text[starts], newly_covered, len(n_words)).astype(np.int64)
 
 
+def _beside(docs: DataFrame, keep: Sequence[str], compute: Callable, adds: str) -> DataFrame:
+    """Do as `map_texts` with the kept columns named by their places, so that none can clash."""
+    places = [f"_{place}" for place in range(len(keep))]
+    return map_texts(docs.select(*keep, "text").toDF(*places, "text"), compute, adds, keep=places)
+
+
+def _carried(keep: Sequence[str], results: str) -> list[Column]:
+    """Give the kept columns of `_beside` their names back, unless the `results` have taken them."""
+    taken = StructType.fromDDL(results).names
+    return [F.col(f"_{n}").alias(name) for n, name in enumerate(keep) if name.lower() not in taken]
+
+
 def _any_of(phrases: Sequence[str]) -> str:
     """Return a pattern for any of some literal phrases; without phrases it matches nothing."""
     return "(?:" + "|".join([r"[^\s\S]", *(rf"\Q{phrase}\E" for phrase in phrases)]) + ")"

@@ -159,6 +159,14 @@ def test_cleaning_keeps_all_columns_whatever_they_are_named(spark):
     assert LineRules().clean(docs.limit(0)).isEmpty()
 
 
+def test_the_text_and_earlier_findings_can_be_among_the_kept_columns(spark):
+    docs = spark.createDataFrame([("Home\nFine.", 1, 2, 3)], ["text", "kept", "rule", "failures"])
+    found = LineRules().inspect(docs, docs.columns).select(*docs.columns, "clean_text")
+    assert found.collect() == [("Home\nFine.", False, 2, 3, "Fine.")]
+    removed = LineRules().removed_lines(docs, docs.columns).select(*docs.columns, "line")
+    assert removed.collect() == [("Home\nFine.", 1, "navigation", 3, "Home")]
+
+
 def test_the_query_keeps_good_documents_and_rejects_junk(spark, sample_tables, run_sql):
     found = by_id(quality_rule_findings(spark, sample_tables))
     verdicts = Counter()
