@@ -10,23 +10,25 @@ import hashlib
 import math
 import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.batches import add_columns, slices, to_blobs, to_lists, to_matrix
+from embedmill.batches import add_columns, group_values, slices, to_blobs, to_matrix
 from embedmill.functions.vectors import is_finite
 from embedmill.llm.dual_tree import BoxTree, EntryTree
 from embedmill.llm.fitting import per_worker
 from embedmill.operators.joins import lookup
 from embedmill.scratch import stage
 from embedmill.sizing import MIB, broadcast_if_small, spread
+from embedmill.sources import folders
+from embedmill.sources.versions import require_version, write_table
 
 LEAF_ROWS = 16
 BLOCK_BYTES = 4 * MIB
@@ -87,7 +89,8 @@ class VectorCoder:
         The entries start as the parts of the smallest ids; rows that share an id go by their
         vectors, and rows without one come last. Fewer rows than `n_entries` give fewer entries, and
         a repeated row counts each time. An iteration moves each entry to the mean of its parts,
-        rounded down, and leaves unused entries where they are.
+        rounded down, and leaves unused entries where they are. Once none moves, the further
+        iterations would change nothing and are not run.
         """
         if not 0 < n_entries <= 256 or n_parts < 1 or scale < 1:
             raise ValueError("a code needs a part, 1 to 256 entries and a positive scale")
@@ -99,7 +102,9 @@ class VectorCoder:
         if len(firsts) and iterations:
             trees = stage(_plant_trees(spread(rows, "vec_id"), lattice))
             for _ in range(iterations):
-                coder = coder._improved(trees)
+                earlier, coder = coder, coder._improved(trees)
+                if np.array_equal(coder.codebooks, earlier.codebooks):
+                    break
         return coder
 
     @property
@@ -112,8 +117,10 @@ class VectorCoder:
 
         A part gets its nearest entry, and ties go to the lower index. Rows whose vector is null or
         has a null or non-finite component are left out; all others are encoded, repeats included.
-        An error that does not fit 64 bits is null; the code is exact even then.
+        An error that does not fit 64 bits is null; the code is exact even then. A kept column that is
+        named like a result gives way to it.
         """
+        carried = [name for name in keep if name not in ("embedding", "code", "error")]
         lattice, codebooks = self.lattice, self.codebooks
         entry_trees = per_worker(vectors.sparkSession, lambda: list(map(EntryTree, codebooks)))
 
@@ -124,22 +131,31 @@ class VectorCoder:
             return [code, np.where(error < 2**63, error, None)]
 
         return add_columns(
-            spread(_codable(vectors, keep), *keep),
+            spread(_codable(vectors, carried), *carried),
             compress,
             "code binary, error bigint",
-            consumes=["embedding"],
+            consumes=[] if "embedding" in keep else ["embedding"],
             batch_rows=lambda _: lattice.block_rows,
         )
 
     def decode(self, codes: DataFrame) -> DataFrame:
-        """Replace each row's `code` by the `embedding` in the middle of its entries' cells."""
+        """Replace each row's `code` by the `embedding` in the middle of its entries' cells.
+
+        A null code gives a null vector. One that these codebooks cannot have made is an error.
+        """
+        n_parts, n_entries, width = self.codebooks.shape
         centres = ((2 * self.codebooks + 1) / (2 * self.lattice.scale)).astype(float)
         shared = per_worker(codes.sparkSession, lambda: centres)
 
         def restore(batch: pa.RecordBatch) -> list[pa.Array]:
-            entries = to_matrix(batch["code"], np.uint8)
-            parts = shared()[np.arange(entries.shape[1]), entries]
-            return [to_lists(parts.reshape(len(batch), -1))]
+            present, is_null = batch["code"].drop_null(), batch["code"].is_null()
+            if np.any(pc.binary_length(present).to_numpy() != n_parts):
+                raise ValueError(f"these codebooks decode only codes of {n_parts} bytes")
+            entries = to_matrix(present, np.uint8).astype(int).reshape(-1, n_parts)
+            if np.any(entries >= n_entries):
+                raise ValueError(f"these codebooks decode only indexes below {n_entries}")
+            values = pa.array(shared()[np.arange(n_parts), entries].ravel())
+            return [group_values(values, np.where(is_null, 0, n_parts * width), is_null)]
 
         adds = "embedding array<double>"
         return add_columns(codes, restore, adds, consumes=["code", "embedding"])
@@ -166,6 +182,32 @@ class VectorCoder:
         return VectorCoder(self.lattice, np.where(counts, sums // np.maximum(counts, 1), codebooks))
 
 
+def write_codes(codes: DataFrame, coder: VectorCoder, root: str) -> DataFrame:
+    """Replace the table at `root` with codes and the codebooks that made them; return its rows.
+
+    Both become current in one step, so no reader decodes new codes with old codebooks.
+    """
+    settings = {
+        "lattice": asdict(coder.lattice),
+        "codebooks": coder.codebooks.tolist(),
+        "sha256": coder.digest,
+    }
+    return write_table(codes, root, settings=settings)
+
+
+def read_codes(spark: SparkSession, root: str) -> tuple[DataFrame, VectorCoder]:
+    """Return what `write_codes` stored. The coder decodes those rows, and encodes further ones."""
+    folder = require_version(spark, root)
+    settings = folders.claimed(spark, folder)
+    if "codebooks" not in settings:
+        raise ValueError(f"{folder} holds no codebooks")
+    lattice, entries = Lattice(**settings["lattice"]), np.array(settings["codebooks"], object)
+    coder = VectorCoder(lattice, entries.reshape(lattice.n_parts, -1, lattice.width))
+    if coder.digest != settings["sha256"]:
+        raise ValueError(f"the codebooks in {folder} are damaged")
+    return spark.read.parquet(folder), coder
+
+
 def with_group_errors(codes: DataFrame, by: str, name: str) -> DataFrame:
     """Add as `name` the sum of `error` over all rows with the same `by`; nulls are one group.
 

@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from embedmill.llm.dual_tree import BoxTree, EntryTree
 from embedmill.llm.queries import compressed_vectors
-from embedmill.llm.vector_codes import VectorCoder, with_group_errors
-from tests.doubles import tuples
+from embedmill.llm.vector_codes import VectorCoder, read_codes, with_group_errors, write_codes
+from tests.doubles import local, tuples
 from tests.llm.inputs import vectors
 
 
@@ -102,6 +103,52 @@ def test_huge_components_are_coded_exactly(spark, size):
     assert tuples(coder.encode(table)) == list(zip(range(90), codes, errors))
 
 
+@pytest.mark.parametrize("size", [1, 1e300])
+def test_stored_codes_come_back_with_their_own_codebooks(spark, output, size):
+    rows = np.random.default_rng(3).uniform(-1, 1, (30, 4)) * size
+    for table in (vectors(spark, []), vectors(spark, rows.tolist())):
+        coder = VectorCoder.fit(table, n_parts=2, n_entries=4, iterations=1)
+        write_codes(coder.encode(table), coder, output)
+        codes, loaded = read_codes(spark, output)
+        assert tuples(codes) == tuples(loaded.encode(table))
+        assert tuples(loaded.decode(codes)) == tuples(coder.decode(coder.encode(table)))
+    assert loaded.codebooks.tolist() == plain_lloyd(rows, 2, 4, 1)[0].tolist()
+
+    # The damage is made up for the test.
+    for file in local(output).glob("*/_settings.json"):
+        file.write_text(file.read_text().replace(f"[[[{coder.codebooks[0, 0, 0]},", "[[[0,"))
+        file.with_name(f".{file.name}.crc").unlink()
+    with pytest.raises(ValueError, match="damaged"):
+        read_codes(spark, output)
+
+
+def test_null_codes_stay_null_and_foreign_ones_are_refused(spark):
+    def decoded(*codes):
+        table = spark.createDataFrame(enumerate(codes), "vec_id bigint, code binary").coalesce(1)
+        return [embedding for _, embedding in tuples(coder.decode(table))]
+
+    coder = VectorCoder.fit(vectors(spark, [[0, 2], [4, 6]]), n_parts=2, iterations=0, scale=1)
+    assert decoded(None, b"\0\1", None, b"\1\0") == [None, [0.5, 6.5], None, [4.5, 2.5]]
+    assert decoded(None) == [None]
+    for foreign in ([b"\0", b"\0\0\0"], [b"\0\2"]):
+        with pytest.raises(PythonException, match="these codebooks decode only"):
+            decoded(*foreign)
+
+
+def test_any_columns_can_be_kept_beside_the_codes(spark):
+    table = vectors(spark, [[0, 2]]).selectExpr("vec_id", "embedding", "'x' code", "'y' error")
+    codes = VectorCoder.fit(table, n_parts=2, iterations=0).encode(table, table.columns)
+    assert codes.columns == table.columns and tuples(codes) == [(0, [0, 2], b"\0\0", 0)]
+
+
+def test_settled_codebooks_cost_no_further_pass(spark, monkeypatch):
+    passes, improve = [], VectorCoder._improved
+    monkeypatch.setattr(VectorCoder, "_improved", lambda *own: passes.append(1) or improve(*own))
+    rows = [[0.0], [9.0], [1.0], [8.0]]
+    coder = VectorCoder.fit(vectors(spark, rows), n_parts=1, n_entries=2, iterations=50)
+    assert coder.codebooks.tolist() == plain_lloyd(rows, 1, 2, 50)[0].tolist() and len(passes) == 2
+
+
 def test_a_group_error_beyond_64_bits_is_null(spark):
     rows = [(0, 0, 2**62), (1, 0, 2**62), (2, 1, None), (3, 1, 5), (4, 2, 2**63 - 1)]
     codes = spark.createDataFrame(rows, "vec_id bigint, label int, error bigint")
