@@ -117,8 +117,8 @@ class VectorCoder:
 
         A part gets its nearest entry, and ties go to the lower index. Rows whose vector is null or
         has a null or non-finite component are left out; all others are encoded, repeats included.
-        An error that does not fit 64 bits is null; the code is exact even then. A kept column that is
-        named like a result gives way to it.
+        An error that does not fit 64 bits is null; the code is exact even then. A kept column that
+        is named like a result gives way to it.
         """
         carried = [name for name in keep if name not in ("embedding", "code", "error")]
         lattice, codebooks = self.lattice, self.codebooks
