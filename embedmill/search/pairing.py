@@ -150,8 +150,10 @@ class _Pairing:
         with_counts = self._block_counter(queries, rows)
 
         def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+            # Both sides may stem from one table. Spark then takes a shared column for the right
+            # side's and prunes it from the left, unless an alias gives it an identity of its own.
             copies = with_counts(side).select(
-                *side.columns,
+                *(F.col(name).alias(name) for name in side.columns),
                 _block_of(side, F.col(f"{own}s")).alias(own),
                 F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
             )

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from embedmill.jobs.bundles import recover_ids, verify_bundles
+from embedmill.search.pairing import MAX_PASSES
 from embedmill.sources.tables import SCHEMAS
 from tests.doubles import tuples
 
@@ -44,6 +45,23 @@ def test_each_fault_gets_its_verdict_and_a_sound_bundle_is_not_affected(spark, o
     assert tuples(done.quarantine, "idx", "status") == [(5, "wrong_length")]
 
 
+def test_bundles_that_are_too_many_to_broadcast_get_the_same_verdicts(spark, monkeypatch, output):
+    monkeypatch.setattr("embedmill.search.pairing.QUERY_BLOCK_ROWS", 4)
+    monkeypatch.setattr("embedmill.search.pairing.TASK_BYTES", 2 * 2 * 8)
+    bundles, sides = range(MAX_PASSES + 1), {"train": TRAIN, "test": [[1.0, 0.0]] * 11}
+    vectors = [(b, side, *row) for b in bundles for side in sides for row in enumerate(sides[side])]
+    lists = [(b, idx, *case[:2]) for b in bundles for idx, case in enumerate(LISTS)]
+    done = verify_bundles(
+        spark.createDataFrame(vectors, SCHEMAS["bundle_vectors"]),
+        spark.createDataFrame(lists, SCHEMAS["bundle_lists"]),
+        output,
+        dim=2,
+        k=2,
+    )
+    expected = [(b, idx, 2, *case[2:]) for b in bundles for idx, case in enumerate(LISTS)]
+    assert tuples(done.verdicts) == expected
+
+
 def test_vectors_match_in_single_precision_and_no_further(spark, output):
     rows = [(7, "b", None, [0.1, 0.0]), (3, None, "t", [0.1 + 1e-12, 0.0])]
     schema = "pos bigint, _id string, title string, embedding array<double>"
