@@ -454,7 +454,8 @@ def _embedder(spark: SparkSession, args: Arguments) -> Embedder:
         model = load_text_model(spark, args.text_model, args.model)
     else:
         model = DigestModel(args.model)
-    return Embedder(model, args.chunk_size, args.concurrency, retry)
+    compact = bool(args.service)
+    return Embedder(model, args.chunk_size, args.concurrency, retry, compact_shards=compact)
 
 
 def _search_settings(args: Arguments) -> dict[str, int | None]:

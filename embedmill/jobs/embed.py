@@ -283,7 +283,7 @@ def _store_shards(
         notes = {"attempts": reply.attempts} if reply.attempts > 1 else {}
         if positions[-1] - request.start >= len(positions):
             notes["positions"] = positions
-        files.write(path, npy.encode(reply.vectors, notes))
+        files.write(path, npy.encode(reply.vectors, notes, compact=embedder.compact_shards))
         return "embedded", reply.attempts, None
 
     def store(batch: pa.RecordBatch) -> list:

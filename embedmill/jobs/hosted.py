@@ -34,7 +34,7 @@ def embed_hosted(
     else:
         model, retry = HostedModel(url, model_name), RetryPolicy()
         model.check(dim, retry)
-    embedder = Embedder(model, concurrency=concurrency, retry=retry)
+    embedder = Embedder(model, concurrency=concurrency, retry=retry, compact_shards=True)
     outcomes = embed_corpus(corpus, output, embedder, [dim]).outcomes
     return outcomes.select(
         "chunk_start",

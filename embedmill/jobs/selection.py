@@ -37,7 +37,7 @@ class StoringEmbedder(Embedder):
             return Reply(vectors, 0, None, 0.0)
         reply = Embedder.send(self, request)
         if reply.error is None:
-            files.write(path, npy.encode(reply.vectors))
+            files.write(path, npy.encode(reply.vectors, compact=self.compact_shards))
         return reply
 
 

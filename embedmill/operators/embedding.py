@@ -37,13 +37,15 @@ class Embedder:
     """A model together with the way it is called.
 
     `chunk_size` is the most inputs in a request. `concurrency` is the most requests in flight
-    over the whole cluster; without it every core sends its own.
+    over the whole cluster; without it every core sends its own. With `compact_shards`, a reply
+    that float32 holds exactly, as hosted services send it, is stored so and takes half the space.
     """
 
     model: EmbeddingModel
     chunk_size: int = DEFAULT_CHUNK_SIZE
     concurrency: int | None = None
     retry: RetryPolicy = RetryPolicy()
+    compact_shards: bool = False
 
     def __post_init__(self) -> None:
         if self.chunk_size < 1 or (self.concurrency is not None and self.concurrency < 1):

@@ -1,6 +1,8 @@
-"""One matrix as the bytes of an NPY file. Only plain float64 is read; nothing is unpickled.
+"""One matrix as the bytes of an NPY file. Values are read as float64; nothing is unpickled.
 
 A file may carry notes after its values, as `NOTES_MARK` and a JSON object. NumPy ignores them.
+A file of float32 is read only if its header has `EXACT_MARK`, a comment that NumPy ignores too.
+It tells that no value was rounded, which nobody knows of another tool's file.
 """
 
 import io
@@ -15,6 +17,7 @@ from numpy.lib import format as npy_format
 HEADER_BYTES = 10_012
 SOUND = "sound"
 NOTES_MARK = b"\nnotes:"
+EXACT_MARK = b"} # exact"
 
 
 class Header(NamedTuple):
@@ -35,12 +38,16 @@ class Finding(NamedTuple):
     found_dim: int | None = None
 
 
-def encode(matrix: np.ndarray, notes: dict | None = None) -> bytes:
-    """Return the NPY file of a matrix."""
-    buffer = io.BytesIO()
-    np.save(buffer, np.ascontiguousarray(matrix), allow_pickle=False)
+def encode(matrix: np.ndarray, notes: dict | None = None, *, compact: bool = False) -> bytes:
+    """Return the NPY file of a matrix; with `compact` as float32 if that changes no value."""
+    buffer, is_narrowed = io.BytesIO(), compact and _fits_single_precision(matrix)
+    values = np.ascontiguousarray(matrix, "<f4" if is_narrowed else None)
+    np.save(buffer, values, allow_pickle=False)
     if notes:
         buffer.write(NOTES_MARK + json.dumps(notes).encode())
+    if is_narrowed:
+        # The mark takes the place of spaces with which NumPy pads every header.
+        return buffer.getvalue().replace(b"}".ljust(len(EXACT_MARK)), EXACT_MARK, 1)
     return buffer.getvalue()
 
 
@@ -75,6 +82,11 @@ def decode(content: bytes | None, n_rows: int, dim: int) -> np.ndarray | None:
     return np.require(matrix, np.float64, ["C_CONTIGUOUS", "ALIGNED"])
 
 
+def _fits_single_precision(matrix: np.ndarray) -> bool:
+    with np.errstate(over="ignore"):
+        return np.array_equal(matrix.astype(np.float32), matrix)
+
+
 def _status(header: Header, n_bytes: int, n_rows: int, dim: int) -> str:
     if n_bytes - header.data_offset < header.n_rows * header.dim * header.dtype.itemsize:
         return "truncated"
@@ -84,7 +96,7 @@ def _status(header: Header, n_bytes: int, n_rows: int, dim: int) -> str:
 
 
 def _read_header(content: bytes) -> Header | None:
-    """Return the header if it is complete and declares float64 with two axes."""
+    """Return the header if it is complete and declares two axes of float64 or exact float32."""
     readers = {
         (1, 0): npy_format.read_array_header_1_0,
         (2, 0): npy_format.read_array_header_2_0,
@@ -99,6 +111,7 @@ def _read_header(content: bytes) -> Header | None:
         # Damaged bytes make NumPy's parser raise errors of many unrelated kinds.
         return None
     is_matrix = len(shape) == 2 and all(0 <= axis < 2**63 for axis in shape)
-    if not is_matrix or dtype.str not in ("<f8", ">f8"):
+    is_exact = dtype.str == "<f4" and EXACT_MARK in content[: stream.tell()]
+    if not is_matrix or not (is_exact or dtype.str in ("<f8", ">f8")):
         return None
     return Header(int(shape[0]), int(shape[1]), dtype, by_columns, stream.tell())

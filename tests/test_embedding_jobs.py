@@ -23,7 +23,7 @@ from embedmill.jobs.end_to_end import run_all_stages
 from embedmill.jobs.hosted import embed_hosted
 from embedmill.jobs.publish import IncompleteDataset, build_variants, publish_datasets
 from embedmill.jobs.shards import rechunk_shards
-from embedmill.models import RetryPolicy, UnreliableModel
+from embedmill.models import OfflineService, Request, RetryPolicy, UnreliableModel
 from embedmill.operators.edits import merge_edits
 from embedmill.operators.embedding import Embedder
 from embedmill.operators.ledger import failure_causes, pending_chunks, stale_shards
@@ -440,6 +440,16 @@ def test_the_hosted_path_embeds_every_chunk_that_the_service_accepts(spark, awkw
     assert tuples(result.select("rehearsal").distinct()) == [(True,)]
 
 
+def test_hosted_vectors_take_four_bytes_an_element_and_load_unchanged(spark, output):
+    embed_hosted(small_corpus(spark), output, "m1", rehearse=True, dim=256, concurrency=2)
+    sizes = [path.stat().st_size for path in Path(output).glob("*.npy")]
+    assert len(sizes) == 3 and sum(sizes) == 130 * 256 * 4 + 3 * 128
+    request = Request([f"title{pos} text{pos}" for pos in range(130)], 256)
+    sent = [vector.tolist() for vector in OfflineService().model("m1").embed(request)]
+    stored = shard_vectors(ShardFolder(spark, output).files())
+    assert tuples(stored, "pos", "embedding") == list(enumerate(sent))
+
+
 def test_a_forgotten_url_is_an_error_and_a_rehearsal_is_never_published(spark, tmp_path, output):
     with pytest.raises(ValueError, match="URL"):
         embed_hosted(small_corpus(spark), output, "m1")

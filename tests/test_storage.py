@@ -112,3 +112,22 @@ def test_pickles_are_never_loaded():
     np.save(objects, np.array([[object()]]), allow_pickle=True)
     for content in (objects.getvalue(), pickle.dumps(np.ones((1, 1)))):
         assert npy.examine(content, len(content), 1, 1).status == "unreadable"
+
+
+@pytest.mark.parametrize(
+    "value, kind", [(0.5, "<f4"), (-0.0, "<f4"), (0.1, "<f8"), (1e300, "<f8"), (1e-300, "<f8")]
+)
+def test_a_compact_file_is_narrowed_only_if_no_value_changes(value, kind):
+    matrix, notes = np.array([[1.0, value, 3.0]]), {"attempts": 2}
+    content = npy.encode(matrix, notes, compact=True)
+    loaded = np.load(io.BytesIO(content))
+    assert loaded.dtype == kind and loaded.tolist() == matrix.tolist()
+    assert npy.decode(content, 1, 3).tobytes() == matrix.tobytes()
+    assert npy.read_notes(content) == notes
+
+
+def test_single_precision_is_sound_only_if_it_is_marked_and_whole():
+    marked = npy.encode(np.ones((2, 3)), compact=True)
+    files = [marked, marked[:-1], npy.encode(np.ones((2, 3), np.float32))]
+    states = [npy.examine(content, len(content), 2, 3).status for content in files]
+    assert states == ["sound", "truncated", "unreadable"]
