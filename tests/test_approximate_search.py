@@ -16,12 +16,30 @@ from tests import brute_force
 from tests.brute_force import assert_strictly_ordered, columns_by_rank, vector_table
 from tests.doubles import tuples
 
+TASK_BYTES = 64 << 10
+
 
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def widths(spark, monkeypatch):
+    """The most tasks that shuffles got, by their keys and load, if a task reads `TASK_BYTES`."""
+    found, frame = {}, type(spark.range(0))
+    repartition = frame.repartition
+
+    def recording(rows, n_tasks, *keys):
+        name = (*keys, "hits" if "hits" in rows.columns else "vectors")
+        found[name] = max(n_tasks, found.get(name, 0))
+        return repartition(rows, n_tasks, *keys)
+
+    monkeypatch.setattr("embedmill.sizing.TASK_BYTES", TASK_BYTES)
+    monkeypatch.setattr(frame, "repartition", recording)
+    return found
+
+
 def clustered(n_rows, seed=0, dim=12):
     centres = np.random.default_rng(99).standard_normal((60, dim))
     draw = np.random.default_rng(seed)
@@ -87,6 +105,20 @@ def test_the_graph_holds_with_coarse_pivots_split_buckets_and_a_poor_start(spark
     assert graph_recall(ranked(lists), vectors) >= 0.9
 
 
+def test_shuffles_get_tasks_for_every_copy_of_a_vector(spark, monkeypatch, widths):
+    monkeypatch.setattr(routing, "DIRECT_PIVOTS", 10)
+    monkeypatch.setattr(routing, "PIVOTS_PER_COARSE_PIVOT", 2)
+    monkeypatch.setattr("embedmill.search.pairing.QUERY_BLOCK_ROWS", 1000)
+    monkeypatch.setattr("embedmill.search.pairing.MAX_PASSES", 0)
+    vectors = clustered(1000)
+    lists = knn_graph.knn_graph(vector_table(spark, vectors), 10, dim=12)
+    assert graph_recall(ranked(lists), vectors) >= 0.9
+    n_copies = len(vectors) * knn_graph.BUCKETS_PER_ROW
+    for keys in [("bucket", "low", "high"), ("region", "_query_block", "_row_block")]:
+        assert widths[*keys, "vectors"] * TASK_BYTES >= n_copies * 12 * 8
+    assert widths["pos", "hits"] * TASK_BYTES >= n_copies * 11 * 16
+
+
 def test_rows_that_meet_nobody_are_searched_exactly(spark, monkeypatch):
     def isolating(rows, *settings):
         return rows.withColumn("buckets", F.expr("array(IF(pos < 195, -1, pos))"))
