@@ -12,6 +12,7 @@ from embedmill.search.cell_index import CellIndex
 from embedmill.search.compressed import CodeIndex
 from embedmill.search.exact import ranked
 from embedmill.search.graph_index import GraphIndex
+from embedmill.sources.versions import write_table
 from tests import brute_force
 from tests.brute_force import assert_strictly_ordered, columns_by_rank, vector_table
 from tests.doubles import tuples
@@ -166,6 +167,25 @@ def test_the_graph_index_reports_a_high_recall(spark, sample_tables):
     assert np.mean(result["n_visited"]) < distances.shape[1] / 3
 
 
+def test_a_layer_is_linked_in_tasks_that_fit_its_unpacked_vectors(spark, output, widths):
+    # Copies of a few vectors take next to no room in a file.
+    vectors = np.tile(clustered(4, dim=256), (50, 1))
+    table = write_table(vector_table(spark, vectors), f"{output}/vectors")
+    monitored = knn_graph._lists_within_buckets
+
+    def apart_from_the_layer(*given):
+        found = monitored(*given)
+        del widths["pos", "vectors"]
+        return found
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(knn_graph, "_lists_within_buckets", apart_from_the_layer)
+        index = GraphIndex.build(table, f"{output}/index", 256)
+    assert index.layers[0].where(F.size("links") >= 12).count() == len(vectors)
+    assert widths["pos", "vectors"] * TASK_BYTES >= vectors.nbytes
+    assert widths["bucket", "low", "high", "vectors"] * TASK_BYTES >= vectors.nbytes
+
+
 def test_a_stored_graph_is_searched_down_through_its_layers(spark, monkeypatch, output):
     monkeypatch.setattr(graph_index, "ENTRY_NODES", 30)
     monkeypatch.setattr(graph_index, "LAYER_THINNING", 6)
