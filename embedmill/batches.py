@@ -1,15 +1,31 @@
 """Moving vectors between Arrow batches and NumPy matrices inside tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+INPUT_BATCH_BYTES = 8 << 20
 OUTPUT_BATCH_BYTES = 16 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the block's jobs send Python small batches, unless the session has set a size itself."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, INPUT_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, blob_type: type = np.float64) -> np.ndarray:

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embedmill.batches import small_batches
 from embedmill.functions.vectors import defect, is_usable
 from embedmill.operators.chunks import gather_chunks
 from embedmill.operators.corpus import first_rows
@@ -104,7 +105,11 @@ def build_ground_truth(
         bundle = Bundle(spark, folder, by_dimension=dim is None)
         if not begun:
             bundle.add(order.split(kept, test_size).drop("turn").withColumnRenamed("side", "part"))
-        lists = _resume(bundle, progress, n_stages, search) if progress else _search(bundle, search)
+        with small_batches(spark):
+            if progress:
+                lists = _resume(bundle, progress, n_stages, search)
+            else:
+                lists = _search(bundle, search)
         bundle.add_parts(quarantine=unusable, **_list_parts(lists, variant))
         bundle.add_summary(summary)
     return bundle

@@ -1,7 +1,7 @@
 """Bringing every query together with every row that it has to be compared with.
 
-A query set that is measured to fit one block is broadcast, and the searched table is read once
-where it lies, without a shuffle. A set of a few blocks takes one such pass for each. Any other is
+A query set that is measured to fit one pass is broadcast, and the searched table is read once
+where it lies, without a shuffle. A set of a few blocks takes several such passes. Any other is
 joined block against block. Blocks have bounded size whatever the groups are, so a group that
 holds a third of the rows just has more of them.
 """
@@ -25,6 +25,7 @@ from embedmill.sizing import (
     TASK_BYTES,
     broadcast_if_small,
     input_bytes,
+    measured_bytes,
     rows_within,
     spread,
     task_count,
@@ -35,6 +36,8 @@ from embedmill.sizing import (
 QUERY_BLOCK_BYTES = 256 * MIB
 QUERY_BLOCK_ROWS = 32_768
 MAX_PASSES = 16
+# The most that one pass broadcasts. Every Python worker holds it, and up to two working copies.
+PASS_BYTES = 64 * MIB
 # From this many queries on, comparing a row costs more than shuffling it to an idle core.
 SPREAD_FROM_QUERIES = 1000
 LONG_TASK_BYTES = 1024 * MIB
@@ -69,7 +72,7 @@ def scan_pairs(
     )
     if by:
         queries, rows = queries.where(F.isnotnull(by)), rows.where(F.isnotnull(by))
-    few = rows_within(queries, pairing.queries_per_block)
+    few = rows_within(queries, min(pairing.queries_per_block, PASS_BYTES // (8 * dim)))
     if few is not None:
         return pairing.in_one_pass(few, rows)
 
@@ -137,12 +140,14 @@ class _Pairing:
     def in_several_passes(
         self, queries: DataFrame, rows: DataFrame, groups: list[dict]
     ) -> DataFrame:
-        """Broadcast each block of each group in turn; a pass reads only the rows of its group."""
+        """Broadcast each group in pieces of `PASS_BYTES`; a pass reads only its group's rows."""
         passes = []
         for group in groups:
             n_blocks, members = group["_query_blocks"], queries
             for column in self.by:
                 members = members.where(F.col(column) == group[column])
+            n_bytes = measured_bytes(members.select("embedding"))
+            n_blocks = max(n_blocks, math.ceil(n_bytes / PASS_BYTES))
             for number in range(n_blocks):
                 block = members.where(_block_of(queries, F.lit(n_blocks)) == number)
                 # Finished at once, so that no block has to outlive its pass.

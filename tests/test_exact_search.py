@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from embedmill.batches import slices, to_blobs, to_lists, to_matrix
 from embedmill.functions.geometry import unit_rows
+from embedmill.jobs.ground_truth import build_ground_truth
 from embedmill.search import exact, pairing
-from embedmill.search.metrics import METRICS
+from embedmill.search.metrics import METRICS, Cosine
 from embedmill.search.scans import NearestScan
 from embedmill.sizing import broadcast_if_small, is_marked_for_broadcast
 from tests import brute_force
@@ -142,3 +143,29 @@ def test_a_broadcast_search_shuffles_only_its_lists(spark):
     queries, rows = vector_table(spark, [[1, 0]], "query"), vector_table(spark, [[1, 1]] * 9)
     plan = final_plan(exact.knn_join(queries, rows, 3, dim=2))
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow")
+
+
+class FrugalCosine(Cosine):
+    """Refuses more than 48 KiB of vectors at once, as a worker that is short of memory would."""
+
+    def queries(self, batch):
+        if batch["embedding"].nbytes > 48 << 10:
+            raise MemoryError(f"{len(batch)} vectors at once")
+        return super().queries(batch)
+
+
+def test_wide_variants_reach_a_worker_in_small_pieces(spark, monkeypatch, output):
+    session, draw = spark.newSession(), np.random.default_rng(0)
+    matrices = {dim: draw.standard_normal((150, dim)) for dim in (8, 512)}
+    narrow, wide = (vector_table(session, rows, dim=[dim] * 150) for dim, rows in matrices.items())
+    monkeypatch.setattr(pairing, "PASS_BYTES", 24 << 10, raising=False)
+    monkeypatch.setattr("embedmill.batches.INPUT_BATCH_BYTES", 24 << 10, raising=False)
+    settings = {"test_size": 15, "k": 5, "metric": FrugalCosine()}
+    bundle = build_ground_truth(narrow.union(wide), output, None, **settings)
+    expected = []
+    for dim, matrix in matrices.items():
+        test, train = np.split(matrix[brute_force.shuffled(range(150))], [15])
+        nearest = np.argsort(brute_force.distances(test, train))[:, :5].tolist()
+        expected += [(dim, *entry) for entry in enumerate(nearest)]
+    assert tuples(bundle.lists(), "dim", "idx", "neighbors") == expected
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
